@@ -21,6 +21,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def duration(length: timedelta) -> Column:
+    """`length` as an interval literal."""
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def day_of_week(time: ColumnOrName) -> Column:
     """0 for Sunday up to 6 for Saturday."""
     return F.dayofweek(time) - 1

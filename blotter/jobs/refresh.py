@@ -9,12 +9,13 @@ from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import correlations, hotspots, temporal
 from blotter.plans.incidents import enrich_reports, within_lookback
 from blotter.schemas import CRIME_CORRELATIONS, HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, Schema, empty_frame
+from blotter.sources.jdbc import JdbcStore
 from blotter.sources.stores import Store, publish_if_nonempty
 from blotter.workspace import materialize, materialize_measured
 
@@ -35,11 +36,12 @@ class Job:
 
 
 class JobReport(NamedTuple):
-    """The incidents that a job loaded and the rows that it saved. It leaves its table alone if it has none."""
+    """The incidents that a job loaded, the rows that it saved, and the incidents in those rows."""
 
     table: str
     loaded: int
     saved: int
+    incident_total: int
 
 
 class TableState(NamedTuple):
@@ -101,12 +103,12 @@ def read_incidents(source: Store) -> DataFrame:
 
 
 def run_job(job: Job, incidents: DataFrame, target: Store, run_time: datetime) -> JobReport:
-    """Compute one table and publish it."""
-    tallies, measured = materialize_measured(job.load(incidents, run_time), loaded=F.sum("incident_count"))
-    loaded = measured["loaded"] or 0
-    saved = publish_if_nonempty(job.analyze(tallies, run_time), target, job.table, "id") if loaded else 0
-    log.info("%s: loaded %d incidents, saved %d rows", job.table, loaded, saved)
-    return JobReport(job.table, loaded, saved)
+    """Compute one table and publish it, unless it has no rows."""
+    tallies, loaded = materialize_measured(job.load(incidents, run_time), incidents=_incident_total())
+    rows, saved = materialize_measured(job.analyze(tallies, run_time), count=F.count("*"), incidents=_incident_total())
+    publish_if_nonempty(rows, target, job.table, surrogate_key="id")
+    log.info("%s: loaded %d incidents, saved %d rows", job.table, loaded["incidents"], saved["count"])
+    return JobReport(job.table, loaded["incidents"], saved["count"], saved["incidents"])
 
 
 def refresh_all(
@@ -132,6 +134,12 @@ def resume_refresh(
     return refresh_all(incidents, target, run_time, pending)
 
 
+def refresh_database(spark: SparkSession, run_time: datetime, jobs: Sequence[Job] = JOBS) -> list[JobReport]:
+    """Refresh the result tables of the configured database from the inputs that it holds."""
+    database = JdbcStore.from_configuration(spark)
+    return refresh_all(read_incidents(database), database, run_time, jobs)
+
+
 def published(target: Store, job: Job) -> DataFrame:
     """The rows of a job's table; none if it has never had a result."""
     return target.read(job.table) if target.exists(job.table) else empty_frame(target.spark, job.schema)
@@ -139,8 +147,7 @@ def published(target: Store, job: Job) -> DataFrame:
 
 def table_state(target: Store, job: Job) -> TableState:
     """Read a job's table back and sum it up."""
-    totals = (F.count("*"), F.coalesce(F.sum("incident_count"), F.lit(0)), F.max("last_updated"))
-    return TableState(*published(target, job).agg(*totals).first())
+    return TableState(*published(target, job).agg(F.count("*"), _incident_total(), F.max("last_updated")).first())
 
 
 def published_verdicts(target: Store) -> DataFrame:
@@ -161,3 +168,7 @@ def published_verdicts(target: Store) -> DataFrame:
         for job, key, verdict in findings
     )
     return reduce(DataFrame.unionByName, tables)
+
+
+def _incident_total() -> Column:
+    return F.coalesce(F.sum("incident_count"), F.lit(0))

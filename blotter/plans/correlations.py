@@ -15,6 +15,7 @@ from blotter.operators.dbscan import dbscan, drop_noise
 from blotter.operators.ordering import sort_rows
 from blotter.operators.space import Space, euclidean
 from blotter.plans.incidents import (
+    AS_POINTS,
     PLACE,
     WEEKLY_SLOT,
     categorized_only,
@@ -90,7 +91,7 @@ def label_clusters(
     sites: DataFrame, space: Space, settings: CorrelationSettings = DEFAULTS, label: str | None = None
 ) -> DataFrame:
     """Cluster all categories side by side in one job. See `dbscan` for the columns that this adds."""
-    return dbscan(sites, space, settings.min_samples, ["category"], key="report_id", weight="incident_count", label=label)
+    return dbscan(sites, space, settings.min_samples, ["category"], label=label, **AS_POINTS)
 
 
 def correlation_stats(labelled: DataFrame) -> DataFrame:

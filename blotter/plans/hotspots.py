@@ -14,7 +14,15 @@ from blotter.functions.rules import nominal_radius
 from blotter.operators.dbscan import dbscan, drop_noise
 from blotter.operators.ordering import with_row_id
 from blotter.operators.space import Space, euclidean
-from blotter.plans.incidents import PLACE, commonest, located_only, published_severity, tally, within_lookback
+from blotter.plans.incidents import (
+    AS_POINTS,
+    PLACE,
+    commonest,
+    located_only,
+    published_severity,
+    tally,
+    within_lookback,
+)
 from blotter.schemas import HOTSPOT_ANALYSIS, conform_output, pick
 
 # The lookback, the neighbourhood radius in planar degrees, and the incidents within it that found a hotspot.
@@ -49,6 +57,11 @@ def hotspot_sites(recent: DataFrame, *by: str) -> DataFrame:
     return tally(recent, *by, *PLACE, "category")
 
 
+def hotspot_reports(recent: DataFrame, *by: str) -> DataFrame:
+    """One tally per report, for results that name single reports."""
+    return tally(recent, *by, "report_id", *PLACE)
+
+
 def label_hotspots(
     tallies: DataFrame,
     eps: float | str = EPS,
@@ -57,7 +70,7 @@ def label_hotspots(
     label: str | None = "hotspot_id",
 ) -> DataFrame:
     """Cluster tallies of any grain by place. See `dbscan` for the columns that this adds."""
-    return dbscan(tallies, neighborhood(eps), min_samples, by, key="report_id", weight="incident_count", label=label)
+    return dbscan(tallies, neighborhood(eps), min_samples, by, label=label, **AS_POINTS)
 
 
 def hotspot_stats(labelled: DataFrame, keys: Sequence[str] = ("hotspot_id",)) -> DataFrame:
@@ -106,7 +119,7 @@ def member_role() -> Column:
 
 def hotspot_members(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Each report with its hotspot and role. A contested report borders on more than one hotspot."""
-    return label_hotspots(tally(recent, "report_id", *PLACE), eps, min_samples).select(
+    return label_hotspots(hotspot_reports(recent), eps, min_samples).select(
         "report_id",
         F.col("incident_count").alias("own_incidents"),
         "hotspot_id",

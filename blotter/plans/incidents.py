@@ -32,6 +32,9 @@ WEEKLY_SLOT = ("day_of_week", "hour_of_day")
 CELL = ("cell_y", "cell_x")
 CELLS_PER_DEGREE = 100
 
+# How the distance operators name and weigh a tally.
+AS_POINTS = {"key": "report_id", "weight": "incident_count"}
+
 
 def is_completed(statuses: Sequence[str] = COMPLETED_STATUSES) -> Column:
     """The status is one of `statuses`, to the letter."""
@@ -131,6 +134,11 @@ def mean_severity() -> Column:
     return F.col("severity_sum") / F.col("incident_count")
 
 
+def held_to_scale(severity: ColumnOrName) -> Column:
+    """The nearest value on the severity scale; the lowest for a null."""
+    return F.least(F.greatest(severity, F.lit(LOWEST_SEVERITY)), F.lit(HIGHEST_SEVERITY))
+
+
 def published_severity() -> Column:
     """A tally's mean severity to two decimals, as the result tables store it."""
     return rounded_mean("severity_sum", "incident_count")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_checkpointed: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+# The frames that are checkpoints already, with their row counts.
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 class ConfigurationError(RuntimeError):
@@ -41,21 +42,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint and cut their lineage. Doing it twice costs nothing."""
-    if rows not in _checkpointed:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _checkpointed.add(rows)
-    return rows
+    return rows if rows in _row_counts else materialize_measured(rows)[0]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    saved = materialize(rows)
+    return saved, _row_counts[saved]
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, taking the named aggregates in the same pass."""
+    shared_folder(rows.sparkSession)
     observation = Observation()
-    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, counting the rows in the same pass."""
-    saved, measured = materialize_measured(rows, rows_written=F.count("*"))
-    return saved, measured["rows_written"]
+    named = (value.alias(name) for name, value in aggregates.items())
+    saved = rows.observe(observation, F.count("*").alias("_rows"), *named).checkpoint()
+    measured = observation.get
+    _row_counts[saved] = measured.pop("_rows")
+    return saved, measured
