@@ -8,18 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import salted_join
+from blotter.operators.skew import repeat_rows
 from blotter.plans.feeds import changed_reports, latest_changes
-from blotter.plans.incidents import (
-    PLACE,
-    completed_reports,
-    fill_defaults,
-    is_recent,
-    with_weekly_slot,
-    within_lookback,
-)
+from blotter.plans.incidents import PLACE, enrich_reports, is_recent, with_weekly_slot, within_lookback
 from blotter.plans.temporal import LOOKBACK_DAYS
-from blotter.schemas import Schema, conform_output, require_columns
+from blotter.schemas import Schema, conform_output
 from blotter.sources.tables import PartitionedTable
 from blotter.workspace import materialize
 
@@ -41,13 +34,10 @@ STORED_INCIDENTS: Schema = {
 
 def project_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per recent incident, in the columns of the store."""
-    require_columns(analysis, "report_analysis", "report_id", "category", "severity")
-    recent = within_lookback(completed_reports(reports), days, as_of)
-    # A left join cannot spread a report that has very many analyses; its two halves can.
-    assessed = salted_join(analysis.select("report_id", "category", "severity"), recent, ["report_id"])
-    unassessed = recent.join(analysis.select("report_id").distinct(), "report_id", "left_anti")
-    incidents = with_weekly_slot(fill_defaults(assessed.unionByName(unassessed, allowMissingColumns=True)))
-    return conform_output(incidents.withColumn("incident_date", F.to_date("created_at")), STORED_INCIDENTS)
+    tallies = within_lookback(enrich_reports(reports, analysis), days, as_of)
+    dated = with_weekly_slot(tallies).withColumn("incident_date", F.to_date("created_at"))
+    incidents = repeat_rows(dated.withColumnRenamed("max_severity", "severity"), "incident_count")
+    return conform_output(incidents, STORED_INCIDENTS)
 
 
 class IncidentStore:

@@ -15,11 +15,12 @@ from blotter.plans.incidents import (
     categorized_only,
     held_to_scale,
     located_only,
+    per_report_and_category,
     with_cell,
     within_lookback,
 )
 from blotter.plans.maps import AREA, AREAS_PER_DEGREE
-from blotter.workspace import materialize, materialize_counted
+from blotter.workspace import materialize
 
 TRAITS = ("category", "hour_of_day", "severity")
 # How many incidents' worth of belief an area gives to the overall pattern. Quiet areas thus mostly follow it.
@@ -37,7 +38,7 @@ def score_incidents(recent: DataFrame, patterns: DataFrame) -> DataFrame:
     A value that the area sees half the time costs one bit, and one that it sees once in a thousand about ten.
     """
     patterns = materialize(patterns)
-    recent, count = materialize_counted(_profiles(recent))
+    recent = materialize(_profiles(recent))
     profile = [*AREA, *TRAITS]
 
     def seen_by(name: str, *keys: str) -> DataFrame:
@@ -60,7 +61,7 @@ def score_incidents(recent: DataFrame, patterns: DataFrame) -> DataFrame:
         *(F.max(F.when(F.col("trait") == trait, surprise)).alias(f"{trait}_surprise") for trait in TRAITS)
     )
     scores = surprises.withColumn("score", F.expr(" + ".join(f"{trait}_surprise" for trait in TRAITS)))
-    return salted_join(recent, scores, profile, most_rows_per_key=count)
+    return salted_join(recent, scores, profile)
 
 
 def unusual_incidents(
@@ -72,7 +73,8 @@ def unusual_incidents(
 
 
 def _profiles(incidents: DataFrame) -> DataFrame:
-    return with_cell(categorized_only(located_only(incidents)), AREA, AREAS_PER_DEGREE).select(
+    reports = per_report_and_category(categorized_only(located_only(incidents)))
+    return with_cell(reports, AREA, AREAS_PER_DEGREE).select(
         "report_id",
         "category",
         *AREA,

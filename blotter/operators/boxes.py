@@ -8,7 +8,7 @@ list can hold is *crowded*; it is cut into smaller boxes, which only the probes
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,51 +17,44 @@ from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Extent, Space
-from blotter.workspace import materialize, materialize_counted, materialize_measured
+from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
 # The most points that one row lists. Up to 1,000, Spark applies the limit before the shuffle as well as after.
 BOX_CAPACITY = 256
 # A crowded box is cut into this many parts along each axis.
 CUTS_PER_AXIS = 4
+# A probe is compared with the points of several boxes, so it is as much work as this many rows of a plain join.
+PROBE_COST = 20
 
 PROBE, BOX = Extent.point(), Extent.box()
 
 
-@dataclass(frozen=True)
-class Boxes:
-    """Materialized boxes: `box_id`, corners, `box_weight`, `box_points` and `box_crowded`, beside their keys."""
-
-    rows: DataFrame
-    keys: Sequence[str]
-    any_crowded: bool
-    most_points: int
-    most_weight: int
-
-
-def pack_boxes(points: DataFrame, space: Space, keys: Sequence[str]) -> Boxes:
-    """Group distinct `points`, which have the axes, `id` and `weight`, into one box per value of `keys`.
+def pack_boxes(points: DataFrame, space: Space, keys: Sequence[str], at_least: int = 0) -> tuple[DataFrame, bool]:
+    """Group distinct `points`, which have the axes, `id` and `weight`, into one materialized box per value of `keys`.
 
-    `box_points` lists the points with the smallest ids, in order. They are all there are unless the box is crowded.
+    A box has a unique `box_id`, its corners, `box_weight`, its smallest id `box_first`, and in `box_points` the
+    points with the smallest ids, in order. There is room for `at_least` of them; if they are not all that there
+    are, the box is `box_crowded`. The second result says whether any box is.
     """
+    capacity = max(BOX_CAPACITY, at_least)
     extents = points.groupBy(*keys).agg(
-        F.expr(f"count(*) > {BOX_CAPACITY} AS box_crowded"),
-        F.expr("count(*) AS box_size"),
+        F.expr(f"count(*) > {capacity} AS box_crowded"),
+        F.expr("min(id) AS box_first"),
         F.expr("sum(weight) AS box_weight"),
         *(F.expr(f"min({name}) AS {BOX.low}{name}") for name in space.names),
         *(F.expr(f"max({name}) AS {BOX.high}{name}") for name in space.names),
     )
     lists = (
         points.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("id")))
-        .where(f"_rank <= {BOX_CAPACITY}")
+        .where(f"_rank <= {capacity}")
         .groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list(struct(id, weight, {', '.join(space.names)}))) AS box_points"))
     )
-    boxes, most = materialize_measured(
+    boxes, found = materialize_measured(
         extents.join(lists.hint("merge"), list(keys)).withColumn("box_id", F.monotonically_increasing_id()),
-        points=F.expr("coalesce(max(box_size), 0)"),
-        weight=F.expr("coalesce(max(box_weight), 0)"),
+        crowded=F.bool_or("box_crowded"),
     )
-    return Boxes(boxes.drop("box_size"), keys, most["points"] > BOX_CAPACITY, most["points"], most["weight"])
+    return boxes, bool(found["crowded"])
 
 
 @dataclass(frozen=True)
@@ -80,21 +73,22 @@ class BoxTree:
         A probe meets only points with its own `by` values. Points with different `labels` never share a box.
         """
         groups = [*by, *labels]
-        points, position = space.with_cell(points), space.cell_keys
+        points, keys = space.with_cell(points), [*groups, *space.cell_keys]
         levels = []
         while True:
-            boxes = pack_boxes(points, space, [*groups, *position])
-            levels.append(boxes.rows.drop(*space.cell_keys, "_part"))
-            if not boxes.any_crowded:
+            boxes, any_crowded = pack_boxes(points, space, keys)
+            levels.append(boxes)
+            if not any_crowded:
                 return cls(space, by, labels, levels)
-            points, position = _cut_crowded(points, boxes, space, groups), ["_parent", "_part"]
+            points, keys = _cut_crowded(points, boxes, keys, space, groups), [*groups, "_parent", "_part"]
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """One row per probe and neighbouring point, which is in the struct `point`."""
-        neighbors = self.space.neighbors("", "point.")
         return _union(
-            met.where("NOT box_crowded").select(*probes.columns, F.explode("box_points").alias("point")).where(neighbors)
-            for met in self._descend(probes, settled="false")
+            met.where("NOT box_crowded")
+            .selectExpr(*probes.columns, "explode(box_points) AS point")
+            .where(self.space.neighbors("", "point."))
+            for met in self._descend(probes, unsettled=lambda crowded: crowded)
         )
 
     def weights(self, probes: DataFrame, band: str = "0") -> DataFrame:
@@ -107,7 +101,7 @@ class BoxTree:
         least, greatest = space.least_gaps(PROBE, BOX), space.greatest_gaps(PROBE, BOX)
         whole = f"(({space.rule.format(*greatest)}) AND ({band.format(*least)}) = ({band.format(*greatest)}))"
         return _union(
-            met.withColumn("_whole", F.expr(whole))
+            met.selectExpr(*probes.columns, "box_points", "box_weight", "box_crowded", f"{whole} AS _whole")
             .where("_whole OR NOT box_crowded")
             .selectExpr("*", "explode(if(_whole, slice(box_points, 1, 1), box_points)) AS point")
             .where(space.neighbors("", "point."))
@@ -116,7 +110,7 @@ class BoxTree:
                 f"{band.format(*space.gaps('', 'point.'))} AS band",
                 "if(_whole, box_weight, point.weight) AS neighbor_weight",
             )
-            for met in self._descend(probes, settled=whole)
+            for met in self._descend(probes, unsettled=lambda crowded: crowded.where(f"NOT {whole}"))
         )
 
     def labels_in_reach(self, probes: DataFrame, keys: Sequence[str], counts_if: str = "true") -> DataFrame:
@@ -127,49 +121,47 @@ class BoxTree:
         """
         answer = [*keys, *self.labels]
         has_neighbor = f"exists(box_points, point -> {self.space.neighbors('', 'point.')} AND ({counts_if}))"
-        found = []
-        waiting = probes
-        for depth in range(len(self.levels)):
-            met, count = self._meet(waiting, depth)
-            found.append(met.where(has_neighbor).select(*answer).distinct())
-            if not count or depth + 1 == len(self.levels):
-                break
+        found: list[DataFrame] = []
+
+        def unanswered(crowded: DataFrame) -> DataFrame:
             found[-1] = materialize(found[-1])
-            unanswered = met.where(f"box_crowded AND NOT {has_neighbor}").join(found[-1], answer, "left_anti")
-            waiting = unanswered.select(*probes.columns, F.col("box_id").alias("_parent"))
+            return crowded.join(broadcast_if_small(found[-1]), answer, "left_anti")
+
+        for met in self._descend(probes, unsettled=unanswered):
+            found.append(met.where(has_neighbor).select(*answer).distinct())
         return _union(found)
 
-    def _descend(self, probes: DataFrame, settled: str) -> Iterator[DataFrame]:
-        waiting = probes
-        for depth in range(len(self.levels)):
-            met, count = self._meet(waiting, depth)
-            yield met
+    def _descend(self, probes: DataFrame, unsettled: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+        """Level by level, the pairs of a probe and a box that it may touch.
+
+        `unsettled` picks, from the pairs with a crowded box, those that need to meet its parts.
+        """
+        space = self.space
+        meeting = {"condition": space.may_touch(PROBE, BOX), "cost": PROBE_COST}
+        tiled = space.with_tile(materialize(probes)), space.copied_to_tiles(self.levels[0], BOX)
+        met = salted_join(*tiled, [*self.by, *space.tile_keys], **meeting)
+        yield met
+        for boxes in self.levels[1:]:
+            waiting = unsettled(met.where("box_crowded")).selectExpr(*probes.columns, "box_id AS _parent")
+            waiting, count = materialize_counted(waiting)
             if not count:
                 return
-            unsettled = met.where(f"box_crowded AND NOT {settled}")
-            waiting = unsettled.select(*probes.columns, F.col("box_id").alias("_parent"))
-
-    def _meet(self, probes: DataFrame, depth: int) -> tuple[DataFrame, int]:
-        """Join probes to the boxes of one level that they may touch; also say how many probes there are."""
-        probes, count = materialize_counted(probes)
-        boxes, keys = self.levels[depth], [*self.by, "_parent"]
-        if depth == 0:
-            probes, boxes = self.space.with_tile(probes), self.space.copied_to_tiles(boxes, BOX)
-            keys = [*self.by, *self.space.tile_keys]
-        in_reach = F.expr(self.space.may_touch(PROBE, BOX))
-        return salted_join(probes, boxes, keys, condition=in_reach, most_rows_per_key=count), count
+            met = salted_join(waiting, boxes, [*self.by, "_parent"], **meeting)
+            yield met
 
 
-def _cut_crowded(points: DataFrame, boxes: Boxes, space: Space, groups: Sequence[str]) -> DataFrame:
+def _cut_crowded(
+    points: DataFrame, boxes: DataFrame, keys: Sequence[str], space: Space, groups: Sequence[str]
+) -> DataFrame:
     """The points of crowded boxes, each with its box and the part of that box's extent that it lies in."""
     part = "0"
     for name in space.names:
         share = f"coalesce(try_divide({name} - {BOX.low}{name}, {BOX.high}{name} - {BOX.low}{name}), 0)"
         part = f"({part}) * {CUTS_PER_AXIS} + least(floor({share} * {CUTS_PER_AXIS}), {CUTS_PER_AXIS - 1})"
-    crowded = boxes.rows.where("box_crowded").drop("box_points")
-    inside = salted_join(points, crowded, boxes.keys, most_rows_per_key=boxes.most_points)
-    return materialize(inside.selectExpr(*groups, *space.names, "id", "weight", "box_id AS _parent", f"{part} AS _part"))
+    inside = salted_join(points, materialize(boxes.where("box_crowded").drop("box_points")), keys)
+    kept = (*groups, *space.names, "id", "weight")
+    return materialize(inside.selectExpr(*kept, "box_id AS _parent", f"{part} AS _part"))
 
 
-def _union(parts: Iterator[DataFrame] | Sequence[DataFrame]) -> DataFrame:
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -31,17 +31,21 @@ class NotConvergedError(RuntimeError):
     """An iterative operator ran out of passes. Its partial result is never returned."""
 
 
-def connected_components(edges: DataFrame, by: Sequence[str] = (), max_passes: int = MAX_PASSES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, by: Sequence[str] = (), *, most_edges: int | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """One row `(by..., node, root)` per end of the distinct `edges`; `root` is the component's smallest node.
 
     `edges` has `src` and `dst` of any ordered type. Each `by` group is a graph of its own, and a self-loop keeps a
     lone node. An optional `place` column sorts edges that are likely to be connected next to each other.
+    `most_edges`, if known, spares a small graph the pass that counts them.
     """
     edges = edges.select(*by, "src", "dst", "place" if "place" in edges.columns else F.col("src").alias("place"))
     contractions = []
     for _ in range(max_passes):
-        edges, count = materialize_counted(edges)
-        tasks = math.ceil(count / EDGES_PER_TASK)
+        if most_edges is None or most_edges > EDGES_PER_TASK:
+            edges, most_edges = materialize_counted(edges)
+        tasks = math.ceil(most_edges / EDGES_PER_TASK)
         if tasks <= 1:
             return _expand(materialize(_contract(edges.coalesce(1), by).drop("place")), contractions, by)
         local = _contract(edges.repartitionByRange(tasks, *by, "place", "src", "dst"), by)

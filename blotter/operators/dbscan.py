@@ -12,24 +12,21 @@ its core rows, and a border row that touches several clusters joins the one with
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.boxes import BOX, PROBE, Boxes, BoxTree, pack_boxes
+from blotter.operators.cell_graph import CellGraph
 from blotter.operators.components import connected_components
 from blotter.operators.ordering import sort_rows
-from blotter.operators.proximity import distinct_points
 from blotter.operators.skew import salted_join
-from blotter.operators.space import Extent, Space
-from blotter.workspace import materialize, materialize_counted
+from blotter.operators.space import Space
+from blotter.workspace import broadcast_if_small, materialize, materialize_measured
 
 NOISE = -1
 
 # Edges are ordered along bands of this many cells, so that a range of them covers a compact area.
 _BAND_CELLS = 64
-_OWN = Extent.box("own_")
 
 
 def dbscan(
@@ -53,28 +50,20 @@ def dbscan(
     numbers. `min_samples` may name one of the `by` columns. Rows with a null group or position are noise.
     """
     rows = materialize(rows)
-    points = space.with_cell(distinct_points(rows, space.names, by, key=key, weight=weight))
-    grid = _Grid(space, list(by), str(min_samples), points, pack_boxes(points, space, [*by, *space.cell_keys]))
-    nodes = materialize(grid.nodes())
-    clusters = connected_components(grid.core_edges(nodes), by)
-    clusters = _numbered(clusters, by) if label else clusters.withColumn("number", F.lit(0))
+    graph = CellGraph(rows, space, min_samples, by, key, weight)
+    nodes, measured = materialize_measured(graph.nodes(), edges=F.expr("coalesce(sum(size(near)), 0)"))
+    clusters = connected_components(_core_edges(nodes, space, by), by, most_edges=measured["edges"])
+    node_labels = _touched_clusters(nodes, _numbered(clusters, by) if label else clusters, space, by)
 
     # A dense cell's node has no position and stands for every row of the cell.
     is_own_node = " AND ".join(f"coalesce(_node_{name} = {name}, true)" for name in space.names)
-    labelled = salted_join(
-        space.with_cell(rows),
-        grid.node_clusters(nodes, clusters),
-        grid.cells.keys,
-        "left",
-        condition=F.expr(is_own_node),
-        most_rows_per_key=grid.cells.most_weight,
-    )
-    return labelled.selectExpr(
+    cell = [*by, *space.cell_keys]
+    return salted_join(space.with_cell(rows), materialize(node_labels), cell, "left", condition=is_own_node).selectExpr(
         *(f"`{name}`" for name in rows.columns),
         "coalesce(_core, false) AS is_core",
         "_clusters[0].root AS root_id",
         "coalesce(_clusters.root, array()) AS near_roots",
-        *([f"coalesce(_clusters[0].number, {NOISE}) AS {label}"] if label else []),
+        *([f"coalesce(int(_clusters[0].number), {NOISE}) AS {label}"] if label else []),
     )
 
 
@@ -83,112 +72,28 @@ def drop_noise(labelled: DataFrame) -> DataFrame:
     return labelled.where("root_id IS NOT NULL")
 
 
-def _numbered(components: DataFrame, by: Sequence[str]) -> DataFrame:
-    roots = sort_rows(components.where("node = root").drop("node"), ["root"], by)
-    numbers = (roots.with_rank("number") if by else roots.with_position("number")).to_frame()
-    return components.join(numbers.withColumn("number", F.col("number").cast("int")), [*by, "root"])
+def _core_edges(nodes: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
+    """The edges between core nodes. Every node touches itself, so lone cores are kept."""
+    across, along = space.cell_keys[0], space.cell_keys[:2][-1]
+    place = f"shiftleft(floor({across} / {_BAND_CELLS}), 32) + {along} AS place"
+    edges = nodes.where("_core").selectExpr(*by, "id AS src", "explode(near) AS dst", place)
+    non_cores = broadcast_if_small(nodes).where("NOT _core").selectExpr(*by, "id AS dst")
+    return edges.join(non_cores, [*by, "dst"], "left_anti")
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """The cells of one clustering, and the graph between them.
-
-    A *contact* is a row that says: this node has neighbours of this weight in the node `near`.
-    """
-
-    space: Space
-    by: list[str]
-    min_samples: str
-    points: DataFrame
-    cells: Boxes
-
-    def nodes(self) -> DataFrame:
-        """One row per node: where it is, whether it is core, and the nodes that it touches."""
-        contacts = self._loose_contacts().unionByName(self._dense_contacts(), allowMissingColumns=True)
-        return (
-            contacts.groupBy(*self.cells.keys, *self.space.names, "id")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("collect_set(near) AS near"))
-            .selectExpr("*", f"weight >= {self.min_samples} AS _core")
-            .where("_core OR size(near) > 1")
-            .drop("weight")
-        )
-
-    def core_edges(self, nodes: DataFrame) -> DataFrame:
-        """The edges between core nodes. Every node touches itself, so lone cores are kept."""
-        first, last = self.space.cell_keys[0], self.space.cell_keys[:2][-1]
-        place = f"shiftleft(floor({first} / {_BAND_CELLS}), 32) + {last} AS place"
-        edges = nodes.where("_core").selectExpr(*self.by, "id AS src", "explode(near) AS dst", place)
-        return edges.join(nodes.where("NOT _core").selectExpr(*self.by, "id AS dst"), [*self.by, "dst"], "left_anti")
-
-    def node_clusters(self, nodes: DataFrame, clusters: DataFrame) -> DataFrame:
-        """Each node that touches a cluster, with the sorted list of those that it touches."""
-        position = [f"_node_{name}" for name in self.space.names]
-        asking = nodes.withColumnsRenamed(dict(zip(self.space.names, position)))
-        return (
-            asking.selectExpr("*", "explode(if(_core, array(id), near)) AS node")
-            .join(clusters, [*self.by, "node"])
-            .groupBy(*self.cells.keys, *position, "_core")
-            .agg(F.expr("sort_array(collect_set(struct(root, number))) AS _clusters"))
-        )
-
-    def _loose_contacts(self) -> DataFrame:
-        """Every neighbour of every loose point. Few loose points fit near a cell, so this is linear in the points."""
-        space, dense = self.space, f"box_weight >= {self.min_samples}"
-        loose = self.cells.rows.where(f"NOT {dense}")
-        if self.cells.any_crowded:
-            loose = self._with_points(loose.select(*self.cells.keys))
-        else:
-            loose = loose.selectExpr(*self.by, "explode(box_points) AS point")
-        probes = space.with_tile(loose.selectExpr(*self.by, "point.*").drop("weight"))
-        met = probes.join(space.copied_to_tiles(self.cells.rows, BOX), [*self.by, *space.tile_keys])
-        met = met.where(space.may_touch(PROBE, BOX)).selectExpr("*", f"if({dense}, box_points[0].id, NULL) AS cell_id")
-
-        probe = [*self.by, *space.names, "id", "cell_id"]
-        candidates = met.where("NOT box_crowded").selectExpr(*probe, "explode(box_points) AS point")
-        if self.cells.any_crowded:
-            in_crowds = self._with_points(met.where("box_crowded").select(*probe, *space.cell_keys))
-            candidates = candidates.unionByName(in_crowds.select(*probe, "point"))
-        contacts = candidates.where(space.neighbors("", "point."))
-        contacts = contacts.selectExpr(*probe[:-1], "coalesce(cell_id, point.id) AS near", "point.weight")
-        return space.with_cell(contacts)
-
-    def _dense_contacts(self) -> DataFrame:
-        """The pairs of dense cells that hold two neighbours. The listed points decide nearly all of them."""
-        space = self.space
-        dense = self.cells.rows.where(f"box_weight >= {self.min_samples}").drop("box_id")
-        own = dense.toDF(*(name if name in self.cells.keys else name.replace("box_", "own_", 1) for name in dense.columns))
-        own = space.with_tile(own.selectExpr("*", "own_points[0].id AS id", "own_weight AS weight"), _OWN.low)
-        other = dense.withColumnsRenamed({key: f"near{key}" for key in space.cell_keys})
-        other = space.copied_to_tiles(other.selectExpr("*", "box_points[0].id AS near"), BOX, for_cells=True)
-        pairs = own.join(other, [*self.by, *space.tile_keys]).where(f"id <= near AND {space.may_touch(_OWN, BOX)}")
-
-        faces_other = space.may_touch(Extent.point("a."), BOX)
-        linked = f"exists(own_points, a -> {faces_other} AND exists(box_points, b -> {space.neighbors('a.', 'b.')}))"
-        contact = [*self.cells.keys, "id", "near", "weight"]
-        if not self.cells.any_crowded:
-            return pairs.where(linked).select(*contact)
-        pairs = materialize(pairs.selectExpr("*", f"{linked} AS linked").drop("own_points", "box_points"))
-        contacts = pairs.where("linked").select(*contact)
-        doubtful = pairs.where("NOT linked AND (own_crowded OR box_crowded)")
-        if doubtful.isEmpty():
-            return contacts
-        confirmed = doubtful.join(self._search_for_links(doubtful), [*self.by, "id", "near"], "left_semi")
-        return contacts.unionByName(confirmed.select(*contact))
-
-    def _search_for_links(self, pairs: DataFrame) -> DataFrame:
-        """Decide pairs of cells from all their points, of which only those that face the other cell can matter."""
-        space, pair = self.space, [*self.by, "_src", "_dst"]
-        pairs = pairs.withColumnsRenamed({"id": "_src", "near": "_dst"})
-        flipped = pairs.withColumns({key: F.col(f"near{key}") for key in space.cell_keys})
-
-        def facing(cells: DataFrame, other: Extent) -> DataFrame:
-            return self._with_points(cells).where(space.may_touch(Extent.point("point."), other)).select(*pair, "point.*")
-
-        targets, count = materialize_counted(facing(flipped, _OWN))
-        links = BoxTree.build(targets, space, pair).labels_in_reach(facing(pairs, BOX), pair) if count else targets
-        return links.selectExpr(*self.by, "_src AS id", "_dst AS near")
-
-    def _with_points(self, cells: DataFrame) -> DataFrame:
-        """Each of `cells` once per point in it, for cells whose lists may be incomplete."""
-        points = self.points.select(*self.cells.keys, F.struct("id", "weight", *self.space.names).alias("point"))
-        return salted_join(points, cells, self.cells.keys, most_rows_per_key=self.cells.most_points)
+def _numbered(components: DataFrame, by: Sequence[str]) -> DataFrame:
+    roots = sort_rows(components.where("node = root").drop("node"), ["root"], by)
+    return materialize(salted_join(components, roots.with_rank("number").to_frame(), [*by, "root"]))
+
+
+def _touched_clusters(nodes: DataFrame, clusters: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
+    """Each node that touches a cluster, with the sorted list of those that it touches."""
+    position = {name: f"_node_{name}" for name in space.names}
+    cluster = ", ".join(name for name in ("root", "number") if name in clusters.columns)
+    return (
+        nodes.withColumnsRenamed(position)
+        .selectExpr("*", "explode(if(_core, array(id), near)) AS node")
+        .join(broadcast_if_small(clusters), [*by, "node"])
+        .groupBy(*by, *space.cell_keys, *position.values(), "_core")
+        .agg(F.expr(f"sort_array(collect_set(struct({cluster}))) AS _clusters"))
+    )

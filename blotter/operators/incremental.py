@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.operators.dbscan import dbscan
 from blotter.operators.skew import salted_join
 from blotter.operators.space import GRID_MARGIN, Space, double
-from blotter.workspace import materialize, materialize_counted
+from blotter.workspace import materialize
 
 
 def update_clusters(
@@ -58,7 +58,7 @@ def _stale(labelled: DataFrame, changes: DataFrame, space: Space, key: str) -> D
         stirred = stirred.withColumn(block, F.explode(F.sequence(F.col(block) - 1, F.col(block) + 1)))
 
     touching = labelled.withColumns(blocks).select(key, *blocks, F.explode_outer("near_roots").alias("root"))
-    touching, count = materialize_counted(touching)
-    nearby = materialize(salted_join(touching, stirred.distinct(), list(blocks), most_rows_per_key=count))
-    disturbed = salted_join(touching, nearby.select("root").distinct(), ["root"], most_rows_per_key=count)
+    touching = materialize(touching)
+    nearby = materialize(salted_join(touching, stirred.distinct(), list(blocks)))
+    disturbed = salted_join(touching, nearby.select("root").distinct(), ["root"])
     return nearby.unionByName(disturbed).groupBy(key).agg(F.collect_set("root").alias("stale_roots"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.components import NotConvergedError
 from blotter.operators.skew import salted_join
-from blotter.workspace import materialize_counted, materialize_measured
+from blotter.workspace import materialize, materialize_measured
 
 # Tasks get the helpers below with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,12 +41,12 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
 
     `total_distance` is exact for the returned point, and within `TOLERANCE` of the least possible one.
     """
-    points, count = materialize_counted(points.select(key, "x", "y", "weight"))
+    points = materialize(points.select(key, "x", "y", "weight"))
     means = (F.expr(f"sum({axis} * weight) / sum(weight) AS median_{axis}") for axis in "xy")
     guesses = points.groupBy(key).agg(*means)
     finished = []
     for _ in range(MAX_PASSES):
-        around = salted_join(points, guesses, [key], most_rows_per_key=count)
+        around = salted_join(points, guesses, [key])
         judged, left = materialize_measured(_judge_guesses(around, key), groups=F.expr("count_if(NOT good_enough)"))
         finished.append(judged.where("good_enough").select(key, "weight", "median_x", "median_y", "total_distance"))
         if not left["groups"]:

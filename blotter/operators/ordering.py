@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import ColumnOrName
-from blotter.workspace import materialize_measured
+from blotter.workspace import materialize_counted, materialize_measured
 
+# So few rows sort faster in one task than it takes to find ranges for them.
+ROWS_IN_ONE_SLICE = 50_000
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -37,6 +39,8 @@ class SortedRows:
 
     def with_rank(self, name: str, start: int = 0) -> SortedRows:
         """Number the rows of each group consecutively."""
+        if not self.by:
+            return self.with_position(name, start)
         counted = self.with_running_total(name, F.lit(1))
         return replace(self, rows=counted.rows.withColumn(name, F.col(name) + (start - 1)))
 
@@ -81,14 +85,19 @@ class SortedRows:
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> SortedRows:
-    """Sort by group and then by `order_by`. The order is checkpointed, so retries cannot renumber rows."""
+    """Sort by group and then by `order_by`, which must leave no ties."""
     order = [*by, *order_by]
+    row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    # Finding the ranges reads the rows once more, so they are computed just once beforehand.
+    rows, count = materialize_counted(rows)
+    if count <= ROWS_IN_ONE_SLICE:
+        whole = rows.coalesce(1).sortWithinPartitions(*order)
+        return SortedRows(whole.withColumns({"_slice": F.lit(0), "_row": row}), by, 1)
+    # The ranges come from a sample. The checkpoint keeps a retry from drawing other ones.
     sliced = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = sliced.withColumns(
-        {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)}
-    )
+    numbered = sliced.withColumns({"_slice": F.spark_partition_id(), "_row": row})
     saved, measured = materialize_measured(numbered, last_slice=F.max("_slice"))
-    return SortedRows(saved, by, (measured["last_slice"] or 0) + 1)
+    return SortedRows(saved, by, measured["last_slice"] + 1)
 
 
 def with_row_id(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str = "id", start: int = 1) -> DataFrame:

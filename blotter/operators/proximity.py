@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators.boxes import BoxTree
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Space
-from blotter.workspace import materialize, materialize_measured
+from blotter.workspace import materialize
 
 
 def distinct_points(
@@ -41,13 +41,11 @@ def with_neighbor_count(
     """
     rows = materialize(rows)
     position = [*by, *space.names]
-    points, most = materialize_measured(
-        distinct_points(rows, space.names, by, key=key, weight=weight), weight=F.max("weight")
-    )
+    points = materialize(distinct_points(rows, space.names, by, key=key, weight=weight))
     counts = (
         BoxTree.build(points, space, by)
-        .weights(points.select(*position))
+        .weights(points)
         .groupBy(*position)
         .agg(F.sum("neighbor_weight").alias("neighbor_count"))
     )
-    return salted_join(rows, counts, position, "left", most_rows_per_key=most["weight"])
+    return salted_join(rows, counts, position, "left")

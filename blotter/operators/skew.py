@@ -1,4 +1,4 @@
-"""Joins in which a few keys hold a large share of the rows."""
+"""Keeping tasks even when a few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,17 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over many tasks.
+from blotter.workspace import fits_broadcast, known_size, materialize
+
+# A key that gives a task more rows than this to work through is spread over many tasks.
 HOT_KEY_ROWS = 100_000
 # Size of the heavy-hitter sketch. A key that it misses holds well under one percent of the rows.
 TRACKED_KEYS = 1_000
+# Several salts per partition even out the luck of hashing them.
+SALTS_PER_PARTITION = 4
+
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column | None:
+    """A condition that holds for the hot keys of `rows`, or nothing if there are none.
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold too many rows for one task, from one pass with a fixed-size sketch."""
-    sketch = F.expr(f"approx_top_k(key_hash, {TRACKED_KEYS}, {TRACKED_KEYS})")
-    hot = F.filter(sketch, lambda entry: entry["count"] > HOT_KEY_ROWS)["item"]
-    return rows.select(F.xxhash64(*keys).alias("key_hash")).agg(hot).first()[0]
+    It takes one pass over the key columns with a fixed-size sketch, and shuffles only the sketches. Each row
+    counts `cost` times.
+    """
+    limit = HOT_KEY_ROWS // cost
+    if (size := known_size(rows)) and size.rows <= limit:
+        return None
+    heaviest = f"filter(approx_top_k(key_hash, {TRACKED_KEYS}, {TRACKED_KEYS}), key -> key.count > {limit}).item"
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).selectExpr(heaviest).first()[0]
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
 def salted_join(
@@ -26,25 +37,42 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    condition: Column | None = None,
-    most_rows_per_key: int | None = None,
+    condition: str = "true",
+    cost: int = 1,
 ) -> DataFrame:
-    """An inner or left equi-join that spreads the hot keys of `rows` over all shuffle partitions.
+    """An inner or left equi-join that no hot key of `rows` can load onto one task.
 
-    Only the `lookup` rows of hot keys are copied. The salt is a hash of the whole row, so a retried task sends
-    every row where it went before. Finding the hot keys reads `rows` once more, so pass a materialized frame or
-    a plain scan; a caller that knows a bound on the rows per key can save that pass.
+    A `lookup` that is measured to be small is broadcast. Otherwise the rows of hot keys are spread over all
+    partitions, and only the `lookup` rows of those keys are copied. The salt is a hash of the whole row, so a
+    retried task sends every row where it went before. Finding hot keys reads `rows` once more, so they should come
+    straight from a checkpoint or a file. `cost` says how many rows' worth of work one joined row brings.
 
     `keys` must have the same types on both sides, and no other column name may be on both.
     """
-    calm = most_rows_per_key is not None and most_rows_per_key <= HOT_KEY_ROWS
-    if not calm and (hot := hot_keys(rows, keys)):
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        copies = F.when(F.xxhash64(*keys).isin(hot), 4 * salts).otherwise(1)
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif (is_hot := find_hot_keys(rows, keys, cost)) is not None:
+        copies = F.when(is_hot, SALTS_PER_PARTITION * _partitions(rows)).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
-    joined = rows.join(lookup.withColumnsRenamed(renamed), same_key if condition is None else same_key & condition, how)
-    return joined.drop("_salt", *renamed.values())
+    matches = " AND ".join([*(f"`{key}` = `{other}`" for key, other in renamed.items()), f"({condition})"])
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how).drop("_salt", *renamed.values())
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says. The copies of a very frequent row are made by many tasks."""
+    rows, few = materialize(rows), F.col(times) <= HOT_KEY_ROWS
+    shares = (
+        rows.where(~few)
+        .withColumn("_made", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(HOT_KEY_ROWS))))
+        .repartition(_partitions(rows), "_made")
+        .withColumn(times, F.least(F.col(times) - F.col("_made"), F.lit(HOT_KEY_ROWS)))
+    )
+    copies = rows.where(few).unionByName(shares.drop("_made")).withColumn(times, F.explode(F.sequence(F.lit(1), times)))
+    return copies.drop(times)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -29,7 +29,7 @@ from blotter.plans.hotspots import hotspot_input, hotspot_reports, label_hotspot
 from blotter.plans.incidents import PLACE, WEEKLY_SLOT, mean_severity, with_weekly_slot, within_lookback
 from blotter.plans.temporal import LOOKBACK_DAYS, SLOT_KEY, rate_slots, temporal_input, weekly_slot_stats
 from blotter.schemas import CRIME_CORRELATIONS, conform_output, pick
-from blotter.workspace import materialize, materialize_counted
+from blotter.workspace import materialize
 
 _VERDICT = pick(CRIME_CORRELATIONS, "cluster_id", "is_likely_organized", "confidence_score")
 
@@ -37,20 +37,20 @@ _VERDICT = pick(CRIME_CORRELATIONS, "cluster_id", "is_likely_organized", "confid
 def clustered_reports(recent: DataFrame, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
     """One labelled tally per report and category, with its cluster's published id, flag and score, or nulls."""
     reports = spacetime_features(correlation_sites(recent, "report_id"), settings)
-    labelled, count = materialize_counted(label_clusters(reports, settings.neighborhood, settings))
+    labelled = materialize(label_clusters(reports, settings.neighborhood, settings))
     clusters = number_clusters(correlation_stats(labelled), labelled, settings)
     verdicts = conform_output(clusters, {**pick(dict(clusters.dtypes), *CLUSTER_KEY), **_VERDICT})
-    return salted_join(labelled, verdicts, CLUSTER_KEY, "left", most_rows_per_key=count)
+    return salted_join(labelled, verdicts, CLUSTER_KEY, "left")
 
 
 def correlation_members(recent: DataFrame, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
     """Each report and category with its cluster and role; `skipped` where there are too few incidents to cluster."""
     listed = ("report_id", "category", "incident_count", "cluster_id")
     members = clustered_reports(recent, settings).select(*listed, member_role().alias("role"))
-    members, count = materialize_counted(members)
+    members = materialize(members)
     eligible = eligible_categories(members, settings).withColumn("eligible", F.lit(True))
     return (
-        salted_join(members, eligible, ["category"], "left", most_rows_per_key=count)
+        salted_join(members, eligible, ["category"], "left")
         .selectExpr(*listed, "if(eligible, role, 'skipped') AS role")
         .withColumnRenamed("incident_count", "own_incidents")
     )
@@ -113,10 +113,10 @@ def organized_hotspot_overlap(incidents: DataFrame, as_of: datetime) -> DataFram
     in_hotspots = materialize(in_hotspots.select("report_id", "hotspot_id"))
 
     both = organized.join(in_hotspots, "report_id").groupBy("cluster_id", "hotspot_id", "category", "confidence_score")
-    overlaps, count = materialize_counted(both.agg(F.count("*").alias("shared_reports")))
+    overlaps = materialize(both.agg(F.count("*").alias("shared_reports")))
     for members, side in ((organized, "cluster"), (in_hotspots, "hotspot")):
         sizes = members.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_reports"))
-        overlaps = salted_join(overlaps, sizes, [f"{side}_id"], most_rows_per_key=count)
+        overlaps = salted_join(overlaps, sizes, [f"{side}_id"])
     return overlaps.selectExpr(
         "cluster_id",
         "hotspot_id",
@@ -132,11 +132,11 @@ def report_risk_context(incidents: DataFrame, as_of: datetime) -> DataFrame:
     """Each recent located report and category with its hotspot, its slot's risk and its cluster."""
     incidents = materialize(within_lookback(incidents, LOOKBACK_DAYS, as_of))
     reports = hotspot_reports(with_weekly_slot(hotspot_input(incidents, as_of)), *SLOT_KEY)
-    located, count = materialize_counted(label_hotspots(reports).select("report_id", *SLOT_KEY, "hotspot_id"))
+    located = materialize(label_hotspots(reports).select("report_id", *SLOT_KEY, "hotspot_id"))
     risks = rate_slots(weekly_slot_stats(temporal_input(incidents, as_of))).select(*SLOT_KEY, "risk_level")
     clusters = clustered_reports(correlation_input(incidents, as_of)).select("report_id", "category", *_VERDICT)
     return (
-        salted_join(located, risks, SLOT_KEY, "left", most_rows_per_key=count)
+        salted_join(located, risks, SLOT_KEY, "left")
         .join(clusters, ["report_id", "category"], "left")
         .drop(*WEEKLY_SLOT)
     )

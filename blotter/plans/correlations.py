@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, time_span_days, timestamp
@@ -19,7 +19,6 @@ from blotter.plans.incidents import (
     PLACE,
     WEEKLY_SLOT,
     categorized_only,
-    commonest,
     located_only,
     mean_severity,
     published_severity,
@@ -94,25 +93,24 @@ def label_clusters(
     return dbscan(sites, space, settings.min_samples, ["category"], label=label, **AS_POINTS)
 
 
+def modal_value(name: str, values: int) -> Column:
+    """Aggregate over tallies: the commonest of the whole numbers below `values`, ties going to the smallest."""
+    counts = f"array({', '.join(f'sum(if({name} = {value}, incident_count, 0))' for value in range(values))})"
+    return F.expr(f"int(array_position({counts}, array_max({counts})) - 1)")
+
+
 def correlation_stats(labelled: DataFrame) -> DataFrame:
     """One tally per cluster with its centre, time span, commonest weekday and hour, flag and score."""
-    times = {"first_at": F.min("first_at"), "last_at": F.max("last_at")}
-    by_slot = tally(
+    clusters = tally(
         drop_noise(labelled),
         *CLUSTER_KEY,
-        *WEEKLY_SLOT,
         lat_sum=coordinate_sum("latitude", "incident_count"),
         lng_sum=coordinate_sum("longitude", "incident_count"),
-        **times,
-    )
-    # A cluster is down to at most 168 rows by now, so one shuffle can serve both modes and the totals.
-    with_totals = by_slot.repartition(*CLUSTER_KEY).selectExpr(
-        "*",
-        *(f"sum(incident_count) OVER (PARTITION BY category, root_id, {name}) AS {name}_total" for name in WEEKLY_SLOT),
+        first_at=F.min("first_at"),
+        last_at=F.max("last_at"),
+        most_common_day=modal_value("day_of_week", DAYS_PER_WEEK),
+        most_common_hour=modal_value("hour_of_day", HOURS_PER_DAY),
     )
-    day, hour = (commonest(name, f"{name}_total") for name in WEEKLY_SLOT)
-    sums = {"lat_sum": F.sum("lat_sum"), "lng_sum": F.sum("lng_sum")}
-    clusters = tally(with_totals, *CLUSTER_KEY, most_common_day=day, most_common_hour=hour, **sums, **times)
     span = time_span_days("first_at", "last_at")
     return clusters.select(
         *CLUSTER_KEY,

@@ -35,7 +35,7 @@ from blotter.plans.hotspots import (
 )
 from blotter.plans.incidents import PLACE, WEEKLY_SLOT, mean_severity, tally, total_incidents, with_weekly_slot
 from blotter.schemas import REPORTS, conform_output, pick
-from blotter.workspace import materialize_counted
+from blotter.workspace import materialize
 
 
 def member_locations(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
@@ -69,8 +69,8 @@ def outlines(locations: DataFrame) -> DataFrame:
 
 def extents(locations: DataFrame) -> DataFrame:
     """Each hotspot's bounds, and how far its incidents are from its centre, from `member_locations`."""
-    locations, count = materialize_counted(locations)
-    centered = salted_join(locations, hotspot_centers(locations), ["hotspot_id"], most_rows_per_key=count)
+    locations = materialize(locations)
+    centered = salted_join(locations, hotspot_centers(locations), ["hotspot_id"])
     km = haversine_km("center_lat", "center_lng", *PLACE)
     outwards = sort_rows(centered.withColumn("km", km), ["km", *PLACE], ["hotspot_id"])
     members = outwards.with_running_total("reached", F.col("incident_count")).to_frame()
@@ -92,12 +92,12 @@ def extents(locations: DataFrame) -> DataFrame:
 def category_mix(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Each hotspot's categories, with their share there and its `lift` over their share among all incidents."""
     labelled = label_hotspots(hotspot_sites(recent), eps, min_samples).drop("report_id")
-    mix, count = materialize_counted(tally(labelled, "hotspot_id", "category"))
+    mix = materialize(tally(labelled, "hotspot_id", "category"))
     ranked = sort_rows(mix.where("hotspot_id >= 0"), [F.desc("incident_count"), "category"], ["hotspot_id"])
     rows = ranked.with_rank("category_rank", start=1).to_frame()
     for key in ("hotspot_id", "category"):
         totals = mix.groupBy(key).agg(F.sum("incident_count").alias(f"{key}_total"))
-        rows = salted_join(rows, totals, [key], most_rows_per_key=count)
+        rows = salted_join(rows, totals, [key])
     share = F.col("incident_count") / F.col("hotspot_id_total")
     return rows.select(
         "hotspot_id",
@@ -140,7 +140,7 @@ def top_hotspots(recent: DataFrame, count: int = 10, eps: float = EPS, min_sampl
 
 def nearest_hotspots(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """For each report outside all hotspots, the one whose centre is nearest, and that distance in degrees."""
-    labelled, count = materialize_counted(label_hotspots(hotspot_reports(recent), eps, min_samples))
+    labelled = materialize(label_hotspots(hotspot_reports(recent), eps, min_samples))
 
     def in_units(rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
         return rows.withColumns({"y": to_units(latitude).cast("double"), "x": to_units(longitude).cast("double")})
@@ -153,7 +153,7 @@ def nearest_hotspots(recent: DataFrame, eps: float = EPS, min_samples: int = MIN
     north, east = ((F.col(axis) - F.col(f"point.{axis}")).cast("decimal(13,0)") for axis in "yx")
     closest = F.min(F.struct((north * north + east * east).alias("squared"), "point.id")).alias("closest")
     nearest = tree.candidates(strays.select("y", "x").distinct()).groupBy("y", "x").agg(closest)
-    return salted_join(strays, nearest, ["y", "x"], "left", most_rows_per_key=count).select(
+    return salted_join(strays, nearest, ["y", "x"], "left").select(
         "report_id",
         F.col("closest.id").alias("hotspot_id"),
         (F.sqrt("closest.squared") / UNITS_PER_DEGREE).alias("distance"),

@@ -75,9 +75,9 @@ def subclusters(
     radius = f"if(is_inner, {double(inner_eps)}, {double(eps)})"
     labelled = materialize(label_hotspots(both, radius, min_samples, ["is_inner"], label="number"))
     inner = labelled.where("is_inner").withColumnRenamed("number", "subcluster_id")
-    # A root is the smallest report of its site, so its id finds that site among the outer labels.
+    # A root is the smallest report at its place, so its id names a site there among the outer labels too.
     outer = labelled.where("NOT is_inner AND is_core").selectExpr("report_id AS root_id", "number AS hotspot_id")
-    nested = hotspot_stats(inner, ["subcluster_id", "root_id"]).join(outer, "root_id")
+    nested = hotspot_stats(inner, ["subcluster_id", "root_id"]).join(outer.distinct(), "root_id")
     return conform_output(nested, {"subcluster_id": "int", **SUMMARY})
 
 

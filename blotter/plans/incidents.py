@@ -17,6 +17,7 @@ from blotter.functions.clock import day_of_week, hour_of_day, timestamp
 from blotter.functions.columns import ColumnOrName
 from blotter.functions.exact import rounded_mean
 from blotter.functions.geo import grid_index
+from blotter.operators.skew import find_hot_keys
 from blotter.schemas import require_columns
 
 # The statuses of a finished report, and what an incident counts as when no analysis says otherwise.
@@ -94,26 +95,26 @@ def completed_reports(reports: DataFrame) -> DataFrame:
 
 
 def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
-    """All incidents, as one tally per completed report and category.
+    """All incidents, as tallies with `report_id`, `created_at`, the coordinates, `category` and `categorized`.
 
-    Analyses are added up before the join, so a report with very many of them weighs on no single task. Filters on
+    A report with very many analyses has them added up before the join, so it weighs on no single task. Filters on
     the result reach both scans, and `categorized_only` makes the join an inner one.
     """
-    require_columns(analysis, "report_analysis", "report_id", "category", "severity")
-    severity = F.coalesce("severity", F.lit(DEFAULT_SEVERITY))
-    assessed = analysis.groupBy("report_id", "category").agg(
-        F.count("*").alias("incident_count"),
-        F.sum(severity).alias("severity_sum"),
-        F.max(severity).alias("max_severity"),
-    )
-    return fill_defaults(completed_reports(reports).join(assessed, "report_id", "left"))
+    completed, verdict = completed_reports(reports), ("report_id", "category", "severity")
+    analysis = require_columns(analysis, "report_analysis", *verdict).select(*verdict)
+    assessed = analysis.withColumn("incident_count", F.lit(1).cast("bigint"))
+    if (is_hot := find_hot_keys(analysis, ["report_id"])) is not None:
+        added_up = analysis.where(is_hot).groupBy(*verdict).agg(F.count("*").alias("incident_count"))
+        assessed = assessed.where(~is_hot).unionByName(added_up)
+    incidents = fill_defaults(completed.join(assessed, "report_id", "left"))
+    severity_sum = F.col("severity") * F.col("incident_count")
+    return incidents.withColumn("severity_sum", severity_sum).withColumnRenamed("severity", "max_severity")
 
 
 def fill_defaults(joined: DataFrame) -> DataFrame:
     """Stand in for whatever no analysis supplied, and note in `categorized` whether the category is real."""
-    severities = dict.fromkeys(("severity", "severity_sum", "max_severity"), DEFAULT_SEVERITY)
-    defaults = {"category": DEFAULT_CATEGORY, "incident_count": 1, **severities}
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in joined.columns}
+    defaults = {"category": DEFAULT_CATEGORY, "severity": DEFAULT_SEVERITY, "incident_count": 1}
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
     return joined.withColumns({"categorized": F.col("category").isNotNull(), **filled})
 
 
@@ -129,6 +130,11 @@ def tally(incidents: DataFrame, *keys: ColumnOrName, **more: Column) -> DataFram
     )
 
 
+def per_report_and_category(incidents: DataFrame) -> DataFrame:
+    """One tally per report and category, for analyses in which a repeated assessment must not count twice."""
+    return tally(incidents, "report_id", "category", "created_at", *PLACE)
+
+
 def mean_severity() -> Column:
     """A tally's unrounded mean severity, which the rating rules take."""
     return F.col("severity_sum") / F.col("incident_count")

@@ -14,7 +14,7 @@ from blotter.operators.dbscan import dbscan
 from blotter.operators.proximity import distinct_points
 from blotter.operators.space import GRID_MARGIN, Axis, Space, double
 from blotter.plans.hotspots import EPS, neighborhood
-from blotter.plans.incidents import PLACE, completed_reports, located_only, within_lookback
+from blotter.plans.incidents import PLACE, completed_reports, located_only, per_report_and_category, within_lookback
 from blotter.plans.temporal import LOOKBACK_DAYS
 from blotter.schemas import REPORTS
 from blotter.workspace import materialize
@@ -59,7 +59,7 @@ def chains(
     clock = Axis("moment", cell_width=double(micros * (1 - GRID_MARGIN)), reach=double(micros))
     space = Space((*plane.axes, clock), f"{plane.rule} AND {{2}} <= {micros}")
 
-    points = recent.select("report_id", "category", *PLACE, "created_at", epoch_micros("created_at").alias("moment"))
+    points = _once_per_category(recent).withColumn("moment", epoch_micros("created_at"))
     # With a minimum of one, every point is core and the clusters are the connected components.
     linked = dbscan(points, space, 1, ["category"], key="report_id", label=None)
     places = linked.groupBy("category", "root_id", *PLACE).agg(
@@ -86,7 +86,7 @@ def pair_counts(recent: DataFrame, eps: float = EPS) -> DataFrame:
     gap = " + ".join(f"int({{2}} > {most})" for most in GAP_BANDS.values())
     bands = [(near, apart) for near in DISTANCE_BANDS for apart in (*GAP_BANDS, LAST_GAP_BAND)]
 
-    dated = recent.withColumn("day", F.unix_date(F.to_date("created_at")))
+    dated = _once_per_category(recent).withColumn("day", F.unix_date(F.to_date("created_at")))
     points = materialize(distinct_points(dated, space.names, ["category"], key="report_id"))
     met = BoxTree.build(points, space, ["category"]).weights(points, f"({distance}) * {len(GAP_BANDS) + 1} + {gap}")
 
@@ -102,7 +102,7 @@ def pair_counts(recent: DataFrame, eps: float = EPS) -> DataFrame:
 
 def category_colocation(recent: DataFrame, eps: float = EPS) -> DataFrame:
     """For each pair of categories, how many reports of the first are near another report of the second."""
-    reports = materialize(recent.select("report_id", "category", *PLACE))
+    reports = materialize(_once_per_category(recent).drop("created_at"))
     points = materialize(distinct_points(reports, PLACE, ["category"], key="report_id"))
     targets = points.withColumnRenamed("category", "near_category")
 
@@ -123,3 +123,7 @@ def category_colocation(recent: DataFrame, eps: float = EPS) -> DataFrame:
         .join(points.groupBy("category").agg(F.sum("weight").alias("category_reports")), "category")
         .withColumn("share", F.col("near_reports") / F.col("category_reports"))
     )
+
+
+def _once_per_category(recent: DataFrame) -> DataFrame:
+    return per_report_and_category(recent).select("report_id", "category", *PLACE, "created_at")

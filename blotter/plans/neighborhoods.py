@@ -11,7 +11,7 @@ from blotter.operators.skew import salted_join
 from blotter.plans.correlations import DEFAULTS, FEATURES, CorrelationSettings, correlation_sites, spacetime_features
 from blotter.plans.hotspots import EPS, MIN_SAMPLES, hotspot_reports, label_hotspots, neighborhood
 from blotter.plans.incidents import AS_POINTS, PLACE
-from blotter.workspace import materialize_counted
+from blotter.workspace import materialize
 
 
 def location_pairs(recent: DataFrame, eps: float = EPS) -> DataFrame:
@@ -39,16 +39,16 @@ def core_points(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMP
 def core_components(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Each core report with the smallest id among the cores that it is chained to, and their number."""
     labelled = label_hotspots(hotspot_reports(recent), eps, min_samples, label=None)
-    cores, count = materialize_counted(labelled.where("is_core").select("report_id", "root_id"))
+    cores = materialize(labelled.where("is_core").select("report_id", "root_id"))
     sizes = cores.groupBy("root_id").agg(F.count("*").alias("component_reports"))
-    return salted_join(cores, sizes, ["root_id"], most_rows_per_key=count)
+    return salted_join(cores, sizes, ["root_id"])
 
 
 def k_distance(recent: DataFrame, k: int = MIN_SAMPLES) -> DataFrame:
     """Each report's distance to its `k`-th nearest incident: the smallest radius at which it would be core."""
-    reports, count = materialize_counted(hotspot_reports(recent))
+    reports = materialize(hotspot_reports(recent))
     distances = PointTree.build(distinct_points(reports, PLACE, **AS_POINTS), PLACE).kth_distances(k)
-    return salted_join(reports, distances, PLACE, "left", most_rows_per_key=count).select("report_id", "k_distance")
+    return salted_join(reports, distances, PLACE, "left").select("report_id", "k_distance")
 
 
 def spacetime_neighbors(recent: DataFrame, settings: CorrelationSettings = DEFAULTS) -> DataFrame:

@@ -21,7 +21,7 @@ from blotter.plans.incidents import (
     located_only,
 )
 from blotter.schemas import REPORT_ANALYSIS, require_columns
-from blotter.workspace import materialize_counted
+from blotter.workspace import materialize
 
 
 def report_rules(as_of: datetime) -> dict[str, Column]:
@@ -86,7 +86,7 @@ def duplicate_reports(reports: DataFrame, pause: timedelta = timedelta(minutes=1
     comparable = located_only(reports).where("created_at IS NOT NULL AND description != ''")
     # A digest of the whole text stands in for it, so that no description is shuffled.
     content = F.unhex(F.sha2(F.concat_ws(",", *PLACE, "description"), 256))
-    sent, count = materialize_counted(comparable.select("id", "created_at", content.alias("content")))
+    sent = materialize(comparable.select("id", "created_at", content.alias("content")))
 
     spans = event_spans(sent, ["content"], "created_at", pause, first_id=F.min(F.struct("created_at", "id"))["id"])
     run = Window.partitionBy("content", "session")
@@ -98,7 +98,7 @@ def duplicate_reports(reports: DataFrame, pause: timedelta = timedelta(minutes=1
     )
     in_periods = sent.withColumn("period", period_number("created_at", pause))
     return (
-        salted_join(in_periods, runs.where("run_size > 1"), ["content", "period"], most_rows_per_key=count)
+        salted_join(in_periods, runs.where("run_size > 1"), ["content", "period"])
         .where("id != original.first_id")
         .select(
             F.col("id").alias("report_id"),

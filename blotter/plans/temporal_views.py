@@ -32,7 +32,7 @@ def rollup(recent: DataFrame) -> DataFrame:
     A report has one weekday and hour, so distinct reports add up over slots. Only the totals over categories need
     a look at single reports, and the eight groupings are formed from the few slot rows.
     """
-    by_category = with_weekly_slot(recent)
+    by_category = tally(with_weekly_slot(recent), "report_id", *SLOT_KEY)
     any_category = tally(by_category, "report_id", *WEEKLY_SLOT).withColumn("category", F.lit(None).cast("string"))
     reports = by_category.select(*any_category.columns).unionByName(any_category)
     slots = tally(reports, *SLOT_KEY, report_count=F.count("*"))

@@ -39,20 +39,17 @@ WITH recent AS MATERIALIZED ({HOTSPOT_INCIDENTS})
 SELECT report_id, (SELECT sqrt(min({SQUARED_DISTANCE}, 5)[5]) FROM recent b) AS k_distance
 FROM (SELECT DISTINCT report_id, lat, lng FROM recent) a"""
 
-_SETTINGS = "SELECT *, unnest([3, 5, 10]) AS min_samples FROM (SELECT *, unnest([5, 10, 20]) AS eps_millidegrees FROM {})"
-_TRIALS = dbscan(
-    _SETTINGS.format(f"({HOTSPOT_INCIDENTS})"), within("a.grp[1] / 1000"), "grp[2]", "[eps_millidegrees, min_samples]"
+HOTSPOT_PARAMETER_SWEEP = " UNION ALL ".join(
+    f"""SELECT {radius} AS eps_millidegrees, {minimum} AS min_samples, count(DISTINCT root_id) AS hotspots,
+               count(*) FILTER (role = 'core') AS core_incidents,
+               count(*) FILTER (role = 'border') AS border_incidents,
+               count(*) FILTER (role = 'noise') AS noise_incidents, ifnull(max(members), 0) AS largest_hotspot
+        FROM (SELECT *, count(root_id) OVER (PARTITION BY root_id) AS members
+              FROM ({dbscan(HOTSPOT_INCIDENTS, within(str(radius / 1000)), str(minimum))}))"""
+    for radius in (5, 10, 20)
+    for minimum in (3, 5, 10)
 )
 
-HOTSPOT_PARAMETER_SWEEP = f"""
-SELECT eps_millidegrees, min_samples, count(DISTINCT root_id) AS hotspots,
-       count(*) FILTER (role = 'core') AS core_incidents, count(*) FILTER (role = 'border') AS border_incidents,
-       count(*) FILTER (role = 'noise') AS noise_incidents, ifnull(max(members), 0) AS largest_hotspot
-FROM ({_SETTINGS.format("range(1)")})
-LEFT JOIN (SELECT *, count(root_id) OVER (PARTITION BY grp, root_id) AS members FROM ({_TRIALS}))
-    USING (eps_millidegrees, min_samples)
-GROUP BY ALL"""
-
 CATEGORY_HOTSPOTS = f"""
 SELECT grp AS category, * EXCLUDE (grp, primary_category)
 FROM ({hotspot_summaries(dbscan(HOTSPOT_INCIDENTS, group="category"))})"""

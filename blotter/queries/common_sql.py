@@ -33,11 +33,16 @@ def incidents(condition: str, reports: str = "reports", analysis: str = "report_
     ) WHERE {condition}"""
 
 
+def units(value: str, places: int = 8) -> str:
+    """A decimal as a whole number of its last place."""
+    return f"(({value})::DECIMAL(28, {places}) * {10**places})::HUGEINT"
+
+
 def exact_mean(value: str, data_type: str, places: int, weight: str = "1") -> str:
     """Aggregate: the mean rounded half away from zero, in integer arithmetic."""
-    total, count = f"sum(({value} * {10**places})::HUGEINT * {weight})", f"sum({weight})"
-    units = f"sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count}))"
-    return f"(({units})::DECIMAL(20, 0) * {10**-places:.{places}f})::{data_type}"
+    total, count = f"sum({units(value, places)} * {weight})", f"sum({weight})"
+    rounded = f"sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count}))"
+    return f"(({rounded})::DECIMAL(20, 0) * {10**-places:.{places}f})::{data_type}"
 
 
 def whole_seconds(start: str, end: str) -> str:
@@ -110,7 +115,7 @@ def dbscan(
 CENTER = f"""
     {exact_mean("latitude", "DECIMAL(10, 8)", 8)} AS center_lat,
     {exact_mean("longitude", "DECIMAL(11, 8)", 8)} AS center_lng"""
-AVG_SEVERITY = f"{exact_mean('severity::BIGINT', 'DECIMAL(5, 2)', 2)} AS avg_severity"
+AVG_SEVERITY = f"{exact_mean('severity', 'DECIMAL(5, 2)', 2)} AS avg_severity"
 RATING = f"count(*)::INT AS incident_count, {AVG_SEVERITY}, {RISK_LEVEL} AS risk_level"
 SPAN_DAYS = "((epoch_us(max(created_at)) - epoch_us(min(created_at))) // 86400000000)::INT"
 IS_ORGANIZED = f"count(*) >= 4 AND {SPAN_DAYS} <= 45 AND avg(severity) >= 2.5"

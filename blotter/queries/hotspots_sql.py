@@ -11,6 +11,7 @@ from blotter.queries.common_sql import (
     kilometres,
     lookback,
     nearby,
+    units,
     within,
 )
 
@@ -53,9 +54,9 @@ QUALIFY priority <= 10"""
 NEAREST_HOTSPOT = f"""
 WITH labelled AS MATERIALIZED ({HOTSPOT_LABELS}),
 centers AS MATERIALIZED (
-    SELECT cluster, (center_lat * 100000000)::HUGEINT AS y, (center_lng * 100000000)::HUGEINT AS x FROM ({_CENTERS})),
+    SELECT cluster, {units("center_lat")} AS y, {units("center_lng")} AS x FROM ({_CENTERS})),
 strays AS (
-    SELECT DISTINCT report_id, (latitude * 100000000)::HUGEINT AS y, (longitude * 100000000)::HUGEINT AS x
+    SELECT DISTINCT report_id, {units("latitude")} AS y, {units("longitude")} AS x
     FROM labelled WHERE cluster < 0)
 SELECT report_id, closest.cluster AS hotspot_id, sqrt(closest.squared) / 1e8 AS distance
 FROM (

@@ -1,10 +1,10 @@
 """What the queries of `maps` return, in DuckDB SQL."""
 
-from blotter.queries.common_sql import COMPLETED, HOTSPOT_INCIDENTS, LOCATED, lookback
+from blotter.queries.common_sql import COMPLETED, HOTSPOT_INCIDENTS, LOCATED, lookback, units
 
 HEATMAP_TILES = f"""
 WITH tiled AS (
-    SELECT *, (((longitude + 180) * 100000000)::HUGEINT * (1 << zoom) // 36000000000)::INT AS tile_x,
+    SELECT *, ({units("longitude + 180")} * (1 << zoom) // 36000000000)::INT AS tile_x,
            floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * (1 << zoom))::INT AS tile_y
     FROM (SELECT *, unnest([6, 10, 14]) AS zoom FROM ({HOTSPOT_INCIDENTS}))
     WHERE abs(latitude) <= 85 AND longitude >= -180 AND longitude < 180)

@@ -28,7 +28,7 @@ from blotter.plans.incidents import AS_POINTS, PLACE, completed_only, enrich_rep
 from blotter.schemas import conform_output
 from blotter.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import materialize, materialize_counted
+from blotter.workspace import materialize
 
 
 class HotspotAlerts:
@@ -57,9 +57,9 @@ class HotspotAlerts:
 
     def _packed_cores(self) -> BoxTree:
         hotspot = ["hotspot_id", "primary_category"]
-        labelled, count = materialize_counted(label_hotspots(hotspot_sites(self.recent)))
+        labelled = materialize(label_hotspots(hotspot_sites(self.recent)))
         categories = hotspot_stats(labelled).select(*hotspot)
-        cores = salted_join(labelled.where("is_core"), categories, ["hotspot_id"], most_rows_per_key=count)
+        cores = salted_join(labelled.where("is_core"), categories, ["hotspot_id"])
         points = materialize(distinct_points(cores, PLACE, hotspot, **AS_POINTS))
         return BoxTree.build(points, neighborhood(), labels=hotspot)
 

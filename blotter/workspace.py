@@ -1,4 +1,4 @@
-"""Intermediate results that outlive an executor.
+"""Intermediate results that outlive an executor, and their measured sizes.
 
 Everything here lives in the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
@@ -9,21 +9,32 @@ import re
 import tempfile
 import uuid
 import weakref
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The frames that are checkpoints already, with their row counts.
-_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+# The most that a materialized frame may measure and still be broadcast.
+BROADCAST_BYTES = 16 * 2**20
 
 
 class ConfigurationError(RuntimeError):
     """A setting that a job cannot do without is missing."""
 
 
+class Size(NamedTuple):
+    """What a materialized frame holds."""
+
+    rows: int
+    bytes: int
+
+
+_sizes: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -42,21 +53,48 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint and cut their lineage. Doing it twice costs nothing."""
-    return rows if rows in _row_counts else materialize_measured(rows)[0]
+    return rows if rows in _sizes else materialize_measured(rows)[0]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows."""
     saved = materialize(rows)
-    return saved, _row_counts[saved]
+    return saved, _sizes[saved].rows
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, taking the named aggregates in the same pass."""
     shared_folder(rows.sparkSession)
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = (F.expr("count(*) AS _rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"))
     observation = Observation()
-    named = (value.alias(name) for name, value in aggregates.items())
-    saved = rows.observe(observation, F.count("*").alias("_rows"), *named).checkpoint()
+    saved = rows.observe(observation, *size, *(value.alias(name) for name, value in aggregates.items())).checkpoint()
     measured = observation.get
-    _row_counts[saved] = measured.pop("_rows")
+    _sizes[saved] = Size(measured.pop("_rows"), measured.pop("_bytes"))
     return saved, measured
+
+
+def known_size(rows: DataFrame) -> Size | None:
+    """The size of a frame that `materialize` returned; nothing for any other."""
+    return _sizes.get(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are materialized and measured to be small. Spark itself only has a guess for a checkpoint."""
+    return rows in _sizes and _sizes[rows].bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcast if they fit; otherwise their join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes `value` takes up in a row."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', data_type.elementType)}), 8L)"
+    return "8L"

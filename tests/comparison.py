@@ -20,7 +20,7 @@ def run_sql(sql: str, folder: str | Path, **extra: pa.Table) -> pa.Table:
                 database.execute(f"CREATE VIEW {name} AS FROM '{file}'")
         for name, table in extra.items():
             database.register(name, table)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def sql_frame(sql: str, folder: str | Path, **extra: pa.Table) -> pd.DataFrame:
