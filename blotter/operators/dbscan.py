@@ -56,7 +56,7 @@ def dbscan(
     node_labels = _touched_clusters(nodes, _numbered(clusters, by) if label else clusters, space, by)
 
     # A dense cell's node has no position and stands for every row of the cell.
-    is_own_node = " AND ".join(f"coalesce(_node_{name} = {name}, true)" for name in space.names)
+    is_own_node = " AND ".join(f"coalesce(_node_{name} = {name}, NOT isnan({name}))" for name in space.names)
     cell = [*by, *space.cell_keys]
     return salted_join(space.with_cell(rows), materialize(node_labels), cell, "left", condition=is_own_node).selectExpr(
         *(f"`{name}`" for name in rows.columns),

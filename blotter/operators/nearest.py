@@ -56,14 +56,14 @@ class PointTree:
         )
         return cls(axes, points, materialize(runs), extent["size"])
 
-    def candidates(self, probes: DataFrame, k: int = 1) -> DataFrame:
-        """For each probe position, a few points in the struct `point` that include the nearest `k` by weight.
+    def nearest(self, probes: DataFrame, k: int = 1) -> DataFrame:
+        """For each probe position, the nearest points that together weigh `k`, and all that tie with the last.
 
         `probes` must be distinct on the axes. They may bring a `bound`, a squared distance known to be enough.
-        The result has the axes, `point` and `squared_distance`.
+        The result has the axes, the struct `point` and `k_distance`. It is empty if all points together weigh less.
         """
-        plane, probe = euclidean(self.axes, 1), Extent.point()
-        nearest = _squared(plane.least_gaps(probe, _BOX))
+        plane, probe, per_probe = euclidean(self.axes, 1), Extent.point(), Window.partitionBy(*self.axes)
+        closest = _squared(plane.least_gaps(probe, _BOX))
         enough = (
             f"CASE WHEN first_weight >= {k} THEN {_squared(plane.gaps('', 'first_'))} "
             f"WHEN run_weight >= {k} THEN {_squared(plane.greatest_gaps(probe, _BOX))} END"
@@ -76,23 +76,24 @@ class PointTree:
             runs = self.runs.where(F.col("length") == length).selectExpr("*", f"run div {FANOUT} AS parent")
             frontier = (
                 frontier.join(self._sized(runs, length), "parent")
-                .where(f"{nearest} <= {limit}")
-                .withColumn("bound", F.min(F.expr(f"least(bound, {enough})")).over(Window.partitionBy(*self.axes)))
-                .where(f"{nearest} <= {limit}")
+                .where(f"{closest} <= {limit}")
+                .withColumn("bound", F.min(F.expr(f"least(bound, {enough})")).over(per_probe))
+                .where(f"{closest} <= {limit}")
                 .selectExpr(*self.axes, "bound", "run AS parent")
             )
+        reached = F.sum("point.weight").over(per_probe.orderBy("squared_distance")) >= k
         return (
             frontier.join(self._sized(self._leaves(), 1), "parent")
             .selectExpr(*self.axes, "point", "bound", f"{_squared(plane.gaps('', 'point.'))} AS squared_distance")
             .where(f"squared_distance <= {limit}")
-            .drop("bound")
+            .withColumn("enough", F.when(reached, F.col("squared_distance")))
+            .withColumn("bound", F.min("enough").over(per_probe))
+            .where(f"squared_distance <= {limit}")
+            .selectExpr(*self.axes, "point", "sqrt(bound) AS k_distance")
         )
 
     def kth_distances(self, k: int) -> DataFrame:
-        """Each point's position with `k_distance`, within which the points, itself included, weigh `k`.
-
-        There is no row if all points together weigh less.
-        """
+        """Each point's position with `k_distance`, within which the points, itself included, weigh `k`."""
         apart = _squared(euclidean(self.axes, 1).gaps("point.", "other."))
         # A point's companions on the curve give it a tight bound before the search begins.
         probes = (
@@ -102,10 +103,7 @@ class PointTree:
             .selectExpr("leaf", "explode(leaf) AS point")
             .selectExpr("point.*", f"get(sort_array(transform(leaf, other -> {apart})), {k - 1}) AS bound")
         )
-        outwards = Window.partitionBy(*self.axes).orderBy("squared_distance")
-        reached = self.candidates(probes, k).withColumn("reached", F.sum("point.weight").over(outwards))
-        far_enough = reached.where(F.col("reached") >= k)
-        return far_enough.groupBy(*self.axes).agg(F.sqrt(F.min("squared_distance")).alias("k_distance"))
+        return self.nearest(probes, k).drop("point").distinct()
 
     def _leaves(self) -> DataFrame:
         point = F.struct("id", "weight", *self.axes).alias("point")

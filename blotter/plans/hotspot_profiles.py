@@ -152,7 +152,7 @@ def nearest_hotspots(recent: DataFrame, eps: float = EPS, min_samples: int = MIN
     # Differences of whole units are exact in doubles, but their squares need decimals to tell near ties apart.
     north, east = ((F.col(axis) - F.col(f"point.{axis}")).cast("decimal(13,0)") for axis in "yx")
     closest = F.min(F.struct((north * north + east * east).alias("squared"), "point.id")).alias("closest")
-    nearest = tree.candidates(strays.select("y", "x").distinct()).groupBy("y", "x").agg(closest)
+    nearest = tree.nearest(strays.select("y", "x").distinct()).groupBy("y", "x").agg(closest)
     return salted_join(strays, nearest, ["y", "x"], "left").select(
         "report_id",
         F.col("closest.id").alias("hotspot_id"),
