@@ -84,15 +84,11 @@ class BoxTree:
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """One row per probe and neighbouring point, which is in the struct `point`."""
-        return _union(
-            met.where("NOT box_crowded")
-            .selectExpr(*probes.columns, "explode(box_points) AS point")
-            .where(self.space.neighbors("", "point."))
-            for met in self._descend(probes, unsettled=lambda crowded: crowded)
-        )
+        meetings = self._descend(probes, self.by, unsettled=lambda crowded: crowded)
+        return _union(self._listed_neighbors(met.where("NOT box_crowded"), probes.columns) for met in meetings)
 
-    def weights(self, probes: DataFrame, band: str = "0") -> DataFrame:
-        """Rows of a probe, a `band` and a `neighbor_weight`, which sum to the weight of the probe's neighbours.
+    def weigh_neighbors(self, probes: DataFrame, keys: Sequence[str], band: str = "0", times: str = "1") -> DataFrame:
+        """Per `keys` and `band`, the summed `neighbor_weight` of the probes, each of which counts `times`.
 
         `band` is SQL over the gaps, like the rule of a `Space`, that sorts neighbours into classes. A class that
         both the smallest and the largest gaps to a box fall in must hold everything between them.
@@ -100,55 +96,75 @@ class BoxTree:
         space = self.space
         least, greatest = space.least_gaps(PROBE, BOX), space.greatest_gaps(PROBE, BOX)
         whole = f"(({space.rule.format(*greatest)}) AND ({band.format(*least)}) = ({band.format(*greatest)}))"
-        return _union(
-            met.selectExpr(*probes.columns, "box_points", "box_weight", "box_crowded", f"{whole} AS _whole")
-            .where("_whole OR NOT box_crowded")
-            .selectExpr("*", "explode(if(_whole, slice(box_points, 1, 1), box_points)) AS point")
-            .where(space.neighbors("", "point."))
-            .selectExpr(
-                *probes.columns,
-                f"{band.format(*space.gaps('', 'point.'))} AS band",
-                "if(_whole, box_weight, point.weight) AS neighbor_weight",
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys, "band").agg(F.sum("neighbor_weight").alias("neighbor_weight"))
+
+        def weighed(met: DataFrame) -> DataFrame:
+            # The first point of a whole box stands for all of it.
+            return (
+                met.selectExpr(*probes.columns, "box_points", "box_weight", "box_crowded", f"{whole} AS _whole")
+                .where("_whole OR NOT box_crowded")
+                .selectExpr("*", "explode(if(_whole, slice(box_points, 1, 1), box_points)) AS point")
+                .where(space.neighbors("", "point."))
+                .selectExpr(
+                    *keys,
+                    f"{band.format(*space.gaps('', 'point.'))} AS band",
+                    f"{times} * if(_whole, box_weight, point.weight) AS neighbor_weight",
+                )
             )
-            for met in self._descend(probes, unsettled=lambda crowded: crowded.where(f"NOT {whole}"))
-        )
+
+        # Summing below the union keeps the pairs inside one generated loop, so that they never become rows.
+        meetings = self._descend(probes, self.by, unsettled=lambda crowded: crowded.where(f"NOT {whole}"))
+        return summed(_union(summed(weighed(met)) for met in meetings))
 
     def labels_in_reach(self, probes: DataFrame, keys: Sequence[str], counts_if: str = "true") -> DataFrame:
         """The distinct `keys` and labels for which a probe with those keys neighbours a point with those labels.
 
-        One such pair is enough, so the search for a combination ends at the first level that has one.
+        One such pair is enough, so the search for a combination ends at the first step that finds one.
         `counts_if` is SQL over the probe and `point` that a pair must meet as well.
         """
-        answer = [*keys, *self.labels]
-        has_neighbor = f"exists(box_points, point -> {self.space.neighbors('', 'point.')} AND ({counts_if}))"
-        found: list[DataFrame] = []
+        answer, matching, found = [*keys, *self.labels], self.by, []
 
-        def unanswered(crowded: DataFrame) -> DataFrame:
+        def unanswered(rows: DataFrame) -> DataFrame:
             found[-1] = materialize(found[-1])
-            return crowded.join(broadcast_if_small(found[-1]), answer, "left_anti")
-
-        for met in self._descend(probes, unsettled=unanswered):
-            found.append(met.where(has_neighbor).select(*answer).distinct())
-        return _union(found)
-
-    def _descend(self, probes: DataFrame, unsettled: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-        """Level by level, the pairs of a probe and a box that it may touch.
-
-        `unsettled` picks, from the pairs with a crowded box, those that need to meet its parts.
-        """
-        space = self.space
-        meeting = {"condition": space.may_touch(PROBE, BOX), "cost": PROBE_COST}
-        tiled = space.with_tile(materialize(probes)), space.copied_to_tiles(self.levels[0], BOX)
-        met = salted_join(*tiled, [*self.by, *space.tile_keys], **meeting)
+            return rows.join(broadcast_if_small(found[-1]), answer, "left_anti")
+
+        if len(self.levels) > 1:
+            # Where points are crowded, two per box answer nearly everything.
+            glance = self._meet(probes, self.by).selectExpr("*", "explode(slice(box_points, 1, 2)) AS point")
+            hit = F.expr(f"bool_or({self.space.neighbors('', 'point.')} AND ({counts_if})) AS _hit")
+            glance = materialize(glance.groupBy(*probes.columns, *self.labels).agg(hit))
+            found.append(glance.where("_hit").select(*answer))
+            probes, matching = glance.where("NOT _hit").drop("_hit"), [*self.by, *self.labels]
+        for met in self._descend(probes, matching, unsettled=unanswered):
+            found.append(self._listed_neighbors(met, ["*"]).where(counts_if).select(*answer).distinct())
+        return _union(found).distinct()
+
+    def _listed_neighbors(self, met: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return met.selectExpr(*columns, "explode(box_points) AS point").where(self.space.neighbors("", "point."))
+
+    def _descend(
+        self, probes: DataFrame, matching: Sequence[str], unsettled: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[DataFrame]:
+        """`_meet` level by level. `unsettled` picks, from the pairs with a crowded box, those that need its parts."""
+        met = self._meet(probes, matching)
         yield met
-        for boxes in self.levels[1:]:
+        for depth in range(1, len(self.levels)):
             waiting = unsettled(met.where("box_crowded")).selectExpr(*probes.columns, "box_id AS _parent")
             waiting, count = materialize_counted(waiting)
             if not count:
                 return
-            met = salted_join(waiting, boxes, [*self.by, "_parent"], **meeting)
+            met = self._meet(waiting, matching, depth)
             yield met
 
+    def _meet(self, probes: DataFrame, matching: Sequence[str], depth: int = 0) -> DataFrame:
+        """The pairs of a probe and a box of one level that agree on the `matching` columns and may touch."""
+        space, probes, boxes, place = self.space, materialize(probes), self.levels[depth], ["_parent"]
+        if depth == 0:
+            probes, boxes, place = space.with_tile(probes), space.copied_to_tiles(boxes, BOX), space.tile_keys
+        return salted_join(probes, boxes, [*matching, *place], condition=space.may_touch(PROBE, BOX), cost=PROBE_COST)
+
 
 def _cut_crowded(
     points: DataFrame, boxes: DataFrame, keys: Sequence[str], space: Space, groups: Sequence[str]

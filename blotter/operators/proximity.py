@@ -42,10 +42,5 @@ def with_neighbor_count(
     rows = materialize(rows)
     position = [*by, *space.names]
     points = materialize(distinct_points(rows, space.names, by, key=key, weight=weight))
-    counts = (
-        BoxTree.build(points, space, by)
-        .weights(points)
-        .groupBy(*position)
-        .agg(F.sum("neighbor_weight").alias("neighbor_count"))
-    )
-    return salted_join(rows, counts, position, "left")
+    counts = BoxTree.build(points, space, by).weigh_neighbors(points, position)
+    return salted_join(rows, counts.selectExpr(*position, "neighbor_weight AS neighbor_count"), position, "left")

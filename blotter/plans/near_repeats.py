@@ -88,12 +88,12 @@ def pair_counts(recent: DataFrame, eps: float = EPS) -> DataFrame:
 
     dated = _once_per_category(recent).withColumn("day", F.unix_date(F.to_date("created_at")))
     points = materialize(distinct_points(dated, space.names, ["category"], key="report_id"))
-    met = BoxTree.build(points, space, ["category"]).weights(points, f"({distance}) * {len(GAP_BANDS) + 1} + {gap}")
+    band = f"({distance}) * {len(GAP_BANDS) + 1} + {gap}"
+    met = BoxTree.build(points, space, ["category"]).weigh_neighbors(points, ["category"], band, times="weight")
 
     # Every pair is met from both ends, and every report meets itself in the first band.
-    ordered = met.selectExpr("category", "band", "weight * neighbor_weight AS pairs")
-    selves = points.selectExpr("category", "0 AS band", "-weight AS pairs")
-    counts = ordered.unionByName(selves).groupBy("category", "band").agg(F.expr("sum(pairs) div 2 AS pair_count"))
+    others = met.unionByName(points.selectExpr("category", "0 AS band", "-weight AS neighbor_weight"))
+    counts = others.groupBy("category", "band").agg(F.expr("sum(neighbor_weight) div 2 AS pair_count"))
     distance_names, gap_names = (F.lit(list(names))[F.col("band")] for names in zip(*bands))
     return counts.where("pair_count > 0").select(
         "category", distance_names.alias("distance_band"), gap_names.alias("gap_band"), "pair_count"

@@ -37,8 +37,8 @@ def test_counts_include_repeats_and_keep_groups_apart(spark, at_any_size):
 
 
 def test_weights_are_split_by_band(spark, points):
-    met = BoxTree.build(points, PLANE).weights(point_frame(spark, PROBES), band="int({0} > 0.25)")
-    found = {(id, band): total for id, band, total in met.groupBy("id", "band").sum("neighbor_weight").collect()}
+    met = BoxTree.build(points, PLANE).weigh_neighbors(point_frame(spark, PROBES), ["id"], band="int({0} > 0.25)")
+    found = {(id, band): total for id, band, total in met.collect()}
     wanted = Counter()
     for probe, point in np.argwhere(squared_distances(PROBES, POSITIONS) <= 1):
         wanted[probe, abs(PROBES[probe, 0] - POSITIONS[point, 0]) > 0.25] += WEIGHTS[point]
