@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import refresh
 from blotter.plans import correlations, hotspots, temporal
+from blotter.plans.correlations import CorrelationSettings
 from blotter.queries import catalog
 from blotter.schemas import REPORTS, SchemaError
 from blotter.session import build_session
@@ -75,7 +76,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _jobs(options: argparse.Namespace) -> list[refresh.Job]:
-    settings = correlations.CorrelationSettings(eps=options.correlation_eps, min_samples=options.correlation_min_samples)
+    settings = CorrelationSettings(eps=options.correlation_eps, min_samples=options.correlation_min_samples)
     jobs = (
         refresh.hotspot_job(options.hotspot_days, options.hotspot_eps, options.hotspot_min_samples),
         refresh.temporal_job(options.temporal_days),
@@ -92,8 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     configured = os.environ.get(SOURCE_VARIABLE) or os.environ.get(URL_VARIABLE)
     places.add_argument("--source", default=configured, help="a folder, catalog:<database> or a database URL")
-    places.add_argument("--target", help="where tables are written, in the same forms")
-    places.add_argument("--run-time", type=datetime.fromisoformat, help="the moment to look back from; default: now, UTC")
+    places.add_argument("--target", help="where tables are written; a refresh writes to its source by default")
+    places.add_argument("--run-time", type=datetime.fromisoformat, help="when lookbacks end; default: now, in UTC")
 
     jobs = argparse.ArgumentParser(add_help=False)
     jobs.add_argument("--only", nargs="+", choices=[job.table for job in refresh.JOBS], help="run just these jobs")
@@ -112,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries that `run` offers")
 
-    once = commands.add_parser("refresh", parents=[places, jobs], help="publish the result tables, by default to the source")
+    once = commands.add_parser("refresh", parents=[places, jobs], help="publish the three result tables")
     once.add_argument("--resume", action="store_true", help="skip tables that already carry the run time")
     once.set_defaults(handler=_refresh)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.jobs.refresh import TEMPORAL, published
 from blotter.plans import hotspot_history, temporal, temporal_views
 from blotter.plans.incidents import as_seen_at, categorized_only
+from blotter.reporting import Reported, reported
 from blotter.sources.stores import Store
 from blotter.sources.tables import PartitionedTable
 from blotter.workspace import materialize_counted, materialize_measured
@@ -47,7 +48,7 @@ def backfill_slots(incidents: DataFrame, runs: DataFrame, path: str) -> DataFram
     return history.read()
 
 
-def merge_slots(incidents: DataFrame, target: Store, run_time: datetime) -> DataFrame:
+def merge_slots(incidents: DataFrame, target: Store, run_time: datetime) -> Reported:
     """Bring the target's temporal table to what a run at `run_time` saw, and return each slot's change.
 
     The table is swapped whole, and only if a slot differs. A run with no slots changes nothing.
@@ -62,5 +63,4 @@ def merge_slots(incidents: DataFrame, target: Store, run_time: datetime) -> Data
     )
     if counts["changed"]:
         target.replace(TEMPORAL.table, new, "id")
-    log.info("temporal slots: %s", counts)
-    return changes
+    return reported("temporal slots", changes, counts)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators.skew import repeat_rows
 from blotter.plans.feeds import changed_reports, latest_changes
-from blotter.plans.incidents import PLACE, enrich_reports, is_recent, with_weekly_slot, within_lookback
+from blotter.plans.incidents import PLACE, analyses_of, enrich_reports, is_recent, with_weekly_slot, within_lookback
 from blotter.plans.temporal import LOOKBACK_DAYS
 from blotter.schemas import Schema, conform_output
 from blotter.sources.tables import PartitionedTable
-from blotter.workspace import materialize
+from blotter.workspace import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +71,9 @@ class IncidentStore:
         what the store holds now, so a run that was stopped can simply be repeated.
         """
         stored, latest = self.table.read(), materialize(latest_changes(changes))
-        arriving = materialize(project_incidents(changed_reports(latest), analysis, as_of, self.days))
-        changed, current = latest.select("report_id"), stored.where(is_recent(self.days, as_of))
+        assessed = analyses_of(analysis, latest)
+        arriving = materialize(project_incidents(changed_reports(latest), assessed, as_of, self.days))
+        changed, current = broadcast_if_small(latest).select("report_id"), stored.where(is_recent(self.days, as_of))
         leaving = current.join(changed, "report_id", "left_semi").union(stored.where(~is_recent(self.days, as_of)))
         dates = materialize(_changes_by_date(stored, arriving, leaving))
 

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.plans import feeds
+from blotter.reporting import Reported, reported
 from blotter.schemas import ANALYSIS_MESSAGES, REPORT_ANALYSIS
 from blotter.sources.stores import FolderStore, Store
 from blotter.sources.tables import AppendTable
-from blotter.workspace import materialize, materialize_counted, materialize_measured
+from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
-ACTIONS = ("inserted", "updated", "deleted", "kept")
+ACTIONS = ("inserted", "updated", "deleted")
 
 
-def load_export(lines: DataFrame, target: Store) -> DataFrame:
-    """Parse export lines into `exported_reports` and `export_quarantine`, count them in `export_counts`, return all."""
+def load_export(lines: DataFrame, target: Store) -> Reported:
+    """Parse export lines and return each one's outcome and values.
+
+    Good lines go to `exported_reports` and bad ones to `export_quarantine`. `export_counts` counts them per file.
+    """
     is_loaded, is_bad = F.col("outcome") == "loaded", F.col("outcome").startswith("bad_")
     parsed, counts = materialize_measured(
         feeds.parse_export_lines(lines).withColumn("line_text", F.when(is_bad, F.col("line_text"))),
@@ -30,18 +34,19 @@ def load_export(lines: DataFrame, target: Store) -> DataFrame:
     target.replace("exported_reports", parsed.where(is_loaded).select(*feeds.EXPORT_FIELDS, "line_id"))
     target.replace("export_quarantine", bad_lines)
     target.replace("export_counts", parsed.groupBy("file_name", "outcome").agg(F.count("*").alias("line_count")))
-    log.info("export lines: %s", counts)
-    return parsed.drop("file_name", "line_text")
+    return reported("export lines", parsed.drop("file_name", "line_text"), counts)
 
 
-def upsert_export(reports: DataFrame, lines: DataFrame, target: Store) -> DataFrame:
+def upsert_export(reports: DataFrame, lines: DataFrame, target: Store) -> Reported:
     """Load export lines into the target's copy of `reports`, and return that copy with each row's `action`."""
-    return _publish_reports(feeds.upsert_export(_stored_copy(reports, target), load_export(lines, target)), target)
+    reports = _stored_copy(reports, target)
+    return _publish_reports(reports, feeds.touched_by_export(reports, load_export(lines, target).rows), target)
 
 
-def merge_changes(reports: DataFrame, changes: DataFrame, target: Store) -> DataFrame:
+def merge_changes(reports: DataFrame, changes: DataFrame, target: Store) -> Reported:
     """Merge a change feed into the target's copy of `reports`, and return that copy with each row's `action`."""
-    return _publish_reports(feeds.merge_changes(_stored_copy(reports, target), changes), target)
+    reports = _stored_copy(reports, target)
+    return _publish_reports(reports, feeds.touched_by_changes(reports, changes), target)
 
 
 def append_messages(analysis: DataFrame, messages: DataFrame, target: FolderStore) -> None:
@@ -68,9 +73,8 @@ def _stored_copy(reports: DataFrame, target: Store) -> DataFrame:
     return target.read("reports") if target.exists("reports") else reports
 
 
-def _publish_reports(merged: DataFrame, target: Store) -> DataFrame:
-    merged, counts = materialize_measured(merged, **{name: F.count_if(F.col("action") == name) for name in ACTIONS})
-    standing = merged.where("action != 'deleted'")
-    target.replace("reports", standing.drop("action"))
-    log.info("reports: %s", counts)
-    return standing
+def _publish_reports(reports: DataFrame, touched: DataFrame, target: Store) -> Reported:
+    touched, counts = materialize_measured(touched, **{name: F.count_if(F.col("action") == name) for name in ACTIONS})
+    target.replace("reports", feeds.merge_touched(reports, touched))
+    actions = broadcast_if_small(touched).select("id", "action")
+    return reported("reports", target.read("reports").join(actions, "id", "left").fillna("kept", ["action"]), counts)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 
 from blotter.plans import quality
 from blotter.plans.incidents import enrich_reports
+from blotter.reporting import Reported, reported
 from blotter.sources.stores import Store
-from blotter.workspace import materialize_measured
-
-log = logging.getLogger(__name__)
+from blotter.workspace import broadcast_if_small, materialize_measured
 
 # The kinds of problem that a report's analyses can have, as conditions on `quality.analysis_problems`.
 ANALYSIS_PROBLEMS = {
@@ -27,27 +25,25 @@ ANALYSIS_PROBLEMS = {
 }
 
 
-def validate_reports(reports: DataFrame, target: Store, as_of: datetime) -> DataFrame:
+def validate_reports(reports: DataFrame, target: Store, as_of: datetime) -> Reported:
     """Split the reports into `clean_reports` and `report_quarantine`; return one row per report and broken rule."""
     checked = quality.with_broken_rules(reports, as_of)
     per_rule = {rule: F.count_if(F.array_contains("rules", rule)) for rule in quality.report_rules(as_of)}
     failing, counts = materialize_measured(checked.where("size(rules) > 0"), **per_rule)
     target.replace("report_quarantine", failing.withColumn("rules", F.array_join("rules", ",")))
     target.replace("clean_reports", checked.where("size(rules) = 0").drop("rules"))
-    log.info("reports per broken rule: %s", counts)
-    return failing.select(F.col("id").alias("report_id"), F.explode("rules").alias("rule"))
+    return reported("reports per broken rule", failing.selectExpr("id AS report_id", "explode(rules) AS rule"), counts)
 
 
-def validate_analyses(reports: DataFrame, analysis: DataFrame) -> DataFrame:
-    """The reports whose analyses are unsound, logging how many have each kind of problem."""
+def validate_analyses(reports: DataFrame, analysis: DataFrame) -> Reported:
+    """The reports whose analyses are unsound, and how many have each kind of problem."""
     per_kind = {kind: F.count_if(F.expr(condition)) for kind, condition in ANALYSIS_PROBLEMS.items()}
     problems, counts = materialize_measured(quality.analysis_problems(reports, analysis), **per_kind)
-    log.info("reports per analysis problem: %s", counts)
-    return problems
+    return reported("reports per analysis problem", problems, counts)
 
 
-def clean_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime) -> DataFrame:
-    """Incidents without invalid reports, resubmissions and superseded analyses, logging what each step removed."""
+def clean_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime) -> Reported:
+    """Incidents without invalid reports, resubmissions and superseded analyses, and what each step removed."""
     invalid = quality.with_broken_rules(reports, as_of).where("size(rules) > 0").selectExpr("id", "true AS is_invalid")
     resubmitted = quality.duplicate_reports(reports).selectExpr("report_id AS id", "false AS is_invalid")
     unwanted, removed = materialize_measured(
@@ -58,5 +54,5 @@ def clean_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime) ->
     latest, dropped = materialize_measured(
         quality.latest_analysis(analysis), superseded_analyses=F.expr("coalesce(sum(superseded_rows), 0)")
     )
-    log.info("removed by cleaning: %s", {**removed, **dropped})
-    return enrich_reports(reports.join(unwanted, "id", "left_anti"), latest)
+    incidents = enrich_reports(reports.join(broadcast_if_small(unwanted), "id", "left_anti"), latest)
+    return reported("removed by cleaning", incidents, {**removed, **dropped})

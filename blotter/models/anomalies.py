@@ -11,6 +11,8 @@ from blotter.functions.clock import hour_of_day
 from blotter.operators.skew import salted_join
 from blotter.plans.hotspots import LOOKBACK_DAYS
 from blotter.plans.incidents import (
+    AREA,
+    AREAS_PER_DEGREE,
     as_seen_at,
     categorized_only,
     held_to_scale,
@@ -19,7 +21,6 @@ from blotter.plans.incidents import (
     with_cell,
     within_lookback,
 )
-from blotter.plans.maps import AREA, AREAS_PER_DEGREE
 from blotter.workspace import materialize
 
 TRAITS = ("category", "hour_of_day", "severity")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
@@ -16,10 +15,9 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, duration, seconds_between, timestamp
 from blotter.models.saving import save_and_reload
 from blotter.plans.incidents import CELL, categorized_only, completed_reports, created_between, located_only, with_cell
+from blotter.reporting import Reported, reported
 from blotter.workspace import materialize, materialize_measured
 
-log = logging.getLogger(__name__)
-
 HISTORY_WEEKS = 12
 HOUR, WEEK = timedelta(hours=1), timedelta(weeks=1)
 
@@ -32,7 +30,7 @@ BLOCK_SIDES = (3, 10)
 CELL_FEATURES = ("own_rate", "recent_rate", "active_share", *(f"block_rate_{side}" for side in BLOCK_SIDES))
 
 
-def forecast_slot_counts(incidents: DataFrame, week_start: datetime, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def forecast_slot_counts(incidents: DataFrame, week_start: datetime, weeks: int = HISTORY_WEEKS) -> Reported:
     """Each category's expected incidents in each hour of the week: its weekly level times its weekly profile.
 
     The level continues a straight line through the weekly totals. A category with few incidents leans on the trend
@@ -61,8 +59,8 @@ def forecast_slot_counts(incidents: DataFrame, week_start: datetime, weeks: int
         squared_error=F.expr("sum(pow(forecast - actual_count, 2))"),
         week_before_squared_error=F.expr("sum(pow(week_before - actual_count, 2))"),
     )
-    log.info("slot forecast, held out: %s", quality)
-    return forecasts.select("category", "slot_start", "actual_count", "forecast")
+    rows = forecasts.select("category", "slot_start", "actual_count", "forecast")
+    return reported("slot forecast, held out", rows, quality)
 
 
 def _weekly_levels(history: DataFrame, weeks: int) -> DataFrame:
@@ -87,7 +85,7 @@ def _share_of_week() -> Column:
 
 def forecast_cell_risk(
     reports: DataFrame, week_start: datetime, model_path: str, weeks: int = HISTORY_WEEKS
-) -> DataFrame:
+) -> Reported:
     """The chance that each map cell with a history sees a report in the week.
 
     A logistic regression learns how the last week of the history followed from the weeks before it, and is then
@@ -116,8 +114,8 @@ def forecast_cell_risk(
         actual_share=F.avg("label"),
     )
     quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
-    log.info("cell risk model, held out: %s", quality)
-    return scored.select(*CELL, "past_reports", (F.col("label") == 1).alias("had_report"), "probability")
+    rows = scored.select(*CELL, "past_reports", (F.col("label") == 1).alias("had_report"), "probability")
+    return reported("cell risk model, held out", rows, quality)
 
 
 def _describe_cells(weekly: DataFrame, first_week: int, target_week: int) -> DataFrame:

@@ -1,22 +1,16 @@
-"""Learn the category and the severity of a report from its words, for reports that no analysis has reached."""
+"""Learn the category and the severity of a report from its words, for reports that no analysis has reached.
+
+Both models are naive Bayes, which is fitted in a single aggregation however many reports there are.
+"""
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    FeatureHasher,
-    HashingTF,
-    IndexToString,
-    RegexTokenizer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,72 +18,63 @@ from blotter.functions.clock import timestamp
 from blotter.models.saving import save_and_reload
 from blotter.plans.incidents import HIGHEST_SEVERITY, LOWEST_SEVERITY, held_to_scale
 from blotter.plans.quality import latest_analysis
+from blotter.reporting import Reported, reported
 from blotter.schemas import require_columns
 from blotter.workspace import materialize, materialize_measured
 
-log = logging.getLogger(__name__)
-
-# Words and categories are hashed, and only common categories are learned, so no model grows with the data.
-WORD_FEATURES = 2**14
-CATEGORY_FEATURES = 2**10
-LEARNED_CATEGORIES = 200
+# Words are hashed, and only the commonest labels are learned, so no model grows with the data.
+FEATURES = 2**14
+LEARNED_LABELS = 200
+SMOOTHING = 0.1
 
 
-def predict_categories(reports: DataFrame, analysis: DataFrame, train_before: datetime, model_path: str) -> DataFrame:
-    """Fit naive Bayes to the labelled, described reports from before `train_before`, and predict all the others."""
-    labelled = _with_latest_analysis(reports, analysis).where("description != ''").drop("severity")
-    labelled = materialize(labelled.withColumnRenamed("category", "actual_category"))
-    training, others = _split(labelled, "actual_category", train_before)
-    commonest = training.groupBy("actual_category").count().orderBy(F.desc("count"), "actual_category")
-    categories = [row.actual_category for row in commonest.take(LEARNED_CATEGORIES)]
-    if not categories:
-        unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
-        return others.selectExpr("report_id", "actual_category", *unknown)
+def predict_categories(reports: DataFrame, analysis: DataFrame, train_before: datetime, model_path: str) -> Reported:
+    """Learn from the labelled, described reports from before `train_before`, and predict all other described ones."""
+    described = _with_latest_analysis(reports, analysis).where("description != ''")
+    training, others = _split(described.selectExpr("*", "category AS actual"), train_before)
+    categories = list(_label_counts(training))
+    if categories:
+        scored = _fit_and_score(training, others, categories, "words", model_path)
+    else:
+        scored = others.selectExpr("*", "string(NULL) AS likeliest", "array(double(NULL)) AS chances")
 
-    indexer = StringIndexerModel.from_labels(categories, "actual_category", "label", handleInvalid="skip")
-    stages = [
-        *_word_stages("features"),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    model = save_and_reload(Pipeline(stages=stages).fit(indexer.transform(training)), model_path)
-
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     actual = F.col("actual_category")
     predicted, quality = materialize_measured(
-        model.transform(others).select("report_id", "actual_category", "predicted_category", confidence),
+        scored.selectExpr(
+            "report_id",
+            "actual AS actual_category",
+            "likeliest AS predicted_category",
+            "array_max(chances) AS confidence",
+        ),
         accuracy=F.avg((actual == F.col("predicted_category")).cast("int")),
-        commonest_category_accuracy=F.avg((actual == categories[0]).cast("int")),
+        commonest_category_accuracy=F.avg(F.when(actual.isNotNull(), actual.isin(categories[:1]).cast("int"))),
     )
-    log.info("category model, held out: %s", quality)
-    return predicted
+    return reported("category model, held out", predicted, quality)
+
 
+def predict_severities(reports: DataFrame, analysis: DataFrame, train_before: datetime, model_path: str) -> Reported:
+    """Learn from the words and category of labelled reports from before `train_before`, and estimate all others.
 
-def predict_severities(reports: DataFrame, analysis: DataFrame, train_before: datetime, model_path: str) -> DataFrame:
-    """Fit ridge regression on words and category to labelled reports from before `train_before`; predict the others."""
+    The estimate is the mean of the levels, weighted by their chances.
+    """
     on_scale = F.when(F.col("severity").between(LOWEST_SEVERITY, HIGHEST_SEVERITY), F.col("severity"))
-    labelled = materialize(_with_latest_analysis(reports, analysis).withColumn("actual_severity", on_scale))
-    training, others = _split(labelled, "actual_severity", train_before)
-    training_mean = training.agg(F.avg("actual_severity")).first()[0]
-    if training_mean is None:
-        return others.selectExpr("report_id", "actual_severity", "double(NULL) AS predicted_severity")
+    training, others = _split(_with_latest_analysis(reports, analysis).withColumn("actual", on_scale), train_before)
+    scored, estimate, training_mean = others, F.lit(None).cast("double"), None
+    if counts := _label_counts(training):
+        tokens = "array_append(words, concat_ws('=', '#category', category))"
+        scored = _fit_and_score(training, others, list(counts), tokens, model_path)
+        estimate = held_to_scale(sum(F.col("chances")[index] * level for index, level in enumerate(counts)))
+        training_mean = sum(level * count for level, count in counts.items()) / sum(counts.values())
 
-    stages = [
-        *_word_stages("word_features"),
-        FeatureHasher(inputCols=["category"], outputCol="category_features", numFeatures=CATEGORY_FEATURES),
-        VectorAssembler(inputCols=["word_features", "category_features"], outputCol="features"),
-        LinearRegression(labelCol="actual_severity", solver="l-bfgs", regParam=0.1, maxIter=20, tol=1e-4),
-    ]
-    model = save_and_reload(Pipeline(stages=stages).fit(training), model_path)
+    def squared_error(guess: Column) -> Column:
+        return F.avg(F.pow(guess - F.col("actual_severity"), 2))
 
-    estimate = held_to_scale("prediction").alias("predicted_severity")
     predicted, quality = materialize_measured(
-        model.transform(others).select("report_id", "actual_severity", estimate),
-        squared_error=_mean_squared_error(F.col("predicted_severity")),
-        training_mean_squared_error=_mean_squared_error(F.lit(training_mean)),
+        scored.select("report_id", F.col("actual").alias("actual_severity"), estimate.alias("predicted_severity")),
+        squared_error=squared_error(F.col("predicted_severity")),
+        training_mean_squared_error=squared_error(F.lit(training_mean)),
     )
-    log.info("severity model, held out: %s", quality)
-    return predicted
+    return reported("severity model, held out", predicted, quality)
 
 
 def _with_latest_analysis(reports: DataFrame, analysis: DataFrame) -> DataFrame:
@@ -98,18 +83,27 @@ def _with_latest_analysis(reports: DataFrame, analysis: DataFrame) -> DataFrame:
     return described.join(latest_analysis(analysis).select("report_id", "category", "severity"), "report_id", "left")
 
 
-def _split(labelled: DataFrame, label: str, train_before: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows to learn from, and the later, undated and unlabelled ones."""
-    trains = F.col(label).isNotNull() & F.coalesce(F.col("created_at") < timestamp(train_before), F.lit(False))
-    return labelled.where(trains), labelled.where(~trains)
+def _split(reports: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn their `actual` label from, and the later, undated and unlabelled ones."""
+    trains = F.col("actual").isNotNull() & F.coalesce(F.col("created_at") < timestamp(train_before), F.lit(False))
+    reports = materialize(reports)
+    return reports.where(trains), reports.where(~trains)
 
 
-def _word_stages(output: str) -> list[Transformer]:
-    return [
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol=output, numFeatures=WORD_FEATURES, binary=True),
-    ]
+def _label_counts(training: DataFrame) -> dict:
+    """The labels to learn with their frequencies, commonest first."""
+    return dict(training.groupBy("actual").count().orderBy(F.desc("count"), "actual").take(LEARNED_LABELS))
 
 
-def _mean_squared_error(guess: Column) -> Column:
-    return F.avg(F.pow(guess - F.col("actual_severity"), 2))
+def _fit_and_score(training: DataFrame, others: DataFrame, labels: list, tokens: str, model_path: str) -> DataFrame:
+    """`others` with the `chances` of the `labels` and the `likeliest` one. `tokens` is SQL over a row's `words`."""
+    stages = [
+        RegexTokenizer(inputCol="description", outputCol="words", pattern=r"\p{L}+", gaps=False),
+        SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(smoothing=SMOOTHING),
+        IndexToString(inputCol="prediction", outputCol="likeliest", labels=list(map(str, labels))),
+    ]
+    numbered = training.withColumn("label", F.array_position(F.lit(labels), F.col("actual")) - 1).where("label >= 0")
+    model = save_and_reload(Pipeline(stages=stages).fit(numbered), model_path)
+    return model.transform(others).withColumn("chances", vector_to_array("probability"))

@@ -73,14 +73,14 @@ class BoxTree:
         A probe meets only points with its own `by` values. Points with different `labels` never share a box.
         """
         groups = [*by, *labels]
-        points, keys = space.with_cell(points), [*groups, *space.cell_keys]
+        points, keys = space.with_cell(points), [*space.cell_keys, *groups]
         levels = []
         while True:
             boxes, any_crowded = pack_boxes(points, space, keys)
             levels.append(boxes)
             if not any_crowded:
                 return cls(space, by, labels, levels)
-            points, keys = _cut_crowded(points, boxes, keys, space, groups), [*groups, "_parent", "_part"]
+            points, keys = _cut_crowded(points, boxes, keys, space, groups), ["_parent", "_part", *groups]
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """One row per probe and neighbouring point, which is in the struct `point`."""
@@ -163,7 +163,7 @@ class BoxTree:
         space, probes, boxes, place = self.space, materialize(probes), self.levels[depth], ["_parent"]
         if depth == 0:
             probes, boxes, place = space.with_tile(probes), space.copied_to_tiles(boxes, BOX), space.tile_keys
-        return salted_join(probes, boxes, [*matching, *place], condition=space.may_touch(PROBE, BOX), cost=PROBE_COST)
+        return salted_join(probes, boxes, [*place, *matching], condition=space.may_touch(PROBE, BOX), cost=PROBE_COST)
 
 
 def _cut_crowded(

@@ -16,7 +16,7 @@ from blotter.operators.boxes import BOX, PROBE, BoxTree, pack_boxes
 from blotter.operators.proximity import distinct_points
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Extent, Space
-from blotter.workspace import materialize_counted, materialize_measured
+from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
 _OWN, _ASKER = Extent.box("own_"), Extent.box("asker_")
 
@@ -24,65 +24,77 @@ _OWN, _ASKER = Extent.box("own_"), Extent.box("asker_")
 class CellGraph:
     """The cells of one clustering. A node is named by its smallest key.
 
-    The steps produce *contacts*: rows that say that the node `id` has neighbours of some `weight` in the node `near`.
+    The steps produce *contacts*: rows that say that the node `id` has neighbours of some `weight` in the node
+    `near`, and whether that node is a dense cell.
     """
 
     def __init__(
-        self, rows: DataFrame, space: Space, min_samples: int | str, by: Sequence[str], key: str, weight: str | None
+        self, rows: DataFrame, space: Space, min_samples: int, by: Sequence[str], key: str, weight: str | None
     ):
-        self.space, self.min_samples, self.by, self.cell = space, min_samples, list(by), [*by, *space.cell_keys]
+        self.space, self.min_samples, self.by, self.cell = space, min_samples, list(by), [*space.cell_keys, *by]
+        self.is_dense = f"(box_weight >= {min_samples})"
         self.rows = rows.selectExpr(*by, *space.names, f"{key} AS id", f"bigint({weight or 1}) AS weight")
-        # With room for `min_samples` points in every list, only dense cells can be crowded.
-        largest_minimum = rows.agg(F.max(min_samples)).first()[0] if isinstance(min_samples, str) else min_samples
         points = space.with_cell(distinct_points(self.rows, space.names, by, weight="weight"))
-        self.cells, self.any_crowded = pack_boxes(points, space, self.cell, at_least=largest_minimum or 0)
-        self.is_dense = f"(box_weight >= {min_samples})"
+        # With room for `min_samples` points in every list, only dense cells can be crowded.
+        self.cells, self.any_crowded = pack_boxes(points, space, self.cell, at_least=min_samples)
 
     def nodes(self) -> DataFrame:
-        """One row per node that is core or has a neighbour: its cell, a loose point's position, `_core` and `near`."""
-        loose, dense = self._loose_meetings(), self._dense_meetings()
-        contacts = [self._listed_neighbors(loose), self._links(dense.where(self._lists_touch()))]
+        """One row per node, with its cell and, for a loose point, its position.
+
+        `weight` is that of its neighbours, exact up to `min_samples`. `near_cells` and `near_points` are the nodes
+        that it touches, itself included. A loose point lists them all; a dense cell only the later dense cells.
+        """
+        contacts = [
+            self._listed_neighbors(self._loose_meetings(self.cells)),
+            self._links(self._dense_meetings(self.cells).where(f"id <= near AND {self._lists_touch()}")),
+        ]
         if self.any_crowded:
-            contacts += self._answers(self._requests(loose, dense))
+            contacts += self._answers(self._requests())
         return (
             reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contacts)
             .groupBy(*self.cell, *self.space.names, "id")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("collect_set(near) AS near"))
-            .selectExpr("*", f"weight >= {self.min_samples} AS _core")
-            .where("_core OR size(near) > 1")
-            .drop("weight")
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr("collect_set(if(is_cell, near, NULL)) AS near_cells"),
+                F.expr("collect_list(if(is_cell, NULL, near)) AS near_points"),
+            )
         )
 
-    def _loose_meetings(self) -> DataFrame:
-        """Each loose point with each cell that it may touch."""
+    def _loose_meetings(self, cells: DataFrame) -> DataFrame:
+        """Each loose point with each of `cells` that it may touch."""
         space = self.space
         probes = self.cells.where(f"NOT {self.is_dense}").selectExpr(*self.by, "inline(box_points)").drop("weight")
-        met = space.with_tile(probes).join(space.copied_to_tiles(self.cells, BOX), [*self.by, *space.tile_keys])
+        met = space.with_tile(probes).join(space.copied_to_tiles(cells, BOX), [*space.tile_keys, *self.by])
         return met.where(space.may_touch(PROBE, BOX))
 
-    def _dense_meetings(self) -> DataFrame:
-        """Each dense cell `id`, as `own_...`, with itself and each later one, `near`, that it may touch."""
-        space, dense = self.space, self.cells.where(self.is_dense).drop("box_id")
-        described = {name: name.replace("box_", "own_", 1) for name in dense.columns if name not in self.cell}
-        own = space.with_tile(dense.withColumnsRenamed({**described, "box_first": "id"}), _OWN.low)
-        other = dense.withColumnsRenamed({"box_first": "near", **{key: f"near{key}" for key in space.cell_keys}})
-        met = own.join(space.copied_to_tiles(other, BOX, for_cells=True), [*self.by, *space.tile_keys])
-        return met.where(f"id <= near AND {space.may_touch(_OWN, BOX)}")
-
-    def _listed_neighbors(self, loose: DataFrame) -> DataFrame:
+    def _dense_meetings(self, cells: DataFrame) -> DataFrame:
+        """Each dense cell `id`, as `own_...`, with each dense one of `cells`, `near`, that it may touch."""
+        space = self.space
+        as_own = {name: name.replace("box_", "own_", 1) for name in cells.columns if name not in self.cell}
+        as_near = {key: f"near{key}" for key in space.cell_keys}
+        own = self.cells.where(self.is_dense).withColumnsRenamed({**as_own, "box_first": "id"})
+        near = cells.where(self.is_dense).withColumnsRenamed({**as_near, "box_first": "near"})
+        copies = space.copied_to_tiles(near, BOX, for_cells=True)
+        met = space.with_tile(own, _OWN.low).join(copies, [*space.tile_keys, *self.by])
+        return met.where(space.may_touch(_OWN, BOX))
+
+    def _listed_neighbors(self, met: DataFrame) -> DataFrame:
         probe = [*self.by, *self.space.names, "id"]
-        listed = loose.selectExpr(*probe, f"if({self.is_dense}, box_first, NULL) AS cell", "explode(box_points) AS point")
-        contacts = listed.where(self.space.neighbors("", "point."))
-        return self.space.with_cell(contacts.selectExpr(*probe, "coalesce(cell, point.id) AS near", "point.weight"))
+        contacts = (
+            met.selectExpr(*probe, "box_first", f"{self.is_dense} AS is_cell", "explode(box_points) AS point")
+            .where(self.space.neighbors("", "point."))
+            .selectExpr(*probe, "if(is_cell, box_first, point.id) AS near", "is_cell", "point.weight")
+        )
+        return self.space.with_cell(contacts)
 
     def _lists_touch(self) -> str:
-        faces_other = self.space.may_touch(Extent.point("a."), BOX)
-        return f"exists(own_points, a -> {faces_other} AND exists(box_points, b -> {self.space.neighbors('a.', 'b.')}))"
+        faces_other, touch = self.space.may_touch(Extent.point("a."), BOX), self.space.neighbors("a.", "b.")
+        return f"exists(own_points, a -> {faces_other} AND exists(box_points, b -> {touch}))"
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr(*self.cell, "id", "near", f"bigint({self.min_samples}) AS weight")
+        return pairs.selectExpr(*self.cell, "id", "near", "true AS is_cell", f"{self.min_samples}L AS weight")
 
-    def _requests(self, loose: DataFrame, dense: DataFrame) -> DataFrame:
+    def _requests(self) -> DataFrame:
         """Cells to look into, each with the contact in question and the extent that their points must reach."""
         space = self.space
         here, there = space.cell_keys, [f"near{key}" for key in space.cell_keys]
@@ -97,11 +109,11 @@ class CellGraph:
                 f"{after} AS listed_up_to",
             )
 
+        crowded = broadcast_if_small(materialize(self.cells.where("box_crowded")))
         # A loose point that is core by the list alone needs nothing more from that cell.
-        listed_neighbors = f"size(filter(box_points, point -> {space.neighbors('', 'point.')}))"
-        unsure = loose.where(f"box_crowded AND {listed_neighbors} < {self.min_samples}")
-        unsure = unsure.withColumnRenamed("box_first", "near")
-        doubtful = dense.where(f"(own_crowded OR box_crowded) AND NOT {self._lists_touch()}")
+        too_few = f"size(filter(box_points, point -> {space.neighbors('', 'point.')})) < {self.min_samples}"
+        unsure = self._loose_meetings(crowded).where(too_few).withColumnRenamed("box_first", "near")
+        doubtful = self._dense_meetings(crowded).where(f"(id < near OR NOT own_crowded) AND NOT {self._lists_touch()}")
         return (
             ask(unsure, "count", here, PROBE, after="element_at(box_points, -1).id")
             .union(ask(doubtful, "probe", here, BOX))
@@ -122,7 +134,9 @@ class CellGraph:
 
         position = (f"{_ASKER.low}{name} AS {name}" for name in space.names)
         unlisted = facing.where("role = 'count' AND id > listed_up_to")
-        yield space.with_cell(unlisted.selectExpr(*self.by, *position, "contact.id", "contact.near", "weight"))
+        yield space.with_cell(
+            unlisted.selectExpr(*self.by, *position, "contact.id", "contact.near", "true AS is_cell", "weight")
+        )
 
         if {"probe", "target"} <= set(found["roles"]):
             pair = [*self.by, "contact"]

@@ -50,7 +50,7 @@ def connected_components(
             return _expand(materialize(_contract(edges.coalesce(1), by).drop("place")), contractions, by)
         local = _contract(edges.repartitionByRange(tasks, *by, "place", "src", "dst"), by)
         # A node has one row per range that it lies in.
-        sightings = Window.partitionBy(*by, "node").orderBy("root")
+        sightings = Window.partitionBy("node", *by).orderBy("root")
         local = materialize(
             local.withColumns({"lowest": F.first("root").over(sightings), "sighting": F.row_number().over(sightings)})
         )
@@ -64,7 +64,7 @@ def _expand(roots: DataFrame, contractions: Sequence[DataFrame], by: Sequence[st
     """Hand the final roots back down to the nodes that each earlier pass contracted."""
     for contraction in reversed(contractions):
         merged = roots.withColumnsRenamed({"root": "final"}).withColumnsRenamed({"node": "root"})
-        joined = contraction.join(merged, [*by, "root"], "left")
+        joined = contraction.join(merged, ["root", *by], "left")
         roots = materialize(joined.select(*by, "node", F.coalesce("final", "root").alias("root")))
     return roots
 

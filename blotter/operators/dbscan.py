@@ -32,7 +32,7 @@ _BAND_CELLS = 64
 def dbscan(
     rows: DataFrame,
     space: Space,
-    min_samples: int | str,
+    min_samples: int | Sequence[int],
     by: Sequence[str] = (),
     *,
     key: str = "id",
@@ -47,18 +47,21 @@ def dbscan(
     - `label`: its cluster's number, from 0 within each group by root, or `NOISE`. `None` skips the numbering.
 
     Rows of one group with the same `key` must have the same position. `weight` names a column of positive whole
-    numbers. `min_samples` may name one of the `by` columns. Rows with a null group or position are noise.
+    numbers. Rows with a null group or position are noise. Given several minimums, one neighbour search serves them
+    all, and each row comes back once per minimum, which is in the column `min_samples`.
     """
-    rows = materialize(rows)
-    graph = CellGraph(rows, space, min_samples, by, key, weight)
-    nodes, measured = materialize_measured(graph.nodes(), edges=F.expr("coalesce(sum(size(near)), 0)"))
-    clusters = connected_components(_core_edges(nodes, space, by), by, most_edges=measured["edges"])
-    node_labels = _touched_clusters(nodes, _numbered(clusters, by) if label else clusters, space, by)
+    rows, several = materialize(rows), isinstance(min_samples, Sequence)
+    nodes = CellGraph(rows, space, max(min_samples) if several else min_samples, by, key, weight).nodes()
+    if several:
+        each_minimum = F.explode(F.lit(list(min_samples)))
+        rows, nodes = rows.withColumn("min_samples", each_minimum), nodes.withColumn("min_samples", each_minimum)
+        by, min_samples = [*by, "min_samples"], F.col("min_samples")
+    node_labels = _label_nodes(nodes.withColumn("_core", F.col("weight") >= min_samples), space, by, bool(label))
 
     # A dense cell's node has no position and stands for every row of the cell.
     is_own_node = " AND ".join(f"coalesce(_node_{name} = {name}, NOT isnan({name}))" for name in space.names)
-    cell = [*by, *space.cell_keys]
-    return salted_join(space.with_cell(rows), materialize(node_labels), cell, "left", condition=is_own_node).selectExpr(
+    labelled = salted_join(space.with_cell(rows), node_labels, [*space.cell_keys, *by], "left", condition=is_own_node)
+    return labelled.selectExpr(
         *(f"`{name}`" for name in rows.columns),
         "coalesce(_core, false) AS is_core",
         "_clusters[0].root AS root_id",
@@ -72,28 +75,33 @@ def drop_noise(labelled: DataFrame) -> DataFrame:
     return labelled.where("root_id IS NOT NULL")
 
 
+def _label_nodes(nodes: DataFrame, space: Space, by: Sequence[str], numbered: bool) -> DataFrame:
+    """Each node that touches a cluster, by its cell and position, with the sorted `_clusters` that it touches."""
+    connected = nodes.where("_core OR size(near_cells) + size(near_points) > 1").drop("weight")
+    edges = F.expr("coalesce(sum(if(_core, size(near_cells) + size(near_points) div 2 + 1, 0)), 0)")
+    nodes, measured = materialize_measured(connected, edges=edges)
+    components = connected_components(_core_edges(nodes, space, by), by, most_edges=measured["edges"])
+    cluster = "struct(root, number)" if numbered else "struct(root)"
+    clusters = broadcast_if_small(_numbered(components, by) if numbered else components)
+
+    position = {name: f"_node_{name}" for name in space.names}
+    nodes, own = nodes.withColumnsRenamed(position), [*space.cell_keys, *by, *position.values(), "_core"]
+    cores = nodes.where("_core").selectExpr(*own, "id AS node").join(clusters, ["node", *by])
+    others = nodes.where("NOT _core").selectExpr(*own, "explode(concat(near_cells, near_points)) AS node")
+    borders = others.join(clusters, ["node", *by]).groupBy(*own).agg(F.expr(f"sort_array(collect_set({cluster}))"))
+    return materialize(cores.selectExpr(*own, f"array({cluster}) AS _clusters").union(borders))
+
+
 def _core_edges(nodes: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
-    """The edges between core nodes. Every node touches itself, so lone cores are kept."""
+    """Each edge between core nodes once. Every node touches itself, so lone cores are kept."""
     across, along = space.cell_keys[0], space.cell_keys[:2][-1]
-    place = f"shiftleft(floor({across} / {_BAND_CELLS}), 32) + {along} AS place"
-    edges = nodes.where("_core").selectExpr(*by, "id AS src", "explode(near) AS dst", place)
+    source = [*by, "id AS src", f"shiftleft(floor({across} / {_BAND_CELLS}), 32) + {along} AS place"]
+    to_cells = nodes.where("_core").selectExpr(*source, "explode(near_cells) AS dst")
+    to_points = nodes.where("_core").selectExpr(*source, "explode(near_points) AS dst").where("src <= dst")
     non_cores = broadcast_if_small(nodes).where("NOT _core").selectExpr(*by, "id AS dst")
-    return edges.join(non_cores, [*by, "dst"], "left_anti")
+    return to_cells.unionByName(to_points.join(non_cores, ["dst", *by], "left_anti"))
 
 
 def _numbered(components: DataFrame, by: Sequence[str]) -> DataFrame:
     roots = sort_rows(components.where("node = root").drop("node"), ["root"], by)
-    return materialize(salted_join(components, roots.with_rank("number").to_frame(), [*by, "root"]))
-
-
-def _touched_clusters(nodes: DataFrame, clusters: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
-    """Each node that touches a cluster, with the sorted list of those that it touches."""
-    position = {name: f"_node_{name}" for name in space.names}
-    cluster = ", ".join(name for name in ("root", "number") if name in clusters.columns)
-    return (
-        nodes.withColumnsRenamed(position)
-        .selectExpr("*", "explode(if(_core, array(id), near)) AS node")
-        .join(broadcast_if_small(clusters), [*by, "node"])
-        .groupBy(*by, *space.cell_keys, *position.values(), "_core")
-        .agg(F.expr(f"sort_array(collect_set(struct({cluster}))) AS _clusters"))
-    )
+    return materialize(salted_join(components, roots.with_rank("number").to_frame(), ["root", *by]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.operators.dbscan import dbscan
 from blotter.operators.skew import salted_join
 from blotter.operators.space import GRID_MARGIN, Space, double
-from blotter.workspace import materialize
+from blotter.workspace import broadcast_if_small, materialize
 
 
 def update_clusters(
@@ -31,9 +31,10 @@ def update_clusters(
     `labelled` is unnumbered output of `dbscan` without groups. `removed` are those of its rows that go, which must
     be all the rows of their keys. `added` has the columns that `dbscan` was given.
     """
-    added = materialize(added)
+    removed, added = materialize(removed), materialize(added)
     changes = removed.select(*space.names).union(added.select(*space.names))
-    staying = labelled.join(removed.select(key), key, "left_anti").join(_stale(labelled, changes, space, key), key)
+    staying = labelled.join(broadcast_if_small(removed).select(key), key, "left_anti")
+    staying = staying.join(_stale(labelled, changes, space, key), key)
     # A border row may also touch clusters outside the region, and keeps those.
     outer_roots = F.array_except("near_roots", "stale_roots").alias("_outer_roots")
     region = staying.select(*added.columns, outer_roots).unionByName(added, allowMissingColumns=True)

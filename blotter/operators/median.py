@@ -30,7 +30,8 @@ TOLERANCE = 9e-4
 RESOLUTION = 1e-10
 MAX_PASSES = 20
 
-# The angle of a grid cell, and the logarithm of the ratio of its radii. The summary's own error is a quarter of its square.
+# The angle of a grid cell, and the logarithm of the ratio of its radii.
+# Merging a cell's points loses at most a quarter of its square, well within the tolerance.
 _CELL_ANGLE = 2 * math.pi / 192
 _SOLVER_TOLERANCE = 1e-6
 _SOLVER_STEPS = 400

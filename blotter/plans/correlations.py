@@ -75,7 +75,8 @@ def spacetime_features(sites: DataFrame, settings: CorrelationSettings = DEFAULT
     Four hours at one place are exactly the default radius, so this order of operations decides real pairs.
     """
     place = [F.col(name) * settings.space_weight for name in PLACE]
-    time = [F.col(name) / span * settings.time_weight for name, span in zip(WEEKLY_SLOT, (DAYS_PER_WEEK, HOURS_PER_DAY))]
+    shares = (F.col("day_of_week") / DAYS_PER_WEEK, F.col("hour_of_day") / HOURS_PER_DAY)
+    time = [share * settings.time_weight for share in shares]
     return sites.withColumns(dict(zip(FEATURES, place + time)))
 
 

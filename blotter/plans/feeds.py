@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.clock import timestamp
 from blotter.functions.parsing import csv_fields, csv_value, json_member_type, json_object, parse_if_matches
 from blotter.operators.ordering import sort_rows
 from blotter.schemas import REPORTS, require_columns
-from blotter.workspace import materialize
+from blotter.workspace import broadcast_if_small, materialize
 
 REPORT_VALUES = ("latitude", "longitude", "created_at", "report_status")
 
@@ -45,40 +48,47 @@ def changed_reports(latest: DataFrame) -> DataFrame:
     return latest.where("NOT is_deleted").select(F.col("report_id").alias("id"), *REPORT_VALUES, "updated_at")
 
 
-def merge_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """The reports after the changes, each with its `action`. Removed ones are still there, as `deleted`."""
+def touched_by_changes(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reports that the changes mention, as they are afterwards, each with its `action`."""
     incoming = latest_changes(changes).withColumnRenamed("report_id", "id")
-    merged = _merge(reports, incoming, wins=F.lit(True), deletes=F.col("incoming.is_deleted"))
-    return merged.where(F.col("action").isNotNull())
+    touched = _decide(reports, incoming, wins=F.lit(True), deletes=F.col("incoming.is_deleted"))
+    return touched.where(F.col("action").isNotNull())
 
 
-def upsert_export(reports: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The reports after loading `parse_export_lines`, each with its `action`. The latest `updated_at` wins."""
+def touched_by_export(reports: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The reports that `parse_export_lines` mention, each with its `action`. The latest `updated_at` wins."""
     line = F.struct(*REPORT_VALUES, "updated_at")
     loaded = parsed.where("outcome = 'loaded'").groupBy("id")
     # Inside a struct, a null sorts before any time and equals another null.
     incoming = loaded.agg(F.max_by(line, F.struct("updated_at", "line_id")).alias("line")).select("id", "line.*")
     newer = F.struct("incoming.updated_at") > F.struct("stored.updated_at")
-    return _merge(reports, incoming, wins=newer, deletes=F.lit(False))
+    return _decide(reports, incoming, wins=newer, deletes=F.lit(False))
+
+
+def merge_touched(reports: DataFrame, touched: DataFrame) -> DataFrame:
+    """The whole table after a feed. If `touched` is materialized and small, no report is shuffled."""
+    untouched = reports.select(*REPORTS).join(broadcast_if_small(touched), "id", "left_anti")
+    return untouched.unionByName(touched.where("action != 'deleted'").drop("action"))
 
 
-def _merge(reports: DataFrame, incoming: DataFrame, wins: Column, deletes: Column) -> DataFrame:
-    """Join one incoming row per id to the reports. Deleting an unknown report gives a null `action`."""
+def _decide(reports: DataFrame, incoming: DataFrame, wins: Column, deletes: Column) -> DataFrame:
+    """Set one incoming row per id against the stored one. Deleting an unknown report gives a null `action`."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*rows.drop("id").columns).alias(name))
 
     require_columns(reports, "reports", *REPORTS)
+    incoming = materialize(incoming)
+    stored = reports.join(broadcast_if_small(incoming), "id", "left_semi")
     action = (
-        F.when(F.col("incoming").isNull(), "kept")
-        .when(deletes, F.when(F.col("stored").isNotNull(), "deleted"))
+        F.when(deletes, F.when(F.col("stored").isNotNull(), "deleted"))
         .when(F.col("stored").isNull(), "inserted")
         .when(wins, "updated")
         .otherwise("kept")
     )
     changeable = (*REPORT_VALUES, "updated_at")
     values = (f"if(action = 'kept', stored.{name}, incoming.{name}) AS {name}" for name in changeable)
-    decided = side(reports, "stored").join(side(incoming, "incoming"), "id", "full").withColumn("action", action)
+    decided = side(incoming, "incoming").join(side(stored, "stored"), "id", "left").withColumn("action", action)
     return decided.selectExpr("id", *values, "stored.description", "action")
 
 
@@ -89,7 +99,7 @@ def version_history(reports: DataFrame, changes: DataFrame) -> DataFrame:
     stored = reports.withColumnsRenamed({"id": "report_id", "updated_at": "valid_from"}).select(*entry)
     logged = changes.withColumnRenamed("changed_at", "valid_from")
     logged = materialize(logged.select(*entry, "change_id", is_delete().alias("ends")).distinct())
-    changed = logged.select("report_id").distinct()
+    changed = broadcast_if_small(logged).select("report_id").distinct()
 
     # Only changed reports need sorting. The stored row has no change id, so it comes first.
     first_entries = stored.join(changed, "report_id", "left_semi").withColumn("ends", F.lit(False))
@@ -111,6 +121,15 @@ def version_history(reports: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def reports_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The reports table as it stood at `moment`, from `version_history`: each report's last version begun by then."""
+    begun = versions.where(F.col("valid_from").isNull() | (F.col("valid_from") <= timestamp(moment)))
+    version = F.struct(*REPORT_VALUES, F.col("valid_from").alias("updated_at"), "valid_to")
+    last = begun.groupBy(F.col("report_id").alias("id")).agg(F.max_by(version, "version_no").alias("version"))
+    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > timestamp(moment))
+    return last.select("id", "version.*").where(still_valid).drop("valid_to")
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `outcome`, and the six typed fields of a line that is `loaded`."""
     fields = F.col("fields")

@@ -39,13 +39,11 @@ RADIUS_LADDER = tuple(0.002 * 1.6**rung for rung in range(10))
 def parameter_sweep(
     recent: DataFrame, radii_millidegrees: Sequence[int] = (5, 10, 20), minimums: Sequence[int] = (3, 5, 10)
 ) -> DataFrame:
-    """How many hotspots, cores, borders and noise each pair of settings gives. All pairs are clustered in one job."""
+    """How many hotspots, cores, borders and noise each pair of settings gives, from one neighbour search per radius."""
     setting = ["eps_millidegrees", "min_samples"]
-    pairs = ", ".join(f"struct({radius}, {minimum})" for radius in radii_millidegrees for minimum in minimums)
-    each_setting = F.inline(F.expr(f"array({pairs})")).alias(*setting)
-
-    trials = tally(recent, *PLACE).select("report_id", *PLACE, "incident_count", each_setting)
-    labelled = label_hotspots(trials, "eps_millidegrees / 1000D", "min_samples", setting, label=None)
+    each_radius, each_minimum = (F.explode(F.lit(list(values))) for values in (radii_millidegrees, minimums))
+    trials = tally(recent, *PLACE).select("report_id", *PLACE, "incident_count", each_radius.alias(setting[0]))
+    labelled = label_hotspots(trials, "eps_millidegrees / 1000D", minimums, setting[:1], label=None)
     clusters = labelled.groupBy(*setting, "root_id").agg(
         F.expr("sum(incident_count) AS members"), F.expr("sum(if(is_core, incident_count, 0)) AS cores")
     )
@@ -56,7 +54,8 @@ def parameter_sweep(
         F.expr("sum(members) FILTER (WHERE root_id IS NULL) AS noise_incidents"),
         F.expr("max(members) FILTER (WHERE root_id IS NOT NULL) AS largest_hotspot"),
     )
-    return recent.sparkSession.range(1).select(each_setting).join(outcomes, setting, "left").fillna(0)
+    settings = recent.sparkSession.range(1).select(each_radius.alias(setting[0])).withColumn(setting[1], each_minimum)
+    return settings.join(outcomes, setting, "left").fillna(0)
 
 
 def category_hotspots(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:

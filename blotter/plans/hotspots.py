@@ -65,7 +65,7 @@ def hotspot_reports(recent: DataFrame, *by: str) -> DataFrame:
 def label_hotspots(
     tallies: DataFrame,
     eps: float | str = EPS,
-    min_samples: int | str = MIN_SAMPLES,
+    min_samples: int | Sequence[int] = MIN_SAMPLES,
     by: Sequence[str] = (),
     label: str | None = "hotspot_id",
 ) -> DataFrame:

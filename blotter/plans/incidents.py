@@ -19,6 +19,7 @@ from blotter.functions.exact import rounded_mean
 from blotter.functions.geo import grid_index
 from blotter.operators.skew import find_hot_keys
 from blotter.schemas import require_columns
+from blotter.workspace import broadcast_if_small, materialize
 
 # The statuses of a finished report, and what an incident counts as when no analysis says otherwise.
 COMPLETED_STATUSES = ("complete", "completed")
@@ -30,8 +31,11 @@ LOWEST_SEVERITY, HIGHEST_SEVERITY = 1, 5
 
 PLACE = ("latitude", "longitude")
 WEEKLY_SLOT = ("day_of_week", "hour_of_day")
-CELL = ("cell_y", "cell_x")
-CELLS_PER_DEGREE = 100
+
+# The three map grids, from fine to coarse: the names of their row and column, and their cells per degree.
+CELL, CELLS_PER_DEGREE = ("cell_y", "cell_x"), 100
+AREA, AREAS_PER_DEGREE = ("area_y", "area_x"), 10
+REGION, REGIONS_PER_DEGREE = ("region_lat", "region_lng"), 1
 
 # How the distance operators name and weigh a tally.
 AS_POINTS = {"key": "report_id", "weight": "incident_count"}
@@ -111,6 +115,11 @@ def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
     return incidents.withColumn("severity_sum", severity_sum).withColumnRenamed("severity", "max_severity")
 
 
+def analyses_of(analysis: DataFrame, few: DataFrame) -> DataFrame:
+    """The analyses of the reports whose `report_id` is in `few`. If that is small, the others are never shuffled."""
+    return materialize(analysis.join(broadcast_if_small(few).select("report_id"), "report_id", "left_semi"))
+
+
 def fill_defaults(joined: DataFrame) -> DataFrame:
     """Stand in for whatever no analysis supplied, and note in `categorized` whether the category is real."""
     defaults = {"category": DEFAULT_CATEGORY, "severity": DEFAULT_SEVERITY, "incident_count": 1}

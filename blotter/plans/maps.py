@@ -1,17 +1,31 @@
-"""Layers for a map: tiles, a density surface and a thinned sample of points."""
+"""Layers for a map: tiles, a density surface, significant cells and a thinned sample of points."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import UNITS_PER_DEGREE, exact_degrees, mercator_tile, to_units
-from blotter.plans.hotspots import EPS, hotspot_input
-from blotter.plans.incidents import PLACE, commonest, completed_reports, mean_severity, tally, with_cell
+from blotter.plans.hotspots import EPS, MIN_SAMPLES, hotspot_input
+from blotter.plans.incidents import (
+    AREA,
+    AREAS_PER_DEGREE,
+    CELL,
+    CELLS_PER_DEGREE,
+    PLACE,
+    REGION,
+    REGIONS_PER_DEGREE,
+    commonest,
+    completed_reports,
+    mean_severity,
+    tally,
+    with_cell,
+)
 from blotter.schemas import REPORTS, Schema
+from blotter.workspace import materialize
 
 TILES: Schema = {
     "zoom": "int",
@@ -22,8 +36,6 @@ TILES: Schema = {
     "primary_category": "string",
 }
 MAX_MERCATOR_LATITUDE = 85
-AREA = ("area_y", "area_x")
-AREAS_PER_DEGREE = 10
 
 
 def heatmap_tiles(recent: DataFrame, zooms: Sequence[int] = (6, 10, 14)) -> DataFrame:
@@ -59,6 +71,40 @@ def density_surface(recent: DataFrame, bandwidth: float = EPS, spacing: float =
     )
 
 
+def significant_cells(recent: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """The map cells whose 3 by 3 block holds more incidents than chance would put there: the Getis-Ord Gi* test.
+
+    Each one-degree region is a study area of its own, empty cells included, so a town is judged against its
+    surroundings and not against a distant city. `z_score` is the excess in standard deviations; blocks with too
+    few incidents for it to mean much are left out.
+    """
+    side, cells = CELLS_PER_DEGREE, CELLS_PER_DEGREE**2
+    placed = with_cell(with_cell(recent), REGION, REGIONS_PER_DEGREE)
+    counts = materialize(placed.groupBy(*REGION, *CELL).agg(F.sum("incident_count").alias("incidents")))
+    regions = counts.groupBy(*REGION).agg(
+        F.expr(f"sum(incidents) / {cells} AS mean"), F.expr(f"sum(pow(incidents, 2)) / {cells} AS mean_square")
+    )
+
+    def block_span(cell: str, region: str) -> Column:
+        first = F.col(region) * side
+        return F.sequence(F.greatest(F.col(cell) - 1, first), F.least(F.col(cell) + 1, first + side - 1))
+
+    for cell, region in zip(CELL, REGION):
+        counts = counts.withColumn(cell, F.explode(block_span(cell, region)))
+    rows, columns = (F.size(block_span(cell, region)) for cell, region in zip(CELL, REGION))
+    size, variance = rows * columns, F.col("mean_square") - F.col("mean") * F.col("mean")
+    expected_spread = F.sqrt(variance * size * (cells - size) / (cells - 1))
+    return (
+        counts.groupBy(*REGION, *CELL)
+        .agg(F.sum("incidents").alias("block_incidents"))
+        .join(regions, list(REGION))
+        .withColumn("z_score", F.try_divide(F.col("block_incidents") - size * F.col("mean"), expected_spread))
+        .where(F.col("z_score") >= min_score)
+        .where(F.col("block_incidents") >= MIN_SAMPLES)
+        .select(*CELL, "block_incidents", "z_score")
+    )
+
+
 def map_sample(reports: DataFrame, as_of: datetime, per_area: int = 20, seed: int = 0) -> DataFrame:
     """Up to `per_area` recent reports from each area, weighted so that the area's total is kept.
 

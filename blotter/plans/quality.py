@@ -17,8 +17,11 @@ from blotter.plans.incidents import (
     HIGHEST_SEVERITY,
     LOWEST_SEVERITY,
     PLACE,
+    REGION,
+    REGIONS_PER_DEGREE,
     is_completed,
     located_only,
+    with_cell,
 )
 from blotter.schemas import REPORT_ANALYSIS, require_columns
 from blotter.workspace import materialize
@@ -47,6 +50,19 @@ def with_broken_rules(reports: DataFrame, as_of: datetime) -> DataFrame:
     return reports.withColumn("rules", F.array_compact(F.array(*broken)))
 
 
+def swapped_coordinates(reports: DataFrame, min_ratio: int = 20) -> DataFrame:
+    """Reports whose latitude and longitude look swapped, which no range check can see.
+
+    With the two exchanged, such a report would lie in a one-degree region with `min_ratio` times as many reports.
+    """
+    require_columns(reports, "reports", "id", *PLACE)
+    placed = with_cell(located_only(reports).selectExpr("id AS report_id", *PLACE), REGION, REGIONS_PER_DEGREE)
+    regions = materialize(placed.groupBy(*REGION).agg(F.count("*").alias("region_reports")))
+    mirrored = regions.toDF(*reversed(REGION), "swapped_region_reports")
+    suspect = regions.join(mirrored, list(REGION)).where(f"swapped_region_reports >= {min_ratio} * region_reports")
+    return salted_join(placed, materialize(suspect), REGION).drop(*REGION)
+
+
 def analysis_problems(reports: DataFrame, analysis: DataFrame) -> DataFrame:
     """The report ids that do not have exactly one sound analysis, with counts of what they have instead."""
     require_columns(reports, "reports", "id", "report_status")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, duration, timestamp
 from blotter.functions.rules import risk_rank
 from blotter.plans.incidents import (
+    REGION,
+    REGIONS_PER_DEGREE,
     WEEKLY_SLOT,
     categorized_only,
     located_only,
@@ -23,7 +25,6 @@ from blotter.plans.temporal import LOOKBACK_DAYS, RATED_SLOT, SLOT_KEY, rate_slo
 from blotter.schemas import Schema, conform_output, empty_frame
 
 HISTORY: Schema = {"run_id": "bigint", **RATED_SLOT}
-REGION = ("region_lat", "region_lng")
 
 
 def rollup(recent: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def high_risk_windows(recent: DataFrame) -> DataFrame:
 
 def regional_patterns(recent: DataFrame) -> DataFrame:
     """The rated slots of each one-degree region."""
-    slots = weekly_slot_stats(with_cell(located_only(recent), REGION, cells_per_degree=1), *REGION)
+    slots = weekly_slot_stats(with_cell(located_only(recent), REGION, REGIONS_PER_DEGREE), *REGION)
     return conform_output(rate_slots(slots), {**dict.fromkeys(REGION, "int"), **RATED_SLOT})
 
 

@@ -49,7 +49,7 @@ def category_hotspots(spark: SparkSession, source: str, run_time: datetime = SNA
 
 def cleaned_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Hotspots in which every real incident counts once and invalid reports not at all."""
-    incidents = clean_incidents(*read_tables(spark, source, "reports", "report_analysis"), run_time)
+    incidents = clean_incidents(*read_tables(spark, source, "reports", "report_analysis"), run_time).rows
     sites = hotspots.hotspot_sites(hotspots.hotspot_input(incidents, run_time))
     return conform_output(hotspots.find_hotspots(sites), hotspots.SUMMARY)
 

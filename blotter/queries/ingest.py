@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import ingest
 from blotter.jobs.incident_store import IncidentStore
-from blotter.plans.feeds import version_history
+from blotter.plans.feeds import reports_at, version_history
 from blotter.queries.common import FEED_END_TIME, SNAPSHOT_TIME, WEEK, read_tables, target_folder, target_store
 from blotter.sources.exports import read_export_lines
 from blotter.sources.stores import read_source
@@ -18,7 +18,7 @@ def load_report_export(
     spark: SparkSession, source: str, target: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Load the good lines of CSV exports and quarantine the bad ones; list every line's outcome."""
-    return ingest.load_export(_export_lines(spark, source, csv_folder), target_store(spark, target))
+    return ingest.load_export(_export_lines(spark, source, csv_folder), target_store(spark, target)).rows
 
 
 def upsert_report_export(
@@ -26,12 +26,13 @@ def upsert_report_export(
 ) -> DataFrame:
     """Upsert exported reports into a stored copy of `reports`, where the newest version of each wins."""
     lines = _export_lines(spark, source, csv_folder)
-    return ingest.upsert_export(read_source(spark, source, "reports"), lines, target_store(spark, target))
+    return ingest.upsert_export(read_source(spark, source, "reports"), lines, target_store(spark, target)).rows
 
 
 def merge_report_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the inserts, updates and deletes of `report_changes` into a stored copy of `reports`."""
-    return ingest.merge_changes(*read_tables(spark, source, "reports", "report_changes"), target_store(spark, target))
+    reports, changes = read_tables(spark, source, "reports", "report_changes")
+    return ingest.merge_changes(reports, changes, target_store(spark, target)).rows
 
 
 def report_version_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -41,6 +42,11 @@ def report_version_history(spark: SparkSession, source: str, target: str | None
     return store.read("report_versions")
 
 
+def reports_as_of(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME + WEEK / 2) -> DataFrame:
+    """The reports table as a refresh at the run time saw it, rebuilt from the snapshot and the change feed."""
+    return reports_at(version_history(*read_tables(spark, source, "reports", "report_changes")), run_time)
+
+
 def incident_store(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

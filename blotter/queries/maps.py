@@ -28,6 +28,11 @@ def density_surface(spark: SparkSession, source: str, run_time: datetime = SNAPS
     return maps.density_surface(hotspot_incidents(spark, source, run_time))
 
 
+def significant_cells(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The small areas with more incidents than chance explains, given the level of their region."""
+    return maps.significant_cells(hotspot_incidents(spark, source, run_time))
+
+
 def map_sample(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """A weighted sample of recent reports for plotting, which thins crowded areas and keeps sparse ones whole."""
     return maps.map_sample(read_source(spark, source, "reports"), run_time)

@@ -1,6 +1,6 @@
 """What the queries of `maps` return, in DuckDB SQL."""
 
-from blotter.queries.common_sql import COMPLETED, HOTSPOT_INCIDENTS, LOCATED, lookback, units
+from blotter.queries.common_sql import CELLS, COMPLETED, HOTSPOT_INCIDENTS, LOCATED, lookback, units
 
 HEATMAP_TILES = f"""
 WITH tiled AS (
@@ -23,6 +23,27 @@ offsets AS (
 SELECT node_y, node_x, count(*) AS incident_count, sum(((0.0001 - squared) / 0.0001) ** 2) AS density
 FROM offsets WHERE squared < 0.0001 GROUP BY ALL"""
 
+SIGNIFICANT_CELLS = f"""
+WITH counts AS (
+    SELECT floor(latitude)::INT AS y, floor(longitude)::INT AS x, {CELLS}, count(*) AS incidents
+    FROM ({HOTSPOT_INCIDENTS}) GROUP BY ALL),
+every_cell AS MATERIALIZED (
+    SELECT y, x, cell_y, cell_x, ifnull(incidents, 0) AS incidents
+    FROM (SELECT *, (x * 100 + unnest(range(100)))::INT AS cell_x
+          FROM (SELECT *, (y * 100 + unnest(range(100)))::INT AS cell_y
+                FROM (SELECT y, x FROM counts GROUP BY ALL HAVING sum(incidents) >= 5)))
+    LEFT JOIN counts USING (y, x, cell_y, cell_x)),
+regions AS (SELECT y, x, avg(incidents) AS mean, stddev_pop(incidents) AS spread FROM every_cell GROUP BY ALL),
+blocks AS (
+    SELECT y, x, cell_y, cell_x, sum(row_incidents) OVER along::BIGINT AS block_incidents,
+           sum(row_cells) OVER along AS size
+    FROM (SELECT *, sum(incidents) OVER across AS row_incidents, count(*) OVER across AS row_cells FROM every_cell
+          WINDOW across AS (PARTITION BY x, cell_y ORDER BY cell_x ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING))
+    WINDOW along AS (PARTITION BY y, cell_x ORDER BY cell_y ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING))
+SELECT cell_y, cell_x, block_incidents,
+       (block_incidents - size * mean) / nullif(spread * sqrt((10000 * size - size * size) / 9999), 0) AS z_score
+FROM blocks JOIN regions USING (y, x) WHERE z_score >= 3 AND block_incidents >= 5"""
+
 REPEAT_LOCATIONS = f"""
 SELECT latitude, longitude, count(*) AS report_count, count(DISTINCT created_at::DATE)::INT AS active_days,
        min(created_at) AS first_at, max(created_at) AS last_at,

@@ -19,7 +19,7 @@ def predict_category(
     """Learn categories from descriptions; predict them for unlabelled reports and those of the last two weeks."""
     reports, analysis = read_tables(spark, source, "reports", "report_analysis")
     path = target_folder(spark, target).path("category_model")
-    return labels.predict_categories(reports, analysis, run_time - LABEL_HOLDOUT, path)
+    return labels.predict_categories(reports, analysis, run_time - LABEL_HOLDOUT, path).rows
 
 
 def predict_severity(
@@ -28,12 +28,12 @@ def predict_severity(
     """Learn severities; estimate them for unlabelled reports and those of the last two weeks."""
     reports, analysis = read_tables(spark, source, "reports", "report_analysis")
     path = target_folder(spark, target).path("severity_model")
-    return labels.predict_severities(reports, analysis, run_time - LABEL_HOLDOUT, path)
+    return labels.predict_severities(reports, analysis, run_time - LABEL_HOLDOUT, path).rows
 
 
 def forecast_slot_counts(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """A forecast of the last week's incidents per category and hour from the weeks before, beside the outcome."""
-    return forecasts.forecast_slot_counts(all_incidents(spark, source), run_time - WEEK)
+    return forecasts.forecast_slot_counts(all_incidents(spark, source), run_time - WEEK).rows
 
 
 def forecast_cell_risk(
@@ -41,7 +41,7 @@ def forecast_cell_risk(
 ) -> DataFrame:
     """Each small area's chance of a report in the last week, learned from the weeks before, beside the outcome."""
     path = target_folder(spark, target).path("cell_risk_model")
-    return forecasts.forecast_cell_risk(read_source(spark, source, "reports"), run_time - WEEK, path)
+    return forecasts.forecast_cell_risk(read_source(spark, source, "reports"), run_time - WEEK, path).rows
 
 
 def response_zones(

@@ -16,12 +16,13 @@ def validate_reports(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Quarantine the reports with a bad place, time or status, and list the rules that each one breaks."""
-    return validation.validate_reports(read_source(spark, source, "reports"), target_store(spark, target), run_time)
+    reports = read_source(spark, source, "reports")
+    return validation.validate_reports(reports, target_store(spark, target), run_time).rows
 
 
 def validate_analyses(spark: SparkSession, source: str) -> DataFrame:
     """The reports whose analyses are missing, orphaned, repeated, conflicting or off the scale."""
-    return validation.validate_analyses(*read_tables(spark, source, "reports", "report_analysis"))
+    return validation.validate_analyses(*read_tables(spark, source, "reports", "report_analysis")).rows
 
 
 def latest_analysis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -36,6 +37,11 @@ def duplicate_reports(spark: SparkSession, source: str) -> DataFrame:
     return quality.duplicate_reports(read_source(spark, source, "reports"))
 
 
+def swapped_coordinates(spark: SparkSession, source: str) -> DataFrame:
+    """The reports whose latitude and longitude were probably entered the wrong way around."""
+    return quality.swapped_coordinates(read_source(spark, source, "reports"))
+
+
 def job_input_funnel(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The rows that each of the three jobs has left after each of its filters."""
     return audits.job_input_funnel(*read_tables(spark, source, "reports", "report_analysis"), run_time)

@@ -47,6 +47,15 @@ traced AS (
 SELECT id AS report_id, original_id, {whole_seconds("original_at", "created_at")} AS seconds_after
 FROM traced WHERE NOT starts_run"""
 
+SWAPPED_COORDINATES = """
+SELECT * FROM (
+    SELECT id AS report_id, latitude, longitude,
+           count(*) OVER (PARTITION BY floor(latitude), floor(longitude)) AS region_reports, swapped_region_reports
+    FROM reports
+    JOIN (SELECT floor(latitude) AS y, floor(longitude) AS x, count(*) AS swapped_region_reports
+          FROM reports GROUP BY ALL) ON y = floor(longitude) AND x = floor(latitude)
+) WHERE swapped_region_reports >= 20 * region_reports"""
+
 JOB_INPUT_FUNNEL = " UNION ALL ".join(
     f"""SELECT '{job}' AS job, (SELECT count(*) FROM reports) AS all_reports,
                (SELECT count(*) FROM reports WHERE {COMPLETED}) AS completed,

@@ -85,6 +85,8 @@ WHERE run_no = if(phase = 'failed' AND result_table != 'hotspot_analysis', 1, 2)
 
 DATABASE_REFRESH = _verdicts(HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, CRIME_CORRELATIONS)
 
+REFRESH_FROM_INCIDENT_STORE = DATABASE_REFRESH
+
 _ALL_ANALYSES = f"""
 SELECT report_id, category, severity FROM report_analysis
 UNION ALL SELECT report_id, category, severity FROM ({PARSED_MESSAGES}) WHERE outcome = 'accepted'"""

@@ -31,7 +31,8 @@ STREAM_REPORT_ANALYSIS_JOIN = f"""
 SELECT DISTINCT change_id, message_id, c.report_id, {whole_seconds("changed_at", "m.received_at")} AS wait_seconds
 FROM report_changes c
 LEFT JOIN analysis_messages m
-    ON m.report_id = c.report_id AND m.received_at BETWEEN changed_at - INTERVAL 1 MINUTE AND changed_at + INTERVAL 6 HOUR
+    ON m.report_id = c.report_id
+   AND m.received_at BETWEEN changed_at - INTERVAL 1 MINUTE AND changed_at + INTERVAL 6 HOUR
 WHERE change_type = 'insert'"""
 
 STREAM_TEMPORAL_PATTERNS = f"SELECT * EXCLUDE (id, last_updated) FROM ({TEMPORAL_PATTERNS})"
@@ -65,6 +66,7 @@ WITH marked AS (
               AS starts_burst
     FROM ({_IN_CELLS})),
 numbered AS (
-    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY cell_y, cell_x ORDER BY created_at) AS burst FROM marked)
+    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY cell_y, cell_x ORDER BY created_at) AS burst
+    FROM marked)
 SELECT cell_y, cell_x, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS report_count
 FROM numbered GROUP BY cell_y, cell_x, burst HAVING count(*) >= 3"""

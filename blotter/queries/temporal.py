@@ -26,7 +26,7 @@ def temporal_snapshot_merge(
     incidents, store = all_incidents(spark, source), target_store(spark, target)
     if not store.exists(TEMPORAL.table):
         merge_slots(incidents, store, run_time - WEEK)
-    return merge_slots(incidents, store, run_time)
+    return merge_slots(incidents, store, run_time).rows
 
 
 def temporal_rollup(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Distance joins do much work per byte, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The lists that the clustering collects are short, so many of them fit in memory before sorting pays.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # One refresh generates more classes than the default cache holds, so each would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Let Spark reclaim a checkpoint once no DataFrame refers to it.

@@ -19,7 +19,7 @@ URL_SETTING = "spark.blotter.database.url"
 URL_VARIABLE = "BLOTTER_DATABASE_URL"
 
 MAX_CONNECTIONS = 16
-ROWS_PER_ROUND_TRIP = 10_000
+ROWS_PER_REQUEST = 10_000
 STAGING_ATTEMPTS = 3
 
 _POSTGRES_SCHEMES = ("postgresql://", "postgres://")
@@ -75,7 +75,7 @@ class JdbcStore:
         collation may ignore case or trailing spaces.
         """
         reader = self.spark.read.format("jdbc").options(
-            **self.options, dbtable=name, fetchsize=ROWS_PER_ROUND_TRIP, preferTimestampNTZ=True
+            **self.options, dbtable=name, fetchsize=ROWS_PER_REQUEST, preferTimestampNTZ=True
         )
         rows = reader.load()
         key = rows.schema[0]
@@ -97,13 +97,14 @@ class JdbcStore:
         order = f" ORDER BY {surrogate_key}" if surrogate_key else ""
         with self._staged(rows) as staging:
             self.ensure_table(name, rows.schema, surrogate_key)
-            self._execute(f"DELETE FROM {name}", f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}{order}")
+            fill = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}{order}"
+            self._execute(f"DELETE FROM {name}", fill)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A new table with exactly `rows`. A task that is lost after its commit inserts twice, so count and retry."""
         rows, expected = materialize_counted(rows)
-        options = {**self.options, "batchsize": ROWS_PER_ROUND_TRIP, "numPartitions": self.connections}
+        options = {**self.options, "batchsize": ROWS_PER_REQUEST, "numPartitions": self.connections}
         for _ in range(STAGING_ATTEMPTS):
             staging = f"staging_{uuid.uuid4().hex}"
             self.ensure_table(staging, rows.schema)

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schemas import Schema, conform_output, ddl
-from blotter.sources.files import list_folder, path_exists
+from blotter.sources.files import list_folder
+from blotter.sources.tables import SnapshotTable
 
 BATCHES = 3
 
@@ -23,10 +24,11 @@ def replay(rows: DataFrame, folder: str, schema: Schema, batches: int = BATCHES)
 
     The rows are laid out as files in `folder` once, without a shuffle; a restarted job finds the same files.
     """
-    spark = rows.sparkSession
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
+    spark, laid_out = rows.sparkSession, SnapshotTable(rows.sparkSession, folder)
+    if not laid_out.exists():
         count = rows.count()
         per_file = math.ceil(count / batches) if count > batches**2 else 1
-        conform_output(rows, schema).write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-    files = sum(name.endswith(".parquet") for name in list_folder(spark, folder))
-    return read_feed(spark, folder, schema, max(1, files // batches))
+        SnapshotTable(spark, folder, maxRecordsPerFile=per_file).replace(conform_output(rows, schema))
+    feed = laid_out.latest().folder
+    files = sum(name.endswith(".parquet") for name in list_folder(spark, feed))
+    return read_feed(spark, feed, schema, max(1, files // batches))

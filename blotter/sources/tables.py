@@ -1,14 +1,17 @@
 """Parquet folders that can be written again safely.
 
 Plain `overwrite` clears a folder before it writes, so a failure loses the table, and `append` repeats rows when a
-job is retried. These tables write to a new numbered subfolder instead, which counts once Spark has marked it
-`_SUCCESS`. They never delete: `superseded()` names the folders that a retention policy may remove.
+job is retried. These tables send every write to a new numbered subfolder instead, which counts once Spark has marked
+it `_SUCCESS`. They never delete: `superseded()` names the folders that a retention policy may remove.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,53 +21,56 @@ from blotter.schemas import Schema, conform_output, ddl, empty_frame
 from blotter.sources.files import list_folder, path_exists
 
 
-class _NumberedFolders:
-    """A table made of subfolders `<prefix>00000000`, `<prefix>00000001`, ..., for one writer at a time."""
+class Write(NamedTuple):
+    """One finished write of a table."""
+
+    number: int
+    folder: str
+
+
+class _NumberedWrites:
+    """A table of subfolders `<prefix><number>-<attempt>`, for one writer at a time."""
 
     prefix: str
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **write_options: str | int):
         self.spark, self.path = spark, path.rstrip("/")
+        self.write_options = {**write_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.latest() is not None
 
-    def latest(self, before: int | None = None) -> int | None:
-        """The number of the last finished write, or of the last one below `before`."""
-        return next(self._finished(before), None)
-
-    def has(self, number: int) -> bool:
-        """Whether the write with this number has finished."""
-        return path_exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+    def latest(self) -> Write | None:
+        """The last finished write."""
+        return next(self._finished(), None)
 
     def _write(self, rows: DataFrame, number: int | None) -> None:
-        if number is None:
-            latest = self.latest()
-            number = 0 if latest is None else latest + 1
-        if self.has(number):
+        following = latest.number + 1 if (latest := self.latest()) else 0
+        number = following if number is None else number
+        if number < following - 1:
+            raise RuntimeError(f"{self.path} is already past batch {number}, so it belongs to another checkpoint")
+        if number < following:
             # A stateful stream that replays a batch must still compute it, or its state would not advance.
             rows.write.format("noop").mode("append").save()
         else:
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marked.mode("overwrite").parquet(self._folder(number))
+            folder = f"{self.path}/{self.prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
+            rows.write.options(**self.write_options).parquet(folder)
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _read(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self.spark.read.parquet(*map(self._folder, numbers))
-
-    def _finished(self, before: int | None = None) -> Iterator[int]:
-        """The finished writes, newest first."""
-        found = (re.fullmatch(rf"{self.prefix}(\d{{8,}})", name) for name in list_folder(self.spark, self.path))
-        numbers = sorted((int(match[1]) for match in found if match), reverse=True)
-        return (number for number in numbers if (before is None or number < before) and self.has(number))
+        return self.spark.read.parquet(*(write.folder for write in writes))
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self.prefix}{number:08d}"
+    def _finished(self, before: int | None = None) -> Iterator[Write]:
+        """The finished writes, or those numbered below `before`, newest first."""
+        found = (re.fullmatch(rf"{self.prefix}(\d{{8,}})-\w+", name) for name in list_folder(self.spark, self.path))
+        attempts = sorted((Write(int(match[1]), f"{self.path}/{match[0]}") for match in found if match), reverse=True)
+        earlier = (write for write in attempts if before is None or write.number < before)
+        return (write for write in earlier if path_exists(self.spark, f"{write.folder}/_SUCCESS"))
 
 
-class SnapshotTable(_NumberedFolders):
+class SnapshotTable(_NumberedWrites):
     """A table that is replaced whole. Readers see the old rows or the new ones, never neither and never both."""
 
     prefix = "v"
@@ -75,15 +81,14 @@ class SnapshotTable(_NumberedFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below `before`. Later writes do not change the returned frame."""
-        latest = self.latest(before)
-        return self._read([] if latest is None else [latest])
+        return self._read(list(islice(self._finished(before), 1)))
 
     def superseded(self) -> list[str]:
-        """The folders of all but the latest version."""
-        return [self._folder(number) for number in self._finished()][1:]
+        """The folders of all but the latest version. A stream that restarts may still read the first of them."""
+        return [write.folder for write in self._finished()][1:]
 
 
-class AppendTable(_NumberedFolders):
+class AppendTable(_NumberedWrites):
     """A table that grows by whole batches, each added once however often it is written."""
 
     prefix = "batch"
@@ -97,7 +102,7 @@ class AppendTable(_NumberedFolders):
         return self._read(list(self._finished()))
 
 
-class KeyedTable(_NumberedFolders):
+class KeyedTable(_NumberedWrites):
     """A table with one row per key that a stream keeps current.
 
     A batch writes only the rows that it changes, and readers take the newest row of each key. Every
@@ -113,28 +118,39 @@ class KeyedTable(_NumberedFolders):
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Remove the keys in `removed`, then insert or replace `rows`. Batch ids must rise from 0."""
-        changes = rows.withColumn("_step", F.lit(2 * batch_id + 1).cast("bigint"))
+
+        def step(part: DataFrame, number: int, is_removal: bool) -> DataFrame:
+            return part.withColumns({"_step": F.lit(number).cast("bigint"), "_removed": F.lit(is_removal)})
+
+        changes = step(rows, 2 * batch_id + 1, is_removal=False)
         if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(2 * batch_id).cast("bigint").alias("_step"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_removed", F.col("_step") == 2 * batch_id)
+            removals = step(removed.select(*self.keys), 2 * batch_id, is_removal=True)
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         if batch_id % self.rewrite_every == 0 and (earlier := self._needed(batch_id)):
             changes = self._newest(self._read(earlier).unionByName(changes))
         self._write(changes, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch `before`."""
-        return self._newest(self._read(self._needed(before))).drop("_step", "_removed")
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the batch `before`.
+
+        `matching` holds some of the key columns; only the rows with those values are merged and returned.
+        """
+        changes = self._read(self._needed(before))
+        if matching is not None:
+            changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
+        return self._newest(changes).drop("_step", "_removed")
 
     def superseded(self) -> list[str]:
-        """The folders from before the table was last written whole."""
-        return [self._folder(number) for number in self._finished()][len(self._needed()) :]
+        """The folders that neither a reader nor a replay of the latest batch needs."""
+        writes = list(self._finished())
+        needed = self._needed(before=writes[0].number) if writes else []
+        return [write.folder for write in writes[1 + len(needed) :]]
 
-    def _needed(self, before: int | None = None) -> list[int]:
+    def _needed(self, before: int | None = None) -> list[Write]:
         needed = []
-        for number in self._finished(before):
-            needed.append(number)
-            if number % self.rewrite_every == 0:
+        for write in self._finished(before):
+            needed.append(write)
+            if write.number % self.rewrite_every == 0:
                 break
         return needed
 

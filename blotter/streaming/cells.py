@@ -12,7 +12,7 @@ from blotter.operators.sessions import event_spans, merge_spans
 from blotter.plans.incidents import CELL, completed_reports, located_only, with_cell
 from blotter.sources.tables import KeyedTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import materialize
+from blotter.workspace import broadcast_if_small, materialize
 
 
 class CellWindows:
@@ -64,8 +64,7 @@ class CellBursts:
         spans, reopened = event_spans(batch, CELL, "created_at", self.pause).drop("period"), None
         if batch_id:
             spans = materialize(spans)
-            cells = spans.select(*CELL).distinct()
-            reopened = materialize(self.runs.read(before=batch_id).join(cells, list(CELL), "left_semi"))
+            reopened = materialize(self.runs.read(before=batch_id, matching=broadcast_if_small(spans).select(*CELL)))
             spans = reopened.unionByName(spans)
         self.runs.upsert(merge_spans(spans, CELL, self.pause), batch_id, removed=reopened)
 

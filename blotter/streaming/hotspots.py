@@ -24,11 +24,11 @@ from blotter.plans.hotspots import (
     neighborhood,
     number_hotspots,
 )
-from blotter.plans.incidents import AS_POINTS, PLACE, completed_only, enrich_reports, located_only
+from blotter.plans.incidents import AS_POINTS, PLACE, analyses_of, completed_only, enrich_reports, located_only
 from blotter.schemas import conform_output
 from blotter.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import materialize
+from blotter.workspace import broadcast_if_small, materialize
 
 
 class HotspotAlerts:
@@ -86,16 +86,17 @@ class HotspotUpkeep:
 
     def _apply(self, latest: DataFrame, batch_id: int) -> None:
         latest = materialize(latest)
-        added, changed = self._tallies(changed_reports(latest)), latest.select("report_id")
+        added = self._tallies(changed_reports(latest), analyses_of(self.analysis, latest))
+        changed = broadcast_if_small(latest).select("report_id")
         if batch_id:
             stored = materialize(self.members.read(before=batch_id))
-            removed = materialize(stored.join(changed, "report_id", "left_semi"))
+            removed = stored.join(changed, "report_id", "left_semi")
             relabelled = update_clusters(stored, removed, added, neighborhood(), MIN_SAMPLES, **AS_POINTS)
             self.members.upsert(relabelled, batch_id, removed)
         else:
-            unchanged = self._tallies(self.reports).join(changed, "report_id", "left_anti")
+            unchanged = self._tallies(self.reports, self.analysis).join(changed, "report_id", "left_anti")
             self.members.upsert(label_hotspots(unchanged.unionByName(added), label=None), batch_id)
         self.hotspots.replace(number_hotspots(hotspot_stats(self.members.read(), ["root_id"])), batch_id)
 
-    def _tallies(self, reports: DataFrame) -> DataFrame:
-        return hotspot_reports(hotspot_input(enrich_reports(reports, self.analysis), self.as_of), "category")
+    def _tallies(self, reports: DataFrame, analysis: DataFrame) -> DataFrame:
+        return hotspot_reports(hotspot_input(enrich_reports(reports, analysis), self.as_of), "category")

@@ -16,6 +16,7 @@ from blotter.schemas import conform_output
 from blotter.sources.stores import Store
 from blotter.sources.tables import KeyedTable, SnapshotTable
 from blotter.streaming.runner import start_batches
+from blotter.workspace import broadcast_if_small, materialize
 
 
 class StreamingRefresh:
@@ -57,7 +58,8 @@ class StreamingSlots:
         return conform_output(self.slots.read(), RATED_SLOT)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        slots = weekly_slot_stats(temporal_input(enrich_reports(self.reports, batch), self.as_of))
+        arrived = enrich_reports(self.reports, broadcast_if_small(materialize(batch)))
+        slots = weekly_slot_stats(temporal_input(arrived, self.as_of))
         if batch_id:
             slots = tally(slots.unionByName(self.slots.read(before=batch_id).select(*slots.columns)), *SLOT_KEY)
         self.slots.replace(rate_slots(slots), batch_id)

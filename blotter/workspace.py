@@ -96,5 +96,6 @@ def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " + ".join(["16L", *(_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType):
-        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', data_type.elementType)}), 8L)"
+        item_bytes = _bytes("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item_bytes}), 8L)"
     return "8L"

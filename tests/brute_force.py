@@ -34,7 +34,8 @@ def dbscan(ids: Sequence, near: np.ndarray, min_samples: int, weights: np.ndarra
     numbers = sorted(set(roots.values()))
     touched = (sorted({roots[ids[other]] for other in np.flatnonzero(row & is_core)}) for row in near)
     return {
-        id: (bool(core), found, numbers.index(found[0]) if found else -1) for id, core, found in zip(ids, is_core, touched)
+        id: (bool(core), found, numbers.index(found[0]) if found else -1)
+        for id, core, found in zip(ids, is_core, touched)
     }
 
 

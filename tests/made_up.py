@@ -121,7 +121,9 @@ def odd_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
         "report_analysis": draw.with_repeats(analyses),
         "report_changes": draw.with_repeats(changes),
         "analysis_messages": draw.with_repeats(messages),
-        "report_export_lines": [{"line_id": at, "file_name": "a.csv", "line_text": line} for at, line in enumerate(lines)],
+        "report_export_lines": [
+            {"line_id": number, "file_name": "a.csv", "line_text": line} for number, line in enumerate(lines)
+        ],
         "refresh_runs": [{"run_id": number, "started_at": start} for number, start in enumerate(starts)],
     }
 
@@ -167,7 +169,8 @@ class _OddValues(random.Random):
 
     def payload(self) -> str | None:
         text = json.dumps({"category": self.category(), "severity": self.severity()})
-        return self.choice([text] * 8 + [text[:-1], f"[{text}]", '{"severity": "3"}', '{"category": 3}', "{}", "", None])
+        others = [text[:-1], f"[{text}]", '{"severity": "3"}', '{"category": 3}', "{}", "", None]
+        return self.choice([text] * 8 + others)
 
     def export_line(self, id: int) -> str:
         row = report(id, *self.place(), **self.state(), updated_at=self.time())

@@ -35,7 +35,7 @@ SELECT id AS report_id, description, category, if(severity BETWEEN 1 AND 5, seve
 FROM reports LEFT JOIN ({LATEST_ANALYSIS}) ON report_id = id"""
 
 _HISTORY = "created_at >= '2023-11-01' AND created_at < '2024-01-24'"
-_HOURLY = f"SELECT category, date_trunc('hour', created_at) AS hour, count(*) FROM ({incidents('categorized')}) GROUP BY ALL"
+_HOURLY = f"SELECT category, date_trunc('hour', created_at), count(*) FROM ({incidents('categorized')}) GROUP BY ALL"
 
 
 def approx_hotspots(result: pa.Table, source: str) -> None:
@@ -139,7 +139,7 @@ def predict_severity(result: pa.Table, source: str) -> None:
 
 def forecast_slot_counts(result: pa.Table, source: str) -> None:
     found = result.to_pandas().set_index(["category", "slot_start"], verify_integrity=True)
-    categories = sql_frame(f"SELECT DISTINCT category FROM ({incidents(f'categorized AND {_HISTORY}')})", source).category
+    categories = set(sql_frame(incidents(f"categorized AND {_HISTORY}"), source).category)
     hours = pd.date_range("2024-01-24", periods=168, freq="h")
     assert set(found.index) == {(category, hour) for category in categories for hour in hours}
     assert list(found.actual_count) == _hourly_counts(source, found.index)

@@ -66,7 +66,8 @@ def test_inputs_may_have_text_ids_double_coordinates_and_zoned_times(spark):
     reports = frame(spark, "reports", series["reports"]).selectExpr(
         "'r' || id AS id", "double(latitude)", "double(longitude)", "timestamp(created_at)", "report_status"
     )
-    analyses = frame(spark, "report_analysis", series["report_analysis"]).withColumn("report_id", F.expr("'r' || report_id"))
+    analyses = frame(spark, "report_analysis", series["report_analysis"])
+    analyses = analyses.withColumn("report_id", F.expr("'r' || report_id"))
     (hotspot,) = hotspots.hotspot_table(hotspots.hotspot_sites(enrich_reports(reports, analyses)), NOW).collect()
     assert hotspot == (1, 0, 1, 2, 12, 3, 3, "theft", 1, NOW)
 
@@ -100,7 +101,8 @@ def test_risk_windows_wrap_around_the_week(spark):
     reports = [report(id, created_at=sunday + timedelta(hours=hour)) for id, (_, hour) in enumerate(hours)]
     analyses = [analysis(id, category, 4 if hour == 0 else 3) for id, (category, hour) in enumerate(hours)] * 3
     windows = temporal_views.high_risk_windows(incidents(spark, reports, analyses)).collect()
-    assert sorted(row[:5] for row in windows) == [("always", 0, 0, 168, 1), ("nights", 2, 2, 1, 0), ("nights", 6, 22, 4, 1)]
+    wanted = [("always", 0, 0, 168, 1), ("nights", 2, 2, 1, 0), ("nights", 6, 22, 4, 1)]
+    assert sorted(row[:5] for row in windows) == wanted
 
 
 def test_every_kind_of_lifecycle_change(spark):
@@ -121,7 +123,8 @@ def test_every_kind_of_lifecycle_change(spark):
 
 
 def test_a_run_of_duplicates_goes_on_while_no_pause_exceeds_ten_minutes(spark):
-    offsets = {5: timedelta(), 6: timedelta(), 1: timedelta(minutes=10), 2: timedelta(minutes=20), 3: timedelta(minutes=30) + TICK}
+    pause = timedelta(minutes=10)
+    offsets = {5: 0 * pause, 6: 0 * pause, 1: pause, 2: 2 * pause, 3: 3 * pause + TICK}
     reports = [report(id, created_at=RECENTLY + offset, description="same") for id, offset in offsets.items()]
     found = quality.duplicate_reports(frame(spark, "reports", [*reports, report(9, description="Same")]))
     assert sorted(found.collect()) == [(1, 5, 600), (2, 5, 1200), (6, 5, 0)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -83,13 +84,14 @@ def test_matches_brute_force(spark, at_any_size, dimensions, min_samples):
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.tuples(*[st.integers(-8, 8)] * 2), min_size=8, max_size=40), min_size=12, max_size=12))
-def test_groups_match_brute_force_one_by_one(spark, groups):
-    rows = [(group, 2 + group // 3, id, x / 5, y / 5) for group, at in enumerate(groups) for id, (x, y) in enumerate(at)]
-    points = spark.createDataFrame(rows, "trial int, minimum int, id int, x double, y double")
-    found = dbscan(points, PLANE, "minimum", ["trial", "minimum"]).collect()
-    for group, positions in enumerate(groups):
-        own = {row.id: (row.is_core, row.near_roots, row.cluster) for row in found if row.trial == group}
-        assert own == expected(np.array(positions) / 5, 2 + group // 3)
+def test_groups_and_minimums_match_brute_force_one_by_one(spark, groups):
+    rows = [(trial, id, x / 5, y / 5) for trial, positions in enumerate(groups) for id, (x, y) in enumerate(positions)]
+    points = spark.createDataFrame(rows, "trial int, id int, x double, y double")
+    found = dbscan(points, PLANE, [1, 4, 7], ["trial"]).collect()
+    for (trial, positions), minimum in product(enumerate(groups), [1, 4, 7]):
+        own = [row for row in found if (row.trial, row.min_samples) == (trial, minimum)]
+        wanted = expected(np.array(positions) / 5, minimum)
+        assert {row.id: (row.is_core, row.near_roots, row.cluster) for row in own} == wanted
 
 
 @pytest.mark.parametrize(("gap", "clusters"), [(0.999, 1), (1.001, 2)])
@@ -120,7 +122,8 @@ def test_keys_may_be_text(spark):
 
 def test_rows_without_a_group_or_a_finite_position_are_noise(spark):
     rows = [("a", 0.0), ("a", -0.0), ("a", None), ("a", math.nan), ("a", math.inf), (None, 0.0), (None, 0.0)]
-    points = spark.createDataFrame([(id, *row, 0.0) for id, row in enumerate(rows)], "id int, g string, x double, y double")
+    numbered = [(id, *row, 0.0) for id, row in enumerate(rows)]
+    points = spark.createDataFrame(numbered, "id int, g string, x double, y double")
     found = dbscan(points, PLANE, 2, ["g"]).orderBy("id").collect()
     assert [row.cluster for row in found] == [0, 0, -1, -1, -1, -1, -1]
 
@@ -140,8 +143,8 @@ def test_updates_equal_clustering_afresh_and_stay_local(spark, seed):
     changed = update_clusters(before, removed, point_frame(spark, positions[-12:], id=ids[-12:]), PLANE, 5).collect()
 
     after = {row.id: row for row in before.collect() + changed if row.id not in ids[:12]}
-    wanted = expected(positions[12:], 5, ids=ids[12:].tolist())
-    assert {id: (row.is_core, row.near_roots) for id, row in after.items()} == {id: label[:2] for id, label in wanted.items()}
+    wanted = {id: label[:2] for id, label in expected(positions[12:], 5, ids=ids[12:].tolist()).items()}
+    assert {id: (row.is_core, row.near_roots) for id, row in after.items()} == wanted
     assert all(row.root_id == min(row.near_roots, default=None) for row in changed)
     assert len(changed) < 0.7 * len(after)
 

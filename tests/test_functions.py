@@ -59,7 +59,8 @@ def test_means_round_half_away_from_zero_however_close_the_tie(spark):
         return Decimal(-hundredths if total < 0 else hundredths).scaleb(-2)
 
     inputs = [(total, count) for total in range(-25, 26) for count in (1, 3, 8, 200)] + [(10**15 - 1, 2 * 10**17)]
-    assert_cases(spark, "total bigint, n bigint", rounded_mean("total", "n"), [(*pair, wanted(*pair)) for pair in inputs])
+    cases = [(*pair, wanted(*pair)) for pair in inputs]
+    assert_cases(spark, "total bigint, n bigint", rounded_mean("total", "n"), cases)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
@@ -70,7 +71,8 @@ def test_time_arithmetic_ignores_the_session_zone(spark, zone):
         (datetime(2024, 1, 6, 0, 0, 0, 1), datetime(2024, 1, 7), (6, 0, 0, 86_399)),
         (datetime(2024, 1, 7, 0, 0, 0, 1), datetime(2024, 1, 7), (0, 0, -1, -1)),
     ]
-    measures = (clock.day_of_week("a"), clock.hour_of_day("a"), clock.time_span_days("a", "b"), clock.seconds_between("a", "b"))
+    spans = (clock.time_span_days("a", "b"), clock.seconds_between("a", "b"))
+    measures = (clock.day_of_week("a"), clock.hour_of_day("a"), *spans)
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert_cases(spark, "a timestamp_ntz, b timestamp_ntz", F.struct(*measures), cases)
 

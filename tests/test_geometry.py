@@ -23,7 +23,8 @@ def test_hulls(spark, at_any_size):
         [(-huge, -huge), (huge - 1, huge - 2), (huge, huge - 1), (-huge, huge)],
     ]
     rows = [(number, *point) for number, shape in enumerate(shapes) for point in shape]
-    found = sorted(convex_hulls(spark.createDataFrame(rows, "shape int, x bigint, y bigint").repartition(3), "shape").collect())
+    points = spark.createDataFrame(rows, "shape int, x bigint, y bigint").repartition(3)
+    found = sorted(convex_hulls(points, "shape").collect())
     for number, shape in enumerate(shapes):
         corners = [row for row in found if row.shape == number]
         assert [row.vertex_no for row in corners] == list(range(1, len(corners) + 1))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -24,23 +23,19 @@ def target(spark, tmp_path):
     return FolderStore(spark, f"{tmp_path}/target")
 
 
-@pytest.fixture(autouse=True)
-def reporting(caplog):
-    caplog.set_level(logging.INFO, "blotter")
-
-
 def files_by_folder(path) -> dict[str, list[str]]:
     return {folder.name: sorted(file.name for file in folder.iterdir()) for folder in Path(path).glob("*=*")}
 
 
-def test_merging_a_feed_again_changes_no_value(spark, target, caplog):
+def test_merging_a_feed_again_changes_no_value(spark, target):
     reports = frame(spark, "reports", [report(1, description="kept words"), report(2), report(3)])
     feed = [change(2, 1, lat=None), change(1, 1, lat=5), change(3, 2, change_type="delete"), change(4, 4)]
     changes = frame(spark, "report_changes", [*feed, feed[0], change(5, 9, change_type="delete")])
 
-    merged = ingest.merge_changes(reports, changes, target).select("id", "latitude", "description", "action")
-    assert sorted(merged.collect()) == [(1, None, "kept words", "updated"), (3, 1, None, "kept"), (4, 1, None, "inserted")]
-    assert "'inserted': 1, 'updated': 1, 'deleted': 1" in caplog.text
+    merged, counts = ingest.merge_changes(reports, changes, target)
+    found = sorted(merged.select("id", "latitude", "description", "action").collect())
+    assert found == [(1, None, "kept words", "updated"), (3, 1, None, "kept"), (4, 1, None, "inserted")]
+    assert counts == {"inserted": 1, "updated": 1, "deleted": 1}
     stored = sorted(target.read("reports").collect())
     ingest.merge_changes(reports, changes, target)
     assert sorted(target.read("reports").collect()) == stored
@@ -48,7 +43,7 @@ def test_merging_a_feed_again_changes_no_value(spark, target, caplog):
 
 def test_csv_files_are_upserted_once_and_bad_lines_quarantined(spark, tmp_path, target):
     # The lines are made up for the test, one of them broken on purpose.
-    lines = ["1,5,5,,first,2024-02-01 00:00:00", "1,6,6,,second,2024-02-01 00:00:00", "2,7,7,,stale,", "3,,,,,", "x,,,,,"]
+    lines = [f"1,5,5,,first,{NOW + DAY}", f"1,6,6,,second,{NOW + DAY}", "2,7,7,,stale,", "3,,,,,", "x,,,,,"]
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "intake.csv").write_text("\n".join(lines))
     source = write_tables(tmp_path / "source", reports=[report(1, updated_at=NOW), report(2)])
@@ -69,39 +64,41 @@ def test_messages_are_appended_once_however_often_they_are_applied(spark, target
     for delivered in (first, [*first, message(3)]):
         ingest.append_messages(stored, frame(spark, "analysis_messages", delivered), target)
     assert Counter(row.message_id for row in target.read("report_analysis").collect()) == {None: 2, 1: 1, 3: 1}
-    assert target.read("message_quarantine").select("message_id", "payload", "reason").collect() == [(2, "{", "bad_json")]
+    assert target.read("message_quarantine").collect() == [(2, 1, NOW, "{", "bad_json")]
 
 
-def test_validation_puts_each_report_in_exactly_one_table(spark, target, caplog):
+def test_validation_puts_each_report_in_exactly_one_table(spark, target):
     reports = [report(1, 90, -180), report(2, 91, None, report_status=" COMPLETE"), report(3, 0, 0)]
-    assert validation.validate_reports(frame(spark, "reports", reports), target, NOW).count() == 4
+    broken, counts = validation.validate_reports(frame(spark, "reports", reports), target, NOW)
     assert [row.id for row in target.read("clean_reports").collect()] == [1]
     quarantined = dict(target.read("report_quarantine").select("id", "rules").collect())
     assert quarantined == {2: "half_location,out_of_range,status_spelling", 3: "zero_location"}
-    assert "'no_location': 0, 'half_location': 1" in caplog.text
+    assert Counter(counts) == Counter(row.rule for row in broken.collect()) and broken.count() == 4
 
 
-def test_cleaning_and_checking_report_what_they_found(spark, caplog):
+def test_cleaning_and_checking_report_what_they_found(spark):
     reports = frame(spark, "reports", [report(1, description="a"), report(2, description="a"), report(3, 0, 0)])
     analyses = frame(spark, "report_analysis", [analysis(1), analysis(1, "fraud", 5)])
-    assert validation.clean_incidents(reports, analyses, NOW).select("report_id", "category").collect() == [(1, "fraud")]
-    assert "'invalid_reports': 1, 'resubmitted_reports': 1, 'superseded_analyses': 1" in caplog.text
-    validation.validate_analyses(reports, analyses)
-    assert "'missing': 2, 'several': 1, 'repeated': 0, 'conflicting': 1" in caplog.text
+    cleaned, removed = validation.clean_incidents(reports, analyses, NOW)
+    assert cleaned.select("report_id", "category").collect() == [(1, "fraud")]
+    assert removed == {"invalid_reports": 1, "resubmitted_reports": 1, "superseded_analyses": 1}
+    problems = validation.validate_analyses(reports, analyses).figures
+    assert Counter(problems) == Counter(missing=2, several=1, conflicting=1)
 
 
 def test_store_upkeep_writes_only_the_dates_that_differ(spark, tmp_path, target):
     days = {1: RECENTLY, 2: RECENTLY + DAY, 3: RECENTLY + 2 * DAY, 4: NOW - 88 * DAY}
     reports = frame(spark, "reports", [report(id, created_at=day) for id, day in days.items()])
     analyses = frame(spark, "report_analysis", [analysis(id) for id in (1, 2, 2, 5)])
-    feed = [change(1, 1), change(2, 2, lat=9, created_at=days[2]), change(3, 3, change_type="delete"), change(4, 5, created_at=NOW)]
+    feed = [change(1, 1), change(2, 2, lat=9, created_at=days[2]), change(3, 3, change_type="delete")]
+    changes = frame(spark, "report_changes", [*feed, change(4, 5, created_at=NOW)])
     store = IncidentStore(spark, f"{tmp_path}/store")
     for _ in range(2):
         store.rebuild(reports, analyses, NOW)
     before = files_by_folder(store.table.path)
 
     def upkeep():
-        return [row.action for row in sorted(store.apply_changes(frame(spark, "report_changes", feed), analyses, NOW + WEEK).collect())]
+        return [row.action for row in sorted(store.apply_changes(changes, analyses, NOW + WEEK).collect())]
 
     assert upkeep() == ["dropped", "untouched", "rewritten", "dropped", "created"]
     after = files_by_folder(store.table.path)
@@ -135,9 +132,9 @@ def test_a_slot_backfill_replaces_only_the_runs_that_it_is_given(spark, tmp_path
 
 def test_merging_slots_writes_only_when_one_differs(spark, target):
     def merge(size):
-        changes = history.merge_slots(incidents(spark, *one_series(size).values()), target, NOW)
+        changes = history.merge_slots(incidents(spark, *one_series(size).values()), target, NOW).rows
         return changes.select("action", "escalated").first()
 
-    assert [merge(size) for size in (2, 3, 3, 0)] == [("insert", True), ("update", True), ("none", False), ("none", False)]
+    assert [merge(size) for size in (2, 3, 3, 0)] == [("insert", True), ("update", True), *[("none", False)] * 2]
     assert len(list(Path(target.path(TEMPORAL.table)).iterdir())) == 2
     assert target.read(TEMPORAL.table).select("incident_count", "risk_level").collect() == [(3, "high")]

@@ -25,7 +25,7 @@ def test_labels_are_learned_from_earlier_reports_only(spark, tmp_path, predict):
     analyses += [analysis(id, "misleading", 5) for id in range(200, 260)]
 
     inputs = frame(spark, "reports", reports), frame(spark, "report_analysis", analyses)
-    predicted = {row[0]: row[2] for row in predict(*inputs, NOW - 2 * WEEK, str(tmp_path)).collect()}
+    predicted = {row[0]: row[2] for row in predict(*inputs, NOW - 2 * WEEK, str(tmp_path)).rows.collect()}
     wanted = ["theft", ""] if predict is labels.predict_categories else pytest.approx([1, 5], abs=1)
     assert len(predicted) == 62 and [predicted[100], predicted[101]] == wanted
     assert len(list(tmp_path.glob("fitted-*/stages"))) == 1
@@ -36,7 +36,8 @@ def test_nothing_is_predicted_without_training_rows_and_one_row_is_enough(spark,
     reports = frame(spark, "reports", [report(1, description="a", created_at=LONG_AGO), report(2, description="?")])
 
     def predictions(*analyses):
-        return [row[2] for row in predict(reports, frame(spark, "report_analysis", analyses), RECENTLY, str(tmp_path)).collect()]
+        predicted = predict(reports, frame(spark, "report_analysis", analyses), RECENTLY, str(tmp_path))
+        return [row[2] for row in predicted.rows.collect()]
 
     assert predictions() == [None, None]
     assert predictions(analysis(1)) in (["theft"], [3])
@@ -46,13 +47,13 @@ def test_the_slot_forecast_follows_the_trend_and_ignores_its_own_week(spark):
     counts = {weeks: 40 - 2 * weeks for weeks in range(1, 13)} | {0: 500}
     reports = [report(weeks, created_at=RECENTLY - weeks * WEEK) for weeks in counts]
     rows = incidents(spark, reports, [analysis(weeks) for weeks, count in counts.items() for _ in range(count)])
-    busy = forecasts.forecast_slot_counts(rows, RECENTLY.replace(hour=0)).where("forecast > 0")
+    busy = forecasts.forecast_slot_counts(rows, RECENTLY.replace(hour=0)).rows.where("forecast > 0")
     assert busy.collect() == [("theft", RECENTLY, 500, pytest.approx(40))]
 
 
 def test_cell_risk_is_a_probability_even_with_nothing_to_learn_from(spark, tmp_path):
     reports = frame(spark, "reports", [report(1), report(2, created_at=NOW - timedelta(days=1))])
-    (cell,) = forecasts.forecast_cell_risk(reports, NOW - WEEK, str(tmp_path)).collect()
+    (cell,) = forecasts.forecast_cell_risk(reports, NOW - WEEK, str(tmp_path)).rows.collect()
     assert cell == (100, 200, 1, True, pytest.approx(1 / 12))
 
 
@@ -75,5 +76,6 @@ def test_an_incident_is_unusual_only_where_its_kind_is_rare(spark):
     present = [(10, "theft", RECENTLY), (20, "arson", RECENTLY), (10, "arson", RECENTLY), (10, "fraud", RECENTLY)]
     reports = [report(id, lat, created_at=time) for id, (lat, _, time) in enumerate(present + past)]
     analyses = [analysis(id, category) for id, (_, category, _) in enumerate(present + past)]
-    scores = [row.score for row in sorted(anomalies.unusual_incidents(incidents(spark, reports, analyses), NOW).collect())]
+    scored = anomalies.unusual_incidents(incidents(spark, reports, analyses), NOW)
+    scores = [row.score for row in sorted(scored.collect())]
     assert scores[0] == scores[1] < 1 < scores[2] < scores[3]

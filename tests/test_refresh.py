@@ -76,7 +76,8 @@ def test_the_command_line_needs_a_source(monkeypatch, capsys):
 def test_the_command_line_refreshes_chosen_jobs_into_the_source(spark, tmp_path, monkeypatch):
     store = FolderStore(spark, write_tables(tmp_path, **one_series(3)))
     monkeypatch.setenv(cli.SOURCE_VARIABLE, store.root)
-    assert cli.main(["refresh", "--run-time", "2024-01-31", "--hotspot-min-samples", "3", "--only", HOTSPOTS.table]) == 0
+    choice = ["--only", HOTSPOTS.table, "--hotspot-min-samples", "3"]
+    assert cli.main(["refresh", "--run-time", "2024-01-31", *choice]) == 0
     assert [table_state(store, job).row_count for job in JOBS] == [1, 0, 0]
 
 

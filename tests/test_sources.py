@@ -64,7 +64,7 @@ def test_a_snapshot_that_is_being_read_survives_its_replacement(spark, tmp_path,
     first = table.read()
     table.replace(first.selectExpr("name", "amount + 1 AS amount"))
     assert (first.collect(), table.read().collect()) == ([("a", 1)], [("a", 2)])
-    assert table.superseded() == [f"{tmp_path}/v00000000"]
+    assert table.superseded() == [str(folder) for folder in tmp_path.glob("v00000000-*")]
 
 
 def test_a_batch_is_appended_once_even_after_a_failed_attempt(spark, tmp_path, pairs):
@@ -75,6 +75,8 @@ def test_a_batch_is_appended_once_even_after_a_failed_attempt(spark, tmp_path, p
     for batch_id in (0, 0, 1):
         table.append(rows, batch_id)
     assert table.read().count() == 4
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        table.append(rows, 0)
 
 
 def test_a_keyed_table_merges_changes_across_whole_rewrites(spark, tmp_path, pairs):
@@ -86,7 +88,7 @@ def test_a_keyed_table_merges_changes_across_whole_rewrites(spark, tmp_path, pai
     table.upsert(pairs(("b", 4)), 3, removed=pairs(("d", 0)))
     assert dict(table.read().collect()) == {"a": None, "b": 4, "c": 2}
     assert dict(table.read(before=3).collect()) == {"a": None, "c": 2, "d": 3}
-    assert [Path(folder).name for folder in table.superseded()] == ["change00000001", "change00000000"]
+    assert [Path(folder).name[:14] for folder in table.superseded()] == ["change00000001", "change00000000"]
 
 
 def test_partitions_are_replaced_dropped_and_brought_back_one_by_one(spark, tmp_path, pairs):
@@ -112,7 +114,8 @@ def test_values_survive_the_database_and_text_is_compared_exactly(spark, databas
     assert database.read("reports").dtypes == reports.dtypes
     assert database.read("reports").orderBy("id").collect() == reports.orderBy("id").collect()
     assert database.read("reports").rdd.getNumPartitions() > 1
-    assert [row.report_id for row in within_lookback(completed_reports(database.read("reports")), 30, NOW).collect()] == [2**40]
+    recent = within_lookback(completed_reports(database.read("reports")), 30, NOW)
+    assert [row.report_id for row in recent.collect()] == [2**40]
 
 
 def test_the_database_generates_ids_and_keeps_its_table_definition(spark, database):
@@ -145,7 +148,8 @@ def test_a_task_that_inserts_twice_repeats_no_row(database, pairs, monkeypatch):
 def test_a_connection_string_becomes_jdbc_options():
     # The host and the credentials are made up for the test.
     options = connection_options("postgresql://ann:p%40ss@db.invalid:5432/incidents?sslmode=require")
-    assert options == {"url": "jdbc:postgresql://db.invalid:5432/incidents?sslmode=require", "user": "ann", "password": "p@ss"}
+    url = "jdbc:postgresql://db.invalid:5432/incidents?sslmode=require"
+    assert options == {"url": url, "user": "ann", "password": "p@ss"}
 
 
 def test_missing_locations_are_errors(spark, monkeypatch):
