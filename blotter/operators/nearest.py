@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ordering import sort_rows
-from blotter.operators.space import Extent, euclidean
+from blotter.operators.space import Extent, Space, euclidean
 from blotter.workspace import materialize, materialize_measured
 
 FANOUT = 16
 # A level is broadcast only up to this many fixed-width rows; larger ones are joined by shuffle.
 BROADCAST_ROWS = 200_000
-# Candidates this much beyond the bound are kept, so that a caller can break near ties in exact arithmetic.
+# Points this much beyond the bound are kept, so that a caller can break near ties in exact arithmetic.
 TIE_MARGIN = 1e-12
 
 _BOX = Extent.box("")
+_LIMIT = f"bound * {1 + TIE_MARGIN}D"
 _CURVE_BITS = 31
 
 
@@ -62,39 +63,22 @@ class PointTree:
         `probes` must be distinct on the axes. They may bring a `bound`, a squared distance known to be enough.
         The result has the axes, the struct `point` and `k_distance`. It is empty if all points together weigh less.
         """
-        plane, probe, per_probe = euclidean(self.axes, 1), Extent.point(), Window.partitionBy(*self.axes)
-        closest = _squared(plane.least_gaps(probe, _BOX))
-        enough = (
-            f"CASE WHEN first_weight >= {k} THEN {_squared(plane.gaps('', 'first_'))} "
-            f"WHEN run_weight >= {k} THEN {_squared(plane.greatest_gaps(probe, _BOX))} END"
-        )
-        limit = f"bound * {1 + TIE_MARGIN}D"
-        start = "bound" if "bound" in probes.columns else "NULL"
-        frontier = probes.selectExpr(*self.axes, f"coalesce({start}, double('inf')) AS bound", "0L AS parent")
-        frontier = frontier.repartition(*self.axes)
-        for length in reversed(_run_lengths(self.size)):
-            runs = self.runs.where(F.col("length") == length).selectExpr("*", f"run div {FANOUT} AS parent")
-            frontier = (
-                frontier.join(self._sized(runs, length), "parent")
-                .where(f"{closest} <= {limit}")
-                .withColumn("bound", F.min(F.expr(f"least(bound, {enough})")).over(per_probe))
-                .where(f"{closest} <= {limit}")
-                .selectExpr(*self.axes, "bound", "run AS parent")
-            )
+        per_probe = Window.partitionBy(*self.axes)
         reached = F.sum("point.weight").over(per_probe.orderBy("squared_distance")) >= k
         return (
-            frontier.join(self._sized(self._leaves(), 1), "parent")
-            .selectExpr(*self.axes, "point", "bound", f"{_squared(plane.gaps('', 'point.'))} AS squared_distance")
-            .where(f"squared_distance <= {limit}")
+            self._leaves_in_reach(probes, k)
+            .join(self._sized(self._leaves(), 1), "parent")
+            .withColumn("squared_distance", F.expr(_squared(self._plane.gaps("", "point."))))
+            .where(f"squared_distance <= {_LIMIT}")
             .withColumn("enough", F.when(reached, F.col("squared_distance")))
             .withColumn("bound", F.min("enough").over(per_probe))
-            .where(f"squared_distance <= {limit}")
+            .where(f"squared_distance <= {_LIMIT}")
             .selectExpr(*self.axes, "point", "sqrt(bound) AS k_distance")
         )
 
     def kth_distances(self, k: int) -> DataFrame:
         """Each point's position with `k_distance`, within which the points, itself included, weigh `k`."""
-        apart = _squared(euclidean(self.axes, 1).gaps("point.", "other."))
+        apart = _squared(self._plane.gaps("point.", "other."))
         # A point's companions on the curve give it a tight bound before the search begins.
         probes = (
             self._leaves()
@@ -105,6 +89,32 @@ class PointTree:
         )
         return self.nearest(probes, k).drop("point").distinct()
 
+    @property
+    def _plane(self) -> Space:
+        return euclidean(self.axes, 1)
+
+    def _leaves_in_reach(self, probes: DataFrame, k: int) -> DataFrame:
+        """Each probe position with its `bound`, once per lowest run, `parent`, that may hold a point within it."""
+        closest = _squared(self._plane.least_gaps(Extent.point(), _BOX))
+        enough = (
+            f"CASE WHEN first_weight >= {k} THEN {_squared(self._plane.gaps('', 'first_'))} "
+            f"WHEN run_weight >= {k} THEN {_squared(self._plane.greatest_gaps(Extent.point(), _BOX))} END"
+        )
+        known = "bound" if "bound" in probes.columns else "NULL"
+        frontier = probes.selectExpr(*self.axes, f"coalesce({known}, double('inf')) AS bound").repartition(*self.axes)
+        frontier, key = frontier.selectExpr("*", f"explode(sequence(0L, {FANOUT - 1})) AS run"), "run"
+        for length in reversed(_run_lengths(self.size)):
+            runs = self.runs.where(F.col("length") == length).selectExpr("*", f"run div {FANOUT} AS parent")
+            frontier = (
+                frontier.join(self._sized(runs, length), key)
+                .where(f"{closest} <= {_LIMIT}")
+                .withColumn("bound", F.min(F.expr(f"least(bound, {enough})")).over(Window.partitionBy(*self.axes)))
+                .where(f"{closest} <= {_LIMIT}")
+                .selectExpr(*self.axes, "bound", "run AS parent")
+            )
+            key = "parent"
+        return frontier
+
     def _leaves(self) -> DataFrame:
         point = F.struct("id", "weight", *self.axes).alias("point")
         return self.points.select(F.expr(f"slot div {FANOUT} AS parent"), point)

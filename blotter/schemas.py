@@ -115,7 +115,8 @@ def pick(schema: Schema, *names: str) -> Schema:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with these columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items()))
+    nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items())
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def require_columns(rows: DataFrame, table: str, *columns: str) -> DataFrame:
