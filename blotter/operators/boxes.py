@@ -85,7 +85,7 @@ class BoxTree:
     def pairs(self, probes: DataFrame) -> DataFrame:
         """One row per probe and neighbouring point, which is in the struct `point`."""
         meetings = self._descend(probes, self.by, unsettled=lambda crowded: crowded)
-        return _union(self._listed_neighbors(met.where("NOT box_crowded"), probes.columns) for met in meetings)
+        return _union(self._neighbors(met.where("NOT box_crowded"), probes.columns) for met in meetings)
 
     def weigh_neighbors(self, probes: DataFrame, keys: Sequence[str], band: str = "0", times: str = "1") -> DataFrame:
         """Per `keys` and `band`, the summed `neighbor_weight` of the probes, each of which counts `times`.
@@ -101,17 +101,13 @@ class BoxTree:
             return rows.groupBy(*keys, "band").agg(F.sum("neighbor_weight").alias("neighbor_weight"))
 
         def weighed(met: DataFrame) -> DataFrame:
+            judged = met.selectExpr(*probes.columns, "box_points", "box_weight", "box_crowded", f"{whole} AS _whole")
             # The first point of a whole box stands for all of it.
-            return (
-                met.selectExpr(*probes.columns, "box_points", "box_weight", "box_crowded", f"{whole} AS _whole")
-                .where("_whole OR NOT box_crowded")
-                .selectExpr("*", "explode(if(_whole, slice(box_points, 1, 1), box_points)) AS point")
-                .where(space.neighbors("", "point."))
-                .selectExpr(
-                    *keys,
-                    f"{band.format(*space.gaps('', 'point.'))} AS band",
-                    f"{times} * if(_whole, box_weight, point.weight) AS neighbor_weight",
-                )
+            among = "if(_whole, slice(box_points, 1, 1), box_points)"
+            return self._neighbors(judged.where("_whole OR NOT box_crowded"), ["*"], among).selectExpr(
+                *keys,
+                f"{band.format(*space.gaps('', 'point.'))} AS band",
+                f"{times} * if(_whole, box_weight, point.weight) AS neighbor_weight",
             )
 
         # Summing below the union keeps the pairs inside one generated loop, so that they never become rows.
@@ -125,24 +121,26 @@ class BoxTree:
         `counts_if` is SQL over the probe and `point` that a pair must meet as well.
         """
         answer, matching, found = [*keys, *self.labels], self.by, []
+        # Where points are crowded, two per box answer nearly everything. The box's parts answer the rest.
+        witnesses = "slice(box_points, 1, 2)"
 
         def unanswered(rows: DataFrame) -> DataFrame:
             found[-1] = materialize(found[-1])
             return rows.join(broadcast_if_small(found[-1]), answer, "left_anti")
 
         if len(self.levels) > 1:
-            # Where points are crowded, two per box answer nearly everything.
-            glance = self._meet(probes, self.by).selectExpr("*", "explode(slice(box_points, 1, 2)) AS point")
+            glance = self._meet(probes, self.by).selectExpr("*", f"explode({witnesses}) AS point")
             hit = F.expr(f"bool_or({self.space.neighbors('', 'point.')} AND ({counts_if})) AS _hit")
             glance = materialize(glance.groupBy(*probes.columns, *self.labels).agg(hit))
             found.append(glance.where("_hit").select(*answer))
             probes, matching = glance.where("NOT _hit").drop("_hit"), [*self.by, *self.labels]
         for met in self._descend(probes, matching, unsettled=unanswered):
-            found.append(self._listed_neighbors(met, ["*"]).where(counts_if).select(*answer).distinct())
+            neighbors = self._neighbors(met, ["*"], among=f"if(box_crowded, {witnesses}, box_points)")
+            found.append(neighbors.where(counts_if).select(*answer).distinct())
         return _union(found).distinct()
 
-    def _listed_neighbors(self, met: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return met.selectExpr(*columns, "explode(box_points) AS point").where(self.space.neighbors("", "point."))
+    def _neighbors(self, met: DataFrame, columns: Sequence[str], among: str = "box_points") -> DataFrame:
+        return met.selectExpr(*columns, f"explode({among}) AS point").where(self.space.neighbors("", "point."))
 
     def _descend(
         self, probes: DataFrame, matching: Sequence[str], unsettled: Callable[[DataFrame], DataFrame]

@@ -20,14 +20,15 @@ SALTS_PER_PARTITION = 4
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column | None:
     """A condition that holds for the hot keys of `rows`, or nothing if there are none.
 
-    It takes one pass over the key columns with a fixed-size sketch, and shuffles only the sketches. Each row
+    It takes one pass over the key columns and shuffles one fixed-size sketch per shuffle partition. Each row
     counts `cost` times.
     """
     limit = HOT_KEY_ROWS // cost
     if (size := known_size(rows)) and size.rows <= limit:
         return None
     heaviest = f"filter(approx_top_k(key_hash, {TRACKED_KEYS}, {TRACKED_KEYS}), key -> key.count > {limit}).item"
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).selectExpr(heaviest).first()[0]
+    hashed = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(_partitions(rows))
+    hashes = hashed.selectExpr(heaviest).first()[0]
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 

@@ -6,12 +6,15 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from blotter.workspace import ConfigurationError, materialize_counted
 
@@ -23,6 +26,7 @@ ROWS_PER_REQUEST = 10_000
 STAGING_ATTEMPTS = 3
 
 _POSTGRES_SCHEMES = ("postgresql://", "postgres://")
+_RANGE_TYPES = (IntegralType, TimestampNTZType, TimestampType)
 # Spark types whose name in standard SQL differs.
 _SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
 
@@ -69,20 +73,14 @@ class JdbcStore:
             return False
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows under lower-case column names, fetched by ranges of a whole-numbered first column.
+        """The table's rows under lower-case column names, fetched over several connections.
 
         Filters on times, numbers and nulls run in the database. Text is compared in Spark, because a database's
         collation may ignore case or trailing spaces.
         """
-        reader = self.spark.read.format("jdbc").options(
-            **self.options, dbtable=name, fetchsize=ROWS_PER_REQUEST, preferTimestampNTZ=True
-        )
-        rows = reader.load()
-        key = rows.schema[0]
-        if isinstance(key.dataType, IntegralType):
-            low, high = self._numbers(f"SELECT MIN({key.name}), MAX({key.name}) FROM {name}")
-            ranges = {"partitionColumn": key.name, "lowerBound": low, "upperBound": high}
-            rows = reader.options(**ranges, numPartitions=self.connections).load()
+        url, settings = self.options["url"], {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true"}
+        fetch = partial(self.spark.read.jdbc, url, name, properties={**self._credentials(), **settings})
+        rows = fetch(predicates=self._ranges(name, fetch().schema))
         return rows.select(*(_fetched(field).alias(field.name.lower()) for field in rows.schema))
 
     def ensure_table(self, name: str, schema: StructType, surrogate_key: str | None = None) -> None:
@@ -110,7 +108,7 @@ class JdbcStore:
             self.ensure_table(staging, rows.schema)
             try:
                 rows.write.format("jdbc").options(**options, dbtable=staging).mode("append").save()
-                if self._numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [str(expected)]:
                     yield staging
                     return
             finally:
@@ -123,11 +121,27 @@ class JdbcStore:
         sql_type = {**_SQL_TYPES, "string": text}.get(spark_type, spark_type.upper())
         return f"{field.name} {sql_type}" + (" GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY" if generated else "")
 
-    def _numbers(self, query: str) -> list[int]:
+    def _ranges(self, name: str, schema: StructType) -> list[str] | None:
+        """Conditions that cut the table into even ranges of its first whole-numbered or time column."""
+        key = next((field for field in schema if isinstance(field.dataType, _RANGE_TYPES)), None)
+        limits = self._first_row(f"SELECT MIN({key.name}), MAX({key.name}) FROM {name}") if key else [None]
+        if None in limits or self.connections == 1:
+            return None
+        is_number = isinstance(key.dataType, IntegralType)
+        low, high = (int(limit) if is_number else datetime.fromisoformat(limit) for limit in limits)
+        steps = (low + (high - low) * step // self.connections for step in range(1, self.connections))
+        cuts = [str(cut) if is_number else f"{{ts '{cut:%Y-%m-%d %H:%M:%S}'}}" for cut in steps]
+        between = (f"{key.name} >= {start} AND {key.name} < {end}" for start, end in pairwise(cuts))
+        return [f"{key.name} < {cuts[0]} OR {key.name} IS NULL", *between, f"{key.name} >= {cuts[-1]}"]
+
+    def _first_row(self, query: str) -> list[str | None]:
         with self._connection() as connection:
             row = connection.createStatement().executeQuery(query)
             row.next()
-            return [row.getLong(index + 1) for index in range(row.getMetaData().getColumnCount())]
+            return [row.getString(index + 1) for index in range(row.getMetaData().getColumnCount())]
+
+    def _credentials(self) -> dict[str, str]:
+        return {name: value for name, value in self.options.items() if name != "url"}
 
     def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -143,8 +157,8 @@ class JdbcStore:
     def _connection(self) -> closing:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
-        for name in self.options.keys() - {"url"}:
-            properties.setProperty(name, self.options[name])
+        for name, value in self._credentials().items():
+            properties.setProperty(name, value)
         return closing(jvm.java.sql.DriverManager.getConnection(self.options["url"], properties))
 
 
@@ -168,6 +182,6 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
             jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-def _fetched(field: StructField):
+def _fetched(field: StructField) -> Column:
     """The column; text passes through a function, which keeps filters on it out of the database."""
     return F.concat(field.name, F.lit("")) if isinstance(field.dataType, StringType) else F.col(field.name)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import clock, geo, rules
 from blotter.functions.exact import rounded_mean
+from blotter.schemas import conform_output
 from tests.limits import settings
 
 
@@ -48,6 +49,13 @@ def test_flag_and_score(spark):
     assert_cases(spark, "n bigint, span int, mean double", verdict, cases)
 
 
+def test_a_score_on_a_tie_is_read_as_its_shortest_decimal_and_rounded_away_from_zero(spark):
+    ties = [Decimal(thousandths).scaleb(-3) for thousandths in range(-9_985, 1_000, 10)]
+    scores = spark.createDataFrame([(float(tie),) for tie in ties], "score double")
+    stored = [row.score for row in conform_output(scores, {"score": "decimal(3,2)"}).collect()]
+    assert stored == [tie.quantize(Decimal("0.01"), ROUND_HALF_UP) for tie in ties]
+
+
 def test_cluster_keys(spark):
     cases = [("theft", 0, "theft_0"), ("", 12, "_12"), ("theft", -1, None)]
     assert_cases(spark, "category string, number int", rules.cluster_key("category", "number"), cases)

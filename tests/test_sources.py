@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -118,6 +118,14 @@ def test_values_survive_the_database_and_text_is_compared_exactly(spark, databas
     assert [row.report_id for row in recent.collect()] == [2**40]
 
 
+def test_a_table_with_text_keys_is_fetched_by_time_ranges(spark, database):
+    times = [None, *(NOW + timedelta(hours=hours, microseconds=1) for hours in range(40))]
+    rows = spark.createDataFrame([(f"r{id}", time) for id, time in enumerate(times)], "id string, sent timestamp_ntz")
+    database.replace("reports", rows)
+    assert sorted(database.read("reports").collect()) == sorted(rows.collect())
+    assert database.read("reports").selectExpr("spark_partition_id()").distinct().count() == database.connections
+
+
 def test_the_database_generates_ids_and_keeps_its_table_definition(spark, database):
     rows = spark.createDataFrame([(2, "b"), (1, "a")], "id int, name string")
     for _ in range(2):
