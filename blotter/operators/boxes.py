@@ -29,12 +29,11 @@ PROBE_COST = 20
 PROBE, BOX = Extent.point(), Extent.box()
 
 
-def pack_boxes(points: DataFrame, space: Space, keys: Sequence[str], at_least: int = 0) -> tuple[DataFrame, bool]:
-    """Group distinct `points`, which have the axes, `id` and `weight`, into one materialized box per value of `keys`.
+def pack_boxes(points: DataFrame, space: Space, keys: Sequence[str], at_least: int = 0) -> DataFrame:
+    """Group distinct `points`, which have the axes, `id` and `weight`, into one box per value of `keys`.
 
-    A box has a unique `box_id`, its corners, `box_weight`, its smallest id `box_first`, and in `box_points` the
-    points with the smallest ids, in order. There is room for `at_least` of them; if they are not all that there
-    are, the box is `box_crowded`. The second result says whether any box is.
+    A box has its corners, `box_weight`, its smallest id `box_first`, and in `box_points` the points with the
+    smallest ids, in order. There is room for `at_least` of them; if they are not all, the box is `box_crowded`.
     """
     capacity = max(BOX_CAPACITY, at_least)
     extents = points.groupBy(*keys).agg(
@@ -50,11 +49,8 @@ def pack_boxes(points: DataFrame, space: Space, keys: Sequence[str], at_least: i
         .groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list(struct(id, weight, {', '.join(space.names)}))) AS box_points"))
     )
-    boxes, found = materialize_measured(
-        extents.join(lists.hint("merge"), list(keys)).withColumn("box_id", F.monotonically_increasing_id()),
-        crowded=F.bool_or("box_crowded"),
-    )
-    return boxes, bool(found["crowded"])
+    # Both sides come partitioned by `keys`, so merging them needs no further shuffle.
+    return extents.join(lists.hint("merge"), list(keys))
 
 
 @dataclass(frozen=True)
@@ -76,9 +72,10 @@ class BoxTree:
         points, keys = space.with_cell(points), [*space.cell_keys, *groups]
         levels = []
         while True:
-            boxes, any_crowded = pack_boxes(points, space, keys)
+            boxes = pack_boxes(points, space, keys).withColumn("box_id", F.monotonically_increasing_id())
+            boxes, found = materialize_measured(boxes, crowded=F.count_if("box_crowded"))
             levels.append(boxes)
-            if not any_crowded:
+            if not found["crowded"]:
                 return cls(space, by, labels, levels)
             points, keys = _cut_crowded(points, boxes, keys, space, groups), ["_parent", "_part", *groups]
 

@@ -1,13 +1,13 @@
 """The graph that `dbscan` works on: which dense cells and loose points touch each other.
 
 Each cell lists a bounded number of its points, and the lists settle nearly every question. What they leave open
-about a crowded cell becomes a *request*, and is answered exactly from all the rows of that cell.
+about a crowded cell is answered exactly from all the rows of that cell. A costly question about two dense cells is
+put off until the components are known, because by then most such pairs are connected anyway.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from blotter.operators.skew import salted_join
 from blotter.operators.space import Extent, Space
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
+# Up to about this many comparisons, going through the lists of all dense cells is quicker than a second look.
+IMMEDIATE_COMPARISONS = 3_000_000
+
 _OWN, _ASKER = Extent.box("own_"), Extent.box("asker_")
 
 
@@ -36,22 +39,31 @@ class CellGraph:
         self.rows = rows.selectExpr(*by, *space.names, f"{key} AS id", f"bigint({weight or 1}) AS weight")
         points = space.with_cell(distinct_points(self.rows, space.names, by, weight="weight"))
         # With room for `min_samples` points in every list, only dense cells can be crowded.
-        self.cells, self.any_crowded = pack_boxes(points, space, self.cell, at_least=min_samples)
+        self.cells, found = materialize_measured(
+            pack_boxes(points, space, self.cell, at_least=min_samples),
+            crowded=F.count_if("box_crowded"),
+            listed=F.expr(f"coalesce(sum(if({self.is_dense}, size(box_points) - 1, 0)), 0)"),
+        )
+        self.any_crowded = found["crowded"] > 0
+        self.lists_put_off = found["listed"] * 3 ** len(space.axes) > IMMEDIATE_COMPARISONS
 
     def nodes(self) -> DataFrame:
         """One row per node, with its cell and, for a loose point, its position.
 
-        `weight` is that of its neighbours, exact up to `min_samples`. `near_cells` and `near_points` are the nodes
-        that it touches, itself included. A loose point lists them all; a dense cell only the later dense cells.
+        `weight` is that of its neighbours, exact up to `min_samples`. `near_cells` and `near_points` are nodes that
+        it touches, itself included. A loose point lists them all. A dense cell lists only later dense cells, and
+        leaves out those that `remaining_links` will find.
         """
-        contacts = [
-            self._listed_neighbors(self._loose_meetings(self.cells)),
-            self._links(self._dense_meetings(self.cells).where(f"id <= near AND {self._lists_touch()}")),
-        ]
-        if self.any_crowded:
-            contacts += self._answers(self._requests())
+        dense = self.cells.where(self.is_dense)
+        if self.lists_put_off:
+            dense = dense.withColumn("box_points", F.slice("box_points", 1, 1))
+        linked = self._firsts_touch() if self.lists_put_off else self._lists_touch()
+        # As a filter, `linked` would become part of the join and keep Spark from generating code for it.
+        link = (f"if({linked}, near, NULL) AS near", "true AS is_cell", "own_weight AS weight")
+        links = self._dense_meetings(dense, self.by).selectExpr(*self.cell, "id", *link)
         return (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contacts)
+            self.space.with_cell(self._loose_contacts())
+            .unionByName(links, allowMissingColumns=True)
             .groupBy(*self.cell, *self.space.names, "id")
             .agg(
                 F.expr("sum(weight) AS weight"),
@@ -60,6 +72,68 @@ class CellGraph:
             )
         )
 
+    def remaining_links(self, components: DataFrame, by: Sequence[str]) -> DataFrame | None:
+        """The edges that `nodes` left out, between the roots of `components`; nothing if there can be none.
+
+        `by` names the groups of `components`, which may be finer than those of the cells.
+        """
+        if not (self.lists_put_off or self.any_crowded):
+            return None
+        roots = broadcast_if_small(components).withColumnsRenamed({"node": "box_first", "root": "box_root"})
+        dense = self.cells.where(self.is_dense).join(roots, ["box_first", *self.by])
+        apart = self._dense_meetings(dense, by).where("own_root != box_root")
+        is_doubtful = "NOT linked AND (own_crowded OR box_crowded)"
+        judged, found = materialize_measured(
+            apart.selectExpr("*", f"{self._lists_touch()} AS linked").drop("own_points", "box_points"),
+            linked=F.count_if("linked"),
+            doubtful=F.count_if(F.expr(is_doubtful)),
+        )
+        edge = [*by, "own_root AS src", "box_root AS dst"]
+        links = judged.where("linked").selectExpr(*edge)
+        if found["doubtful"]:
+            links = links.union(self._touching(judged.where(is_doubtful), by).selectExpr(*edge))
+        return links.distinct() if found["linked"] or found["doubtful"] else None
+
+    def _loose_contacts(self) -> DataFrame:
+        """The neighbours of every loose point. Few loose points fit around a cell, so this is linear in its rows."""
+        space, probe = self.space, [*self.by, *self.space.names, "id"]
+        is_neighbor = space.neighbors("", "point.")
+        listed = (
+            self._loose_meetings(self.cells)
+            .selectExpr(*probe, "box_first", f"{self.is_dense} AS is_cell", "explode(box_points) AS point")
+            .where(is_neighbor)
+            .selectExpr(*probe, "if(is_cell, box_first, point.id) AS near", "is_cell", "point.weight")
+        )
+        if not self.any_crowded:
+            return listed
+
+        # A loose point that is core by a cell's list alone needs nothing more from that cell.
+        too_few = f"size(filter(box_points, point -> {is_neighbor})) < {self.min_samples}"
+        unsure = self._loose_meetings(broadcast_if_small(materialize(self.cells.where("box_crowded")))).where(too_few)
+        about = ("id AS asker", "box_first AS near", "element_at(box_points, -1).id AS last_listed")
+        requests, count = materialize_counted(unsure.selectExpr(*self.cell, *self._as_asker(PROBE), *about))
+        if not count:
+            return listed
+        position = (f"{_ASKER.low}{name}" for name in space.names)
+        unlisted = self._points_facing(requests).where("id > last_listed")
+        return listed.union(unlisted.selectExpr(*self.by, *position, "asker", "near", "true", "weight"))
+
+    def _touching(self, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The pairs of dense cells that hold two neighbours, judged by all their points."""
+        space, pair = self.space, [*by, "asker", "near", "own_root", "box_root"]
+        pairs = pairs.withColumnRenamed("id", "asker")
+        other_cell = (f"near{key} AS {key}" for key in space.cell_keys)
+        probes = self._points_facing(pairs.selectExpr(*pair, *space.cell_keys, *self._as_asker(BOX)))
+        targets = self._points_facing(pairs.selectExpr(*pair, *other_cell, *self._as_asker(_OWN)))
+        tree = BoxTree.build(materialize(targets), space, pair)
+        return tree.labels_in_reach(probes.select(*pair, *space.names), pair)
+
+    def _points_facing(self, requests: DataFrame) -> DataFrame:
+        """Each of `requests` once per point of its cell that may touch the asker's extent."""
+        space, may_touch = self.space, self.space.may_touch(PROBE, _ASKER)
+        facing = salted_join(space.with_cell(self.rows), materialize(requests), self.cell, condition=may_touch)
+        return distinct_points(facing, space.names, requests.drop(*space.cell_keys).columns, weight="weight")
+
     def _loose_meetings(self, cells: DataFrame) -> DataFrame:
         """Each loose point with each of `cells` that it may touch."""
         space = self.space
@@ -67,79 +141,22 @@ class CellGraph:
         met = space.with_tile(probes).join(space.copied_to_tiles(cells, BOX), [*space.tile_keys, *self.by])
         return met.where(space.may_touch(PROBE, BOX))
 
-    def _dense_meetings(self, cells: DataFrame) -> DataFrame:
-        """Each dense cell `id`, as `own_...`, with each dense one of `cells`, `near`, that it may touch."""
+    def _dense_meetings(self, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each of `cells`, as `id` and `own_...`, with itself and each later one, `near`, that it may touch."""
         space = self.space
-        as_own = {name: name.replace("box_", "own_", 1) for name in cells.columns if name not in self.cell}
+        as_own = {name: name.replace("box_", "own_", 1) for name in cells.columns if name not in by}
         as_near = {key: f"near{key}" for key in space.cell_keys}
-        own = self.cells.where(self.is_dense).withColumnsRenamed({**as_own, "box_first": "id"})
-        near = cells.where(self.is_dense).withColumnsRenamed({**as_near, "box_first": "near"})
-        copies = space.copied_to_tiles(near, BOX, for_cells=True)
-        met = space.with_tile(own, _OWN.low).join(copies, [*space.tile_keys, *self.by])
-        return met.where(space.may_touch(_OWN, BOX))
-
-    def _listed_neighbors(self, met: DataFrame) -> DataFrame:
-        probe = [*self.by, *self.space.names, "id"]
-        contacts = (
-            met.selectExpr(*probe, "box_first", f"{self.is_dense} AS is_cell", "explode(box_points) AS point")
-            .where(self.space.neighbors("", "point."))
-            .selectExpr(*probe, "if(is_cell, box_first, point.id) AS near", "is_cell", "point.weight")
-        )
-        return self.space.with_cell(contacts)
+        own = space.with_tile(cells.withColumnsRenamed({**as_own, "box_first": "id"}), _OWN.low)
+        near = space.copied_to_tiles(cells.withColumnsRenamed({**as_near, "box_first": "near"}), BOX, for_cells=True)
+        return own.join(near, [*space.tile_keys, *by]).where(f"id <= near AND {space.may_touch(_OWN, BOX)}")
+
+    def _firsts_touch(self) -> str:
+        return self.space.neighbors("own_points[0].", "box_points[0].")
 
     def _lists_touch(self) -> str:
         faces_other, touch = self.space.may_touch(Extent.point("a."), BOX), self.space.neighbors("a.", "b.")
-        return f"exists(own_points, a -> {faces_other} AND exists(box_points, b -> {touch}))"
-
-    def _links(self, pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr(*self.cell, "id", "near", "true AS is_cell", f"{self.min_samples}L AS weight")
-
-    def _requests(self) -> DataFrame:
-        """Cells to look into, each with the contact in question and the extent that their points must reach."""
-        space = self.space
-        here, there = space.cell_keys, [f"near{key}" for key in space.cell_keys]
-
-        def ask(rows: DataFrame, role: str, cell: Sequence[str], asker: Extent, after: str = "NULL") -> DataFrame:
-            return rows.selectExpr(
-                *self.by,
-                *(f"{source} AS {key}" for source, key in zip(cell, here)),
-                *(f"{corner}{name} AS {own}{name}" for corner, own in zip(asker, _ASKER) for name in space.names),
-                f"struct(id, near, {', '.join(here)}) AS contact",
-                f"'{role}' AS role",
-                f"{after} AS listed_up_to",
-            )
-
-        crowded = broadcast_if_small(materialize(self.cells.where("box_crowded")))
-        # A loose point that is core by the list alone needs nothing more from that cell.
-        too_few = f"size(filter(box_points, point -> {space.neighbors('', 'point.')})) < {self.min_samples}"
-        unsure = self._loose_meetings(crowded).where(too_few).withColumnRenamed("box_first", "near")
-        doubtful = self._dense_meetings(crowded).where(f"(id < near OR NOT own_crowded) AND NOT {self._lists_touch()}")
-        return (
-            ask(unsure, "count", here, PROBE, after="element_at(box_points, -1).id")
-            .union(ask(doubtful, "probe", here, BOX))
-            .union(ask(doubtful, "target", there, _OWN))
-        )
-
-    def _answers(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """The contacts that the lists missed. Few nodes fit around a cell, so this is linear in its rows."""
-        space = self.space
-        requests, count = materialize_counted(requests)
-        if not count:
-            return
-        facing = salted_join(space.with_cell(self.rows), requests, self.cell, condition=space.may_touch(PROBE, _ASKER))
-        request = [name for name in requests.columns if name not in space.cell_keys]
-        facing, found = materialize_measured(
-            distinct_points(facing, space.names, request, weight="weight"), roles=F.collect_set("role")
-        )
-
-        position = (f"{_ASKER.low}{name} AS {name}" for name in space.names)
-        unlisted = facing.where("role = 'count' AND id > listed_up_to")
-        yield space.with_cell(
-            unlisted.selectExpr(*self.by, *position, "contact.id", "contact.near", "true AS is_cell", "weight")
-        )
+        any_pair = f"exists(own_points, a -> {faces_other} AND exists(box_points, b -> {touch}))"
+        return f"({self._firsts_touch()} OR {any_pair})"
 
-        if {"probe", "target"} <= set(found["roles"]):
-            pair = [*self.by, "contact"]
-            targets = BoxTree.build(facing.where("role = 'target'"), space, pair)
-            linked = targets.labels_in_reach(facing.where("role = 'probe'").select(*pair, *space.names), pair)
-            yield self._links(linked.select(*self.by, "contact.*"))
+    def _as_asker(self, extent: Extent) -> Iterator[str]:
+        return (f"{own}{name} AS {asker}{name}" for own, asker in zip(extent, _ASKER) for name in self.space.names)

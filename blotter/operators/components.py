@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.skew import salted_join
 from blotter.workspace import materialize, materialize_counted
 
 # Tasks get the helpers below with their closure, so executors need not have this package installed.
@@ -60,11 +61,16 @@ def connected_components(
     raise NotConvergedError(f"Components were still merging after {max_passes} passes")
 
 
+def merge_components(components: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`components` after adding `links`, which are edges between their roots."""
+    return _expand(connected_components(links, by), [components], by)
+
+
 def _expand(roots: DataFrame, contractions: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """Hand the final roots back down to the nodes that each earlier pass contracted."""
     for contraction in reversed(contractions):
-        merged = roots.withColumnsRenamed({"root": "final"}).withColumnsRenamed({"node": "root"})
-        joined = contraction.join(merged, ["root", *by], "left")
+        merged = materialize(roots.selectExpr(*by, "node AS root", "root AS final"))
+        joined = salted_join(contraction, merged, ["root", *by], "left")
         roots = materialize(joined.select(*by, "node", F.coalesce("final", "root").alias("root")))
     return roots
 

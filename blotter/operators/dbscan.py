@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cell_graph import CellGraph
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, merge_components
 from blotter.operators.ordering import sort_rows
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Space
@@ -51,12 +51,14 @@ def dbscan(
     all, and each row comes back once per minimum, which is in the column `min_samples`.
     """
     rows, several = materialize(rows), isinstance(min_samples, Sequence)
-    nodes = CellGraph(rows, space, max(min_samples) if several else min_samples, by, key, weight).nodes()
+    graph = CellGraph(rows, space, max(min_samples) if several else min_samples, by, key, weight)
+    nodes = graph.nodes()
     if several:
         each_minimum = F.explode(F.lit(list(min_samples)))
         rows, nodes = rows.withColumn("min_samples", each_minimum), nodes.withColumn("min_samples", each_minimum)
         by, min_samples = [*by, "min_samples"], F.col("min_samples")
-    node_labels = _label_nodes(nodes.withColumn("_core", F.col("weight") >= min_samples), space, by, bool(label))
+    nodes, components = _connect_cores(graph, nodes.withColumn("_core", F.col("weight") >= min_samples), by)
+    node_labels = _label_nodes(nodes, _numbered(components, by) if label else components, space, by)
 
     # A dense cell's node has no position and stands for every row of the cell.
     is_own_node = " AND ".join(f"coalesce(_node_{name} = {name}, NOT isnan({name}))" for name in space.names)
@@ -75,15 +77,20 @@ def drop_noise(labelled: DataFrame) -> DataFrame:
     return labelled.where("root_id IS NOT NULL")
 
 
-def _label_nodes(nodes: DataFrame, space: Space, by: Sequence[str], numbered: bool) -> DataFrame:
-    """Each node that touches a cluster, by its cell and position, with the sorted `_clusters` that it touches."""
+def _connect_cores(graph: CellGraph, nodes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The nodes that can be in a cluster, and the components of the cores among them. Both are materialized."""
     connected = nodes.where("_core OR size(near_cells) + size(near_points) > 1").drop("weight")
     edges = F.expr("coalesce(sum(if(_core, size(near_cells) + size(near_points) div 2 + 1, 0)), 0)")
     nodes, measured = materialize_measured(connected, edges=edges)
-    components = connected_components(_core_edges(nodes, space, by), by, most_edges=measured["edges"])
-    cluster = "struct(root, number)" if numbered else "struct(root)"
-    clusters = broadcast_if_small(_numbered(components, by) if numbered else components)
+    components = connected_components(_core_edges(nodes, graph.space, by), by, most_edges=measured["edges"])
+    links = graph.remaining_links(components, by)
+    return nodes, components if links is None else merge_components(components, links, by)
+
 
+def _label_nodes(nodes: DataFrame, clusters: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
+    """Each node that touches a cluster, by its cell and position, with the sorted `_clusters` that it touches."""
+    cluster = "struct(root, number)" if "number" in clusters.columns else "struct(root)"
+    clusters = broadcast_if_small(clusters)
     position = {name: f"_node_{name}" for name in space.names}
     nodes, own = nodes.withColumnsRenamed(position), [*space.cell_keys, *by, *position.values(), "_core"]
     cores = nodes.where("_core").selectExpr(*own, "id AS node").join(clusters, ["node", *by])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dbscan import dbscan
 from blotter.operators.skew import salted_join
-from blotter.operators.space import GRID_MARGIN, Space, double
+from blotter.operators.space import Space
 from blotter.workspace import broadcast_if_small, materialize
 
 
@@ -50,9 +50,7 @@ def _stale(labelled: DataFrame, changes: DataFrame, space: Space, key: str) -> D
     """The keys in the region around `changes`, each with the `stale_roots` among the clusters that it touches."""
     # Blocks are two radii wide, so those around a change cover everything within two radii of it.
     blocks = {
-        f"_block_{axis.name}": F.expr(f"floor({axis.name} / ({axis.reach} * {double(2 + GRID_MARGIN)}))")
-        for axis in space.axes
-        if axis.reach
+        f"_block_{axis.name}": F.expr(f"floor({axis.name} / (2 * {axis.padded_reach}))") for axis in space.tiled_axes
     }
     stirred = changes.withColumns(blocks).select(*blocks)
     for block in blocks:

@@ -139,4 +139,4 @@ def _with_z_order(points: DataFrame, axes: Sequence[str], low: float, span: floa
 
 
 def _squared(gaps: Sequence[str]) -> str:
-    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    return f"({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 # Cells are narrower, and tiles reach further, by this share. It dwarfs the error of dividing by a cell width.
 GRID_MARGIN = 1e-6
 # The width of a tile in reaches. Wider tiles copy fewer boxes across their edges but compare more pairs.
-TILE_REACHES = 4
+TILE_REACHES = 3
 
 
 class Extent(NamedTuple):
@@ -45,9 +45,16 @@ class Axis:
     cell_width: str
     """Any two points that share a cell on every axis must be neighbours."""
     reach: str | None = None
-    """The largest gap between neighbours. Axes with a reach make up the join key; one with few cells needs none."""
+    """The largest gap between neighbours, if there is one."""
+    narrow: bool = False
+    """The axis spans so few reaches that it is not worth joining on."""
     period: int | None = None
-    """The length of a whole-numbered axis that wraps. Its cells must be 1 wide."""
+    """The length of a whole-numbered axis that wraps. It must be narrow, with cells 1 wide."""
+
+    @property
+    def padded_reach(self) -> str:
+        """SQL for a gap that no two neighbours exceed, whatever the rounding."""
+        return f"(({self.reach}) * {double(1 + GRID_MARGIN)})"
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,12 @@ class Space:
     @property
     def tile_keys(self) -> list[str]:
         """The columns that `with_tile` and `copied_to_tiles` add."""
-        return [f"_tile_{axis.name}" for axis in self.axes if axis.reach]
+        return [f"_tile_{axis.name}" for axis in self.tiled_axes]
+
+    @property
+    def tiled_axes(self) -> list[Axis]:
+        """The axes that make up the key of a distance join."""
+        return [axis for axis in self.axes if axis.reach and not axis.narrow]
 
     def gaps(self, first: str, second: str) -> list[str]:
         """SQL for the gap on each axis between two points, given by their column prefixes."""
@@ -78,7 +90,7 @@ class Space:
 
     def least_gaps(self, a: Extent, b: Extent) -> list[str]:
         """SQL for the smallest gap on each axis between a point of `a` and one of `b`."""
-        return self._wrapped(f"greatest({b.low}{n} - {a.high}{n}, {a.low}{n} - {b.high}{n}, 0)" for n in self.names)
+        return self._wrapped(f"greatest({', '.join(_separations(a, b, name))}, 0)" for name in self.names)
 
     def greatest_gaps(self, a: Extent, b: Extent) -> list[str]:
         """SQL for the largest gap on each axis between a point of `a` and one of `b`."""
@@ -90,7 +102,12 @@ class Space:
 
     def may_touch(self, a: Extent, b: Extent) -> str:
         """SQL that is false only if no point of `a` can be a neighbour of one of `b`."""
-        return f"({self.rule.format(*self.least_gaps(a, b))})"
+        gaps, overlaps = self.least_gaps(a, b), []
+        # Most candidates of a join fail one of these cheap comparisons, which spares them the whole rule.
+        for axis, gap in reversed(list(zip(self.axes, gaps))):
+            sides = [gap] if axis.period else _separations(a, b, axis.name)
+            overlaps += [f"{side} <= {axis.padded_reach}" for side in sides if axis.reach]
+        return f"({' AND '.join([*overlaps, self.rule.format(*gaps)])})"
 
     def with_cell(self, points: DataFrame) -> DataFrame:
         """Add the grid cell of each point."""
@@ -99,7 +116,7 @@ class Space:
 
     def with_tile(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the one tile that holds the point with this column prefix."""
-        tiles = (f"{_tile(axis, prefix + axis.name)} AS _tile_{axis.name}" for axis in self.axes if axis.reach)
+        tiles = (f"{_tile(axis, prefix + axis.name)} AS _tile_{axis.name}" for axis in self.tiled_axes)
         return rows.selectExpr("*", *tiles)
 
     def copied_to_tiles(self, boxes: DataFrame, extent: Extent, *, for_cells: bool = False) -> DataFrame:
@@ -107,13 +124,11 @@ class Space:
 
         With `for_cells`, to every tile that may hold the lower corner of a cell with such a point.
         """
-        for axis in self.axes:
-            if axis.reach:
-                reach = f"({axis.reach}) * {double(1 + GRID_MARGIN)}"
-                below = f"({reach} + {axis.cell_width})" if for_cells else reach
-                first = _tile(axis, f"{extent.low}{axis.name} - {below}")
-                last = _tile(axis, f"{extent.high}{axis.name} + {reach}")
-                boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis.name}")
+        for axis in self.tiled_axes:
+            below = f"({axis.padded_reach} + {axis.cell_width})" if for_cells else axis.padded_reach
+            first = _tile(axis, f"{extent.low}{axis.name} - {below}")
+            last = _tile(axis, f"{extent.high}{axis.name} + {axis.padded_reach}")
+            boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis.name}")
         return boxes
 
     def _wrapped(self, gaps: Iterable[str]) -> list[str]:
@@ -134,10 +149,15 @@ def euclidean(columns: Sequence[str], radius: float | str, *, narrow: Sequence[s
         raise ValueError(f"The radius must be positive and finite, not {radius}")
     reach = double(radius)
     cell_width = f"{reach} * {double((1 - GRID_MARGIN) / math.sqrt(len(columns)))}"
-    axes = tuple(Axis(name, cell_width, None if name in narrow else reach) for name in columns)
-    squares = " + ".join(f"{{{index}}} * {{{index}}}" for index in range(len(columns)))
+    axes = tuple(Axis(name, cell_width, reach, narrow=name in narrow) for name in columns)
+    squares = " + ".join(f"pow({{{index}}}, 2)" for index in range(len(columns)))
     return Space(axes, f"{squares} <= {reach} * {reach}")
 
 
+def _separations(a: Extent, b: Extent, name: str) -> list[str]:
+    """How far each box begins beyond the end of the other. At most one of the two is positive."""
+    return [f"{b.low}{name} - {a.high}{name}", f"{a.low}{name} - {b.high}{name}"]
+
+
 def _tile(axis: Axis, position: str) -> str:
     return f"floor(({position}) / ({TILE_REACHES} * ({axis.reach})))"

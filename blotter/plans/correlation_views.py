@@ -59,15 +59,13 @@ def correlation_members(recent: DataFrame, settings: CorrelationSettings = DEFAU
 def cyclic_neighborhood(settings: CorrelationSettings = DEFAULTS) -> Space:
     """The correlation distance with weekday and hour gaps taken the shorter way around."""
     place = euclidean(PLACE, settings.eps / settings.space_weight).axes
-    clocks = (Axis("day_of_week", "1", period=DAYS_PER_WEEK), Axis("hour_of_day", "1", period=HOURS_PER_DAY))
-    space, time, eps = map(double, (settings.space_weight, settings.time_weight, settings.eps))
-    terms = (
-        f"{{0}} * {space}",
-        f"{{1}} * {space}",
-        f"{{2}} / {DAYS_PER_WEEK} * {time}",
-        f"{{3}} / {HOURS_PER_DAY} * {time}",
+    clocks = tuple(
+        Axis(name, "1", reach=double(settings.eps / settings.time_weight * period), narrow=True, period=period)
+        for name, period in zip(WEEKLY_SLOT, (DAYS_PER_WEEK, HOURS_PER_DAY))
     )
-    squares = " + ".join(f"({term}) * ({term})" for term in terms)
+    space, time, eps = map(double, (settings.space_weight, settings.time_weight, settings.eps))
+    weighted = (f"/ {axis.period} * {time}" if axis.period else f"* {space}" for axis in place + clocks)
+    squares = " + ".join(f"pow({{{index}}} {weighting}, 2)" for index, weighting in enumerate(weighted))
     return Space(place + clocks, f"{squares} <= {eps} * {eps}")
 
 

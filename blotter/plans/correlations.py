@@ -52,7 +52,7 @@ class CorrelationSettings:
     @property
     def neighborhood(self) -> Space:
         """Distance between `spacetime_features`. Neither the week nor the day wraps."""
-        return euclidean(FEATURES, self.eps, narrow=("f_day", "f_hour"))
+        return euclidean(FEATURES, self.eps, narrow=["f_day"])
 
 
 DEFAULTS = CorrelationSettings()

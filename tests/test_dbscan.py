@@ -82,6 +82,15 @@ def test_matches_brute_force(spark, at_any_size, dimensions, min_samples):
     assert labels(found) == expected(positions, min_samples, weights)
 
 
+def test_several_minimums_and_groups_share_one_search_at_any_size(spark, as_if_large):
+    positions = awkward_points(seed=8, size=90)
+    points = point_frame(spark, positions, half=np.arange(len(positions)) % 2)
+    found = materialize(dbscan(points, PLANE, [2, 6], ["half"]))
+    for half, minimum in product([0, 1], [2, 6]):
+        wanted = expected(positions[half::2], minimum, ids=range(half, len(positions), 2))
+        assert labels(found.where(f"half = {half} AND min_samples = {minimum}")) == wanted
+
+
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.tuples(*[st.integers(-8, 8)] * 2), min_size=8, max_size=40), min_size=12, max_size=12))
 def test_groups_and_minimums_match_brute_force_one_by_one(spark, groups):
