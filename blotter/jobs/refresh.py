@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import correlations, hotspots, temporal
 from blotter.plans.incidents import enrich_reports, within_lookback
-from blotter.schemas import CRIME_CORRELATIONS, HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, Schema, empty_frame
+from blotter.schemas import CRIME_CORRELATIONS, HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, Schema, local_frame
 from blotter.sources.jdbc import JdbcStore
 from blotter.sources.stores import Store, publish_if_nonempty
 from blotter.workspace import materialize, materialize_measured
@@ -105,7 +105,8 @@ def read_incidents(source: Store) -> DataFrame:
 def run_job(job: Job, incidents: DataFrame, target: Store, run_time: datetime) -> JobReport:
     """Compute one table and publish it, unless it has no rows."""
     tallies, loaded = materialize_measured(job.load(incidents, run_time), incidents=_incident_total())
-    rows, saved = materialize_measured(job.analyze(tallies, run_time), count=F.count("*"), incidents=_incident_total())
+    rows = job.analyze(tallies, run_time) if loaded["incidents"] else local_frame(target.spark, job.schema)
+    rows, saved = materialize_measured(rows, count=F.count("*"), incidents=_incident_total())
     publish_if_nonempty(rows, target, job.table, surrogate_key="id")
     log.info("%s: loaded %d incidents, saved %d rows", job.table, loaded["incidents"], saved["count"])
     return JobReport(job.table, loaded["incidents"], saved["count"], saved["incidents"])
@@ -142,7 +143,7 @@ def refresh_database(spark: SparkSession, run_time: datetime, jobs: Sequence[Job
 
 def published(target: Store, job: Job) -> DataFrame:
     """The rows of a job's table; none if it has never had a result."""
-    return target.read(job.table) if target.exists(job.table) else empty_frame(target.spark, job.schema)
+    return target.read(job.table) if target.exists(job.table) else local_frame(target.spark, job.schema)
 
 
 def table_state(target: Store, job: Job) -> TableState:

@@ -16,11 +16,14 @@ from blotter.operators.proximity import distinct_points
 from blotter.operators.space import double
 from blotter.plans.hotspots import hotspot_input
 from blotter.plans.incidents import PLACE, completed_reports
+from blotter.schemas import Schema, ddl, local_frame
 from blotter.sources.stores import Store
 from blotter.workspace import materialize_counted
 
 Center = tuple[float, float]
 
+ZONE_CENTERS: Schema = {"zone_id": "int", "center_lat": "double", "center_lng": "double"}
+
 # The zones are settled once moving every centre to its mean would gain less than this share.
 SETTLED_GAIN = 0.005
 MAX_PASSES = 100
@@ -30,11 +33,10 @@ def response_zones(reports: DataFrame, as_of: datetime, target: Store, zones: in
     """Fit the zones, save their centres as `zone_centers`, and return each report's zone."""
     recent = hotspot_input(completed_reports(reports), as_of).where(on_globe())
     centers = fit_centers(distinct_points(recent, PLACE, key="report_id"), zones, seed)
-    listed = [(zone, *center) for zone, center in enumerate(centers)]
-    saved = reports.sparkSession.createDataFrame(listed, "zone_id int, center_lat double, center_lng double")
-    target.replace("zone_centers", saved.coalesce(1))
-    zoned = recent.select("report_id", _nearest(centers or [(0.0, 0.0)]).alias("zone"))
-    return zoned.select("report_id", "zone.zone_id", "zone.center_lat", "zone.center_lng")
+    numbered = ((zone, *center) for zone, center in enumerate(centers))
+    target.replace("zone_centers", local_frame(reports.sparkSession, ZONE_CENTERS, numbered).coalesce(1))
+    zone = _nearest(centers) if centers else F.lit(None).cast(f"struct<{ddl(ZONE_CENTERS)}>")
+    return recent.withColumn("zone", zone).select("report_id", *(f"zone.{name}" for name in ZONE_CENTERS))
 
 
 def fit_centers(locations: DataFrame, zones: int, seed: int = 0) -> list[Center]:

@@ -80,7 +80,8 @@ def drop_noise(labelled: DataFrame) -> DataFrame:
 def _connect_cores(graph: CellGraph, nodes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The nodes that can be in a cluster, and the components of the cores among them. Both are materialized."""
     connected = nodes.where("_core OR size(near_cells) + size(near_points) > 1").drop("weight")
-    edges = F.expr("coalesce(sum(if(_core, size(near_cells) + size(near_points) div 2 + 1, 0)), 0)")
+    # Edges between points are listed at both ends. Every node counts, since every node has to be read.
+    edges = F.expr("coalesce(sum(1 + if(_core, size(near_cells) + size(near_points) div 2, 0)), 0)")
     nodes, measured = materialize_measured(connected, edges=edges)
     components = connected_components(_core_edges(nodes, graph.space, by), by, most_edges=measured["edges"])
     links = graph.remaining_links(components, by)

@@ -87,11 +87,9 @@ def eligible_categories(sites: DataFrame, settings: CorrelationSettings = DEFAUL
     return require_min_group(enough_in_all, settings.min_category_incidents).select("category")
 
 
-def label_clusters(
-    sites: DataFrame, space: Space, settings: CorrelationSettings = DEFAULTS, label: str | None = None
-) -> DataFrame:
+def label_clusters(sites: DataFrame, space: Space, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
     """Cluster all categories side by side in one job. See `dbscan` for the columns that this adds."""
-    return dbscan(sites, space, settings.min_samples, ["category"], label=label, **AS_POINTS)
+    return dbscan(sites, space, settings.min_samples, ["category"], label=None, **AS_POINTS)
 
 
 def modal_value(name: str, values: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from blotter.plans.hotspots import (
     number_hotspots,
 )
 from blotter.plans.incidents import AS_POINTS, PLACE, enrich_reports, held_to_scale, mean_severity, tally
-from blotter.schemas import conform_output, pick
+from blotter.schemas import conform_output, local_frame, pick
 from blotter.workspace import materialize
 
 # From about 200 metres to about 15 kilometres, each radius 1.6 times the last.
@@ -40,10 +41,10 @@ def parameter_sweep(
     recent: DataFrame, radii_millidegrees: Sequence[int] = (5, 10, 20), minimums: Sequence[int] = (3, 5, 10)
 ) -> DataFrame:
     """How many hotspots, cores, borders and noise each pair of settings gives, from one neighbour search per radius."""
-    setting = ["eps_millidegrees", "min_samples"]
-    each_radius, each_minimum = (F.explode(F.lit(list(values))) for values in (radii_millidegrees, minimums))
-    trials = tally(recent, *PLACE).select("report_id", *PLACE, "incident_count", each_radius.alias(setting[0]))
-    labelled = label_hotspots(trials, "eps_millidegrees / 1000D", minimums, setting[:1], label=None)
+    setting = {"eps_millidegrees": "int", "min_samples": "int"}
+    each_radius = F.explode(F.lit(list(radii_millidegrees))).alias("eps_millidegrees")
+    trials = tally(recent, *PLACE).select("report_id", *PLACE, "incident_count", each_radius)
+    labelled = label_hotspots(trials, "eps_millidegrees / 1000D", minimums, ["eps_millidegrees"], label=None)
     clusters = labelled.groupBy(*setting, "root_id").agg(
         F.expr("sum(incident_count) AS members"), F.expr("sum(if(is_core, incident_count, 0)) AS cores")
     )
@@ -54,8 +55,8 @@ def parameter_sweep(
         F.expr("sum(members) FILTER (WHERE root_id IS NULL) AS noise_incidents"),
         F.expr("max(members) FILTER (WHERE root_id IS NOT NULL) AS largest_hotspot"),
     )
-    settings = recent.sparkSession.range(1).select(each_radius.alias(setting[0])).withColumn(setting[1], each_minimum)
-    return settings.join(outcomes, setting, "left").fillna(0)
+    settings = local_frame(recent.sparkSession, setting, product(radii_millidegrees, minimums))
+    return settings.join(outcomes, list(setting), "left").fillna(0)
 
 
 def category_hotspots(recent: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:

@@ -22,7 +22,7 @@ from blotter.plans.incidents import (
     within_lookback,
 )
 from blotter.plans.temporal import LOOKBACK_DAYS, RATED_SLOT, SLOT_KEY, rate_slots, weekly_slot_stats
-from blotter.schemas import Schema, conform_output, empty_frame
+from blotter.schemas import Schema, conform_output, local_frame
 
 HISTORY: Schema = {"run_id": "bigint", **RATED_SLOT}
 
@@ -84,7 +84,7 @@ def slot_snapshots(incidents: DataFrame, runs: DataFrame, days: int = LOOKBACK_D
     """
     first, last = runs.agg(F.min("started_at"), F.max("started_at")).first()
     if first is None:
-        return empty_frame(runs.sparkSession, HISTORY)
+        return local_frame(runs.sparkSession, HISTORY)
     spans = runs.select("run_id", "started_at", (F.col("started_at") - duration(timedelta(days=days))).alias("since"))
     cuts = spans.selectExpr("explode(array(since, started_at)) AS cut")
     cuts_by_day = cuts.groupBy(F.to_date("cut").alias("day")).agg(F.collect_set("cut").alias("cuts"))

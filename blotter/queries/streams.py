@@ -20,6 +20,7 @@ from blotter.streaming.cells import CellBursts, CellWindows
 from blotter.streaming.hotspots import HotspotAlerts, HotspotUpkeep
 from blotter.streaming.ingest import AnalysisIngest, ReportAnalysisJoin, ReportUpsert
 from blotter.streaming.refresh import StreamingRefresh, StreamingSlots
+from blotter.streaming.runner import StreamingJob, state_sized_for
 
 FEED_SCHEMAS = {
     "reports": pick(REPORTS, "id", *REPORT_VALUES),
@@ -35,29 +36,28 @@ def refresh_from_stream(
     """Refresh the three result tables after each batch of arriving reports, and list the final rows."""
     store = target_folder(spark, target)
     job = StreamingRefresh(open_store(spark, source), store, store.path("streaming_refresh"), lambda: run_time)
-    job.start(_feed(spark, source, "reports", job.folder)).awaitTermination()
+    _replay_into(job, spark, source, "reports")
     return published_verdicts(store)
 
 
 def stream_analysis_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each good JSON analysis message once and quarantine the rest; list every message's outcome."""
     job = AnalysisIngest(spark, target_folder(spark, target).path("analysis_ingest"))
-    job.start(_feed(spark, source, "analysis_messages", job.folder)).awaitTermination()
+    _replay_into(job, spark, source, "analysis_messages")
     return job.result()
 
 
 def stream_report_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The current state of each report in a change feed that repeats and reorders its changes."""
     job = ReportUpsert(spark, target_folder(spark, target).path("report_upsert"))
-    job.start(_feed(spark, source, "report_changes", job.folder)).awaitTermination()
+    _replay_into(job, spark, source, "report_changes")
     return job.result()
 
 
 def stream_report_analysis_join(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each new report with the analysis messages that came within six hours, or with none."""
     job = ReportAnalysisJoin(spark, target_folder(spark, target).path("report_analysis_join"))
-    changes, messages = (_feed(spark, source, table, job.folder) for table in ("report_changes", "analysis_messages"))
-    job.start(changes, messages).awaitTermination()
+    _replay_into(job, spark, source, "report_changes", "analysis_messages")
     return job.settle()
 
 
@@ -67,7 +67,7 @@ def stream_temporal_patterns(
     """The rated weekly slots, kept current by adding each batch of analyses to them."""
     folder = target_folder(spark, target).path("streaming_slots")
     job = StreamingSlots(read_source(spark, source, "reports"), folder, run_time)
-    job.start(_feed(spark, source, "report_analysis", folder)).awaitTermination()
+    _replay_into(job, spark, source, "report_analysis")
     return job.result()
 
 
@@ -77,7 +77,7 @@ def stream_hotspot_upkeep(
     """The hotspots, kept current under a feed of inserted, moved and deleted reports."""
     folder = target_folder(spark, target).path("hotspot_upkeep")
     job = HotspotUpkeep(*read_tables(spark, source, "reports", "report_analysis"), folder, run_time)
-    job.start(_feed(spark, source, "report_changes", folder)).awaitTermination()
+    _replay_into(job, spark, source, "report_changes")
     return job.result()
 
 
@@ -86,23 +86,27 @@ def stream_hotspot_alerts(
 ) -> DataFrame:
     """One alert for each change that puts a completed report inside a known hotspot."""
     job = HotspotAlerts(hotspot_incidents(spark, source, run_time), target_folder(spark, target).path("alerting"))
-    job.start(_feed(spark, source, "report_changes", job.folder)).awaitTermination()
+    _replay_into(job, spark, source, "report_changes")
     return job.result()
 
 
 def stream_cell_windows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The small areas with five or more reports in a 24-hour window that moves every six hours."""
     job = CellWindows(spark, target_folder(spark, target).path("busy_cells"))
-    job.start(_feed(spark, source, "reports", job.folder)).awaitTermination()
+    _replay_into(job, spark, source, "reports")
     return job.result()
 
 
 def stream_cell_bursts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bursts of three or more reports from one small area, which usually mean one ongoing event."""
     job = CellBursts(spark, target_folder(spark, target).path("cell_bursts"))
-    job.start(_feed(spark, source, "reports", job.folder)).awaitTermination()
+    _replay_into(job, spark, source, "reports")
     return job.result()
 
 
-def _feed(spark: SparkSession, source: str, table: str, folder: str) -> DataFrame:
-    return replay(read_source(spark, source, table), f"{folder}/replayed_{table}", FEED_SCHEMAS[table])
+def _replay_into(job: StreamingJob, spark: SparkSession, source: str, *names: str) -> None:
+    tables = read_tables(spark, source, *names)
+    feeds = [replay(table, f"{job.folder}/replayed_{name}", FEED_SCHEMAS[name]) for name, table in zip(names, tables)]
+    with state_sized_for(spark, max(table.count() for table in tables)):
+        query = job.start(*feeds)
+    query.awaitTermination()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 Schema = Mapping[str, str]
 
@@ -113,10 +115,11 @@ def pick(schema: Schema, *names: str) -> Schema:
     return {name: schema[name] for name in names}
 
 
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A table with these columns and no rows."""
-    nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in schema.items())
-    return spark.range(1).select(*nulls).limit(0)
+def local_frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few `rows`, or none, as a table. Going through Arrow spares it the Python tasks that a list would need."""
+    columns = T.StructType.fromDDL(ddl(schema))
+    named = [dict(zip(schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
 def require_columns(rows: DataFrame, table: str, *columns: str) -> DataFrame:

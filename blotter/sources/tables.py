@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.schemas import Schema, conform_output, ddl, empty_frame
+from blotter.schemas import Schema, conform_output, ddl, local_frame
 from blotter.sources.files import list_folder, path_exists
 
 
@@ -178,7 +178,7 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         """All rows. Filters on the partition column decide which folders are opened."""
         if not self._folders():
-            return empty_frame(self.spark, self.schema)
+            return local_frame(self.spark, self.schema)
         rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
         return rows.where(~F.col(self.column).cast("string").isin(sorted(self._dropped())))
 
@@ -193,7 +193,7 @@ class PartitionedTable:
         before = self._dropped()
         dropped = (before | set(partitions)).difference(seen.get["values"]).intersection(self._folders())
         if dropped != before:
-            self._drop_list.replace(self.spark.createDataFrame(sorted(dropped), "string").coalesce(1))
+            self._drop_list.replace(local_frame(self.spark, {"value": "string"}, zip(sorted(dropped))).coalesce(1))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold exactly `rows`."""

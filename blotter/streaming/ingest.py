@@ -72,15 +72,16 @@ class ReportAnalysisJoin:
         self.unmatched = SnapshotTable(spark, f"{folder}/unmatched_inserts")
 
     def start(self, changes: DataFrame, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Each insert is logged once when it arrives, and once more for each message it matches."""
-        inserts = changes.where("change_type = 'insert'").select("change_id", "report_id", "changed_at").distinct()
+        """Start or resume. Every match is logged once, and every insert as it arrives, for `settle` to look at."""
+        inserts = changes.where("change_type = 'insert'").select("change_id", "report_id", "changed_at")
         messages = messages.select("message_id", "report_id", "received_at").distinct()
 
         # With a period in the join key, an insert meets only those messages of its report that are near in time.
         first, last = F.col("changed_at") - duration(self.early), F.col("changed_at") + duration(self.late)
         length = self.early + self.late
         matches = (
-            inserts.withColumn("period", F.explode(F.array(period_number(first, length), period_number(last, length))))
+            inserts.distinct()
+            .withColumn("period", F.explode(F.array(period_number(first, length), period_number(last, length))))
             .join(messages.withColumn("period", period_number("received_at", length)), ["report_id", "period"])
             .where(F.col("received_at").between(first, last))
             .withColumn("wait_seconds", seconds_between("changed_at", "received_at"))
@@ -96,5 +97,6 @@ class ReportAnalysisJoin:
         """
         logged = self.log.read()
         matches, inserts = logged.where("message_id IS NOT NULL"), logged.where("message_id IS NULL")
-        self.unmatched.replace(inserts.join(matches.select("change_id").distinct(), "change_id", "left_anti"))
+        matched = matches.select("change_id").distinct()
+        self.unmatched.replace(inserts.distinct().join(matched, "change_id", "left_anti"))
         return matches.unionByName(self.unmatched.read())
