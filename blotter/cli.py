@@ -7,7 +7,8 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    settings = {"spark.sql.session.timeZone": options.time_zone.key, **dict(options.conf)}
     try:
-        options.handler(SparkSession.getActiveSession() or build_session(), options)
-    except (ConfigurationError, SchemaError) as error:
+        options.handler(SparkSession.getActiveSession() or build_session(settings=settings), options)
+    except (ConfigurationError, FileNotFoundError, SchemaError) as error:
         log.error("%s", error)
         return 2
     except refresh.RefreshError as error:
@@ -55,18 +57,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     incidents = refresh.read_incidents(open_store(spark, options.source))
     run = refresh.resume_refresh if options.resume else refresh.refresh_all
-    run(incidents, open_store(spark, options.target or options.source), options.run_time or _now(), _jobs(options))
+    run(incidents, open_store(spark, options.target or options.source), _run_time(options), _jobs(options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     source, target = open_store(spark, options.source), open_store(spark, options.target or options.source)
-    job = StreamingRefresh(source, target, options.state, lambda: options.run_time or _now(), _jobs(options))
+    job = StreamingRefresh(source, target, options.state, lambda: _run_time(options), _jobs(options))
     job.start(read_feed(spark, options.feed, REPORTS), None if options.once else options.every).awaitTermination()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     query: Callable[..., DataFrame] = catalog()[options.name]
-    offered = {"target": options.target, "run_time": options.run_time or _now(), "csv_folder": options.csv_folder}
+    offered = {"target": options.target, "run_time": _run_time(options), "csv_folder": options.csv_folder}
     taken = inspect.signature(query).parameters
     result = query(spark, options.source, **{name: value for name, value in offered.items() if name in taken})
     if options.save_to:
@@ -85,8 +87,15 @@ def _jobs(options: argparse.Namespace) -> list[refresh.Job]:
     return [job for job in jobs if not options.only or job.table in options.only]
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+def _run_time(options: argparse.Namespace) -> datetime:
+    """The given moment, or now, on the clock that the reports' times are on."""
+    moment = options.run_time or datetime.now(options.time_zone)
+    return moment.astimezone(options.time_zone).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,7 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     configured = os.environ.get(SOURCE_VARIABLE) or os.environ.get(URL_VARIABLE)
     places.add_argument("--source", default=configured, help="a folder, catalog:<database> or a database URL")
     places.add_argument("--target", help="where tables are written; a refresh writes to its source by default")
-    places.add_argument("--run-time", type=datetime.fromisoformat, help="when lookbacks end; default: now, in UTC")
+    places.add_argument("--run-time", type=datetime.fromisoformat, help="when lookbacks end; default: now")
+    places.add_argument("--time-zone", type=ZoneInfo, default="UTC", help="the zone of weekdays and hours")
+    places.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
 
     jobs = argparse.ArgumentParser(add_help=False)
     jobs.add_argument("--only", nargs="+", choices=[job.table for job in refresh.JOBS], help="run just these jobs")

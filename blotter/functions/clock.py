@@ -18,6 +18,8 @@ EPOCH = datetime(1970, 1, 1)
 
 def timestamp(moment: datetime) -> Column:
     """`moment` as a wall-clock literal. `lit` would tie it to the zone of the Python process."""
+    if moment.tzinfo:
+        raise ValueError(f"Give {moment} without a zone, on the clock that the reports' times are on")
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

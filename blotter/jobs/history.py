@@ -1,16 +1,17 @@
-"""Keep what each refresh overwrites: histories of past runs, and the changes from one run to the next."""
+"""Keep what each refresh overwrites: histories of past runs and days, and the changes from one run to the next."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.clock import timestamp
 from blotter.jobs.refresh import TEMPORAL, published
-from blotter.plans import hotspot_history, temporal, temporal_views
+from blotter.plans import hotspot_history, sketches, temporal, temporal_views
 from blotter.plans.incidents import as_seen_at, categorized_only
 from blotter.reporting import Reported, reported
 from blotter.sources.stores import Store
@@ -19,6 +20,8 @@ from blotter.workspace import materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
+DAILY_LOCATIONS = "daily_locations"
+
 
 def backfill_hotspots(
     incidents: DataFrame, run_times: Sequence[datetime], path: str, redo: bool = False, runs_per_job: int = 8
@@ -48,6 +51,16 @@ def backfill_slots(incidents: DataFrame, runs: DataFrame, path: str) -> DataFram
     return history.read()
 
 
+def update_location_sketches(incidents: DataFrame, target: Store, since: date) -> DataFrame:
+    """Sketch the days from `since` on into `daily_locations`, keep the earlier days as they are, and return all."""
+    fresh = incidents.where(F.col("created_at") > timestamp(datetime.combine(since, time())))
+    daily = sketches.daily_location_sketches(fresh)
+    if target.exists(DAILY_LOCATIONS):
+        daily = daily.unionByName(target.read(DAILY_LOCATIONS).where(F.col("day") < since))
+    target.replace(DAILY_LOCATIONS, daily)
+    return target.read(DAILY_LOCATIONS)
+
+
 def merge_slots(incidents: DataFrame, target: Store, run_time: datetime) -> Reported:
     """Bring the target's temporal table to what a run at `run_time` saw, and return each slot's change.
 

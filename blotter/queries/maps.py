@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.jobs.history import update_location_sketches
 from blotter.plans import maps, near_repeats, sketches
 from blotter.plans.audits import LOOKBACKS
-from blotter.plans.incidents import within_lookback
 from blotter.queries.common import SNAPSHOT_TIME, all_incidents, hotspot_incidents, target_folder
 from blotter.sources.stores import read_source
 from blotter.sources.tables import PartitionedTable
@@ -44,10 +44,16 @@ def repeat_locations(spark: SparkSession, source: str, run_time: datetime = SNAP
 
 
 def approx_distinct_locations(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+    changed_days: int = max(LOOKBACKS),
 ) -> DataFrame:
-    """Store daily sketches as `daily_locations`, and estimate from them each category's places per lookback."""
-    store, midnight = target_folder(spark, target), datetime.combine(run_time.date(), datetime.min.time())
-    recent = within_lookback(all_incidents(spark, source), max(LOOKBACKS), midnight)
-    store.replace("daily_locations", sketches.daily_location_sketches(recent))
-    return sketches.distinct_locations(store.read("daily_locations"), run_time.date(), LOOKBACKS)
+    """Store daily sketches as `daily_locations`, and estimate from them each category's places per lookback.
+
+    A later run into the same target may read only the last `changed_days`, and reuses the sketches of earlier days.
+    """
+    since = run_time.date() - timedelta(days=changed_days)
+    daily = update_location_sketches(all_incidents(spark, source), target_folder(spark, target), since)
+    return sketches.distinct_locations(daily, run_time.date(), LOOKBACKS)

@@ -49,8 +49,10 @@ class FolderStore:
         """What this library last wrote under the name, or else the plain Parquet data of that name."""
         if written := self._written(name):
             return written.read()
-        file = f"{self.path(name)}.parquet"
-        return self.spark.read.parquet(file if path_exists(self.spark, file) else self.path(name))
+        for path in (f"{self.path(name)}.parquet", self.path(name)):
+            if path_exists(self.spark, path):
+                return self.spark.read.parquet(path)
+        raise FileNotFoundError(f"There is no table {name} in {self.root}")
 
     def replace(self, name: str, rows: DataFrame, surrogate_key: str | None = None) -> None:
         """Write a new snapshot."""

@@ -11,6 +11,7 @@ import pytest
 from blotter.jobs import history, ingest, validation
 from blotter.jobs.incident_store import IncidentStore
 from blotter.jobs.refresh import TEMPORAL, run_job
+from blotter.plans.sketches import distinct_locations
 from blotter.queries import ingest as ingest_queries
 from blotter.sources.stores import FolderStore
 from tests.made_up import NOW, RECENTLY, analysis, change, frame, incidents, message, one_series, report, write_tables
@@ -130,6 +131,17 @@ def test_a_slot_backfill_replaces_only_the_runs_that_it_is_given(spark, tmp_path
     assert backfill(0, 1) == [(2, 6)]
 
 
+def test_sketches_of_earlier_days_are_reused(spark, target):
+    def estimate(since, *reports):
+        rows = incidents(spark, reports, [analysis(row["id"]) for row in reports])
+        daily = history.update_location_sketches(rows, target, since.date())
+        return distinct_locations(daily, NOW.date(), [30]).collect()
+
+    today = NOW - DAY / 2
+    assert estimate(NOW - 30 * DAY, report(1), report(2, 5, 5), report(3, created_at=today)) == [(30, "theft", 3, 2)]
+    assert estimate(today, report(3, created_at=today), report(4, 6, 6, created_at=today)) == [(30, "theft", 4, 3)]
+
+
 def test_merging_slots_writes_only_when_one_differs(spark, target):
     def merge(size):
         changes = history.merge_slots(incidents(spark, *one_series(size).values()), target, NOW).rows

@@ -86,6 +86,18 @@ def test_the_command_line_exits_with_an_error_when_a_job_fails(spark, tmp_path):
     assert cli.main(["refresh", "--source", source, "--run-time", "2024-01-31", "--only", TEMPORAL.table]) == 1
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path, caplog):
+    assert cli.main(["refresh", "--source", str(tmp_path)]) == 2
+    assert "There is no table reports" in caplog.text
+
+
+def test_the_command_line_puts_a_zoned_run_time_on_the_clock_of_the_reports(spark, tmp_path):
+    store = FolderStore(spark, write_tables(tmp_path, **one_series()))
+    clock = ["--run-time", "2024-01-31T03:00Z", "--time-zone", "Etc/GMT-3"]
+    assert cli.main(["refresh", "--source", store.root, "--only", TEMPORAL.table, *clock]) == 0
+    assert table_state(store, TEMPORAL).last_updated == LATER
+
+
 def test_the_command_line_lists_runs_and_saves_queries(tmp_path, target, capsys):
     assert cli.main(["list"]) == 0 and "temporal_rollup: Dashboard totals" in capsys.readouterr().out
     places = ["--source", write_tables(tmp_path, **one_series()), "--save-to", target.root]
