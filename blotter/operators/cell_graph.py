@@ -7,7 +7,7 @@ put off until the components are known, because by then most such pairs are conn
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,57 +19,47 @@ from blotter.operators.space import Extent, Space
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
 # Up to about this many comparisons, going through the lists of all dense cells is quicker than a second look.
-IMMEDIATE_COMPARISONS = 3_000_000
+IMMEDIATE_COMPARISONS = 10_000_000
 
-_OWN, _ASKER = Extent.box("own_"), Extent.box("asker_")
+_OWN, _ASKER = Extent.box("own_"), Extent.point("asker.")
 
 
 class CellGraph:
     """The cells of one clustering. A node is named by its smallest key.
 
-    The steps produce *contacts*: rows that say that the node `id` has neighbours of some `weight` in the node
-    `near`, and whether that node is a dense cell.
+    A *contact* is a row that says that the node `id` has neighbours of some `weight` in the node `near`.
     """
 
     def __init__(
         self, rows: DataFrame, space: Space, min_samples: int, by: Sequence[str], key: str, weight: str | None
     ):
-        self.space, self.min_samples, self.by, self.cell = space, min_samples, list(by), [*space.cell_keys, *by]
-        self.is_dense = f"(box_weight >= {min_samples})"
+        self.space, self.min_samples, self.by = space, min_samples, list(by)
         self.rows = rows.selectExpr(*by, *space.names, f"{key} AS id", f"bigint({weight or 1}) AS weight")
         points = space.with_cell(distinct_points(self.rows, space.names, by, weight="weight"))
         # With room for `min_samples` points in every list, only dense cells can be crowded.
+        boxes = pack_boxes(points, space, [*space.cell_keys, *by], at_least=min_samples)
         self.cells, found = materialize_measured(
-            pack_boxes(points, space, self.cell, at_least=min_samples),
+            boxes.withColumn("box_dense", F.col("box_weight") >= min_samples).drop("box_weight", *space.cell_keys),
             crowded=F.count_if("box_crowded"),
-            listed=F.expr(f"coalesce(sum(if({self.is_dense}, size(box_points) - 1, 0)), 0)"),
+            listed=F.expr("coalesce(sum(if(box_dense, size(box_points) - 1, 0)), 0)"),
         )
         self.any_crowded = found["crowded"] > 0
         self.lists_put_off = found["listed"] * 3 ** len(space.axes) > IMMEDIATE_COMPARISONS
 
     def nodes(self) -> DataFrame:
-        """One row per node, with its cell and, for a loose point, its position.
+        """One row per node: its `id`, the position of that point, and whether it `is_cell`.
 
         `weight` is that of its neighbours, exact up to `min_samples`. `near_cells` and `near_points` are nodes that
         it touches, itself included. A loose point lists them all. A dense cell lists only later dense cells, and
         leaves out those that `remaining_links` will find.
         """
-        dense = self.cells.where(self.is_dense)
-        if self.lists_put_off:
-            dense = dense.withColumn("box_points", F.slice("box_points", 1, 1))
-        linked = self._firsts_touch() if self.lists_put_off else self._lists_touch()
-        # As a filter, `linked` would become part of the join and keep Spark from generating code for it.
-        link = (f"if({linked}, near, NULL) AS near", "true AS is_cell", "own_weight AS weight")
-        links = self._dense_meetings(dense, self.by).selectExpr(*self.cell, "id", *link)
-        return (
-            self.space.with_cell(self._loose_contacts())
-            .unionByName(links, allowMissingColumns=True)
-            .groupBy(*self.cell, *self.space.names, "id")
-            .agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr("collect_set(if(is_cell, near, NULL)) AS near_cells"),
-                F.expr("collect_list(if(is_cell, NULL, near)) AS near_points"),
-            )
+        contacts = self._listed_contacts()
+        if self.any_crowded and (unlisted := self._unlisted_contacts()) is not None:
+            contacts = contacts.unionByName(unlisted)
+        return contacts.groupBy("id", *self.by, *self.space.names, "is_cell").agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("collect_set(if(near_is_cell, near, NULL)) AS near_cells"),
+            F.expr("collect_list(if(near_is_cell, NULL, near)) AS near_points"),
         )
 
     def remaining_links(self, components: DataFrame, by: Sequence[str]) -> DataFrame | None:
@@ -80,8 +70,8 @@ class CellGraph:
         if not (self.lists_put_off or self.any_crowded):
             return None
         roots = broadcast_if_small(components).withColumnsRenamed({"node": "box_first", "root": "box_root"})
-        dense = self.cells.where(self.is_dense).join(roots, ["box_first", *self.by])
-        apart = self._dense_meetings(dense, by).where("own_root != box_root")
+        dense = self.cells.where("box_dense").join(roots, ["box_first", *self.by])
+        apart = self._meetings(dense, by, "own_root < box_root")
         is_doubtful = "NOT linked AND (own_crowded OR box_crowded)"
         judged, found = materialize_measured(
             apart.selectExpr("*", f"{self._lists_touch()} AS linked").drop("own_points", "box_points"),
@@ -94,69 +84,75 @@ class CellGraph:
             links = links.union(self._touching(judged.where(is_doubtful), by).selectExpr(*edge))
         return links.distinct() if found["linked"] or found["doubtful"] else None
 
-    def _loose_contacts(self) -> DataFrame:
-        """The neighbours of every loose point. Few loose points fit around a cell, so this is linear in its rows."""
-        space, probe = self.space, [*self.by, *self.space.names, "id"]
-        is_neighbor = space.neighbors("", "point.")
-        listed = (
-            self._loose_meetings(self.cells)
-            .selectExpr(*probe, "box_first", f"{self.is_dense} AS is_cell", "explode(box_points) AS point")
-            .where(is_neighbor)
-            .selectExpr(*probe, "if(is_cell, box_first, point.id) AS near", "is_cell", "point.weight")
+    def _listed_contacts(self) -> DataFrame:
+        """What the lists show. Between two dense cells, the first point of each stands for it."""
+        linked = "false" if self.lists_put_off else f"own_dense AND {self._lists_touch()}"
+        own, other = (f"if(own_dense, slice({name}, 1, 1), {name})" for name in ("own_points", "box_points"))
+        return (
+            self._meetings(self.cells, self.by, "if(own_dense, box_dense AND own_first <= box_first, true)")
+            .selectExpr("*", f"{linked} AS linked")
+            .selectExpr("*", f"inline({own})")
+            .selectExpr("*", f"explode({other}) AS point")
+            .where(f"linked OR {self.space.neighbors('', 'point.')}")
+            .selectExpr(
+                "id",
+                *self.by,
+                *self.space.names,
+                "own_dense AS is_cell",
+                "if(box_dense, box_first, point.id) AS near",
+                "box_dense AS near_is_cell",
+                f"if(own_dense, {self.min_samples}, point.weight) AS weight",
+            )
         )
-        if not self.any_crowded:
-            return listed
 
+    def _unlisted_contacts(self) -> DataFrame | None:
+        """The other neighbours of loose points. Few of those fit around a cell, so this is linear in its rows."""
+        space = self.space
+        crowded = space.copied_to_tiles(broadcast_if_small(materialize(self.cells.where("box_crowded"))), BOX)
+        loose = self.cells.where("NOT box_dense").selectExpr(*self.by, "explode(box_points) AS asker")
         # A loose point that is core by a cell's list alone needs nothing more from that cell.
-        too_few = f"size(filter(box_points, point -> {is_neighbor})) < {self.min_samples}"
-        unsure = self._loose_meetings(broadcast_if_small(materialize(self.cells.where("box_crowded")))).where(too_few)
-        about = ("id AS asker", "box_first AS near", "element_at(box_points, -1).id AS last_listed")
-        requests, count = materialize_counted(unsure.selectExpr(*self.cell, *self._as_asker(PROBE), *about))
+        too_few = f"size(filter(box_points, point -> {space.neighbors('asker.', 'point.')})) < {self.min_samples}"
+        unsure, count = materialize_counted(
+            space.with_tile(loose, "asker.")
+            .join(crowded, [*space.tile_keys, *self.by])
+            .where(f"{space.may_touch(_ASKER, BOX)} AND {too_few}")
+            .withColumn("last_listed", F.expr("element_at(box_points, -1).id"))
+            .drop("box_points")
+        )
         if not count:
-            return listed
-        position = (f"{_ASKER.low}{name}" for name in space.names)
-        unlisted = self._points_facing(requests).where("id > last_listed")
-        return listed.union(unlisted.selectExpr(*self.by, *position, "asker", "near", "true", "weight"))
+            return None
+        asker = (f"asker.{name}" for name in ("id", *space.names))
+        contact = (*asker, *self.by, "false AS is_cell", "box_first AS near", "true AS near_is_cell", "weight")
+        return self._points_facing(unsure, BOX, _ASKER).where("id > last_listed").selectExpr(*contact)
 
     def _touching(self, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
         """The pairs of dense cells that hold two neighbours, judged by all their points."""
-        space, pair = self.space, [*by, "asker", "near", "own_root", "box_root"]
-        pairs = pairs.withColumnRenamed("id", "asker")
-        other_cell = (f"near{key} AS {key}" for key in space.cell_keys)
-        probes = self._points_facing(pairs.selectExpr(*pair, *space.cell_keys, *self._as_asker(BOX)))
-        targets = self._points_facing(pairs.selectExpr(*pair, *other_cell, *self._as_asker(_OWN)))
-        tree = BoxTree.build(materialize(targets), space, pair)
-        return tree.labels_in_reach(probes.select(*pair, *space.names), pair)
-
-    def _points_facing(self, requests: DataFrame) -> DataFrame:
-        """Each of `requests` once per point of its cell that may touch the asker's extent."""
-        space, may_touch = self.space, self.space.may_touch(PROBE, _ASKER)
-        facing = salted_join(space.with_cell(self.rows), materialize(requests), self.cell, condition=may_touch)
-        return distinct_points(facing, space.names, requests.drop(*space.cell_keys).columns, weight="weight")
-
-    def _loose_meetings(self, cells: DataFrame) -> DataFrame:
-        """Each loose point with each of `cells` that it may touch."""
-        space = self.space
-        probes = self.cells.where(f"NOT {self.is_dense}").selectExpr(*self.by, "inline(box_points)").drop("weight")
-        met = space.with_tile(probes).join(space.copied_to_tiles(cells, BOX), [*space.tile_keys, *self.by])
-        return met.where(space.may_touch(PROBE, BOX))
+        pair = ["own_first", "box_first", "own_root", "box_root", *by]
+        probes, targets = (
+            self._points_facing(pairs, *sides).select(F.struct(*pair).alias("pair"), *self.space.names, "id", "weight")
+            for sides in ((_OWN, BOX), (BOX, _OWN))
+        )
+        tree = BoxTree.build(materialize(targets), self.space, ["pair"])
+        return tree.labels_in_reach(probes, ["pair"]).select("pair.*")
 
-    def _dense_meetings(self, cells: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each of `cells`, as `id` and `own_...`, with itself and each later one, `near`, that it may touch."""
+    def _points_facing(self, questions: DataFrame, inside: Extent, facing: Extent) -> DataFrame:
+        """Each of `questions` once per point in the cell of its extent `inside` that may touch its extent `facing`."""
         space = self.space
-        as_own = {name: name.replace("box_", "own_", 1) for name in cells.columns if name not in by}
-        as_near = {key: f"near{key}" for key in space.cell_keys}
-        own = space.with_tile(cells.withColumnsRenamed({**as_own, "box_first": "id"}), _OWN.low)
-        near = space.copied_to_tiles(cells.withColumnsRenamed({**as_near, "box_first": "near"}), BOX, for_cells=True)
-        return own.join(near, [*space.tile_keys, *by]).where(f"id <= near AND {space.may_touch(_OWN, BOX)}")
-
-    def _firsts_touch(self) -> str:
-        return self.space.neighbors("own_points[0].", "box_points[0].")
+        rows, cells = space.with_cell(self.rows), materialize(space.with_cell(questions, inside.low))
+        found = salted_join(rows, cells, [*space.cell_keys, *self.by], condition=space.may_touch(PROBE, facing))
+        return distinct_points(found, space.names, questions.columns, weight="weight")
+
+    def _meetings(self, cells: DataFrame, by: Sequence[str], condition: str) -> DataFrame:
+        """Each ordered pair of `cells` that meets `condition` and may touch, as `own_...` and `box_...`."""
+        space, copies = self.space, self.space.copied_for_pairing(cells, BOX, "box_home")
+        # Renaming only after the join leaves its two sides identical, so that one shuffle serves both.
+        met = copies.alias("own").join(copies.alias("box"), [*space.tile_keys, *by])
+        traits = [name.removeprefix("box_") for name in copies.columns if name not in (*by, *space.tile_keys)]
+        renamed = (f"{side}.box_{trait} AS {side}_{trait}" for side in ("own", "box") for trait in traits)
+        cheapest_first = (space.is_first_meeting("own_home", "box_home"), condition, space.may_touch(_OWN, BOX))
+        return met.selectExpr(*by, *renamed).where(" AND ".join(cheapest_first))
 
     def _lists_touch(self) -> str:
         faces_other, touch = self.space.may_touch(Extent.point("a."), BOX), self.space.neighbors("a.", "b.")
         any_pair = f"exists(own_points, a -> {faces_other} AND exists(box_points, b -> {touch}))"
-        return f"({self._firsts_touch()} OR {any_pair})"
-
-    def _as_asker(self, extent: Extent) -> Iterator[str]:
-        return (f"{own}{name} AS {asker}{name}" for own, asker in zip(extent, _ASKER) for name in self.space.names)
+        return f"({self.space.neighbors('own_points[0].', 'box_points[0].')} OR {any_pair})"

@@ -60,8 +60,8 @@ def dbscan(
     nodes, components = _connect_cores(graph, nodes.withColumn("_core", F.col("weight") >= min_samples), by)
     node_labels = _label_nodes(nodes, _numbered(components, by) if label else components, space, by)
 
-    # A dense cell's node has no position and stands for every row of the cell.
-    is_own_node = " AND ".join(f"coalesce(_node_{name} = {name}, NOT isnan({name}))" for name in space.names)
+    # A dense cell's node stands for every row of the cell.
+    is_own_node = " AND ".join(f"if(_node.is_cell, NOT isnan({name}), _node.{name} = {name})" for name in space.names)
     labelled = salted_join(space.with_cell(rows), node_labels, [*space.cell_keys, *by], "left", condition=is_own_node)
     return labelled.selectExpr(
         *(f"`{name}`" for name in rows.columns),
@@ -92,20 +92,22 @@ def _label_nodes(nodes: DataFrame, clusters: DataFrame, space: Space, by: Sequen
     """Each node that touches a cluster, by its cell and position, with the sorted `_clusters` that it touches."""
     cluster = "struct(root, number)" if "number" in clusters.columns else "struct(root)"
     clusters = broadcast_if_small(clusters)
-    position = {name: f"_node_{name}" for name in space.names}
-    nodes, own = nodes.withColumnsRenamed(position), [*space.cell_keys, *by, *position.values(), "_core"]
+    own = ["_node", *by, "_core"]
+    nodes = nodes.withColumn("_node", F.struct(*space.names, "is_cell"))
     cores = nodes.where("_core").selectExpr(*own, "id AS node").join(clusters, ["node", *by])
     others = nodes.where("NOT _core").selectExpr(*own, "explode(concat(near_cells, near_points)) AS node")
     borders = others.join(clusters, ["node", *by]).groupBy(*own).agg(F.expr(f"sort_array(collect_set({cluster}))"))
-    return materialize(cores.selectExpr(*own, f"array({cluster}) AS _clusters").union(borders))
+    labels = cores.selectExpr(*own, f"array({cluster}) AS _clusters").union(borders)
+    return materialize(space.with_cell(labels, "_node."))
 
 
 def _core_edges(nodes: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
     """Each edge between core nodes once. Every node touches itself, so lone cores are kept."""
     across, along = space.cell_keys[0], space.cell_keys[:2][-1]
     source = [*by, "id AS src", f"shiftleft(floor({across} / {_BAND_CELLS}), 32) + {along} AS place"]
-    to_cells = nodes.where("_core").selectExpr(*source, "explode(near_cells) AS dst")
-    to_points = nodes.where("_core").selectExpr(*source, "explode(near_points) AS dst").where("src <= dst")
+    cores = space.with_cell(nodes.where("_core"))
+    to_cells = cores.selectExpr(*source, "explode(near_cells) AS dst")
+    to_points = cores.selectExpr(*source, "explode(near_points) AS dst").where("src <= dst")
     non_cores = broadcast_if_small(nodes).where("NOT _core").selectExpr(*by, "id AS dst")
     return to_cells.unionByName(to_points.join(non_cores, ["dst", *by], "left_anti"))
 

@@ -109,24 +109,38 @@ class Space:
             overlaps += [f"{side} <= {axis.padded_reach}" for side in sides if axis.reach]
         return f"({' AND '.join([*overlaps, self.rule.format(*gaps)])})"
 
-    def with_cell(self, points: DataFrame) -> DataFrame:
-        """Add the grid cell of each point."""
-        cells = (f"floor({axis.name} / ({axis.cell_width})) AS {key}" for axis, key in zip(self.axes, self.cell_keys))
-        return points.selectExpr("*", *cells)
+    def with_cell(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Add the grid cell of the point with this column prefix."""
+        cells = (f"floor({prefix}{axis.name} / ({axis.cell_width})) AS _cell_{axis.name}" for axis in self.axes)
+        return rows.selectExpr("*", *cells)
 
     def with_tile(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the one tile that holds the point with this column prefix."""
         tiles = (f"{_tile(axis, prefix + axis.name)} AS _tile_{axis.name}" for axis in self.tiled_axes)
         return rows.selectExpr("*", *tiles)
 
-    def copied_to_tiles(self, boxes: DataFrame, extent: Extent, *, for_cells: bool = False) -> DataFrame:
-        """Copy each box to every tile that may hold a neighbouring point.
+    def copied_to_tiles(self, boxes: DataFrame, extent: Extent) -> DataFrame:
+        """Copy each box to every tile that may hold a neighbouring point."""
+        return self._copied(boxes, extent, downwards=True)
 
-        With `for_cells`, to every tile that may hold the lower corner of a cell with such a point.
+    def copied_for_pairing(self, boxes: DataFrame, extent: Extent, home: str) -> DataFrame:
+        """Copy the boxes so that any two that may touch share a tile. Reaching upwards alone is enough for that.
+
+        The column `home` gets one bit per axis, which is set if the box begins in that tile.
         """
+        bits = (
+            f"if(_tile_{axis.name} = {_tile(axis, extent.low + axis.name)}, {2**bit}, 0)"
+            for bit, axis in enumerate(self.tiled_axes)
+        )
+        return self._copied(boxes, extent, downwards=False).selectExpr("*", f"{' + '.join(bits)} AS {home}")
+
+    def is_first_meeting(self, home: str, other_home: str) -> str:
+        """SQL that holds in just one of the tiles that two boxes share: the lowest on every axis."""
+        return f"({home} | {other_home}) = {2 ** len(self.tiled_axes) - 1}"
+
+    def _copied(self, boxes: DataFrame, extent: Extent, downwards: bool) -> DataFrame:
         for axis in self.tiled_axes:
-            below = f"({axis.padded_reach} + {axis.cell_width})" if for_cells else axis.padded_reach
-            first = _tile(axis, f"{extent.low}{axis.name} - {below}")
+            first = _tile(axis, extent.low + axis.name + (f" - {axis.padded_reach}" if downwards else ""))
             last = _tile(axis, f"{extent.high}{axis.name} + {axis.padded_reach}")
             boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS _tile_{axis.name}")
         return boxes
