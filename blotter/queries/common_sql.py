@@ -104,12 +104,14 @@ def dbscan(
         FROM to_cores JOIN roots USING (grp, other) GROUP BY ALL),
     numbers AS (
         SELECT grp, root_id, row_number() OVER (PARTITION BY grp ORDER BY root_id) - 1 AS number
-        FROM (SELECT DISTINCT grp, root_id FROM assigned))
+        FROM (SELECT DISTINCT grp, root_id FROM assigned)),
+    labels AS MATERIALIZED (
+        SELECT * FROM points JOIN counts USING (grp, point)
+        LEFT JOIN assigned USING (grp, point) LEFT JOIN numbers USING (grp, root_id))
     SELECT grouped.*, neighbor_count, is_core, root_id, ifnull(is_contested, false) AS contested,
            CASE WHEN is_core THEN 'core' WHEN root_id IS NULL THEN 'noise' ELSE 'border' END AS role,
            ifnull(number, -1)::INT AS cluster
-    FROM grouped JOIN points USING (grp, {position}) JOIN counts USING (grp, point)
-    LEFT JOIN assigned USING (grp, point) LEFT JOIN numbers USING (grp, root_id)"""
+    FROM grouped LEFT JOIN labels USING (grp, {position})"""
 
 
 CENTER = f"""

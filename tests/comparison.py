@@ -14,7 +14,7 @@ TABLES = ("reports", "report_analysis", "report_changes", "analysis_messages", "
 
 def run_sql(sql: str, folder: str | Path, **extra: pa.Table) -> pa.Table:
     """The result of `sql`, with the folder's tables and any `extra` ones registered under their names."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for name in TABLES:
             if (file := Path(folder) / f"{name}.parquet").exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{file}'")
