@@ -1,4 +1,4 @@
-"""Correlations: same-category incidents that share a place and a time of the week, and may share an author."""
+"""Correlations: same-category incidents that share a place and a time of the week, and maybe an offender."""
 
 from __future__ import annotations
 
