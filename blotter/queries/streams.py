@@ -23,7 +23,7 @@ from blotter.streaming.refresh import StreamingRefresh, StreamingSlots
 from blotter.streaming.runner import StreamingJob, state_sized_for
 
 FEED_SCHEMAS = {
-    "reports": pick(REPORTS, "id", *REPORT_VALUES),
+    "reports": pick(REPORTS, "id", *REPORT_VALUES, "updated_at"),
     "report_analysis": REPORT_ANALYSIS,
     "report_changes": REPORT_CHANGES,
     "analysis_messages": ANALYSIS_MESSAGES,

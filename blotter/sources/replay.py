@@ -27,6 +27,7 @@ def replay(rows: DataFrame, folder: str, schema: Schema, batches: int = BATCHES)
     spark, laid_out = rows.sparkSession, SnapshotTable(rows.sparkSession, folder)
     if not laid_out.exists():
         count = rows.count()
+        # For very few rows, rounding up could leave fewer files than batches.
         per_file = math.ceil(count / batches) if count > batches**2 else 1
         SnapshotTable(spark, folder, maxRecordsPerFile=per_file).replace(conform_output(rows, schema))
     feed = laid_out.latest().folder

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs.refresh import JOBS, Job, refresh_all
@@ -33,11 +34,13 @@ class StreamingRefresh:
         self.arrived = KeyedTable(source.spark, f"{folder}/arrived_reports", ["id"])
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. A report that arrives again in a later batch replaces its earlier version."""
-        return start_batches(reports.select("id", *REPORT_VALUES), self._refresh, self.folder, every)
+        """Start or resume. Of a report's versions the last to arrive counts, and within a batch the last updated."""
+        versions = reports.select("id", F.struct("updated_at", *REPORT_VALUES).alias("version"))
+        return start_batches(versions, self._refresh, self.folder, every)
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrived.upsert(batch.dropDuplicates(["id"]), batch_id)
+        newest = batch.groupBy("id").agg(F.max("version").alias("version"))
+        self.arrived.upsert(newest.select("id", "version.*"), batch_id)
         incidents = enrich_reports(self.arrived.read(), self.source.read("report_analysis"))
         refresh_all(incidents, self.target, self.clock(), self.jobs)
 

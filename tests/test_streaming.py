@@ -126,7 +126,8 @@ def test_each_refresh_sees_all_reports_so_far_and_the_current_analyses(spark, tm
     deliver(job, reports=[report(1), report(2)])
     assert table_state(store, TEMPORAL).incident_total == 1
     store.replace("report_analysis", frame(spark, "report_analysis", map(analysis, (1, 2, 3))))
-    deliver(job, reports=[report(1), report(3)])
+    superseded = report(3, report_status="pending", updated_at=RECENTLY)
+    deliver(job, reports=[report(1), superseded, report(3, updated_at=NOW), superseded])
     assert table_state(store, TEMPORAL).incident_total == 3
 
 
