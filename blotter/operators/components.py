@@ -87,7 +87,7 @@ def _contract(edges: DataFrame, by: Sequence[str]) -> DataFrame:
             )
             first_rows, codes = _ordered_codes(ends, [*by, "node"])
             nodes = ends.take(first_rows)
-            roots = _smallest_connected(len(nodes), *np.split(codes, 2))
+            roots = smallest_connected(len(nodes), *np.split(codes, 2))
             yield from nodes.append_column("root", nodes["node"].take(roots)).to_batches()
 
     schema = edges.selectExpr(*by, "src AS node", "place", "src AS root").schema.toNullable()
@@ -103,7 +103,7 @@ def _ordered_codes(table: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np
     return first_rows, codes
 
 
-def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each node below `count`, the smallest node that the edges connect it to."""
     root = np.arange(count)
     while len(left):

@@ -27,7 +27,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column
     if (size := known_size(rows)) and size.rows <= limit:
         return None
     heaviest = f"filter(approx_top_k(key_hash, {TRACKED_KEYS}, {TRACKED_KEYS}), key -> key.count > {limit}).item"
-    hashed = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(_partitions(rows))
+    hashed = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(shuffle_partitions(rows))
     hashes = hashed.selectExpr(heaviest).first()[0]
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
@@ -53,7 +53,7 @@ def salted_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif (is_hot := find_hot_keys(rows, keys, cost)) is not None:
-        copies = F.when(is_hot, SALTS_PER_PARTITION * _partitions(rows)).otherwise(1)
+        copies = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         keys = [*keys, "_salt"]
@@ -68,12 +68,13 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     shares = (
         rows.where(~few)
         .withColumn("_made", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(HOT_KEY_ROWS))))
-        .repartition(_partitions(rows), "_made")
+        .repartition(shuffle_partitions(rows), "_made")
         .withColumn(times, F.least(F.col(times) - F.col("_made"), F.lit(HOT_KEY_ROWS)))
     )
     copies = rows.where(few).unionByName(shares.drop("_made")).withColumn(times, F.explode(F.sequence(F.lit(1), times)))
     return copies.drop(times)
 
 
-def _partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of `rows` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
