@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +111,9 @@ class TokenFile:
         header_bytes = len(MAGIC) + 8 * len(SECTIONS)
         header = self._file.read(header_bytes).ljust(header_bytes, b"\0")
         self._lengths = dict(zip(SECTIONS, np.frombuffer(header, "<i8", offset=len(MAGIC)).tolist()))
-        starts = header_bytes + offsets_of([self._lengths[name] * kind.itemsize for name, kind in SECTIONS.items()])
-        self._starts = dict(zip(SECTIONS, starts.tolist()))
+        sizes = (self._lengths[name] * kind.itemsize for name, kind in SECTIONS.items())
+        starts = list(accumulate(sizes, initial=header_bytes))
+        self._starts = dict(zip(SECTIONS, starts))
         if not header.startswith(MAGIC) or starts[-1] != self._file.size():
             self._file.close()
             raise ValueError(f"{uri} is not a whole Simple-8b token file")
