@@ -41,20 +41,25 @@ class ChainModel:
 
 
 def fit_chains(
-    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.02, steps: int = 60
+    features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.05, steps: int = 80
 ) -> ChainModel:
     """Maximise the conditional likelihood of `labels`, less `penalty` times half the squared parameters.
 
     Without items all parameters are zero, which gives every item a probability of one half.
     """
+    # The search runs in coordinates in which the features are uncorrelated, where it needs far fewer steps.
+    variances, directions = np.linalg.eigh(features.T @ features / max(len(features), 1))
+    basis = directions / np.sqrt(variances + 1e-3)
 
     def unpack(parameters: np.ndarray) -> ChainModel:
-        return ChainModel(parameters[:-4].reshape(-1, 3), parameters[-4:].reshape(2, 2))
+        return ChainModel(basis @ parameters[:-4].reshape(-1, 3), parameters[-4:].reshape(2, 2))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = negative_log_likelihood(unpack(parameters), features, labels, lengths)
-        slope = np.concatenate((gradient.weights.ravel(), gradient.transitions.ravel()))
-        return loss + penalty * parameters @ parameters / 2, slope + penalty * parameters
+        model = unpack(parameters)
+        loss, gradient = negative_log_likelihood(model, features, labels, lengths)
+        loss += penalty * ((model.weights**2).sum() + (model.transitions**2).sum()) / 2
+        weights = basis.T @ (gradient.weights + penalty * model.weights)
+        return loss, np.append(weights, gradient.transitions + penalty * model.transitions)
 
     return unpack(_minimize(objective, np.zeros(3 * features.shape[1] + 4), steps))
 
