@@ -277,7 +277,9 @@ def _units(vectors: pa.ListArray, width: int) -> np.ndarray:
     return units
 
 
-def _few_values(batches: Iterator[pa.RecordBatch], width: int, limit: int = _VALUES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+def _few_values(
+    batches: Iterator[pa.RecordBatch], width: int, limit: int = _VALUES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` vector components. A vector counts as `width` at least."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
