@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Extent, Space
-from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
+from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured, with_size_of
 
 # The most points that one row lists. Up to 1,000, Spark applies the limit before the shuffle as well as after.
 BOX_CAPACITY = 256
 # A crowded box is cut into this many parts along each axis.
 CUTS_PER_AXIS = 4
 # A probe is compared with the points of several boxes, so it is as much work as this many rows of a plain join.
-PROBE_COST = 20
+PROBE_COST = 50
 
 PROBE, BOX = Extent.point(), Extent.box()
 
@@ -157,7 +157,9 @@ class BoxTree:
         """The pairs of a probe and a box of one level that agree on the `matching` columns and may touch."""
         space, probes, boxes, place = self.space, materialize(probes), self.levels[depth], ["_parent"]
         if depth == 0:
-            probes, boxes, place = space.with_tile(probes), space.copied_to_tiles(boxes, BOX), space.tile_keys
+            # A box and its reach span less than a tile's width, so they touch two tiles at most on each axis.
+            boxes = with_size_of(space.copied_to_tiles(boxes, BOX), boxes, times=2 ** len(space.tile_keys))
+            probes, place = with_size_of(space.with_tile(probes), probes), space.tile_keys
         return salted_join(probes, boxes, [*place, *matching], condition=space.may_touch(PROBE, BOX), cost=PROBE_COST)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,27 +13,44 @@ from blotter.workspace import fits_broadcast, known_size, materialize
 
 # A key that gives a task more rows than this to work through is spread over many tasks.
 HOT_KEY_ROWS = 100_000
-# Size of the heavy-hitter sketch. A key that it misses holds well under one percent of the rows.
-TRACKED_KEYS = 1_000
+# The heavy-hitter sketch grows with the partitions, so that a key it misses holds less than one partition's share.
+TRACKED_KEYS_PER_PARTITION = 8
+# The smallest sketch worth taking, and the largest that Spark allows.
+FEWEST_TRACKED_KEYS, MOST_TRACKED_KEYS = 1_000, 1_000_000
 # Several salts per partition even out the luck of hashing them.
 SALTS_PER_PARTITION = 4
 
+_hot_keys: weakref.WeakKeyDictionary[SparkContext, dict[tuple, Column | None]] = weakref.WeakKeyDictionary()
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column | None:
     """A condition that holds for the hot keys of `rows`, or nothing if there are none.
 
-    It takes one pass over the key columns and shuffles one fixed-size sketch per shuffle partition. Each row
-    counts `cost` times.
+    It takes one pass over the key columns and shuffles one sketch per core. Each row counts `cost` times.
     """
     limit = HOT_KEY_ROWS // cost
     if (size := known_size(rows)) and size.rows <= limit:
         return None
-    heaviest = f"filter(approx_top_k(key_hash, {TRACKED_KEYS}, {TRACKED_KEYS}), key -> key.count > {limit}).item"
-    hashed = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(shuffle_partitions(rows))
+    tracked = min(max(TRACKED_KEYS_PER_PARTITION * shuffle_partitions(rows), FEWEST_TRACKED_KEYS), MOST_TRACKED_KEYS)
+    heaviest = f"filter(approx_top_k(key_hash, {tracked}, {tracked}), key -> key.count > {limit}).item"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    hashed = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(cores)
     hashes = hashed.selectExpr(heaviest).first()[0]
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
+def remembered_hot_keys(table: DataFrame, keys: Sequence[str]) -> Column | None:
+    """`find_hot_keys` for a stored table, which is scanned again only when its files have changed.
+
+    The answer chooses a plan and never a result, so an outdated one can only cost time.
+    """
+    known = _hot_keys.setdefault(table.sparkSession.sparkContext, {})
+    question = (table.semanticHash(), hash(frozenset(table.inputFiles())), *keys, HOT_KEY_ROWS)
+    if question not in known:
+        known[question] = find_hot_keys(table, keys)
+    return known[question]
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -46,12 +65,15 @@ def salted_join(
     A `lookup` that is measured to be small is broadcast. Otherwise the rows of hot keys are spread over all
     partitions, and only the `lookup` rows of those keys are copied. The salt is a hash of the whole row, so a
     retried task sends every row where it went before. Finding hot keys reads `rows` once more, so they should come
-    straight from a checkpoint or a file. `cost` says how many rows' worth of work one joined row brings.
+    straight from a checkpoint or a file. `cost` says how many rows' worth of work one joined row brings. Spark
+    sizes tasks by bytes, so costly rows are dealt out to all tasks even where a broadcast would need no shuffle.
 
     `keys` must have the same types on both sides, and no other column name may be on both.
     """
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
+        if cost > 1 and not ((size := known_size(rows)) and size.rows * cost <= HOT_KEY_ROWS):
+            rows = rows.repartition(shuffle_partitions(rows), F.hash(*rows.columns))
     elif (is_hot := find_hot_keys(rows, keys, cost)) is not None:
         copies = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))

@@ -17,9 +17,9 @@ from blotter.functions.clock import day_of_week, hour_of_day, timestamp
 from blotter.functions.columns import ColumnOrName
 from blotter.functions.exact import rounded_mean
 from blotter.functions.geo import grid_index
-from blotter.operators.skew import find_hot_keys
+from blotter.operators.skew import find_hot_keys, remembered_hot_keys
 from blotter.schemas import require_columns
-from blotter.workspace import broadcast_if_small, materialize
+from blotter.workspace import broadcast_if_small, known_size, materialize
 
 # The statuses of a finished report, and what an incident counts as when no analysis says otherwise.
 COMPLETED_STATUSES = ("complete", "completed")
@@ -31,6 +31,7 @@ LOWEST_SEVERITY, HIGHEST_SEVERITY = 1, 5
 
 PLACE = ("latitude", "longitude")
 WEEKLY_SLOT = ("day_of_week", "hour_of_day")
+TALLY = ("incident_count", "severity_sum", "max_severity")
 
 # The three map grids, from fine to coarse: the names of their row and column, and their cells per degree.
 CELL, CELLS_PER_DEGREE = ("cell_y", "cell_x"), 100
@@ -105,9 +106,9 @@ def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
     the result reach both scans, and `categorized_only` makes the join an inner one.
     """
     completed, verdict = completed_reports(reports), ("report_id", "category", "severity")
-    analysis = require_columns(analysis, "report_analysis", *verdict).select(*verdict)
-    assessed = analysis.withColumn("incident_count", F.lit(1).cast("bigint"))
-    if (is_hot := find_hot_keys(analysis, ["report_id"])) is not None:
+    require_columns(analysis, "report_analysis", *verdict)
+    assessed = analysis.select(*verdict, F.lit(1).cast("bigint").alias("incident_count"))
+    if (is_hot := much_analysed(analysis)) is not None:
         added_up = analysis.where(is_hot).groupBy(*verdict).agg(F.count("*").alias("incident_count"))
         assessed = assessed.where(~is_hot).unionByName(added_up)
     incidents = fill_defaults(completed.join(assessed, "report_id", "left"))
@@ -115,6 +116,11 @@ def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
     return incidents.withColumn("severity_sum", severity_sum).withColumnRenamed("severity", "max_severity")
 
 
+def much_analysed(analysis: DataFrame) -> Column | None:
+    """A condition for the reports with more analyses than one task should join, or nothing if there are none."""
+    return (find_hot_keys if known_size(analysis) else remembered_hot_keys)(analysis, ["report_id"])
+
+
 def analyses_of(analysis: DataFrame, few: DataFrame) -> DataFrame:
     """The analyses of the reports whose `report_id` is in `few`. If that is small, the others are never shuffled."""
     return materialize(analysis.join(broadcast_if_small(few).select("report_id"), "report_id", "left_semi"))

@@ -2,37 +2,55 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import json
+from contextlib import closing, suppress
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in the folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     return [entry.getPath().getName() for entry in entries]
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and host that Spark assumes for it, so that other libraries find the same place."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file, replacing any that is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(content)
 
 
-def _locate(spark: SparkSession, path: str):
+def write_note(spark: SparkSession, path: str, note: object) -> None:
+    """Write a small JSON file."""
+    write_file(spark, path, json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What `write_note` wrote; nothing if the file is absent or its writer was stopped halfway."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+        return json.loads(stream.readAllBytes())
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for `path`, and its own form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,12 +9,16 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from blotter.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The most that a materialized frame may measure and still be broadcast.
@@ -33,6 +37,7 @@ class Size(NamedTuple):
 
 
 _sizes: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
+_size_bounds: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +56,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, partition_column: str) -> Iterator[DataFrame]:
+    """`rows` as partitioned Parquet, whose readers skip what they do not need. Its new folder goes with the block."""
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "scratch")
+    try:
+        rows.write.partitionBy(partition_column).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint and cut their lineage. Doing it twice costs nothing."""
     return rows if rows in _sizes else materialize_measured(rows)[0]
@@ -74,14 +91,20 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return saved, measured
 
 
+def with_size_of(derived: DataFrame, materialized: DataFrame, times: int = 1) -> DataFrame:
+    """Record that `derived` holds at most `times` as much as the frame that it is computed from."""
+    _size_bounds[derived] = Size(*(times * amount for amount in _sizes[materialized]))
+    return derived
+
+
 def known_size(rows: DataFrame) -> Size | None:
-    """The size of a frame that `materialize` returned; nothing for any other."""
-    return _sizes.get(rows)
+    """The size of a frame that `materialize` or `with_size_of` returned; nothing for any other."""
+    return _sizes.get(rows) or _size_bounds.get(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are materialized and measured to be small. Spark itself only has a guess for a checkpoint."""
-    return rows in _sizes and _sizes[rows].bytes <= BROADCAST_BYTES
+    """Whether `rows` are measured to be small. Spark itself only has a guess for a checkpoint."""
+    return (size := known_size(rows)) is not None and size.bytes <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

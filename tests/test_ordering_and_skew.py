@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ordering import sort_rows, with_row_id
-from blotter.operators.skew import find_hot_keys, repeat_rows, salted_join
+from blotter.operators.skew import find_hot_keys, remembered_hot_keys, repeat_rows, salted_join
 from blotter.workspace import fits_broadcast, materialize
 
 
@@ -60,6 +62,21 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(task.rows for task in per_task) < 0.7 * 350
 
 
+def test_costly_rows_are_spread_although_the_lookup_is_broadcast(spark):
+    rows = materialize(spark.range(4_000, numPartitions=1).selectExpr("id", "0L AS key"))
+    joined = salted_join(rows, materialize(spark.range(1).toDF("key")), ["key"], cost=50)
+    assert max(task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()) < 4_000 / 6
+
+
+def test_a_stored_table_is_searched_for_hot_keys_again_only_when_it_has_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.operators.skew.find_hot_keys", search := Mock(return_value=None))
+    for version in (1, 2):
+        spark.range(3).write.mode("append").parquet(str(tmp_path))
+        for _ in range(2):
+            remembered_hot_keys(spark.read.parquet(str(tmp_path)), ["id"])
+        assert search.call_count == version
+
+
 def test_rows_are_repeated_exactly(spark, at_any_size):
     times = spark.createDataFrame([(1, 1), (2, 40), (3, 41), (4, 80), (5, 203)], "id int, times bigint")
     assert sorted(repeat_rows(times, "times").groupBy("id").count().collect()) == times.collect()
