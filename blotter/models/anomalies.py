@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from blotter.plans.hotspots import LOOKBACK_DAYS
 from blotter.plans.incidents import (
     AREA,
     AREAS_PER_DEGREE,
-    as_seen_at,
-    categorized_only,
     held_to_scale,
+    is_recent,
     located_only,
     per_report_and_category,
     with_cell,
@@ -37,6 +36,7 @@ def score_incidents(recent: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each report and category with the surprise, in bits, of each trait in its area, and their sum as `score`.
 
     A value that the area sees half the time costs one bit, and one that it sees once in a thousand about ten.
+    A report without a category has no surprise for that trait.
     """
     patterns = materialize(patterns)
     recent = materialize(_profiles(recent))
@@ -61,21 +61,22 @@ def score_incidents(recent: DataFrame, patterns: DataFrame) -> DataFrame:
     surprises = counted.groupBy(*profile).agg(
         *(F.max(F.when(F.col("trait") == trait, surprise)).alias(f"{trait}_surprise") for trait in TRAITS)
     )
-    scores = surprises.withColumn("score", F.expr(" + ".join(f"{trait}_surprise" for trait in TRAITS)))
-    return salted_join(recent, scores, profile)
+    scores = surprises.withColumn("score", F.expr(" + ".join(f"coalesce({trait}_surprise, 0)" for trait in TRAITS)))
+    # Inside a struct, a null category equals another.
+    recent, scores = (rows.withColumn("profile", F.struct(*profile)) for rows in (recent, scores))
+    return salted_join(recent, scores.drop(*profile), ["profile"]).drop("profile")
 
 
-def unusual_incidents(
-    incidents: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS, history_days: int = 120
-) -> DataFrame:
-    """Score the last `days` against the patterns of the `history_days` before them."""
-    history = as_seen_at(incidents, history_days, as_of - timedelta(days=days))
+def unusual_incidents(incidents: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Score the last `days` against the patterns of all time before them."""
+    history = incidents.where(~is_recent(days, as_of))
     return score_incidents(within_lookback(incidents, days, as_of), area_patterns(history))
 
 
 def _profiles(incidents: DataFrame) -> DataFrame:
-    reports = per_report_and_category(categorized_only(located_only(incidents)))
-    return with_cell(reports, AREA, AREAS_PER_DEGREE).select(
+    """The traits of each report and category. One without a category has only its hour and its severity."""
+    named = located_only(incidents).withColumn("category", F.when(F.col("categorized"), F.col("category")))
+    return with_cell(per_report_and_category(named), AREA, AREAS_PER_DEGREE).select(
         "report_id",
         "category",
         *AREA,
@@ -86,4 +87,4 @@ def _profiles(incidents: DataFrame) -> DataFrame:
 
 def _per_trait(profiles: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{trait}', string({trait})" for trait in TRAITS)
-    return profiles.selectExpr("*", f"stack({len(TRAITS)}, {pairs}) AS (trait, value)")
+    return profiles.selectExpr("*", f"stack({len(TRAITS)}, {pairs}) AS (trait, value)").where("value IS NOT NULL")

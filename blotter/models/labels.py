@@ -1,6 +1,7 @@
 """Learn the category and the severity of a report from its words, for reports that no analysis has reached.
 
-Both models are naive Bayes, which is fitted in a single aggregation however many reports there are.
+Both models are naive Bayes, which is fitted in a single aggregation however many reports there are. Categories are an
+open vocabulary, so their model is a table.
 """
 
 from __future__ import annotations
@@ -9,22 +10,22 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import timestamp
-from blotter.models.saving import save_and_reload
+from blotter.models.saving import new_model_path, save_and_reload
+from blotter.models.word_bayes import WordBayes
 from blotter.plans.incidents import HIGHEST_SEVERITY, LOWEST_SEVERITY, held_to_scale
 from blotter.plans.quality import latest_analysis
 from blotter.reporting import Reported, reported
 from blotter.schemas import require_columns
 from blotter.workspace import materialize, materialize_measured
 
-# Words are hashed, and only the commonest labels are learned, so no model grows with the data.
+# The severity model hashes its words and has five labels, so it does not grow with the data.
 FEATURES = 2**14
-LEARNED_LABELS = 200
 SMOOTHING = 0.1
 
 
@@ -32,22 +33,18 @@ def predict_categories(reports: DataFrame, analysis: DataFrame, train_before: da
     """Learn from the labelled, described reports from before `train_before`, and predict all other described ones."""
     described = _with_latest_analysis(reports, analysis).where("description != ''")
     training, others = _split(described.selectExpr("*", "category AS actual"), train_before)
-    categories = list(_label_counts(training))
-    if categories:
-        scored = _fit_and_score(training, others, categories, "words", model_path)
-    else:
-        scored = others.selectExpr("*", "string(NULL) AS likeliest", "array(double(NULL)) AS chances")
+    path = new_model_path(model_path)
+    WordBayes.fit(training.selectExpr("actual AS label", "description AS text")).save(path)
+    model = WordBayes.load(reports.sparkSession, path)
+    scored = model.predict(others.selectExpr("report_id", "actual AS actual_category", "description AS text"))
+
+    def accuracy(guess: Column) -> Column:
+        return F.avg((F.col("actual_category") == guess).cast("int"))
 
-    actual = F.col("actual_category")
     predicted, quality = materialize_measured(
-        scored.selectExpr(
-            "report_id",
-            "actual AS actual_category",
-            "likeliest AS predicted_category",
-            "array_max(chances) AS confidence",
-        ),
-        accuracy=F.avg((actual == F.col("predicted_category")).cast("int")),
-        commonest_category_accuracy=F.avg(F.when(actual.isNotNull(), actual.isin(categories[:1]).cast("int"))),
+        scored.withColumnsRenamed({"likeliest": "predicted_category", "chance": "confidence"}),
+        accuracy=accuracy(F.col("predicted_category")),
+        commonest_category_accuracy=accuracy(F.lit(model.commonest_label())),
     )
     return reported("category model, held out", predicted, quality)
 
@@ -60,9 +57,9 @@ def predict_severities(reports: DataFrame, analysis: DataFrame, train_before: da
     on_scale = F.when(F.col("severity").between(LOWEST_SEVERITY, HIGHEST_SEVERITY), F.col("severity"))
     training, others = _split(_with_latest_analysis(reports, analysis).withColumn("actual", on_scale), train_before)
     scored, estimate, training_mean = others, F.lit(None).cast("double"), None
-    if counts := _label_counts(training):
-        tokens = "array_append(words, concat_ws('=', '#category', category))"
-        scored = _fit_and_score(training, others, list(counts), tokens, model_path)
+    # One row per level of the scale.
+    if counts := dict(sorted(training.groupBy("actual").count().collect())):
+        scored = _level_chances(training, others, list(counts), model_path)
         estimate = held_to_scale(sum(F.col("chances")[index] * level for index, level in enumerate(counts)))
         training_mean = sum(level * count for level, count in counts.items()) / sum(counts.values())
 
@@ -90,20 +87,15 @@ def _split(reports: DataFrame, train_before: datetime) -> tuple[DataFrame, DataF
     return reports.where(trains), reports.where(~trains)
 
 
-def _label_counts(training: DataFrame) -> dict:
-    """The labels to learn with their frequencies, commonest first."""
-    return dict(training.groupBy("actual").count().orderBy(F.desc("count"), "actual").take(LEARNED_LABELS))
-
-
-def _fit_and_score(training: DataFrame, others: DataFrame, labels: list, tokens: str, model_path: str) -> DataFrame:
-    """`others` with the `chances` of the `labels` and the `likeliest` one. `tokens` is SQL over a row's `words`."""
+def _level_chances(training: DataFrame, others: DataFrame, levels: list[int], model_path: str) -> DataFrame:
+    """`others` with the `chances` of the severity `levels`, from their words and their category."""
+    tokens = "array_append(words, concat_ws('=', '#category', category))"
     stages = [
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"\p{L}+", gaps=False),
         SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
         NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="likeliest", labels=list(map(str, labels))),
     ]
-    numbered = training.withColumn("label", F.array_position(F.lit(labels), F.col("actual")) - 1).where("label >= 0")
+    numbered = training.withColumn("label", F.array_position(F.lit(levels), F.col("actual")) - 1)
     model = save_and_reload(Pipeline(stages=stages).fit(numbered), model_path)
     return model.transform(others).withColumn("chances", vector_to_array("probability"))

@@ -10,9 +10,14 @@ from pyspark.ml import PipelineModel
 log = logging.getLogger(__name__)
 
 
-def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
-    """Save the model beside earlier ones in `folder`. Returns the saved copy, so scores come from what is deployed."""
+def new_model_path(folder: str) -> str:
+    """A place for a model beside the earlier ones in `folder`."""
     path = f"{folder}/fitted-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-    model.save(path)
-    log.info("saved the model to %s", path)
+    log.info("saving the model to %s", path)
+    return path
+
+
+def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
+    """Save the model in `folder`. Returns the saved copy, so scores come from what is deployed."""
+    model.save(path := new_model_path(folder))
     return PipelineModel.load(path)

@@ -6,6 +6,9 @@ grouped DBSCAN job over all radii, in place of a spanning tree that one machine
 
 from __future__ import annotations
 
+import math
+import sys
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -19,6 +22,26 @@ from blotter.operators.space import double, euclidean
 from blotter.workspace import materialize
 
 
+def radius_ladder(points: DataFrame, axes: Sequence[str], min_samples: int) -> list[float]:
+    """The powers of two that span all scales of the `distinct_points`.
+
+    The ladder starts where no grid cell of the radius holds `min_samples` different places, so that a single crowded
+    address does not set the scale. It ends where all points are neighbours and nothing more can merge.
+    """
+    extent = math.hypot(*(side or 0 for side in points.select(*(F.max(axis) - F.min(axis) for axis in axes)).first()))
+    if not extent:
+        return [1.0]
+    top, crowd = math.ceil(math.log2(extent)), max(2, min(min_samples, points.count()))
+
+    def has_crowded_cell(power: int) -> bool:
+        cells = points.groupBy(*(F.rint(F.col(axis) / 2.0**power) for axis in axes)).count()
+        return not cells.where(F.col("count") >= crowd).isEmpty()
+
+    powers = range(top - sys.float_info.mant_dig, top + 1)
+    lowest = max(bisect_left(powers, True, key=has_crowded_cell) - 1, 0)
+    return [2.0**power for power in powers[lowest:]]
+
+
 def stable_clusters(points: DataFrame, axes: Sequence[str], radii: Sequence[float], min_samples: int) -> DataFrame:
     """`(id, root_id, radius, stability)` for each of the `distinct_points` that is in a chosen cluster.
 

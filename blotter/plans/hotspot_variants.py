@@ -16,7 +16,7 @@ from blotter.operators.dbscan import dbscan, drop_noise
 from blotter.operators.ordering import sort_rows
 from blotter.operators.proximity import distinct_points
 from blotter.operators.space import double, euclidean
-from blotter.operators.stability import stable_clusters
+from blotter.operators.stability import radius_ladder, stable_clusters
 from blotter.plans.hotspots import (
     EPS,
     MIN_SAMPLES,
@@ -33,9 +33,6 @@ from blotter.plans.incidents import AS_POINTS, PLACE, enrich_reports, held_to_sc
 from blotter.schemas import conform_output, local_frame, pick
 from blotter.workspace import materialize
 
-# From about 200 metres to about 15 kilometres, each radius 1.6 times the last.
-RADIUS_LADDER = tuple(0.002 * 1.6**rung for rung in range(10))
-
 
 def parameter_sweep(
     recent: DataFrame, radii_millidegrees: Sequence[int] = (5, 10, 20), minimums: Sequence[int] = (3, 5, 10)
@@ -135,15 +132,14 @@ def approximate_members(
     return labelled.select("report_id", "is_core", "root_id")
 
 
-def variable_density_hotspots(
-    recent: DataFrame, radii: Sequence[float] = RADIUS_LADDER, min_samples: int = MIN_SAMPLES
-) -> DataFrame:
+def variable_density_hotspots(recent: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Hotspots that each have the radius at which they stand out best: tight in cities, wide in the countryside.
 
     `radius_degrees` is that radius. `stability` grows with a hotspot's size and with the range of radii it survives.
     """
     sites = materialize(hotspot_sites(recent))
     locations = materialize(distinct_points(sites, PLACE, **AS_POINTS))
+    radii = radius_ladder(locations, PLACE, min_samples)
     chosen = locations.join(stable_clusters(locations, PLACE, radii, min_samples), "id")
     stats = hotspot_stats(sites.join(chosen, list(PLACE)), ["root_id", "radius", "stability"])
     columns = {**SUMMARY, "radius_degrees": "double", "stability": "double"}

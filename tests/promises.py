@@ -169,9 +169,11 @@ def response_zones(result: pa.Table, source: str) -> None:
 
 def unusual_incidents(result: pa.Table, source: str) -> None:
     found = result.to_pandas()
-    recent = sql_frame(incidents(f"categorized AND {LOCATED} AND {lookback(30)}"), source)
-    assert sorted(zip(found.report_id, found.category)) == sorted(set(zip(recent.report_id, recent.category)))
-    surprises = found.filter(like="_surprise")
+    recent = sql_frame(incidents(f"{LOCATED} AND {lookback(30)}"), source)
+    wanted = {(row.report_id, row.category if row.categorized else None) for row in recent.itertuples()}
+    assert len(found) == len(wanted) and set(zip(found.report_id, result["category"].to_pylist())) == wanted
+    assert found.category_surprise.isna().equals(found.category.isna())
+    surprises = found.filter(like="_surprise").fillna({"category_surprise": 0})
     assert (surprises.values >= 0).all() and np.isfinite(found.score).all()
     assert found.score.values == pytest.approx(surprises.sum(axis=1).values)
 

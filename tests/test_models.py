@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -28,7 +29,7 @@ def test_labels_are_learned_from_earlier_reports_only(spark, tmp_path, predict):
     predicted = {row[0]: row[2] for row in predict(*inputs, NOW - 2 * WEEK, str(tmp_path)).rows.collect()}
     wanted = ["theft", ""] if predict is labels.predict_categories else pytest.approx([1, 5], abs=1)
     assert len(predicted) == 62 and [predicted[100], predicted[101]] == wanted
-    assert len(list(tmp_path.glob("fitted-*/stages"))) == 1
+    assert len(list(tmp_path.glob("fitted-*"))) == 1 and any(tmp_path.rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("predict", [labels.predict_categories, labels.predict_severities])
@@ -43,6 +44,18 @@ def test_nothing_is_predicted_without_training_rows_and_one_row_is_enough(spark,
     assert predictions(analysis(1)) in (["theft"], [3])
 
 
+def test_any_number_of_categories_is_learned(spark, tmp_path, at_any_size):
+    names = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    cases = list(enumerate(product(names, (LONG_AGO, RECENTLY))))
+    reports = [report(id, description=f"the {name}", created_at=time) for id, (name, time) in cases]
+    analyses = [analysis(id, name) for id, (name, _) in cases]
+    inputs = frame(spark, "reports", reports), frame(spark, "report_analysis", analyses)
+    predicted, quality = labels.predict_categories(*inputs, NOW - 2 * WEEK, str(tmp_path))
+    assert quality == {"accuracy": 1, "commonest_category_accuracy": pytest.approx(1 / len(names))}
+    # Its own word makes a label 1 + 9 * 343 times as likely as each of the other 342.
+    assert [row.confidence for row in predicted.collect()] == pytest.approx([3088 / 3430] * len(names))
+
+
 def test_the_slot_forecast_follows_the_trend_and_ignores_its_own_week(spark):
     counts = {weeks: 40 - 2 * weeks for weeks in range(1, 13)} | {0: 500}
     reports = [report(weeks, created_at=RECENTLY - weeks * WEEK) for weeks in counts]
@@ -79,3 +92,11 @@ def test_an_incident_is_unusual_only_where_its_kind_is_rare(spark):
     scored = anomalies.unusual_incidents(incidents(spark, reports, analyses), NOW)
     scores = [row.score for row in sorted(scored.collect())]
     assert scores[0] == scores[1] < 1 < scores[2] < scores[3]
+
+
+def test_all_history_counts_and_a_report_needs_no_category_for_a_score(spark):
+    past = [report(id, created_at=RECENTLY - 150 * WEEK) for id in range(10, 110)]
+    present = [report(1), report(2, created_at=RECENTLY.replace(hour=3))]
+    usual, at_night = sorted(anomalies.unusual_incidents(incidents(spark, past + present), NOW).collect())
+    assert (usual.category, usual.category_surprise) == (None, None)
+    assert usual.score < 0.1 and at_night.score > 8
