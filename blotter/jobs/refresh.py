@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -13,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import correlations, hotspots, temporal
-from blotter.plans.incidents import enrich_reports, within_lookback
+from blotter.plans.incidents import COMPLETED_STATUSES, enrich_reports, is_recent, within_lookback
 from blotter.schemas import CRIME_CORRELATIONS, HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, Schema, local_frame
 from blotter.sources.jdbc import JdbcStore
 from blotter.sources.stores import Store, publish_if_nonempty
-from blotter.workspace import materialize, materialize_measured
+from blotter.workspace import materialize_measured, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +100,8 @@ HOTSPOTS, TEMPORAL, CORRELATIONS = JOBS = (hotspot_job(), temporal_job(), correl
 
 def read_incidents(source: Store) -> DataFrame:
     """All incidents in the store's `reports` and `report_analysis`, whose columns and types are checked."""
-    return enrich_reports(source.read("reports"), source.read("report_analysis"))
+    fetch_only = {"among": {"report_status": COMPLETED_STATUSES}} if isinstance(source, JdbcStore) else {}
+    return enrich_reports(source.read("reports", **fetch_only), source.read("report_analysis"))
 
 
 def run_job(job: Job, incidents: DataFrame, target: Store, run_time: datetime) -> JobReport:
@@ -116,14 +118,13 @@ def refresh_all(
     incidents: DataFrame, target: Store, run_time: datetime, jobs: Sequence[Job] = JOBS
 ) -> list[JobReport]:
     """Run `jobs` in order on one reading of the input, so that their tables agree. Stop at the first failure."""
-    if len(jobs) > 1:
-        incidents = materialize(within_lookback(incidents, max(job.lookback_days for job in jobs), run_time))
     finished = []
-    for job in jobs:
-        try:
-            finished.append(run_job(job, incidents, target, run_time))
-        except Exception as error:
-            raise RefreshError(job.table, finished) from error
+    with _inputs(incidents, run_time, jobs) as inputs:
+        for job, own in zip(jobs, inputs):
+            try:
+                finished.append(run_job(job, own, target, run_time))
+            except Exception as error:
+                raise RefreshError(job.table, finished) from error
     return finished
 
 
@@ -171,5 +172,18 @@ def published_verdicts(target: Store) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+@contextmanager
+def _inputs(incidents: DataFrame, run_time: datetime, jobs: Sequence[Job]) -> Iterator[list[DataFrame]]:
+    """Each job's share of one reading. Rows are stored by the shortest lookback that holds them, so jobs prune."""
+    if len(jobs) < 2:
+        yield [incidents]
+        return
+    lookbacks = sorted({job.lookback_days for job in jobs})
+    shortest = F.coalesce(*(F.when(is_recent(days, run_time), days) for days in lookbacks))
+    recent = within_lookback(incidents, lookbacks[-1], run_time).withColumn("lookback_days", shortest)
+    with scratch_table(recent, "lookback_days") as stored:
+        yield [stored.where(F.col("lookback_days") <= job.lookback_days).drop("lookback_days") for job in jobs]
+
+
 def _incident_total() -> Column:
     return F.coalesce(F.sum("incident_count"), F.lit(0))

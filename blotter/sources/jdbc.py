@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from datetime import datetime
 from functools import partial
@@ -25,7 +26,8 @@ MAX_CONNECTIONS = 16
 ROWS_PER_REQUEST = 10_000
 STAGING_ATTEMPTS = 3
 
-_POSTGRES_SCHEMES = ("postgresql://", "postgres://")
+# A connection string may name a Python client after the plus sign, which JDBC has no use for.
+_POSTGRES_SCHEME = re.compile(r"postgres(ql)?(\+\w+)?://")
 _RANGE_TYPES = (IntegralType, TimestampNTZType, TimestampType)
 # Spark types whose name in standard SQL differs.
 _SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
@@ -33,15 +35,15 @@ _SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
 
 def is_database_url(location: str) -> bool:
     """Whether `location` is a JDBC URL or a PostgreSQL connection string."""
-    return location.startswith(("jdbc:", *_POSTGRES_SCHEMES))
+    return location.startswith("jdbc:") or bool(_POSTGRES_SCHEME.match(location))
 
 
 def connection_options(url: str) -> dict[str, str]:
     """Spark's JDBC options for a URL. Credentials move out of a connection string, so that plans do not show them."""
-    if not url.startswith(_POSTGRES_SCHEMES):
+    if not _POSTGRES_SCHEME.match(url):
         return {"url": url}
-    parts = urlsplit(url)
-    address = parts._replace(scheme="postgresql", netloc=parts.netloc.rpartition("@")[2]).geturl()
+    parts = urlsplit(_POSTGRES_SCHEME.sub("postgresql://", url, count=1))
+    address = parts._replace(netloc=parts.netloc.rpartition("@")[2]).geturl()
     credentials = {"user": parts.username, "password": parts.password}
     return {"url": f"jdbc:{address}", **{name: unquote(value) for name, value in credentials.items() if value}}
 
@@ -72,15 +74,18 @@ class JdbcStore:
                     return True
             return False
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, among: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
         """The table's rows under lower-case column names, fetched over several connections.
 
         Filters on times, numbers and nulls run in the database. Text is compared in Spark, because a database's
-        collation may ignore case or trailing spaces.
+        collation may ignore case or trailing spaces. `among` lists the values wanted in some text columns: the
+        database then holds back the other rows, by its own collation, and the caller still compares exactly.
         """
         url, settings = self.options["url"], {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true"}
         fetch = partial(self.spark.read.jdbc, url, name, properties={**self._credentials(), **settings})
-        rows = fetch(predicates=self._ranges(name, fetch().schema))
+        wanted = [self._is_among(column, values) for column, values in (among or {}).items()]
+        ranges = self._ranges(name, fetch().schema) or ["1 = 1"]
+        rows = fetch(predicates=[" AND ".join([f"({part})", *wanted]) for part in ranges])
         return rows.select(*(_fetched(field).alias(field.name.lower()) for field in rows.schema))
 
     def ensure_table(self, name: str, schema: StructType, surrogate_key: str | None = None) -> None:
@@ -115,8 +120,17 @@ class JdbcStore:
                 self._execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"Could not stage exactly {expected} rows in {STAGING_ATTEMPTS} attempts")
 
+    def _is_among(self, column: str, values: Sequence[str]) -> str:
+        # Derby compares long text only after a cast to its longest VARCHAR.
+        compared = f"CAST({column} AS VARCHAR(32672))" if self._is_derby() else column
+        literals = ("'" + value.replace("'", "''") + "'" for value in values)
+        return f"{compared} IN ({', '.join(literals)})"
+
+    def _is_derby(self) -> bool:
+        return self.options["url"].startswith("jdbc:derby:")
+
     def _definition(self, field: StructField, generated: bool) -> str:
-        text = "CLOB" if self.options["url"].startswith("jdbc:derby:") else "TEXT"
+        text = "CLOB" if self._is_derby() else "TEXT"
         spark_type = field.dataType.simpleString()
         sql_type = {**_SQL_TYPES, "string": text}.get(spark_type, spark_type.upper())
         return f"{field.name} {sql_type}" + (" GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY" if generated else "")
