@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import zip_longest
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from blotter.sources.files import full_uri, write_file
 from blotter.workspace import fresh_folder
 
 # A kernel needs some tens of bytes of working memory for each byte of text that it looks at.
-SLICE_BYTES = 2**20
+SLICE_BYTES = PART_CHARS = 2**20
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
@@ -85,6 +86,23 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
+def in_parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The first part of each text, then the second, and so on; a text that is used up gives empty parts.
+
+    A part has at most `PART_CHARS` characters, so nearly every text is one. It ends after a line or a word if it can.
+    """
+
+    def parts(text: str) -> Iterator[str]:
+        first = 0
+        while (limit := first + PART_CHARS) < len(text):
+            end = text.rfind("\n", first, limit) + 1 or text.rfind(" ", first, limit) + 1 or limit
+            yield text[first:end]
+            first = end
+        yield text[first:]
+
+    return map(list, zip_longest(*map(parts, texts.to_pylist()), fillvalue=""))
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts as bytes, without decoding them."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import code_points, map_batches, places_in_runs, scramble, text_slices
+from blotter.llm.batches import code_points, in_parts, map_batches, places_in_runs, scramble, text_slices
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted
 
 ORDER = 4
@@ -76,17 +77,18 @@ class CharacterModels:
             probabilities = weights.look_up(ending, count, 0.0) + backoff * probabilities
         return probabilities
 
-    def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol for each language and whole text, and each text's symbols. No letter means no symbols."""
-        grams, lengths = ngrams(texts)
-        distinct = pa.array(grams).dictionary_encode()
-        places = distinct.indices.to_numpy().astype(np.intp)
-        present = np.flatnonzero(lengths)
-        starts = np.cumsum(lengths)[present] - lengths[present]
-        entropies = np.zeros((len(self.languages), len(texts)))
-        for language, bits in enumerate(-np.log2(self.probabilities(distinct.dictionary.to_numpy()))):
-            entropies[language, present] = np.add.reduceat(bits.take(places), starts) / lengths[present]
-        return entropies, lengths
+        totals, symbols = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts), dtype=np.int64)
+        for grams, lengths in map(ngrams, in_parts(texts)):
+            distinct = pa.array(grams).dictionary_encode()
+            places = distinct.indices.to_numpy().astype(np.intp)
+            present = np.flatnonzero(lengths)
+            starts = np.cumsum(lengths)[present] - lengths[present]
+            for language, bits in enumerate(-np.log2(self.probabilities(distinct.dictionary.to_numpy()))):
+                totals[language, present] += np.add.reduceat(bits.take(places), starts)
+            symbols += lengths
+        return totals / np.maximum(symbols, 1), symbols
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +116,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for language in pc.unique(batch["lang"]):
                 own = batch["text"].filter(pc.equal(batch["lang"], language))
-                for part in text_slices(own):
-                    grams, counts = pc.value_counts(ngrams(own[part].to_pylist())[0].view(np.int64)).flatten()
+                for parts in chain.from_iterable(in_parts(own[rows]) for rows in text_slices(own)):
+                    grams, counts = pc.value_counts(ngrams(parts)[0].view(np.int64)).flatten()
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
     partial = map_batches(texts.select("lang", "text"), count, "lang string, gram bigint, count bigint")

@@ -47,7 +47,7 @@ class LanguageIdentifier:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The fields that `identify_languages` adds."""
-        entropies, lengths = self.models.cross_entropies(texts.to_pylist())
+        entropies, lengths = self.models.cross_entropies(texts)
         known = (lengths > 0) & bool(self.models.languages)
         # The last row stands for no language, and wins where no other can.
         entropies = np.vstack((np.where(known, entropies, np.inf), np.where(known, np.inf, 0.0)))
@@ -84,7 +84,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     A rejected text still names its nearest language, and ties go to the first in alphabetical order. A text that is
     null or has no letter is `und`, with score 0 and no entropy, and is rejected; so is every text if no language was
-    learned. Each row is judged by itself, however long, so repeated rows, null ids and empty tables need no care.
+    learned. A very long text is read whole, `in_parts`. Each row is judged by itself, so repeated rows, null ids and
+    empty tables need no care.
     """
     return with_fields(docs, _identify(docs, identifier), "lang_pred", "score", "cross_entropy", "rejected")
 

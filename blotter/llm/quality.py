@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import map_texts, offsets_of
+from blotter.llm.batches import in_parts, map_texts, offsets_of
 from blotter.llm.corpus import ids_and_texts
 from blotter.llm.crf import ChainModel, fit_chains
 from blotter.llm.line_features import FEATURES, Lines, describe_lines
@@ -29,9 +29,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000,
     """
 
     def features_of(texts: pa.Array) -> pa.Array:
-        lines = describe_lines(texts.to_pylist())
+        lines = Lines(*map(np.concatenate, zip(*map(describe_lines, in_parts(texts)))))
         offsets = offsets_of(np.bincount(lines.text, minlength=len(texts)) * FEATURES)
-        return pa.ListArray.from_arrays(offsets, lines.features.astype(np.float32).ravel())
+        by_text = lines.features[np.argsort(lines.text, kind="stable")]
+        return pa.ListArray.from_arrays(offsets, by_text.astype(np.float32).ravel())
 
     votes = labels.select("doc_id", F.col("quality").cast("int")).dropna().groupBy("doc_id")
     labelled = votes.agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
@@ -55,8 +56,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000,
 def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     """`docs` with their `score` from 0 to 1, and `predicted`, which is 1 from `GOOD_FROM` on and else 0.
 
-    A text that is null, empty or blank scores 0. Each row is scored by itself, however long, so repeated rows, null
-    ids and empty tables need no care.
+    A text that is null, empty or blank scores 0. A very long one is read whole, as one chain for each of its
+    `in_parts`. Each row is scored by itself, so repeated rows, null ids and empty tables need no care.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= GOOD_FROM).cast("int")})
@@ -87,9 +88,11 @@ def label_lines(docs: DataFrame, model: ChainModel) -> DataFrame:
 
 def _score(docs: DataFrame, model: ChainModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
-        lines, marginals = _judge_lines(texts.to_pylist(), model)
-        good = np.bincount(lines.text, weights=marginals * lines.characters, minlength=len(texts))
-        return pa.array(good / np.maximum(np.bincount(lines.text, weights=lines.characters, minlength=len(texts)), 1))
+        good, total = np.zeros((2, len(texts)))
+        for lines, marginals in (_judge_lines(parts, model) for parts in in_parts(texts)):
+            np.add.at(good, lines.text, marginals * lines.characters)
+            np.add.at(total, lines.text, lines.characters)
+        return pa.array(good / np.maximum(total, 1))
 
     return map_texts(docs, score, "double")
 

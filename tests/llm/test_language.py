@@ -8,8 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from blotter.llm.batches import in_parts
 from blotter.llm.kneser_ney import ORDER, count_ngrams, estimate_models, ngrams
 from blotter.llm.language import fit_languages, identify_languages, keep_known_languages
 from tests.llm.made_up import bag, documents, odd_rows, prose
@@ -47,7 +49,7 @@ def test_cross_entropies_follow_the_formula(spark):
     rows = [(0, prose(draw, 3, lang), lang) for lang in LEARNED for _ in range(3)]
     models = estimate_models(count_ngrams(documents(spark, rows, lang="string")), max_entries=10**6)
     texts = [prose(draw, 1, "aa"), "K", "  Schung, 42 ко!", prose(draw, 1, "cc"), "한국어 말"]
-    for lang, found in zip(models.languages, models.cross_entropies(texts)[0], strict=True):
+    for lang, found in zip(models.languages, models.cross_entropies(pa.array(texts))[0], strict=True):
         counts = Counter(gram for _, text, own in rows if own == lang for gram in grams_of(text))
         bits = [[-math.log2(textbook_probability(counts, gram)) for gram in grams_of(text)] for text in texts]
         assert found == pytest.approx(list(map(np.mean, bits)), rel=1e-5)
@@ -82,6 +84,14 @@ def test_odd_rows_get_a_result(spark, identifier):
     assert {(row.lang_pred, row.rejected) for row in identified if row.doc_id in (5, 6, 7)} == {("aa", False)}
 
 
+def test_reading_in_parts_loses_no_word(identifier, monkeypatch):
+    texts = pa.array([prose(random.Random(5), 200), "", "kalo " * 2_000])
+    entropies, symbols = identifier.models.cross_entropies(texts)
+    monkeypatch.setattr("blotter.llm.batches.PART_CHARS", 1_000)
+    assert list(map("".join, zip(*in_parts(texts)))) == texts.to_pylist()
+    assert identifier.models.cross_entropies(texts) == (pytest.approx(entropies, rel=0.02), pytest.approx(symbols))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")], lang="string")
     assert set(bag(identify_languages(docs, fit_languages(docs)), "lang_pred", "score")) == {("yy", 0.5)}

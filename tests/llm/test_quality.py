@@ -87,6 +87,13 @@ def test_the_score_is_the_length_weighted_mean_of_the_lines(spark, model):
     assert score_quality(docs, model).first().score == pytest.approx(expected)
 
 
+def test_the_end_of_a_very_long_text_counts(spark, model):
+    draw = random.Random(4)
+    good, bad = prose(draw, 10_000), junk(draw, 3_000)
+    scored = score_quality(documents(spark, [(1, f"{good}\n{bad}")]), model)
+    assert scored.select("score").first().score == pytest.approx(len(good) / len(good + bad), abs=0.02)
+
+
 def test_odd_rows_get_a_score(spark, model):
     scored = score_quality(documents(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score <= 1 for row in scored)
