@@ -11,6 +11,7 @@ The folder may be on any file system that both Spark and `pyarrow.fs` reach.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate
@@ -106,7 +107,7 @@ class TokenFile:
     """Random access to one file, for use in a `with` block. A training loader can use it without a Spark session."""
 
     def __init__(self, uri: str):
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = _locate(uri)
         self._file = file_system.open_input_file(path)
         header_bytes = len(MAGIC) + 8 * len(SECTIONS)
         header = self._file.read(header_bytes).ljust(header_bytes, b"\0")
@@ -164,8 +165,13 @@ def _write_file(folder: str, name: str, doc_ids: list[int | None], lengths: list
         **simple8b.encode(ids)._asdict(),
     }
     sections = [np.asarray(content[section], kind) for section, kind in SECTIONS.items()]
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     with file_system.open_output_stream(f"{path}/{name}") as file:
         for part in (MAGIC, np.array([len(section) for section in sections], "<i8"), *sections):
             file.write(part)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a URI as Spark writes it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
