@@ -38,7 +38,8 @@ WORD_BPE_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_SIGNS = string.punctuation.encode()
+# Latin, Greek and Cyrillic letters never compose with each other, and all but İ and Σ have one lower-case letter.
+_END_OF_CYRILLIC = 0x530
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -92,16 +93,24 @@ class _WordIds(dict[bytes, bytes]):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({b"": b""})
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        letters = [
+            letter
+            for letter in map(chr, range(_END_OF_CYRILLIC))
+            if letter.isalpha() and letter not in "İΣ" and tokenizer.normalizer.normalize_str(letter) == letter.lower()
+        ]
+        self.spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
+        self.letters_and_signs = re.compile(f"([{''.join(letters)}]+)([{re.escape(string.punctuation)}]*)").fullmatch
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(_SIGNS).lower()
-        if not letters.isalpha():
+        parts, room = self.letters_and_signs(word.decode()), REMEMBERED_WORDS
+        if not parts:
             ids = _encode_whole(self.tokenizer, word)
-        elif letters == word:
-            ids = pack_ids([token.id for token in self.merge(word.decode())])
+        elif (stem := parts[1].lower()) == parts[0]:
+            ids = pack_ids([token.id for token in self.merge(stem.translate(self.spelling))])
         else:
-            ids = self[letters] + self[word[len(letters) :]]
-        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+            # Putting a word together again is cheap, so most of the room is left to the stems.
+            ids, room = self[stem.encode()] + self[parts[2].encode()], REMEMBERED_WORDS // 5
+        if len(self) < room and len(word) <= LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 

@@ -40,6 +40,12 @@ def test_the_encoder_agrees_with_the_library(any_tokenizer, text):
     assert encoder.encode(text.encode()) == pack_ids(library.encode(text, add_special_tokens=False).ids)
 
 
+def test_every_letter_is_encoded_as_the_library_does(any_tokenizer):
+    _, library, encoder = any_tokenizer
+    text = " ".join(f"{sign} a{sign}, {sign}{sign}B's" for sign in map(chr, range(0x600)))
+    assert encoder.encode(text.encode()) == pack_ids(library.encode(text, add_special_tokens=False).ids)
+
+
 def greedy_words(ids: list[int]) -> list[int]:
     """Simple-8b for one block, one word at a time."""
     codes, packed = [0 if value >= simple8b.FIRST_ESCAPED_ID else value + 1 for value in ids], []
