@@ -44,7 +44,7 @@ class GridOrder:
     tasks halve theirs down to `leaf_vectors`.
     """
 
-    axes: int = 8
+    axes: int = 16
     block_values: int = 2**19
     fan_out: int = 8
     leaf_vectors: int = 256
@@ -242,10 +242,7 @@ def _links(left: _Interval, right: _Interval, cosine: float, leaf: int) -> Itera
     if len(left.places) < len(right.places):
         left, right = right, left
     if len(left.places) <= leaf:
-        similar = left.units @ right.units.T >= cosine
-        if similar.any():
-            rows, columns = np.nonzero(np.triu(similar, 1) if left is right else similar)
-            yield left.places[rows], right.places[columns]
+        yield from _compare(left, right, cosine)
         return
     first, second = left.halves()
     parts = [(first, first), (first, second), (second, second)] if left is right else [(first, right), (second, right)]
@@ -253,6 +250,18 @@ def _links(left: _Interval, right: _Interval, cosine: float, leaf: int) -> Itera
         yield from _links(one, other, cosine, leaf)
 
 
+def _compare(left: _Interval, right: _Interval, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links of two short intervals. Only vectors whose projections are close to another's are compared in full."""
+    squares = [(side.projections**2).sum(axis=1) for side in (left, right)]
+    closeness = left.projections @ right.projections.T
+    closeness -= squares[1] / 2
+    near = closeness >= (squares[0][:, None] - _epsilon(cosine) ** 2) / 2
+    if (near := np.triu(near, 1) if left is right else near).any():
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        one, other = np.nonzero(near[rows][:, columns] & (left.units[rows] @ right.units[columns].T >= cosine))
+        yield left.places[rows[one]], right.places[columns[other]]
+
+
 def _summarize(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """`(digest, n_links, component_id)` for the vectors that have links or copies."""
     components = connected_components(found.selectExpr("root AS src", "node AS dst").distinct())
