@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import duration, seconds_between
-from blotter.operators.skew import salted_join
-from blotter.plans.incidents import PLACE, categorized_only, located_only
+from blotter.plans.incidents import PLACE, categorized_only, located_only, much_analysed
 from blotter.schemas import require_columns
 
 # 2**14 registers give a standard error of 0.8 percent.
@@ -54,10 +53,14 @@ def analysis_delays(reports: DataFrame, analysis: DataFrame, percents: Sequence[
     require_columns(analysis, "report_analysis", "report_id", "category", "analyzed_at")
     assessed = analysis.select("report_id", "category", "analyzed_at")
     written = reports.select(F.col("id").alias("report_id"), "created_at")
+    timed = assessed.join(written, "report_id")
+    if (is_hot := much_analysed(analysis)) is not None:
+        # A salt could not tell exact repeats apart. The sketch bounds the hot ids, so their reports are broadcast.
+        in_place = assessed.where(is_hot).join(F.broadcast(written.where(is_hot)), "report_id")
+        timed = timed.where(~is_hot).unionByName(in_place)
     percentiles = F.percentile_approx("delay", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     return (
-        salted_join(assessed, written, ["report_id"])
-        .where("category IS NOT NULL AND analyzed_at >= created_at")
+        timed.where("category IS NOT NULL AND analyzed_at >= created_at")
         .withColumn("delay", seconds_between("created_at", "analyzed_at"))
         .groupBy("category")
         .agg(
