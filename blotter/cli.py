@@ -16,6 +16,7 @@ from blotter.jobs import refresh
 from blotter.plans import correlations, hotspots, temporal
 from blotter.plans.correlations import CorrelationSettings
 from blotter.queries import catalog
+from blotter.queries.common import RUN_TIME_VARIABLE
 from blotter.schemas import REPORTS, SchemaError
 from blotter.session import build_session
 from blotter.sources.jdbc import URL_VARIABLE
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if not options.source:
         parser.error(f"no source is configured: pass --source, or set {SOURCE_VARIABLE} or {URL_VARIABLE}")
+    if getattr(options, "resume", False) and not options.run_time:
+        parser.error("--resume needs the --run-time of the refresh that stopped")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -56,8 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     incidents = refresh.read_incidents(open_store(spark, options.source))
-    run = refresh.resume_refresh if options.resume else refresh.refresh_all
-    run(incidents, open_store(spark, options.target or options.source), _run_time(options), _jobs(options))
+    run, run_time = refresh.resume_refresh if options.resume else refresh.refresh_all, _run_time(options)
+    log.info("refreshing with --run-time %s", run_time.isoformat())
+    run(incidents, open_store(spark, options.target or options.source), run_time, _jobs(options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,7 +72,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     query: Callable[..., DataFrame] = catalog()[options.name]
-    offered = {"target": options.target, "run_time": _run_time(options), "csv_folder": options.csv_folder}
+    offered = {name: getattr(options, name) for name in ("target", "csv_folder", "redo")}
+    offered["run_time"] = _run_time(options)
     taken = inspect.signature(query).parameters
     result = query(spark, options.source, **{name: value for name, value in offered.items() if name in taken})
     if options.save_to:
@@ -103,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     configured = os.environ.get(SOURCE_VARIABLE) or os.environ.get(URL_VARIABLE)
     places.add_argument("--source", default=configured, help="a folder, catalog:<database> or a database URL")
     places.add_argument("--target", help="where tables are written; a refresh writes to its source by default")
-    places.add_argument("--run-time", type=datetime.fromisoformat, help="when lookbacks end; default: now")
+    pinned = os.environ.get(RUN_TIME_VARIABLE)
+    places.add_argument("--run-time", type=datetime.fromisoformat, default=pinned, help="when lookbacks end; or now")
     places.add_argument("--time-zone", type=ZoneInfo, default="UTC", help="the zone of weekdays and hours")
     places.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
 
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[places], help="run one query")
     run.add_argument("name", choices=list(catalog()), metavar="NAME")
     run.add_argument("--csv-folder", help="for the export loaders: read these files and not report_export_lines")
+    run.add_argument("--redo", action="store_true", help="for the hotspot backfill: compute stored runs again")
     run.add_argument("--save-to", help="write the result there under the query's name; default: show its first rows")
     run.set_defaults(handler=_run)
     return parser

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,18 @@ from pyspark.sql import functions as F
 
 from blotter.operators.skew import repeat_rows
 from blotter.plans.feeds import changed_reports, latest_changes
-from blotter.plans.incidents import PLACE, analyses_of, enrich_reports, is_recent, with_weekly_slot, within_lookback
+from blotter.plans.incidents import (
+    PLACE,
+    analyses_of,
+    enrich_reports,
+    is_recent,
+    much_analysed,
+    with_weekly_slot,
+    within_lookback,
+)
 from blotter.plans.temporal import LOOKBACK_DAYS
 from blotter.schemas import Schema, conform_output
+from blotter.sources.files import read_note, write_note
 from blotter.sources.tables import PartitionedTable
 from blotter.workspace import broadcast_if_small, materialize
 
@@ -36,19 +47,36 @@ def project_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime,
     """One row per recent incident, in the columns of the store."""
     tallies = within_lookback(enrich_reports(reports, analysis), days, as_of)
     dated = with_weekly_slot(tallies).withColumn("incident_date", F.to_date("created_at"))
-    incidents = repeat_rows(dated.withColumnRenamed("max_severity", "severity"), "incident_count")
+    incidents = dated.withColumnRenamed("max_severity", "severity")
+    if much_analysed(analysis) is not None:
+        incidents = repeat_rows(incidents, "incident_count")
     return conform_output(incidents, STORED_INCIDENTS)
 
 
 class IncidentStore:
-    """A Parquet table of the last `days` of incidents with one folder per date."""
+    """A Parquet table of the last `days` of incidents with one folder per date.
+
+    Dates are not replaced all at once, so a marker vouches for the store. It is withdrawn before each write, and
+    renewed afterwards with the moment that the store was brought to and the dates that it then had.
+    """
 
     def __init__(self, spark: SparkSession, path: str, days: int = LOOKBACK_DAYS):
         self.table, self.days = PartitionedTable(spark, path, STORED_INCIDENTS, "incident_date"), days
+        self._marker = f"{self.table.path}/_complete.json"
+
+    def covers(self, run_time: datetime) -> bool:
+        """Whether the last write finished, no date has gone since, and none has expired that `run_time` needs."""
+        marker = read_note(self.table.spark, self._marker)
+        return bool(marker) and (
+            datetime.fromisoformat(marker["as_of"]) <= run_time
+            and marker["days"] >= self.days
+            and set(marker["dates"]) == self.table.partitions()
+        )
 
     def rebuild(self, reports: DataFrame, analysis: DataFrame, as_of: datetime) -> None:
         """Replace whatever the store holds."""
-        self.table.replace_all(project_incidents(reports, analysis, as_of, self.days))
+        with self._writing(as_of):
+            self.table.replace_all(project_incidents(reports, analysis, as_of, self.days))
 
     def tallies(self) -> DataFrame:
         """The stored rows as input for `refresh_all`. Each job's lookback opens only the dates that it needs."""
@@ -68,8 +96,11 @@ class IncidentStore:
         """Apply a change feed, expire what `as_of` leaves behind, and return what happened to each date.
 
         Only changed reports are joined again and only dates that differ are written. The difference is taken from
-        what the store holds now, so a run that was stopped can simply be repeated.
+        what the store holds now, so a run can be repeated. One that was stopped in the middle of its write leaves a
+        store that no longer `covers` any time, and that is refused until it has been rebuilt.
         """
+        if not self.covers(as_of):
+            raise RuntimeError(f"The store at {self.table.path} does not cover {as_of}; rebuild it first")
         stored, latest = self.table.read(), materialize(latest_changes(changes))
         assessed = analyses_of(analysis, latest)
         arriving = materialize(project_incidents(changed_reports(latest), assessed, as_of, self.days))
@@ -80,10 +111,19 @@ class IncidentStore:
         # One row per folder of the store.
         touched = [str(row.incident_date) for row in dates.where("action != 'untouched'").collect()]
         after = current.join(changed, "report_id", "left_anti").unionByName(arriving)
-        self.table.replace(materialize(after.where(F.col("incident_date").cast("string").isin(touched))), touched)
+        rewritten = materialize(after.where(F.col("incident_date").cast("string").isin(touched)))
+        with self._writing(as_of):
+            self.table.replace(rewritten, touched)
         log.info("incident store: %d dates changed", len(touched))
         return dates
 
+    @contextmanager
+    def _writing(self, as_of: datetime) -> Iterator[None]:
+        write_note(self.table.spark, self._marker, {})
+        yield
+        marker = {"as_of": as_of.isoformat(), "days": self.days, "dates": sorted(self.table.partitions())}
+        write_note(self.table.spark, self._marker, marker)
+
 
 def _changes_by_date(stored: DataFrame, arriving: DataFrame, leaving: DataFrame) -> DataFrame:
     """Counts per date. A row that leaves and arrives again unchanged cancels out."""

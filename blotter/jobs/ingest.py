@@ -11,7 +11,7 @@ from blotter.plans import feeds
 from blotter.reporting import Reported, reported
 from blotter.schemas import ANALYSIS_MESSAGES, REPORT_ANALYSIS
 from blotter.sources.stores import FolderStore, Store
-from blotter.sources.tables import AppendTable
+from blotter.sources.tables import AppendTable, RangedTable
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,15 @@ def _stored_copy(reports: DataFrame, target: Store) -> DataFrame:
 
 
 def _publish_reports(reports: DataFrame, touched: DataFrame, target: Store) -> Reported:
-    touched, counts = materialize_measured(touched, **{name: F.count_if(F.col("action") == name) for name in ACTIONS})
-    target.replace("reports", feeds.merge_touched(reports, touched))
+    """Store the outcome. A folder gets new files only for the id ranges that differ, and none if nothing does."""
+    tallies = {name: F.count_if(F.col("action") == name) for name in ACTIONS}
+    touched, counts = materialize_measured(touched, differing=F.count_if("differs"), **tallies)
+    if counts.pop("differing") or not target.exists("reports"):
+        if not isinstance(target, FolderStore):
+            target.replace("reports", feeds.merge_touched(reports, touched))
+        elif (ranged := RangedTable(target.spark, target.path("reports"))).exists():
+            ranged.merge(touched.where("differs"), feeds.surviving(touched.where("differs")))
+        else:
+            ranged.replace(feeds.merge_touched(reports, touched))
     actions = broadcast_if_small(touched).select("id", "action")
     return reported("reports", target.read("reports").join(actions, "id", "left").fillna("kept", ["action"]), counts)

@@ -68,11 +68,19 @@ def touched_by_export(reports: DataFrame, parsed: DataFrame) -> DataFrame:
 def merge_touched(reports: DataFrame, touched: DataFrame) -> DataFrame:
     """The whole table after a feed. If `touched` is materialized and small, no report is shuffled."""
     untouched = reports.select(*REPORTS).join(broadcast_if_small(touched), "id", "left_anti")
-    return untouched.unionByName(touched.where("action != 'deleted'").drop("action"))
+    return untouched.unionByName(surviving(touched))
+
+
+def surviving(touched: DataFrame) -> DataFrame:
+    """The touched reports that were not deleted, shaped like the reports table."""
+    return touched.where("action != 'deleted'").select(*REPORTS)
 
 
 def _decide(reports: DataFrame, incoming: DataFrame, wins: Column, deletes: Column) -> DataFrame:
-    """Set one incoming row per id against the stored one. Deleting an unknown report gives a null `action`."""
+    """Set one incoming row per id against the stored one. Deleting an unknown report gives a null `action`.
+
+    `differs` says whether the stored table has to change for the row.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*rows.drop("id").columns).alias(name))
@@ -89,7 +97,9 @@ def _decide(reports: DataFrame, incoming: DataFrame, wins: Column, deletes: Colu
     changeable = (*REPORT_VALUES, "updated_at")
     values = (f"if(action = 'kept', stored.{name}, incoming.{name}) AS {name}" for name in changeable)
     decided = side(incoming, "incoming").join(side(stored, "stored"), "id", "left").withColumn("action", action)
-    return decided.selectExpr("id", *values, "stored.description", "action")
+    same_values = " AND ".join(f"stored.{name} <=> incoming.{name}" for name in changeable)
+    differs = f"if(action = 'updated', NOT ({same_values}), action != 'kept') AS differs"
+    return decided.selectExpr("id", *values, "stored.description", "action", differs)
 
 
 def version_history(reports: DataFrame, changes: DataFrame) -> DataFrame:
@@ -121,13 +131,21 @@ def version_history(reports: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def reports_at(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The reports table as it stood at `moment`, from `version_history`: each report's last version begun by then."""
-    begun = versions.where(F.col("valid_from").isNull() | (F.col("valid_from") <= timestamp(moment)))
-    version = F.struct(*REPORT_VALUES, F.col("valid_from").alias("updated_at"), "valid_to")
-    last = begun.groupBy(F.col("report_id").alias("id")).agg(F.max_by(version, "version_no").alias("version"))
-    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > timestamp(moment))
-    return last.select("id", "version.*").where(still_valid).drop("valid_to")
+def reports_at(reports: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """The reports table as it stood at `moment`: the stored rows, after the highest change of each made by then.
+
+    A stored row that was written after `moment` says nothing of its values before. Such a report comes with those
+    later values and with `is_known` false, unless its times show that it was only created after `moment`. If the
+    changes are few, no stored row is shuffled.
+    """
+    require_columns(reports, "reports", "id", *REPORT_VALUES, "updated_at")
+    latest = materialize(latest_changes(changes.where(F.col("changed_at") <= timestamp(moment))))
+    changed = broadcast_if_small(latest).select(F.col("report_id").alias("id"))
+    stored = reports.select("id", *REPORT_VALUES, "updated_at").join(changed, "id", "left_anti")
+    written_later = F.col("updated_at") > timestamp(moment)
+    created_later = (F.col("created_at") > timestamp(moment)) & (F.col("created_at") <= F.col("updated_at"))
+    unchanged = stored.where(~created_later.eqNullSafe(True)).withColumn("is_known", ~written_later.eqNullSafe(True))
+    return unchanged.unionByName(changed_reports(latest).withColumn("is_known", F.lit(True)))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

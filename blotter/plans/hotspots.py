@@ -75,12 +75,21 @@ def label_hotspots(
 
 def hotspot_stats(labelled: DataFrame, keys: Sequence[str] = ("hotspot_id",)) -> DataFrame:
     """One tally per hotspot, with the `SUMMARY` columns."""
-    by_category = tally(
+    return summarize_sums(hotspot_sums(labelled, keys), keys)
+
+
+def hotspot_sums(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One tally per `keys` and category, with the sums of its coordinates. Such rows can be added up further."""
+    return tally(
         drop_noise(labelled),
         *dict.fromkeys([*keys, "category"]),
         lat_sum=coordinate_sum("latitude", "incident_count"),
         lng_sum=coordinate_sum("longitude", "incident_count"),
     )
+
+
+def summarize_sums(by_category: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`hotspot_stats` from `hotspot_sums` with one row per `keys` and category."""
     sums = {"lat_sum": F.sum("lat_sum"), "lng_sum": F.sum("lng_sum")}
     return tally(by_category, *keys, primary_category=commonest("category"), **sums).select(
         *keys,

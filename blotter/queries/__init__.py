@@ -2,7 +2,7 @@
 
 All take `(spark, source)`, where `source` is a folder, `catalog:<database>` or a database URL. Those that write
 tables also take `target`, by default a new folder in the shared checkpoint folder. Those that look back from a
-moment also take `run_time`.
+moment also take `run_time`, by default now.
 
 Each `*_sql` module states what the queries of its neighbour return, in plain DuckDB SQL. The tests hold the two
 against each other.

@@ -8,73 +8,86 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.validation import clean_incidents
 from blotter.plans import hotspot_variants, hotspots, neighborhoods
-from blotter.queries.common import SNAPSHOT_TIME, hotspot_incidents, read_tables
+from blotter.queries.common import hotspot_incidents, read_tables, timed
 from blotter.schemas import conform_output
 
 
-def neighbor_pairs(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def neighbor_pairs(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Every pair of incident locations within the hotspot radius of each other."""
     return neighborhoods.location_pairs(hotspot_incidents(spark, source, run_time))
 
 
-def core_points(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def core_points(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The number of incidents around each recent report, and whether it can found a hotspot."""
     return neighborhoods.core_points(hotspot_incidents(spark, source, run_time))
 
 
-def core_components(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def core_components(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The groups of core reports that chains of neighbouring cores hold together."""
     return neighborhoods.core_components(hotspot_incidents(spark, source, run_time))
 
 
-def hotspot_members(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_members(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each recent report's hotspot and role, for drilling down from a hotspot."""
     return hotspots.hotspot_members(hotspot_incidents(spark, source, run_time))
 
 
-def k_distance(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def k_distance(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each recent report's distance to its fifth-nearest incident, a guide to choosing the radius."""
     return neighborhoods.k_distance(hotspot_incidents(spark, source, run_time))
 
 
-def hotspot_parameter_sweep(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_parameter_sweep(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The outcome of the clustering for three radii and three minimums, side by side."""
     return hotspot_variants.parameter_sweep(hotspot_incidents(spark, source, run_time))
 
 
-def category_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def category_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The hotspots of each category by itself."""
     return hotspot_variants.category_hotspots(hotspot_incidents(spark, source, run_time))
 
 
-def cleaned_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def cleaned_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Hotspots in which every real incident counts once and invalid reports not at all."""
     incidents = clean_incidents(*read_tables(spark, source, "reports", "report_analysis"), run_time).rows
     sites = hotspots.hotspot_sites(hotspots.hotspot_input(incidents, run_time))
     return conform_output(hotspots.find_hotspots(sites), hotspots.SUMMARY)
 
 
-def geodesic_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def geodesic_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Hotspots with a radius of one kilometre everywhere on the globe."""
     return hotspot_variants.geodesic_hotspots(hotspot_incidents(spark, source, run_time))
 
 
-def severity_weighted_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def severity_weighted_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Hotspots of harm, where an incident weighs as much as its severity."""
     reports, analysis = read_tables(spark, source, "reports", "report_analysis")
     return hotspot_variants.severity_weighted_hotspots(reports, analysis, run_time)
 
 
-def hotspot_subclusters(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_subclusters(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The tighter centres inside each hotspot, found at half the radius."""
     return hotspot_variants.subclusters(hotspot_incidents(spark, source, run_time))
 
 
-def variable_density_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def variable_density_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Hotspots in cities and countryside alike, each at the radius where it is most stable."""
     return hotspot_variants.variable_density_hotspots(hotspot_incidents(spark, source, run_time))
 
 
-def approx_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def approx_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each recent report's cluster with a radius up to a tenth too wide, which bounds the work in dense areas."""
     return hotspot_variants.approximate_members(hotspot_incidents(spark, source, run_time))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
+import os
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +19,37 @@ from blotter.workspace import ConfigurationError, fresh_folder
 
 WEEK = timedelta(weeks=1)
 
-# Fixed defaults keep a call without a run time reproducible. The command line passes the current time instead.
-SNAPSHOT_TIME = datetime(2024, 1, 31)
-FEED_END_TIME = SNAPSHOT_TIME + WEEK
+# A scheduler, or anyone who works on an old copy of the tables, can pin the clock with these variables.
+RUN_TIME_VARIABLE = "BLOTTER_RUN_TIME"
+FEED_END_VARIABLE = "BLOTTER_FEED_END_TIME"
+
+Query = Callable[..., DataFrame]
+
+
+def current_time(spark: SparkSession) -> datetime:
+    """Now, on the wall clock of the session's time zone, unless `BLOTTER_RUN_TIME` names another moment."""
+    pinned = os.environ.get(RUN_TIME_VARIABLE)
+    return datetime.fromisoformat(pinned) if pinned else spark.sql("SELECT localtimestamp()").first()[0]
+
+
+def feed_end_time(spark: SparkSession) -> datetime:
+    """The moment that the change feeds reach: the `current_time`, unless `BLOTTER_FEED_END_TIME` names another."""
+    pinned = os.environ.get(FEED_END_VARIABLE)
+    return datetime.fromisoformat(pinned) if pinned else current_time(spark)
+
+
+def timed(clock: Callable[[SparkSession], datetime] = current_time) -> Callable[[Query], Query]:
+    """Make an entry point read `clock`, once, when it is called without a `run_time`."""
+
+    def decorate(query: Query) -> Query:
+        @wraps(query)
+        def at_run_time(*arguments: object, **options: object) -> DataFrame:
+            given = inspect.signature(query).bind(*arguments, **options).arguments
+            return query(**{**given, "run_time": given.get("run_time") or clock(given["spark"])})
+
+        return at_run_time
+
+    return decorate
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:

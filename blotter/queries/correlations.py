@@ -7,49 +7,58 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import correlation_views, near_repeats, neighborhoods
-from blotter.queries.common import SNAPSHOT_TIME, all_incidents, correlation_incidents
+from blotter.queries.common import all_incidents, correlation_incidents, timed
 
 
-def spacetime_neighbors(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def spacetime_neighbors(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each report's coordinates in place and time of week, and its same-category neighbours there."""
     return neighborhoods.spacetime_neighbors(correlation_incidents(spark, source, run_time))
 
 
-def correlation_members(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def correlation_members(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each categorized report's cluster and role, for listing the reports behind a flagged cluster."""
     return correlation_views.correlation_members(correlation_incidents(spark, source, run_time))
 
 
-def cyclic_correlations(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def cyclic_correlations(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Correlation clusters that may run across midnight and across the end of the week."""
     return correlation_views.cyclic_correlations(correlation_incidents(spark, source, run_time))
 
 
-def organized_cluster_timeline(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def organized_cluster_timeline(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The reports of each likely organized cluster in time order, with the pauses and distances between them."""
     return correlation_views.organized_timeline(correlation_incidents(spark, source, run_time))
 
 
-def organized_hotspot_overlap(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def organized_hotspot_overlap(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The hotspots in which each likely organized cluster is active."""
     return correlation_views.organized_hotspot_overlap(all_incidents(spark, source), run_time)
 
 
-def report_risk_context(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def report_risk_context(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """What all three analyses say about each recent report."""
     return correlation_views.report_risk_context(all_incidents(spark, source), run_time)
 
 
-def near_repeat_chains(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def near_repeat_chains(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Sprees of same-category reports that follow each other closely in place and calendar time."""
     return near_repeats.chains(correlation_incidents(spark, source, run_time))
 
 
-def near_repeat_counts(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def near_repeat_counts(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The number of same-category pairs of reports by distance and days apart."""
     return near_repeats.pair_counts(correlation_incidents(spark, source, run_time))
 
 
-def category_colocation(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def category_colocation(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """How often each category of incident occurs near each other one."""
     return near_repeats.category_colocation(correlation_incidents(spark, source, run_time))

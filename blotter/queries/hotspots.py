@@ -10,64 +10,75 @@ from blotter.jobs.history import backfill_hotspots
 from blotter.plans import hotspot_history, hotspot_profiles
 from blotter.plans.hotspot_history import weekly_runs
 from blotter.plans.hotspot_profiles import member_locations
-from blotter.queries.common import SNAPSHOT_TIME, WEEK, all_incidents, hotspot_incidents, target_folder
+from blotter.queries.common import WEEK, all_incidents, hotspot_incidents, target_folder, timed
 
 WEEKLY_RUNS = 5
 
 
-def hotspot_median_centers(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_median_centers(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The best post in each hotspot: the point with the least total distance to its incidents."""
     return hotspot_profiles.median_centers(member_locations(hotspot_incidents(spark, source, run_time)))
 
 
-def hotspot_extent(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_extent(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each hotspot's measured size, and how many of its incidents the published circle covers."""
     return hotspot_profiles.extents(member_locations(hotspot_incidents(spark, source, run_time)))
 
 
-def hotspot_outline(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_outline(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The corners of a polygon around each hotspot, for drawing it on a map."""
     return hotspot_profiles.outlines(member_locations(hotspot_incidents(spark, source, run_time)))
 
 
-def hotspot_category_mix(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_category_mix(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The categories in each hotspot, and how much more common each is there than overall."""
     return hotspot_profiles.category_mix(hotspot_incidents(spark, source, run_time))
 
 
-def hotspot_weekly_risk(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_weekly_risk(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The risk of each weekday and hour within each hotspot."""
     return hotspot_profiles.weekly_risk(hotspot_incidents(spark, source, run_time))
 
 
-def top_hotspots(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def top_hotspots(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """A priority list: the ten most harmful hotspots of each primary category."""
     return hotspot_profiles.top_hotspots(hotspot_incidents(spark, source, run_time))
 
 
-def nearest_hotspot(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def nearest_hotspot(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The nearest hotspot of each recent report that is in none."""
     return hotspot_profiles.nearest_hotspots(hotspot_incidents(spark, source, run_time))
 
 
+@timed()
 def hotspot_backfill(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None, redo: bool = False
 ) -> DataFrame:
-    """Rebuild the hotspots of the last five weekly runs into `hotspot_history`."""
+    """Add the hotspots of the last five weekly runs to `hotspot_history`; with `redo`, also those it has."""
     path = target_folder(spark, target).path("hotspot_history")
-    return backfill_hotspots(all_incidents(spark, source), weekly_runs(run_time, WEEKLY_RUNS), path)
+    return backfill_hotspots(all_incidents(spark, source), weekly_runs(run_time, WEEKLY_RUNS), path, redo)
 
 
-def hotspot_lifecycle(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_lifecycle(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Which hotspots are new since last week, and which have ended, continued, merged or split."""
     return hotspot_history.lifecycle(all_incidents(spark, source), run_time - WEEK, run_time)
 
 
-def hotspot_tracks(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_tracks(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """A lasting identity and an age for the hotspots of the last five weekly runs."""
     return hotspot_history.tracks(all_incidents(spark, source), weekly_runs(run_time, WEEKLY_RUNS))
 
 
-def hotspot_hit_rate(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def hotspot_hit_rate(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """A backtest: the share of the last week's incidents that fell in the hotspots known before it."""
     return hotspot_history.hit_rate(all_incidents(spark, source), run_time)

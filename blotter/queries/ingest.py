@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs import ingest
 from blotter.jobs.incident_store import IncidentStore
 from blotter.plans.feeds import reports_at, version_history
-from blotter.queries.common import FEED_END_TIME, SNAPSHOT_TIME, WEEK, read_tables, target_folder, target_store
+from blotter.queries.common import WEEK, feed_end_time, read_tables, target_folder, target_store, timed
 from blotter.sources.exports import read_export_lines
 from blotter.sources.stores import read_source
 
@@ -42,13 +42,15 @@ def report_version_history(spark: SparkSession, source: str, target: str | None
     return store.read("report_versions")
 
 
-def reports_as_of(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME + WEEK / 2) -> DataFrame:
-    """The reports table as a refresh at the run time saw it, rebuilt from the snapshot and the change feed."""
-    return reports_at(version_history(*read_tables(spark, source, "reports", "report_changes")), run_time)
+@timed(lambda spark: feed_end_time(spark) - WEEK / 2)
+def reports_as_of(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
+    """The reports table at a past moment, by default half a week ago, with a flag where the history cannot tell."""
+    return reports_at(*read_tables(spark, source, "reports", "report_changes"), run_time)
 
 
+@timed()
 def incident_store(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Write the last 90 days' incidents to `incidents`, one folder per date, for all three jobs to share."""
     store = IncidentStore(spark, target_folder(spark, target).path("incidents"))
@@ -56,13 +58,14 @@ def incident_store(
     return store.table.read()
 
 
+@timed(feed_end_time)
 def incident_store_upkeep(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = FEED_END_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Apply `report_changes` to `incidents`, built as of a week ago if it is empty, and list each date's change."""
+    """Apply `report_changes` to `incidents`, built as of a week ago unless it is whole, and list each date's change."""
     reports, analysis, changes = read_tables(spark, source, "reports", "report_analysis", "report_changes")
     store = IncidentStore(spark, target_folder(spark, target).path("incidents"))
-    if not store.table.partitions():
+    if not store.covers(run_time):
         store.rebuild(reports, analysis, run_time - WEEK)
     return store.apply_changes(changes, analysis, run_time)
 

@@ -70,10 +70,17 @@ SELECT report_id, row_number() OVER (PARTITION BY report_id ORDER BY change_id N
        latitude, longitude, created_at, report_status, valid_from, valid_to, valid_to IS NULL AS is_current
 FROM ended WHERE change_type != 'delete'"""
 
-REPORTS_AS_OF = f"""
-SELECT report_id AS id, latitude, longitude, created_at, report_status, valid_from AS updated_at
-FROM ({REPORT_VERSION_HISTORY}) WHERE ifnull(valid_from <= '2024-02-03 12:00:00', true)
-QUALIFY version_no = max(version_no) OVER (PARTITION BY report_id) AND ifnull(valid_to > '2024-02-03 12:00:00', true)"""
+REPORTS_AS_OF = """
+WITH latest AS (
+    FROM report_changes WHERE changed_at <= '2024-02-03 12:00:00'
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY change_id DESC) = 1)
+SELECT id, latitude, longitude, created_at, report_status, updated_at,
+       ifnull(updated_at <= '2024-02-03 12:00:00', true) AS is_known
+FROM reports ANTI JOIN latest ON id = report_id
+WHERE NOT ifnull(created_at > '2024-02-03 12:00:00' AND created_at <= updated_at, false)
+UNION ALL
+SELECT report_id, latitude, longitude, created_at, report_status, changed_at, true
+FROM latest WHERE change_type != 'delete'"""
 
 _STORED = """
 report_id, created_at::DATE AS incident_date, created_at, day_of_week, hour_of_day, lat AS latitude,

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs.history import update_location_sketches
 from blotter.plans import maps, near_repeats, sketches
 from blotter.plans.audits import LOOKBACKS
-from blotter.queries.common import SNAPSHOT_TIME, all_incidents, hotspot_incidents, target_folder
+from blotter.queries.common import all_incidents, hotspot_incidents, target_folder, timed
 from blotter.sources.stores import read_source
 from blotter.sources.tables import PartitionedTable
 
 
+@timed()
 def heatmap_tiles(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Write the last 30 days' incidents per map tile to `heatmap_tiles`, one folder per zoom level."""
     tiles = PartitionedTable(spark, target_folder(spark, target).path("heatmap_tiles"), maps.TILES, "zoom")
@@ -23,31 +24,36 @@ def heatmap_tiles(
     return tiles.read()
 
 
-def density_surface(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def density_surface(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """A smooth surface of incident density on a fine grid."""
     return maps.density_surface(hotspot_incidents(spark, source, run_time))
 
 
-def significant_cells(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def significant_cells(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The small areas with more incidents than chance explains, given the level of their region."""
     return maps.significant_cells(hotspot_incidents(spark, source, run_time))
 
 
-def map_sample(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def map_sample(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """A weighted sample of recent reports for plotting, which thins crowded areas and keeps sparse ones whole."""
     return maps.map_sample(read_source(spark, source, "reports"), run_time)
 
 
-def repeat_locations(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def repeat_locations(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Exact locations with many reports: addresses that are hit repeatedly, and default map pins."""
     return near_repeats.repeat_locations(read_source(spark, source, "reports"), run_time)
 
 
+@timed()
 def approx_distinct_locations(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    run_time: datetime = SNAPSHOT_TIME,
+    run_time: datetime | None = None,
     changed_days: int = max(LOOKBACKS),
 ) -> DataFrame:
     """Store daily sketches as `daily_locations`, and estimate from them each category's places per lookback.

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.models import anomalies, forecasts, labels, zones
-from blotter.queries.common import SNAPSHOT_TIME, WEEK, all_incidents, read_tables, target_folder, target_store
+from blotter.queries.common import WEEK, all_incidents, read_tables, target_folder, target_store, timed
 from blotter.sources.stores import read_source
 
 LABEL_HOLDOUT = 2 * WEEK
 
 
+@timed()
 def predict_category(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Learn categories from descriptions; predict them for unlabelled reports and those of the last two weeks."""
     reports, analysis = read_tables(spark, source, "reports", "report_analysis")
@@ -22,8 +23,9 @@ def predict_category(
     return labels.predict_categories(reports, analysis, run_time - LABEL_HOLDOUT, path).rows
 
 
+@timed()
 def predict_severity(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Learn severities; estimate them for unlabelled reports and those of the last two weeks."""
     reports, analysis = read_tables(spark, source, "reports", "report_analysis")
@@ -31,26 +33,30 @@ def predict_severity(
     return labels.predict_severities(reports, analysis, run_time - LABEL_HOLDOUT, path).rows
 
 
-def forecast_slot_counts(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def forecast_slot_counts(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """A forecast of the last week's incidents per category and hour from the weeks before, beside the outcome."""
     return forecasts.forecast_slot_counts(all_incidents(spark, source), run_time - WEEK).rows
 
 
+@timed()
 def forecast_cell_risk(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Each small area's chance of a report in the last week, learned from the weeks before, beside the outcome."""
     path = target_folder(spark, target).path("cell_risk_model")
     return forecasts.forecast_cell_risk(read_source(spark, source, "reports"), run_time - WEEK, path).rows
 
 
+@timed()
 def response_zones(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Divide all recent reports into sixteen compact zones, and save the centres as `zone_centers`."""
     return zones.response_zones(read_source(spark, source, "reports"), run_time, target_store(spark, target))
 
 
-def unusual_incidents(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def unusual_incidents(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """How surprising each recent incident's category, hour and severity are for its area."""
     return anomalies.unusual_incidents(all_incidents(spark, source), run_time)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import validation
 from blotter.plans import audits, quality, sketches
-from blotter.queries.common import SNAPSHOT_TIME, read_tables, target_store
+from blotter.queries.common import read_tables, target_store, timed
 from blotter.sources.stores import read_source
 
 
+@timed()
 def validate_reports(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Quarantine the reports with a bad place, time or status, and list the rules that each one breaks."""
     reports = read_source(spark, source, "reports")
@@ -42,7 +43,8 @@ def swapped_coordinates(spark: SparkSession, source: str) -> DataFrame:
     return quality.swapped_coordinates(read_source(spark, source, "reports"))
 
 
-def job_input_funnel(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def job_input_funnel(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The rows that each of the three jobs has left after each of its filters."""
     return audits.job_input_funnel(*read_tables(spark, source, "reports", "report_analysis"), run_time)
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over a replay of the stored tables until it is used up.
 
-With the same `target`, a call resumes where an earlier one stopped. For a live feed, give the classes in
-`blotter.streaming` any streaming DataFrame.
+With the same `target`, a call resumes where an earlier one stopped and takes in the rows that were added since. For
+a live feed, give the classes in `blotter.streaming` any streaming DataFrame.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.refresh import published_verdicts
 from blotter.plans.feeds import REPORT_VALUES
-from blotter.queries.common import FEED_END_TIME, SNAPSHOT_TIME, hotspot_incidents, read_tables, target_folder
+from blotter.queries.common import feed_end_time, hotspot_incidents, read_tables, target_folder, timed
 from blotter.schemas import ANALYSIS_MESSAGES, REPORT_ANALYSIS, REPORT_CHANGES, REPORTS, pick
 from blotter.sources.replay import replay
 from blotter.sources.stores import open_store, read_source
@@ -20,7 +20,7 @@ from blotter.streaming.cells import CellBursts, CellWindows
 from blotter.streaming.hotspots import HotspotAlerts, HotspotUpkeep
 from blotter.streaming.ingest import AnalysisIngest, ReportAnalysisJoin, ReportUpsert
 from blotter.streaming.refresh import StreamingRefresh, StreamingSlots
-from blotter.streaming.runner import StreamingJob, state_sized_for
+from blotter.streaming.runner import StreamingJob
 
 FEED_SCHEMAS = {
     "reports": pick(REPORTS, "id", *REPORT_VALUES, "updated_at"),
@@ -30,8 +30,9 @@ FEED_SCHEMAS = {
 }
 
 
+@timed()
 def refresh_from_stream(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Refresh the three result tables after each batch of arriving reports, and list the final rows."""
     store = target_folder(spark, target)
@@ -61,8 +62,9 @@ def stream_report_analysis_join(spark: SparkSession, source: str, target: str |
     return job.settle()
 
 
+@timed()
 def stream_temporal_patterns(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The rated weekly slots, kept current by adding each batch of analyses to them."""
     folder = target_folder(spark, target).path("streaming_slots")
@@ -71,8 +73,9 @@ def stream_temporal_patterns(
     return job.result()
 
 
+@timed(feed_end_time)
 def stream_hotspot_upkeep(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = FEED_END_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The hotspots, kept current under a feed of inserted, moved and deleted reports."""
     folder = target_folder(spark, target).path("hotspot_upkeep")
@@ -81,8 +84,9 @@ def stream_hotspot_upkeep(
     return job.result()
 
 
+@timed()
 def stream_hotspot_alerts(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """One alert for each change that puts a completed report inside a known hotspot."""
     job = HotspotAlerts(hotspot_incidents(spark, source, run_time), target_folder(spark, target).path("alerting"))
@@ -107,6 +111,4 @@ def stream_cell_bursts(spark: SparkSession, source: str, target: str | None = No
 def _replay_into(job: StreamingJob, spark: SparkSession, source: str, *names: str) -> None:
     tables = read_tables(spark, source, *names)
     feeds = [replay(table, f"{job.folder}/replayed_{name}", FEED_SCHEMAS[name]) for name, table in zip(names, tables)]
-    with state_sized_for(spark, max(table.count() for table in tables)):
-        query = job.start(*feeds)
-    query.awaitTermination()
+    job.start(*feeds).awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs.history import backfill_slots, merge_slots
 from blotter.jobs.refresh import TEMPORAL
 from blotter.plans import temporal_views, trends
-from blotter.queries.common import SNAPSHOT_TIME, WEEK, all_incidents, target_folder, target_store, temporal_incidents
+from blotter.queries.common import WEEK, all_incidents, target_folder, target_store, temporal_incidents, timed
 from blotter.sources.stores import read_source
 
 
@@ -19,8 +19,9 @@ def temporal_backfill(spark: SparkSession, source: str, target: str | None = Non
     return backfill_slots(all_incidents(spark, source), read_source(spark, source, "refresh_runs"), path)
 
 
+@timed()
 def temporal_snapshot_merge(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Merge new slots into the stored temporal table, last week's if there is none, and list each slot's change."""
     incidents, store = all_incidents(spark, source), target_store(spark, target)
@@ -29,26 +30,31 @@ def temporal_snapshot_merge(
     return merge_slots(incidents, store, run_time).rows
 
 
-def temporal_rollup(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def temporal_rollup(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Dashboard totals over every combination of weekday, hour and category."""
     return temporal_views.rollup(temporal_incidents(spark, source, run_time))
 
 
-def high_risk_windows(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def high_risk_windows(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each category's stretches of consecutive high-risk hours, for planning shifts."""
     return temporal_views.high_risk_windows(temporal_incidents(spark, source, run_time))
 
 
-def regional_temporal_patterns(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def regional_temporal_patterns(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The rated weekly slots of each one-degree region."""
     return temporal_views.regional_patterns(temporal_incidents(spark, source, run_time))
 
 
-def daily_category_trend(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def daily_category_trend(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Each category's daily counts, with the change from week to week."""
     return trends.daily_category_trend(all_incidents(spark, source), run_time)
 
 
-def cell_spikes(spark: SparkSession, source: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+@timed()
+def cell_spikes(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """The days on which a small area had far more reports than in the four weeks before."""
     return trends.cell_spikes(read_source(spark, source, "reports"), run_time)

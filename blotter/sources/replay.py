@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.schemas import Schema, conform_output, ddl
 from blotter.sources.files import list_folder
-from blotter.sources.tables import SnapshotTable
+from blotter.sources.tables import AppendTable
+from blotter.workspace import ConfigurationError, materialize
 
 BATCHES = 3
 
@@ -22,14 +24,30 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
 def replay(rows: DataFrame, folder: str, schema: Schema, batches: int = BATCHES) -> DataFrame:
     """All of `rows` as a stream of at least `batches` batches, if there are that many rows.
 
-    The rows are laid out as files in `folder` once, without a shuffle; a restarted job finds the same files.
+    The rows are laid out as files in `folder`, without a shuffle, and a restarted job finds the same files. A later
+    call adds files for the rows that are new by then. It fails if rows have gone, since no stream can take one back.
     """
-    spark, laid_out = rows.sparkSession, SnapshotTable(rows.sparkSession, folder)
+    spark, rows, laid_out = rows.sparkSession, conform_output(rows, schema), AppendTable(rows.sparkSession, folder)
     if not laid_out.exists():
-        count = rows.count()
-        # For very few rows, rounding up could leave fewer files than batches.
-        per_file = math.ceil(count / batches) if count > batches**2 else 1
-        SnapshotTable(spark, folder, maxRecordsPerFile=per_file).replace(conform_output(rows, schema))
-    feed = laid_out.latest().folder
-    files = sum(name.endswith(".parquet") for name in list_folder(spark, feed))
-    return read_feed(spark, feed, schema, max(1, files // batches))
+        _lay_out(rows, folder, batches)
+    elif _fingerprint(rows) != _fingerprint(laid_out.read()):
+        if not laid_out.read().exceptAll(rows).isEmpty():
+            raise ConfigurationError(f"Rows that were replayed from {folder} have changed or gone; use a new target")
+        _lay_out(materialize(rows.exceptAll(laid_out.read())), folder, batches)
+    feeds = laid_out.folders()
+    files = sum(name.endswith(".parquet") for feed in feeds for name in list_folder(spark, feed))
+    finished = ",".join(feed.rpartition("/")[2] for feed in feeds)
+    return read_feed(spark, f"{folder}/{{{finished}}}", schema, max(1, files // batches))
+
+
+def _lay_out(rows: DataFrame, folder: str, batches: int) -> None:
+    count = rows.count()
+    # For very few rows, rounding up could leave fewer files than batches.
+    per_file = math.ceil(count / batches) if count > batches**2 else 1
+    AppendTable(rows.sparkSession, folder, maxRecordsPerFile=per_file).append(rows)
+
+
+def _fingerprint(rows: DataFrame) -> Row:
+    """The same for the same rows in any order. The hash skips nulls, so their places are hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.select(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()

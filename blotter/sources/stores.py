@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from blotter.sources.files import path_exists
 from blotter.sources.jdbc import JdbcStore, is_database_url
-from blotter.sources.tables import AppendTable, SnapshotTable
+from blotter.sources.tables import AppendTable, PartitionedTable, RangedTable, SnapshotTable
 from blotter.workspace import ConfigurationError, materialize, materialize_counted
 
 CATALOG_SCHEME = "catalog:"
@@ -55,12 +55,15 @@ class FolderStore:
         raise FileNotFoundError(f"There is no table {name} in {self.root}")
 
     def replace(self, name: str, rows: DataFrame, surrogate_key: str | None = None) -> None:
-        """Write a new snapshot."""
-        SnapshotTable(self.spark, self.path(name)).replace(rows)
-
-    def _written(self, name: str) -> SnapshotTable | AppendTable | None:
-        tables = (kind(self.spark, self.path(name)) for kind in (SnapshotTable, AppendTable))
-        return next((table for table in tables if table.exists()), None)
+        """Write a new snapshot, or all files of a table that is stored by ranges."""
+        ranged = RangedTable(self.spark, self.path(name))
+        (ranged if ranged.exists() else SnapshotTable(self.spark, self.path(name))).replace(rows)
+
+    def _written(self, name: str) -> RangedTable | SnapshotTable | AppendTable | PartitionedTable | None:
+        if not path_exists(self.spark, path := self.path(name)):
+            return None
+        tables = (kind(self.spark, path) for kind in (RangedTable, SnapshotTable, AppendTable))
+        return next((table for table in tables if table.exists()), None) or PartitionedTable.open(self.spark, path)
 
 
 class CatalogStore:

@@ -10,15 +10,19 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blotter.operators.skew import shuffle_partitions
 from blotter.schemas import Schema, conform_output, ddl, local_frame
-from blotter.sources.files import list_folder, path_exists
+from blotter.sources.files import list_folder, path_exists, read_note, write_note
+from blotter.workspace import broadcast_if_small, materialize_measured
 
 
 class Write(NamedTuple):
@@ -32,6 +36,8 @@ class _NumberedWrites:
     """A table of subfolders `<prefix><number>-<attempt>`, for one writer at a time."""
 
     prefix: str
+    marker = "_SUCCESS"
+    partition_columns: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str, **write_options: str | int):
         self.spark, self.path = spark, path.rstrip("/")
@@ -45,7 +51,7 @@ class _NumberedWrites:
         """The last finished write."""
         return next(self._finished(), None)
 
-    def _write(self, rows: DataFrame, number: int | None) -> None:
+    def _write(self, rows: DataFrame, number: int | None) -> Write:
         following = latest.number + 1 if (latest := self.latest()) else 0
         number = following if number is None else number
         if number < following - 1:
@@ -53,9 +59,12 @@ class _NumberedWrites:
         if number < following:
             # A stateful stream that replays a batch must still compute it, or its state would not advance.
             rows.write.format("noop").mode("append").save()
-        else:
-            folder = f"{self.path}/{self.prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
-            rows.write.options(**self.write_options).parquet(folder)
+            return latest
+        folder = f"{self.path}/{self.prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_columns:
+            rows = rows.hint("rebalance", *self.partition_columns)
+        rows.write.options(**self.write_options).partitionBy(*self.partition_columns).parquet(folder)
+        return Write(number, folder)
 
     def _read(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
@@ -67,17 +76,24 @@ class _NumberedWrites:
         found = (re.fullmatch(rf"{self.prefix}(\d{{8,}})-\w+", name) for name in list_folder(self.spark, self.path))
         attempts = sorted((Write(int(match[1]), f"{self.path}/{match[0]}") for match in found if match), reverse=True)
         earlier = (write for write in attempts if before is None or write.number < before)
-        return (write for write in earlier if path_exists(self.spark, f"{write.folder}/_SUCCESS"))
+        return filter(self._is_finished, earlier)
+
+    def _is_finished(self, write: Write) -> bool:
+        return path_exists(self.spark, f"{write.folder}/{self.marker}")
 
 
 class SnapshotTable(_NumberedWrites):
-    """A table that is replaced whole. Readers see the old rows or the new ones, never neither and never both."""
+    """A table that is replaced whole. Readers see the old rows or the new ones, never neither and never both.
+
+    Each version is a plain Parquet folder. For other programs, `_current.json` names the latest as its `folder`.
+    """
 
     prefix = "v"
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write the next version. A stream passes its batch id, so that a replayed batch changes nothing."""
-        self._write(rows, version)
+        written = self._write(rows, version)
+        write_note(self.spark, f"{self.path}/_current.json", {"folder": written.folder.rpartition("/")[2]})
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below `before`. Later writes do not change the returned frame."""
@@ -101,44 +117,53 @@ class AppendTable(_NumberedWrites):
         """The rows of all finished batches."""
         return self._read(list(self._finished()))
 
+    def folders(self) -> list[str]:
+        """The folders of all finished batches."""
+        return [write.folder for write in self._finished()]
+
 
 class KeyedTable(_NumberedWrites):
     """A table with one row per key that a stream keeps current.
 
-    A batch writes only the rows that it changes, and readers take the newest row of each key. Every
-    `rewrite_every` batches the table is written whole, which bounds what a reader has to merge.
+    A batch writes only the rows that it changes. Every `rewrite_every` batches the table is written whole, as a new
+    *base*. Readers merge only the changes since then, so their filters reach the base's files, and with a
+    `partition_column` decide which of its folders are opened.
     """
 
     prefix = "change"
     rewrite_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_column: str | None = None):
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self.keys, self.partition_columns = list(keys), [partition_column] if partition_column else []
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Remove the keys in `removed`, then insert or replace `rows`. Batch ids must rise from 0."""
+        """Remove the keys in `removed`, then insert or replace `rows`, one per key. Batch ids must rise from 0."""
 
         def step(part: DataFrame, number: int, is_removal: bool) -> DataFrame:
             return part.withColumns({"_step": F.lit(number).cast("bigint"), "_removed": F.lit(is_removal)})
 
-        changes = step(rows, 2 * batch_id + 1, is_removal=False)
-        if removed is not None:
+        changes, earlier = step(rows, 2 * batch_id + 1, is_removal=False), self._needed(batch_id)
+        if not self.exists():
+            # A partitioned write without rows leaves no file to take the schema from.
+            write_note(self.spark, f"{self.path}/_schema.json", changes.schema.jsonValue())
+        if earlier and removed is not None:
             removals = step(removed.select(*self.keys), 2 * batch_id, is_removal=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if batch_id % self.rewrite_every == 0 and (earlier := self._needed(batch_id)):
+        if earlier and batch_id % self.rewrite_every == 0:
             changes = self._newest(self._read(earlier).unionByName(changes))
         self._write(changes, batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch `before`.
-
-        `matching` holds some of the key columns; only the rows with those values are merged and returned.
-        """
-        changes = self._read(self._needed(before))
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
-        return self._newest(changes).drop("_step", "_removed")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the batch `before`."""
+        writes = self._needed(before)
+        rows = self._read(writes[-1:])
+        if writes[:-1]:
+            changes = self._read(writes[:-1])
+            changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
+            is_changed = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+            rows = rows.join(changed, is_changed, "left_anti").unionByName(self._newest(changes))
+        return rows.drop("_step", "_removed")
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a replay of the latest batch needs."""
@@ -146,7 +171,15 @@ class KeyedTable(_NumberedWrites):
         needed = self._needed(before=writes[0].number) if writes else []
         return [write.folder for write in writes[1 + len(needed) :]]
 
+    def _read(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
+            return super()._read(writes)
+        schema = StructType.fromJson(read_note(self.spark, f"{self.path}/_schema.json"))
+        parts = (self.spark.read.schema(schema).parquet(write.folder) for write in writes)
+        return reduce(DataFrame.union, parts).select(*schema.names)
+
     def _needed(self, before: int | None = None) -> list[Write]:
+        """The changes, newest first, and then their base."""
         needed = []
         for write in self._finished(before):
             needed.append(write)
@@ -160,6 +193,63 @@ class KeyedTable(_NumberedWrites):
         return newest.where("NOT _removed").select(*changes.columns)
 
 
+class RangedTable(_NumberedWrites):
+    """A large table with one row per `id`, in files that each hold a range of ids.
+
+    A merge writes anew only the files that hold a changed id. It counts once its folder has the list of all files
+    that make up the table from then on.
+    """
+
+    prefix, marker = "ranges", "_files.json"
+    rows_per_file = 1_000_000
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, maxRecordsPerFile=self.rows_per_file)
+
+    def files(self) -> list[str]:
+        """The table's Parquet files, relative to its folder."""
+        return read_note(self.spark, f"{latest.folder}/{self.marker}") if (latest := self.latest()) else []
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame."""
+        return self._read_files(self.files())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold exactly `rows`."""
+        self._commit(rows, shuffle_partitions(rows), kept=[])
+
+    def merge(self, ids: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows with these `ids`, and add `rows`, whose ids must be among them."""
+        ids, extent = materialize_measured(ids.select("id"), low=F.min("id"), high=F.max("id"), count=F.count("*"))
+        located = self.read().select("id", F.substring_index("_metadata.file_path", "/", -2).alias("file"))
+        located = located.where(F.col("id").between(extent["low"], extent["high"]))
+        hits = located.join(broadcast_if_small(ids), "id", "left_semi")
+        touched = {row.file for row in hits.select("file").distinct().collect()}
+        if touched:
+            rows = self._read_files(touched).join(broadcast_if_small(ids), "id", "left_anti").unionByName(rows)
+        ranges = max(len(touched), extent["count"] // self.rows_per_file + 1)
+        self._commit(rows, ranges, kept=[file for file in self.files() if file not in touched])
+
+    def superseded(self) -> list[str]:
+        """The files of finished writes that the table no longer uses."""
+        written = {file for write in self._finished() for file in self._files_of(write)}
+        return [f"{self.path}/{file}" for file in sorted(written.difference(self.files()))]
+
+    def _is_finished(self, write: Write) -> bool:
+        return read_note(self.spark, f"{write.folder}/{self.marker}") is not None
+
+    def _commit(self, rows: DataFrame, ranges: int, kept: list[str]) -> None:
+        written = self._write(rows.repartitionByRange(ranges, "id").sortWithinPartitions("id"), None)
+        write_note(self.spark, f"{written.folder}/{self.marker}", kept + self._files_of(written))
+
+    def _files_of(self, write: Write) -> list[str]:
+        names = (name for name in list_folder(self.spark, write.folder) if name.endswith(".parquet"))
+        return [f"{write.folder.rpartition('/')[2]}/{name}" for name in sorted(names)]
+
+    def _read_files(self, files: Collection[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{file}" for file in files)) if files else self._read([])
+
+
 class PartitionedTable:
     """An ordinary partitioned Parquet folder whose partitions are replaced or dropped one by one.
 
@@ -171,6 +261,12 @@ class PartitionedTable:
         self.spark, self.path, self.schema, self.column = spark, path.rstrip("/"), schema, partition_column
         self._drop_list = SnapshotTable(spark, f"{self.path}/_dropped")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> PartitionedTable | None:
+        """The table that was written to `path`, if any was."""
+        layout = read_note(spark, f"{path}/_layout.json")
+        return cls(spark, path, layout["schema"], layout["partition_column"]) if layout else None
+
     def partitions(self) -> set[str]:
         """The values that have rows."""
         return set(self._folders()) - self._dropped()
@@ -184,6 +280,9 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that `rows` fall in, drop the others among `partitions`, and touch no more."""
+        if PartitionedTable.open(self.spark, self.path) is None:
+            layout = {"schema": dict(self.schema), "partition_column": self.column}
+            write_note(self.spark, f"{self.path}/_layout.json", layout)
         seen = Observation()
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = conform_output(rows, self.schema).hint("rebalance", self.column)

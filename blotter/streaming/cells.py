@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.clock import period_number
 from blotter.operators.sessions import event_spans, merge_spans
 from blotter.plans.incidents import CELL, completed_reports, located_only, with_cell
 from blotter.sources.tables import KeyedTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import broadcast_if_small, materialize
+from blotter.workspace import broadcast_if_small, materialize, materialize_measured
+
+CELL_WEEK = (*CELL, "week")
 
 
 class CellWindows:
@@ -44,29 +47,35 @@ class CellBursts:
     """Keeps each cell's runs of reports with no pause longer than `pause`.
 
     Spark's session windows need a watermark before they emit anything. Here the runs are stored instead, short ones
-    too, and each batch merges its reports into the runs of its own cells, so a late report can join two of them.
+    too, so a late report can join two of them. They are stored by week and cut at its ends. A batch therefore opens
+    only its own weeks, and rewrites only the runs within a pause of its reports.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause: timedelta = timedelta(hours=1), min_reports: int = 3):
         self.folder, self.pause, self.min_reports = folder, pause, min_reports
-        self.runs = KeyedTable(spark, f"{folder}/cell_runs", [*CELL, "first_at"])
+        self.runs = KeyedTable(spark, f"{folder}/cell_runs", [*CELL_WEEK, "first_at"], partition_column="week")
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume."""
-        return start_batches(_in_cells(reports), self._merge, self.folder, every)
+        dated = _in_cells(reports).withColumn("week", period_number("created_at", timedelta(weeks=1)))
+        return start_batches(dated, self._merge, self.folder, every)
 
     def result(self) -> DataFrame:
         """The runs so far that are long enough to be bursts, open ones included."""
-        bursts = self.runs.read().withColumnRenamed("event_count", "report_count")
+        bursts = merge_spans(self.runs.read(), CELL, self.pause).withColumnRenamed("event_count", "report_count")
         return bursts.where(F.col("report_count") >= self.min_reports)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        spans, reopened = event_spans(batch, CELL, "created_at", self.pause).drop("period"), None
+        spans, reopened = event_spans(batch, CELL_WEEK, "created_at", self.pause).drop("period"), None
         if batch_id:
-            spans = materialize(spans)
-            reopened = materialize(self.runs.read(before=batch_id, matching=broadcast_if_small(spans).select(*CELL)))
+            spans, seen = materialize_measured(spans, weeks=F.collect_set("week"))
+            stored = self.runs.read(before=batch_id).where(F.col("week").isin(list(seen["weeks"])))
+            new, pause = broadcast_if_small(spans), F.lit(self.pause)
+            is_close = [stored["first_at"] <= new["last_at"] + pause, stored["last_at"] >= new["first_at"] - pause]
+            same_place = [stored[key] == new[key] for key in CELL_WEEK]
+            reopened = materialize(stored.join(new, [*same_place, *is_close], "left_semi"))
             spans = reopened.unionByName(spans)
-        self.runs.upsert(merge_spans(spans, CELL, self.pause), batch_id, removed=reopened)
+        self.runs.upsert(merge_spans(spans, CELL_WEEK, self.pause), batch_id, removed=reopened)
 
 
 def _in_cells(reports: DataFrame) -> DataFrame:

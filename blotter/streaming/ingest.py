@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.clock import duration, period_number, seconds_between
 from blotter.plans.feeds import accepted_analyses, latest_changes, parse_messages, rejected_messages
-from blotter.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from blotter.sources.tables import AppendTable, KeyedTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import materialize
+from blotter.workspace import materialize, materialize_counted
 
 
 class AnalysisIngest:
@@ -69,19 +69,18 @@ class ReportAnalysisJoin:
     ):
         self.folder, self.early, self.late = folder, early, late
         self.log = AppendTable(spark, f"{folder}/inserts_and_matches")
-        self.unmatched = SnapshotTable(spark, f"{folder}/unmatched_inserts")
+        self.unmatched = KeyedTable(spark, f"{folder}/unmatched_inserts", ["change_id"])
 
     def start(self, changes: DataFrame, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Every match is logged once, and every insert as it arrives, for `settle` to look at."""
-        inserts = changes.where("change_type = 'insert'").select("change_id", "report_id", "changed_at")
+        """Start or resume. Every match is logged once, and so is every insert, for `settle` to look at."""
+        inserts = changes.where("change_type = 'insert'").select("change_id", "report_id", "changed_at").distinct()
         messages = messages.select("message_id", "report_id", "received_at").distinct()
 
         # With a period in the join key, an insert meets only those messages of its report that are near in time.
         first, last = F.col("changed_at") - duration(self.early), F.col("changed_at") + duration(self.late)
         length = self.early + self.late
         matches = (
-            inserts.distinct()
-            .withColumn("period", F.explode(F.array(period_number(first, length), period_number(last, length))))
+            inserts.withColumn("period", F.explode(F.array(period_number(first, length), period_number(last, length))))
             .join(messages.withColumn("period", period_number("received_at", length)), ["report_id", "period"])
             .where(F.col("received_at").between(first, last))
             .withColumn("wait_seconds", seconds_between("changed_at", "received_at"))
@@ -91,12 +90,17 @@ class ReportAnalysisJoin:
         return start_batches(logged, self.log.append, self.folder, every)
 
     def settle(self) -> DataFrame:
-        """Write the inserts that have no match so far, and return them together with all matches.
+        """Bring the stored inserts without a match up to date, and return them together with all matches.
 
-        A message can be delivered any time later, so "no match" only ever holds as of a batch.
+        A message can be delivered any time later, so "no match" only ever holds as of a batch. An insert is written
+        when it is first found unmatched, and withdrawn if a match turns up.
         """
         logged = self.log.read()
         matches, inserts = logged.where("message_id IS NOT NULL"), logged.where("message_id IS NULL")
-        matched = matches.select("change_id").distinct()
-        self.unmatched.replace(inserts.distinct().join(matched, "change_id", "left_anti"))
+        matched, latest = matches.select("change_id").distinct(), self.unmatched.latest()
+        stored = self.unmatched.read() if latest else inserts.limit(0)
+        new, added = materialize_counted(inserts.join(matched.union(stored.select("change_id")), "change_id", "anti"))
+        found, withdrawn = materialize_counted(stored.join(matched, "change_id", "semi"))
+        if added or withdrawn or not latest:
+            self.unmatched.upsert(new, latest.number + 1 if latest else 0, removed=found)
         return matches.unionByName(self.unmatched.read())

@@ -3,66 +3,105 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.jobs.refresh import JOBS, Job, refresh_all
 from blotter.plans.feeds import REPORT_VALUES
-from blotter.plans.incidents import enrich_reports, tally
-from blotter.plans.temporal import RATED_SLOT, SLOT_KEY, rate_slots, temporal_input, weekly_slot_stats
+from blotter.plans.incidents import (
+    DEFAULT_SEVERITY,
+    TALLY,
+    completed_reports,
+    enrich_reports,
+    tally,
+    with_weekly_slot,
+    within_lookback,
+)
+from blotter.plans.temporal import LOOKBACK_DAYS, RATED_SLOT, SLOT_KEY, rate_slots
 from blotter.schemas import conform_output
 from blotter.sources.stores import Store
-from blotter.sources.tables import KeyedTable, SnapshotTable
+from blotter.sources.tables import KeyedTable, PartitionedTable, SnapshotTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import broadcast_if_small, materialize
+from blotter.workspace import broadcast_if_small, materialize_measured
+
+REPORT_SLOTS = {"id_range": "bigint", "report_id": "bigint", "day_of_week": "int", "hour_of_day": "int"}
 
 
 class StreamingRefresh:
     """Stores arriving reports and refreshes the result tables over all of them after each batch.
 
     One report can merge clusters and one expiry can split them, so the jobs run afresh and keep no state.
-    `source` supplies `report_analysis`, which is read anew each time, and `clock` supplies the run time.
+    `source` supplies `report_analysis`, which is read anew each time, and `clock` supplies the run time. Reports are
+    stored by the month of their creation, and a refresh opens only the months of its lookback.
     """
 
     def __init__(
         self, source: Store, target: Store, folder: str, clock: Callable[[], datetime], jobs: Sequence[Job] = JOBS
     ):
         self.source, self.target, self.folder, self.clock, self.jobs = source, target, folder, clock, jobs
-        self.arrived = KeyedTable(source.spark, f"{folder}/arrived_reports", ["id"])
+        self.arrived = KeyedTable(source.spark, f"{folder}/arrived_reports", ["id"], partition_column="month")
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Of a report's versions the last to arrive counts, and within a batch the last updated."""
         versions = reports.select("id", F.struct("updated_at", *REPORT_VALUES).alias("version"))
         return start_batches(versions, self._refresh, self.folder, every)
 
+    def recent_reports(self, run_time: datetime) -> DataFrame:
+        """The arrived reports of the months that any job looks back to."""
+        earliest = run_time - timedelta(days=max(job.lookback_days for job in self.jobs))
+        return self.arrived.read().where(F.col("month") >= earliest.year * 100 + earliest.month)
+
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("id").agg(F.max("version").alias("version"))
-        self.arrived.upsert(newest.select("id", "version.*"), batch_id)
-        incidents = enrich_reports(self.arrived.read(), self.source.read("report_analysis"))
-        refresh_all(incidents, self.target, self.clock(), self.jobs)
+        month = F.year("created_at") * 100 + F.month("created_at")
+        self.arrived.upsert(newest.select("id", "version.*").withColumn("month", month), batch_id)
+        run_time = self.clock()
+        incidents = enrich_reports(self.recent_reports(run_time), self.source.read("report_analysis"))
+        refresh_all(incidents, self.target, run_time, self.jobs)
 
 
 class StreamingSlots:
-    """Adds arriving analyses to the weekly slots. Earlier analyses are never read again."""
+    """Adds arriving analyses to the weekly slots. Earlier analyses are never read again.
 
-    def __init__(self, reports: DataFrame, folder: str, as_of: datetime):
-        self.reports, self.folder, self.as_of = reports, folder, as_of
+    At each start, the slots of the reports that count are stored by range of id. A batch opens only its own ranges.
+    """
+
+    def __init__(self, reports: DataFrame, folder: str, as_of: datetime, reports_per_range: int = 5_000_000):
+        self.reports, self.folder, self.as_of, self.reports_per_range = reports, folder, as_of, reports_per_range
         self.slots = SnapshotTable(reports.sparkSession, f"{folder}/weekly_slots")
+        self.lookup = PartitionedTable(reports.sparkSession, f"{folder}/report_slots", REPORT_SLOTS, "id_range")
 
     def start(self, analysis: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume."""
-        return start_batches(analysis.select("report_id", "category", "severity"), self._add, self.folder, every)
+        id_range = self._store_lookup()
+        incidents = analysis.where("category IS NOT NULL").select(
+            "report_id", "category", F.coalesce("severity", F.lit(DEFAULT_SEVERITY)).alias("max_severity")
+        )
+        tallies = incidents.withColumns({"incident_count": F.lit(1), "severity_sum": F.col("max_severity")})
+        return start_batches(tallies.withColumn("id_range", id_range), self._add, self.folder, every)
 
     def result(self) -> DataFrame:
         """The rated slots so far."""
         return conform_output(self.slots.read(), RATED_SLOT)
 
+    def _store_lookup(self) -> Column:
+        """Write the lookup, and return the range of a `report_id`. Stray ids far from the rest widen no range."""
+        counted = with_weekly_slot(within_lookback(completed_reports(self.reports), LOOKBACK_DAYS, self.as_of))
+        count, bulk = counted.select(F.count("*"), F.percentile_approx("report_id", [0.05, 0.95], 100)).first()
+        width = (bulk[1] - bulk[0] + 1) * self.reports_per_range / count if count else 1.0
+        id_range = F.floor(F.col("report_id") / width)
+        self.lookup.replace_all(counted.withColumn("id_range", id_range))
+        return id_range
+
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = enrich_reports(self.reports, broadcast_if_small(materialize(batch)))
-        slots = weekly_slot_stats(temporal_input(arrived, self.as_of))
+        # Adding up first leaves even the most analysed report one row per category.
+        arrived = tally(batch, "id_range", "report_id", "category")
+        arrived, seen = materialize_measured(arrived, ranges=F.collect_set("id_range"))
+        known = self.lookup.read().where(F.col("id_range").isin(list(seen["ranges"])))
+        added = known.join(broadcast_if_small(arrived), "report_id").select(*SLOT_KEY, *TALLY)
         if batch_id:
-            slots = tally(slots.unionByName(self.slots.read(before=batch_id).select(*slots.columns)), *SLOT_KEY)
-        self.slots.replace(rate_slots(slots), batch_id)
+            added = added.union(self.slots.read(before=batch_id).select(*added.columns))
+        self.slots.replace(rate_slots(tally(added, *SLOT_KEY)), batch_id)

@@ -2,24 +2,17 @@
 
 No job here has a watermark. Reports arrive weeks late or dated months ahead, and the batch jobs count them all, so
 a watermark would drop rows that belong in the result. Every sink is keyed by batch id, which makes a replayed batch
-harmless.
+harmless. A stream keeps for life as many state partitions as `spark.sql.shuffle.partitions` says at its first start.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-KEYS_PER_STATE_PARTITION = 1_000_000
-
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
-
 
 class StreamingJob(Protocol):
     """A job keeps its checkpoint and its tables in `folder`, and `start` takes its input streams."""
@@ -28,22 +21,6 @@ class StreamingJob(Protocol):
     start: Callable[..., StreamingQuery]
 
 
-@contextmanager
-def state_sized_for(spark: SparkSession, keys: int) -> Iterator[None]:
-    """Give the streams that start inside no more state partitions than `keys` and the cores call for.
-
-    A stream keeps the session's partition count for life, and each batch commits every partition, even an empty one.
-    """
-    needed = max(spark.sparkContext.defaultParallelism, keys // KEYS_PER_STATE_PARTITION)
-    with _starting:
-        configured = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, min(needed, int(configured)))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, configured)
-
-
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

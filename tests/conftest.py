@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from blotter.queries.common import FEED_END_VARIABLE, RUN_TIME_VARIABLE, WEEK
 from blotter.session import build_session
 from tests.limits import lowered_limits
+from tests.made_up import NOW
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_clock() -> Iterator[None]:
+    """The sample tables are a snapshot taken at `NOW`, and their feeds cover the week after it."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, NOW.isoformat())
+        patch.setenv(FEED_END_VARIABLE, (NOW + WEEK).isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from blotter.jobs import history, ingest, validation
-from blotter.jobs.incident_store import IncidentStore
+from blotter.jobs.incident_store import IncidentStore, project_incidents
 from blotter.jobs.refresh import TEMPORAL, run_job
 from blotter.plans.sketches import distinct_locations
 from blotter.queries import ingest as ingest_queries
+from blotter.queries.refresh import refresh_from_incident_store
 from blotter.sources.stores import FolderStore
+from blotter.sources.tables import RangedTable
 from tests.made_up import NOW, RECENTLY, analysis, change, frame, incidents, message, one_series, report, write_tables
 
 DAY, WEEK = timedelta(days=1), timedelta(weeks=1)
@@ -42,6 +45,26 @@ def test_merging_a_feed_again_changes_no_value(spark, target):
     assert sorted(target.read("reports").collect()) == stored
 
 
+def test_a_merge_writes_only_the_ranges_that_differ(spark, target, monkeypatch):
+    reports, table = frame(spark, "reports", map(report, range(400))), RangedTable(spark, target.path("reports"))
+
+    def files_after(*feed):
+        ingest.merge_changes(reports, frame(spark, "report_changes", feed), target)
+        return set(table.files())
+
+    small_feed = change(2, 7, lat=9), change(3, 8, change_type="delete")
+    first, second = files_after(change(1, 1_000)), files_after(*small_feed)
+    assert len(first) == 8 and len(first - second) == len(second - first) == 1
+    assert table.superseded() == [f"{table.path}/{file}" for file in first - second]
+    assert files_after(*small_feed) == second and len(list(Path(table.path).iterdir())) == 2
+
+    monkeypatch.setattr("blotter.sources.tables.write_note", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        files_after(change(4, 300, change_type="delete"))
+    stored = dict(target.read("reports").select("id", "latitude").collect())
+    assert stored == {id: 9 if id == 7 else 1 for id in (*range(400), 1_000) if id != 8}
+
+
 def test_csv_files_are_upserted_once_and_bad_lines_quarantined(spark, tmp_path, target):
     # The lines are made up for the test, one of them broken on purpose.
     lines = [f"1,5,5,,first,{NOW + DAY}", f"1,6,6,,second,{NOW + DAY}", "2,7,7,,stale,", "3,,,,,", "x,,,,,"]
@@ -107,6 +130,26 @@ def test_store_upkeep_writes_only_the_dates_that_differ(spark, tmp_path, target)
     assert sorted(store.table.read().select("report_id", "latitude").collect()) == [(1, 1), (2, 9), (2, 9), (5, 1)]
     assert upkeep() == ["untouched"] * 3 and files_by_folder(store.table.path) == after
     assert run_job(TEMPORAL, store.tallies(), target, NOW + WEEK).loaded == 4
+    assert sorted(FolderStore(spark, str(tmp_path)).read("store").collect()) == sorted(store.table.read().collect())
+
+
+def test_a_store_that_is_half_built_or_too_new_is_rebuilt(spark, tmp_path, target):
+    reports = [report(1), report(2, created_at=NOW - DAY), report(3, created_at=NOW - 88 * DAY)]
+    source = write_tables(tmp_path / "source", reports=reports, report_analysis=list(map(analysis, (1, 2, 3))))
+    store = IncidentStore(spark, target.path("incidents"))
+    one_date = project_incidents(frame(spark, "reports", reports[:1]), frame(spark, "report_analysis", []), NOW)
+    store.table.replace(one_date)
+    assert not store.covers(NOW + WEEK)
+
+    ingest_queries.incident_store_upkeep(spark, source, target.root, NOW + WEEK)
+    assert sorted(row.report_id for row in target.read("incidents").collect()) == [1, 2]
+    assert store.covers(NOW + WEEK) and not store.covers(NOW)
+    assert refresh_from_incident_store(spark, source, target.root, NOW).count() == 3
+
+
+def test_the_store_repeats_the_rows_of_a_much_analysed_report(spark, at_any_size):
+    analyses = frame(spark, "report_analysis", [analysis(1)] * 90 + [analysis(2)])
+    assert project_incidents(frame(spark, "reports", map(report, (1, 2))), analyses, NOW).count() == 91
 
 
 def test_a_hotspot_backfill_resumes_and_redoes_single_runs(spark, tmp_path):

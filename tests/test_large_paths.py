@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.queries import correlations, correlations_sql, ingest, ingest_sql, refresh, refresh_sql
+from blotter.queries import (
+    correlations,
+    correlations_sql,
+    ingest,
+    ingest_sql,
+    quality,
+    refresh,
+    refresh_sql,
+    streams,
+    streams_sql,
+)
+from tests import promises
 from tests.comparison import assert_matches_sql
 from tests.made_up import odd_tables, write_tables
 
@@ -15,6 +26,9 @@ CASES = {
     correlations.near_repeat_counts: correlations_sql.NEAR_REPEAT_COUNTS,
     correlations.category_colocation: correlations_sql.CATEGORY_COLOCATION,
     ingest.report_version_history: ingest_sql.REPORT_VERSION_HISTORY,
+    ingest.merge_report_changes: ingest_sql.MERGE_REPORT_CHANGES,
+    streams.stream_cell_bursts: streams_sql.STREAM_CELL_BURSTS,
+    streams.stream_temporal_patterns: streams_sql.STREAM_TEMPORAL_PATTERNS,
 }
 
 
@@ -22,3 +36,8 @@ CASES = {
 def test_the_result_is_the_same(spark, tmp_path, as_if_large, query):
     source = write_tables(tmp_path, **odd_tables(seed=2))
     assert_matches_sql(query(spark, source).toArrow(), CASES[query], source)
+
+
+def test_the_delays_of_a_much_analysed_report_all_count(spark, tmp_path, as_if_large):
+    source = write_tables(tmp_path, **odd_tables(seed=2))
+    promises.approx_analysis_delay(quality.approx_analysis_delay(spark, source).toArrow(), source)

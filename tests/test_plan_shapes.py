@@ -12,6 +12,8 @@ from blotter.plans.incidents import within_lookback
 from blotter.plans.temporal import weekly_slot_stats
 from blotter.queries import catalog
 from blotter.queries.common import hotspot_incidents, temporal_incidents
+from blotter.sources.stores import FolderStore
+from blotter.streaming.refresh import StreamingRefresh
 from tests.made_up import NOW, frame, report
 
 
@@ -66,3 +68,12 @@ def test_a_lookback_opens_only_its_dates_of_the_incident_store(spark, tmp_path,
     store = IncidentStore(spark, str(tmp_path))
     store.rebuild(frame(spark, "reports", [report(1)]), frame(spark, "report_analysis", []), NOW)
     assert re.search(r"PartitionFilters: .*>= 2024-01-01", plan_of(within_lookback(store.tallies(), 30, NOW)))
+
+
+def test_a_streaming_refresh_opens_only_its_months_and_groups_only_the_changes(spark, tmp_path, plan_of):
+    store = FolderStore(spark, str(tmp_path))
+    job = StreamingRefresh(store, store, str(tmp_path), lambda: NOW)
+    for batch_id in range(2):
+        job.arrived.upsert(frame(spark, "reports", [report(batch_id)]).selectExpr("*", "202401 AS month"), batch_id)
+    plan = plan_of(job.recent_reports(NOW))
+    assert re.search(r"PartitionFilters: .*>= 202311", plan) and "LeftAnti" in plan

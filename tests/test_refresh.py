@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +18,8 @@ from blotter.jobs.refresh import (
     resume_refresh,
     table_state,
 )
+from blotter.queries.common import RUN_TIME_VARIABLE
+from blotter.queries.refresh import temporal_patterns
 from blotter.sources.jdbc import URL_VARIABLE
 from blotter.sources.stores import FolderStore
 from tests.limits import settings
@@ -65,6 +67,31 @@ def test_a_value_that_overflows_fails_the_job_and_spares_the_table(spark, series
     assert table_state(target, TEMPORAL) == (1, 12, NOW)
 
 
+def test_the_run_time_is_now_unless_it_is_pinned(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    tables = one_series(created_at=started)
+    source = write_tables(tmp_path, **{**tables, "reports": [report(1), *tables["reports"][1:]]})
+    (slot,) = temporal_patterns(spark, source).collect()
+    assert slot.incident_count == 11 and started <= slot.last_updated < started + timedelta(minutes=10)
+
+
+def test_resuming_needs_the_run_time(monkeypatch, capsys):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    with pytest.raises(SystemExit):
+        cli.main(["refresh", "--source", "anywhere", "--resume"])
+    assert "--resume needs the --run-time" in capsys.readouterr().err
+
+
+def test_the_command_line_redoes_a_backfill_on_request(tmp_path, target):
+    def incidents_after(size, *options):
+        places = ["--source", write_tables(tmp_path / f"{size}", **one_series(size)), "--target", target.root]
+        assert cli.main(["run", "hotspot_backfill", *places, *options]) == 0
+        return {row.incident_count for row in target.read("hotspot_history").collect()}
+
+    assert [incidents_after(5), incidents_after(7, "--redo")] == [{5}, {7}]
+
+
 def test_the_command_line_needs_a_source(monkeypatch, capsys):
     for variable in (cli.SOURCE_VARIABLE, URL_VARIABLE):
         monkeypatch.delenv(variable, raising=False)

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from blotter.plans.incidents import completed_reports, within_lookback
 from blotter.schemas import REPORTS
 from blotter.sources.exports import read_export_lines
-from blotter.sources.jdbc import URL_VARIABLE, JdbcStore, connection_options, embedded_database
+from blotter.sources.jdbc import URL_VARIABLE, JdbcStore, embedded_database
 from blotter.sources.replay import replay
 from blotter.sources.stores import open_store, publish_if_nonempty
 from blotter.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
@@ -67,6 +69,13 @@ def test_a_snapshot_that_is_being_read_survives_its_replacement(spark, tmp_path,
     assert table.superseded() == [str(folder) for folder in tmp_path.glob("v00000000-*")]
 
 
+def test_another_program_can_find_and_read_the_current_snapshot(spark, tmp_path, pairs):
+    for amount in (1, 2):
+        open_store(spark, tmp_path).replace("totals", pairs(("a", amount)))
+    current = json.loads((tmp_path / "totals" / "_current.json").read_text())["folder"]
+    assert pq.read_table(tmp_path / "totals" / current).to_pylist() == [{"name": "a", "amount": 2}]
+
+
 def test_a_batch_is_appended_once_even_after_a_failed_attempt(spark, tmp_path, pairs):
     table, rows = AppendTable(spark, str(tmp_path)), pairs(("a", 1), ("b", 2))
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
@@ -118,6 +127,13 @@ def test_values_survive_the_database_and_text_is_compared_exactly(spark, databas
     assert [row.report_id for row in recent.collect()] == [2**40]
 
 
+def test_the_database_holds_back_rows_with_other_values(spark, database):
+    statuses = ["complete", "completed", "completed twice", "it's", "pending", None]
+    database.replace("reports", frame(spark, "reports", (report(1, report_status=status) for status in statuses)))
+    fetched = database.read("reports", among={"report_status": ["complete", "completed", "it's"]})
+    assert sorted(row.report_status for row in fetched.collect()) == ["complete", "completed", "it's"]
+
+
 def test_a_table_with_text_keys_is_fetched_by_time_ranges(spark, database):
     times = [None, *(NOW + timedelta(hours=hours, microseconds=1) for hours in range(40))]
     rows = spark.createDataFrame([(f"r{id}", time) for id, time in enumerate(times)], "id string, sent timestamp_ntz")
@@ -153,9 +169,10 @@ def test_a_task_that_inserts_twice_repeats_no_row(database, pairs, monkeypatch):
     assert database.read("totals").collect() == [("a", 1)]
 
 
-def test_a_connection_string_becomes_jdbc_options():
+@pytest.mark.parametrize("scheme", ["postgresql", "postgres", "postgresql+psycopg2"])
+def test_a_connection_string_becomes_jdbc_options(spark, scheme):
     # The host and the credentials are made up for the test.
-    options = connection_options("postgresql://ann:p%40ss@db.invalid:5432/incidents?sslmode=require")
+    options = open_store(spark, f"{scheme}://ann:p%40ss@db.invalid:5432/incidents?sslmode=require").options
     url = "jdbc:postgresql://db.invalid:5432/incidents?sslmode=require"
     assert options == {"url": url, "user": "ann", "password": "p@ss"}
 
@@ -198,3 +215,14 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, si
     start_batches(stream, lambda batch, _: batches.append(batch.collect()), str(tmp_path)).awaitTermination()
     assert len(batches) >= 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(size))
+
+
+def test_a_second_replay_adds_the_new_rows_and_refuses_lost_ones(spark, tmp_path):
+    def delivered(*ids):
+        stream, rows = replay(frame(spark, "reports", map(report, ids)), f"{tmp_path}/feed", REPORTS), []
+        start_batches(stream, lambda batch, _: rows.extend(batch.collect()), str(tmp_path)).awaitTermination()
+        return sorted(row.id for row in rows)
+
+    assert [delivered(1, 2), delivered(2, 1), delivered(1, 2, 2, 3)] == [[1, 2], [], [2, 3]]
+    with pytest.raises(ConfigurationError, match="changed or gone"):
+        delivered(2, 2, 3, 4)

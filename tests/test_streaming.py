@@ -11,6 +11,7 @@ import pytest
 from blotter.jobs.refresh import TEMPORAL, table_state
 from blotter.sources.replay import read_feed
 from blotter.sources.stores import FolderStore
+from blotter.sources.tables import KeyedTable
 from blotter.streaming.cells import CellBursts, CellWindows
 from blotter.streaming.hotspots import HotspotAlerts, HotspotUpkeep
 from blotter.streaming.ingest import AnalysisIngest, ReportAnalysisJoin, ReportUpsert
@@ -66,6 +67,11 @@ def deliver(spark, tmp_path):
     return run
 
 
+def last_written(table: KeyedTable) -> int:
+    """The rows and removals of the table's latest batch."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.latest().folder).rglob("*.parquet"))
+
+
 def test_messages_are_stored_once(spark, folder, deliver):
     job, good, bad = AnalysisIngest(spark, folder), message(1, '{"severity": 2}'), message(2, "[]")
     deliver(job, analysis_messages=[good, good, bad])
@@ -92,7 +98,10 @@ def test_inserts_and_messages_match_in_either_order(spark, folder, deliver):
     deliver(job, report_changes=inserts[:1], analysis_messages=before)
     assert job.settle().collect() == [(1, None, 1, None)]
     deliver(job, report_changes=inserts, analysis_messages=before + after)
-    assert sorted(job.settle().collect()) == [(1, 3, 1, 21_600), (2, 1, 2, -60), (3, None, 3, None)]
+    for _ in range(2):
+        assert sorted(job.settle().collect()) == [(1, 3, 1, 21_600), (2, 1, 2, -60), (3, None, 3, None)]
+    assert job.log.read().count() == 3 + 2
+    assert (job.unmatched.latest().number, last_written(job.unmatched)) == (1, 2)
 
 
 def test_a_future_report_pushes_no_window_out(spark, folder, deliver):
@@ -112,11 +121,21 @@ def test_a_late_report_joins_two_bursts(spark, folder, deliver):
     assert job.result().collect() == [(100, 200, RECENTLY, RECENTLY + 6 * HOUR, 7)]
 
 
+def test_a_report_reopens_only_the_burst_that_it_touches(spark, folder, deliver):
+    job, thursday = CellBursts(spark, folder), NOW + 24 * HOUR
+    earlier = [report(step, created_at=NOW - 2 * step * HOUR) for step in range(200)]
+    deliver(job, reports=[*earlier, report(1, created_at=thursday - HOUR), report(2, created_at=thursday)])
+    deliver(job, reports=[report(3, created_at=thursday - 2 * HOUR)])
+    assert last_written(job.runs) == 2
+    assert job.result().collect() == [(100, 200, thursday - 2 * HOUR, thursday, 3)]
+
+
 def test_slots_add_each_batch_once(spark, folder, deliver):
-    job = StreamingSlots(frame(spark, "reports", [report(1)]), folder, NOW)
+    job = StreamingSlots(frame(spark, "reports", map(report, range(1, 80, 2))), folder, NOW, reports_per_range=10)
     deliver(job, report_analysis=[analysis(1, severity=5)] * 2)
     deliver(job, report_analysis=[analysis(1, severity=2), analysis(2)])
     assert job.result().collect() == [(1, 10, "theft", 3, 4, "critical")]
+    assert len(job.lookup.partitions()) >= 4
 
 
 def test_each_refresh_sees_all_reports_so_far_and_the_current_analyses(spark, tmp_path, folder, deliver):
@@ -149,5 +168,7 @@ def test_hotspots_merge_split_and_dissolve(spark, folder, deliver):
 
     assert sizes_after(change(1, 99, 0, 30)) == [5, 5, 5]
     assert sizes_after(change(3, 99, 0, 0.008)) == [11, 5]
+    # The report that moved, and the five whose hotspot it joined to an older one.
+    assert last_written(job.members) == 2 + 5
     assert sizes_after(change(4, 99, change_type="delete"), change(2, 99, 0, 0.008), change(5, 0, None)) == [5, 5]
     assert dict(job.members.read().groupBy("root_id").count().collect()) == {None: 4, 5: 5, 10: 5}
