@@ -18,7 +18,7 @@ from blotter.plans.incidents import COMPLETED_STATUSES, enrich_reports, is_recen
 from blotter.schemas import CRIME_CORRELATIONS, HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, Schema, local_frame
 from blotter.sources.jdbc import JdbcStore
 from blotter.sources.stores import Store, publish_if_nonempty
-from blotter.workspace import materialize_measured, scratch_table
+from blotter.workspace import materialize_measured, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -181,7 +181,9 @@ def _inputs(incidents: DataFrame, run_time: datetime, jobs: Sequence[Job]) -> It
     lookbacks = sorted({job.lookback_days for job in jobs})
     shortest = F.coalesce(*(F.when(is_recent(days, run_time), days) for days in lookbacks))
     recent = within_lookback(incidents, lookbacks[-1], run_time).withColumn("lookback_days", shortest)
-    with scratch_table(recent, "lookback_days") as stored:
+    with scratch_folder(recent.sparkSession) as folder:
+        recent.write.partitionBy("lookback_days").parquet(folder)
+        stored = recent.sparkSession.read.schema(recent.schema).parquet(folder)
         yield [stored.where(F.col("lookback_days") <= job.lookback_days).drop("lookback_days") for job in jobs]
 
 

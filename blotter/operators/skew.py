@@ -26,15 +26,14 @@ _hot_keys: weakref.WeakKeyDictionary[SparkContext, dict[tuple, Column | None]] =
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column | None:
     """A condition that holds for the hot keys of `rows`, or nothing if there are none.
 
-    It takes one pass over the key columns and shuffles one sketch per core. Each row counts `cost` times.
+    It takes one pass over the key columns and shuffles one sketch per task. Each row counts `cost` times.
     """
     limit = HOT_KEY_ROWS // cost
     if (size := known_size(rows)) and size.rows <= limit:
         return None
     tracked = min(max(TRACKED_KEYS_PER_PARTITION * shuffle_partitions(rows), FEWEST_TRACKED_KEYS), MOST_TRACKED_KEYS)
     heaviest = f"filter(approx_top_k(key_hash, {tracked}, {tracked}), key -> key.count > {limit}).item"
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    hashed = rows.select(F.xxhash64(*keys).alias("key_hash")).coalesce(cores)
+    hashed = in_few_tasks(rows.select(F.xxhash64(*keys).alias("key_hash")))
     hashes = hashed.selectExpr(heaviest).first()[0]
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
@@ -97,6 +96,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return copies.drop(times)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """`rows` for tasks that each emit a large summary: enough for every core, also while a cluster is still growing."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, min(shuffle_partitions(rows), 1_000)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of `rows` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

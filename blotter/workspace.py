@@ -57,12 +57,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, partition_column: str) -> Iterator[DataFrame]:
-    """`rows` as partitioned Parquet, whose readers skip what they do not need. Its new folder goes with the block."""
-    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "scratch")
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again when the block ends."""
+    folder = fresh_folder(spark, "scratch")
     try:
-        rows.write.partitionBy(partition_column).parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield folder
     finally:
         file_system, location = locate(spark, folder)
         file_system.delete(location, True)
