@@ -85,7 +85,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A rejected text still names its nearest language, and ties go to the first in alphabetical order. A text that is
     null or has no letter is `und`, with score 0 and no entropy, and is rejected; so is every text if no language was
     learned. A very long text is read whole, `in_parts`. Each row is judged by itself, so repeated rows, null ids and
-    empty tables need no care.
+    empty tables need no care. Other columns pass through, unless they have one of the four names.
     """
     return with_fields(docs, _identify(docs, identifier), "lang_pred", "score", "cross_entropy", "rejected")
 

@@ -44,7 +44,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     `(license, dice, n_bigrams, passage)`. The match with the most shared bigrams comes first, and gives `license` and
     `dice`; both are null without a match. `licenses` are the sorted names of all matches. Ties go to the closer match
     and then to the first name. A text that is null, empty or one word matches nothing, nor does such a template.
-    Each row is scanned whole and by itself, so repeated rows, null ids and empty tables need no care.
+    Each row is scanned whole and by itself, so repeated rows, null ids and empty tables need no care. Other
+    columns pass through, unless they have one of the four names.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")

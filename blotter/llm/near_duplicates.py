@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     `component_id` is the smallest id that chains of links reach, and `kept` says that it is the row's own. A text
     that is null or has no words is linked with nothing. Repeated rows get the same result, and different texts under
     one id are different documents. A null id names a group only if the group has no other. Texts of any length are
-    compared whole, and an empty table gives no rows.
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_keepers(docs, similarity).selectExpr(
         "key.doc_id", "n_shingles", "keeper.doc_id AS component_id", "key.doc_id <=> keeper.doc_id AS kept"

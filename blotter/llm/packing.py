@@ -28,6 +28,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     All pieces of a document but its last are full. `ids` are little-endian unsigned 32-bit integers. A null or
     empty text is one piece with just the end id, and rows with a repeated or null id each give their own pieces.
+    Other columns are ignored.
     """
     encoder, end = shared_encoder(docs.sparkSession, tokenizer_path), pack_ids([end_id])
 
@@ -60,7 +61,7 @@ def pack_pieces(
 
     `pieces` need a `length` from 1 to `capacity`; any other is an error. A bin is final once it is `nearly_full`.
     If a level leaves as many groups as it had, its bins cannot be merged, and they are final too. Equal pieces are
-    all placed, and an empty table gives no rows.
+    all placed, and an empty table gives no rows. Other columns pass through, unless they have one of the two names.
     """
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     # The checkpoint fixes the item numbers. A bin takes the number of its first item.

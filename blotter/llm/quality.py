@@ -58,6 +58,7 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     A text that is null, empty or blank scores 0. A very long one is read whole, as one chain for each of its
     `in_parts`. Each row is scored by itself, so repeated rows, null ids and empty tables need no care.
+    Other columns pass through, unless they have one of the two names.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= GOOD_FROM).cast("int")})

@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768
 
     Texts of more than `chunk_chars` characters are spliced from `n_chunks` chunks that reach `overlap` characters
     into each neighbour; the result gives the overlap that it took. A null or empty text has no bytes and no tokens.
-    Rows with a repeated or null id are counted one by one, and an empty table gives no rows.
+    Rows with a repeated or null id are counted one by one, other columns are ignored, and an empty table gives
+    no rows.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be positive")

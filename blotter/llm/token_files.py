@@ -52,7 +52,7 @@ def write_token_files(
 
     A file ends with the first document that brings it to `ids_per_file`, which bounds a task's memory; no document is
     split. A null or empty text is just the end id. Rows with the same id are all written, ordered by a hash of their
-    text, and null ids come last. An empty table gives an empty manifest.
+    text, and null ids come last. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     if path_exists(spark, f"{folder}/manifest"):

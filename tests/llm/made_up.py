@@ -57,7 +57,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, None),
         (7, prose(draw, 2_000)),
         (8, "x" * 40_000),
-        (9, "It's é J̌ İ ΟΔΟΣ 漢字 😀 a\x00b\xa0c d <|endoftext|>x y<|startoftext|>!"),
+        (9, "It's e\u0301 J\u030c İ ΟΔΟΣ 漢字 😀 a\x00b\xa0c\u2028d <|endoftext|>x y<|startoftext|>!"),
         (-(2**63), "One"),
         (2**63 - 1, "one"),
     ]

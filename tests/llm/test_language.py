@@ -74,7 +74,7 @@ def test_learned_languages_are_named_and_others_rejected(spark, identifier):
 
 
 def test_odd_rows_get_a_result(spark, identifier):
-    identified = identify_languages(documents(spark, [*odd_rows(), (10, "́"), (11, "𠀀")]), identifier).collect()
+    identified = identify_languages(documents(spark, [*odd_rows(), (10, "\u0301"), (11, "𠀀")]), identifier).collect()
     assert len(identified) == len(odd_rows()) + 2
     for row in identified:
         if any(map(str.isalpha, row.text or "")):

@@ -20,7 +20,7 @@ from tests.llm.made_up import bag, documents, odd_rows, prose
 
 # Fragments at which a tokenizer's rules change: contractions, special tokens, marks and kinds of space.
 FRAGMENTS = [
-    *"aB's1.!<|>_ \n\t\x0b\x1c\x85\xa0 éJİΣ漢😀́̌가",
+    *"aB's1.!<|>_ \n\t\x0b\x1c\x85\xa0\u2003éJİΣ漢😀\u0301\u030c\u1100\u1161",
     *("'ll", "'RE", "The", "word", "   ", "<|endoftext|>", "<|ENDOFTEXT|>", "endoftext"),
 ]
 ID_RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 700)), max_size=8)
@@ -111,7 +111,7 @@ def test_spliced_counts_equal_whole_ones(spark, any_tokenizer):
     draw = random.Random(2)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(40, 600))) for _ in range(300)]
     # Runs that are longer than the overlap hide every boundary from a seam.
-    runs = ["a" * 700, " " * 700, "!" * 701, "e" + "̣́" * 350, "<|endoftext|>" * 60, "'s" * 351]
+    runs = ["a" * 700, " " * 700, "!" * 701, "e" + "\u0301\u0323" * 350, "<|endoftext|>" * 60, "'s" * 351]
     texts += [f"{prose(draw, 9)}{run}{prose(draw, 30)}" for run in runs]
     counts = count_tokens(documents(spark, enumerate(texts)), path, chunk_chars=101, overlap=40).collect()
 
@@ -132,4 +132,4 @@ def test_odd_rows_are_counted(spark, tokenizer_path, library_ids):
 def test_broken_utf8_is_read_as_replacement_characters(spark, tokenizer_path, library_ids):
     # The bytes are deliberately corrupted for the test.
     docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
-    assert count_tokens(docs, tokenizer_path).first().n_tokens == len(library_ids("a�b"))
+    assert count_tokens(docs, tokenizer_path).first().n_tokens == len(library_ids("a\ufffdb"))
