@@ -23,10 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import map_batches, places_in_runs, slices
+from blotter.llm.batches import map_batches, map_groups, places_in_runs, slices
 from blotter.operators.components import connected_components, smallest_connected
 from blotter.operators.ordering import with_row_id
-from blotter.operators.skew import salted_join, shuffle_partitions
+from blotter.operators.skew import in_few_tasks, salted_join, shuffle_partitions
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
 # The principal axes are sought among so many leading components. Any orthonormal axes keep the result exact.
@@ -62,6 +62,14 @@ class _Interval(NamedTuple):
         return [_Interval(*(field[part] for field in self)) for part in (slice(middle), slice(middle, None))]
 
 
+class _Links(NamedTuple):
+    """Which of the vectors at the places `rows` are `linked` with which at the places `columns`."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    linked: np.ndarray
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, cosine: float, by: Sequence[str] = (), plan: GridOrder = GridOrder()
 ) -> DataFrame:
@@ -71,7 +79,7 @@ def near_duplicate_vectors(
     `n_links` counts the other rows linked directly, `component_id` is the smallest id that chains of links reach, and
     `kept` says that it is the row's own. A row links with nothing if a `by` value is null, or if its vector is null,
     empty, zero, or has a component that is null or not finite. Repeated rows are linked with each other. A null id
-    names a group only if the group has no other, and an empty table gives no rows.
+    names a group only if the group has no other. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 < cosine < 1:
         raise ValueError("The cosine must lie strictly between -1 and 1")
@@ -120,9 +128,8 @@ def principal_axes(nodes: DataFrame, width: int, count: int) -> np.ndarray:
         cells = np.flatnonzero(np.tril(sums))
         yield pa.record_batch({"cell": cells, "moment": sums.ravel()[cells]})
 
-    # Each task emits a whole matrix, so there are no more of them than can run at once.
-    spread = nodes.select("vector").coalesce(nodes.sparkSession.sparkContext.defaultParallelism)
-    totals = map_batches(spread, moments, "cell bigint, moment double").groupBy("cell").sum("moment").toArrow()
+    partial = map_batches(in_few_tasks(nodes.select("vector")), moments, "cell bigint, moment double")
+    totals = partial.groupBy("cell").sum("moment").toArrow()
     sums = np.zeros((width + 1, width + 1))
     sums.ravel()[totals[0].to_numpy()] = totals[1].to_numpy()
     sums /= max(sums[-1, -1], 1)
@@ -192,18 +199,15 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, plan: GridOrder)
 def _join_blocks(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, cosine: float, plan: GridOrder) -> DataFrame:
     """`(node, links, root)` for each pair of blocks: the rows that a node links with there, and one that it reaches."""
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["left_members"], batch["right_members"]):
-                sides = [left.values, right.values] if right.is_valid else [left.values]
-                yield _join_sides(sides, axes, cosine, plan.leaf_vectors)
+    def join(pair: pa.Table) -> pa.Table:
+        sides = [members.values for members in pair.sort_by("block")["members"]]
+        return pa.table(_join_sides(sides, axes, cosine, plan.leaf_vectors))
 
-    for side in ("left", "right"):
-        members = blocks.select(F.col("block").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = pairs.join(members, side)
-    paired = pairs.withColumn("right_members", F.when(F.col("left") != F.col("right"), F.col("right_members")))
-    spread = paired.repartition(shuffle_partitions(paired), "left", "right")
-    return map_batches(spread, join, "node bigint, links bigint, root bigint")
+    own_blocks = F.explode(F.array_distinct(F.array("left", "right")))
+    seats = materialize(pairs.select(F.concat_ws("-", "left", "right").alias("pair"), own_blocks.alias("block")))
+    seated = salted_join(seats, blocks.select("block", "members"), ["block"], cost=plan.leaf_vectors)
+    spread = seated.repartition(shuffle_partitions(seated), "pair")
+    return map_groups(spread, "pair", join, "node bigint, links bigint, root bigint")
 
 
 def _join_sides(sides: list[pa.StructArray], axes: np.ndarray, cosine: float, leaf: int) -> pa.RecordBatch:
@@ -224,16 +228,17 @@ def _join_sides(sides: list[pa.StructArray], axes: np.ndarray, cosine: float, le
     for group in np.intersect1d(shared, groups[:split]):
         left = interval(group, 0, split)
         right = left if len(sides) == 1 else interval(group, split, len(members))
-        for one, other in _links(left, right, cosine, leaf):
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            if (apart := roots[one] != roots[other]).any():
-                roots = smallest_connected(len(roots), roots[one[apart]], roots[other[apart]])[roots]
+        for rows, columns, linked in _links(left, right, cosine, leaf):
+            links[rows] += linked @ copies[columns]
+            links[columns] += copies[rows] @ linked
+            one, other = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+            if len(one):
+                roots = smallest_connected(len(roots), roots[rows[one]], roots[columns[other]])[roots]
     return pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(pa.array(links > 0))
 
 
-def _links(left: _Interval, right: _Interval, cosine: float, leaf: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of the linked vectors in two intervals, or in one, a few at a time and each pair once."""
+def _links(left: _Interval, right: _Interval, cosine: float, leaf: int) -> Iterator[_Links]:
+    """The links between two intervals, or within one, a few at a time and each once."""
     (left_low, left_high), (right_low, right_high) = (
         (side.projections.min(axis=0), side.projections.max(axis=0)) for side in (left, right)
     )
@@ -250,7 +255,7 @@ def _links(left: _Interval, right: _Interval, cosine: float, leaf: int) -> Itera
         yield from _links(one, other, cosine, leaf)
 
 
-def _compare(left: _Interval, right: _Interval, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _compare(left: _Interval, right: _Interval, cosine: float) -> Iterator[_Links]:
     """The links of two short intervals. Only vectors whose projections are close to another's are compared in full."""
     squares = [(side.projections**2).sum(axis=1) for side in (left, right)]
     closeness = left.projections @ right.projections.T
@@ -258,8 +263,8 @@ def _compare(left: _Interval, right: _Interval, cosine: float) -> Iterator[tuple
     near = closeness >= (squares[0][:, None] - _epsilon(cosine) ** 2) / 2
     if (near := np.triu(near, 1) if left is right else near).any():
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        one, other = np.nonzero(near[rows][:, columns] & (left.units[rows] @ right.units[columns].T >= cosine))
-        yield left.places[rows[one]], right.places[columns[other]]
+        linked = near[rows][:, columns] & (left.units[rows] @ right.units[columns].T >= cosine)
+        yield _Links(left.places[rows], right.places[columns], linked)
 
 
 def _summarize(nodes: DataFrame, found: DataFrame) -> DataFrame:
