@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.llm.corpus import without_keys
 from blotter.llm.postings import PositionalIndex, build_index, term_of, words_of
 from blotter.operators.skew import salted_join
-from blotter.workspace import broadcast_if_small, fresh_folder, materialize
+from blotter.workspace import broadcast_if_small, materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ def contamination_report(
     `items` are the sorted ids, as strings, of the items with an exact occurrence, and `near_items` of those with only
     near ones, which do not count as hits. A null or empty text has no words and is clean. Repeated rows each get a
     result, and repeated items count once. An item without an id causes hits but is not listed. With an empty benchmark
-    all documents are clean.
+    all documents are clean, and an empty index gives no rows. Texts of any length are searched whole, and other
+    columns of either table are ignored.
     """
     is_exact, end = F.col("distance") == 0, F.col("start") + F.col("length")
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,8 +81,9 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule(), folder: str | None = None
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The rows of `docs` that are not contaminated. The index goes to `folder`, or to the shared checkpoint folder."""
-    index = build_index(docs, folder or fresh_folder(docs.sparkSession, "postings"))
-    return without_keys(docs, contamination_report(index, benchmark, replace(rule, slop=0)).where("contaminated"))
+    """The rows of `docs` that are not contaminated, found with an index that lasts only for this call."""
+    with scratch_folder(docs.sparkSession) as folder:
+        report = contamination_report(build_index(docs, folder), benchmark, replace(rule, slop=0))
+        return without_keys(docs, materialize(report.where("contaminated").select("key")))
