@@ -46,13 +46,20 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """`mapInArrow` for a kernel that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    return rows.mapInArrow(lambda batches: _then_release_memory(kernel(batches)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """`applyInArrow` for a kernel that uses this package. The caller keeps the groups small."""
     ship_package(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(kernel, schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = kernel(group)
+        if group.nbytes > SLICE_BYTES:
+            _release_memory()
+        return result
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
 
 
 def map_texts(
@@ -61,8 +68,9 @@ def map_texts(
     """A column with one value of `kernel` for each whole text of `docs`. No other column reaches Python."""
     ship_package(docs.sparkSession)
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts, slice_bytes)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = (texts[rows] for texts in batches for rows in text_slices(texts, slice_bytes))
+        return _then_release_memory(map(kernel, parts))
 
     return F.arrow_udf(in_slices, result_type)(whole_text(docs))
 
@@ -130,3 +138,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _then_release_memory(results: Iterable) -> Iterator:
+    yield from results
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and the JVM may need the room meanwhile."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

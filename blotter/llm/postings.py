@@ -1,8 +1,8 @@
 """A positional inverted index, and phrase and proximity search in it, in DataFrame functions only.
 
-The index is a Parquet table of postings `(term, doc, position)`, partitioned by document: each task inverts the texts
-that it reads and writes them sorted by term. So building it needs no shuffle, and a very common word loads no task
-more than another. Each document also has one row without a term, whose `entry` says which row it was.
+The index is a Parquet table of postings `(term, doc, position)`, partitioned by document: the texts are dealt into
+*segments* of bounded size, and each is written sorted by term. So no posting is shuffled, and a very common word
+loads no task more than another. Each document also has one row without a term, whose `entry` says which row it was.
 
 A word is a run of ASCII letters and digits and of any characters beyond ASCII. A term is the 64-bit hash of a word
 with A to Z in lower case. Positions count words from 1.
@@ -39,9 +39,16 @@ def term_of(word: Column) -> Column:
     return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(only_a_to_z))
 
 
-def build_index(docs: DataFrame, folder: str) -> PositionalIndex:
-    """Index every word of `docs` in the new `folder`. Each row is a document, also if its id is null or repeated."""
-    worded = docs.select(row_key(docs).alias("key"), words_of(docs["text"]).alias("words"))
+def build_index(docs: DataFrame, folder: str, segment_bytes: int = 2**22) -> PositionalIndex:
+    """Index every word of `docs` in the new `folder`. Each row is a document, also if its id is null or repeated.
+
+    A segment is one file for about `segment_bytes` of text. Sorting it takes a dozen times as much memory, so larger
+    executors can afford larger segments.
+    """
+    texts = docs.select(row_key(docs).alias("key"), "text")
+    text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    segments = texts.repartition(text_bytes // segment_bytes + 1, "key")
+    worded = segments.select("key", words_of(F.col("text")).alias("words"))
     entry = F.struct("key", F.size("words").cast("bigint").alias("n_words"))
     # A task writes a document's number and all its postings together, so a retry cannot set them at odds.
     numbered = worded.select(F.monotonically_increasing_id().alias("doc"), entry.alias("entry"), "words")
