@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from blotter.llm import queries, queries_sql
+from blotter.llm.language import fit_languages, identify_languages
 from blotter.llm.tokenizing import pack_ids
 from blotter.schemas import local_frame
 from tests.comparison import run_sql
@@ -56,6 +57,13 @@ def test_languages_are_right_on_held_out_documents(result, docs):
     assert (judged["lang_pred"] == judged["lang"]).mean() >= 0.98 and judged["rejected"].mean() <= 0.01
 
 
+def test_a_language_that_was_left_out_of_training_is_rejected(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    identified = identify_languages(docs, fit_languages(docs.where("lang != 'es'"))).select("lang", "rejected")
+    shares = identified.toPandas().groupby("lang")["rejected"].mean()
+    assert shares["es"] >= 0.9 and shares.drop("es").max() <= 0.02, shares
+
+
 def test_token_counts_equal_the_library(result, ids):
     counts = result(queries.document_token_counts)
     assert counts["n_tokens"].equals(ids.map(len)) and counts["over_limit"].equals(ids.map(len) > 2048)
