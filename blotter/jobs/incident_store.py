@@ -15,8 +15,8 @@ from blotter.plans.feeds import changed_reports, latest_changes
 from blotter.plans.incidents import (
     PLACE,
     analyses_of,
-    enrich_reports,
     is_recent,
+    join_analyses,
     much_analysed,
     with_weekly_slot,
     within_lookback,
@@ -45,10 +45,11 @@ STORED_INCIDENTS: Schema = {
 
 def project_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per recent incident, in the columns of the store."""
-    tallies = within_lookback(enrich_reports(reports, analysis), days, as_of)
+    is_hot = much_analysed(analysis)
+    tallies = within_lookback(join_analyses(reports, analysis, is_hot), days, as_of)
     dated = with_weekly_slot(tallies).withColumn("incident_date", F.to_date("created_at"))
     incidents = dated.withColumnRenamed("max_severity", "severity")
-    if much_analysed(analysis) is not None:
+    if is_hot is not None:
         incidents = repeat_rows(incidents, "incident_count")
     return conform_output(incidents, STORED_INCIDENTS)
 

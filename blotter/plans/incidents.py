@@ -105,10 +105,15 @@ def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
     A report with very many analyses has them added up before the join, so it weighs on no single task. Filters on
     the result reach both scans, and `categorized_only` makes the join an inner one.
     """
+    return join_analyses(reports, analysis, much_analysed(analysis))
+
+
+def join_analyses(reports: DataFrame, analysis: DataFrame, is_hot: Column | None) -> DataFrame:
+    """`enrich_reports`, adding up only where `is_hot` holds. Without it, every tally is a single incident."""
     completed, verdict = completed_reports(reports), ("report_id", "category", "severity")
     require_columns(analysis, "report_analysis", *verdict)
     assessed = analysis.select(*verdict, F.lit(1).cast("bigint").alias("incident_count"))
-    if (is_hot := much_analysed(analysis)) is not None:
+    if is_hot is not None:
         added_up = analysis.where(is_hot).groupBy(*verdict).agg(F.count("*").alias("incident_count"))
         assessed = assessed.where(~is_hot).unionByName(added_up)
     incidents = fill_defaults(completed.join(assessed, "report_id", "left"))
@@ -118,6 +123,7 @@ def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
 
 def much_analysed(analysis: DataFrame) -> Column | None:
     """A condition for the reports with more analyses than one task should join, or nothing if there are none."""
+    require_columns(analysis, "report_analysis", "report_id")
     return (find_hot_keys if known_size(analysis) else remembered_hot_keys)(analysis, ["report_id"])
 
 

@@ -88,11 +88,12 @@ class StreamingSlots:
         return conform_output(self.slots.read(), RATED_SLOT)
 
     def _store_lookup(self) -> Column:
-        """Write the lookup, and return the range of a `report_id`. Stray ids far from the rest widen no range."""
+        """Write the lookup, and return the range of a `report_id`. Stray ids share the first and the last range."""
         counted = with_weekly_slot(within_lookback(completed_reports(self.reports), LOOKBACK_DAYS, self.as_of))
         count, bulk = counted.select(F.count("*"), F.percentile_approx("report_id", [0.05, 0.95], 100)).first()
-        width = (bulk[1] - bulk[0] + 1) * self.reports_per_range / count if count else 1.0
-        id_range = F.floor(F.col("report_id") / width)
+        low, high = map(float, bulk or (0, 0))
+        position = (F.col("report_id") - low) / (high - low + 1)
+        id_range = F.floor(F.least(F.greatest(position + 1, F.lit(0)), F.lit(3)) * count / self.reports_per_range)
         self.lookup.replace_all(counted.withColumn("id_range", id_range))
         return id_range
 
