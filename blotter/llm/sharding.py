@@ -40,7 +40,7 @@ class ShardLimits:
     task_size: int = 128 * 2**20
     # How far a shard's border may lie from its ideal place, as a share of the mean shard.
     tolerance: float = 0.002
-    # Rows with one key stay in one shard unless they exceed `task_size`, or this share of the mean shard.
+    # Rows with one key stay in one shard unless they exceed this share of the mean shard.
     largest_group: float = 0.05
 
 
@@ -50,10 +50,10 @@ def assign_shards(
     """`rows` with their `shard`, from 0, and their `slot` in it, gapless from 0. Both rise with the integer `key`.
 
     Shards have near-equal sums of `size`: a border misses its ideal place by at most the tolerance, or half of the
-    row or the group that lies across it. A key that is too large is cut by a hash of `tie`. Rows that agree in both
-    stay together, and take their slots in any order. A null key sorts first, and a size that is null or below 1
-    counts as 1. With too few rows some shards stay empty. What is collected is one line and a few sampled keys
-    per range.
+    row or the group that lies across it. A key that is too large for a task is cut by a hash of `tie`. Rows that
+    agree in both stay together, and take their slots in any order. A null key sorts first, and a size that is null or
+    below 1 counts as 1. With too few rows some shards stay empty. What is collected is one line and a few sampled
+    keys per range.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -70,8 +70,8 @@ def assign_shards(
     splitters: Splitters = set()
     for attempt in count():
         ranged = keys.withColumn("range", _look_up(keys, splitters, np.arange(len(splitters) + 1)))
-        ranges = _measure(ranged)
-        parts = _parts_needed(ranges, total / shards, task_size, limits)
+        ranges = _measure(ranged, limits.largest_group * total / shards)
+        parts = _parts_needed(ranges, total / shards, task_size, limits.tolerance)
         if (parts <= 1).all():
             break
         splitters |= _sample_splitters(ranged, ranges.assign(parts=parts)[parts > 1], seed=attempt)
@@ -93,7 +93,8 @@ def write_document_shards(docs: DataFrame, folder: str, shards: int, limits: Sha
     """Write `docs` to `shard=<number>` folders of near-equal bytes in the new `folder`, and read them back.
 
     The key is a hash of the text. That mixes the sources and puts equal texts side by side, in one shard unless they
-    are too many for it. An empty table gives no rows.
+    are too many for it. Null, empty and repeated rows are all written, and no text is split, however long. Other
+    columns pass through, except `shard` and `slot`. An empty table gives no rows.
     """
     sharded = assign_shards(docs, shards, F.xxhash64(docs["text"]), document_size(docs), docs["doc_id"], limits)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -118,24 +119,31 @@ def _look_up(keyed: DataFrame, splitters: Splitters, values: np.ndarray) -> Colu
     return F.arrow_udf(look_up, "bigint")("key", "tie")
 
 
-def _measure(ranged: DataFrame) -> pd.DataFrame:
-    """One line for each range that has rows, in order."""
+def _measure(ranged: DataFrame, largest_group: float) -> pd.DataFrame:
+    """One line for each range that has rows, in order.
+
+    A range `is_kept_whole` if it holds all or part of one key that must stay in one shard. Its `anchor` is then the
+    middle of that key, as an offset in the total size, and otherwise its own `middle`.
+    """
     ends = (F.expr(f"{end}({name}) AS {end}_{name}") for name in ("key", "tie") for end in ("min", "max"))
     totals = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), *ends)
-    return totals.toArrow().to_pandas().set_index("range").sort_index()
+    ranges = totals.toArrow().to_pandas().set_index("range").sort_index()
+    ranges["end"] = ranges["size"].cumsum()
+    ranges["middle"] = ranges["end"] - ranges["size"] / 2
+    by_key = ranges.groupby("min_key")
+    key_size, key_end = by_key["size"].transform("sum"), by_key["end"].transform("max")
+    ranges["is_kept_whole"] = (ranges["min_key"] == ranges["max_key"]) & (key_size <= largest_group)
+    return ranges.assign(anchor=ranges["middle"].mask(ranges["is_kept_whole"], key_end - key_size / 2))
 
 
-def _parts_needed(ranges: pd.DataFrame, shard_size: float, task_size: int, limits: ShardLimits) -> pd.Series:
+def _parts_needed(ranges: pd.DataFrame, shard_size: float, task_size: int, tolerance: float) -> pd.Series:
     """Into how many parts each range should be cut."""
-    size, end = ranges["size"], ranges["size"].cumsum()
-    one_key = ranges["min_key"] == ranges["max_key"]
-    slack = limits.tolerance * shard_size
-    holds_border = (end - size + slack) // shard_size < (end - slack) // shard_size
-    at_border = holds_border & (~one_key | (size > limits.largest_group * shard_size))
-    too_large = size > np.where(one_key, limits.task_size, task_size)
+    size, end, slack = ranges["size"], ranges["end"], tolerance * shard_size
+    at_border = ((end - size + slack) // shard_size < (end - slack) // shard_size) & ~ranges["is_kept_whole"]
     # Aiming at a quarter of a task leaves room for the luck of the sample.
-    parts = np.maximum(at_border * PARTS_AT_A_BORDER, too_large * np.ceil(4 * size / task_size))
-    return parts.where(~one_key | (ranges["min_tie"] < ranges["max_tie"]), 1).astype(np.int64)
+    parts = np.maximum(at_border * PARTS_AT_A_BORDER, (size > task_size) * np.ceil(4 * size / task_size))
+    is_divisible = (ranges["min_key"] < ranges["max_key"]) | (ranges["min_tie"] < ranges["max_tie"])
+    return parts.where(is_divisible, 1).astype(np.int64)
 
 
 def _sample_splitters(ranged: DataFrame, overfull: pd.DataFrame, seed: int) -> Splitters:
@@ -166,9 +174,8 @@ def _sample_splitters(ranged: DataFrame, overfull: pd.DataFrame, seed: int) -> S
 
 def _plan_tasks(ranges: pd.DataFrame, shard_size: float, task_size: int) -> pd.DataFrame:
     """For each range its `shard`, the `task` that takes it with its neighbours, and that task's `first_slot`."""
-    middle = ranges["size"].cumsum() - ranges["size"] / 2
-    shard = (middle // shard_size).astype(np.int64)
-    share = (middle % shard_size) // (shard_size / math.ceil(shard_size / task_size))
+    shard = (ranges["anchor"] // shard_size).astype(np.int64)
+    share = ranges["middle"] // (shard_size / math.ceil(shard_size / task_size))
     task = ((shard.diff() != 0) | (share.diff() != 0)).cumsum() - 1
     slot = ranges["rows"].groupby(shard).cumsum() - ranges["rows"]
     return pd.DataFrame({"task": task, "shard": shard, "first_slot": slot.groupby(task).transform("min")})

@@ -47,6 +47,13 @@ def test_equal_texts_share_a_shard(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "shards").glob("shard=*")) == [f"shard={n}" for n in range(8)]
 
 
+def test_a_key_that_fits_a_shard_but_not_a_task_is_sorted_by_several(spark):
+    rows = spark.range(10_000).selectExpr("id", "if(id BETWEEN 4900 AND 5120, 5000, id) AS k")
+    sharded = assign_shards(rows, 2, F.col("k"), F.lit(1), F.col("id"), ShardLimits(task_size=100))
+    group = sharded.withColumn("task", F.spark_partition_id()).toPandas().query("k == 5000")
+    assert group["shard"].nunique() == 1 and group["task"].nunique() > 1
+
+
 def test_places_do_not_depend_on_the_input_partitions(spark):
     rows, columns = spark.range(3_000), (F.xxhash64("id"), F.col("id") % 50, F.col("id"))
     assert bag(assign_shards(rows, 5, *columns)) == bag(assign_shards(rows.repartition(13), 5, *columns))
