@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import closing, suppress
 from typing import Any
 
@@ -37,8 +38,22 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_note(spark: SparkSession, path: str, note: object) -> None:
-    """Write a small JSON file."""
-    write_file(spark, path, json.dumps(note).encode())
+    """Write a small JSON file, such that a reader finds the old content or the new and never a part."""
+    file_system, location = locate(spark, path)
+    scheme, content = file_system.getUri().getScheme(), json.dumps(note).encode()
+    if scheme not in ("file", "hdfs"):
+        # An object store shows a file only once it is whole.
+        write_file(spark, path, content)
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    write_file(spark, draft.toString(), content)
+    if not file_system.rename(draft, location):
+        # HDFS renames onto an existing file only through this interface.
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, overwrite)
 
 
 def read_note(spark: SparkSession, path: str) -> Any:
