@@ -137,16 +137,22 @@ def hotspot_summaries(labelled: str) -> str:
     WHERE cluster >= 0 GROUP BY grp, cluster"""
 
 
-def spacetime_labels(rows: str) -> str:
-    """`dbscan` per category on weighted place and time of week."""
-    features = f"""
+_FEATURES = ("f_lat", "f_lng", "f_day", "f_hour")
+_SQUARES = " + ".join(f"(a.{name} - b.{name}) * (a.{name} - b.{name})" for name in _FEATURES)
+NEAR_IN_SPACETIME = f"{_SQUARES} <= 0.05::DOUBLE * 0.05::DOUBLE"
+
+
+def spacetime_features(rows: str) -> str:
+    """`rows` with their weighted place and time of week."""
+    return f"""
     SELECT *, lat * 0.7::DOUBLE AS f_lat, lng * 0.7::DOUBLE AS f_lng,
            day_of_week / 7 * 0.3::DOUBLE AS f_day, hour_of_day / 24 * 0.3::DOUBLE AS f_hour
     FROM ({rows})"""
-    names = ("f_lat", "f_lng", "f_day", "f_hour")
-    squares = " + ".join(f"(a.{name} - b.{name}) * (a.{name} - b.{name})" for name in names)
-    neighbors = f"{squares} <= 0.05::DOUBLE * 0.05::DOUBLE"
-    return dbscan(features, neighbors, "3", "category", position=", ".join(("lat", *names)))
+
+
+def spacetime_labels(rows: str) -> str:
+    """`dbscan` per category on the `spacetime_features`."""
+    return dbscan(spacetime_features(rows), NEAR_IN_SPACETIME, "3", "category", position=", ".join(("lat", *_FEATURES)))
 
 
 def with_eligibility(rows: str) -> str:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import correlation_views, near_repeats, neighborhoods
+from blotter.plans import correlation_views, near_repeats, neighborhoods, recurrence
 from blotter.queries.common import all_incidents, correlation_incidents, timed
 
 
@@ -22,6 +22,12 @@ def correlation_members(spark: SparkSession, source: str, run_time: datetime | N
     return correlation_views.correlation_members(correlation_incidents(spark, source, run_time))
 
 
+@timed()
+def correlation_backtest(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
+    """A backtest: which clusters of a week ago struck again since, and how often the flagged and the others did."""
+    return recurrence.recurrence(recurrence.cluster_outcomes(all_incidents(spark, source), run_time)).rows
+
+
 @timed()
 def cyclic_correlations(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Correlation clusters that may run across midnight and across the end of the week."""

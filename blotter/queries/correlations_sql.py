@@ -5,14 +5,20 @@ from blotter.queries.common_sql import (
     CORRELATION_LABELS,
     HOTSPOT_LABELS,
     IS_ORGANIZED,
+    LOCATED,
+    NEAR_IN_SPACETIME,
     RISK_LEVEL,
     SPAN_DAYS,
     SQUARED_DISTANCE,
     TEMPORAL_INCIDENTS,
     correlation_summaries,
     dbscan,
+    incidents,
     kilometres,
+    lookback,
     nearby,
+    spacetime_features,
+    spacetime_labels,
     whole_seconds,
     with_eligibility,
     within,
@@ -27,6 +33,22 @@ CORRELATION_MEMBERS = f"""
 SELECT report_id, category, count(*) AS own_incidents, {_CLUSTER_ID}, if(eligible, role, 'skipped') AS role
 FROM ({CORRELATION_LABELS}) GROUP BY ALL"""
 
+_KNOWN, _LATER = (
+    incidents(f"categorized AND {LOCATED} AND {lookback(days, until, past_run=True)}")
+    for days, until in ((60, "2024-01-24"), (7, "2024-01-31"))
+)
+
+CORRELATION_BACKTEST = f"""
+WITH known AS MATERIALIZED ({spacetime_labels(with_eligibility(_KNOWN))}),
+later AS MATERIALIZED (SELECT *, row_number() OVER () AS incident FROM ({spacetime_features(_LATER)})),
+hits AS (
+    SELECT DISTINCT a.incident, a.created_at, b.category || '_' || b.cluster AS cluster_id
+    FROM {nearby("later", "known")} AND a.category = b.category WHERE b.is_core AND {NEAR_IN_SPACETIME})
+SELECT *, avg((next_incidents > 0)::INT) OVER (PARTITION BY is_likely_organized) AS flag_recurrence FROM (
+    SELECT cluster_id, incident_count, is_likely_organized, confidence_score, count(incident) AS next_incidents,
+           min(created_at) AS first_next_at
+    FROM ({correlation_summaries("FROM known")}) LEFT JOIN hits USING (cluster_id) GROUP BY ALL)"""
+
 _CYCLIC_TERMS = (
     "(a.lat - b.lat) * 0.7::DOUBLE",
     "(a.lng - b.lng) * 0.7::DOUBLE",
