@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans import quality
+from blotter.plans import quality, spellings
 from blotter.plans.incidents import enrich_reports
 from blotter.reporting import Reported, reported
 from blotter.sources.stores import Store
@@ -42,6 +42,19 @@ def validate_analyses(reports: DataFrame, analysis: DataFrame) -> Reported:
     return reported("reports per analysis problem", problems, counts)
 
 
+def harmonize_categories(analysis: DataFrame, target: Store) -> Reported:
+    """Write the analyses in standard spellings as `report_analysis`, and every spelling to `category_spellings`."""
+    known, counts = materialize_measured(
+        spellings.category_spellings(analysis),
+        spellings=F.count("*"),
+        categories=F.expr("count_if(raw_category = category)"),
+        respelled_rows=F.expr("coalesce(sum(if(raw_category <=> category, 0, row_count)), 0)"),
+    )
+    target.replace("category_spellings", known)
+    target.replace("report_analysis", spellings.harmonize(analysis, known))
+    return reported("harmonized categories", target.read("report_analysis"), counts)
+
+
 def clean_incidents(reports: DataFrame, analysis: DataFrame, as_of: datetime) -> Reported:
     """Incidents without invalid reports, resubmissions and superseded analyses, and what each step removed."""
     invalid = quality.with_broken_rules(reports, as_of).where("size(rules) > 0").selectExpr("id", "true AS is_invalid")

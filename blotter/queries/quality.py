@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import validation
 from blotter.plans import audits, quality, sketches
-from blotter.queries.common import read_tables, target_store, timed
+from blotter.queries.common import read_tables, target_folder, target_store, timed
 from blotter.sources.stores import read_source
 
 
@@ -33,6 +33,15 @@ def latest_analysis(spark: SparkSession, source: str, target: str | None = None)
     return store.read("latest_analysis")
 
 
+def harmonize_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the analyses with one spelling per category to `report_analysis`, and the spellings beside them.
+
+    With the source folder as `target`, later jobs read the harmonized version; the delivered file stays as it is.
+    """
+    analysis = read_source(spark, source, "report_analysis")
+    return validation.harmonize_categories(analysis, target_folder(spark, target)).rows
+
+
 def duplicate_reports(spark: SparkSession, source: str) -> DataFrame:
     """The reports that were sent again under a new id, each with its original."""
     return quality.duplicate_reports(read_source(spark, source, "reports"))

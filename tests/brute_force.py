@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import product
 
 import numpy as np
 
@@ -64,3 +65,22 @@ def assert_is_hull(corners: Sequence[tuple[int, int]], points: Iterable[tuple[in
     for at in range(len(corners)):
         assert all(turn(corners[at - 1], corners[at], point) >= 0 for point in points)
         assert len(corners) < 3 or turn(corners[at - 2], corners[at - 1], corners[at]) > 0
+
+
+def greedy_cover(points: Sequence[Sequence[int]], spacing: int, radius: int, min_gain: int) -> list[tuple]:
+    """`(node_y, node_x, gain, reach)` of each site in the order taken, for `points` of `(y, x, weight)`."""
+    covers: dict[tuple[int, int], set[int]] = {}
+    for index, (y, x, _) in enumerate(points):
+        for node in product(*(range((at - radius) // spacing, (at + radius) // spacing + 1) for at in (y, x))):
+            if (y - node[0] * spacing) ** 2 + (x - node[1] * spacing) ** 2 <= radius**2:
+                covers.setdefault(node, set()).add(index)
+
+    def weigh(indexes: set[int]) -> int:
+        return sum(points[index][2] for index in indexes)
+
+    taken, adds = [], dict(sorted(covers.items()))
+    while adds := {node: indexes for node, indexes in adds.items() if weigh(indexes) >= min_gain}:
+        best = max(adds, key=lambda node: weigh(adds[node]))
+        taken.append((*best, weigh(adds[best]), weigh(covers[best])))
+        adds = {node: indexes - covers[best] for node, indexes in adds.items()}
+    return taken

@@ -1,7 +1,11 @@
-"""What the queries without one right answer must keep. Each check is named after its query."""
+"""What the queries that SQL cannot state must keep. Each check is named after its query."""
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +26,7 @@ from blotter.queries.common_sql import (
 )
 from blotter.queries.quality_sql import LATEST_ANALYSIS
 from tests import brute_force
-from tests.comparison import sql_frame
+from tests.comparison import run_sql, sql_frame
 
 _RECENT_REPORTS = f"""
 SELECT id AS report_id, latitude::DOUBLE AS lat, longitude::DOUBLE AS lng,
@@ -38,6 +42,29 @@ _HISTORY = "created_at >= '2023-11-01' AND created_at < '2024-01-24'"
 _HOURLY = f"SELECT category, date_trunc('hour', created_at), count(*) FROM ({incidents('categorized')}) GROUP BY ALL"
 
 
+def patrol_coverage(result: pa.Table, source: str) -> None:
+    place = ", ".join(f"{units(axis)}::BIGINT" for axis in ("latitude", "longitude"))
+    points = sql_frame(f"SELECT {place}, 1 FROM ({HOTSPOT_INCIDENTS})", source).values.tolist()
+    found = result.to_pandas().sort_values("site_no")
+    sites = found[["node_y", "node_x", "new_incidents", "reach_incidents"]].values.tolist()
+    assert list(map(tuple, sites)) == brute_force.greedy_cover(points, 500_000, 1_000_000, 5)
+    assert list(found.site_no) == list(range(1, len(found) + 1))
+    assert list(found.covered_share) == list(found.new_incidents.cumsum() / len(points))
+
+
+def harmonize_categories(result: pa.Table, source: str) -> None:
+    def plain(spelling: str | None) -> str:
+        return re.sub("[_ \t-\r]+", " ", unicodedata.normalize("NFKC", spelling or "").lower()).strip(" ")
+
+    given = run_sql("SELECT report_id, category, severity, analyzed_at FROM report_analysis", source)
+    counts, standard = Counter(given["category"].drop_null().to_pylist()), {"": None}
+    for spelling in sorted(counts, key=lambda spelling: (-counts[spelling], spelling)):
+        standard.setdefault(plain(spelling), spelling)
+    expected = ((id, raw, standard[plain(raw)], *rest) for id, raw, *rest in map(dict.values, given.to_pylist()))
+    assert result.column_names == ["report_id", "raw_category", "category", "severity", "analyzed_at"]
+    assert Counter(tuple(row.values()) for row in result.to_pylist()) == Counter(expected)
+
+
 def approx_hotspots(result: pa.Table, source: str) -> None:
     found = _by_report(result.to_pandas())
     tight, wide = (

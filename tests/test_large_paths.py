@@ -9,6 +9,7 @@ from blotter.queries import (
     correlations_sql,
     ingest,
     ingest_sql,
+    maps,
     quality,
     refresh,
     refresh_sql,
@@ -41,3 +42,8 @@ def test_the_result_is_the_same(spark, tmp_path, as_if_large, query):
 def test_the_delays_of_a_much_analysed_report_all_count(spark, tmp_path, as_if_large):
     source = write_tables(tmp_path, **odd_tables(seed=2))
     promises.approx_analysis_delay(quality.approx_analysis_delay(spark, source).toArrow(), source)
+
+
+def test_patrol_sites_are_ranked_across_slices(spark, tmp_path, as_if_large):
+    source = write_tables(tmp_path, **odd_tables(seed=2))
+    promises.patrol_coverage(maps.patrol_coverage(spark, source).toArrow(), source)
