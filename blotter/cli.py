@@ -16,9 +16,10 @@ from blotter.jobs import refresh
 from blotter.plans import correlations, hotspots, temporal
 from blotter.plans.correlations import CorrelationSettings
 from blotter.queries import catalog
-from blotter.queries.common import RUN_TIME_VARIABLE
+from blotter.queries.common import RUN_TIME_VARIABLE, target_folder
 from blotter.schemas import REPORTS, SchemaError
 from blotter.session import build_session
+from blotter.sources.deliveries import DeliveryStore
 from blotter.sources.jdbc import URL_VARIABLE
 from blotter.sources.replay import read_feed
 from blotter.sources.stores import open_store
@@ -42,6 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"no source is configured: pass --source, or set {SOURCE_VARIABLE} or {URL_VARIABLE}")
     if getattr(options, "resume", False) and not options.run_time:
         parser.error("--resume needs the --run-time of the refresh that stopped")
+    if options.command == "export" and not options.target:
+        parser.error("export needs the --target folder that other programs read")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -64,6 +67,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run(incidents, open_store(spark, options.target or options.source), run_time, _jobs(options))
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    incidents = refresh.read_incidents(open_store(spark, options.source))
+    target = DeliveryStore(spark, target_folder(spark, options.target).root)
+    refresh.refresh_all(incidents, target, _run_time(options), _jobs(options))
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     source, target = open_store(spark, options.source), open_store(spark, options.target or options.source)
     job = StreamingRefresh(source, target, options.state, lambda: _run_time(options), _jobs(options))
@@ -134,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     once.add_argument("--resume", action="store_true", help="skip tables that already carry the run time")
     once.set_defaults(handler=_refresh)
 
+    export = commands.add_parser("export", parents=[places, jobs], help="deliver them as Parquet and JSON Lines")
+    export.set_defaults(handler=_export)
+
     watch = commands.add_parser("watch", parents=[places, jobs], help="refresh whenever new reports have arrived")
     watch.add_argument("--feed", required=True, help="the folder that Parquet files of reports arrive in")
     watch.add_argument("--state", required=True, help="the shared folder for the checkpoint and the arrived reports")

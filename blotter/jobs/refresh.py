@@ -154,18 +154,24 @@ def table_state(target: Store, job: Job) -> TableState:
 
 def published_verdicts(target: Store) -> DataFrame:
     """The three tables in one list: each row's key, size, mean severity and headline finding."""
+    return list_verdicts(partial(published, target))
+
+
+def list_verdicts(read: Callable[[Job], DataFrame], details: Sequence[str] = ()) -> DataFrame:
+    """`published_verdicts` of the tables that `read` gives, with the columns `details`; null where a table has none."""
     findings = (
         (HOTSPOTS, F.col("hotspot_id"), "primary_category"),
         (TEMPORAL, F.concat_ws(":", *temporal.SLOT_KEY), "risk_level"),
         (CORRELATIONS, F.col("cluster_id"), "is_likely_organized"),
     )
     tables = (
-        published(target, job).select(
+        read(job).select(
             F.lit(job.table).alias("result_table"),
             key.cast("string").alias("row_key"),
             "incident_count",
             "avg_severity",
             F.col(verdict).cast("string").alias("verdict"),
+            *(name if name in job.schema else F.lit(None).alias(name) for name in details),
         )
         for job, key, verdict in findings
     )

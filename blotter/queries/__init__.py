@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from blotter.queries import (
     clustering,
     correlations,
+    delivery,
     hotspots,
     ingest,
     maps,
@@ -31,7 +32,7 @@ from blotter.queries import (
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every entry point by its name."""
-    modules = (refresh, clustering, hotspots, temporal, correlations, maps, ingest, quality, streams, models)
+    modules = (refresh, delivery, clustering, hotspots, temporal, correlations, maps, ingest, quality, streams, models)
     return {
         name: member
         for module in modules

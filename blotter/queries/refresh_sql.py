@@ -26,7 +26,7 @@ def _inputs(run_time: str, *sources: str) -> tuple[str, str, str]:
     )
 
 
-def _results(run_time: str, *sources: str) -> tuple[str, str, str]:
+def result_tables(run_time: str, *sources: str) -> tuple[str, str, str]:
     located, categorized, both = _inputs(run_time, *sources)
     stamp = f"TIMESTAMP '{run_time}' AS last_updated"
     slot = "day_of_week, hour_of_day, category"
@@ -57,7 +57,7 @@ def _states_after(run_times: Sequence[str]) -> str:
         f"""SELECT {run_no} AS run_no, '{table}' AS result_table, nullif(count(*), 0) AS saved,
                    sum(incident_count) AS total, max(last_updated) AS stamp FROM ({rows})"""
         for run_no, run_time in enumerate(run_times, start=1)
-        for table, rows in zip(_TABLES, _results(run_time))
+        for table, rows in zip(_TABLES, result_tables(run_time))
     )
     return f"""
     SELECT run_no, result_table, saved IS NOT NULL AS replaced,
@@ -67,13 +67,13 @@ def _states_after(run_times: Sequence[str]) -> str:
     FROM ({outcomes}) WINDOW runs AS (PARTITION BY result_table ORDER BY run_no)"""
 
 
-HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, CRIME_CORRELATIONS = _results("2024-01-31")
+HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, CRIME_CORRELATIONS = result_tables("2024-01-31")
 
 REFRESH_ALL = " UNION ALL ".join(
     f"""SELECT '{table}' AS result_table, {order} AS job_order, (SELECT count(*) FROM ({loaded})) AS loaded,
                count(*) AS saved, ifnull(sum(incident_count), 0)::BIGINT AS incident_total, count(*) > 0 AS published
         FROM ({rows})"""
-    for order, (table, loaded, rows) in enumerate(zip(_TABLES, _inputs("2024-01-31"), _results("2024-01-31")), start=1)
+    for order, table, loaded, rows in zip((1, 2, 3), _TABLES, _inputs("2024-01-31"), result_tables("2024-01-31"))
 )
 
 SCHEDULED_REFRESH = _states_after(["2024-01-31", "2024-01-31 06:00:00", "2024-06-20"])
@@ -91,4 +91,4 @@ _ALL_ANALYSES = f"""
 SELECT report_id, category, severity FROM report_analysis
 UNION ALL SELECT report_id, category, severity FROM ({PARSED_MESSAGES}) WHERE outcome = 'accepted'"""
 
-REFRESH_AFTER_CHANGES = _verdicts(*_results("2024-02-07", f"({MERGE_REPORT_CHANGES})", f"({_ALL_ANALYSES})"))
+REFRESH_AFTER_CHANGES = _verdicts(*result_tables("2024-02-07", f"({MERGE_REPORT_CHANGES})", f"({_ALL_ANALYSES})"))
