@@ -39,15 +39,16 @@ def term_of(word: Column) -> Column:
     return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(only_a_to_z))
 
 
-def build_index(docs: DataFrame, folder: str, segment_bytes: int = 2**22) -> PositionalIndex:
+def build_index(docs: DataFrame, folder: str, segment_bytes: int = 2**22, max_segments: int = 2**18) -> PositionalIndex:
     """Index every word of `docs` in the new `folder`. Each row is a document, also if its id is null or repeated.
 
     A segment is one file for about `segment_bytes` of text. Sorting it takes a dozen times as much memory, so larger
-    executors can afford larger segments.
+    executors can afford larger segments. Each is one task of a shuffle, so a corpus that would need more than
+    `max_segments` gets larger ones, whose sorts spill to disk.
     """
     texts = docs.select(row_key(docs).alias("key"), "text")
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    segments = texts.repartition(text_bytes // segment_bytes + 1, "key")
+    segments = texts.repartition(min(text_bytes // segment_bytes + 1, max_segments), "key")
     worded = segments.select("key", words_of(F.col("text")).alias("words"))
     entry = F.struct("key", F.size("words").cast("bigint").alias("n_words"))
     # A task writes a document's number and all its postings together, so a retry cannot set them at odds.
