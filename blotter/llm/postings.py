@@ -20,7 +20,8 @@ from blotter.llm.corpus import row_key
 from blotter.operators.skew import salted_join
 from blotter.workspace import fits_broadcast, materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java matches this class several times faster than the negation of all other characters.
+WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 # After the rarest term of a phrase, its terms are checked in these steps, by rank of rarity. The first leaves so few
 # candidates that the long lists of the common terms are needed for few documents.
 _RANK_STEPS = ((2, 2), (3, 2**31 - 1))

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from blotter.llm.decontamination import ContaminationRule, benchmark_matches, contamination_report, drop_contaminated
-from blotter.llm.postings import build_index
+from blotter.llm.postings import build_index, words_of
 from blotter.schemas import local_frame
 from tests.llm.made_up import bag, documents, odd_rows, with_clashing_columns, words
 
@@ -52,6 +52,18 @@ def planted() -> tuple[list[tuple], list[tuple]]:
     return odd_rows() + [(100 + number, " ".join(text)) for number, text in enumerate(texts)] + [(100, "clean")], items
 
 
+def test_every_ascii_sign_and_nothing_else_separates_words(spark):
+    text = "x".join(map(chr, [*range(0x101), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]))
+    docs = documents(spark, [(1, text)])
+    assert tuple(word.encode().lower() for word in docs.select(words_of(docs["text"])).first()[0]) == split(text)
+
+
+def test_a_large_corpus_gets_larger_segments_and_keeps_every_word(spark, tmp_path):
+    docs = documents(spark, [(number, "three short words") for number in range(50)])
+    index = build_index(docs, str(tmp_path / "index"), segment_bytes=10, max_segments=3)
+    assert len(index.rows.inputFiles()) == 3 and index.postings().count() == 150
+
+
 def test_the_report_equals_brute_force(spark, tmp_path, planted, at_any_size):
     rows, items = planted
     index = build_index(documents(spark, rows), str(tmp_path / "index"))
