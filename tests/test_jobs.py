@@ -191,5 +191,5 @@ def test_merging_slots_writes_only_when_one_differs(spark, target):
         return changes.select("action", "escalated").first()
 
     assert [merge(size) for size in (2, 3, 3, 0)] == [("insert", True), ("update", True), *[("none", False)] * 2]
-    assert len(list(Path(target.path(TEMPORAL.table)).iterdir())) == 2
+    assert len(list(Path(target.path(TEMPORAL.table)).glob("*/"))) == 2
     assert target.read(TEMPORAL.table).select("incident_count", "risk_level").collect() == [(3, "high")]
