@@ -3,7 +3,8 @@
     dice(A, B) = 2 |A and B| / (|A| + |B|)
 
 A licence may be a whole file, a block of it or one sentence, so the text, its paragraphs, its lines and its sentences
-are each compared with the templates. Two bounds spare nearly all comparisons and lose no match:
+are each compared with the templates. So are the runs of consecutive lines and sentences, across paragraphs too.
+Two bounds spare nearly all comparisons and lose no match:
 
 - *Size.* A coefficient of `t` needs the smaller set to have `t / (2 - t)` of the larger one's size.
 - *Telltales.* It also needs that share of the template's bigrams, and so one at least of any selection that leaves
@@ -33,8 +34,12 @@ WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)?+"
 SPELLINGS = {"licence": "license", "authoris": "authoriz", "acknowledgement": "acknowledgment"}
 # What separates paragraphs, lines and sentences.
 SEPARATORS = (r"\n\s*\n", r"\n", r"\n|(?<=[.!?])\s+(?=\p{Lu})")
+# Where a line or a sentence ends. It takes up no characters, so the pieces add up to the text again.
+PIECE_END = r"(?<=\n)|(?<=[.!?])(?=\s+\p{Lu})"
 
 _MATCHES = "array<struct<license: string, dice: double, n_bigrams: int, passage: string>>"
+_RUNS = "array<struct<first: int, last: int, bigrams: array<string>>>"
+_RUN_MATCHES = "array<struct<license: string, dice: double, n_bigrams: int, first: int, last: int>>"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, percent: int = 80) -> DataFrame:
@@ -44,6 +49,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     `(license, dice, n_bigrams, passage)`. The match with the most shared bigrams comes first, and gives `license` and
     `dice`; both are null without a match. `licenses` are the sorted names of all matches. Ties go to the closer match
     and then to the first name. A text that is null, empty or one word matches nothing, nor does such a template.
+    Of overlapping runs of lines and sentences, only the closest counts as a passage.
     Each row is scanned whole and by itself, so repeated rows, null ids and empty tables need no care. Other
     columns pass through, unless they have one of the four names.
     """
@@ -60,9 +66,16 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         bigrams = F.array_distinct(word_bigrams(passage))
         return _let(bigrams, lambda own: _closest_template(own, known, percent)).withField("passage", passage)
 
+    def with_runs(found: Column) -> Column:
+        def is_new(run: Column) -> Column:
+            alike = F.filter(found, lambda match: match.dropFields("passage") == run.dropFields("passage"))
+            return ~F.exists(alike, lambda match: match["passage"].contains(run["passage"]))
+
+        return F.concat(found, F.filter(_matching_runs(text, known, percent), is_new))
+
     text = docs["text"]
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, separator) for separator in SEPARATORS)))
-    found = F.array_compact(F.transform(F.filter(passages, has_telltale), closest))
+    found = _let(F.array_compact(F.transform(F.filter(passages, has_telltale), closest)), with_runs)
     ranked = _sorted_by(found, lambda match: [-match["n_bigrams"], -match["dice"], match["license"]])
     matches = F.when(has_telltale(text), ranked).otherwise(F.array().cast(_MATCHES))
 
@@ -74,16 +87,120 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
 def word_bigrams(text: Column) -> Column:
     """Each two adjacent words of the normalised text: in lower case, in one spelling, and without signs or layout."""
+    return _let(_words(text), _adjacent)
+
+
+def _words(text: Column) -> Column:
     text = F.lower(text)
     for british, american in SPELLINGS.items():
         text = F.replace(text, F.lit(british), F.lit(american))
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def _adjacent(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
+
+
+def _matching_runs(text: Column, known: Column, percent: int) -> Column:
+    """The matches among the runs of consecutive pieces of a text, which are its lines cut into sentences."""
+
+    def search(pieces: Column, shared: Column) -> Column:
+        def is_possible(template: Column) -> Column:
+            held = F.size(F.array_intersect(template["bigrams"], shared)).cast("bigint")
+            return held * (200 - percent) >= F.size(template["bigrams"]).cast("bigint") * percent
+
+        def quoted(run: Column) -> Column:
+            passage = F.array_join(F.slice(pieces, run["first"], run["last"] - run["first"] + 1), "")
+            return run.dropFields("first", "last").withField("passage", F.regexp_extract(passage, r"(?s)\S.*\S", 0))
+
+        def matches(possible: Column) -> Column:
+            runs = _without_overlaps(_compare_runs(_linked(pieces, shared), possible, percent))
+            return F.when(F.size(possible) > 0, F.transform(runs, quoted)).otherwise(F.array().cast(_MATCHES))
+
+        return F.array_distinct(_let(F.filter(known, is_possible), matches))
+
+    in_templates = F.array_intersect(word_bigrams(text), F.flatten(known["bigrams"]))
+    return _let(F.split(text, PIECE_END), lambda pieces: _let(in_templates, lambda shared: search(pieces, shared)))
+
+
+def _linked(pieces: Column, shared: Column) -> Column:
+    """For each piece with words: its `place`, its `own` bigrams, the `link` from the last, and whether it `opens` runs.
+
+    A run that begins with none of the `shared` bigrams is closer to every template without that beginning.
+    """
+
+    def link_up(worded: Column) -> Column:
+        def link(index: Column) -> Column:
+            before, after = F.get(worded, index - 1)["words"], F.get(worded, index)["words"]
+            return F.concat(F.element_at(before, -1), F.lit(" "), after[0])
+
+        def describe(piece: Column, index: Column) -> Column:
+            def fields(own: Column) -> Column:
+                opens = F.arrays_overlap(own, shared) | F.array_contains(shared, link(index + 1))
+                return F.struct(
+                    piece["place"].alias("place"), own.alias("own"), link(index).alias("link"), opens.alias("opens")
+                )
+
+            return _let(F.array_distinct(_adjacent(piece["words"])), fields)
+
+        return F.transform(worded, describe)
+
+    placed = F.transform(pieces, lambda piece, at: F.struct((at + 1).alias("place"), _words(piece).alias("words")))
+    return _let(F.filter(placed, lambda piece: F.size(piece["words"]) > 0), link_up)
+
+
+def _compare_runs(pieces: Column, known: Column, percent: int) -> Column:
+    """The match of each run of `_linked` pieces that has one, with the places of its `first` and `last` piece.
+
+    One pass lets the open runs grow piece by piece. A run is closed when it is too large for every template, or when
+    the next shorter one has the same bigrams, so repeated lines do not pile up runs.
+    """
+    largest = F.array_max(F.transform(known, lambda template: F.size(template["bigrams"]))).cast("bigint")
+
+    def still_open(runs: Column) -> Column:
+        def stays(run: Column, index: Column) -> Column:
+            size, shorter = F.size(run["bigrams"]).cast("bigint"), F.get(runs, index + 1)["bigrams"]
+            return (size * percent <= largest * (200 - percent)) & ~size.eqNullSafe(F.size(shorter))
+
+        return F.filter(runs, stays)
+
+    def compare(run: Column) -> Column:
+        closest = _closest_template(run["bigrams"], known, percent)
+        return _let(closest, lambda match: match.withField("first", run["first"]).withField("last", run["last"]))
+
+    def found(state: Column) -> Column:
+        return F.concat(state["found"], F.array_compact(F.transform(state["open"], compare)))
+
+    def advance(state: Column, piece: Column) -> Column:
+        def up_to_here(first: Column, bigrams: Column) -> Column:
+            return F.struct(first.alias("first"), piece["place"].alias("last"), bigrams.alias("bigrams"))
+
+        added = F.array_append(piece["own"], piece["link"])
+        grown = F.transform(state["open"], lambda run: up_to_here(run["first"], F.array_union(run["bigrams"], added)))
+        opened = F.filter(F.array(up_to_here(piece["place"], piece["own"])), lambda _: piece["opens"])
+        return F.struct(_let(F.concat(grown, opened), still_open).alias("open"), found(state).alias("found"))
+
+    start = F.struct(F.array().cast(_RUNS).alias("open"), F.array().cast(_RUN_MATCHES).alias("found"))
+    return F.aggregate(pieces, start, advance, found)
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """The closest of overlapping runs, since a licence with a line more or less still matches it or a relative.
+
+    A run does not give way to one with under half its shared bigrams, so a notice inside a licence does not hide it.
+    """
+
+    def keep(kept: Column, run: Column) -> Column:
+        def displaces(other: Column) -> Column:
+            overlaps = (other["first"] <= run["last"]) & (run["first"] <= other["last"])
+            return overlaps & (2 * other["n_bigrams"] >= run["n_bigrams"])
 
-    def adjacent(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
+        return F.when(F.exists(kept, displaces), kept).otherwise(F.concat(kept, F.array(run)))
 
-    return _let(F.regexp_extract_all(text, F.lit(WORD), 0), adjacent)
+    ranked = _sorted_by(runs, lambda run: [-run["dice"], -run["n_bigrams"], run["last"] - run["first"]])
+    return F.aggregate(ranked, F.array().cast(_RUN_MATCHES), keep)
 
 
 def _closest_template(own: Column, known: Column, percent: int) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+import re
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -17,6 +19,12 @@ def dice(one: str, other: str) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def in_paragraphs(text: str, width: int = 72, margin: str = "") -> str:
+    paragraphs = re.split(r"(?<=[.:]) (?=[A-Z])", " ".join(text.split()))
+    wrapped = (textwrap.fill(paragraph, width, break_long_words=False) for paragraph in paragraphs)
+    return textwrap.indent("\n\n".join(wrapped), margin, lambda line: True)
+
+
 def test_every_template_is_found_as_a_paragraph_among_prose(spark):
     draw = random.Random(1)
     texts = [f"{prose(draw, 5)}\n\n{' '.join(text.split())}\n\n{prose(draw, 5)}" for _, text in TEMPLATES]
@@ -24,6 +32,47 @@ def test_every_template_is_found_as_a_paragraph_among_prose(spark):
     assert set(found) == {(number, name, 1.0) for number, (name, _) in enumerate(TEMPLATES)}
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_long_prose(spark):
+    draw = random.Random(2)
+    layouts = [(72, "", "\n\n"), (1_000, "", "\r\n\r\n"), (60, "# ", "\n"), (72, "", " ")]
+    cases = [(name, in_paragraphs(text, *layout), gap) for name, text in TEXTS.items() for *layout, gap in layouts]
+    texts = [gap.join((prose(draw, 40), passage, prose(draw, 40))) for _, passage, gap in cases]
+    scanned = scan_licenses(documents(spark, enumerate(texts))).collect()
+    found = {row.doc_id: (row.licenses, row.dice, row.matches[0].passage) for row in scanned if row.matches}
+    assert found == {number: ([name], 1.0, passage) for number, (name, passage, _) in enumerate(cases)}
+
+
+def test_neighbouring_and_interrupted_licences_are_all_named(spark):
+    draw, neighbours = random.Random(3), ["BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0", "MIT"]
+    interrupted = in_paragraphs(TEXTS["MIT"]).replace("\n\n", "\n" + "All rights reserved.\n" * 500, 1)
+    cases = {
+        "\n\n".join(in_paragraphs(TEXTS[name]) for name in neighbours): neighbours,
+        interrupted: ["LicenseRef-All-Rights-Reserved", "MIT"],
+        in_paragraphs(TEXTS["Zlib"], width=1): ["Zlib"],
+        "Released under\nthe ISC\nLicense": ["ISC"],
+    }
+    texts = {f"{prose(draw, 40)}\n{passage}\n{prose(draw, 40)}": names for passage, names in cases.items()}
+    assert {row.text: row.licenses for row in scan_licenses(documents(spark, enumerate(texts))).collect()} == texts
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_closest_of_all_runs_of_lines_is_found(spark, percent):
+    draw = random.Random(percent)
+    templates = [(f"L{length:02d}", " ".join(words(draw, length))) for length in range(2, 40, 3)]
+    texts, expected = [], {}
+    for number, (_, template) in enumerate(templates * 5):
+        kept = [*words(draw, 12), *(word for word in template.split() if draw.random() < 0.95), *words(draw, 12)]
+        texts.append("".join(word + draw.choice([" ", " ", " ", "\n", "\n\n"]) for word in kept))
+        lines = [line for line in texts[-1].split("\n") if line]
+        runs = (" ".join(lines[first:end]) for first, end in combinations(range(len(lines) + 1), 2))
+        if (best := max(dice(run, other) for run in runs for _, other in templates)) >= percent / 100:
+            expected[number] = best
+
+    scanned = scan_licenses(documents(spark, enumerate(texts)), templates, percent).collect()
+    found = {row.doc_id: max(match.dice for match in row.matches) for row in scanned if row.matches}
+    assert expected and found == expected
+
+
 def test_layout_spelling_and_small_edits_do_not_matter(spark):
     # The copyright holders are made up for the test.
     texts = {
