@@ -62,6 +62,21 @@ def map_groups(rows: DataFrame, key: str, kernel: Callable[[pa.Table], pa.Table]
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """`map_groups` for a kernel that gets the rows of two tables with the same key."""
+    ship_package(left.sparkSession)
+
+    def apply(one: pa.Table, other: pa.Table) -> pa.Table:
+        result = kernel(one, other)
+        if one.nbytes + other.nbytes > SLICE_BYTES:
+            _release_memory()
+        return result
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, schema)
+
+
 def map_texts(
     docs: DataFrame, kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:

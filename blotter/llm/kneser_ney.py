@@ -22,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import code_points, in_parts, map_batches, places_in_runs, scramble, text_slices
+from blotter.llm.batches import code_points, in_parts, map_batches, map_groups, places_in_runs, scramble, text_slices
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted
 
 ORDER = 4
 SYMBOL_BITS = 16
 _SPACE = ord(" ")
+_SMALLEST_BACKOFF = float(np.finfo(float).eps)
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,19 @@ class CharacterModels:
     weights: list[HashedValues]
     backoffs: list[HashedValues]
 
+    @classmethod
+    def of(cls, languages: list[str], entries: pa.Table) -> CharacterModels:
+        """From entries of a `ModelTable`: all of them, or those that the texts to be scored need."""
+        language = pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type)).to_numpy()
+        order, is_history, gram, value = (entries[name].to_numpy() for name in ("order", "is_history", "gram", "value"))
+        table = pd.DataFrame({"language": language, "gram": gram.view(np.uint64), "value": value})
+        values = table.set_index(["gram", "language"])["value"]
+
+        def by_order(chosen: np.ndarray) -> list[HashedValues]:
+            return [HashedValues.of(values[chosen & (order == number)]) for number in range(1, ORDER + 1)]
+
+        return cls(languages, by_order(~is_history), by_order(is_history))
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language and full-length n-gram, the probability of its last symbol after the others."""
         count, probabilities = len(self.languages), 2.0**-SYMBOL_BITS
@@ -91,6 +105,32 @@ class CharacterModels:
         return totals / np.maximum(symbols, 1), symbols
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """Models that are too large to send to every executor, as `entries (lang, order, is_history, gram, value)`.
+
+    The value of an n-gram is its discounted weight, and that of a history is its backoff.
+    """
+
+    languages: list[str]
+    entries: DataFrame
+
+    def needed_by(self, texts: DataFrame) -> DataFrame:
+        """For each `block` of `texts (block, text)`, all entries that scoring its texts looks up."""
+
+        def looked_up(block: pa.Table) -> pa.Table:
+            own, keys = block["text"].combine_chunks(), np.zeros(0, np.uint64)
+            for parts in chain.from_iterable(in_parts(own[rows]) for rows in text_slices(own)):
+                grams = pd.unique(ngrams(parts)[0])
+                endings = np.concatenate([grams & np.uint64(_mask(order)) for order in range(1, ORDER + 1)])
+                keys = pd.unique(np.concatenate((keys, endings, endings >> SYMBOL_BITS)))
+            return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "gram": keys.view(np.int64)})
+
+        needed = map_groups(texts, "block", looked_up, "block bigint, gram bigint")
+        # Spark only has a guess at the size of either side, and must broadcast neither.
+        return needed.join(self.entries.hint("merge"), "gram")
+
+
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol of the texts, and the number of symbols in each.
 
@@ -124,33 +164,38 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, max_entries: int) -> CharacterModels:
+def estimate_models(counts: DataFrame, max_entries: int) -> CharacterModels | ModelTable:
     """The models for `counts (lang, gram, count)`, in which an n-gram may have several rows.
 
-    Continuation counts, totals and discounts come from all n-grams. If there are more than `max_entries`, those
-    that are rarest within their language hand their weight to the lower orders, so each model still sums to one.
+    The models hold every n-gram: in arrays if there are at most `max_entries`, and otherwise in a table.
     """
     total = F.sum("count")
-    level = counts.groupBy("lang", "gram").agg(total.alias("count"), total.alias("uses"))
+    level = counts.groupBy("lang", "gram").agg(total.alias("count"))
     levels = [level.withColumn("order", F.lit(ORDER))]
     for order in range(ORDER - 1, 0, -1):
         endings = level.groupBy("lang", F.col("gram").bitwiseAND(_mask(order)).alias("gram"))
-        level = endings.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
+        level = endings.agg(F.count("*").alias("count"))
         levels.append(level.withColumn("order", F.lit(order)))
     grams, entries = materialize_counted(reduce(DataFrame.unionByName, levels))
 
     # The usual estimate n1 / (n1 + 2 n2), smoothed so that it stays between 0 and 1.
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     discount = (once + 1) / (once + 2 * twice + 2)
-    by_order = grams.groupBy("lang", "order").agg(discount.alias("discount"), F.sum("uses").alias("all_uses"))
+    by_order = grams.groupBy("lang", "order").agg(discount.alias("discount"))
     # A history has at most one row for each symbol.
     after_history = total.over(Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", SYMBOL_BITS)))
     weighted = grams.join(broadcast_if_small(materialize(by_order)), ["lang", "order"])
     weighted = weighted.withColumn("weight", (F.col("count") - F.col("discount")) / after_history)
-    if entries > max_entries:
-        weighted = weighted.orderBy(F.desc(F.col("uses") / F.col("all_uses")), "order", "gram", "lang")
-        weighted = weighted.limit(max_entries)
-    return _as_arrays(weighted.select("lang", "order", "gram", "weight").toArrow())
+    weighted = weighted.select("lang", "order", "gram", "weight")
+    return _as_table(weighted) if entries > max_entries else _as_arrays(weighted.toArrow())
+
+
+def _as_table(weighted: DataFrame) -> ModelTable:
+    histories = weighted.groupBy("lang", "order", F.shiftrightunsigned("gram", SYMBOL_BITS).alias("gram"))
+    backoffs = histories.agg(F.greatest(1 - F.sum("weight"), F.lit(_SMALLEST_BACKOFF)).alias("value"))
+    weights = weighted.withColumnRenamed("weight", "value").withColumn("is_history", F.lit(False))
+    entries = materialize(weights.unionByName(backoffs.withColumn("is_history", F.lit(True))))
+    return ModelTable(sorted(row.lang for row in entries.select("lang").distinct().collect()), entries)
 
 
 def _as_arrays(entries: pa.Table) -> CharacterModels:
@@ -163,7 +208,7 @@ def _as_arrays(entries: pa.Table) -> CharacterModels:
     for level in (table[order == number] for number in range(1, ORDER + 1)):
         weights.append(HashedValues.of(level.set_index(["gram", "language"])["weight"]))
         histories = level.assign(gram=level["gram"].to_numpy() >> SYMBOL_BITS).groupby(["gram", "language"])
-        backoffs.append(HashedValues.of((1 - histories["weight"].sum()).clip(lower=np.finfo(float).eps)))
+        backoffs.append(HashedValues.of((1 - histories["weight"].sum()).clip(lower=_SMALLEST_BACKOFF)))
     return CharacterModels(languages.to_pylist(), weights, backoffs)
 
 

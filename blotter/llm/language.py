@@ -2,11 +2,13 @@
 
 A text belongs to the language whose Kneser-Ney model needs the fewest bits per character for it. It is rejected if
 even that model needs many more than it does for held-back texts of its own. Short texts vary more by chance, so
-they are allowed more. Predicting reads nothing but the text and needs no shuffle.
+they are allowed more. Predicting reads nothing but the text, and needs no shuffle if the models can be broadcast.
+Larger models stay in a table, and each block of texts is joined with the entries that it needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import SLICE_BYTES, map_texts
+from blotter.llm.batches import SLICE_BYTES, map_cogroups, map_texts, text_slices
 from blotter.llm.corpus import whole_text, with_fields
-from blotter.llm.kneser_ney import CharacterModels, count_ngrams, estimate_models
+from blotter.llm.kneser_ney import CharacterModels, ModelTable, count_ngrams, estimate_models
 from blotter.schemas import ddl
 from blotter.workspace import broadcast_if_small, materialize
 
@@ -41,12 +43,12 @@ _FIELDS = {
 class LanguageIdentifier:
     """The models, the `usual` bits per character of each language, and the `margin` by which a text may exceed them."""
 
-    models: CharacterModels
+    models: CharacterModels | ModelTable
     usual: np.ndarray
     margin: float
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The fields that `identify_languages` adds."""
+        """The fields that `identify_languages` adds. The models must be in arrays."""
         entropies, lengths = self.models.cross_entropies(texts)
         known = (lengths > 0) & bool(self.models.languages)
         # The last row stands for no language, and wins where no other can.
@@ -65,8 +67,8 @@ def fit_languages(docs: DataFrame, false_rejections: float = 0.001, max_entries:
 
     Rejection is calibrated with models that have not seen one text in `CALIBRATION_FOLDS`, so that at most the
     share `false_rejections` of those is rejected. The final models then learn from all texts. With no text to
-    calibrate on, only texts without letters are rejected. `max_entries` bounds the models that are sent to the
-    executors, at about 30 bytes each; see `estimate_models`.
+    calibrate on, only texts without letters are rejected. Models of up to `max_entries` n-grams, at about 30 bytes
+    each, are sent to the executors. Larger ones are scored by a join, with the same results.
     """
     labelled = docs.select(docs["lang"].cast("string").alias("lang"), whole_text(docs).alias("text")).dropna()
     # Splitting by text keeps all copies on one side.
@@ -87,25 +89,58 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     learned. A very long text is read whole, `in_parts`. Each row is judged by itself, so repeated rows, null ids and
     empty tables need no care. Other columns pass through, unless they have one of the four names.
     """
-    return with_fields(docs, _identify(docs, identifier), "lang_pred", "score", "cross_entropy", "rejected")
+    names = "lang_pred", "score", "cross_entropy", "rejected"
+    return _identify(docs, identifier, lambda rows, result: with_fields(rows, result, *names))
 
 
 def keep_known_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows of `docs` that `identify_languages` does not reject."""
-    return docs.where(~_identify(docs, identifier)["rejected"])
+    return _identify(docs, identifier, lambda rows, result: rows.where(~result["rejected"]))
 
 
-def _identify(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+def _identify(
+    docs: DataFrame, identifier: LanguageIdentifier, use: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """What `use` makes of the rows of `docs` and the struct of each one's `_FIELDS`."""
     # Working memory grows with the languages times the distinct n-grams of a slice.
     slice_bytes = 8 * SLICE_BYTES // max(8, len(identifier.models.languages))
-    return map_texts(docs, lambda texts: shared.value.identify(texts), ddl(_FIELDS), slice_bytes)
+    if isinstance(identifier.models, ModelTable):
+        judged = _identify_by_join(docs, identifier, slice_bytes)
+        joined = docs.join(judged, _digest(docs) == judged["text_digest"], "left")
+        return use(joined, judged["identified"]).drop(judged["text_digest"], judged["identified"])
+    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    return use(docs, map_texts(docs, lambda texts: shared.value.identify(texts), ddl(_FIELDS), slice_bytes))
+
+
+def _identify_by_join(docs: DataFrame, identifier: LanguageIdentifier, block_bytes: int) -> DataFrame:
+    """`(text_digest, identified)` for each distinct text. A task holds one block of texts and the entries it needs."""
+    languages, usual, margin = identifier.models.languages, identifier.usual, identifier.margin
+
+    def identify(block: pa.Table, entries: pa.Table) -> pa.Table:
+        local = LanguageIdentifier(CharacterModels.of(languages, entries), usual, margin)
+        own = block["text"].combine_chunks()
+        identified = pa.concat_arrays([local.identify(own[rows]) for rows in text_slices(own, block_bytes)])
+        return pa.table({"text_digest": block["text_digest"], "identified": identified})
+
+    texts = docs.select(_digest(docs).alias("text_digest"), whole_text(docs).alias("text"))
+    blocks = 1 + (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    texts = texts.distinct().withColumn("block", F.pmod(F.xxhash64("text_digest"), F.lit(blocks)))
+    schema = f"text_digest binary, identified struct<{ddl(_FIELDS)}>"
+    judged = map_cogroups(texts, identifier.models.needed_by(texts), "block", identify, schema)
+    return broadcast_if_small(materialize(judged))
+
+
+def _digest(docs: DataFrame) -> Column:
+    return F.unhex(F.sha2(whole_text(docs), 256))
 
 
-def _calibrate(held_back: DataFrame, models: CharacterModels, false_rejections: float) -> tuple[dict, float]:
+def _calibrate(
+    held_back: DataFrame, models: CharacterModels | ModelTable, false_rejections: float
+) -> tuple[dict, float]:
     """The usual entropy of each language that the texts are assigned to, and the margin."""
     accept_all = LanguageIdentifier(models, np.full(len(models.languages), np.inf), 0.0)
-    judged = materialize(held_back.select(_identify(held_back, accept_all).alias("result")).select("result.*")).dropna()
+    results = _identify(held_back, accept_all, lambda rows, result: rows.withColumn("result", result))
+    judged = materialize(results.select("result.*")).dropna()
     bits = F.sum(F.col("cross_entropy") * F.col("n_symbols")) / F.sum("n_symbols")
     usual = materialize(judged.groupBy("lang_pred").agg(F.round(bits, 4).alias("usual")))
     excess = (F.col("cross_entropy") - F.col("usual")) / F.sqrt(1 + STEADY_LENGTH / F.col("n_symbols"))

@@ -10,9 +10,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm.batches import in_parts
-from blotter.llm.kneser_ney import ORDER, count_ngrams, estimate_models, ngrams
+from blotter.llm.kneser_ney import ORDER, CharacterModels, count_ngrams, estimate_models, ngrams
 from blotter.llm.language import fit_languages, identify_languages, keep_known_languages
 from tests.llm.made_up import bag, documents, odd_rows, prose
 
@@ -55,14 +56,33 @@ def test_cross_entropies_follow_the_formula(spark):
         assert found == pytest.approx(list(map(np.mean, bits)), rel=1e-5)
 
 
-def test_a_bounded_model_is_still_a_distribution(spark):
+def test_a_model_beyond_the_bound_is_whole_and_still_a_distribution(spark):
     rows = [(0, prose(random.Random(3), 20, lang), lang) for lang in LEARNED]
-    models = estimate_models(count_ngrams(documents(spark, rows, lang="string")), max_entries=200)
-    assert sum(len(level.values) for level in models.weights) == 200 and models.languages == list(LEARNED)
+    table = estimate_models(count_ngrams(documents(spark, rows, lang="string")), max_entries=200)
+    models = CharacterModels.of(table.languages, table.entries.toArrow())
+    seen = {(lang, gram[first:]) for _, text, lang in rows for gram in grams_of(text) for first in range(ORDER)}
+    assert sum(len(level.values) for level in models.weights) == len(seen) > 200 and models.languages == list(LEARNED)
     for history in ngrams(["kalo schung"])[0] >> 16 << 16:
         assert models.probabilities(history | np.arange(2**16, dtype=np.uint64)).sum(axis=1) == pytest.approx(1)
 
 
+def test_scoring_by_join_gives_the_results_of_broadcast_models(spark, at_any_size, monkeypatch):
+    monkeypatch.setattr("blotter.llm.language.SLICE_BYTES", 20_000)
+    draw = random.Random(6)
+    rows = [(0, prose(draw, 2, lang), lang) for lang in LEARNED for _ in range(40)] + [(0, "한국어 말 한국 어말", "ee")]
+    training = documents(spark, rows, lang="string")
+    texts = [prose(draw, 1, lang) for lang in (*LEARNED, "cc") for _ in range(10)] + ["한국어 말", "𠀀"]
+    docs = documents(spark, [*odd_rows(), *enumerate(texts)])
+    docs = docs.withColumns({"text_digest": F.lit("mine"), "identified": F.lit("mine"), "block": F.lit("mine")})
+    joined, broadcast = fit_languages(training, max_entries=200), fit_languages(training)
+
+    found, expected = (identify_languages(docs, each).sort("doc_id", "text").collect() for each in (joined, broadcast))
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+    assert bag(keep_known_languages(docs, joined)) == bag(keep_known_languages(docs, broadcast))
+    assert set(bag(identify_languages(documents(spark, [(1, "42")]), joined), "lang_pred")) == {("und",)}
+    assert identify_languages(documents(spark), joined).collect() == []
+
+
 def test_learned_languages_are_named_and_others_rejected(spark, identifier):
     draw = random.Random(4)
     rows = [(0, prose(draw, draw.randint(1, 9), lang), lang) for lang in (*LEARNED, "cc") for _ in range(50)]
