@@ -1,9 +1,9 @@
 """Ready-made entry points: each applies one operator, with production settings, to whole tables of a source.
 
 All take `(spark, source)`. The source holds `documents (doc_id, text, lang)`, and as needed `labels (doc_id, quality)`,
-`benchmark (item_id, text)` and `embeddings (vec_id, embedding, label)`. Those that write files also take `target`, by
-default a new folder in the shared checkpoint folder. Those that tokenise also take the tokenizer's path, by default
-`TOKENIZER` in the folder that `TOKENIZER_DIR` names.
+`benchmark (item_id, text)`, `embeddings (vec_id, embedding, label)` and `conversations (conv_id, turn, role, text)`.
+Those that write files also take `target`, by default a new folder in the shared checkpoint folder. Those that tokenise
+also take the tokenizer's path, by default `TOKENIZER` in the folder that `TOKENIZER_DIR` names.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.conversations import repair_conversations, repaired_turns
 from blotter.llm.corpus import in_fold
 from blotter.llm.decontamination import contamination_report
 from blotter.llm.grid_join import near_duplicate_vectors
 from blotter.llm.language import fit_languages, identify_languages
 from blotter.llm.licenses import scan_licenses
+from blotter.llm.line_dedup import drop_repeated_lines
 from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import cut_into_pieces, pack_pieces
 from blotter.llm.postings import build_index
 from blotter.llm.quality import fit_quality, score_quality
+from blotter.llm.ranked_search import search
 from blotter.llm.sharding import document_size, write_document_shards
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.token_files import read_token_files, write_token_files
@@ -121,6 +124,22 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     return scanned.select("doc_id", "license", "dice", passage.alias("passage"), licenses.alias("licenses"))
 
 
+def benchmark_search(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, for reviewing overlap that is not verbatim."""
+    return search(read_source(spark, source, "documents"), read_source(spark, source, "benchmark"))
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_source(spark, source, "conversations")))
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document loses as boilerplate, with a digest of the text that remains."""
+    cleaned = drop_repeated_lines(read_source(spark, source, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packing_list(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of `docs` goes among the training sequences, with a checksum in place of its ids."""
     pieces = cut_into_pieces(docs, tokenizer_path or tokenizer_file(TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)

@@ -73,3 +73,47 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE src = row_no) AS n_links, compo
        vec_id IS NOT DISTINCT FROM component_id AS kept
 FROM vectors JOIN (SELECT row_no, min(vec_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents
+    UNION ALL SELECT 'item', item_id, text FROM benchmark
+), worded AS MATERIALIZED (
+    SELECT kind, id, row_number() OVER () AS row_no, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM texts
+), corpus AS (
+    SELECT count(*) AS documents, sum(len(terms))::BIGINT AS length
+    FROM worded WHERE kind = 'document' AND len(terms) > 0
+), postings AS (
+    SELECT row_no, doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT row_no, id AS doc_id, len(terms) AS n, unnest(terms) AS term FROM worded WHERE kind = 'document')
+    GROUP BY row_no, doc_id, n, term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * documents) // length))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, unnest(terms) AS term FROM worded WHERE kind = 'item')
+    JOIN postings USING (term), corpus GROUP BY item_id, row_no, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+DEDUPLICATED_LINES = r"""
+WITH split AS MATERIALIZED (
+    SELECT doc_id, row_number() OVER () AS row_no, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, row_no, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
+), judged AS (
+    SELECT *, len(key) >= 40 AND count(DISTINCT row_no) OVER same >= 5
+              AND doc_id IS DISTINCT FROM max(doc_id) OVER same AS dropped
+    FROM keyed WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""

@@ -34,11 +34,12 @@ def result(spark, sample):
     return lambda query: query(spark, sample).toPandas().set_index("doc_id").sort_index()
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "near_duplicate_documents", "near_duplicate_embeddings"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper()])
 def test_the_query_returns_what_its_sql_states(spark, sample, name):
     tables = {table: pq.read_table(f"{sample}/{table}.parquet") for table in ("documents", "benchmark", "embeddings")}
     expected = run_sql(getattr(queries_sql, name.upper()), sample, **tables)
-    found, key = getattr(queries, name)(spark, sample).select(expected.column_names).toArrow(), expected.column_names[0]
+    found = getattr(queries, name)(spark, sample).select(expected.column_names).toArrow()
+    key = [(column, "ascending") for column in expected.column_names]
     assert found.schema.types == expected.schema.types
     assert found.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
 
