@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from blotter.sources.files import locate
@@ -23,6 +25,17 @@ def location_sql(spark: SparkSession, folder: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
+def describe_table(spark: SparkSession, table: str) -> dict:
+    """The catalog's `provider`, `location` and `partition_columns` of a table, as far as it has them."""
+    try:
+        return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    except AnalysisException as error:
+        # The tables of a catalog plugin cannot be described this way. They manage their files themselves.
+        if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+            raise
+        return {}
+
+
 @contextmanager
 def passing_table(spark: SparkSession, database: str | None = None) -> Iterator[str]:
     """An unused name for an external table, which leaves the catalog when the block ends. Its files stay."""

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.sources.files import path_exists
+from blotter.sources.catalog import describe_table, location_sql, passing_table
+from blotter.sources.files import list_folder, path_exists
 from blotter.sources.jdbc import JdbcStore, is_database_url
 from blotter.sources.tables import AppendTable, PartitionedTable, RangedTable, SnapshotTable
 from blotter.workspace import ConfigurationError, materialize, materialize_counted
 
 CATALOG_SCHEME = "catalog:"
+# The formats whose tables are nothing but the files in their folder.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 
 class Store(Protocol):
@@ -67,11 +71,21 @@ class FolderStore:
 
 
 class CatalogStore:
-    """The tables of one database in Spark's catalog. A replacement is as atomic as the table's format makes it."""
+    """The tables of one database in Spark's catalog, which stay readable by name while they are replaced.
+
+    Overwriting a table of plain files removes the old ones first. Here the rows go to a new folder instead, and one
+    catalog update then points the table at it. A session that has read the table before sees the old rows until it
+    runs `REFRESH TABLE`. Tables of other formats are overwritten, as atomically as their format does that, and so are
+    partitioned ones, whose partitions cannot be switched all at once.
+    """
 
     def __init__(self, spark: SparkSession, database: str):
         self.spark, self.database = spark, database
 
+    def ensure_database(self, folder: str) -> None:
+        """Create the database with its tables in `folder`, unless it is there."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location_sql(self.spark, folder)}")
+
     def exists(self, name: str) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
@@ -86,10 +100,28 @@ class CatalogStore:
             self.spark.catalog.createTable(f"{self.database}.{name}", schema=schema)
 
     def replace(self, name: str, rows: DataFrame, surrogate_key: str | None = None) -> None:
-        """Overwrite the rows by column name and keep the definition. They are computed before the table is touched."""
-        rows = materialize(rows)
-        self.ensure_table(name, rows.schema.toNullable())
-        rows.select(*self.read(name).columns).write.insertInto(f"{self.database}.{name}", overwrite=True)
+        """Replace the rows by column name and keep the definition. A new table appears only once it is whole."""
+        spark, table, folder = self.spark, f"{self.database}.{name}", f"{self._versions(name)}/v-{uuid.uuid4().hex}"
+        if not self.exists(name):
+            rows.write.option("path", folder).saveAsTable(table)
+            return
+        rows, definition = rows.select(*self.read(name).columns), describe_table(spark, table)
+        if definition.get("provider", "").lower() not in FILE_FORMATS or definition.get("partition_columns"):
+            materialize(rows).write.insertInto(table, overwrite=True)
+            return
+        with passing_table(spark, self.database) as draft:
+            spark.sql(f"CREATE TABLE {draft} LIKE {table} {location_sql(spark, folder)}")
+            rows.write.insertInto(draft)
+        spark.sql(f"ALTER TABLE {table} SET {location_sql(spark, folder)}")
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of the table's earlier versions and failed writes, which a retention policy may remove."""
+        current = describe_table(self.spark, f"{self.database}.{name}")["location"] if self.exists(name) else ""
+        root = self._versions(name)
+        return [f"{root}/{version}" for version in list_folder(self.spark, root) if not current.endswith(version)]
+
+    def _versions(self, name: str) -> str:
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{name}.versions"
 
 
 def open_store(spark: SparkSession, location: str | os.PathLike | None) -> Store:
