@@ -31,6 +31,7 @@ LOWEST_SEVERITY, HIGHEST_SEVERITY = 1, 5
 
 PLACE = ("latitude", "longitude")
 WEEKLY_SLOT = ("day_of_week", "hour_of_day")
+VERDICT = ("report_id", "category", "severity")
 TALLY = ("incident_count", "severity_sum", "max_severity")
 
 # The three map grids, from fine to coarse: the names of their row and column, and their cells per degree.
@@ -110,13 +111,22 @@ def enrich_reports(reports: DataFrame, analysis: DataFrame) -> DataFrame:
 
 def join_analyses(reports: DataFrame, analysis: DataFrame, is_hot: Column | None) -> DataFrame:
     """`enrich_reports`, adding up only where `is_hot` holds. Without it, every tally is a single incident."""
-    completed, verdict = completed_reports(reports), ("report_id", "category", "severity")
-    require_columns(analysis, "report_analysis", *verdict)
-    assessed = analysis.select(*verdict, F.lit(1).cast("bigint").alias("incident_count"))
+    completed = completed_reports(reports)
+    require_columns(analysis, "report_analysis", *VERDICT)
+    assessed = analysis.select(*VERDICT, F.lit(1).cast("bigint").alias("incident_count"))
     if is_hot is not None:
-        added_up = analysis.where(is_hot).groupBy(*verdict).agg(F.count("*").alias("incident_count"))
-        assessed = assessed.where(~is_hot).unionByName(added_up)
-    incidents = fill_defaults(completed.join(assessed, "report_id", "left"))
+        assessed = assessed.where(~is_hot).unionByName(count_verdicts(analysis.where(is_hot)))
+    return join_verdicts(completed, assessed)
+
+
+def count_verdicts(analysis: DataFrame) -> DataFrame:
+    """Each distinct `VERDICT`, with the number of analyses that gave it as `incident_count`."""
+    return analysis.groupBy(*VERDICT).agg(F.count("*").alias("incident_count"))
+
+
+def join_verdicts(completed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The tallies of `completed_reports` under their counted verdicts."""
+    incidents = fill_defaults(completed.join(verdicts, "report_id", "left"))
     severity_sum = F.col("severity") * F.col("incident_count")
     return incidents.withColumn("severity_sum", severity_sum).withColumnRenamed("severity", "max_severity")
 

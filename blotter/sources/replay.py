@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schemas import Schema, conform_output, ddl
+from blotter.sources.digests import fingerprint
 from blotter.sources.files import list_folder
 from blotter.sources.tables import AppendTable
 from blotter.workspace import ConfigurationError, materialize
@@ -30,7 +30,7 @@ def replay(rows: DataFrame, folder: str, schema: Schema, batches: int = BATCHES)
     spark, rows, laid_out = rows.sparkSession, conform_output(rows, schema), AppendTable(rows.sparkSession, folder)
     if not laid_out.exists():
         _lay_out(rows, folder, batches)
-    elif _fingerprint(rows) != _fingerprint(laid_out.read()):
+    elif fingerprint(rows) != fingerprint(laid_out.read()):
         if not laid_out.read().exceptAll(rows).isEmpty():
             raise ConfigurationError(f"Rows that were replayed from {folder} have changed or gone; use a new target")
         _lay_out(materialize(rows.exceptAll(laid_out.read())), folder, batches)
@@ -45,9 +45,3 @@ def _lay_out(rows: DataFrame, folder: str, batches: int) -> None:
     # For very few rows, rounding up could leave fewer files than batches.
     per_file = math.ceil(count / batches) if count > batches**2 else 1
     AppendTable(rows.sparkSession, folder, maxRecordsPerFile=per_file).append(rows)
-
-
-def _fingerprint(rows: DataFrame) -> Row:
-    """The same for the same rows in any order. The hash skips nulls, so their places are hashed too."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.select(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()

@@ -11,16 +11,17 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.skew import shuffle_partitions
 from blotter.schemas import Schema, conform_output, ddl, local_frame
+from blotter.sources.buckets import LAYOUT_NOTE, Buckets, read_bucketed, write_bucketed
 from blotter.sources.files import list_folder, path_exists, read_note, write_note
 from blotter.workspace import broadcast_if_small, materialize_measured
 
@@ -51,7 +52,7 @@ class _NumberedWrites:
         """The last finished write."""
         return next(self._finished(), None)
 
-    def _write(self, rows: DataFrame, number: int | None) -> Write:
+    def _write(self, rows: DataFrame, number: int | None, buckets: Buckets | None = None) -> Write:
         following = latest.number + 1 if (latest := self.latest()) else 0
         number = following if number is None else number
         if number < following - 1:
@@ -63,7 +64,10 @@ class _NumberedWrites:
         folder = f"{self.path}/{self.prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
         if self.partition_columns:
             rows = rows.hint("rebalance", *self.partition_columns)
-        rows.write.options(**self.write_options).partitionBy(*self.partition_columns).parquet(folder)
+        if buckets:
+            write_bucketed(rows, folder, buckets, **self.write_options)
+        else:
+            rows.write.options(**self.write_options).partitionBy(*self.partition_columns).parquet(folder)
         return Write(number, folder)
 
     def _read(self, writes: Sequence[Write]) -> DataFrame:
@@ -90,14 +94,17 @@ class SnapshotTable(_NumberedWrites):
 
     prefix = "v"
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, buckets: Buckets | None = None) -> None:
         """Write the next version. A stream passes its batch id, so that a replayed batch changes nothing."""
-        written = self._write(rows, version)
+        written = self._write(rows, version, buckets)
         write_note(self.spark, f"{self.path}/_current.json", {"folder": written.folder.rpartition("/")[2]})
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below `before`. Later writes do not change the returned frame."""
-        return self._read(list(islice(self._finished(before), 1)))
+        versions = list(islice(self._finished(before), 1))
+        if versions and path_exists(self.spark, f"{versions[0].folder}/{LAYOUT_NOTE}"):
+            return read_bucketed(self.spark, versions[0].folder)
+        return self._read(versions)
 
     def superseded(self) -> list[str]:
         """The folders of all but the latest version. A stream that restarts may still read the first of them."""
@@ -113,9 +120,9 @@ class AppendTable(_NumberedWrites):
         """Add `rows` as the given batch, or as the next one."""
         self._write(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._read(list(self._finished()))
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those from `since` on and below `before`."""
+        return self._read(list(takewhile(lambda write: write.number >= since, self._finished(before))))
 
     def folders(self) -> list[str]:
         """The folders of all finished batches."""
@@ -126,8 +133,8 @@ class KeyedTable(_NumberedWrites):
     """A table with one row per key that a stream keeps current.
 
     A batch writes only the rows that it changes. Every `rewrite_every` batches the table is written whole, as a new
-    *base*. Readers merge only the changes since then, so their filters reach the base's files, and with a
-    `partition_column` decide which of its folders are opened.
+    *base*. Readers find each key's latest change since then from the key columns alone. So their filters reach every
+    scan of whole rows, and with a `partition_column` decide which folders are opened.
     """
 
     prefix = "change"
@@ -154,15 +161,21 @@ class KeyedTable(_NumberedWrites):
             changes = self._newest(self._read(earlier).unionByName(changes))
         self._write(changes, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch `before`."""
+    def read(self, before: int | None = None, among: Column | str = "true") -> DataFrame:
+        """The current rows, or the rows as they were before the batch `before`.
+
+        `among` is a condition on key columns. Unlike a later filter, it also narrows the search for changed keys.
+        """
         writes = self._needed(before)
-        rows = self._read(writes[-1:])
+        rows = self._read(writes[-1:]).where(among)
         if writes[:-1]:
-            changes = self._read(writes[:-1])
-            changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
+            changes = self._read(writes[:-1]).where(among)
+            changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in (*self.keys, "_step")))
             is_changed = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
-            rows = rows.join(changed, is_changed, "left_anti").unionByName(self._newest(changes))
+            upserted = changes.where("NOT _removed")
+            if len(writes) > 2:
+                upserted = upserted.join(changed, [*is_changed, F.col("_changed__step") > F.col("_step")], "left_anti")
+            rows = rows.join(changed, is_changed, "left_anti").unionByName(upserted)
         return rows.drop("_step", "_removed")
 
     def superseded(self) -> list[str]:
