@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from dataclasses import asdict
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.jobs.source_marks import Marks, SourceScan
 from blotter.operators.skew import repeat_rows
 from blotter.plans.feeds import changed_reports, latest_changes
 from blotter.plans.incidents import (
@@ -22,9 +24,11 @@ from blotter.plans.incidents import (
     within_lookback,
 )
 from blotter.plans.temporal import LOOKBACK_DAYS
+from blotter.reporting import Reported, reported
 from blotter.schemas import Schema, conform_output
+from blotter.sources.buckets import KeyLookup
 from blotter.sources.files import read_note, write_note
-from blotter.sources.tables import PartitionedTable
+from blotter.sources.tables import PartitionedTable, SnapshotTable
 from blotter.workspace import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
@@ -58,12 +62,14 @@ class IncidentStore:
     """A Parquet table of the last `days` of incidents with one folder per date.
 
     Dates are not replaced all at once, so a marker vouches for the store. It is withdrawn before each write, and
-    renewed afterwards with the moment that the store was brought to and the dates that it then had.
+    renewed afterwards with the moment that the store was brought to and the dates that it then had. After a `load`
+    it also says how far each source table has been taken in.
     """
 
     def __init__(self, spark: SparkSession, path: str, days: int = LOOKBACK_DAYS):
         self.table, self.days = PartitionedTable(spark, path, STORED_INCIDENTS, "incident_date"), days
         self._marker = f"{self.table.path}/_complete.json"
+        self._unplaced = SnapshotTable(spark, f"{self.table.path}/_unplaced")
 
     def covers(self, run_time: datetime) -> bool:
         """Whether the last write finished, no date has gone since, and none has expired that `run_time` needs."""
@@ -79,6 +85,45 @@ class IncidentStore:
         with self._writing(as_of):
             self.table.replace_all(project_incidents(reports, analysis, as_of, self.days))
 
+    def marks(self) -> Marks | None:
+        """How far the source has been loaded; nothing unless the last write was a `load` that finished."""
+        marks = (read_note(self.table.spark, self._marker) or {}).get("marks")
+        return marks and Marks(**marks)
+
+    def load(self, reports: DataFrame, analysis: DataFrame, load_time: datetime) -> Reported:
+        """Make the store equal a `rebuild`, taking in only what is new, and return what happened to each date.
+
+        Only the reports with rows beyond the `marks`, or behind a digest that has changed, are joined again, and only
+        dates that differ are written. Without usable marks, as after a stop in the middle of a write, every report is
+        compared with what the store holds. A load that is repeated writes nothing.
+        """
+        earlier = self.marks() if self.covers(load_time) else None
+        scan, stored = SourceScan(reports, analysis, load_time, self.days, earlier), self.table.read()
+        taken, leaving = None, stored
+        if earlier:
+            ids = scan.new_ids().union(self._unplaced.read())
+            taken = KeyLookup(ids)
+            if (missed := scan.missed_ids(taken, stored, self._leaving(taken, load_time))) is not None:
+                taken = KeyLookup(ids.union(missed))
+            reports, analysis = taken.rows_of(reports, "id"), materialize(taken.rows_of(analysis, "report_id"))
+            leaving = self._leaving(taken, load_time)
+        arriving = materialize(project_incidents(reports, analysis, load_time, self.days))
+        dates = materialize(_changes_by_date(stored, arriving, leaving))
+
+        touched, after = _touched(dates), arriving
+        if taken:
+            after = taken.other_rows_of(stored.where(is_recent(self.days, load_time)), "report_id").union(arriving)
+        if touched or read_note(self.table.spark, self._marker) != self._vouching(load_time, scan.marks):
+            rewritten = after.where(F.col("incident_date").cast("string").isin(touched))
+            rewritten = materialize(rewritten) if taken else rewritten
+            with self._writing(load_time, scan.marks):
+                if touched:
+                    self.table.replace(rewritten, touched)
+                if not earlier or earlier.unplaced_analyses != scan.marks.unplaced_analyses:
+                    self._unplaced.replace(scan.unplaced_ids())
+        figures = {"reports_taken": taken and taken.count, "dates_written": len(touched)}
+        return reported("incident load", materialize(self._with_totals(dates)), figures)
+
     def tallies(self) -> DataFrame:
         """The stored rows as input for `refresh_all`. Each job's lookback opens only the dates that it needs."""
         return self.table.read().selectExpr(
@@ -109,8 +154,7 @@ class IncidentStore:
         leaving = current.join(changed, "report_id", "left_semi").union(stored.where(~is_recent(self.days, as_of)))
         dates = materialize(_changes_by_date(stored, arriving, leaving))
 
-        # One row per folder of the store.
-        touched = [str(row.incident_date) for row in dates.where("action != 'untouched'").collect()]
+        touched = _touched(dates)
         after = current.join(changed, "report_id", "left_anti").unionByName(arriving)
         rewritten = materialize(after.where(F.col("incident_date").cast("string").isin(touched)))
         with self._writing(as_of):
@@ -118,12 +162,35 @@ class IncidentStore:
         log.info("incident store: %d dates changed", len(touched))
         return dates
 
+    def _leaving(self, taken: KeyLookup, as_of: datetime) -> DataFrame:
+        """The stored rows that have expired, and those of the reports that are taken in again."""
+        stored, last_date = self.table.read(), (as_of - timedelta(days=self.days)).date()
+        expired = stored.where((F.col("incident_date") <= last_date) & ~is_recent(self.days, as_of))
+        return taken.rows_of(within_lookback(stored, self.days, as_of), "report_id").union(expired)
+
+    def _with_totals(self, dates: DataFrame) -> DataFrame:
+        """`dates` with what is read back from each."""
+        totals = self.table.read().groupBy("incident_date").agg(
+            F.count("*").alias("rows_after"),
+            F.count_if("categorized").alias("categorized_rows"),
+            F.sum("severity").alias("severity_total"),
+        )
+        return totals.join(dates.drop("rows_before", "rows_after"), "incident_date", "right").fillna(0)
+
     @contextmanager
-    def _writing(self, as_of: datetime) -> Iterator[None]:
+    def _writing(self, as_of: datetime, marks: Marks | None = None) -> Iterator[None]:
         write_note(self.table.spark, self._marker, {})
         yield
-        marker = {"as_of": as_of.isoformat(), "days": self.days, "dates": sorted(self.table.partitions())}
-        write_note(self.table.spark, self._marker, marker)
+        write_note(self.table.spark, self._marker, self._vouching(as_of, marks))
+
+    def _vouching(self, as_of: datetime, marks: Marks | None) -> dict:
+        dates = sorted(self.table.partitions())
+        return {"as_of": as_of.isoformat(), "days": self.days, "dates": dates, "marks": marks and asdict(marks)}
+
+
+def _touched(dates: DataFrame) -> list[str]:
+    """The dates that differ, of which there are no more than the store has folders."""
+    return [str(row.incident_date) for row in dates.where("action != 'untouched'").collect()]
 
 
 def _changes_by_date(stored: DataFrame, arriving: DataFrame, leaving: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.clock import timestamp
 from blotter.jobs import ingest
 from blotter.jobs.incident_store import IncidentStore
 from blotter.plans.feeds import reports_at, version_history
@@ -70,5 +73,25 @@ def incident_store_upkeep(
     return store.apply_changes(changes, analysis, run_time)
 
 
+@timed()
+def incremental_incident_load(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None, missed_days: int = 2
+) -> DataFrame:
+    """Catch `incidents` up with the source in daily loads, and list what each load did to each date.
+
+    The loads of the `missed_days` come first, and each sees the rows that had been written by its time.
+    """
+    reports, analysis = read_tables(spark, source, "reports", "report_analysis")
+    store, listed = IncidentStore(spark, target_folder(spark, target).path("incidents")), []
+    for days_ago in range(missed_days, -1, -1):
+        load_time = run_time - timedelta(days=days_ago)
+        written = (
+            rows.where(F.col(name).cast("timestamp_ntz") <= timestamp(load_time)) if days_ago else rows
+            for rows, name in ((reports, "updated_at"), (analysis, "analyzed_at"))
+        )
+        listed.append(store.load(*written, load_time).rows.select(timestamp(load_time).alias("load_time"), "*"))
+    return reduce(DataFrame.union, listed)
+
+
 def _export_lines(spark: SparkSession, source: str, csv_folder: str | None) -> DataFrame:
     return read_export_lines(spark, csv_folder) if csv_folder else read_source(spark, source, "report_export_lines")

@@ -46,15 +46,23 @@ winners AS (
     WHERE r.id IS NULL OR c.updated_at > ifnull(r.updated_at, '-infinity'))
 SELECT * FROM winners UNION ALL SELECT *, 'kept' FROM reports WHERE id NOT IN (SELECT id FROM winners)"""
 
-LATEST_CHANGES = """
-SELECT * FROM report_changes QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY change_id DESC) = 1"""
+_LATEST = "QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY change_id DESC) = 1"
+
+LATEST_CHANGES = f"SELECT * FROM report_changes {_LATEST}"
+
+
+def merged_reports(condition: str = "true") -> str:
+    """The reports after the changes that meet `condition`."""
+    return f"""
+    SELECT *, 'kept' AS action FROM reports WHERE id NOT IN (SELECT report_id FROM report_changes WHERE {condition})
+    UNION ALL
+    SELECT c.report_id, c.latitude, c.longitude, c.created_at, c.report_status, c.changed_at, r.description,
+           if(r.id IS NULL, 'inserted', 'updated')
+    FROM (SELECT * FROM report_changes WHERE {condition} {_LATEST}) c LEFT JOIN reports r ON r.id = c.report_id
+    WHERE change_type != 'delete'"""
 
-MERGE_REPORT_CHANGES = f"""
-SELECT *, 'kept' AS action FROM reports WHERE id NOT IN (SELECT report_id FROM report_changes)
-UNION ALL
-SELECT c.report_id, c.latitude, c.longitude, c.created_at, c.report_status, c.changed_at, r.description,
-       if(r.id IS NULL, 'inserted', 'updated')
-FROM ({LATEST_CHANGES}) c LEFT JOIN reports r ON r.id = c.report_id WHERE change_type != 'delete'"""
+
+MERGE_REPORT_CHANGES = merged_reports()
 
 REPORT_VERSION_HISTORY = """
 WITH entries AS (
@@ -86,21 +94,48 @@ _STORED = """
 report_id, created_at::DATE AS incident_date, created_at, day_of_week, hour_of_day, lat AS latitude,
 lng AS longitude, category, categorized, severity"""
 
-INCIDENT_STORE = f"SELECT {_STORED} FROM ({incidents(lookback(90))})"
+
+def _stored(run_time: str, *sources: str) -> str:
+    return f"SELECT {_STORED} FROM ({incidents(lookback(90, run_time), *sources)})"
+
+
+def _changes_by_date(earlier: str, later: str) -> str:
+    return f"""
+    WITH earlier AS ({earlier}), later AS ({later}),
+    tagged AS (
+        SELECT *, 'before' AS tag FROM earlier
+        UNION ALL SELECT *, 'after' FROM later
+        UNION ALL SELECT *, 'added' FROM (FROM later EXCEPT ALL FROM earlier)
+        UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT ALL FROM later))
+    SELECT incident_date, count(*) FILTER (tag = 'before') AS rows_before,
+           count(*) FILTER (tag = 'after') AS rows_after,
+           count(*) FILTER (tag = 'after' AND categorized) AS categorized_rows,
+           ifnull(sum(severity) FILTER (tag = 'after'), 0)::BIGINT AS severity_total,
+           count(*) FILTER (tag = 'added') AS rows_added, count(*) FILTER (tag = 'removed') AS rows_removed,
+           CASE WHEN rows_before = 0 THEN 'created' WHEN rows_after = 0 THEN 'dropped'
+                WHEN rows_added + rows_removed > 0 THEN 'rewritten' ELSE 'untouched' END AS action
+    FROM tagged GROUP BY incident_date"""
+
+
+def _loaded(time: str) -> str:
+    written = (("reports", "updated_at"), ("report_analysis", "analyzed_at"))
+    return _stored(time, *(f"(FROM {table} WHERE {column} <= TIMESTAMP '{time}')" for table, column in written))
+
+
+INCIDENT_STORE = _stored("2024-01-31")
 
 INCIDENT_STORE_UPKEEP = f"""
-WITH earlier AS ({INCIDENT_STORE}),
-later AS (SELECT {_STORED} FROM ({incidents(lookback(90, "2024-02-07"), f"({MERGE_REPORT_CHANGES})")})),
-tagged AS (
-    SELECT incident_date, 'before' AS tag FROM earlier
-    UNION ALL SELECT incident_date, 'after' FROM later
-    UNION ALL SELECT incident_date, 'added' FROM (FROM later EXCEPT ALL FROM earlier)
-    UNION ALL SELECT incident_date, 'removed' FROM (FROM earlier EXCEPT ALL FROM later))
-SELECT incident_date, count(*) FILTER (tag = 'before') AS rows_before, count(*) FILTER (tag = 'after') AS rows_after,
-       count(*) FILTER (tag = 'added') AS rows_added, count(*) FILTER (tag = 'removed') AS rows_removed,
-       CASE WHEN rows_before = 0 THEN 'created' WHEN rows_after = 0 THEN 'dropped'
-            WHEN rows_added + rows_removed > 0 THEN 'rewritten' ELSE 'untouched' END AS action
-FROM tagged GROUP BY incident_date"""
+SELECT * EXCLUDE (categorized_rows, severity_total)
+FROM ({_changes_by_date(INCIDENT_STORE, _stored("2024-02-07", f"({MERGE_REPORT_CHANGES})"))})"""
+
+INCREMENTAL_INCIDENT_LOAD = " UNION ALL ".join(
+    f"SELECT TIMESTAMP '{time}' AS load_time, * EXCLUDE (rows_before) FROM ({_changes_by_date(earlier, later)})"
+    for time, earlier, later in (
+        ("2024-01-29", f"{INCIDENT_STORE} WHERE false", _loaded("2024-01-29")),
+        ("2024-01-30", _loaded("2024-01-29"), _loaded("2024-01-30")),
+        ("2024-01-31", _loaded("2024-01-30"), INCIDENT_STORE),
+    )
+)
 
 PARSED_MESSAGES = r"""
 WITH documents AS MATERIALIZED (

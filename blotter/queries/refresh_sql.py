@@ -13,7 +13,7 @@ from blotter.queries.common_sql import (
     spacetime_labels,
     with_eligibility,
 )
-from blotter.queries.ingest_sql import MERGE_REPORT_CHANGES, PARSED_MESSAGES
+from blotter.queries.ingest_sql import PARSED_MESSAGES, merged_reports
 
 _TABLES = ("hotspot_analysis", "temporal_patterns", "crime_correlations")
 
@@ -39,7 +39,17 @@ def result_tables(run_time: str, *sources: str) -> tuple[str, str, str]:
     )
 
 
-def _verdicts(hotspots: str, slots: str, clusters: str) -> str:
+def fed_inputs(condition: str = "true") -> tuple[str, str]:
+    """The reports and the analyses after the rows of both feeds that meet `condition`."""
+    analyses = f"""
+    SELECT report_id, category, severity FROM report_analysis
+    UNION ALL
+    SELECT report_id, category, severity FROM ({PARSED_MESSAGES}) WHERE outcome = 'accepted' AND {condition}"""
+    return f"({merged_reports(condition)})", f"({analyses})"
+
+
+def verdicts(hotspots: str, slots: str, clusters: str) -> str:
+    """The three `result_tables` in one list."""
     return f"""
     SELECT 'hotspot_analysis' AS result_table, hotspot_id::VARCHAR AS row_key, incident_count, avg_severity,
            primary_category AS verdict FROM ({hotspots})
@@ -83,12 +93,8 @@ SELECT phase, result_table, row_count, incident_total, last_updated
 FROM (SELECT *, unnest(['failed', 'restarted']) AS phase FROM ({_states_after(["2024-01-30 18:00:00", "2024-01-31"])}))
 WHERE run_no = if(phase = 'failed' AND result_table != 'hotspot_analysis', 1, 2)"""
 
-DATABASE_REFRESH = _verdicts(HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, CRIME_CORRELATIONS)
-
-REFRESH_FROM_INCIDENT_STORE = DATABASE_REFRESH
+DATABASE_REFRESH = verdicts(HOTSPOT_ANALYSIS, TEMPORAL_PATTERNS, CRIME_CORRELATIONS)
 
-_ALL_ANALYSES = f"""
-SELECT report_id, category, severity FROM report_analysis
-UNION ALL SELECT report_id, category, severity FROM ({PARSED_MESSAGES}) WHERE outcome = 'accepted'"""
+REFRESH_FROM_INCIDENT_STORE = REFRESH_FROM_BUCKETS = DATABASE_REFRESH
 
-REFRESH_AFTER_CHANGES = _verdicts(*result_tables("2024-02-07", f"({MERGE_REPORT_CHANGES})", f"({_ALL_ANALYSES})"))
+REFRESH_AFTER_CHANGES = verdicts(*result_tables("2024-02-07", *fed_inputs()))
