@@ -1,19 +1,24 @@
 """Exact upkeep of a DBSCAN labelling when rows are added and removed.
 
-A change can make or unmake cores within one radius, and those can join or part clusters within two. So the rows
-within two radii of a change are clustered again, together with every row that touches a cluster found there. This
-region holds all the neighbours of its cores, and none of its cores neighbours a core outside it.
+A change can make or unmake cores within one radius, and those can join or part clusters within two. So the rows of
+its group within two radii of a change are clustered again, together with every row that touches a cluster found
+there. This region holds all the neighbours of its cores, and none of its cores neighbours a core outside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.dbscan import dbscan
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Space
-from blotter.workspace import broadcast_if_small, materialize
+from blotter.workspace import broadcast_if_small, known_size, materialize, with_size_of
+
+# Rows are found by blocks that are two radii wide, so those next to a change reach up to this many radii from it.
+STIRRED_RADII = 4
 
 
 def update_clusters(
@@ -22,42 +27,51 @@ def update_clusters(
     added: DataFrame,
     space: Space,
     min_samples: int,
+    by: Sequence[str] = (),
+    around: Callable[[DataFrame], DataFrame] | None = None,
     *,
     key: str = "id",
     weight: str | None = None,
 ) -> DataFrame:
-    """The new labels of the `added` rows and of all rows whose labels may change; all others stay right.
+    """The labels of the `added` rows, and the new ones of the rows whose labels change; all others stay right.
+
+    `labelled` is unnumbered output of `dbscan` with the same groups. `removed` are those of its rows that go, which
+    must be all the rows of their key in their group. `added` has the columns that `dbscan` was given.
 
-    `labelled` is unnumbered output of `dbscan` without groups. `removed` are those of its rows that go, which must
-    be all the rows of their keys. `added` has the columns that `dbscan` was given.
+    A stored labelling need not be read whole. With `around`, `labelled` may hold only the rows within `STIRRED_RADII`
+    of a change. `around` gets the disturbed clusters as `(by..., root_id)`, and returns those rows again together
+    with at least all that touch these clusters.
     """
-    removed, added = materialize(removed), materialize(added)
-    changes = removed.select(*space.names).union(added.select(*space.names))
-    staying = labelled.join(broadcast_if_small(removed).select(key), key, "left_anti")
-    staying = staying.join(_stale(labelled, changes, space, key), key)
+    removed, added = (rows if known_size(rows) else materialize(rows) for rows in (removed, added))
+    keys, changes = [key, *by], removed.select(*by, *space.names).union(added.select(*by, *space.names))
+    nearby = _next_to(labelled, changes, space, by).select(*keys, F.explode_outer("near_roots").alias("root_id"))
+    nearby = materialize(nearby)
+    roots = with_size_of(nearby.select(*by, "root_id").dropna().distinct(), nearby)
+    labelled = around(roots) if around else labelled
+
+    touching = salted_join(labelled.select(*keys, F.explode("near_roots").alias("root_id")), roots, roots.columns)
+    stale = materialize(nearby.unionByName(touching).groupBy(*keys).agg(F.collect_set("root_id").alias("_stale_roots")))
+    staying = labelled.join(broadcast_if_small(stale), keys).join(broadcast_if_small(removed), keys, "left_anti")
     # A border row may also touch clusters outside the region, and keeps those.
-    outer_roots = F.array_except("near_roots", "stale_roots").alias("_outer_roots")
-    region = staying.select(*added.columns, outer_roots).unionByName(added, allowMissingColumns=True)
+    outer_roots = F.array_except("near_roots", "_stale_roots").alias("_outer_roots")
+    label = F.struct("is_core", "near_roots")
+    region = staying.select(*added.columns, outer_roots, label.alias("_former"))
+    region = region.unionByName(added, allowMissingColumns=True)
     return (
-        dbscan(region, space, min_samples, key=key, weight=weight, label=None)
+        dbscan(region, space, min_samples, by, key=key, weight=weight, label=None)
         .withColumn("near_roots", F.expr("sort_array(concat(near_roots, coalesce(_outer_roots, array())))"))
         .withColumn("root_id", F.get("near_roots", 0))
-        .drop("_outer_roots")
+        .where(~label.eqNullSafe(F.col("_former")))
+        .drop("_outer_roots", "_former")
     )
 
 
-def _stale(labelled: DataFrame, changes: DataFrame, space: Space, key: str) -> DataFrame:
-    """The keys in the region around `changes`, each with the `stale_roots` among the clusters that it touches."""
-    # Blocks are two radii wide, so those around a change cover everything within two radii of it.
+def _next_to(rows: DataFrame, changes: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
+    """The rows in the blocks of `changes` and in those around them, which cover everything within two radii."""
     blocks = {
         f"_block_{axis.name}": F.expr(f"floor({axis.name} / (2 * {axis.padded_reach}))") for axis in space.tiled_axes
     }
-    stirred = changes.withColumns(blocks).select(*blocks)
+    stirred = changes.withColumns(blocks).select(*by, *blocks)
     for block in blocks:
         stirred = stirred.withColumn(block, F.explode(F.sequence(F.col(block) - 1, F.col(block) + 1)))
-
-    touching = labelled.withColumns(blocks).select(key, *blocks, F.explode_outer("near_roots").alias("root"))
-    touching = materialize(touching)
-    nearby = materialize(salted_join(touching, stirred.distinct(), list(blocks)))
-    disturbed = salted_join(touching, nearby.select("root").distinct(), ["root"])
-    return nearby.unionByName(disturbed).groupBy(key).agg(F.collect_set("root").alias("stale_roots"))
+    return salted_join(rows.withColumns(blocks), materialize(stirred.distinct()), [*by, *blocks])

@@ -1,26 +1,34 @@
 """The streaming jobs, run over a replay of the stored tables until it is used up.
 
-With the same `target`, a call resumes where an earlier one stopped and takes in the rows that were added since. For
-a live feed, give the classes in `blotter.streaming` any streaming DataFrame.
+With the same `target`, a call resumes where an earlier one stopped and takes in the rows that were added since, at
+its own run time. For a live feed, give the classes in `blotter.streaming` any streaming DataFrame.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import hashlib
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.jobs.refresh import published_verdicts
+from blotter.functions.clock import timestamp
+from blotter.jobs.refresh import list_verdicts, published, published_verdicts
+from blotter.plans.audits import REFRESH_INTERVAL
 from blotter.plans.feeds import REPORT_VALUES
 from blotter.queries.common import feed_end_time, hotspot_incidents, read_tables, target_folder, timed
 from blotter.schemas import ANALYSIS_MESSAGES, REPORT_ANALYSIS, REPORT_CHANGES, REPORTS, pick
 from blotter.sources.replay import replay
-from blotter.sources.stores import open_store, read_source
+from blotter.sources.stores import CatalogStore, open_store, read_source
 from blotter.streaming.cells import CellBursts, CellWindows
+from blotter.streaming.correlations import CorrelationUpkeep
 from blotter.streaming.hotspots import HotspotAlerts, HotspotUpkeep
 from blotter.streaming.ingest import AnalysisIngest, ReportAnalysisJoin, ReportUpsert
+from blotter.streaming.live import LiveRefresh
 from blotter.streaming.refresh import StreamingRefresh, StreamingSlots
 from blotter.streaming.runner import StreamingJob
+from blotter.workspace import materialize
 
 FEED_SCHEMAS = {
     "reports": pick(REPORTS, "id", *REPORT_VALUES, "updated_at"),
@@ -29,6 +37,9 @@ FEED_SCHEMAS = {
     "analysis_messages": ANALYSIS_MESSAGES,
 }
 
+# A refresh in the middle of the feeds, one at their end after a long pause, and one with nothing new.
+LIVE_SCHEDULE = (timedelta(days=-4), timedelta(), REFRESH_INTERVAL)
+
 
 @timed()
 def refresh_from_stream(
@@ -41,6 +52,31 @@ def refresh_from_stream(
     return published_verdicts(store)
 
 
+@timed(feed_end_time)
+def live_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    database: str | None = None,
+    delays: Sequence[timedelta] = LIVE_SCHEDULE,
+) -> DataFrame:
+    """Follow both feeds on a supplied clock, publish to the catalog at each tick, and list the tables after each.
+
+    The tables are in `database`, by default one that is named after the target and lies in it.
+    """
+    folder = target_folder(spark, target).path("live_refresh")
+    tables = CatalogStore(spark, database or f"live_{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+    tables.ensure_database(f"{folder}/published")
+    inputs, listed = read_tables(spark, source, "reports", "report_analysis"), []
+    feeds = _replayed(spark, source, folder, "report_changes", "analysis_messages")
+    for moment in (run_time + delay for delay in delays):
+        LiveRefresh(*inputs, tables, folder, moment).start(*feeds, every=None).awaitTermination()
+        rows = list_verdicts(partial(published, tables), ["last_updated"])
+        listed.append(materialize(rows.select(timestamp(moment).alias("run_time"), "*")))
+    return reduce(DataFrame.union, listed)
+
+
 def stream_analysis_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each good JSON analysis message once and quarantine the rest; list every message's outcome."""
     job = AnalysisIngest(spark, target_folder(spark, target).path("analysis_ingest"))
@@ -84,6 +120,17 @@ def stream_hotspot_upkeep(
     return job.result()
 
 
+@timed(feed_end_time)
+def stream_correlation_upkeep(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """The clusters of related incidents and their flags, kept current under both feeds."""
+    folder = target_folder(spark, target).path("correlation_upkeep")
+    job = CorrelationUpkeep(*read_tables(spark, source, "reports", "report_analysis"), folder, run_time)
+    _replay_into(job, spark, source, "report_changes", "analysis_messages")
+    return job.result()
+
+
 @timed()
 def stream_hotspot_alerts(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime | None = None
@@ -109,6 +156,9 @@ def stream_cell_bursts(spark: SparkSession, source: str, target: str | None = No
 
 
 def _replay_into(job: StreamingJob, spark: SparkSession, source: str, *names: str) -> None:
+    job.start(*_replayed(spark, source, job.folder, *names)).awaitTermination()
+
+
+def _replayed(spark: SparkSession, source: str, folder: str, *names: str) -> list[DataFrame]:
     tables = read_tables(spark, source, *names)
-    feeds = [replay(table, f"{job.folder}/replayed_{name}", FEED_SCHEMAS[name]) for name, table in zip(names, tables)]
-    job.start(*feeds).awaitTermination()
+    return [replay(table, f"{folder}/replayed_{name}", FEED_SCHEMAS[name]) for name, table in zip(names, tables)]

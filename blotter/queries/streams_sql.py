@@ -14,10 +14,24 @@ from blotter.queries.common_sql import (
     within,
 )
 from blotter.queries.ingest_sql import LATEST_CHANGES, MERGE_REPORT_CHANGES, PARSED_MESSAGES
-from blotter.queries.refresh_sql import DATABASE_REFRESH, TEMPORAL_PATTERNS
+from blotter.queries.refresh_sql import DATABASE_REFRESH, TEMPORAL_PATTERNS, fed_inputs, result_tables, verdicts
 
 REFRESH_FROM_STREAM = DATABASE_REFRESH
 
+_TICKS = ["2024-02-03 00:00:00", "2024-02-07 00:00:00", "2024-02-07 06:00:00"]
+_COMPUTED = " UNION ALL ".join(
+    f"""SELECT *, TIMESTAMP '{tick}' AS last_updated
+        FROM ({verdicts(*result_tables(tick, *fed_inputs(f"received_at <= TIMESTAMP '{tick}'")))})"""
+    for tick in _TICKS
+)
+
+LIVE_REFRESH = f"""
+SELECT * FROM (SELECT unnest({_TICKS})::TIMESTAMP AS run_time) JOIN ({_COMPUTED}) ON last_updated <= run_time
+QUALIFY last_updated = max(last_updated) OVER (PARTITION BY run_time, result_table)"""
+
+STREAM_CORRELATION_UPKEEP = f"""
+SELECT * EXCLUDE (id, last_updated) FROM ({result_tables("2024-02-07", *fed_inputs())[2]})"""
+
 STREAM_ANALYSIS_INGEST = PARSED_MESSAGES
 
 STREAM_REPORT_UPSERT = f"""

@@ -4,46 +4,34 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.boxes import BoxTree
-from blotter.operators.incremental import update_clusters
 from blotter.operators.proximity import distinct_points
 from blotter.operators.skew import salted_join
-from blotter.plans.feeds import changed_reports, is_delete, latest_changes
+from blotter.plans.feeds import is_delete
 from blotter.plans.hotspots import (
+    EPS,
+    LOOKBACK_DAYS,
     MIN_SAMPLES,
     SUMMARY,
     hotspot_input,
     hotspot_reports,
     hotspot_sites,
     hotspot_stats,
-    hotspot_sums,
     label_hotspots,
     neighborhood,
     number_hotspots,
-    summarize_sums,
-)
-from blotter.plans.incidents import (
-    AREA,
-    AREAS_PER_DEGREE,
-    AS_POINTS,
-    PLACE,
-    analyses_of,
-    completed_only,
-    enrich_reports,
-    located_only,
-    tally,
-    with_cell,
 )
+from blotter.plans.incidents import AS_POINTS, PLACE, completed_only, located_only
 from blotter.schemas import conform_output
-from blotter.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from blotter.sources.tables import AppendTable
+from blotter.streaming.clock import Step
 from blotter.streaming.runner import start_batches
-from blotter.workspace import broadcast_if_small, materialize, materialize_measured
-
-MEMBER_KEY = ["report_id", "category"]
+from blotter.streaming.upkeep import ClusterUpkeep
+from blotter.workspace import materialize
 
 
 class HotspotAlerts:
@@ -79,83 +67,23 @@ class HotspotAlerts:
         return BoxTree.build(points, neighborhood(), labels=hotspot)
 
 
-class HotspotUpkeep:
-    """Keeps hotspots current under inserts, moves and deletes, clustering again only where a batch has an effect.
+class HotspotUpkeep(ClusterUpkeep):
+    """Keeps hotspots current under inserts, moves, deletes and expiry, clustering again only where they have an effect.
 
-    `members` holds each report's hotspot by its `root_id`, which stays put when hotspots elsewhere come and go. It is
-    stored by map sheet. `sums` holds what each hotspot has in each area, and so also says where a hotspot reaches.
-    `hotspots` is the snapshot after each batch, and gives each `root_id` its `hotspot_id`.
-
-    A batch looks up where its reports were, reads the areas of the hotspots around their old and new places, and
-    writes the members whose label changes and the sums of their areas.
+    `published` gives each `root_id` of the `members` its `hotspot_id`.
     """
 
-    def __init__(self, reports: DataFrame, analysis: DataFrame, folder: str, as_of: datetime, sheets: int = 16):
-        self.reports, self.analysis, self.folder, self.as_of, self.sheets = reports, analysis, folder, as_of, sheets
-        spark = reports.sparkSession
-        self.members = KeyedTable(spark, f"{folder}/hotspot_members", MEMBER_KEY, partition_column="sheet")
-        self.sums = KeyedTable(spark, f"{folder}/hotspot_sums", ["root_id", *AREA, "category"])
-        self.hotspots = SnapshotTable(spark, f"{folder}/hotspots")
-
-    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The state holds each report's latest change, so an older one that comes late is ignored."""
-        return start_batches(latest_changes(changes), self._apply, self.folder, every, "update")
+    by, space, min_samples, lookback_days, radius_degrees = (), neighborhood(), MIN_SAMPLES, LOOKBACK_DAYS, EPS
 
     def result(self) -> DataFrame:
         """The hotspots after the last batch."""
-        return conform_output(self.hotspots.read(), SUMMARY)
-
-    def members_in(self, areas: DataFrame, before: int | None = None) -> DataFrame:
-        """The members in the given areas. Only the sheets that hold those are opened."""
-        areas, seen = materialize_measured(areas.select(*AREA).distinct(), sheets=F.collect_set(self._sheet()))
-        stored = self.members.read(before).where(F.col("sheet").isin(list(seen["sheets"])))
-        return stored.join(broadcast_if_small(areas), list(AREA), "left_semi").select(*stored.columns)
-
-    def _apply(self, latest: DataFrame, batch_id: int) -> None:
-        latest = materialize(latest)
-        added = materialize(self._tallies(changed_reports(latest), analyses_of(self.analysis, latest)))
-        changed = broadcast_if_small(latest).select("report_id")
-        if batch_id:
-            self._update(added, changed, batch_id)
-        else:
-            unchanged = self._tallies(self.reports, self.analysis).join(changed, "report_id", "left_anti")
-            self.members.upsert(label_hotspots(unchanged.unionByName(added), label=None), batch_id)
-            self.sums.upsert(_area_sums(self.members.read()), batch_id)
-        totals = tally(self.sums.read(), "root_id", "category", lat_sum=F.sum("lat_sum"), lng_sum=F.sum("lng_sum"))
-        self.hotspots.replace(number_hotspots(summarize_sums(totals, ["root_id"])), batch_id)
-
-    def _update(self, added: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        removed = materialize(self.members.read(before=batch_id).join(changed, "report_id", "left_semi"))
-        # An area is ten radii wide, so its neighbours hold all that a change in it can disturb directly.
-        sums, stirred = self.sums.read(before=batch_id), _around(removed.select(*AREA).union(added.select(*AREA)))
-        reached = sums.join(sums.join(stirred, list(AREA)).select("root_id").distinct(), "root_id")
-        stored = materialize(self.members_in(stirred.union(_around(reached)), before=batch_id))
-
-        relabelled = update_clusters(stored, removed, added, neighborhood(), MIN_SAMPLES, **AS_POINTS)
-        staying = stored.join(changed, "report_id", "left_anti").select(*relabelled.columns)
-        different = materialize(relabelled.subtract(staying))
-        self.members.upsert(different, batch_id, removed)
-
-        areas = broadcast_if_small(materialize(different.select(*AREA).union(removed.select(*AREA)).distinct()))
-        now = staying.join(broadcast_if_small(different), MEMBER_KEY, "left_anti").unionByName(different)
-        self.sums.upsert(_area_sums(now.join(areas, list(AREA))), batch_id, removed=sums.join(areas, list(AREA)))
-
-    def _tallies(self, reports: DataFrame, analysis: DataFrame) -> DataFrame:
-        tallies = hotspot_reports(hotspot_input(enrich_reports(reports, analysis), self.as_of), "category")
-        return with_cell(tallies, AREA, AREAS_PER_DEGREE).withColumn("sheet", self._sheet())
-
-    def _sheet(self) -> Column:
-        """Each one-degree region lies on one of a fixed number of sheets."""
-        return F.pmod(F.hash(*(F.floor(F.col(axis) / AREAS_PER_DEGREE) for axis in AREA)), F.lit(self.sheets))
-
-
-def _around(rows: DataFrame) -> DataFrame:
-    """The areas of `rows` and all areas next to those."""
-    areas = rows.select(*AREA).distinct()
-    for axis in AREA:
-        areas = areas.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    return areas.distinct()
-
-
-def _area_sums(members: DataFrame) -> DataFrame:
-    return hotspot_sums(members.drop("report_id"), ["root_id", *AREA])
+        return conform_output(self.published.read(), SUMMARY)
+
+    def _tallies(self, incidents: DataFrame, run_time: datetime) -> DataFrame:
+        return hotspot_reports(hotspot_input(incidents, run_time), "category", "created_at")
+
+    def _summaries(self, members: DataFrame) -> DataFrame:
+        return hotspot_stats(members, ["root_id"])
+
+    def _numbered(self, step: Step, moves: DataFrame) -> DataFrame:
+        return number_hotspots(self.clusters.read())

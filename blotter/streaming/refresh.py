@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,21 +13,24 @@ from blotter.jobs.refresh import JOBS, Job, refresh_all
 from blotter.plans.feeds import REPORT_VALUES
 from blotter.plans.incidents import (
     DEFAULT_SEVERITY,
-    TALLY,
     completed_reports,
     enrich_reports,
-    tally,
+    is_recent,
     with_weekly_slot,
     within_lookback,
 )
 from blotter.plans.temporal import LOOKBACK_DAYS, RATED_SLOT, SLOT_KEY, rate_slots
 from blotter.schemas import conform_output
+from blotter.sources.digests import fingerprint
+from blotter.sources.files import read_note, write_note
 from blotter.sources.stores import Store
-from blotter.sources.tables import KeyedTable, PartitionedTable, SnapshotTable
+from blotter.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
+from blotter.streaming.clock import Clock, Journal, Step, with_ticks
 from blotter.streaming.runner import start_batches
 from blotter.workspace import broadcast_if_small, materialize_measured
 
-REPORT_SLOTS = {"id_range": "bigint", "report_id": "bigint", "day_of_week": "int", "hour_of_day": "int"}
+REPORT_TIMES = {"id_range": "bigint", "report_id": "bigint", "created_at": "timestamp_ntz"}
+_SUMS = ("incident_count", "severity_sum")
 
 
 class StreamingRefresh:
@@ -35,19 +38,18 @@ class StreamingRefresh:
 
     One report can merge clusters and one expiry can split them, so the jobs run afresh and keep no state.
     `source` supplies `report_analysis`, which is read anew each time, and `clock` supplies the run time. Reports are
-    stored by the month of their creation, and a refresh opens only the months of its lookback.
+    stored by the month of their creation, and a refresh opens only the months of its lookback. A refresh runs at
+    every trigger, so old reports expire and late analyses appear even if no report arrives.
     """
 
-    def __init__(
-        self, source: Store, target: Store, folder: str, clock: Callable[[], datetime], jobs: Sequence[Job] = JOBS
-    ):
+    def __init__(self, source: Store, target: Store, folder: str, clock: Clock, jobs: Sequence[Job] = JOBS):
         self.source, self.target, self.folder, self.clock, self.jobs = source, target, folder, clock, jobs
         self.arrived = KeyedTable(source.spark, f"{folder}/arrived_reports", ["id"], partition_column="month")
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Of a report's versions the last to arrive counts, and within a batch the last updated."""
         versions = reports.select("id", F.struct("updated_at", *REPORT_VALUES).alias("version"))
-        return start_batches(versions, self._refresh, self.folder, every)
+        return start_batches(with_ticks(versions), self._refresh, self.folder, every)
 
     def recent_reports(self, run_time: datetime) -> DataFrame:
         """The arrived reports of the months that any job looks back to."""
@@ -64,45 +66,82 @@ class StreamingRefresh:
 
 
 class StreamingSlots:
-    """Adds arriving analyses to the weekly slots. Earlier analyses are never read again.
+    """Adds arriving analyses to the weekly slots, and takes them out again when they leave the lookback.
 
-    At each start, the slots of the reports that count are stored by range of id. A batch opens only its own ranges.
+    The times of the reports that count are stored by range of id, and a batch opens only its own ranges. What it adds
+    to the slots also goes into a `ledger`, in files by date. When the clock moves, just the entries between the old
+    cutoff and the new are read, and subtracted. So an analysis is counted once and retracted once.
+
+    `time` is a fixed run time or a clock, by default the real one. Only if that goes back, or if `reports` have changed
+    since the last start, are all `arrived` analyses counted again.
     """
 
-    def __init__(self, reports: DataFrame, folder: str, as_of: datetime, reports_per_range: int = 5_000_000):
-        self.reports, self.folder, self.as_of, self.reports_per_range = reports, folder, as_of, reports_per_range
-        self.slots = SnapshotTable(reports.sparkSession, f"{folder}/weekly_slots")
-        self.lookup = PartitionedTable(reports.sparkSession, f"{folder}/report_slots", REPORT_SLOTS, "id_range")
+    def __init__(
+        self, reports: DataFrame, folder: str, time: Clock | datetime | None = None, reports_per_range: int = 5_000_000
+    ):
+        self.spark, self.folder, self.reports_per_range = reports.sparkSession, folder, reports_per_range
+        self.reports = completed_reports(reports).select("report_id", "created_at")
+        self.journal = Journal(self.spark, folder, time)
+        self.slots = SnapshotTable(self.spark, f"{folder}/weekly_slots")
+        self.arrived, self.ledger = (AppendTable(self.spark, f"{folder}/{name}") for name in ("arrived", "ledger"))
+        self.lookup = PartitionedTable(self.spark, f"{folder}/report_times", REPORT_TIMES, "id_range")
+        self._range_note = f"{folder}/_id_ranges.json"
 
     def start(self, analysis: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume."""
-        id_range = self._store_lookup()
+        """Start or resume. A batch runs at every trigger, so counts expire even if nothing arrives."""
+        severity, basis = F.coalesce("severity", F.lit(DEFAULT_SEVERITY)), fingerprint(self.reports)
         incidents = analysis.where("category IS NOT NULL").select(
-            "report_id", "category", F.coalesce("severity", F.lit(DEFAULT_SEVERITY)).alias("max_severity")
+            "report_id", "category", F.lit(1).alias("incident_count"), severity.alias("severity_sum")
         )
-        tallies = incidents.withColumns({"incident_count": F.lit(1), "severity_sum": F.col("max_severity")})
-        return start_batches(tallies.withColumn("id_range", id_range), self._add, self.folder, every)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            step = self.journal.step(batch_id, basis)
+            self._enter(batch, step)
+            self._balance(step)
+
+        return start_batches(with_ticks(incidents), apply, self.folder, every)
 
     def result(self) -> DataFrame:
         """The rated slots so far."""
         return conform_output(self.slots.read(), RATED_SLOT)
 
-    def _store_lookup(self) -> Column:
-        """Write the lookup, and return the range of a `report_id`. Stray ids share the first and the last range."""
-        counted = with_weekly_slot(within_lookback(completed_reports(self.reports), LOOKBACK_DAYS, self.as_of))
+    def _enter(self, batch: DataFrame, step: Step) -> None:
+        """Write the batch's part of the ledger. A step that starts afresh writes a whole new ledger as its part."""
+        # Adding up first leaves even the most analysed report one row per category.
+        self.arrived.append(_added_up(batch, "report_id", "category"), step.batch_id)
+        arrived = self.arrived.read(since=step.batch_id)
+        if step.is_afresh:
+            self._store_lookup(step.run_time)
+            arrived = _added_up(self.arrived.read(), "report_id", "category") if step.previous else arrived
+        arrived, seen = materialize_measured(arrived, ranges=F.collect_set(self._id_range()))
+        known = self.lookup.read().where(F.col("id_range").isin(list(seen["ranges"])))
+        dated = within_lookback(known, LOOKBACK_DAYS, step.run_time).join(broadcast_if_small(arrived), "report_id")
+        entries = dated.select(F.to_date("created_at").alias("day"), "created_at", "category", *_SUMS)
+        self.ledger.append(entries.hint("rebalance", "day").sortWithinPartitions("created_at"), step.batch_id)
+
+    def _balance(self, step: Step) -> None:
+        entries = with_weekly_slot(self.ledger.read(since=step.batch_id)).select(*SLOT_KEY, *_SUMS)
+        if not step.is_afresh:
+            entries = entries.union(self.slots.read(before=step.batch_id).select(*entries.columns))
+            if step.run_time > step.previous.run_time:
+                counted = self.ledger.read(step.built_at, step.batch_id)
+                counted = within_lookback(counted, LOOKBACK_DAYS, step.previous.run_time)
+                expired = with_weekly_slot(counted.where(~is_recent(LOOKBACK_DAYS, step.run_time)))
+                entries = entries.union(expired.select(*SLOT_KEY, *(-F.col(name) for name in _SUMS)))
+        self.slots.replace(rate_slots(_added_up(entries, *SLOT_KEY).where("incident_count > 0")), step.batch_id)
+
+    def _store_lookup(self, run_time: datetime) -> None:
+        counted = within_lookback(self.reports, LOOKBACK_DAYS, run_time)
         count, bulk = counted.select(F.count("*"), F.percentile_approx("report_id", [0.05, 0.95], 100)).first()
-        low, high = map(float, bulk or (0, 0))
+        write_note(self.spark, self._range_note, [*map(float, bulk or (0, 0)), count / self.reports_per_range])
+        self.lookup.replace_all(counted.withColumn("id_range", self._id_range()))
+
+    def _id_range(self) -> Column:
+        """The range of a `report_id`. Stray ids share the first and the last range."""
+        low, high, ranges = read_note(self.spark, self._range_note)
         position = (F.col("report_id") - low) / (high - low + 1)
-        id_range = F.floor(F.least(F.greatest(position + 1, F.lit(0)), F.lit(3)) * count / self.reports_per_range)
-        self.lookup.replace_all(counted.withColumn("id_range", id_range))
-        return id_range
+        return F.floor(F.least(F.greatest(position + 1, F.lit(0)), F.lit(3)) * ranges)
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        # Adding up first leaves even the most analysed report one row per category.
-        arrived = tally(batch, "id_range", "report_id", "category")
-        arrived, seen = materialize_measured(arrived, ranges=F.collect_set("id_range"))
-        known = self.lookup.read().where(F.col("id_range").isin(list(seen["ranges"])))
-        added = known.join(broadcast_if_small(arrived), "report_id").select(*SLOT_KEY, *TALLY)
-        if batch_id:
-            added = added.union(self.slots.read(before=batch_id).select(*added.columns))
-        self.slots.replace(rate_slots(tally(added, *SLOT_KEY)), batch_id)
+
+def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))

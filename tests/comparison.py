@@ -29,8 +29,12 @@ def sql_frame(sql: str, folder: str | Path, **extra: pa.Table) -> pd.DataFrame:
 
 
 def assert_matches_sql(actual: pa.Table, sql: str, folder: str | Path) -> None:
+    """`assert_same_rows` as the result of `sql`."""
+    assert_same_rows(actual, run_sql(sql, folder))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ in their last digits, and nothing else may."""
-    expected = run_sql(sql, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -62,7 +62,7 @@ def deliver(spark, tmp_path):
             (commits / note).unlink(missing_ok=True)
         replayed = job.start(*feeds)
         replayed.awaitTermination()
-        assert replayed.lastProgress["batchId"] == last
+        assert replayed.recentProgress[0]["batchId"] == last
 
     return run
 
