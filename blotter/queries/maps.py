@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.history import update_location_sketches
-from blotter.plans import maps, near_repeats, patrols, sketches
+from blotter.plans import maps, near_repeats, outbreaks, patrols, sketches
 from blotter.plans.audits import LOOKBACKS
 from blotter.queries.common import all_incidents, hotspot_incidents, target_folder, timed
 from blotter.sources.stores import read_source
@@ -36,6 +36,12 @@ def significant_cells(spark: SparkSession, source: str, run_time: datetime | Non
     return maps.significant_cells(hotspot_incidents(spark, source, run_time))
 
 
+@timed()
+def space_time_scan(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
+    """Emerging outbreaks: areas with more recent reports than their usual level and the overall trend explain."""
+    return outbreaks.space_time_scan(read_source(spark, source, "reports"), run_time)
+
+
 @timed()
 def patrol_coverage(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Patrol sites ranked by the recent incidents that each adds to those already covered, with the share reached."""

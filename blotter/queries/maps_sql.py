@@ -53,3 +53,24 @@ FROM (
            lag(created_at) OVER (PARTITION BY latitude, longitude ORDER BY created_at, id) AS previous_at
     FROM reports WHERE {COMPLETED} AND {LOCATED} AND {lookback(90)}
 ) GROUP BY latitude, longitude HAVING count(*) >= 3"""
+
+# All that `space_time_scan` chooses from, in the order in which it does. The choice itself is sequential.
+OUTBREAK_CANDIDATES = f"""
+WITH placed AS MATERIALIZED (
+    SELECT {CELLS}, created_at FROM reports WHERE {COMPLETED} AND {LOCATED} AND {lookback(90, past_run=True)}),
+cells AS MATERIALIZED (
+    SELECT cell_y, cell_x, period_days, count(*) AS total,
+           count(*) FILTER (created_at > TIMESTAMP '2024-01-31' - to_days(period_days)) AS recent
+    FROM (SELECT *, unnest([1, 3, 7, 14, 30]) AS period_days FROM placed) GROUP BY ALL),
+steps AS (
+    SELECT reach, dy, unnest(range(-reach, reach + 1)) AS dx
+    FROM (SELECT reach, unnest(range(-reach, reach + 1)) AS dy FROM (SELECT unnest([0, 1, 2, 4]) AS reach))),
+squares AS (
+    SELECT (cell_y + dy)::INT AS cell_y, (cell_x + dx)::INT AS cell_x, reach, period_days,
+           sum(recent)::BIGINT AS observed, sum(total) AS in_square
+    FROM cells, steps GROUP BY 1, 2, 3, 4 HAVING bool_or(dy = 0 AND dx = 0)),
+periods AS (SELECT period_days, sum(recent) AS in_period, sum(total) AS n FROM cells GROUP BY ALL)
+SELECT cell_y, cell_x, reach, period_days, observed, in_square * in_period / n AS expected,
+       observed * ln(observed / expected) + (n - observed) * ln((n - observed) / (n - expected)) AS score
+FROM squares JOIN periods USING (period_days) WHERE observed >= 5 AND observed * n >= 2 * in_square * in_period
+ORDER BY score DESC, reach, period_days, cell_y, cell_x"""

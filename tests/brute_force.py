@@ -84,3 +84,14 @@ def greedy_cover(points: Sequence[Sequence[int]], spacing: int, radius: int, min
         taken.append((*best, weigh(adds[best]), weigh(covers[best])))
         adds = {node: indexes - covers[best] for node, indexes in adds.items()}
     return taken
+
+
+def disjoint_squares(squares) -> list[int]:
+    """The places of those `(y, x, reach)` that share no cell with one kept before them."""
+    taken, kept = set(), []
+    for place, (y, x, reach) in enumerate(squares):
+        steps = range(-reach, reach + 1)
+        if taken.isdisjoint(cells := {(y + down, x + right) for down in steps for right in steps}):
+            taken |= cells
+            kept.append(place)
+    return kept

@@ -24,9 +24,10 @@ from blotter.queries.common_sql import (
     whole_seconds,
     within,
 )
+from blotter.queries.maps_sql import OUTBREAK_CANDIDATES
 from blotter.queries.quality_sql import LATEST_ANALYSIS
 from tests import brute_force
-from tests.comparison import run_sql, sql_frame
+from tests.comparison import assert_same_rows, run_sql, sql_frame
 
 _RECENT_REPORTS = f"""
 SELECT id AS report_id, latitude::DOUBLE AS lat, longitude::DOUBLE AS lng,
@@ -90,6 +91,12 @@ def variable_density_hotspots(result: pa.Table, source: str) -> None:
     assert found.radius_degrees.nunique() > 1
 
 
+def space_time_scan(result: pa.Table, source: str) -> None:
+    candidates = run_sql(OUTBREAK_CANDIDATES, source)
+    kept = brute_force.disjoint_squares(zip(*(candidates[name].to_pylist() for name in ("cell_y", "cell_x", "reach"))))
+    assert_same_rows(result, candidates.take(pa.array(kept, pa.int64())))
+
+
 def hotspot_median_centers(result: pa.Table, source: str) -> None:
     found = result.to_pandas().set_index("hotspot_id", verify_integrity=True)
     sql = f"SELECT cluster, lat, lng, count(*) AS weight FROM ({HOTSPOT_LABELS}) WHERE cluster >= 0 GROUP BY ALL"
