@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -126,17 +127,20 @@ def in_parts(texts: pa.Array) -> Iterator[list[str]]:
     return map(list, zip_longest(*map(parts, texts.to_pylist()), fillvalue=""))
 
 
+def between_words(text: str) -> Iterator[str]:
+    """Parts of `text` that each end with the first white space after `PART_CHARS` characters."""
+    first, space = 0, re.compile(r"\s")
+    while cut := space.search(text, first + PART_CHARS):
+        yield text[first : cut.end()]
+        first = cut.end()
+    yield text[first:]
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts as bytes, without decoding them."""
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def code_points(texts: list[str], terminator: str) -> tuple[np.ndarray, np.ndarray]:
-    """All characters of `texts`, each text followed by the character `terminator`, and the offsets of the texts."""
-    joined = terminator.join([*texts, ""]).encode("utf-32-le")
-    return np.frombuffer(joined, "<u4"), offsets_of([len(text) + 1 for text in texts])
-
-
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -13,7 +13,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import code_points, in_parts, map_batches, map_groups, places_in_runs, scramble, text_slices
+from blotter.llm.batches import in_parts, map_batches, map_groups, offsets_of, places_in_runs, scramble, text_slices
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted
 
 ORDER = 4
@@ -94,7 +94,7 @@ class CharacterModels:
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol for each language and whole text, and each text's symbols. No letter means no symbols."""
         totals, symbols = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts), dtype=np.int64)
-        for grams, lengths in map(ngrams, in_parts(texts)):
+        for grams, lengths in ngrams_in_parts(texts):
             distinct = pa.array(grams).dictionary_encode()
             places = distinct.indices.to_numpy().astype(np.intp)
             present = np.flatnonzero(lengths)
@@ -120,8 +120,8 @@ class ModelTable:
 
         def looked_up(block: pa.Table) -> pa.Table:
             own, keys = block["text"].combine_chunks(), np.zeros(0, np.uint64)
-            for parts in chain.from_iterable(in_parts(own[rows]) for rows in text_slices(own)):
-                grams = pd.unique(ngrams(parts)[0])
+            for found, _ in chain.from_iterable(ngrams_in_parts(own[rows]) for rows in text_slices(own)):
+                grams = pd.unique(found)
                 endings = np.concatenate([grams & np.uint64(_mask(order)) for order in range(1, ORDER + 1)])
                 keys = pd.unique(np.concatenate((keys, endings, endings >> SYMBOL_BITS)))
             return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "gram": keys.view(np.int64)})
@@ -136,16 +136,38 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     A text begins after a space and ends with one; further back, its history is zeros.
     """
-    points, offsets = code_points([text.lower() if any(map(str.isalpha, text)) else "" for text in texts], " ")
-    symbols = _symbols().take(points)
+    ended = [f"{text} " if any(map(str.isalpha, text)) else "" for text in texts]
+    return _continued(ended, np.full(len(texts), _SPACE, np.uint64))
+
+
+def ngrams_in_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Exactly the `ngrams` of the texts, for a bounded part of each at a time."""
+    has_letter = [any(map(str.isalpha, text)) for text in texts.to_pylist()]
+    histories, rounds = np.full(len(texts), _SPACE, np.uint64), chain(in_parts(texts), [None])
+    for parts, following in pairwise(rounds):
+        end = "" if following else " "
+        yield _continued([part + end if counts else "" for part, counts in zip(parts, has_letter)], histories)
+
+
+def _continued(parts: list[str], histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of parts that follow the n-grams `histories`, and their numbers. `histories` moves on with them."""
+    lowered = [part.lower() for part in parts]
+    offsets = offsets_of([len(part) for part in lowered])
+    filled = np.flatnonzero(np.diff(offsets))
+    symbols = _symbols().take(np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4"))
     is_letter = symbols != _SPACE
-    kept = is_letter | np.roll(is_letter, 1)
-    lengths = np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
-    padded = np.concatenate((np.full(ORDER - 1, _SPACE), symbols[kept]), dtype=">u2", casting="unsafe")
+    follows_letter = np.roll(is_letter, 1)
+    follows_letter[offsets[filled]] = histories[filled] & np.uint64(_mask(1)) != _SPACE
+    kept, lengths = is_letter | follows_letter, np.zeros(len(parts), np.int64)
+    lengths[filled] = np.add.reduceat(kept, offsets[filled], dtype=np.int64)
+
+    padded = np.concatenate((np.zeros(ORDER - 1), symbols[kept]), dtype=">u2", casting="unsafe")
     # Four big-endian symbols in a row read as one integer.
-    grams = np.ndarray(lengths.sum(), ">u8", padded, strides=padded.strides).astype(np.uint64)
-    for place in range(ORDER - 2):
-        grams[(np.cumsum(lengths) - lengths + place)[lengths > place]] &= np.uint64(_mask(place + 2))
+    grams, ends = np.ndarray(lengths.sum(), ">u8", padded, strides=padded.strides).astype(np.uint64), np.cumsum(lengths)
+    for own in range(1, ORDER):
+        places = (ends - lengths + own - 1)[lengths >= own]
+        grams[places] = grams[places] & np.uint64(_mask(own)) | histories[lengths >= own] << own * SYMBOL_BITS
+    histories[lengths > 0] = grams[ends[lengths > 0] - 1]
     return grams, lengths
 
 
@@ -156,8 +178,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for language in pc.unique(batch["lang"]):
                 own = batch["text"].filter(pc.equal(batch["lang"], language))
-                for parts in chain.from_iterable(in_parts(own[rows]) for rows in text_slices(own)):
-                    grams, counts = pc.value_counts(ngrams(parts)[0].view(np.int64)).flatten()
+                for found, _ in chain.from_iterable(ngrams_in_parts(own[rows]) for rows in text_slices(own)):
+                    grams, counts = pc.value_counts(found.view(np.int64)).flatten()
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
     partial = map_batches(texts.select("lang", "text"), count, "lang string, gram bigint, count bigint")
@@ -223,4 +245,6 @@ def _symbols() -> np.ndarray:
     in_words = np.char.isalpha(points.view("U1"))
     in_words[[point for point in range(2**SYMBOL_BITS) if unicodedata.category(chr(point))[0] == "M"]] = True
     folded = np.where(points < 2**SYMBOL_BITS, points, 0xD800 + points % 2048)
+    # The final sigma is the only letter whose lower case depends on what follows it.
+    folded[ord("ς")] = ord("σ")
     return np.where(in_words, folded, _SPACE).astype(np.uint16)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from blotter.llm.batches import code_points, scramble
+from blotter.llm.batches import between_words, offsets_of, scramble
 
 # Signs that end a sentence, and signs that Unicode calls punctuation but prose hardly uses.
 SENTENCE_ENDS = ".?…。？؟।"
@@ -37,6 +37,17 @@ class Kind(IntEnum):
     UNPRINTABLE = 8
 
 
+class _Words(NamedTuple):
+    """Where each word starts and ends, a hash of it, and the kinds of its first, second and last character."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    first_kinds: np.ndarray
+    second_kinds: np.ndarray
+    last_kinds: np.ndarray
+
+
 class Lines(NamedTuple):
     """The lines of some texts that are not blank, in order."""
 
@@ -48,26 +59,23 @@ class Lines(NamedTuple):
 
 def describe_lines(texts: list[str]) -> Lines:
     """For each line that is not blank: its text, its number there from 0, its length and its `FEATURES`."""
-    points, text_offsets = code_points(texts, "\n")
-    kinds = _kinds().take(points, mode="clip")
-    line_ends = np.flatnonzero(points == ord("\n"))
-    word_starts, word_ends = np.flatnonzero(np.diff(kinds != Kind.SPACE, prepend=False)).reshape(-1, 2).T
+    text_offsets = offsets_of([len(text) + 1 for text in texts])
+    found, line_ends, tallies = _read("\n".join([*texts, ""]))
 
-    words_before_end = np.searchsorted(word_starts, line_ends)
+    words_before_end = np.searchsorted(found.starts, line_ends)
     words = np.diff(words_before_end, prepend=0)
     lines = np.flatnonzero(words)
     words, last_words = words[lines], words_before_end[lines] - 1
-    starts, ends = word_starts[last_words - words + 1], word_ends[last_words]
+    starts, ends = found.starts[last_words - words + 1], found.ends[last_words]
     text = np.searchsorted(text_offsets, starts, "right") - 1
     word_lines = np.repeat(np.arange(len(lines)), words)
 
     def word_mean(values: np.ndarray) -> np.ndarray:
         return np.bincount(word_lines, weights=values, minlength=len(lines)) / words
 
-    cells = np.repeat(np.arange(len(line_ends)) * len(Kind), np.diff(line_ends, prepend=-1)) + kinds
-    tallies = np.bincount(cells, minlength=len(line_ends) * len(Kind)).reshape(-1, len(Kind))[lines]
-    word_lengths = word_ends - word_starts
-    hashes = _word_hashes(points, word_starts, word_ends, text[word_lines])
+    tallies, word_lengths = tallies[lines], found.ends - found.starts
+    # Equal for equal words of one text, and different between texts.
+    hashes = scramble((text[word_lines].astype(np.uint64) + 1) << 32 | found.hashes)
     size = np.minimum(np.log1p(ends - starts) / 6, 1.5)
     measures = np.column_stack(
         (
@@ -75,24 +83,45 @@ def describe_lines(texts: list[str]) -> Lines:
             size,
             word_mean(np.minimum(word_lengths, 20)) / 10,
             word_mean(word_lengths <= 3),
-            word_mean(kinds[word_starts + 1] == Kind.UPPER),
+            word_mean(found.second_kinds == Kind.UPPER),
             word_mean(np.diff(hashes, prepend=np.uint64(0)) == 0),
             word_mean(_ends_repeated_triple(hashes)),
-            kinds[starts] == Kind.UPPER,
-            kinds[ends - 1] == Kind.SENTENCE_END,
+            found.first_kinds[last_words - words + 1] == Kind.UPPER,
+            found.last_kinds[last_words] == Kind.SENTENCE_END,
         )
     )
     features = np.column_stack((np.ones(len(lines)), measures, measures * size[:, None]))
     return Lines(text, lines - np.searchsorted(line_ends, text_offsets)[text], ends - starts, features)
 
 
-def _word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Equal for equal words of one text, and different between texts. It adds up a word's adjacent pairs."""
+def _read(text: str) -> tuple[_Words, np.ndarray, np.ndarray]:
+    """The words of a text that ends with a line feed, where its lines end, and each line's count of every `Kind`.
+
+    Single characters are held only for a part at a time. A line that spans several parts is still one line.
+    """
+    words, line_ends, tallies = [], [], np.zeros((text.count("\n") + 1, len(Kind)), np.int32)
+    offset = line = 0
+    for part in between_words(text):
+        points = np.frombuffer(part.encode("utf-32-le"), "<u4")
+        kinds, breaks = _kinds().take(points, mode="clip"), np.flatnonzero(points == ord("\n"))
+        starts, ends = np.flatnonzero(np.diff(kinds != Kind.SPACE, prepend=False)).reshape(-1, 2).T
+        hashes = _word_hashes(points, starts, ends)
+        words.append((starts + offset, ends + offset, hashes, kinds[starts], kinds[starts + 1], kinds[ends - 1]))
+        line_ends.append(breaks + offset)
+
+        own = tallies[line : line + len(breaks) + 1]
+        cells = np.repeat(np.arange(len(own)) * len(Kind), np.diff(breaks, prepend=-1, append=len(points) - 1)) + kinds
+        own += np.bincount(cells, minlength=own.size).reshape(own.shape)
+        offset, line = offset + len(points), line + len(breaks)
+    return _Words(*map(np.concatenate, zip(*words))), np.concatenate(line_ends), tallies
+
+
+def _word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Equal for equal words. It adds up a word's adjacent pairs."""
     pairs = points[:-1] * np.uint32(0x9E3779B1) + points[1:] * np.uint32(0x85EBCA77)
     pairs ^= pairs >> 15
     sums = np.concatenate((np.zeros(1, np.uint32), np.cumsum(pairs * pairs, dtype=np.uint32)))
-    words = sums[ends - 1] - sums[starts] + points[starts]
-    return scramble((text.astype(np.uint64) + 1) << 32 | words)
+    return sums[ends - 1] - sums[starts] + points[starts]
 
 
 def _ends_repeated_triple(hashes: np.ndarray) -> np.ndarray:

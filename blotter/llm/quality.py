@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import in_parts, map_texts, offsets_of
+from blotter.llm.batches import map_texts, offsets_of
 from blotter.llm.corpus import ids_and_texts
 from blotter.llm.crf import ChainModel, fit_chains
 from blotter.llm.line_features import FEATURES, Lines, describe_lines
+from blotter.schemas import local_frame
+from blotter.workspace import materialize
 
 GOOD_FROM = 0.5
 
@@ -24,26 +26,31 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000,
     """Learn from the documents that `labels (doc_id, quality)` mark as good (1) or bad (0).
 
     The model is fitted on a sample, drawn by a hash of the id, of at most `max_documents` whole documents with at
-    most `max_lines` lines in all. A line takes the label of its document. Null labels and null ids are ignored, and
-    of conflicting labels the majority counts, good on a tie. Without labels every text that is not blank scores 0.5.
+    most `max_lines` lines in all. A text with more lines than are left is skipped, and costs no other its place; if
+    that leaves no line at all, the fit fails. A line takes the label of its document. Null labels and null ids are
+    ignored, and of conflicting labels the majority counts, good on a tie. Without labelled lines every text that is
+    not blank scores 0.5.
     """
 
+    def count_lines(texts: pa.Array) -> pa.Array:
+        return pa.array([sum(1 for line in text.split("\n") if line.strip()) for text in texts.to_pylist()], pa.int64())
+
     def features_of(texts: pa.Array) -> pa.Array:
-        lines = Lines(*map(np.concatenate, zip(*map(describe_lines, in_parts(texts)))))
+        lines = describe_lines(texts.to_pylist())
         offsets = offsets_of(np.bincount(lines.text, minlength=len(texts)) * FEATURES)
-        by_text = lines.features[np.argsort(lines.text, kind="stable")]
-        return pa.ListArray.from_arrays(offsets, by_text.astype(np.float32).ravel())
+        return pa.ListArray.from_arrays(offsets, lines.features.astype(np.float32).ravel())
 
     votes = labels.select("doc_id", F.col("quality").cast("int")).dropna().groupBy("doc_id")
     labelled = votes.agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     examples = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    examples = examples.select(
-        F.xxhash64("doc_id", "text").alias("draw"), "label", map_texts(examples, features_of, "array<float>").alias("x")
-    )
-    so_far = F.sum(F.size("x")).over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))
-    sample = examples.orderBy("draw").limit(max_documents).withColumn("so_far", so_far)
-    sample = sample.where(F.col("so_far") <= max_lines * FEATURES).toArrow()
+    numbers = {"draw": F.xxhash64("doc_id", "text"), "lines": map_texts(examples, count_lines, "bigint")}
+    examples = materialize(examples.withColumns(numbers).withColumn("row", F.monotonically_increasing_id()))
+    drawn = examples.orderBy("draw").select("row", "lines").limit(max_documents).collect()
+    taken = local_frame(docs.sparkSession, {"row": "bigint"}, zip(_rows_that_fit(drawn, max_lines)))
+    sample = examples.join(F.broadcast(taken), "row")
+    sample = sample.select("draw", "label", map_texts(sample, features_of, "array<float>").alias("x"))
+    sample = sample.toArrow().sort_by("draw")
 
     values = sample["x"].combine_chunks()
     lengths = values.value_lengths().to_numpy() // FEATURES
@@ -56,9 +63,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000,
 def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     """`docs` with their `score` from 0 to 1, and `predicted`, which is 1 from `GOOD_FROM` on and else 0.
 
-    A text that is null, empty or blank scores 0. A very long one is read whole, as one chain for each of its
-    `in_parts`. Each row is scored by itself, so repeated rows, null ids and empty tables need no care.
-    Other columns pass through, unless they have one of the two names.
+    A text that is null, empty or blank scores 0. A very long one is one chain like any other, and needs memory in
+    proportion to its words and lines. Each row is scored by itself, so repeated rows, null ids and empty tables need no
+    care. Other columns pass through, unless they have one of the two names.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= GOOD_FROM).cast("int")})
@@ -87,12 +94,21 @@ def label_lines(docs: DataFrame, model: ChainModel) -> DataFrame:
     return lines.withColumn("good", F.col("probability") >= GOOD_FROM)
 
 
+def _rows_that_fit(drawn: list[Row], max_lines: int) -> list[int]:
+    taken, left = [], max_lines
+    for row, lines in drawn:
+        if lines <= left:
+            taken.append(row)
+            left -= lines
+    if left == max_lines and len(taken) < len(drawn):
+        raise ValueError(f"Every labelled text has more than max_lines = {max_lines} lines, so nothing can be learned")
+    return taken
+
+
 def _score(docs: DataFrame, model: ChainModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
-        good, total = np.zeros((2, len(texts)))
-        for lines, marginals in (_judge_lines(parts, model) for parts in in_parts(texts)):
-            np.add.at(good, lines.text, marginals * lines.characters)
-            np.add.at(total, lines.text, lines.characters)
+        lines, marginals = _judge_lines(texts.to_pylist(), model)
+        good, total = (np.bincount(lines.text, share * lines.characters, len(texts)) for share in (marginals, 1))
         return pa.array(good / np.maximum(total, 1))
 
     return map_texts(docs, score, "double")

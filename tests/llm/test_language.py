@@ -104,12 +104,14 @@ def test_odd_rows_get_a_result(spark, identifier):
     assert {(row.lang_pred, row.rejected) for row in identified if row.doc_id in (5, 6, 7)} == {("aa", False)}
 
 
-def test_reading_in_parts_loses_no_word(identifier, monkeypatch):
-    texts = pa.array([prose(random.Random(5), 200), "", "kalo " * 2_000])
+@pytest.mark.parametrize("part_chars", [1, 7, 1_000])
+def test_reading_in_parts_changes_nothing(identifier, monkeypatch, part_chars):
+    odd = ["", "ΟΔΟΣΟΔΟΣ İ 12, 34 a" * 9, "1 \u0301 2", "ka" * 600]
+    texts = pa.array([prose(random.Random(5), 20), "kalo " * 300, *odd])
     entropies, symbols = identifier.models.cross_entropies(texts)
-    monkeypatch.setattr("blotter.llm.batches.PART_CHARS", 1_000)
+    monkeypatch.setattr("blotter.llm.batches.PART_CHARS", part_chars)
     assert list(map("".join, zip(*in_parts(texts)))) == texts.to_pylist()
-    assert identifier.models.cross_entropies(texts) == (pytest.approx(entropies, rel=0.02), pytest.approx(symbols))
+    assert identifier.models.cross_entropies(texts) == (pytest.approx(entropies, rel=1e-12), pytest.approx(symbols))
 
 
 def test_a_tie_goes_to_the_first_language(spark):

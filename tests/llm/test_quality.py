@@ -102,8 +102,25 @@ def test_odd_rows_get_a_score(spark, model):
     assert score_quality(documents(spark), model).count() == 0
 
 
-@pytest.mark.parametrize("bound", [{"max_documents": 0}, {"max_lines": 1}])
-def test_without_a_sample_every_text_scores_one_half(spark, bound):
+@pytest.mark.parametrize("part_chars", [30, 1_000])
+def test_reading_in_parts_changes_no_feature(monkeypatch, part_chars):
+    texts = [text or "" for _, text in odd_rows()]
+    whole = describe_lines(texts)
+    monkeypatch.setattr("blotter.llm.batches.PART_CHARS", part_chars)
+    assert all(map(np.array_equal, describe_lines(texts), whole))
+
+
+def test_without_a_sample_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, "Two\nlines")])
-    untrained = fit_quality(docs, local_frame(spark, LABELS, [(1, 0)]), **bound)
+    untrained = fit_quality(docs, local_frame(spark, LABELS, [(1, 0)]), max_documents=0)
     assert set(bag(score_quality(docs, untrained), "score", "predicted")) == {(0.5, 1)}
+
+
+def test_a_text_with_too_many_lines_costs_the_sample_no_other(spark):
+    draw, huge = random.Random(5), [(number, "a\n" * 200_001) for number in range(100, 105)]
+    rows = [(number, prose(draw, 3) if number % 2 else junk(draw, 3)) for number in range(20)]
+    labels = local_frame(spark, LABELS, [(number, number % 2) for number, _ in rows + huge])
+    plain, burdened = (fit_quality(documents(spark, own), labels) for own in (rows, rows + huge))
+    assert plain.weights.any() and np.array_equal(plain.weights, burdened.weights)
+    with pytest.raises(ValueError, match="nothing can be learned"):
+        fit_quality(documents(spark, huge), labels)
