@@ -44,6 +44,9 @@ class ShardLimits:
     largest_group: float = 0.05
 
 
+WHOLE_GROUPS = ShardLimits(largest_group=math.inf)
+
+
 def assign_shards(
     rows: DataFrame, shards: int, key: Column, size: Column, tie: Column, limits: ShardLimits = ShardLimits()
 ) -> DataFrame:
@@ -54,6 +57,9 @@ def assign_shards(
     agree in both stay together, and take their slots in any order. A null key sorts first, and a size that is null or
     below 1 counts as 1. With too few rows some shards stay empty. What is collected is one line and a few sampled
     keys per range.
+
+    If `limits` keep a key whole that is larger than a shard should be, it gets one of the last shards to itself, out
+    of order, and the other keys are spread evenly over the rest.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -70,13 +76,13 @@ def assign_shards(
     splitters: Splitters = set()
     for attempt in count():
         ranged = keys.withColumn("range", _look_up(keys, splitters, np.arange(len(splitters) + 1)))
-        ranges = _measure(ranged, limits.largest_group * total / shards)
-        parts = _parts_needed(ranges, total / shards, task_size, limits.tolerance)
+        ranges, shard_size = _lay_out(_measure(ranged), shards, limits.largest_group * total / shards)
+        parts = _parts_needed(ranges, shard_size, task_size, limits.tolerance)
         if (parts <= 1).all():
             break
         splitters |= _sample_splitters(ranged, ranges.assign(parts=parts)[parts > 1], seed=attempt)
 
-    tasks = _plan_tasks(ranges, total / shards, task_size).reindex(range(len(splitters) + 1), fill_value=0)
+    tasks = _plan_tasks(ranges, task_size).reindex(range(len(splitters) + 1), fill_value=0)
     placed = keyed.withColumns({name: _look_up(keyed, splitters, tasks[name].to_numpy()) for name in tasks})
     dealt = placed.repartitionById(int(tasks["task"].max()) + 1, F.col("task").cast("int"))
     slot = F.col("first_slot") + F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
@@ -89,11 +95,11 @@ def document_size(docs: DataFrame) -> Column:
     return F.coalesce(F.octet_length(docs["text"]), F.lit(0)).cast("bigint") + 1
 
 
-def write_document_shards(docs: DataFrame, folder: str, shards: int, limits: ShardLimits = ShardLimits()) -> DataFrame:
+def write_document_shards(docs: DataFrame, folder: str, shards: int, limits: ShardLimits = WHOLE_GROUPS) -> DataFrame:
     """Write `docs` to `shard=<number>` folders of near-equal bytes in the new `folder`, and read them back.
 
-    The key is a hash of the text. That mixes the sources and puts equal texts side by side, in one shard unless they
-    are too many for it. Null, empty and repeated rows are all written, and no text is split, however long. Other
+    The key is a hash of the text. That mixes the sources and puts equal texts side by side, in one shard however
+    many they are. Null, empty and repeated rows are all written, and no text is split, however long. Other
     columns pass through, except `shard` and `slot`. An empty table gives no rows.
     """
     sharded = assign_shards(docs, shards, F.xxhash64(docs["text"]), document_size(docs), docs["doc_id"], limits)
@@ -119,21 +125,35 @@ def _look_up(keyed: DataFrame, splitters: Splitters, values: np.ndarray) -> Colu
     return F.arrow_udf(look_up, "bigint")("key", "tie")
 
 
-def _measure(ranged: DataFrame, largest_group: float) -> pd.DataFrame:
-    """One line for each range that has rows, in order.
-
-    A range `is_kept_whole` if it holds all or part of one key that must stay in one shard. Its `anchor` is then the
-    middle of that key, as an offset in the total size, and otherwise its own `middle`.
-    """
+def _measure(ranged: DataFrame) -> pd.DataFrame:
+    """One line for each range that has rows, in order."""
     ends = (F.expr(f"{end}({name}) AS {end}_{name}") for name in ("key", "tie") for end in ("min", "max"))
     totals = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), *ends)
-    ranges = totals.toArrow().to_pandas().set_index("range").sort_index()
-    ranges["end"] = ranges["size"].cumsum()
-    ranges["middle"] = ranges["end"] - ranges["size"] / 2
-    by_key = ranges.groupby("min_key")
-    key_size, key_end = by_key["size"].transform("sum"), by_key["end"].transform("max")
-    ranges["is_kept_whole"] = (ranges["min_key"] == ranges["max_key"]) & (key_size <= largest_group)
-    return ranges.assign(anchor=ranges["middle"].mask(ranges["is_kept_whole"], key_end - key_size / 2))
+    return totals.toArrow().to_pandas().set_index("range").sort_index()
+
+
+def _lay_out(ranges: pd.DataFrame, shards: int, largest_group: float) -> tuple[pd.DataFrame, float]:
+    """Give each range its `shard`, and say how large the shards are meant to be.
+
+    A range `is_kept_whole` if it holds all or part of one key that must stay in one shard. It goes where the middle of
+    that key falls, and any other range where its own does. `end` is its offset among the keys that share shards.
+    """
+    one_key = ranges["size"].where(ranges["min_key"] == ranges["max_key"], 0)
+    key_size = one_key.groupby(ranges["min_key"]).transform("sum")
+    is_kept_whole = (one_key > 0) & (key_size <= largest_group)
+
+    rest, own_shards = ranges["size"].sum(), {}
+    for key, size in key_size[is_kept_whole].groupby(ranges["min_key"]).max().nlargest(shards - 1).items():
+        if size * (shards - len(own_shards)) > rest:
+            rest, own_shards[key] = rest - size, shards - len(own_shards) - 1
+    shard_size, own_shard = max(rest, 1) / (shards - len(own_shards)), ranges["min_key"].map(own_shards)
+
+    shared = ranges["size"].mask(is_kept_whole & own_shard.notna(), 0)
+    end = shared.cumsum()
+    key_end = end.where(is_kept_whole, 0).groupby(ranges["min_key"]).transform("max")
+    anchor = (end - shared / 2).mask(is_kept_whole, key_end - key_size / 2)
+    shard = (anchor // shard_size).mask(shared == 0, own_shard).astype(np.int64)
+    return ranges.assign(is_kept_whole=is_kept_whole, end=end, shard=shard), shard_size
 
 
 def _parts_needed(ranges: pd.DataFrame, shard_size: float, task_size: int, tolerance: float) -> pd.Series:
@@ -172,10 +192,11 @@ def _sample_splitters(ranged: DataFrame, overfull: pd.DataFrame, seed: int) -> S
     return splitters
 
 
-def _plan_tasks(ranges: pd.DataFrame, shard_size: float, task_size: int) -> pd.DataFrame:
+def _plan_tasks(ranges: pd.DataFrame, task_size: int) -> pd.DataFrame:
     """For each range its `shard`, the `task` that takes it with its neighbours, and that task's `first_slot`."""
-    shard = (ranges["anchor"] // shard_size).astype(np.int64)
-    share = ranges["middle"] // (shard_size / math.ceil(shard_size / task_size))
+    shard, sizes = ranges["shard"], ranges.groupby("shard")["size"]
+    whole = sizes.transform("sum")
+    share = (sizes.cumsum() - ranges["size"] / 2) // (whole / np.ceil(whole / task_size))
     task = ((shard.diff() != 0) | (share.diff() != 0)).cumsum() - 1
     slot = ranges["rows"].groupby(shard).cumsum() - ranges["rows"]
     return pd.DataFrame({"task": task, "shard": shard, "first_slot": slot.groupby(task).transform("min")})

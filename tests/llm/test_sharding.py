@@ -47,6 +47,24 @@ def test_equal_texts_share_a_shard(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "shards").glob("shard=*")) == [f"shard={n}" for n in range(8)]
 
 
+@pytest.mark.parametrize("copies", [100, 1_500])
+def test_shards_are_an_exact_sort_and_cut_that_splits_no_group(spark, tmp_path, copies):
+    draw = random.Random(2)
+    texts = [prose(draw, 1) for _ in range(3_000)] + ["Made up for the test. " * 4] * copies
+    stored = write_document_shards(documents(spark, enumerate(texts)), str(tmp_path / "shards"), 8)
+    assert_gapless(stored.select("shard", "slot").toPandas())
+    groups = stored.groupBy(F.xxhash64("text").alias("key"), "shard").agg(F.sum(F.length("text") + 1).alias("size"))
+    groups = groups.toPandas().set_index("key", verify_integrity=True).sort_index()
+
+    shards, largest = 8, groups["size"].idxmax()
+    if groups["size"][largest] > groups["size"].sum() / 8:
+        assert list(groups.query("shard == 7").index) == [largest]
+        groups, shards = groups.drop(largest), 7
+    middles = (groups["size"].cumsum() - groups["size"] / 2) / groups["size"].sum() * shards
+    slack = ShardLimits().tolerance
+    assert groups["shard"].between((middles - slack) // 1, (middles + slack) // 1).all()
+
+
 def test_a_key_that_fits_a_shard_but_not_a_task_is_sorted_by_several(spark):
     rows = spark.range(10_000).selectExpr("id", "if(id BETWEEN 4900 AND 5120, 5000, id) AS k")
     sharded = assign_shards(rows, 2, F.col("k"), F.lit(1), F.col("id"), ShardLimits(task_size=100))
