@@ -81,33 +81,59 @@ the original software. This notice may not be removed or altered from any source
 """,
 }
 
-# The ways in which a one-line notice begins, and the names by which it calls each licence.
-NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# The name of a licence that no template knows, and the version of one whose notice gives none that is known.
+UNKNOWN = "unknown"
+
+# The ways in which a one-line notice begins, and what it may say is licensed.
+NOTICE_OPENINGS = ("Licensed", "Released", "Distributed", "Available", "This work is licensed")
+NOTICE_SUBJECTS = ("code", "content", "file", "library", "project", "repository", "software", "work")
+
+# The conditions of Creative Commons licences spelled out, and their combinations.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_TERMS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+
+# The licences that come in versions: those versions, and the names by which notices call the licence.
+FAMILIES = {
+    "AGPL": (["3.0"], ["the GNU Affero General Public License", "the GNU AGPL", "the AGPL"]),
+    "Apache": (["2.0"], ["the Apache License", "Apache"]),
+    "GPL": (["2.0", "3.0"], ["the GNU General Public License", "the GNU GPL", "the GPL"]),
+    "LGPL": (["2.1", "3.0"], ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"]),
+    "MPL": (["2.0"], ["the Mozilla Public License", "the MPL"]),
+    **{
+        f"CC-{terms}": (
+            ["3.0", "4.0"],
+            [f"CC {terms}", f"a Creative Commons {'-'.join(map(_CC_CONDITIONS.get, terms.split('-')))}"],
+        )
+        for terms in _CC_TERMS
+    },
+}
 NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC0-1.0": "CC0 1.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "ISC": "the ISC License",
-    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
-    "Unlicense": "the Unlicense",
-    "Zlib": "the zlib License",
+    "BSD-2-Clause": ["the BSD 2-Clause License", "BSD 2-Clause", "the 2-Clause BSD"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "BSD 3-Clause", "the 3-Clause BSD"],
+    "CC0-1.0": ["CC0 1.0", "CC0"],
+    "ISC": ["the ISC License", "ISC"],
+    "MIT": ["the MIT License", "MIT"],
+    "Unlicense": ["the Unlicense"],
+    "Zlib": ["the zlib License"],
     **{
-        f"CC-{terms}-{version}": f"CC {terms} {version}"
-        for terms in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-        for version in ("3.0", "4.0")
+        f"{family}-{version}": [f"{name}{', Version' * name.endswith('License')} {version}" for name in names]
+        for family, (versions, names) in FAMILIES.items()
+        for version in versions
     },
 }
+_VAGUE_NAMES = {f"BSD-{UNKNOWN}": ["BSD"], **{f"{family}-{UNKNOWN}": names for family, (_, names) in FAMILIES.items()}}
 
+# Double brackets enclose the words that identify a licence, which every match must have.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *TEXTS.items(),
-    *((identifier, f"{opening} {name}") for identifier, name in NAMES.items() for opening in NOTICE_OPENINGS),
-    *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in NAMES),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    *(
+        (identifier, f"{opening} [[under {name}]]")
+        for identifier, names in (NAMES | _VAGUE_NAMES).items()
+        for name in names
+        for opening in NOTICE_OPENINGS
+    ),
+    *((identifier, f"SPDX-License-[[Identifier: {identifier}]]") for identifier in NAMES),
+    *((UNKNOWN, f"This {subject} is [[licensed under]]") for subject in NOTICE_SUBJECTS),
+    (UNKNOWN, "[[SPDX-License-Identifier]]"),
+    ("LicenseRef-All-Rights-Reserved", "[[All rights reserved]]"),
 )

@@ -10,6 +10,10 @@ Two bounds spare nearly all comparisons and lose no match:
 - *Telltales.* It also needs that share of the template's bigrams, and so one at least of any selection that leaves
   out fewer. The selection is of those that prose is least likely to hold; a text without any is read only once.
 
+Short notices differ in little but the licence's name and version. A template may therefore put words in double
+brackets, and a match must then share all their bigrams. Such a *notice* is also compared with the windows of words
+that begin as it does, which finds it inside a sentence.
+
 The templates are part of the plan, so a scan is one pass over the texts without a shuffle.
 """
 
@@ -17,19 +21,25 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.license_templates import TEMPLATES
+from blotter.llm.arrays import first_of_each, in_steps, let, sorted_by, stretch, sweep
+from blotter.llm.license_templates import TEMPLATES, UNKNOWN
 from blotter.schemas import local_frame
 
 # Every task gets all templates with its plan.
 MOST_TEMPLATE_BYTES = 4 * 2**20
 
 # A word is a run of letters and digits. A version number such as 2.0 is one word.
-WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)?+"
+WORD = r"([\p{L}\p{N}]++(?:\.[0-9]++)?+)"
+# In a window, "version 2.0", "v2" and "2" are one word, and "the terms of" and an article are skipped after "under".
+WINDOW_WORD = (
+    r"(?:v(?:ersion)?\W*+(?=[0-9]))?((?:[al]?gpl(?=v[0-9])|[\p{L}\p{N}]++)(?:\.(?!0\b)[0-9]++)?+)(?:\.0\b)?"
+    r"(?:(?<=\bunder)(?:\W++the\W++terms\W++of\b)?(?:\W++(?:the|an?)\b)?)?"
+)
 # British spellings, and the American ones that they are read as.
 SPELLINGS = {"licence": "license", "authoris": "authoriz", "acknowledgement": "acknowledgment"}
 # What separates paragraphs, lines and sentences.
@@ -38,7 +48,8 @@ SEPARATORS = (r"\n\s*\n", r"\n", r"\n|(?<=[.!?])\s+(?=\p{Lu})")
 PIECE_END = r"(?<=\n)|(?<=[.!?])(?=\s+\p{Lu})"
 
 _MATCHES = "array<struct<license: string, dice: double, n_bigrams: int, passage: string>>"
-_RUNS = "array<struct<first: int, last: int, bigrams: array<string>>>"
+_TEMPLATES = "array<struct<license: string, bigrams: array<string>, required: array<string>>>"
+_RUNS = "array<struct<first: int, last: int, bigrams: array<string>, former_size: int>>"
 _RUN_MATCHES = "array<struct<license: string, dice: double, n_bigrams: int, first: int, last: int>>"
 
 
@@ -49,52 +60,78 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     `(license, dice, n_bigrams, passage)`. The match with the most shared bigrams comes first, and gives `license` and
     `dice`; both are null without a match. `licenses` are the sorted names of all matches. Ties go to the closer match
     and then to the first name. A text that is null, empty or one word matches nothing, nor does such a template.
-    Of overlapping runs of lines and sentences, only the closest counts as a passage.
-    Each row is scanned whole and by itself, so repeated rows, null ids and empty tables need no care. Other
-    columns pass through, unless they have one of the four names.
+    Of overlapping runs of lines and sentences, only the closest counts as a passage, and of equally worded passages
+    one. A window counts if no passage has its licence, and is quoted as its normalised words. Only windows can give a
+    licence that ends in `UNKNOWN`, since a passage may be cut off before the version.
+
+    Each row is scanned whole and by itself, in a time that grows in step with its length and its notices. So repeated
+    rows, null ids and empty tables need no care. Other columns pass through, unless they have one of the four names.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    prepared = _prepare(docs.sparkSession, templates)
-    telltales = sorted({bigram for template in prepared for bigram in _telltales(template["bigrams"], percent)})
-    known = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license: string, bigrams: array<string>>>")
-
-    def has_telltale(text: Column) -> Column:
-        return F.exists(word_bigrams(text), lambda bigram: bigram.isin(telltales))
-
-    def closest(passage: Column) -> Column:
-        bigrams = F.array_distinct(word_bigrams(passage))
-        return _let(bigrams, lambda own: _closest_template(own, known, percent)).withField("passage", passage)
-
-    def with_runs(found: Column) -> Column:
-        def is_new(run: Column) -> Column:
-            alike = F.filter(found, lambda match: match.dropFields("passage") == run.dropFields("passage"))
-            return ~F.exists(alike, lambda match: match["passage"].contains(run["passage"]))
-
-        return F.concat(found, F.filter(_matching_runs(text, known, percent), is_new))
-
-    text = docs["text"]
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, separator) for separator in SEPARATORS)))
-    found = _let(F.array_compact(F.transform(F.filter(passages, has_telltale), closest)), with_runs)
-    ranked = _sorted_by(found, lambda match: [-match["n_bigrams"], -match["dice"], match["license"]])
-    matches = F.when(has_telltale(text), ranked).otherwise(F.array().cast(_MATCHES))
-
+    definite = [own for own in _prepare(docs.sparkSession, templates, WORD) if not own["license"].endswith(UNKNOWN)]
+    notices = [own for own in _prepare(docs.sparkSession, templates, WINDOW_WORD) if own["required"]]
+    telltales = sorted({bigram for template in definite for bigram in _telltales(template, percent)})
+    openings, text = sorted({notice["bigrams"][0] for notice in notices}), docs["text"]
+
+    def has_any(bigrams: list[str], passage: Column) -> Column:
+        return F.exists(word_bigrams(passage), lambda bigram: bigram.isin(bigrams))
+
+    def with_pieces(state: Column) -> Column:
+        shared, pieces = F.array_intersect(state["bigrams"], F.flatten(state["possible"]["bigrams"])), state["pieces"]
+        linked = let(shared, lambda own: _linked(F.filter(pieces, lambda _: F.size(own) > 0), own))
+        return state.withField("linked", linked)
+
+    def in_passages(state: Column) -> Column:
+        def closest(passage: Column) -> Column:
+            distinct = F.array_distinct(word_bigrams(passage))
+            match = let(distinct, lambda own: _closest_template(own, state["possible"], percent))
+            return let(match, lambda found: found.withField("passage", passage))
+
+        passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, separator) for separator in SEPARATORS)))
+        telling = F.filter(passages, lambda passage: (F.size(state["possible"]) > 0) & has_any(telltales, passage))
+        runs = F.transform(state["runs"], lambda run: _quoted(run, state["pieces"]))
+        return F.concat(F.sort_array(F.array_compact(F.transform(telling, closest))), runs)
+
+    def with_windows(state: Column) -> Column:
+        windows = _matching_windows(state["bigrams"], state["possible"], percent)
+        others = F.filter(windows, lambda window: ~F.array_contains(state["names"], window["license"]))
+        return F.concat(state["found"], others)
+
+    def ranked(found: Column) -> Column:
+        distinct = first_of_each(found, lambda own: F.array_join(F.array_distinct(word_bigrams(own["passage"])), ","))
+        return sorted_by(distinct, lambda match: [-match["n_bigrams"], -match["dice"], match["license"]])
+
+    scanned = in_steps(
+        docs,
+        "matches",
+        F.when(has_any(telltales + openings, text), _narrowed(word_bigrams(text), definite, percent)),
+        lambda state: state.withField("pieces", F.split(text, PIECE_END)),
+        with_pieces,
+        lambda state: state.withField("runs", _compare_runs(state["linked"], state["possible"], percent)),
+        lambda state: state.withField("runs", _without_overlaps(state["runs"], F.size(state["pieces"]))),
+        in_passages,
+        lambda found: _narrowed(word_bigrams(text, WINDOW_WORD), notices, percent, found.alias("found")),
+        lambda state: state.withField("names", F.array_distinct(state["found"]["license"])),
+        with_windows,
+        ranked,
+    )
     best = F.get("matches", 0)
     licenses = F.sort_array(F.array_distinct(F.col("matches.license")))
-    scanned = docs.withColumn("matches", matches)
+    scanned = scanned.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
     return scanned.withColumns({"licenses": licenses, "license": best["license"], "dice": best["dice"]})
 
 
-def word_bigrams(text: Column) -> Column:
+def word_bigrams(text: Column, word: str = WORD) -> Column:
     """Each two adjacent words of the normalised text: in lower case, in one spelling, and without signs or layout."""
-    return _let(_words(text), _adjacent)
+    return let(_words(text, word), _adjacent)
 
 
-def _words(text: Column) -> Column:
+def _words(text: Column, word: str = WORD) -> Column:
     text = F.lower(text)
     for british, american in SPELLINGS.items():
         text = F.replace(text, F.lit(british), F.lit(american))
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.regexp_extract_all(text, F.lit(word), 1)
 
 
 def _adjacent(words: Column) -> Column:
@@ -103,26 +140,61 @@ def _adjacent(words: Column) -> Column:
     return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
 
 
-def _matching_runs(text: Column, known: Column, percent: int) -> Column:
-    """The matches among the runs of consecutive pieces of a text, which are its lines cut into sentences."""
+def _narrowed(bigrams: Column, templates: list[dict], percent: int, *more: Column) -> Column:
+    """A struct of a text's `bigrams`, the `possible` templates, which it has enough of, and `more`."""
+    known = F.from_json(F.lit(json.dumps(templates)), _TEMPLATES)
 
-    def search(pieces: Column, shared: Column) -> Column:
+    def within(shared: Column) -> Column:
         def is_possible(template: Column) -> Column:
             held = F.size(F.array_intersect(template["bigrams"], shared)).cast("bigint")
-            return held * (200 - percent) >= F.size(template["bigrams"]).cast("bigint") * percent
+            is_enough = held * (200 - percent) >= F.size(template["bigrams"]).cast("bigint") * percent
+            return _has_required(shared, template) & is_enough
+
+        return F.filter(known, is_possible)
+
+    def fields(own: Column) -> Column:
+        possible = let(F.array_intersect(own, F.flatten(known["bigrams"])), within)
+        return F.struct(own.alias("bigrams"), possible.alias("possible"), *more)
+
+    return let(bigrams, fields)
 
-        def quoted(run: Column) -> Column:
-            passage = F.array_join(F.slice(pieces, run["first"], run["last"] - run["first"] + 1), "")
-            return run.dropFields("first", "last").withField("passage", F.regexp_extract(passage, r"(?s)\S.*\S", 0))
 
-        def matches(possible: Column) -> Column:
-            runs = _without_overlaps(_compare_runs(_linked(pieces, shared), possible, percent))
-            return F.when(F.size(possible) > 0, F.transform(runs, quoted)).otherwise(F.array().cast(_MATCHES))
+def _matching_windows(bigrams: Column, notices: Column, percent: int) -> Column:
+    """The closest window from each place where a notice's first bigram stands, and the longest of equally close ones.
+
+    Of two that overlap, the one that reaches further counts, since a notice names its licence last.
+    """
+
+    def best_from(bigram: Column, first: Column) -> Column:
+        def window(length: Column) -> Column:
+            def compare(own: Column) -> Column:
+                words = F.array_prepend(F.transform(own, lambda pair: F.split(pair, " ")[1]), F.split(bigram, " ")[0])
+                match = let(F.array_distinct(own), lambda distinct: _closest_template(distinct, notices, percent))
+                quoted = let(match, lambda found: found.withField("passage", F.array_join(words, " ")))
+                return let(quoted, lambda found: found.withField("first", first).withField("end", first + F.size(own)))
 
-        return F.array_distinct(_let(F.filter(known, is_possible), matches))
+            return let(stretch(bigrams, first, length), compare)
 
-    in_templates = F.array_intersect(word_bigrams(text), F.flatten(known["bigrams"]))
-    return _let(F.split(text, PIECE_END), lambda pieces: _let(in_templates, lambda shared: search(pieces, shared)))
+        opening = F.filter(notices, lambda notice: notice["bigrams"][0] == bigram)
+        lengths = F.array_distinct(F.transform(opening, lambda notice: F.size(notice["bigrams"])))
+        found = F.array_compact(F.transform(lengths, window))
+        return F.get(sorted_by(found, lambda match: [-match["dice"], -match["n_bigrams"]]), 0)
+
+    def apart(windows: Column) -> Column:
+        def counts(own: Column, at: Column) -> Column:
+            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
+            gives_way = (before["end"] >= own["end"]) | (after["first"] < own["end"]) & (after["end"] > own["end"])
+            return ~gives_way.eqNullSafe(True)
+
+        return F.transform(F.filter(windows, counts), lambda window: window.dropFields("first", "end"))
+
+    return let(F.array_compact(F.transform(bigrams, best_from)), apart)
+
+
+def _quoted(run: Column, pieces: Column) -> Column:
+    """The match of a run of `pieces`, which are a text's lines cut into sentences, with its passage."""
+    passage = F.array_join(stretch(pieces, run["first"] - 1, run["last"] - run["first"] + 1), "")
+    return run.dropFields("first", "last").withField("passage", F.regexp_extract(passage, r"(?s)\S.*\S", 0))
 
 
 def _linked(pieces: Column, shared: Column) -> Column:
@@ -143,12 +215,12 @@ def _linked(pieces: Column, shared: Column) -> Column:
                     piece["place"].alias("place"), own.alias("own"), link(index).alias("link"), opens.alias("opens")
                 )
 
-            return _let(F.array_distinct(_adjacent(piece["words"])), fields)
+            return let(F.array_distinct(_adjacent(piece["words"])), fields)
 
         return F.transform(worded, describe)
 
     placed = F.transform(pieces, lambda piece, at: F.struct((at + 1).alias("place"), _words(piece).alias("words")))
-    return _let(F.filter(placed, lambda piece: F.size(piece["words"]) > 0), link_up)
+    return let(F.filter(placed, lambda piece: F.size(piece["words"]) > 0), link_up)
 
 
 def _compare_runs(pieces: Column, known: Column, percent: int) -> Column:
@@ -168,39 +240,56 @@ def _compare_runs(pieces: Column, known: Column, percent: int) -> Column:
 
     def compare(run: Column) -> Column:
         closest = _closest_template(run["bigrams"], known, percent)
-        return _let(closest, lambda match: match.withField("first", run["first"]).withField("last", run["last"]))
+        return let(closest, lambda match: match.withField("first", run["first"]).withField("last", run["last"]))
 
-    def found(state: Column) -> Column:
-        return F.concat(state["found"], F.array_compact(F.transform(state["open"], compare)))
+    def found(runs: Column) -> Column:
+        grown = F.filter(runs, lambda run: F.size(run["bigrams"]) > run["former_size"])
+        return F.array_compact(F.transform(grown, compare))
 
-    def advance(state: Column, piece: Column) -> Column:
-        def up_to_here(first: Column, bigrams: Column) -> Column:
-            return F.struct(first.alias("first"), piece["place"].alias("last"), bigrams.alias("bigrams"))
+    def advance(runs: Column, piece: Column) -> Column:
+        def up_to_here(first: Column, former: Column, added: Column) -> Column:
+            bigrams, former_size = F.array_union(former, added).alias("bigrams"), F.size(former).alias("former_size")
+            return F.struct(first.alias("first"), piece["place"].alias("last"), bigrams, former_size)
 
-        added = F.array_append(piece["own"], piece["link"])
-        grown = F.transform(state["open"], lambda run: up_to_here(run["first"], F.array_union(run["bigrams"], added)))
-        opened = F.filter(F.array(up_to_here(piece["place"], piece["own"])), lambda _: piece["opens"])
-        return F.struct(_let(F.concat(grown, opened), still_open).alias("open"), found(state).alias("found"))
+        linked = F.array_append(piece["own"], piece["link"])
+        longer = F.transform(runs, lambda run: up_to_here(run["first"], run["bigrams"], linked))
+        new = up_to_here(piece["place"], F.array().cast("array<string>"), piece["own"])
+        return let(F.concat(longer, F.filter(F.array(new), lambda _: piece["opens"])), still_open)
 
-    start = F.struct(F.array().cast(_RUNS).alias("open"), F.array().cast(_RUN_MATCHES).alias("found"))
-    return F.aggregate(pieces, start, advance, found)
+    return sweep(pieces, F.array().cast(_RUNS), advance, found, _RUN_MATCHES)
 
 
-def _without_overlaps(runs: Column) -> Column:
+def _without_overlaps(runs: Column, pieces: Column) -> Column:
     """The closest of overlapping runs, since a licence with a line more or less still matches it or a relative.
 
     A run does not give way to one with under half its shared bigrams, so a notice inside a licence does not hide it.
+    Kept runs are filed under each block of the `pieces` that they reach, and a run meets only those of its own blocks.
     """
+    width = F.cbrt(pieces).cast("int") + 1
+
+    def block_of(place: Column) -> Column:
+        return F.floor(place / width).cast("int")
 
-    def keep(kept: Column, run: Column) -> Column:
+    def keep(blocks: Column, run: Column) -> Column:
         def displaces(other: Column) -> Column:
             overlaps = (other["first"] <= run["last"]) & (run["first"] <= other["last"])
             return overlaps & (2 * other["n_bigrams"] >= run["n_bigrams"])
 
-        return F.when(F.exists(kept, displaces), kept).otherwise(F.concat(kept, F.array(run)))
+        first, last = block_of(run["first"]), block_of(run["last"])
+        own = stretch(blocks, first, last - first + 1)
+        filed = F.transform(own, lambda block: F.concat(block, F.array(run)))
+        with_run = F.concat(F.slice(blocks, 1, first), filed, F.slice(blocks, last + 2, F.size(blocks)))
+        return F.when(F.exists(F.flatten(own), displaces), blocks).otherwise(with_run)
+
+    def listed_once(blocks: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda own, at: F.filter(own, lambda run: block_of(run["first"]) == at)))
 
-    ranked = _sorted_by(runs, lambda run: [-run["dice"], -run["n_bigrams"], run["last"] - run["first"]])
-    return F.aggregate(ranked, F.array().cast(_RUN_MATCHES), keep)
+    ranked = sorted_by(runs, lambda run: [-run["dice"], -run["n_bigrams"], run["last"] - run["first"]])
+    return F.aggregate(ranked, F.array_repeat(F.array().cast(_RUN_MATCHES), block_of(pieces) + 1), keep, listed_once)
+
+
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
 
 
 def _closest_template(own: Column, known: Column, percent: int) -> Column:
@@ -216,32 +305,31 @@ def _closest_template(own: Column, known: Column, percent: int) -> Column:
             fields = template["license"].alias("license"), (2 * shared / total).alias("dice"), shared.alias("n_bigrams")
             return F.when(200 * shared.cast("bigint") >= percent * total.cast("bigint"), F.struct(*fields))
 
-        return _let(F.size(F.array_intersect(own, template["bigrams"])), match)
+        return let(F.size(F.array_intersect(own, template["bigrams"])), match)
 
-    matches = F.array_compact(F.transform(F.filter(known, size_allows), compare))
-    return F.get(_sorted_by(matches, lambda match: [-match["dice"], match["license"]]), 0)
+    allowed = F.filter(known, lambda template: size_allows(template) & _has_required(own, template))
+    matches = F.array_compact(F.transform(allowed, compare))
+    return F.get(sorted_by(matches, lambda match: [-match["dice"], match["license"]]), 0)
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The distinct bigrams of each template, normalised by the same expression as the documents."""
+def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], word: str) -> list[dict]:
+    """The distinct and the required bigrams of each template, normalised by the same expression as the documents."""
     if sum(len((text or "").encode()) for _, text in templates) > MOST_TEMPLATE_BYTES:
         raise ValueError(f"The templates exceed {MOST_TEMPLATE_BYTES} bytes; scan for a part of them at a time")
     texts = local_frame(spark, {"license": "string", "text": "string"}, templates).dropna()
-    prepared = texts.select("license", F.array_distinct(word_bigrams(F.col("text"))).alias("bigrams"))
+    bracketed = F.regexp_extract_all("text", F.lit(r"(?s)\[\[(.*?)\]\]"))
+    prepared = texts.select(
+        "license",
+        F.array_distinct(word_bigrams(F.col("text"), word)).alias("bigrams"),
+        F.flatten(F.transform(bracketed, lambda words: word_bigrams(words, word))).alias("required"),
+    )
     return [template.asDict() for template in prepared.collect() if template.bigrams]
 
 
-def _telltales(bigrams: list[str], percent: int) -> list[str]:
+def _telltales(template: dict, percent: int) -> list[str]:
     """So many bigrams that no match can avoid them all. Long words stand in for rare ones."""
+    if template["required"]:
+        return [max(template["required"], key=len)]
+    bigrams = template["bigrams"]
     needed = math.ceil(len(bigrams) * percent / (200 - percent))
     return sorted(bigrams, key=len, reverse=True)[: len(bigrams) - needed + 1]
-
-
-def _sorted_by(items: Column, key: Callable[[Column], list[Column]]) -> Column:
-    keyed = F.transform(items, lambda item: F.struct(*key(item), item.alias("item")))
-    return F.sort_array(keyed)["item"]
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it again at each mention."""
-    return F.transform(F.array(value), body)[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+import time
 from itertools import combinations, pairwise
 
 import pytest
@@ -101,6 +102,44 @@ def test_the_bounds_lose_no_match(spark, percent):
     assert expected and set(bag(scanned.where("license IS NOT NULL"), "doc_id", "license", "dice")) == expected
 
 
+def test_a_notice_gets_its_own_licence_or_is_marked_unknown(spark):
+    # The copyright holder is made up for the test.
+    texts = {
+        "This work is licensed under the GPL.": ["GPL-unknown"],
+        "This work is licensed under the AGPL.": ["AGPL-unknown"],
+        "This work is licensed under the SSPL.": ["unknown"],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-unknown"],
+        "Licensed under the Apache License,\nVersion 2.0.": ["Apache-2.0"],
+        "Licensed under the Mozilla Public License, version 1.1": ["MPL-unknown"],
+        "This work is licensed under CC BY-NC-SA 2.0": ["CC-BY-NC-SA-unknown"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": [
+            "CC-BY-NC-4.0"
+        ],
+        "Copyright (c) 2020 Example Ltd, all rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "The tool is released under the terms of the GNU GPLv3, and its manual is available under CC0 too.": [
+            "CC0-1.0",
+            "GPL-3.0",
+        ],
+        "Licensed under the GPL. Licensed under the MIT License.": ["GPL-unknown", "MIT"],
+        "// SPDX-License-Identifier: EUPL-1.2": ["unknown"],
+        "The pub is licensed under the old act, and this work is hard.": [],
+    }
+    assert {row.text: row.licenses for row in scan_licenses(documents(spark, enumerate(texts))).collect()} == texts
+
+
+def test_the_time_grows_in_step_with_the_notices_of_one_text(spark, tmp_path):
+    def seconds(notices: int) -> float:
+        text = "".join(f"Part{number} licensed under the MIT License\n" for number in range(notices))
+        documents(spark, [(1, text)]).write.parquet(folder := f"{tmp_path}/{notices}")
+        scanned, start = scan_licenses(spark.read.parquet(folder)), time.perf_counter()
+        assert scanned.select("licenses").collect() == [(["MIT"],)]
+        return time.perf_counter() - start
+
+    few, many = seconds(5_000), seconds(50_000)
+    assert many < 15 * few
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     templates = [("B", "the same words"), ("A", "The same words."), ("C", "one"), ("D", None)]
     assert scan_licenses(documents(spark, [(1, "the same words")]), templates).first().licenses == ["A"]
