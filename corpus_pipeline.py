@@ -10,7 +10,9 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,16 @@ from blotter.llm.language import fit_languages, keep_known_languages
 from blotter.llm.near_duplicates import drop_near_duplicates
 from blotter.llm.quality import fit_quality, keep_good_documents
 from blotter.llm.queries import QUALITY_HELD_OUT, packing_list
+from blotter.sources.digests import fingerprint
+from blotter.sources.files import path_exists, read_note, write_note
 from blotter.sources.stores import read_source
 from blotter.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
+# What the stages read of each table.
+INPUTS = {"documents": ("doc_id", "text", "lang"), "labels": ("doc_id", "quality"), "benchmark": ("item_id", "text")}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the line model, learned from `labels`, scores below one half."""
@@ -32,8 +41,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fit none of the languages named in the `lang` column of `docs`."""
-    return keep_known_languages(docs, fit_languages(docs))
+    """Drop the documents that fit none of the languages named in the `lang` column of `docs`.
+
+    If it names none, they are learned from the source's `documents`. If those name none either, nothing is dropped.
+    """
+    identifier = fit_languages(docs)
+    if not identifier.models.languages:
+        identifier = fit_languages(read_source(spark, sf_dir, "documents"))
+    if not identifier.models.languages:
+        log.warning("No document names its language, so the language stage keeps them all")
+        return docs
+    return keep_known_languages(docs, identifier)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +82,19 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to `documents`, and return what the last one wrote.
 
     Each result is written as Parquet under the stage's name in `target`, by default a new folder in the shared
-    checkpoint folder, and read from there by the next stage.
+    checkpoint folder, and read from there by the next stage. A run with the same target resumes after the last
+    finished stage, unless the `INPUTS` have changed. It overwrites nothing: a name that is taken gets a number, and
+    `_progress.json` says where each stage's result is.
     """
     docs, folder = read_source(spark, sf_dir, "documents"), target or fresh_folder(spark, "corpus")
+    inputs = target and [fingerprint(read_source(spark, sf_dir, name).select(*used)) for name, used in INPUTS.items()]
+    progress = read_note(spark, f"{folder}/_progress.json")
+    finished = progress["finished"] if progress and progress["inputs"] == inputs else {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in finished:
+            attempts = chain([name], (f"{name}-{number}" for number in count(2)))
+            finished[name] = next(attempt for attempt in attempts if not path_exists(spark, f"{folder}/{attempt}"))
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{finished[name]}")
+            write_note(spark, f"{folder}/_progress.json", {"inputs": inputs, "finished": finished})
+        docs = spark.read.parquet(f"{folder}/{finished[name]}")
     return docs

@@ -125,3 +125,29 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [], [])).count() == 0
+
+
+def test_missing_languages_never_empty_the_corpus(spark, tmp_path):
+    draw = random.Random(2)
+    named = [(number, prose(draw, 6), "aa") for number in range(100)]
+    unnamed = [(1, prose(draw, 6), None), (2, prose(draw, 6, "dd"), None)]
+    for folder, rows, kept in ((tmp_path / "named", named, {1}), (tmp_path / "unnamed", unnamed, {1, 2})):
+        source, docs = write_source(spark, folder, rows, [], []), documents(spark, unnamed, lang="string")
+        assert {row.doc_id for row in corpus_pipeline.filter_language(spark, docs, source).collect()} == kept
+
+
+def test_a_stopped_run_resumes_unless_its_inputs_have_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def run(source: str, last_condition: str) -> int:
+        def stage(name: str, condition: str) -> tuple:
+            return name, lambda spark, docs, source: calls.append(name) or docs.where(condition)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("last", last_condition)])
+        return corpus_pipeline.run(spark, source, f"{tmp_path}/out").count()
+
+    small, large = (write_source(spark, tmp_path / f"{n}", [(i, "", "") for i in range(n)], [], []) for n in (3, 5))
+    with pytest.raises(Exception, match="stopped"):
+        run(small, "isnull(raise_error('stopped'))")
+    assert (run(small, "true"), run(small, "true"), calls) == (2, 2, ["first", "last", "last"])
+    assert (run(large, "true"), calls[3:]) == (4, ["first", "last"])
