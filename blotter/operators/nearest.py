@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ordering import sort_rows
+from blotter.operators.skew import shuffle_partitions
 from blotter.operators.space import Extent, Space, euclidean
 from blotter.workspace import materialize, materialize_measured
 
@@ -41,12 +42,8 @@ class PointTree:
     @classmethod
     def build(cls, points: DataFrame, axes: Sequence[str]) -> PointTree:
         """Sort the points and summarize the runs of all levels in one aggregation."""
-        lowest, highest = F.least(*map(F.min, axes)), F.greatest(*map(F.max, axes))
-        points, extent = materialize_measured(points, size=F.count("*"), low=lowest, span=highest - lowest)
-        on_curve = _with_z_order(points, axes, extent["low"] or 0, extent["span"] or 1)
-        points = sort_rows(on_curve, ["z_order", *axes]).with_position("slot").to_frame().drop("z_order")
-
-        lengths = F.lit(_run_lengths(extent["size"])).cast("array<bigint>")
+        points, size = along_curve(points, axes)
+        lengths = F.lit(run_lengths(size)).cast("array<bigint>")
         in_runs = points.withColumn("length", F.explode(lengths))
         runs = in_runs.groupBy("length", F.expr("slot div length AS run")).agg(
             F.expr("sum(weight) AS run_weight"),
@@ -54,8 +51,9 @@ class PointTree:
             *(F.expr(f"min_by({axis}, slot) AS first_{axis}") for axis in axes),
             *(F.expr(f"min({axis}) AS {_BOX.low}{axis}") for axis in axes),
             *(F.expr(f"max({axis}) AS {_BOX.high}{axis}") for axis in axes),
+            *(F.expr(f"max({facing}) AS farthest_{way}") for way, facing in enumerate(_facings(axes))),
         )
-        return cls(axes, points, materialize(runs), extent["size"])
+        return cls(axes, points, materialize(runs), size)
 
     def nearest(self, probes: DataFrame, k: int = 1) -> DataFrame:
         """For each probe position, the nearest points that together weigh `k`, and all that tie with the last.
@@ -68,7 +66,7 @@ class PointTree:
         return (
             self._leaves_in_reach(probes, k)
             .join(self._sized(self._leaves(), 1), "parent")
-            .withColumn("squared_distance", F.expr(_squared(self._plane.gaps("", "point."))))
+            .withColumn("squared_distance", F.expr(squared(self._plane.gaps("", "point."))))
             .where(f"squared_distance <= {_LIMIT}")
             .withColumn("enough", F.when(reached, F.col("squared_distance")))
             .withColumn("bound", F.min("enough").over(per_probe))
@@ -78,7 +76,7 @@ class PointTree:
 
     def kth_distances(self, k: int) -> DataFrame:
         """Each point's position with `k_distance`, within which the points, itself included, weigh `k`."""
-        apart = _squared(self._plane.gaps("point.", "other."))
+        apart = squared(self._plane.gaps("point.", "other."))
         # A point's companions on the curve give it a tight bound before the search begins.
         probes = (
             self._leaves()
@@ -89,21 +87,59 @@ class PointTree:
         )
         return self.nearest(probes, k).drop("point").distinct()
 
+    def nearest_by_direction(self, k: int) -> DataFrame:
+        """`(src, dst, distance, place)` from each point to its `k` nearest, and any ties, in each of four directions.
+
+        These are the eighths of the compass on one side, so of any two points at least one has the other in view.
+        `place` is that of `src` on the curve.
+        """
+        per_probe, facings = Window.partitionBy("place", "eighth"), len(_facings(self.axes))
+
+        def in_view(farthest: Sequence[str]) -> str:
+            ahead = [f"{far} >= {own}" for far, own in zip(farthest, _facings(self.axes))]
+            sides = (f"WHEN {eighth} THEN {ahead[eighth - 1]} AND {ahead[eighth + 2]}" for eighth in range(4))
+            return f"CASE eighth {' '.join(sides)} END"
+
+        def with_bound(rows: DataFrame, prefix: str) -> DataFrame:
+            apart = squared(self._plane.gaps("", prefix))
+            seen = F.expr(f"if({in_view(_facings([prefix + axis for axis in self.axes]))}, nullif({apart}, 0), NULL)")
+            nearest_first = per_probe.orderBy(F.asc_nulls_last("seen"))
+            kth = F.nth_value("seen", k).over(nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            return rows.withColumn("seen", seen).withColumn("bound", F.least("bound", kth))
+
+        closest = squared(self._plane.least_gaps(Extent.point(), _BOX))
+        probe = ["src", "place", *self.axes, "eighth", "bound"]
+        frontier = self.points.repartition(shuffle_partitions(self.points), "slot").selectExpr(
+            "id AS src", "slot AS place", *self.axes, "explode(sequence(0, 3)) AS eighth", "double('inf') AS bound"
+        )
+        frontier, key = frontier.selectExpr("*", f"explode(sequence(0L, {FANOUT - 1})) AS run"), "run"
+        for length in reversed(run_lengths(self.size)):
+            runs = self.runs.where(F.col("length") == length).selectExpr("*", f"run div {FANOUT} AS parent")
+            reaches_in = in_view([f"farthest_{way}" for way in range(facings)])
+            met = frontier.join(self._sized(runs, length), key).where(f"{reaches_in} AND {closest} <= bound")
+            bounded = with_bound(met, "first_").withColumn("bound", F.min("bound").over(per_probe))
+            frontier, key = bounded.where(f"{closest} <= bound").selectExpr(*probe, "run AS parent"), "parent"
+
+        apart, sides = squared(self._plane.gaps("", "point.")), _facings([f"point.{axis}" for axis in self.axes])
+        met = frontier.join(self._sized(self._leaves(), 1), "parent").where(f"{in_view(sides)} AND {apart} <= bound")
+        nearest = with_bound(met, "point.").where("seen <= bound")
+        return nearest.selectExpr("src", "point.id AS dst", "sqrt(seen) AS distance", "place")
+
     @property
     def _plane(self) -> Space:
         return euclidean(self.axes, 1)
 
     def _leaves_in_reach(self, probes: DataFrame, k: int) -> DataFrame:
         """Each probe position with its `bound`, once per lowest run, `parent`, that may hold a point within it."""
-        closest = _squared(self._plane.least_gaps(Extent.point(), _BOX))
+        closest = squared(self._plane.least_gaps(Extent.point(), _BOX))
         enough = (
-            f"CASE WHEN first_weight >= {k} THEN {_squared(self._plane.gaps('', 'first_'))} "
-            f"WHEN run_weight >= {k} THEN {_squared(self._plane.greatest_gaps(Extent.point(), _BOX))} END"
+            f"CASE WHEN first_weight >= {k} THEN {squared(self._plane.gaps('', 'first_'))} "
+            f"WHEN run_weight >= {k} THEN {squared(self._plane.greatest_gaps(Extent.point(), _BOX))} END"
         )
         known = "bound" if "bound" in probes.columns else "NULL"
         frontier = probes.selectExpr(*self.axes, f"coalesce({known}, double('inf')) AS bound").repartition(*self.axes)
         frontier, key = frontier.selectExpr("*", f"explode(sequence(0L, {FANOUT - 1})) AS run"), "run"
-        for length in reversed(_run_lengths(self.size)):
+        for length in reversed(run_lengths(self.size)):
             runs = self.runs.where(F.col("length") == length).selectExpr("*", f"run div {FANOUT} AS parent")
             frontier = (
                 frontier.join(self._sized(runs, length), key)
@@ -123,7 +159,24 @@ class PointTree:
         return F.broadcast(level) if math.ceil(self.size / run_length) <= BROADCAST_ROWS else level
 
 
-def _run_lengths(size: int) -> list[int]:
+def along_curve(
+    points: DataFrame, axes: Sequence[str], by: Sequence[str] = (), ties: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
+    """The points with their `slot`, from 0, by group and then along a Z-order curve; and their number."""
+    lowest, highest = F.least(*map(F.min, axes)), F.greatest(*map(F.max, axes))
+    points, extent = materialize_measured(points, count=F.count("*"), low=lowest, span=highest - lowest)
+    on_curve = _with_z_order(points, axes, extent["low"] or 0, extent["span"] or 1)
+    ordered = sort_rows(on_curve, [*by, "z_order", *axes, *ties]).with_position("slot")
+    return ordered.to_frame().drop("z_order"), extent["count"]
+
+
+def _facings(axes: Sequence[str]) -> list[str]:
+    """SQL for how far a point lies towards each of the eight points of the compass, in order around it."""
+    a, b = axes
+    return [a, f"({a} + {b})", b, f"({b} - {a})", f"-{a}", f"-({a} + {b})", f"-{b}", f"({a} - {b})"]
+
+
+def run_lengths(size: int) -> list[int]:
     """The points per run on each level, from the leaves up to a level with at most `FANOUT` runs."""
     lengths = [FANOUT]
     while lengths[-1] * FANOUT < size:
@@ -138,5 +191,6 @@ def _with_z_order(points: DataFrame, axes: Sequence[str], low: float, span: floa
     return points.withColumn("z_order", first * 2 + second)
 
 
-def _squared(gaps: Sequence[str]) -> str:
+def squared(gaps: Sequence[str]) -> str:
+    """SQL for the squared distance that the gaps on all axes make."""
     return f"({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"

@@ -1,7 +1,8 @@
 """The most stable density clusters across a ladder of radii.
 
 This is the cluster selection of HDBSCAN (Campello, Moulavi and Sander, PAKDD 2013). The hierarchy comes from one
-grouped DBSCAN job over all radii, in place of a spanning tree that one machine would have to walk.
+`reachability_tree`, so the points are searched once however many radii there are. A point enters the ladder on the
+rung where it becomes core, and from there on only its cluster climbs.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.dbscan import dbscan
+from blotter.operators.reachability import reachability_tree
 from blotter.operators.skew import salted_join
-from blotter.operators.space import double, euclidean
-from blotter.workspace import materialize
+from blotter.operators.space import double
+from blotter.operators.spanning import absorptions
+from blotter.workspace import broadcast_if_small, materialize, with_size_of
 
 
 def radius_ladder(points: DataFrame, axes: Sequence[str], min_samples: int) -> list[float]:
@@ -50,36 +52,56 @@ def stable_clusters(points: DataFrame, axes: Sequence[str], radii: Sequence[floa
     A merged cluster is chosen if it is more stable than the best choice among its parts.
     """
     radii = sorted(radii)
-    radius = f"array({', '.join(map(double, radii))})[rung]"
-    ladder = points.withColumn("rung", F.explode(F.sequence(F.lit(0), F.lit(len(radii) - 1))))
-    labelled = dbscan(ladder, euclidean(axes, radius), min_samples, ["rung"], weight="weight", label=None)
-    cores = materialize(labelled.where("is_core").select("rung", "id", "weight", "root_id"))
-
-    masses = cores.groupBy("rung", "root_id").agg(F.sum("weight").alias("mass")).where(F.col("mass") >= min_samples)
-    parents = cores.selectExpr("rung - 1 AS rung", "id AS root_id", "root_id AS parent")
-    clusters = materialize(masses.join(parents, ["rung", "root_id"], "left"))
-
-    densities = [1 / radius for radius in radii] + [0.0]
-    scored = []
-    for rung, (density, next_density) in enumerate(pairwise(densities)):
-        here = clusters.where(F.col("rung") == rung).withColumn("gain", F.col("mass") * (density - next_density))
-        scored.append(materialize(_score(here, scored[-1] if scored else None)))
-
-    # Of the winners that hold a point, the one on the highest rung contains all the others.
-    winners = reduce(DataFrame.unionByName, scored).where("stability >= parts").select("rung", "root_id", "stability")
-    choice = F.max(F.struct("rung", "root_id", "stability")).alias("choice")
-    chosen = salted_join(cores, winners, ["rung", "root_id"]).groupBy("id").agg(choice).select("id", "choice.*")
-    return chosen.selectExpr("id", "root_id", f"{radius} AS radius", "stability")
-
-
-def _score(clusters: DataFrame, below: DataFrame | None) -> DataFrame:
-    """Add each cluster's `stability` so far, and in `parts` the best total of the clusters that it was merged from."""
-    if below is None:
-        return clusters.selectExpr("rung", "root_id", "parent", "gain AS stability", "0D AS parts")
-    inherited = below.groupBy(F.col("parent").alias("root_id")).agg(
-        F.expr("if(count(*) = 1, max(stability), 0) AS earlier"),
-        F.expr("if(count(*) = 1, max(parts), sum(greatest(stability, parts))) AS parts"),
-    )
-    return clusters.join(inherited, "root_id", "left").selectExpr(
-        "rung", "root_id", "parent", "gain + coalesce(earlier, 0) AS stability", "coalesce(parts, 0D) AS parts"
-    )
+
+    def rung_of(length: str) -> Column:
+        return F.expr(" + ".join(f"int({length} > {double(radius)})" for radius in radii))
+
+    cores, tree = reachability_tree(points, axes, min_samples)
+    links = tree.withColumn("level", rung_of("length")).where(F.col("level") < len(radii))
+    ends = absorptions(links, len(radii)).selectExpr("node AS id", "level AS last", "root AS parent")
+    # A point names a cluster from the rung `first` until it goes into that of its `parent` on the rung `last`.
+    lives = materialize(cores.select("id", "weight", rung_of("core_distance").alias("first")).join(ends, "id", "left"))
+
+    winners = _climb(lives, radii, min_samples).where("stability > 0 AND stability >= parts").groupBy("root_id")
+    highest = materialize(winners.agg(F.max(F.struct("rung", "root_id", "stability")).alias("choice")))
+    radius = f"array({', '.join(map(double, radii))})[choice.rung] AS radius"
+    return _choices(lives, highest, len(radii)).selectExpr("id", "choice.root_id", radius, "choice.stability")
+
+
+def _climb(lives: DataFrame, radii: Sequence[float], min_samples: int) -> DataFrame:
+    """Each rung's clusters with their `stability` so far, and in `parts` the best total of those they came from."""
+    entrants = lives.groupBy("first", F.expr("if(last = first, parent, id) AS root_id"))
+    entrants = materialize(entrants.agg(F.sum("weight").alias("mass")))
+    mergers = broadcast_if_small(materialize(lives.where("last > first").selectExpr("id AS root_id", "last", "parent")))
+
+    rungs = []
+    for rung, (density, next_density) in enumerate(pairwise([*(1 / radius for radius in radii), 0.0])):
+        pieces = entrants.where(F.col("first") == rung).selectExpr("root_id", "mass", "0D AS stability", "0D AS parts")
+        if rungs:
+            climbing = rungs[-1].join(mergers.where(F.col("last") == rung), "root_id", "left")
+            pieces = pieces.union(climbing.selectExpr("coalesce(parent, root_id)", "mass", "stability", "parts"))
+        # Only clusters of `min_samples` have any stability, so lighter ones join another without ending it.
+        goes_on, gain = "count_if(stability > 0) = 1", f"sum(mass) * {double(density - next_density)}"
+        clusters = pieces.groupBy("root_id").agg(
+            F.expr("sum(mass) AS mass"),
+            F.expr(f"if(sum(mass) >= {min_samples}, {gain}, 0) + if({goes_on}, max(stability), 0) AS stability"),
+            F.expr(f"if({goes_on}, max(parts), sum(greatest(stability, parts))) AS parts"),
+        )
+        rungs.append(materialize(clusters.withColumn("rung", F.lit(rung))))
+    return reduce(DataFrame.union, rungs)
+
+
+def _choices(lives: DataFrame, highest: DataFrame, rungs: int) -> DataFrame:
+    """`(id, choice)`: of the winners that hold a point the highest, which contains all the others.
+
+    `highest` has each root's highest winner, which holds the points that had joined that root by then. Points look
+    up their chain of parents by doubling, so a chain as long as the ladder takes only its logarithm in joins.
+    """
+    above = salted_join(lives.withColumnRenamed("parent", "root_id"), highest, ["root_id"], "left")
+    above = materialize(above.selectExpr("id", "root_id AS parent", "if(choice.rung >= last, choice, NULL) AS choice"))
+    for _ in range((rungs - 1).bit_length()):
+        parents = above.selectExpr("id AS parent", "parent AS next_parent", "choice AS next_choice")
+        jumped = salted_join(above, with_size_of(parents, above), ["parent"], "left")
+        above = materialize(jumped.selectExpr("id", "next_parent AS parent", "coalesce(next_choice, choice) AS choice"))
+    own = highest.selectExpr("root_id AS id", "choice AS own_choice")
+    return above.join(own, "id", "left").selectExpr("id", "coalesce(choice, own_choice) AS choice").dropna()
