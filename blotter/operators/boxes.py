@@ -72,10 +72,7 @@ class BoxTree:
         points, keys = space.with_cell(points), [*space.cell_keys, *groups]
         levels = []
         while True:
-            boxes = pack_boxes(points, space, keys)
-            if space.free_names:
-                boxes = boxes.join(_stand_ins(points, space, keys), keys)
-            boxes = boxes.withColumn("box_id", F.monotonically_increasing_id())
+            boxes = pack_boxes(points, space, keys).withColumn("box_id", F.monotonically_increasing_id())
             boxes, found = materialize_measured(boxes, crowded=F.count_if("box_crowded"))
             levels.append(boxes)
             if not found["crowded"]:
@@ -91,29 +88,22 @@ class BoxTree:
         """Per `keys` and `band`, the summed `neighbor_weight` of the probes, each of which counts `times`.
 
         `band` is SQL over the gaps, like the rule of a `Space`, that sorts neighbours into classes. A class that
-        both the smallest and the largest gaps to a box fall in must hold everything between them. Free axes
-        never keep a box from being settled whole, since it has one stand-in for each of their values.
+        both the smallest and the largest gaps to a box fall in must hold everything between them.
         """
         space = self.space
-        least, greatest = (
-            ["0" if name in space.free_names else gap for name, gap in zip(space.names, gaps)]
-            for gaps in (space.least_gaps(PROBE, BOX), space.greatest_gaps(PROBE, BOX))
-        )
+        least, greatest = space.least_gaps(PROBE, BOX), space.greatest_gaps(PROBE, BOX)
         whole = f"(({space.rule.format(*greatest)}) AND ({band.format(*least)}) = ({band.format(*greatest)}))"
-        # Without free axes, the first point of a whole box stands for all of it.
-        stand_ins, their_weight = "slice(box_points, 1, 1)", "box_weight"
-        if space.free_names:
-            stand_ins, their_weight = "box_stand_ins", "point.weight"
 
         def summed(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*keys, "band").agg(F.sum("neighbor_weight").alias("neighbor_weight"))
 
         def weighed(met: DataFrame) -> DataFrame:
             judged = met.selectExpr("*", f"{whole} AS _whole").where("_whole OR NOT box_crowded")
-            return self._neighbors(judged, ["*"], among=f"if(_whole, {stand_ins}, box_points)").selectExpr(
+            # The first point of a whole box stands for all of it.
+            return self._neighbors(judged, ["*"], among="if(_whole, slice(box_points, 1, 1), box_points)").selectExpr(
                 *keys,
                 f"{band.format(*space.gaps('', 'point.'))} AS band",
-                f"{times} * if(_whole, {their_weight}, point.weight) AS neighbor_weight",
+                f"{times} * if(_whole, box_weight, point.weight) AS neighbor_weight",
             )
 
         # Summing below the union keeps the pairs inside one generated loop, so that they never become rows.
@@ -172,26 +162,13 @@ class BoxTree:
         return salted_join(probes, boxes, [*place, *matching], condition=space.may_touch(PROBE, BOX), cost=PROBE_COST)
 
 
-def _stand_ins(points: DataFrame, space: Space, keys: Sequence[str]) -> DataFrame:
-    """Per box, a point inside it for each value of the free axes, such as each date, with the weight of that value."""
-    corner = (F.min(name).alias(name) for name in ("id", *space.names) if name not in space.free_names)
-    merged = points.groupBy(*keys, *space.free_names).agg(F.sum("weight").alias("weight"), *corner)
-    return merged.groupBy(*keys).agg(F.collect_list(F.struct("id", "weight", *space.names)).alias("box_stand_ins"))
-
-
 def _cut_crowded(
     points: DataFrame, boxes: DataFrame, keys: Sequence[str], space: Space, groups: Sequence[str]
 ) -> DataFrame:
-    """The points of crowded boxes, each with its box and the part of that box's extent that it lies in.
-
-    A box is cut along a free axis only if all its points lie at one place.
-    """
-    is_one_place = " AND ".join(f"{BOX.low}{axis.name} = {BOX.high}{axis.name}" for axis in space.axes if axis.reach)
+    """The points of crowded boxes, each with its box and the part of that box's extent that it lies in."""
     part = "0"
     for name in space.names:
         share = f"coalesce(try_divide({name} - {BOX.low}{name}, {BOX.high}{name} - {BOX.low}{name}), 0)"
-        if name in space.free_names:
-            share = f"if({is_one_place}, {share}, 0)"
         part = f"({part}) * {CUTS_PER_AXIS} + least(floor({share} * {CUTS_PER_AXIS}), {CUTS_PER_AXIS - 1})"
     inside = salted_join(points, materialize(boxes.where("box_crowded").drop("box_points")), keys)
     kept = (*groups, *space.names, "id", "weight")

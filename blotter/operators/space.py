@@ -84,11 +84,6 @@ class Space:
         """The axes that make up the key of a distance join."""
         return [axis for axis in self.axes if axis.reach and not axis.narrow]
 
-    @property
-    def free_names(self) -> list[str]:
-        """The axes without a reach, which points carry along but which do not decide whether they are neighbours."""
-        return [axis.name for axis in self.axes if not axis.reach]
-
     def gaps(self, first: str, second: str) -> list[str]:
         """SQL for the gap on each axis between two points, given by their column prefixes."""
         return self._wrapped(f"abs({first}{name} - {second}{name})" for name in self.names)

@@ -11,6 +11,7 @@ from blotter.functions.clock import duration, epoch_micros
 from blotter.functions.geo import exact_degrees
 from blotter.operators.boxes import BoxTree
 from blotter.operators.dbscan import dbscan
+from blotter.operators.dual_tree import count_pairs
 from blotter.operators.proximity import distinct_points
 from blotter.operators.space import GRID_MARGIN, Axis, Space, double
 from blotter.plans.hotspots import EPS, neighborhood
@@ -77,26 +78,16 @@ def chains(
 def pair_counts(recent: DataFrame, eps: float = EPS) -> DataFrame:
     """Same-category pairs of reports by distance and days apart: the table of a Knox test.
 
-    Pairs are counted, never listed. Reports of one place and date are one weighted point, and a box of points that
-    falls wholly in one band counts at once.
+    Pairs are counted, never listed. Reports of one place and date are one weighted point, and two boxes of points
+    that fall wholly in one band count at once.
     """
-    plane = neighborhood(eps)
-    space = Space((*plane.axes, Axis("day", cell_width="double('inf')")), plane.rule)
-    distance = f"CASE WHEN {{0}} + {{1}} = 0 THEN 0 WHEN {neighborhood(eps / 2).rule} THEN 1 ELSE 2 END"
-    gap = " + ".join(f"int({{2}} > {most})" for most in GAP_BANDS.values())
-    bands = [(near, apart) for near in DISTANCE_BANDS for apart in (*GAP_BANDS, LAST_GAP_BAND)]
-
     dated = _once_per_category(recent).withColumn("day", F.unix_date(F.to_date("created_at")))
-    points = materialize(distinct_points(dated, space.names, ["category"], key="report_id"))
-    band = f"({distance}) * {len(GAP_BANDS) + 1} + {gap}"
-    met = BoxTree.build(points, space, ["category"]).weigh_neighbors(points, ["category"], band, times="weight")
-
-    # Every pair is met from both ends, and every report meets itself in the first band.
-    others = met.unionByName(points.selectExpr("category", "0 AS band", "-weight AS neighbor_weight"))
-    counts = others.groupBy("category", "band").agg(F.expr("sum(neighbor_weight) div 2 AS pair_count"))
-    distance_names, gap_names = (F.lit(list(names))[F.col("band")] for names in zip(*bands))
-    return counts.where("pair_count > 0").select(
-        "category", distance_names.alias("distance_band"), gap_names.alias("gap_band"), "pair_count"
+    points = distinct_points(dated, [*PLACE, "day"], ["category"], key="report_id")
+    return count_pairs(points, PLACE, "category", (0, eps / 2, eps), "day", list(GAP_BANDS.values())).select(
+        "category",
+        F.lit(list(DISTANCE_BANDS))[F.col("ring")].alias("distance_band"),
+        F.lit([*GAP_BANDS, LAST_GAP_BAND])[F.col("gap")].alias("gap_band"),
+        F.col("pairs").alias("pair_count"),
     )
 
 
