@@ -13,16 +13,18 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import refresh
+from blotter.jobs.incident_store import IncidentStore
 from blotter.plans import correlations, hotspots, temporal
 from blotter.plans.correlations import CorrelationSettings
 from blotter.queries import catalog
-from blotter.queries.common import RUN_TIME_VARIABLE, target_folder
-from blotter.schemas import REPORTS, SchemaError
+from blotter.queries.common import RUN_TIME_VARIABLE, read_tables, target_folder
+from blotter.schemas import ANALYSIS_MESSAGES, REPORT_CHANGES, REPORTS, SchemaError
 from blotter.session import build_session
 from blotter.sources.deliveries import DeliveryStore
 from blotter.sources.jdbc import URL_VARIABLE
 from blotter.sources.replay import read_feed
 from blotter.sources.stores import open_store
+from blotter.streaming.live import LiveRefresh
 from blotter.streaming.refresh import StreamingRefresh
 from blotter.workspace import ConfigurationError
 
@@ -45,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("--resume needs the --run-time of the refresh that stopped")
     if options.command == "export" and not options.target:
         parser.error("export needs the --target folder that other programs read")
+    if options.command == "load" and not options.target:
+        parser.error("load needs the --target folder that holds the incident store")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -79,6 +83,23 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(read_feed(spark, options.feed, REPORTS), None if options.once else options.every).awaitTermination()
 
 
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs, target = _inputs(spark, options), open_store(spark, options.target or options.source)
+    job = LiveRefresh(*inputs, target, options.state, lambda: _run_time(options), _jobs(options))
+    feeds = ((options.changes, REPORT_CHANGES), (options.messages, ANALYSIS_MESSAGES))
+    streams = (read_feed(spark, folder, schema, options.files_per_batch) for folder, schema in feeds)
+    job.start(*streams, every=None if options.once else options.every).awaitTermination()
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = IncidentStore(spark, target_folder(spark, options.target).path("incidents"))
+    store.load(*_inputs(spark, options), _run_time(options))
+
+
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    return read_tables(spark, options.source, "reports", "report_analysis")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     query: Callable[..., DataFrame] = catalog()[options.name]
     offered = {name: getattr(options, name) for name in ("target", "csv_folder", "redo")}
@@ -146,13 +167,24 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", parents=[places, jobs], help="deliver them as Parquet and JSON Lines")
     export.set_defaults(handler=_export)
 
-    watch = commands.add_parser("watch", parents=[places, jobs], help="refresh whenever new reports have arrived")
+    load = commands.add_parser("load", parents=[places], help="catch the incident store up with the source")
+    load.set_defaults(handler=_load)
+
+    running = argparse.ArgumentParser(add_help=False, parents=[places, jobs])
+    running.add_argument("--state", required=True, help="the shared folder for the checkpoint and what has arrived")
+    running.add_argument("--every", default="6 hours", help="how often to refresh; default: 6 hours")
+    running.add_argument("--once", action="store_true", help="stop when the input is used up")
+
+    watch = commands.add_parser("watch", parents=[running], help="keep refreshing while reports arrive")
     watch.add_argument("--feed", required=True, help="the folder that Parquet files of reports arrive in")
-    watch.add_argument("--state", required=True, help="the shared folder for the checkpoint and the arrived reports")
-    watch.add_argument("--every", default="6 hours", help="how often to look for new files; default: 6 hours")
-    watch.add_argument("--once", action="store_true", help="stop when the feed is used up")
     watch.set_defaults(handler=_watch)
 
+    live = commands.add_parser("live", parents=[running], help="keep refreshing the source's tables under both feeds")
+    live.add_argument("--changes", required=True, help="the folder that Parquet files of report changes arrive in")
+    live.add_argument("--messages", required=True, help="the folder that Parquet files of analysis messages arrive in")
+    live.add_argument("--files-per-batch", type=int, default=1_000, help="how many files to take in at a time")
+    live.set_defaults(handler=_live)
+
     run = commands.add_parser("run", parents=[places], help="run one query")
     run.add_argument("name", choices=list(catalog()), metavar="NAME")
     run.add_argument("--csv-folder", help="for the export loaders: read these files and not report_export_lines")

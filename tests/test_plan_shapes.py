@@ -70,10 +70,12 @@ def test_a_lookback_opens_only_its_dates_of_the_incident_store(spark, tmp_path,
     assert re.search(r"PartitionFilters: .*>= 2024-01-01", plan_of(within_lookback(store.tallies(), 30, NOW)))
 
 
-def test_a_streaming_refresh_opens_only_its_months_and_groups_only_the_changes(spark, tmp_path, plan_of):
+def test_a_streaming_refresh_opens_only_its_months_in_every_scan_of_whole_rows(spark, tmp_path, plan_of):
     store = FolderStore(spark, str(tmp_path))
     job = StreamingRefresh(store, store, str(tmp_path), lambda: NOW)
-    for batch_id in range(2):
+    for batch_id in range(3):
         job.arrived.upsert(frame(spark, "reports", [report(batch_id)]).selectExpr("*", "202401 AS month"), batch_id)
     plan = plan_of(job.recent_reports(NOW))
-    assert re.search(r"PartitionFilters: .*>= 202311", plan) and "LeftAnti" in plan
+    wide_scans = [node for node in plan.split("\n\n") if re.search("ReadSchema: .*latitude", node)]
+    assert len(wide_scans) == 3 and all(re.search(r"PartitionFilters: .*>= 202311", scan) for scan in wide_scans)
+    assert "LeftAnti" in plan

@@ -23,7 +23,7 @@ from blotter.queries.refresh import temporal_patterns
 from blotter.sources.jdbc import URL_VARIABLE
 from blotter.sources.stores import FolderStore
 from tests.limits import settings
-from tests.made_up import NOW, analysis, arrow_table, incidents, one_series, report, write_tables
+from tests.made_up import NOW, analysis, arrow_table, change, incidents, one_series, report, write_tables
 
 LATER = NOW + timedelta(hours=6)
 
@@ -140,3 +140,20 @@ def test_the_command_line_watches_a_feed(tmp_path, target):
     places = ["--source", source, "--target", target.root, "--feed", str(feed), "--state", f"{tmp_path}/state"]
     assert cli.main(["watch", "--once", "--run-time", "2024-01-31", *places, "--only", TEMPORAL.table]) == 0
     assert table_state(target, TEMPORAL) == (1, 12, NOW)
+
+
+def test_the_command_line_follows_both_feeds(tmp_path, target):
+    source, feeds = write_tables(tmp_path / "source", **one_series()), []
+    for option in ("changes", "messages"):
+        (tmp_path / option).mkdir()
+        feeds += [f"--{option}", str(tmp_path / option)]
+    pq.write_table(arrow_table("report_changes", [change(1, 1, change_type="delete")]), tmp_path / "changes/1.parquet")
+    places = ["--source", source, "--target", target.root, *feeds, "--state", f"{tmp_path}/state"]
+    assert cli.main(["live", "--once", "--run-time", "2024-01-31", *places, "--only", TEMPORAL.table]) == 0
+    assert table_state(target, TEMPORAL) == (1, 11, NOW)
+
+
+def test_the_command_line_loads_the_incident_store(tmp_path, target):
+    source = write_tables(tmp_path / "source", **one_series())
+    assert cli.main(["load", "--source", source, "--target", target.root, "--run-time", "2024-01-31"]) == 0
+    assert target.read("incidents").count() == 12
