@@ -62,6 +62,7 @@ def pack_pieces(
     `pieces` need a `length` from 1 to `capacity`; any other is an error. A bin is final once it is `nearly_full`.
     If a level leaves as many groups as it had, its bins cannot be merged, and they are final too. Equal pieces are
     all placed, and an empty table gives no rows. Other columns pass through, unless they have one of the two names.
+    Ties go by position in the input, so another order or partitioning gives other places.
     """
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     # The checkpoint fixes the item numbers. A bin takes the number of its first item.

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from blotter.llm.grid_join import GridOrder, close_blocks, near_duplicate_vectors, principal_axes
+from blotter.llm.grid_join import MOST_COMPONENTS, GridOrder, close_blocks, near_duplicate_vectors, principal_axes
 from blotter.schemas import local_frame
 from tests.llm.made_up import bag, smallest_reachable, with_clashing_columns
 
@@ -81,3 +81,10 @@ def test_the_leading_axis_has_the_largest_variance(spark):
 
 def test_an_empty_table_has_no_links(spark):
     assert near_duplicate_vectors(table(spark, component="float"), 0.98, ["label"]).count() == 0
+
+
+def test_components_beyond_those_that_order_the_grid_still_count(spark):
+    start = [1.0] * MOST_COMPONENTS
+    rows = [(number, start + [end] * 2_000, 0) for number, end in enumerate((1.0, 1.01, -1.0, 0.0))]
+    rows += [(number, [0.0] * MOST_COMPONENTS + [float(number)] * 2_000, 0) for number in (4, 5)]
+    assert bag(near_duplicate_vectors(table(spark, rows), 0.98, ["label"])) == brute_force(rows, 0.98)

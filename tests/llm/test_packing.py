@@ -42,6 +42,32 @@ def test_merging_underfull_bins_recovers_what_small_groups_waste(spark):
     assert merged <= 1.02 * sum(lengths) / 512 < unmerged
 
 
+def test_the_tree_merge_equals_best_fit_level_by_level(spark):
+    lengths = random.Random(2).choices([3, 7, 11, 40, 64], k=200)
+    hashes = [row[0] for row in spark.range(len(lengths)).selectExpr("xxhash64(id)").collect()]
+
+    def size(items: list[int]) -> int:
+        return sum(lengths[item] for item in items)
+
+    final, waiting = [], [[item] for item in range(len(lengths))]
+    for groups in (4, 2, 1):
+        bins = {}
+        for group in range(groups):
+            own = [items for items in waiting if hashes[items[0]] % groups == group]
+            own.sort(key=lambda items: (-size(items), items[0]))
+            for items, first in zip(own, best_fit(list(map(size, own)), 100)[0]):
+                bins.setdefault(own[first][0], []).extend(items)
+        final += [items for items in bins.values() if size(items) == 100]
+        waiting = [items for items in bins.values() if size(items) < 100]
+        if len(waiting) > 50 * (groups - 1):
+            break
+
+    pieces = local_frame(spark, {"place": "bigint", "length": "bigint"}, enumerate(lengths)).coalesce(1)
+    placed = pack_pieces(pieces, 100, items_per_task=50, fan_in=2, nearly_full=1)
+    expected = {(item, items[0], size(items[:at])) for items in final + waiting for at, item in enumerate(items)}
+    assert set(bag(placed, "place", "sequence_id", "offset")) == expected
+
+
 def test_bins_that_cannot_merge_end_the_levels(spark):
     assert sequences_used(spark, [60] * 200, 100, items_per_task=10) == 200
 
