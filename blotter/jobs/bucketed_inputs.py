@@ -27,6 +27,7 @@ class BucketedInputs:
     def __init__(self, spark: SparkSession, folder: str, rows_per_bucket: int = 5_000_000):
         self.spark, self.rows_per_bucket, self._note = spark, rows_per_bucket, f"{folder}/_copied.json"
         self.tables = [SnapshotTable(spark, f"{folder}/{name}") for name in ("reports", "verdicts")]
+        self._opened: list[DataFrame] = []
 
     def sync(self, reports: DataFrame, analysis: DataFrame) -> list[list[int]]:
         """Copy each input unless its copy is current, and return the fingerprints of both."""
@@ -46,13 +47,20 @@ class BucketedInputs:
                     table.replace(rows, buckets=Buckets("report_id", count))
                     log.info("%s: wrote %d buckets", table.path, count)
             write_note(self.spark, self._note, wanted)
+        self._opened = []
         return prints
 
+    def read(self) -> list[DataFrame]:
+        """Both tables, which are opened once after each `sync`."""
+        if not self._opened:
+            if not read_note(self.spark, self._note):
+                raise FileNotFoundError(f"The copy beside {self._note} is not whole; sync it first")
+            self._opened = [table.read() for table in self.tables]
+        return self._opened
+
     def incidents(self) -> DataFrame:
         """What `enrich_reports` gives for the inputs of the last `sync`, in a plan without an exchange."""
-        if not read_note(self.spark, self._note):
-            raise FileNotFoundError(f"The copy beside {self._note} is not whole; sync it first")
-        reports, verdicts = (table.read() for table in self.tables)
+        reports, verdicts = self.read()
         return join_verdicts(reports, verdicts.hint("merge"))
 
     def _bucket_count(self, rows: int, partitions: int, current: int | None) -> int:

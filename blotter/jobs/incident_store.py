@@ -85,6 +85,11 @@ class IncidentStore:
         with self._writing(as_of):
             self.table.replace_all(project_incidents(reports, analysis, as_of, self.days))
 
+    def as_of(self) -> datetime | None:
+        """The moment that the store was last brought to, if that write finished."""
+        marker = read_note(self.table.spark, self._marker)
+        return datetime.fromisoformat(marker["as_of"]) if marker else None
+
     def marks(self) -> Marks | None:
         """How far the source has been loaded; nothing unless the last write was a `load` that finished."""
         marks = (read_note(self.table.spark, self._marker) or {}).get("marks")
@@ -99,7 +104,7 @@ class IncidentStore:
         """
         earlier = self.marks() if self.covers(load_time) else None
         scan, stored = SourceScan(reports, analysis, load_time, self.days, earlier), self.table.read()
-        taken, leaving = None, stored
+        taken, leaving = None, stored if self.table.partitions() else None
         if earlier:
             ids = scan.new_ids().union(self._unplaced.read())
             taken = KeyLookup(ids)
@@ -193,10 +198,12 @@ def _touched(dates: DataFrame) -> list[str]:
     return [str(row.incident_date) for row in dates.where("action != 'untouched'").collect()]
 
 
-def _changes_by_date(stored: DataFrame, arriving: DataFrame, leaving: DataFrame) -> DataFrame:
+def _changes_by_date(stored: DataFrame, arriving: DataFrame, leaving: DataFrame | None) -> DataFrame:
     """Counts per date. A row that leaves and arrives again unchanged cancels out."""
-    signed = arriving.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1)))
-    net = signed.groupBy(*STORED_INCIDENTS).agg(F.sum("sign").alias("net"))
+    net = arriving.withColumn("net", F.lit(1))
+    if leaving is not None:
+        signed = net.unionByName(leaving.withColumn("net", F.lit(-1)))
+        net = signed.groupBy(*STORED_INCIDENTS).agg(F.sum("net").alias("net"))
     moved = net.groupBy("incident_date").agg(
         F.expr("sum(greatest(net, 0)) AS rows_added"), F.expr("sum(greatest(-net, 0)) AS rows_removed")
     )

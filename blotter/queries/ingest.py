@@ -79,12 +79,14 @@ def incremental_incident_load(
 ) -> DataFrame:
     """Catch `incidents` up with the source in daily loads, and list what each load did to each date.
 
-    The loads of the `missed_days` come first, and each sees the rows that had been written by its time.
+    The loads of the `missed_days` come first, unless the store is past them. Each sees the rows written by its time.
     """
     reports, analysis = read_tables(spark, source, "reports", "report_analysis")
     store, listed = IncidentStore(spark, target_folder(spark, target).path("incidents")), []
     for days_ago in range(missed_days, -1, -1):
         load_time = run_time - timedelta(days=days_ago)
+        if days_ago and (store.as_of() or datetime.min) >= load_time:
+            continue
         written = (
             rows.where(F.col(name).cast("timestamp_ntz") <= timestamp(load_time)) if days_ago else rows
             for rows, name in ((reports, "updated_at"), (analysis, "analyzed_at"))

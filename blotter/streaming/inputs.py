@@ -83,7 +83,7 @@ class FollowedInputs:
         return self._after(wanted.rows_of(events, "report_id"), wanted)
 
     def _after(self, events: DataFrame, wanted: KeyLookup) -> DataFrame:
-        stored, verdicts = (wanted.rows_of(table.read(), "report_id") for table in self.snapshot.tables)
+        stored, verdicts = (wanted.rows_of(table, "report_id") for table in self.snapshot.read())
         latest = latest_changes(events.where("change_id IS NOT NULL"))
         reports = stored.join(latest, "report_id", "left_anti").unionByName(completed_reports(changed_reports(latest)))
         accepted = events.where("outcome = 'accepted'").select("message_id", *VERDICT).distinct()

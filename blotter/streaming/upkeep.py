@@ -32,7 +32,7 @@ from blotter.streaming.inputs import FollowedInputs, feed_events
 from blotter.streaming.runner import start_batches
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, with_size_of
 
-# A sheet is 2 ** bits areas wide. One of the widest is centred on the map and holds any stored coordinate.
+# A sheet is 2 ** bits areas wide. The widest is the whole map, and places beyond that count as its edge.
 _WIDEST_SHEET_BITS = 15
 
 
@@ -174,6 +174,8 @@ class ClusterUpkeep(ABC):
     def _sheets_near(self, spans: DataFrame, radii: int) -> set[int]:
         """The sheets within so many radii of any of the `_spans`: a few numbers for each folder of the table."""
         bits = read_note(self.spark, self._sheet_note)["bits"]
+        if bits == _WIDEST_SHEET_BITS:
+            return {0}
         margin = math.floor(radii * self.radius_degrees * AREAS_PER_DEGREE * 1.01) + 1
         for axis in AREA:
             ends = (F.col(f"least_{axis}") - margin, F.col(f"most_{axis}") + margin)
@@ -191,7 +193,8 @@ def _sheet(bits: int) -> Column:
 
 
 def _sheet_line(area: Column, bits: int) -> Column:
-    return F.shiftright(area.cast("bigint") + 2 ** (_WIDEST_SHEET_BITS - 1), bits)
+    half = 2 ** (_WIDEST_SHEET_BITS - 1)
+    return F.shiftright(F.least(F.greatest(area, F.lit(-half)), F.lit(half - 1)) + half, bits)
 
 
 def _sheet_number(row: Column, column: Column) -> Column:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from blotter.jobs.incident_store import IncidentStore, project_incidents
+from blotter.queries.ingest import incremental_incident_load
 from blotter.queries.refresh import refresh_from_incident_store
 from blotter.sources.tables import PartitionedTable
 from tests.made_up import NOW, analysis, frame, one_series, report, write_tables
@@ -116,3 +117,10 @@ def test_a_refresh_from_the_store_sees_a_source_that_has_grown(spark, tmp_path):
         source = write_tables(tmp_path / f"source{count}", **one_series(count, updated_at=EARLIER))
         published = refresh_from_incident_store(spark, source, f"{tmp_path}/target", run_time)
         assert [row.incident_count for row in published.collect()] == [count] * 3
+
+
+def test_catching_up_never_takes_a_store_back(spark, tmp_path):
+    source = write_tables(tmp_path / "source", **one_series(updated_at=NOW - DAY))
+    first, again = (incremental_incident_load(spark, source, f"{tmp_path}/target").collect() for _ in range(2))
+    assert [(row.load_time.day, row.action) for row in sorted(first)] == [(30, "created"), (31, "rewritten")]
+    assert [(row.load_time.day, row.action) for row in again] == [(31, "untouched")]
