@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it again at each mention."""
+    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it again at each mention.
+
+    The result is copied in full, so it should not be something that grows from step to step.
+    """
     return F.transform(F.array(value), body)[0]
 
 
@@ -52,7 +55,7 @@ def sweep(
     emit: Callable[[Column], Column],
     emitted_type: str,
 ) -> Column:
-    """Carry a state through `items`, and join the arrays that each new state emits.
+    """Carry a state through `items`, and join the arrays that each state emits, `start` included.
 
     Appending to an array copies it, so the output is gathered by chunks of about the root of the number of items.
     """
@@ -62,7 +65,7 @@ def sweep(
         return F.struct(state.alias("state"), emitted.alias("emitted"))
 
     def step(so_far: Column, item: Column) -> Column:
-        return let(advance(so_far["state"], item), lambda new: progress(new, F.concat(so_far["emitted"], emit(new))))
+        return progress(advance(so_far["state"], item), F.concat(so_far["emitted"], emit(so_far["state"])))
 
     def leap(so_far: Column, chunk: Column) -> Column:
         def joined(own: Column) -> Column:
@@ -74,4 +77,7 @@ def sweep(
         width = F.sqrt(F.size(whole)).cast("int") + 1
         return F.transform(F.sequence(F.lit(0), F.size(whole), width), lambda first: stretch(whole, first, width))
 
-    return F.flatten(F.aggregate(let(items, chunks), progress(start, F.array(nothing)), leap)["emitted"])
+    def finish(last: Column) -> Column:
+        return F.concat(F.flatten(last["emitted"]), emit(last["state"]))
+
+    return F.aggregate(let(items, chunks), progress(start, F.array(nothing)), leap, finish)

@@ -64,7 +64,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     one. A window counts if no passage has its licence, and is quoted as its normalised words. Only windows can give a
     licence that ends in `UNKNOWN`, since a passage may be cut off before the version.
 
-    Each row is scanned whole and by itself, in a time that grows in step with its length and its notices. So repeated
+    Each row is scanned whole and by itself, in a time about proportional to its length and notices. So repeated
     rows, null ids and empty tables need no care. Other columns pass through, unless they have one of the four names.
     """
     if not 0 < percent <= 100:
@@ -265,7 +265,7 @@ def _without_overlaps(runs: Column, pieces: Column) -> Column:
     A run does not give way to one with under half its shared bigrams, so a notice inside a licence does not hide it.
     Kept runs are filed under each block of the `pieces` that they reach, and a run meets only those of its own blocks.
     """
-    width = F.cbrt(pieces).cast("int") + 1
+    width = F.sqrt(pieces / 4).cast("int") + 1
 
     def block_of(place: Column) -> Column:
         return F.floor(place / width).cast("int")
