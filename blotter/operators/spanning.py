@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter.operators import components
 from blotter.operators.components import connected_components, smallest_connected
 from blotter.operators.skew import salted_join
-from blotter.workspace import materialize, materialize_counted
+from blotter.workspace import materialize, scratch_folder, written
 
 # Tasks get the helpers below with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,18 +36,19 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     """
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     edges, chosen = edges.select(*ends, F.struct("length", *ends, "place").alias("edge")), []
-    while True:
-        edges, count = materialize_counted(edges.where("src != dst"))
-        if (tasks := math.ceil(count / components.EDGES_PER_TASK)) <= 1:
-            last = _own_forests(edges.coalesce(1))
-            return materialize(reduce(DataFrame.unionByName, chosen, last).select("edge.*"))
-        edges = materialize(_own_forests(edges.repartitionByRange(tasks, "edge.place", "edge")))
+    with scratch_folder(edges.sparkSession) as folder:
+        while True:
+            edges = written(edges.where("src != dst"), folder)
+            if (tasks := math.ceil(edges.count() / components.EDGES_PER_TASK)) <= 1:
+                last = _own_forests(edges.coalesce(1))
+                return materialize(reduce(DataFrame.unionByName, chosen, last).select("edge.*"))
+            edges = materialize(_own_forests(edges.repartitionByRange(tasks, "edge.place", "edge")))
 
-        offers = edges.select(F.explode(F.array("src", "dst")), F.struct("edge", "src", "dst").alias("offer"))
-        lightest = offers.groupBy("col").agg(F.min("offer").alias("offer"))
-        chosen.append(materialize(lightest.select("offer.*").distinct()))
-        merged = _renamed(edges, connected_components(chosen[-1].withColumn("place", F.col("edge.place"))))
-        edges = merged.groupBy(*ends).agg(F.min("edge").alias("edge"))
+            offers = edges.select(F.explode(F.array("src", "dst")), F.struct("edge", "src", "dst").alias("offer"))
+            lightest = offers.groupBy("col").agg(F.min("offer").alias("offer"))
+            chosen.append(materialize(lightest.select("offer.*").distinct()))
+            merged = _renamed(edges, connected_components(chosen[-1].withColumn("place", F.col("edge.place"))))
+            edges = merged.groupBy(*ends).agg(F.min("edge").alias("edge"))
 
 
 def absorptions(forest: DataFrame, levels: int) -> DataFrame:
@@ -57,13 +58,15 @@ def absorptions(forest: DataFrame, levels: int) -> DataFrame:
     are halved repeatedly: the lower half of each span is contracted, which renames the ends in its upper half. All
     spans do that in one job, so every edge is read about log2(`levels`) times and copied for no level.
     """
-    forest, count = materialize_counted(forest)
-    for bit in reversed(range((levels - 1).bit_length())):
-        halved = forest.withColumn("half", F.shiftright("level", bit))
-        lower = halved.where("half % 2 = 0").withColumn("half", F.col("half") + 1)
-        contracted = connected_components(lower, ["half"], most_edges=count)
-        forest = materialize(_renamed(halved, contracted, ["half"]).drop("half"))
-    return connected_components(forest, ["level"], most_edges=count).where("node != root")
+    with scratch_folder(forest.sparkSession) as folder:
+        forest = written(forest, folder)
+        count = forest.count()
+        for bit in reversed(range((levels - 1).bit_length())):
+            halved = forest.withColumn("half", F.shiftright("level", bit))
+            lower = halved.where("half % 2 = 0").withColumn("half", F.col("half") + 1)
+            contracted = connected_components(lower, ["half"], most_edges=count)
+            forest = written(_renamed(halved, contracted, ["half"]).drop("half"), folder)
+        return connected_components(forest, ["level"], most_edges=count).where("node != root")
 
 
 def _renamed(edges: DataFrame, roots: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -67,6 +67,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """`rows` written to a new table in `folder` and read back, for loops that join each result with itself.
+
+    A checkpoint keeps Spark's guess at its size, which every such join squares, until planning takes minutes.
+    """
+    rows.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint and cut their lineage. Doing it twice costs nothing."""
     return rows if rows in _sizes else materialize_measured(rows)[0]
