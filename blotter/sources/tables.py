@@ -189,7 +189,7 @@ class KeyedTable(_NumberedWrites):
             return super()._read(writes)
         schema = StructType.fromJson(read_note(self.spark, f"{self.path}/_schema.json"))
         parts = (self.spark.read.schema(schema).parquet(write.folder) for write in writes)
-        return reduce(DataFrame.union, parts).select(*schema.names)
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
     def _needed(self, before: int | None = None) -> list[Write]:
         """The changes, newest first, and then their base."""

@@ -100,6 +100,14 @@ def test_a_keyed_table_merges_changes_across_whole_rewrites(spark, tmp_path, pai
     assert [Path(folder).name[:14] for folder in table.superseded()] == ["change00000001", "change00000000"]
 
 
+def test_a_partitioned_keyed_table_takes_empty_batches_and_keys_that_move(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["name"], partition_column="amount")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [], [("a", 2), ("b", 2)], [("a", 3)]]):
+        table.upsert(pairs(*rows), batch_id)
+    assert sorted(table.read().collect()) == [("a", 3), ("b", 2)]
+    assert table.read().where("amount < 3").collect() == [("b", 2)]
+
+
 def test_partitions_are_replaced_dropped_and_brought_back_one_by_one(spark, tmp_path, pairs):
     table = PartitionedTable(spark, str(tmp_path), {"name": "string", "amount": "int"}, "name")
     assert table.read().collect() == []
