@@ -6,12 +6,16 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from blotter.sources.files import locate
 
+# How a null value is spelled in the name of a partition.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def absolute_path(spark: SparkSession, folder: str) -> str:
     """`folder` with its scheme and root. A catalog would take a relative path to lie in the warehouse."""
@@ -21,8 +25,7 @@ def absolute_path(spark: SparkSession, folder: str) -> str:
 
 def location_sql(spark: SparkSession, folder: str) -> str:
     """The `LOCATION` clause for `folder`."""
-    escaped = absolute_path(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {_quoted(absolute_path(spark, folder))}"
 
 
 def describe_table(spark: SparkSession, table: str) -> dict:
@@ -36,6 +39,40 @@ def describe_table(spark: SparkSession, table: str) -> dict:
         return {}
 
 
+def partition_names(spark: SparkSession, table: str) -> set[str]:
+    """The partitions whose locations the catalog keeps, named like their folders: `year=2024/kind=theft`."""
+    definition = describe_table(spark, table)
+    if not definition.get("partition_columns") or definition.get("partition_provider") != "Catalog":
+        return set()
+    return {name for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def locations_in_use(spark: SparkSession, table: str) -> list[str]:
+    """The folders of a table and of all its partitions."""
+    parts = (f"{table} {_partition_sql(name)}" for name in partition_names(spark, table))
+    return [describe_table(spark, part).get("location", "") for part in (table, *parts)]
+
+
+def point_at(spark: SparkSession, table: str, folder: str, partitions: set[str]) -> None:
+    """Make `table` read the finished `folder`, which holds these `partitions`.
+
+    A catalog switches one partition at a time. Meanwhile, and after an interruption, each is whole: old or new.
+    """
+    former = partition_names(spark, table)
+
+    def own_folder(name: str) -> str:
+        return location_sql(spark, f"{folder}/{name}")
+
+    # Dropping a managed partition removes its folder. So those that go are switched too, to a place without files.
+    for name in sorted(former):
+        spark.sql(f"ALTER TABLE {table} {_partition_sql(name)} SET {own_folder(name)}")
+        if name not in partitions:
+            spark.sql(f"ALTER TABLE {table} DROP {_partition_sql(name)}")
+    if added := [f"{_partition_sql(name)} {own_folder(name)}" for name in sorted(partitions - former)]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    spark.sql(f"ALTER TABLE {table} SET {location_sql(spark, folder)}")
+
+
 @contextmanager
 def passing_table(spark: SparkSession, database: str | None = None) -> Iterator[str]:
     """An unused name for an external table, which leaves the catalog when the block ends. Its files stay."""
@@ -44,3 +81,16 @@ def passing_table(spark: SparkSession, database: str | None = None) -> Iterator[
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _partition_sql(name: str) -> str:
+    def assignment(column: str, value: str) -> str:
+        return f"`{column.replace('`', '``')}` = {'NULL' if value == _NULL_PARTITION else _quoted(value)}"
+
+    levels = (map(unquote, level.split("=", 1)) for level in name.split("/"))
+    return f"PARTITION ({', '.join(assignment(*level) for level in levels)})"
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

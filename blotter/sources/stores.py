@@ -9,7 +9,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.sources.catalog import describe_table, location_sql, passing_table
+from blotter.sources.catalog import (
+    describe_table,
+    location_sql,
+    locations_in_use,
+    partition_names,
+    passing_table,
+    point_at,
+)
 from blotter.sources.files import list_folder, path_exists
 from blotter.sources.jdbc import JdbcStore, is_database_url
 from blotter.sources.tables import AppendTable, PartitionedTable, RangedTable, SnapshotTable
@@ -75,8 +82,8 @@ class CatalogStore:
 
     Overwriting a table of plain files removes the old ones first. Here the rows go to a new folder instead, and one
     catalog update then points the table at it. A session that has read the table before sees the old rows until it
-    runs `REFRESH TABLE`. Tables of other formats are overwritten, as atomically as their format does that, and so are
-    partitioned ones, whose partitions cannot be switched all at once.
+    runs `REFRESH TABLE`. A partitioned table is written whole too, and then switched partition by partition. Tables
+    of other formats are overwritten, as atomically as their format does that.
     """
 
     def __init__(self, spark: SparkSession, database: str):
@@ -106,19 +113,20 @@ class CatalogStore:
             rows.write.option("path", folder).saveAsTable(table)
             return
         rows, definition = rows.select(*self.read(name).columns), describe_table(spark, table)
-        if definition.get("provider", "").lower() not in FILE_FORMATS or definition.get("partition_columns"):
+        if definition.get("provider", "").lower() not in FILE_FORMATS:
             materialize(rows).write.insertInto(table, overwrite=True)
             return
         with passing_table(spark, self.database) as draft:
             spark.sql(f"CREATE TABLE {draft} LIKE {table} {location_sql(spark, folder)}")
             rows.write.insertInto(draft)
-        spark.sql(f"ALTER TABLE {table} SET {location_sql(spark, folder)}")
+            partitions = partition_names(spark, draft)
+        point_at(spark, table, folder, partitions)
 
     def superseded(self, name: str) -> list[str]:
         """The folders of the table's earlier versions and failed writes, which a retention policy may remove."""
-        current = describe_table(self.spark, f"{self.database}.{name}")["location"] if self.exists(name) else ""
-        root = self._versions(name)
-        return [f"{root}/{version}" for version in list_folder(self.spark, root) if not current.endswith(version)]
+        in_use = locations_in_use(self.spark, f"{self.database}.{name}") if self.exists(name) else []
+        root, needed = self._versions(name), {level for location in in_use for level in location.split("/")}
+        return [f"{root}/{version}" for version in list_folder(self.spark, root) if version not in needed]
 
     def _versions(self, name: str) -> str:
         return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{name}.versions"

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from blotter.schemas import local_frame
 from blotter.sources.catalog import describe_table
+from blotter.sources.files import path_exists
 from blotter.sources.stores import CatalogStore
 
 
@@ -51,3 +55,59 @@ def test_a_partitioned_table_is_overwritten_whole(spark, store):
     for name in "ab":
         store.replace("totals", spark.sql(f"SELECT '{name}' AS name, 1 AS amount"))
     assert store.read("totals").collect() == [(1, "b")]
+
+
+@pytest.fixture
+def halves(spark, store) -> str:
+    """A managed table with the amounts 0 to 3 in two partitions."""
+    table = f"{store.database}.totals"
+    spark.sql(f"CREATE TABLE {table} (amount TINYINT, half INT) USING parquet PARTITIONED BY (half)")
+    amounts(spark, 0, 4).write.insertInto(table)
+    return table
+
+
+def amounts(spark, first: int, end: int):
+    return spark.range(first, end).selectExpr("id AS amount", "int(id % 2) AS half")
+
+
+def test_a_failed_write_leaves_all_partitions(spark, store, halves):
+    with pytest.raises((PySparkException, Py4JJavaError), match="OVERFLOW"):
+        store.replace("totals", amounts(spark, 0, 200))
+    assert sorted(store.read("totals").collect()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
+def test_a_partition_that_goes_keeps_its_files(spark, store, halves):
+    files = [name for (name,) in store.read("totals").selectExpr("url_decode(input_file_name())").collect()]
+    store.replace("totals", amounts(spark, 7, 8))
+    assert store.read("totals").collect() == [(7, 1)]
+    assert spark.sql(f"SHOW PARTITIONS {halves}").collect() == [("half=1",)]
+    assert all(path_exists(spark, name) for name in files)
+
+
+def test_an_interrupted_switch_leaves_whole_partitions_and_their_folders(spark, store, halves, monkeypatch):
+    store.replace("totals", amounts(spark, 10, 14))
+    run = spark.sql
+
+    def failing(statement: str):
+        if "= '1') SET LOCATION" in statement:
+            raise ConnectionError("Made up for the test")
+        return run(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(spark, "sql", failing)
+        store.replace("totals", amounts(spark, 20, 24))
+    assert sorted(row.amount for row in store.read("totals").collect()) == [11, 13, 20, 22]
+    assert store.superseded("totals") == []
+    store.replace("totals", amounts(spark, 20, 24))
+    assert sorted(row.amount for row in store.read("totals").collect()) == [20, 21, 22, 23]
+    assert len(store.superseded("totals")) == 2
+
+
+def test_any_value_can_name_a_partition(spark, store):
+    columns = {"amount": "int", "name": "string", "day": "date"}
+    local_frame(spark, columns).write.partitionBy("name", "day").saveAsTable(f"{store.database}.totals")
+    names, days = (None, "null", "a/b=c", "it's 100%", "a\\b"), (None, date(2024, 1, 31))
+    for amount in range(3):
+        rows = [(amount, name, day) for name in names[amount:] for day in days]
+        store.replace("totals", local_frame(spark, columns, rows))
+        assert Counter(map(tuple, store.read("totals").collect())) == Counter(rows)
