@@ -1,21 +1,29 @@
 """Naive Bayes over the words of a text, kept in tables, so that it takes any number of labels and words.
 
 A label's word frequencies are smoothed towards those of all texts. A word that a label has never seen then counts the
-same for every such label, so a text is joined only to the labels that share a word with it.
+same for every such label, so only the labels that share a word with a text can beat the commonest one.
+
+A common word may have been seen with nearly all labels. So the likeliest is found by the threshold algorithm (Fagin et
+al., 2001). A text's candidates are the commonest labels and the *head* of each word's list: the labels that it speaks
+for most. They are scored exactly. No other label can get more from a word than the first of its *tail* does, so a
+candidate that beats this bound has won. Only the other texts go on, with longer heads.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import salted_join
-from blotter.workspace import materialize, materialize_measured
+from blotter.workspace import broadcast_if_small, materialize, materialize_measured, with_size_of
 
 # The share of a label's word frequencies that is taken from all texts.
 SMOOTHING = 0.1
+# The length of the heads at first, and the factor by which it grows.
+FIRST_DEPTH, DEEPENING = 16, 16
 # Evidence is added up in whole units of this size, so that the order of adding cannot change a prediction.
 _UNIT = 1e-9
 # Every text holds this word, which no real one equals. It makes the commonest label a candidate for all of them.
@@ -60,19 +68,70 @@ class WordBayes:
         return row and row.label
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the `likeliest` label of their `text` and its `chance`. Equal texts are scored once."""
+        """`rows` with the `likeliest` label of their `text` and its `chance`. Equal texts are scored once.
+
+        The label is exactly the best of all, and the smallest among equals. In its chance, the labels that were ruled
+        out unscored count with the mean evidence of the tails.
+        """
         rows = materialize(rows.withColumn("words", _words("text")).withColumn("bag", F.xxhash64("words")).drop("text"))
-        bags = materialize(rows.select("bag", "words").distinct())
-        votes = salted_join(bags.select("bag", F.explode("words").alias("word")), materialize(self.weights), ["word"])
-        scores = votes.groupBy("bag", "label", "prior").agg((F.log("prior") + F.sum("evidence") * _UNIT).alias("score"))
-        scores = scores.withColumn("best", F.max("score").over(Window.partitionBy("bag")))
-        # The labels that share no word with the text have only their priors.
-        others = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.col("best"))
-        verdicts = scores.groupBy("bag", "best").agg(
-            F.min(F.when(F.col("score") == F.col("best"), F.col("label"))).alias("likeliest"),
-            (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + others)).alias("chance"),
-        )
-        return salted_join(rows.drop("words"), materialize(verdicts.drop("best")), ["bag"], "left").drop("bag")
+        bags, lists = materialize(rows.select("bag", "words").distinct()), materialize(self._lists())
+        depth, verdicts = FIRST_DEPTH, []
+        while True:
+            judged, found = materialize_measured(_judge(bags, lists, depth), undecided=F.count_if(~F.col("is_final")))
+            verdicts.append(judged.where("is_final").drop("is_final"))
+            if not found["undecided"]:
+                break
+            bags, depth = materialize(bags.join(judged.where("NOT is_final"), "bag", "left_semi")), depth * DEEPENING
+        decided = materialize(reduce(DataFrame.union, verdicts))
+        return salted_join(rows.drop("words"), decided, ["bag"], "left").drop("bag")
+
+    def _lists(self) -> DataFrame:
+        """`weights` with each label's `rank` for its word. The word that all texts hold lists the labels by prior."""
+        by_prior = self.weights.select(F.lit(_ANY_WORD), "label", "prior", F.lit(0)).distinct()
+        lists = self.weights.where(F.col("word") != _ANY_WORD).union(by_prior)
+        strongest_first = Window.partitionBy("word").orderBy(F.desc("evidence"), F.desc("prior"), "label")
+        return lists.withColumn("rank", F.row_number().over(strongest_first))
+
+
+def _judge(bags: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
+    """`(bag, likeliest, chance, is_final)` from heads of `depth` labels."""
+    scores = _score_candidates(bags, lists, depth).withColumn("best", F.max("score").over(Window.partitionBy("bag")))
+    unscored = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(F.col("usual") * _UNIT - F.col("best"))
+    verdicts = scores.groupBy("bag", "best", "ceiling", "usual").agg(
+        F.min(F.when(F.col("score") == F.col("best"), F.col("label"))).alias("likeliest"),
+        (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unscored)).alias("chance"),
+    )
+    rival = lists.where((F.col("word") == _ANY_WORD) & (F.col("rank") == depth + 1)).first()
+    return verdicts.select("bag", "likeliest", "chance", (_beats(rival) if rival else F.lit(True)).alias("is_final"))
+
+
+def _beats(rival: Row) -> Column:
+    """Whether the best candidate would win even if the commonest label of the rest had the `ceiling` as evidence."""
+    bound = F.log(F.lit(rival.prior)) + F.col("ceiling") * _UNIT
+    return (F.col("best") > bound) | ((F.col("best") == bound) & (F.col("likeliest") < F.lit(rival.label)))
+
+
+def _score_candidates(bags: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
+    """Each candidate's exact `score`, with the `ceiling` and the `usual` evidence in the tails of its bag's words."""
+    in_tail, uses = F.col("rank") > depth, bags.select("bag", F.explode("words").alias("word"))
+    heads = materialize(lists.where(~in_tail).drop("rank"))
+    tails = with_size_of(lists.where(in_tail).select("word", "label", "evidence"), lists)
+
+    beyond_head = F.greatest(1 - F.sum(F.when(~in_tail, F.col("prior"))), F.min("prior"))
+    common = lists.where(F.col("word") != _ANY_WORD).groupBy("word").agg(
+        F.max(F.when(in_tail, F.col("evidence"))).alias("ceiling"),
+        F.floor(F.sum(F.when(in_tail, F.col("prior") * F.col("evidence"))) / beyond_head).alias("usual"),
+    )
+    unread = salted_join(uses, materialize(common.dropna()), ["word"]).groupBy("bag")
+    unread = unread.agg(F.collect_list("word").alias("common"), *(F.sum(n).alias(n) for n in ("ceiling", "usual")))
+
+    candidates = salted_join(uses, heads, ["word"]).groupBy("bag", "label", "prior")
+    candidates = candidates.agg(F.sum("evidence").alias("read"))
+    candidates = materialize(candidates.join(broadcast_if_small(materialize(unread)), "bag", "left").fillna(0))
+    probes = candidates.withColumn("word", F.explode_outer("common")).drop("common")
+    score = F.log("prior") + (F.col("read") + F.coalesce(F.sum("evidence"), F.lit(0))) * _UNIT
+    completed = salted_join(probes, tails, ["word", "label"], "left")
+    return completed.groupBy("bag", "label", "prior", "read", "ceiling", "usual").agg(score.alias("score"))
 
 
 def _words(text: str) -> Column:
