@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,23 +108,27 @@ def read_incidents(source: Store) -> DataFrame:
 
 def run_job(job: Job, incidents: DataFrame, target: Store, run_time: datetime) -> JobReport:
     """Compute one table and publish it, unless it has no rows."""
-    tallies, loaded = materialize_measured(job.load(incidents, run_time), incidents=_incident_total())
-    rows = job.analyze(tallies, run_time) if loaded["incidents"] else local_frame(target.spark, job.schema)
-    rows, saved = materialize_measured(rows, count=F.count("*"), incidents=_incident_total())
-    publish_if_nonempty(rows, target, job.table, surrogate_key="id")
-    log.info("%s: loaded %d incidents, saved %d rows", job.table, loaded["incidents"], saved["count"])
-    return JobReport(job.table, loaded["incidents"], saved["count"], saved["incidents"])
+    return _publish(*_compute(job, incidents, run_time), target)
 
 
 def refresh_all(
-    incidents: DataFrame, target: Store, run_time: datetime, jobs: Sequence[Job] = JOBS
+    incidents: DataFrame, target: Store, run_time: datetime, jobs: Sequence[Job] = JOBS, side_by_side: bool = False
 ) -> list[JobReport]:
-    """Run `jobs` in order on one reading of the input, so that their tables agree. Stop at the first failure."""
+    """Run `jobs` in order on one reading of the input, so that their tables agree. Stop at the first failure.
+
+    Clustering is a chain of stages that leaves cores idle between them. With `side_by_side` all jobs compute at once
+    and fill each other's gaps. They still publish in order, and none does after one has failed.
+    """
     finished = []
-    with _inputs(incidents, run_time, jobs) as inputs:
-        for job, own in zip(jobs, inputs):
+    with _inputs(incidents, run_time, jobs) as inputs, ThreadPoolExecutor() as threads:
+        results = [partial(_compute, job, own, run_time) for job, own in zip(jobs, inputs)]
+        if side_by_side and len(jobs) > 1:
+            # The threads take over the caller's job group, by which a stream cancels its work when it is stopped.
+            in_own_group = inheritable_thread_target(incidents.sparkSession)
+            results = [threads.submit(in_own_group(compute)).result for compute in results]
+        for job, result in zip(jobs, results):
             try:
-                finished.append(run_job(job, own, target, run_time))
+                finished.append(_publish(*result(), target))
             except Exception as error:
                 raise RefreshError(job.table, finished) from error
     return finished
@@ -178,6 +184,19 @@ def list_verdicts(read: Callable[[Job], DataFrame], details: Sequence[str] = ())
     return reduce(DataFrame.unionByName, tables)
 
 
+def _compute(job: Job, incidents: DataFrame, run_time: datetime) -> tuple[DataFrame, JobReport]:
+    tallies, loaded = materialize_measured(job.load(incidents, run_time), incidents=_incident_total())
+    rows = job.analyze(tallies, run_time) if loaded["incidents"] else local_frame(incidents.sparkSession, job.schema)
+    rows, saved = materialize_measured(rows, count=F.count("*"), incidents=_incident_total())
+    return rows, JobReport(job.table, loaded["incidents"], saved["count"], saved["incidents"])
+
+
+def _publish(rows: DataFrame, report: JobReport, target: Store) -> JobReport:
+    publish_if_nonempty(rows, target, report.table, surrogate_key="id")
+    log.info("%s: loaded %d incidents, saved %d rows", report.table, report.loaded, report.saved)
+    return report
+
+
 @contextmanager
 def _inputs(incidents: DataFrame, run_time: datetime, jobs: Sequence[Job]) -> Iterator[list[DataFrame]]:
     """Each job's share of one reading. Rows are stored by the shortest lookback that holds them, so jobs prune."""

@@ -57,4 +57,4 @@ class LiveRefresh:
     def refresh(self, run_time: datetime) -> list[JobReport]:
         """Publish the tables as of `run_time`, from what has been taken in. A job without a result leaves its table."""
         incidents = self.inputs.incidents(self.inputs.events(received_by=run_time))
-        return refresh_all(incidents, self.target, run_time, self.jobs)
+        return refresh_all(incidents, self.target, run_time, self.jobs, side_by_side=True)

@@ -62,7 +62,7 @@ class StreamingRefresh:
         self.arrived.upsert(newest.select("id", "version.*").withColumn("month", month), batch_id)
         run_time = self.clock()
         incidents = enrich_reports(self.recent_reports(run_time), self.source.read("report_analysis"))
-        refresh_all(incidents, self.target, run_time, self.jobs)
+        refresh_all(incidents, self.target, run_time, self.jobs, side_by_side=True)
 
 
 class StreamingSlots:
