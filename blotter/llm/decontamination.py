@@ -3,6 +3,9 @@
 A *window* is a run of `window_words` words of an item; a shorter item is one window, unless it has no words. A word
 of a document is *hit* if it lies in an exact occurrence of any window. A document is *contaminated* if it has hits
 and they make up `percent` of its words or more.
+
+Many items may share a window, such as a prompt. It is searched once and its hits are counted without them. Windows
+that belong to the same items form a *family*, and items are looked up once for each distinct set of families.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 from blotter.llm.corpus import without_keys
 from blotter.llm.postings import PositionalIndex, build_index, term_of, words_of
 from blotter.operators.skew import salted_join
-from blotter.workspace import broadcast_if_small, materialize, scratch_folder
+from blotter.sources.digests import digest
+from blotter.workspace import broadcast_if_small, materialize, scratch_folder, with_size_of
 
 
 @dataclass(frozen=True)
@@ -34,16 +38,10 @@ def benchmark_matches(
 
     `distance` is 0 for an exact occurrence. `index.documents()` says which row each `doc` is.
     """
-    terms = F.transform(words_of(F.col("text")), term_of)
-    items = materialize(benchmark.select(F.col("item_id").cast("string"), terms.alias("terms")))
-    firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("terms") - rule.window_words + 1, F.lit(1))))
-    windows = items.where("size(terms) > 0").withColumn("first", firsts)
-    windows = windows.withColumn("terms", F.slice("terms", "first", rule.window_words))
-    windows = windows.withColumn("phrase", F.xxhash64("terms"))
-
-    found = index.search(materialize(windows.select("phrase", "terms").distinct()), rule.slop)
+    windows = _windows(benchmark, rule)
     owners = materialize(windows.select("phrase", "item_id").distinct())
-    return salted_join(found, owners, ["phrase"]).select("doc", "item_id", "start", "length", "distance")
+    matches = salted_join(_occurrences(index, windows, rule), owners, ["phrase"])
+    return matches.select("doc", "item_id", "start", "length", "distance")
 
 
 def contamination_report(
@@ -57,27 +55,14 @@ def contamination_report(
     all documents are clean, and an empty index gives no rows. Texts of any length are searched whole, and other
     columns of either table are ignored.
     """
-    is_exact, end = F.col("distance") == 0, F.col("start") + F.col("length")
-    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    covered_to = F.max(F.when(is_exact, end)).over(earlier)
-    newly_hit = F.when(is_exact, F.greatest(end - F.greatest("start", covered_to), F.lit(0)))
-    matches = benchmark_matches(index, benchmark, rule).withColumn("newly_hit", newly_hit)
-    summaries = matches.groupBy("doc").agg(
-        F.sum("newly_hit").alias("n_hit"),
-        F.collect_set(F.when(is_exact, F.col("item_id"))).alias("items"),
-        F.collect_set("item_id").alias("all_items"),
-    )
-
-    none, n_hit = F.array().cast("array<string>"), F.coalesce("n_hit", F.lit(0))
-    return index.documents().join(broadcast_if_small(materialize(summaries)), "doc", "left").select(
-        "key",
-        "key.doc_id",
-        "n_words",
-        n_hit.alias("n_hit"),
-        F.sort_array(F.coalesce("items", none)).alias("items"),
-        F.sort_array(F.coalesce(F.array_except("all_items", "items"), none)).alias("near_items"),
-        ((n_hit > 0) & (100 * n_hit >= rule.percent * F.col("n_words"))).alias("contaminated"),
-    )
+    windows = _windows(benchmark, rule)
+    found = _occurrences(index, windows, rule)
+    profiles, item_lists = _items_by_profile(found, windows)
+    report = _with_hits(index, found, rule).join(broadcast_if_small(profiles), "doc", "left")
+    none = F.array().cast("array<string>")
+    lists = (F.coalesce(name, none).alias(name) for name in ("items", "near_items"))
+    listed = salted_join(report, item_lists, ["profile"], "left")
+    return listed.select("key", "key.doc_id", "n_words", "n_hit", *lists, "contaminated")
 
 
 def drop_contaminated(
@@ -85,5 +70,48 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` that are not contaminated, found with an index that lasts only for this call."""
     with scratch_folder(docs.sparkSession) as folder:
-        report = contamination_report(build_index(docs, folder), benchmark, replace(rule, slop=0))
+        index = build_index(docs, folder)
+        report = _with_hits(index, _occurrences(index, _windows(benchmark, rule), replace(rule, slop=0)), rule)
         return without_keys(docs, materialize(report.where("contaminated").select("key")))
+
+
+def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """`(item_id, terms, phrase)` for each window, where `phrase` is the hash of its terms."""
+    terms = F.transform(words_of(F.col("text")), term_of)
+    items = materialize(benchmark.select(F.col("item_id").cast("string"), terms.alias("terms")))
+    firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("terms") - rule.window_words + 1, F.lit(1))))
+    windows = items.where("size(terms) > 0").withColumn("first", firsts)
+    windows = windows.select("item_id", F.slice("terms", "first", rule.window_words).alias("terms"))
+    return windows.withColumn("phrase", F.xxhash64("terms"))
+
+
+def _occurrences(index: PositionalIndex, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
+    return index.search(materialize(windows.select("phrase", "terms").distinct()), rule.slop)
+
+
+def _with_hits(index: PositionalIndex, found: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """The documents with `n_hit` and `contaminated`. No document has more spans to sort than it has words."""
+    spans = found.where("distance = 0").groupBy("doc", "start").agg(F.expr("max(start + length) AS beyond"))
+    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    newly_hit = F.greatest(F.col("beyond") - F.greatest("start", F.max("beyond").over(earlier)), F.lit(0))
+    hits = spans.withColumn("newly_hit", newly_hit).groupBy("doc").agg(F.sum("newly_hit").alias("n_hit"))
+    documents = index.documents().join(broadcast_if_small(materialize(hits)), "doc", "left").fillna(0, ["n_hit"])
+    n_hit = F.col("n_hit")
+    return documents.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= rule.percent * F.col("n_words")))
+
+
+def _items_by_profile(found: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`(doc, profile)` and `(profile, items, near_items)`. A profile says which families occur, and which exactly."""
+    owners = materialize(windows.select("phrase", "item_id").dropna().distinct())
+    families = materialize(owners.groupBy("phrase").agg(digest(["item_id"]).alias("family")))
+    members = materialize(salted_join(owners, families, ["phrase"]).select("family", "item_id").distinct())
+
+    seen = salted_join(found, families, ["phrase"]).groupBy("doc", "family").agg(F.expr("min(distance) = 0 AS exact"))
+    seen = seen.groupBy("doc").agg(F.expr("sort_array(collect_list(struct(family, exact))) AS families"))
+    seen = materialize(seen.withColumn("profile", F.unhex(F.sha2(F.to_json("families"), 256))))
+    distinct = materialize(seen.dropDuplicates(["profile"]).select("profile", F.inline("families")))
+    exact = F.collect_set(F.when(F.col("exact"), F.col("item_id")))
+    near = F.array_except(F.collect_set("item_id"), exact)
+    lists = salted_join(distinct, members, ["family"]).groupBy("profile")
+    lists = lists.agg(F.sort_array(exact).alias("items"), F.sort_array(near).alias("near_items"))
+    return with_size_of(seen.select("doc", "profile"), seen), materialize(lists)

@@ -3,6 +3,8 @@
 The index is a Parquet table of postings `(term, doc, position)`, partitioned by document: the texts are dealt into
 *segments* of bounded size, and each is written sorted by term. So no posting is shuffled, and a very common word
 loads no task more than another. Each document also has one row without a term, whose `entry` says which row it was.
+A second table holds each term's count. With it a search reads the postings twice: for the two rarest terms of each
+phrase, and for the other terms in the few documents that are then left.
 
 A word is a run of ASCII letters and digits and of any characters beyond ASCII. A term is the 64-bit hash of a word
 with A to Z in lower case. Positions count words from 1.
@@ -18,13 +20,10 @@ from pyspark.sql import functions as F
 
 from blotter.llm.corpus import row_key
 from blotter.operators.skew import salted_join
-from blotter.workspace import fits_broadcast, materialize
+from blotter.workspace import broadcast_if_small, fits_broadcast, materialize, scratch_folder, written
 
 # Java matches this class several times faster than the negation of all other characters.
 WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
-# After the rarest term of a phrase, its terms are checked in these steps, by rank of rarity. The first leaves so few
-# candidates that the long lists of the common terms are needed for few documents.
-_RANK_STEPS = ((2, 2), (3, 2**31 - 1))
 
 
 def words_of(text: Column) -> Column:
@@ -63,20 +62,23 @@ def build_index(docs: DataFrame, folder: str, segment_bytes: int = 2**22, max_se
         "position",
         F.when(is_entry, F.col("entry")).alias("entry"),
     )
-    rows.sortWithinPartitions("term").write.option("compression", "zstd").parquet(folder)
+    rows.sortWithinPartitions("term").write.option("compression", "zstd").parquet(f"{folder}/postings")
+    terms = docs.sparkSession.read.parquet(f"{folder}/postings").where("term IS NOT NULL").groupBy("term").count()
+    terms.write.parquet(f"{folder}/terms")
     return open_index(docs.sparkSession, folder)
 
 
 def open_index(spark: SparkSession, folder: str) -> PositionalIndex:
     """An index that was built before, for example to check it against a new benchmark."""
-    return PositionalIndex(spark.read.parquet(folder))
+    return PositionalIndex(spark.read.parquet(f"{folder}/postings"), spark.read.parquet(f"{folder}/terms"))
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The stored rows of an index."""
+    """The stored `rows` of an index, and its `terms (term, count)`."""
 
     rows: DataFrame
+    terms: DataFrame
 
     def documents(self) -> DataFrame:
         """`(doc, key, n_words)` for each indexed row, where `key` is its `row_key`."""
@@ -97,33 +99,40 @@ class PositionalIndex:
         largest such displacement, so 0 marks an exact occurrence. A phrase without terms occurs nowhere.
         """
         slots = materialize(self._rank_terms(phrases))
-        rarest = materialize(slots.where("rank = 1").drop("rank"))
-        starts = salted_join(self.postings(), rarest, ["term"])
-        found = materialize(starts.selectExpr("phrase", "length", "doc", "position - offset AS start", "0 AS distance"))
-        for first, last in _RANK_STEPS:
-            # A phrase with fewer terms checks its last one again, which changes nothing.
-            lowest, highest = F.least(F.lit(first), "length"), F.least(F.lit(last), "length")
-            step = slots.where(F.col("rank").between(lowest, highest))
-            step = step.select("phrase", "offset", "term", (highest - lowest + 1).alias("needed"))
-            found = materialize(self._intersect(found, materialize(step), slop))
-        return found
+        rarest, second, others = materialize(slots.where("rank = 1").drop("rank")), _step(slots, 2, 2), _step(slots, 3)
+        with scratch_folder(phrases.sparkSession) as folder:
+            rare_postings = written(self.postings(slots.where("rank <= 2").select("term")), folder)
+            starts = salted_join(rare_postings, rarest, ["term"])
+            found = starts.selectExpr("phrase", "length", "doc", "position - offset AS start", "0 AS distance")
+            found = materialize(_intersect(found, second, rare_postings, slop))
+        return materialize(_intersect(found, others, self.postings(others.select("term"), found.select("doc")), slop))
 
     def _rank_terms(self, phrases: DataFrame) -> DataFrame:
         """`(phrase, length, offset, term, rank)`, rarest first. A term that the corpus lacks is the rarest."""
         slots = phrases.select("phrase", F.size("terms").alias("length"), "terms")
         slots = slots.select("phrase", "length", F.posexplode("terms").alias("offset", "term"))
-        frequencies = materialize(self.postings(slots.select("term")).groupBy("term").count())
+        wanted = broadcast_if_small(materialize(slots.select("term").distinct()))
+        frequencies = materialize(self.terms.join(wanted, "term", "left_semi"))
         rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
         counted = salted_join(slots, frequencies, ["term"], "left")
         return counted.withColumn("rank", F.row_number().over(rarest_first)).drop("count")
 
-    def _intersect(self, found: DataFrame, step: DataFrame, slop: int) -> DataFrame:
-        """The candidates that have all terms of `step` in place. The join key holds a position, so none is hot."""
-        shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
-        probes = salted_join(found, step, ["phrase"]).withColumn("shift", shifts)
-        probes = probes.withColumn("position", F.expr("start + offset + shift"))
-        hits = probes.join(self.postings(step.select("term"), found.select("doc")), ["doc", "position", "term"])
-        candidate = ["phrase", "length", "doc", "start", "needed"]
-        nearest = hits.groupBy(*candidate, "offset").agg(F.expr("min(greatest(distance, abs(shift))) AS distance"))
-        checked = nearest.groupBy(*candidate).agg(F.count("*").alias("present"), F.max("distance").alias("distance"))
-        return checked.where("present = needed").select(*found.columns)
+
+def _step(slots: DataFrame, first: int, last: int = 2**31 - 1) -> DataFrame:
+    """The terms of these ranks, and how many are `needed`. A shorter phrase has its last term checked again."""
+    lowest, highest = F.least(F.lit(first), "length"), F.least(F.lit(last), "length")
+    step = slots.where(F.col("rank").between(lowest, highest))
+    return materialize(step.select("phrase", "offset", "term", (highest - lowest + 1).alias("needed")))
+
+
+def _intersect(found: DataFrame, step: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """The candidates that have all terms of `step` in place. The join key holds a position, so none is hot."""
+    shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
+    probes = salted_join(found, step, ["phrase"]).withColumn("shift", shifts)
+    probes = probes.withColumn("position", F.expr("start + offset + shift"))
+    # Postings compress so well that Spark would take many millions of them to be small enough for a broadcast.
+    hits = probes.join(postings.hint("merge"), ["doc", "position", "term"])
+    candidate = ["phrase", "length", "doc", "start", "needed"]
+    nearest = hits.groupBy(*candidate, "offset").agg(F.expr("min(greatest(distance, abs(shift))) AS distance"))
+    checked = nearest.groupBy(*candidate).agg(F.count("*").alias("present"), F.max("distance").alias("distance"))
+    return checked.where("present = needed").select(*found.columns)

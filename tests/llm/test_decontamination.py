@@ -8,8 +8,9 @@ from collections import Counter
 
 import pytest
 
+from blotter.llm import decontamination
 from blotter.llm.decontamination import ContaminationRule, benchmark_matches, contamination_report, drop_contaminated
-from blotter.llm.postings import build_index, words_of
+from blotter.llm.postings import PositionalIndex, build_index, open_index, words_of
 from blotter.schemas import local_frame
 from tests.llm.made_up import bag, documents, odd_rows, with_clashing_columns, words
 
@@ -94,3 +95,25 @@ def test_empty_tables(spark):
     docs = documents(spark, [(1, "some words")])
     assert bag(drop_contaminated(docs, local_frame(spark, ITEMS))) == bag(docs)
     assert drop_contaminated(documents(spark), local_frame(spark, ITEMS, [(1, "some words")])).count() == 0
+
+
+def test_a_shared_prompt_is_not_multiplied_by_its_items(spark, tmp_path, monkeypatch):
+    join, joins = decontamination.salted_join, []
+    monkeypatch.setattr(decontamination, "salted_join", lambda *given: joins.append(join(*given)) or joins[-1])
+    prompt = " ".join(words(random.Random(2), 15))
+    items = [(number, f"{prompt} item{number}") for number in range(200)]
+    rows = [(number, f"{prompt} page{number}") for number in range(200)]
+    index = build_index(documents(spark, rows), str(tmp_path / "index"))
+    report = contamination_report(index, local_frame(spark, ITEMS, items)).collect()
+    found = Counter((row.n_words, row.n_hit, tuple(row["items"]), row.contaminated) for row in report)
+    assert found == {brute_force(rows[0][1], items): 200}
+    assert max(joined.count() for joined in joins) <= 4 * 200
+
+
+def test_a_search_takes_the_stored_counts_and_reads_the_postings_twice(spark, tmp_path, monkeypatch):
+    build_index(documents(spark, [(1, "a b c d a b a"), (2, None)]), folder := str(tmp_path / "index"))
+    index, read, reads = open_index(spark, folder), PositionalIndex.postings, []
+    monkeypatch.setattr(PositionalIndex, "postings", lambda *given: reads.append(read(*given)) or reads[-1])
+    report = contamination_report(index, local_frame(spark, ITEMS, [(1, "b c d a")]))
+    assert set(bag(report, "doc_id", "n_hit")) == {(1, 4), (2, 0)} and len(reads) == 2
+    assert sorted(row["count"] for row in index.terms.collect()) == [1, 1, 2, 3]
