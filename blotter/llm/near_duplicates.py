@@ -5,9 +5,11 @@
    leader form its *crowd*. Pairs are never listed.
 3. A crowd is cut into blocks of bounded size, each with the leader. A task compares all sets of a block exactly, and
    emits only enough links to connect the similar ones. Most crowds fit one block and are then settled.
-4. So is a larger crowd whose members have all been connected. In the others, a node can link only if enough of its
-   shingles occur outside its own group, which rules out texts that merely share a footer. Those that remain are
-   compared block against block, so no candidate pair is ever given up.
+4. So is a larger crowd whose members have all been connected. In the others, two nodes can link only if they share
+   one of their rarest shingles (the prefix filter of Xiao et al., 2008). That rules out texts that merely share a
+   footer, and sorts the pages of one template by what they fill in.
+5. Crowds that overlap are merged into a *pool*. Its members are compared block against block, either in their crowds
+   or regrouped by rare shingle, whichever copies less. Neither way gives up a candidate pair that can link.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import map_batches, map_groups, map_texts, small_batches, utf8
@@ -28,6 +30,9 @@ from blotter.operators.components import connected_components, smallest_connecte
 from blotter.operators.skew import salted_join
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
 
+# Stands for the members of a crowd that are no hosts, in place of a group. No node has this number.
+_GUESTS = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -140,9 +145,13 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     unsettled, count = materialize_counted(_in_divided_crowds(materialize(sided)))
     if not count:
         return components
-    able = _able_to_link(unsettled.drop("leader").distinct().join(texts, "node"), similarity)
-    contenders = materialize(unsettled.join(able, "node", "left_semi"))
-    further = _confirm(_block_against_block(contenders, similarity), texts, similarity)
+    sets = materialize(_with_sets(unsettled.drop("leader").distinct().join(texts, "node"), similarity))
+    prefixes, count = materialize_counted(_prefixes(sets, similarity))
+    if not count:
+        return components
+    contenders = materialize(unsettled.join(prefixes.select("node").distinct(), "node"))
+    seats = _block_against_block(materialize(_groupings(contenders, prefixes)), similarity)
+    further = _confirm(seats, sets.select("node", "shingles"), similarity)
     return connected_components(further.unionByName(components.selectExpr("root AS src", "node AS dst")))
 
 
@@ -152,50 +161,103 @@ def _in_divided_crowds(sided: DataFrame) -> DataFrame:
     return salted_join(sided, materialize(crowds.where("divided").select("leader")), ["leader"])
 
 
-def _able_to_link(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share enough shingles with other groups. A link needs `percent` of each set in the other."""
+def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows with their `shingles` in place of their text."""
 
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(text, similarity.words).view(np.int64) for text in utf8(texts)])
 
-    sets = materialize(texts.withColumn("shingles", map_texts(texts, shingles, "array<bigint>")).drop("text"))
-    uses = sets.select("node", "side", "n_shingles", F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("side") != F.max("side")).alias("shared"))
-    shared = salted_join(uses, materialize(spread.where("shared").select("shingle")), ["shingle"])
-    counts = shared.groupBy("node", "n_shingles").count()
-    return counts.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles")).select("node")
+    return texts.withColumn("shingles", map_texts(texts, shingles, "array<bigint>")).drop("text")
 
 
-def _block_against_block(sided: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seats at which every two members of a crowd meet, unless both are in its largest group.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(crowd, node, side, n_shingles, is_host)` for the shingles that can be the rarest one shared in a link.
 
-    The blocks of the other groups are numbered first, and those of the largest after them.
+    Such a shingle and the node's commoner ones must be enough for the link: the share `t` of its set, for a threshold
+    of `t`, and `2t / (1 + t)` if it is the smaller of the two. Where they are enough for that too, the node is a
+    *host*, so every link has one. Only shingles that occur in more than one group count. Those with the same users,
+    such as the shingles around one rare word, have one `crowd`.
     """
-    sides = sided.groupBy("leader", "side").agg(F.sum(similarity.block_share()).alias("load"))
-    crowds = sides.groupBy("leader").agg(
-        F.max_by("side", "load").alias("main_side"),
-        F.ceil(F.max("load")).alias("main_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
+    uses = sets.select("node", "side", "n_shingles", F.explode("shingles").alias("shingle"))
+    spread = uses.groupBy("shingle").agg(
+        F.count("*").alias("users"),
+        F.bit_xor(F.xxhash64("node")).alias("crowd"),
+        (F.min("side") != F.max("side")).alias("shared"),
     )
-    in_main, draw, others = F.col("side") == F.col("main_side"), F.xxhash64("node"), F.col("other_blocks")
+    shared = salted_join(uses, materialize(spread.where("shared").drop("shared")), ["shingle"])
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("users"), "crowd")
+    ranked = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
+    overlap, needed = F.col("overlap"), similarity.percent * F.col("n_shingles")
+    is_host = (100 + similarity.percent) * overlap >= 2 * needed
+    prefixes = ranked.where(100 * overlap >= needed).groupBy("crowd", "node", "side", "n_shingles")
+    return prefixes.agg(F.bool_or(is_host).alias("is_host"))
+
+
+def _groupings(contenders: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """`(pool, by_shingle, crowd, node, side, n_shingles, is_host)`: two ways to put each pool's nodes in crowds."""
+    pools = connected_components(contenders.selectExpr("leader AS src", "node AS dst"))
+    by_shingle = prefixes.withColumn("by_shingle", F.lit(True))
+    by_band = contenders.withColumnRenamed("leader", "crowd").selectExpr("*", "true AS is_host", "false AS by_shingle")
+    return by_shingle.unionByName(by_band).join(broadcast_if_small(pools), "node").withColumnRenamed("root", "pool")
+
+
+def _block_against_block(groupings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats at which every two members of a crowd meet, unless both are in its main part, in the cheaper grouping.
+
+    The blocks of the other members are numbered first, and those of the main part after them.
+    """
+    crowd = ["pool", "by_shingle", "crowd"]
+    layouts = materialize(_layouts(groupings, crowd, similarity))
+    costs = layouts.groupBy("pool").agg(F.expr("sum(if(by_shingle, copied, -copied)) < 0 AS by_shingle"))
+    chosen = materialize(salted_join(layouts, materialize(costs), ["pool", "by_shingle"]))
+
+    in_main = F.when(F.col("main_part") == _GUESTS, ~F.col("is_host")).otherwise(F.col("side") == F.col("main_part"))
+    draw, others = F.xxhash64("node"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1)
-    seats = salted_join(sided, materialize(crowds.where(others > 0)), ["leader"]).withColumn("block", block)
+    seats = salted_join(groupings, chosen, crowd).withColumn("block", block)
     seats = seats.withColumn("partner", F.explode(partners)).where("block != partner")
-    return seats.selectExpr("xxhash64(leader, least(block, partner), greatest(block, partner)) AS meeting", "node")
+    meeting = F.xxhash64(*crowd, F.least("block", "partner"), F.greatest("block", "partner"))
+    return seats.select(meeting.alias("meeting"), "node")
+
 
+def _layouts(groupings: DataFrame, crowd: list[str], similarity: Similarity) -> DataFrame:
+    """The blocks of each crowd in which any members must meet, and how many blocks' worth would be `copied`.
 
-def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets of the nodes at each meeting. The links `(src, dst)` are at most one per seat."""
+    The `main_part` is the largest whose members need not meet each other: one group, or all that are no hosts.
+    """
+    size = F.sum(similarity.block_share()).alias("load"), F.count("*").alias("nodes")
+    sides = groupings.groupBy(*crowd, "side").agg(*size)
+    guests = groupings.where("NOT is_host").groupBy(*crowd, F.lit(_GUESTS).alias("side")).agg(*size)
+    totals = (F.sum(F.when(F.col("side") != _GUESTS, F.col(name))).alias(name) for name in ("load", "nodes"))
+    crowds = sides.union(guests).groupBy(*crowd).agg(F.expr("max(struct(load, nodes, side)) AS main"), *totals)
+    main, others = F.col("main.load"), F.col("load") - F.col("main.load")
+    return crowds.where("nodes > main.nodes").select(
+        *crowd,
+        F.col("main.side").alias("main_part"),
+        F.ceil(main).alias("main_blocks"),
+        F.ceil(others).alias("other_blocks"),
+        (main * F.ceil(others) + others * (F.ceil(others) + F.ceil(main) - 1)).alias("copied"),
+    )
+
+
+def _confirm(seats: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the full sets of the nodes at each meeting. The links `(src, dst)` are at most one per seat.
+
+    `contents` has each node's `text`, which is smaller to send, or its `shingles`, if those have been computed.
+    """
 
     def spanning_links(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("node")
-        sets = [shingle_set(text, similarity.words) for text in utf8(meeting["text"])]
+        if "shingles" in meeting.column_names:
+            sets = [shingles.values.to_numpy() for shingles in meeting["shingles"]]
+        else:
+            sets = [shingle_set(text, similarity.words) for text in utf8(meeting["text"])]
         sizes, common = np.array([len(shingles) for shingles in sets]), overlaps(sets)
         similar = 100 * common >= similarity.percent * (sizes[:, None] + sizes - common)
         nodes = meeting["node"].to_numpy()
         roots = nodes[smallest_connected(len(nodes), *np.nonzero(np.triu(similar, 1)))]
         return pa.table({"src": roots[roots != nodes], "dst": nodes[roots != nodes]})
 
-    seated = salted_join(materialize(seats), texts, ["node"], cost=similarity.block_nodes)
+    seated = salted_join(materialize(seats), contents, ["node"], cost=similarity.block_nodes)
     return map_groups(seated, "meeting", spanning_links, "src bigint, dst bigint").distinct()

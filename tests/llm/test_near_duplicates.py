@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from blotter.llm import near_duplicates as operator
 from blotter.llm.minmax_hash import MinMaxHasher, overlaps
 from blotter.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from tests.llm.made_up import bag, documents, odd_rows, smallest_reachable, words
@@ -69,6 +70,31 @@ def test_links_that_pass_by_the_leader_are_found(spark):
     assert set(bag(found, "doc_id", "component_id")) == {(number, number - number % 2) for number in range(60)}
 
 
+def templated_pages(count: int, values: int) -> list[tuple]:
+    """Pages of 200 words that differ only in 10 slots."""
+    draw = random.Random(3)
+
+    def page() -> str:
+        return " ".join(f"v{draw.randrange(values)}" if place % 20 == 2 else f"w{place}" for place in range(200))
+
+    return [(number, page()) for number in range(count)]
+
+
+def test_pages_of_one_template_lose_no_link(spark):
+    pages = templated_pages(500, values=18)
+    rows = [(number, " ".join(text.split()[: 200 - number % 7 * 3])) for number, text in pages]
+    expected = brute_force(rows)
+    assert 5 < sum(not is_kept for *_, is_kept in expected) < 400
+    assert bag(near_duplicates(documents(spark, rows), Similarity(block_nodes=16))) == expected
+
+
+def test_pages_of_one_template_meet_by_what_they_fill_in(spark, monkeypatch):
+    seat, seats = operator._block_against_block, []
+    monkeypatch.setattr(operator, "_block_against_block", lambda *given: seats.append(seat(*given)) or seats[-1])
+    assert near_duplicates(documents(spark, templated_pages(2_000, values=50))).count() == 2_000
+    assert seats[0].count() <= 12 * 2_000
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
