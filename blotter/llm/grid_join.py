@@ -4,7 +4,8 @@ Unit vectors with a cosine of `c` or more lie within `epsilon = sqrt(2 - 2c)` of
 projections on the leading principal axes. The vectors are sorted by group and by their cells in a grid of that width
 on those axes. Two intervals of this sequence are joined by splitting them and joining the parts, unless their groups
 or the boxes around their projections prove them distant. Spark runs that recursion down to blocks of bounded size,
-and tasks carry it on inside each pair of blocks.
+and tasks carry it on inside each pair of blocks. A task takes all close pairs between two *runs* of blocks, so a block
+is sent once for each run of partners and not for each partner.
 
 Equal vectors are merged first, and a task emits only a count and one link per vector, so a large group of copies
 never turns into pairs. How much is skipped depends on how much of the variance the leading axes hold.
@@ -41,13 +42,15 @@ class GridOrder:
     """The plan of the join, which does not change its result.
 
     A block holds `block_values` vector components. Spark splits an interval into `fan_out` parts at a time, and
-    tasks halve theirs down to `leaf_vectors`.
+    tasks halve theirs down to `leaf_vectors`. A run has up to `run_blocks` blocks, and fewer while that would leave
+    tasks without work.
     """
 
     axes: int = 16
     block_values: int = 2**19
     fan_out: int = 8
     leaf_vectors: int = 256
+    run_blocks: int = 16
 
 
 class _Interval(NamedTuple):
@@ -196,18 +199,39 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, plan: GridOrder)
     return map_batches(sequence, cut, f"{box}, members array<struct<{fields}>>")
 
 
-def _join_blocks(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, cosine: float, plan: GridOrder) -> DataFrame:
-    """`(node, links, root)` for each pair of blocks: the rows that a node links with there, and one that it reaches."""
+def seat_blocks(blocks: DataFrame, pairs: DataFrame, run_blocks: int) -> DataFrame:
+    """`(meeting, block, partners)`: the blocks that each meeting of two runs needs, and whom each is joined with."""
+    pairs, count = materialize_counted(pairs)
+    length = min(max(math.isqrt(count // shuffle_partitions(pairs)), 1), run_blocks)
+    places = with_row_id(blocks.select("block"), ["block"], "place", start=0)
+    runs = broadcast_if_small(materialize(places.selectExpr("block", f"place DIV {length} AS run")))
+    for side in ("left", "right"):
+        pairs = pairs.join(runs.toDF(side, f"{side}_run"), side)
+    meeting, own_blocks = F.concat_ws("-", "left_run", "right_run"), F.array_distinct(F.array("left", "right"))
+    seats = pairs.withColumn("block", F.explode(own_blocks)).groupBy(meeting.alias("meeting"), "block")
+    return seats.agg(F.collect_list(F.when(F.col("block") == F.col("left"), F.col("right"))).alias("partners"))
 
-    def join(pair: pa.Table) -> pa.Table:
-        sides = [members.values for members in pair.sort_by("block")["members"]]
-        return pa.table(_join_sides(sides, axes, cosine, plan.leaf_vectors))
 
-    own_blocks = F.explode(F.array_distinct(F.array("left", "right")))
-    seats = materialize(pairs.select(F.concat_ws("-", "left", "right").alias("pair"), own_blocks.alias("block")))
+def _join_blocks(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, cosine: float, plan: GridOrder) -> DataFrame:
+    """`(node, links, root)` for each meeting: the rows that a node links with there, and one that it reaches."""
+
+    def join(meeting: pa.Table) -> pa.Table:
+        contents = dict(zip(meeting["block"].to_pylist(), (members.values for members in meeting["members"])))
+        nodes = np.sort(np.concatenate([members.field("node").to_numpy() for members in contents.values()]))
+        links, roots = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+        for block, partners in zip(contents, meeting["partners"].to_pylist()):
+            for partner in partners:
+                sides = [contents[side] for side in sorted({block, partner})]
+                if len(found := _join_sides(sides, axes, cosine, plan.leaf_vectors)):
+                    linked, reached = (np.searchsorted(nodes, found[name].to_numpy()) for name in ("node", "root"))
+                    links[linked] += found["links"].to_numpy()
+                    roots = smallest_connected(len(roots), roots[linked], roots[reached])[roots]
+        return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(pa.array(links > 0))
+
+    seats = materialize(seat_blocks(blocks, pairs, plan.run_blocks))
     seated = salted_join(seats, blocks.select("block", "members"), ["block"], cost=plan.leaf_vectors)
-    spread = seated.repartition(shuffle_partitions(seated), "pair")
-    return map_groups(spread, "pair", join, "node bigint, links bigint, root bigint")
+    spread = seated.repartition(shuffle_partitions(seated), "meeting")
+    return map_groups(spread, "meeting", join, "node bigint, links bigint, root bigint")
 
 
 def _join_sides(sides: list[pa.StructArray], axes: np.ndarray, cosine: float, leaf: int) -> pa.RecordBatch:

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
 
-from blotter.llm.grid_join import MOST_COMPONENTS, GridOrder, close_blocks, near_duplicate_vectors, principal_axes
+from blotter.llm.grid_join import (
+    MOST_COMPONENTS,
+    GridOrder,
+    close_blocks,
+    near_duplicate_vectors,
+    principal_axes,
+    seat_blocks,
+)
 from blotter.schemas import local_frame
 from tests.llm.made_up import bag, smallest_reachable, with_clashing_columns
 
@@ -73,6 +80,16 @@ def test_distant_blocks_and_other_groups_are_skipped(spark):
     assert bag(close_blocks(boxes, axes=1, epsilon=0.2, fan_out=4)) == Counter(expected)
 
 
+@pytest.mark.parametrize("count", [20, 60])
+def test_each_pair_of_blocks_is_joined_once_from_few_copies(spark, count):
+    pairs = list(combinations_with_replacement(range(count), 2))
+    close = local_frame(spark, {"left": "bigint", "right": "bigint"}, pairs)
+    seats = seat_blocks(spark.range(count).toDF("block"), close, run_blocks=16).collect()
+    assert sorted((seat.block, partner) for seat in seats for partner in seat.partners) == pairs
+    assert {(seat.meeting, partner) for seat in seats for partner in seat.partners} <= {seat[:2] for seat in seats}
+    assert len(seats) <= 4 * count
+
+
 def test_the_leading_axis_has_the_largest_variance(spark):
     vectors = np.random.default_rng(2).normal(size=(500, 3)) * [0.01, 0.3, 0.1] + [1, 0, 0]
     axes = principal_axes(local_frame(spark, {"vector": "array<double>"}, zip(vectors.tolist())), width=3, count=2)
