@@ -22,7 +22,7 @@ from blotter.plans.incidents import HIGHEST_SEVERITY, LOWEST_SEVERITY, held_to_s
 from blotter.plans.quality import latest_analysis
 from blotter.reporting import Reported, reported
 from blotter.schemas import require_columns
-from blotter.workspace import materialize, materialize_measured
+from blotter.workspace import materialize, materialize_measured, scratch_folder, written
 
 # The severity model hashes its words and has five labels, so it does not grow with the data.
 FEATURES = 2**14
@@ -32,11 +32,14 @@ SMOOTHING = 0.1
 def predict_categories(reports: DataFrame, analysis: DataFrame, train_before: datetime, model_path: str) -> Reported:
     """Learn from the labelled, described reports from before `train_before`, and predict all other described ones."""
     described = _with_latest_analysis(reports, analysis).where("description != ''")
-    training, others = _split(described.selectExpr("*", "category AS actual"), train_before)
+    labelled = described.selectExpr("report_id", "created_at", "description AS text", "category AS actual")
     path = new_model_path(model_path)
-    WordBayes.fit(training.selectExpr("actual AS label", "description AS text")).save(path)
-    model = WordBayes.load(reports.sparkSession, path)
-    scored = model.predict(others.selectExpr("report_id", "actual AS actual_category", "description AS text"))
+    # Descriptions take several times the room in a checkpoint that they do in Parquet.
+    with scratch_folder(reports.sparkSession) as folder:
+        training, others = _split(written(labelled, folder), train_before)
+        WordBayes.fit(training.selectExpr("actual AS label", "text")).save(path)
+        model = WordBayes.load(reports.sparkSession, path)
+        scored = model.predict(others.selectExpr("report_id", "actual AS actual_category", "text"))
 
     def accuracy(guess: Column) -> Column:
         return F.avg((F.col("actual_category") == guess).cast("int"))
@@ -55,7 +58,8 @@ def predict_severities(reports: DataFrame, analysis: DataFrame, train_before: da
     The estimate is the mean of the levels, weighted by their chances.
     """
     on_scale = F.when(F.col("severity").between(LOWEST_SEVERITY, HIGHEST_SEVERITY), F.col("severity"))
-    training, others = _split(_with_latest_analysis(reports, analysis).withColumn("actual", on_scale), train_before)
+    labelled = materialize(_with_latest_analysis(reports, analysis).withColumn("actual", on_scale))
+    training, others = _split(labelled, train_before)
     scored, estimate, training_mean = others, F.lit(None).cast("double"), None
     # One row per level of the scale.
     if counts := dict(sorted(training.groupBy("actual").count().collect())):
@@ -83,7 +87,6 @@ def _with_latest_analysis(reports: DataFrame, analysis: DataFrame) -> DataFrame:
 def _split(reports: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows to learn their `actual` label from, and the later, undated and unlabelled ones."""
     trains = F.col("actual").isNotNull() & F.coalesce(F.col("created_at") < timestamp(train_before), F.lit(False))
-    reports = materialize(reports)
     return reports.where(trains), reports.where(~trains)
 
 

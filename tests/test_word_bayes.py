@@ -11,6 +11,8 @@ import pytest
 from blotter.models import word_bayes
 from blotter.models.word_bayes import WordBayes
 from blotter.schemas import local_frame
+from blotter.workspace import materialize
+from tests.workload import workload
 
 WORDS = ["".join(letters) for letters in product("abcdefghijklm", repeat=3)]
 
@@ -57,6 +59,22 @@ def test_a_word_of_all_labels_does_not_pair_them_with_all_texts(spark, monkeypat
     found = predicted(spark, model, texts)
     assert found == {key: (label, pytest.approx(chance)) for key, (label, chance) in brute_force(model, texts).items()}
     assert sum(rows.count() for rows in scored) <= len(texts) * (word_bayes.FIRST_DEPTH + 1)
+    candidates = sum(row.candidates for rows in scored for row in rows.collect())
+    assert len(texts) <= candidates <= len(texts) * (word_bayes.FIRST_DEPTH + 1)
+
+
+def test_texts_are_shuffled_without_their_candidates(spark, monkeypatch):
+    draw = random.Random(1)
+    examples = [(f"kind {number % 60}", " ".join(draw.sample(WORDS[:25], 8))) for number in range(200)]
+    model = WordBayes(materialize(fitted(spark, examples).weights))
+    texts = [" ".join(draw.sample(WORDS[:25], 8)) for _ in range(1_500)]
+    with workload(spark) as work:
+        found = predicted(spark, model, texts)
+    assert work.shuffled_rows < 10 * len(texts)
+    assert [found[key][0] for key in range(len(texts))] == [label for label, _ in brute_force(model, texts).values()]
+    monkeypatch.setattr(word_bayes, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(word_bayes, "PAIRS_AT_ONCE", 5_000)
+    assert predicted(spark, model, texts) == found
 
 
 def test_without_examples_nothing_is_predicted(spark):
