@@ -3,23 +3,32 @@
 The points are sorted along a Z-order curve and cut into runs of equal length, then runs of runs, and so on: a packed
 R-tree with one table per level. Probes join these tables from the top down. At each level a probe learns a
 distance that is sure to be enough, and gives up every run whose bounding box lies beyond it.
+
+When the points themselves are the probes, nearly all have their neighbours on the same stretch of the curve. So each
+*block* of the curve is first searched by one task, and only the probes that this leaves open join the tables.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blotter.operators.block_search import CURVE_BITS, BlockSearch, Curve
 from blotter.operators.ordering import sort_rows
 from blotter.operators.skew import shuffle_partitions
 from blotter.operators.space import Extent, Space, euclidean
 from blotter.workspace import materialize, materialize_measured
 
 FANOUT = 16
+# The points that one task searches among themselves.
+BLOCK_POINTS = 65_536
 # A level is broadcast only up to this many fixed-width rows; larger ones are joined by shuffle.
 BROADCAST_ROWS = 200_000
 # Points this much beyond the bound are kept, so that a caller can break near ties in exact arithmetic.
@@ -27,7 +36,6 @@ TIE_MARGIN = 1e-12
 
 _BOX = Extent.box("")
 _LIMIT = f"bound * {1 + TIE_MARGIN}D"
-_CURVE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -38,11 +46,12 @@ class PointTree:
     points: DataFrame
     runs: DataFrame
     size: int
+    curve: Curve
 
     @classmethod
     def build(cls, points: DataFrame, axes: Sequence[str]) -> PointTree:
         """Sort the points and summarize the runs of all levels in one aggregation."""
-        points, size = along_curve(points, axes)
+        points, size, curve = _laid_on_curve(points, axes)
         lengths = F.lit(run_lengths(size)).cast("array<bigint>")
         in_runs = points.withColumn("length", F.explode(lengths))
         runs = in_runs.groupBy("length", F.expr("slot div length AS run")).agg(
@@ -53,7 +62,7 @@ class PointTree:
             *(F.expr(f"max({axis}) AS {_BOX.high}{axis}") for axis in axes),
             *(F.expr(f"max({facing}) AS farthest_{way}") for way, facing in enumerate(_facings(axes))),
         )
-        return cls(axes, points, materialize(runs), size)
+        return cls(axes, points, materialize(runs), size, curve)
 
     def nearest(self, probes: DataFrame, k: int = 1) -> DataFrame:
         """For each probe position, the nearest points that together weigh `k`, and all that tie with the last.
@@ -76,22 +85,42 @@ class PointTree:
 
     def kth_distances(self, k: int) -> DataFrame:
         """Each point's position with `k_distance`, within which the points, itself included, weigh `k`."""
-        apart = squared(self._plane.gaps("point.", "other."))
-        # A point's companions on the curve give it a tight bound before the search begins.
-        probes = (
-            self._leaves()
-            .groupBy("parent")
-            .agg(F.collect_list("point").alias("leaf"))
-            .selectExpr("leaf", "explode(leaf) AS point")
-            .selectExpr("point.*", f"get(sort_array(transform(leaf, other -> {apart})), {k - 1}) AS bound")
-        )
-        return self.nearest(probes, k).drop("point").distinct()
-
-    def nearest_by_direction(self, k: int) -> DataFrame:
-        """`(src, dst, distance, place)` from each point to its `k` nearest, and any ties, in each of four directions.
-
-        These are the eighths of the compass on one side, so of any two points at least one has the other in view.
-        `place` is that of `src` on the curve.
+        return self.with_kth_distance(k).select(*self.axes, "k_distance")
+
+    def with_kth_distance(self, k: int) -> DataFrame:
+        """The `points` with their `kth_distances`; none if all together weigh less than `k`."""
+
+        def with_bound(block: pa.Table, search: BlockSearch) -> pa.Table:
+            found = search.around(k, block["weight"].to_numpy())
+            return block.append_column("bound", [found.bound]).append_column("is_settled", [found.is_settled])
+
+        schema = self.points.selectExpr("*", "0D AS bound", "true AS is_settled").schema
+        is_open = ~F.col("is_settled")
+        bounded, left = materialize_measured(self.per_block(self.points, with_bound, schema), open=F.count_if(is_open))
+        found = bounded.where("is_settled AND bound < double('inf')").withColumn("k_distance", F.sqrt("bound"))
+        if left["open"]:
+            distances = self.nearest(bounded.where(is_open), k).drop("point").distinct()
+            found = found.unionByName(bounded.where(is_open).join(distances, list(self.axes)))
+        return found.drop("bound", "is_settled")
+
+    def per_block(
+        self, points: DataFrame, work: Callable[[pa.Table, BlockSearch], pa.Table], schema: StructType
+    ) -> DataFrame:
+        """What `work` makes of each block of `points`, which are those of the tree with any further columns."""
+        axes, curve, last = self.axes, self.curve, max(self.size - 1, 0) // BLOCK_POINTS
+
+        def search_block(block: pa.Table) -> pa.Table:
+            positions, number = np.array([block[axis].to_numpy() for axis in axes], float), block["_block"][0].as_py()
+            return work(block.drop_columns("_block"), BlockSearch(positions, curve, (number == 0, number == last)))
+
+        blocks = points.selectExpr("*", f"int(slot div {BLOCK_POINTS}) AS _block").repartitionById(last + 1, "_block")
+        return blocks.groupBy("_block").applyInArrow(search_block, schema.toNullable())
+
+    def nearest_by_direction(self, probes: DataFrame, k: int) -> DataFrame:
+        """`(src, dst, distance, place)` from each probe to its `k` nearest, and any ties, in its direction.
+
+        A probe is a point `src` with its position and its `place` on the curve, one of the first four `eighth`s of the
+        compass, and a `bound`, a squared distance known to be enough.
         """
         per_probe, facings = Window.partitionBy("place", "eighth"), len(_facings(self.axes))
 
@@ -109,9 +138,7 @@ class PointTree:
 
         closest = squared(self._plane.least_gaps(Extent.point(), _BOX))
         probe = ["src", "place", *self.axes, "eighth", "bound"]
-        frontier = self.points.repartition(shuffle_partitions(self.points), "slot").selectExpr(
-            "id AS src", "slot AS place", *self.axes, "explode(sequence(0, 3)) AS eighth", "double('inf') AS bound"
-        )
+        frontier = probes.select(*probe).repartition(shuffle_partitions(probes), "place")
         frontier, key = frontier.selectExpr("*", f"explode(sequence(0L, {FANOUT - 1})) AS run"), "run"
         for length in reversed(run_lengths(self.size)):
             runs = self.runs.where(F.col("length") == length).selectExpr("*", f"run div {FANOUT} AS parent")
@@ -163,11 +190,17 @@ def along_curve(
     points: DataFrame, axes: Sequence[str], by: Sequence[str] = (), ties: Sequence[str] = ()
 ) -> tuple[DataFrame, int]:
     """The points with their `slot`, from 0, by group and then along a Z-order curve; and their number."""
+    return _laid_on_curve(points, axes, by, ties)[:2]
+
+
+def _laid_on_curve(
+    points: DataFrame, axes: Sequence[str], by: Sequence[str] = (), ties: Sequence[str] = ()
+) -> tuple[DataFrame, int, Curve]:
     lowest, highest = F.least(*map(F.min, axes)), F.greatest(*map(F.max, axes))
     points, extent = materialize_measured(points, count=F.count("*"), low=lowest, span=highest - lowest)
-    on_curve = _with_z_order(points, axes, extent["low"] or 0, extent["span"] or 1)
-    ordered = sort_rows(on_curve, [*by, "z_order", *axes, *ties]).with_position("slot")
-    return ordered.to_frame().drop("z_order"), extent["count"]
+    curve = Curve(float(extent["low"] or 0), float(extent["span"] or 1))
+    ordered = sort_rows(_with_z_order(points, axes, *curve), [*by, "z_order", *axes, *ties]).with_position("slot")
+    return ordered.to_frame().drop("z_order"), extent["count"], curve
 
 
 def _facings(axes: Sequence[str]) -> list[str]:
@@ -186,7 +219,7 @@ def run_lengths(size: int) -> list[int]:
 
 def _with_z_order(points: DataFrame, axes: Sequence[str], low: float, span: float) -> DataFrame:
     """Interleave the bits of both axes. Reading a binary number in base 4 puts a zero between all its bits."""
-    steps = (F.floor((F.col(axis) - low) / span * (2**_CURVE_BITS - 1)) for axis in axes)
+    steps = (F.floor((F.col(axis) - low) / span * (2**CURVE_BITS - 1)) for axis in axes)
     first, second = (F.conv(F.bin(step), 4, 10).cast("bigint") for step in steps)
     return points.withColumn("z_order", first * 2 + second)
 

@@ -7,19 +7,25 @@ leaves exactly the clusters of cores at that radius.
 The tree is exact although only a few edges per point are looked at (after Yao, 1982). Take an edge `uv`, and the
 points nearer to `u` in the same eighth of the compass. All of these are within the edge's length of each other. If
 with `u` and `v` they are `min_samples`, each is core by then, and a detour through it replaces the edge.
+
+Most of these edges lie within one block of the `PointTree`. Its task keeps only their minimum forest, since the
+heaviest edge of a cycle is in no minimum tree, so little more than one edge per point is ever stored or shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.block_search import BlockSearch
 from blotter.operators.nearest import PointTree
 from blotter.operators.skew import salted_join
-from blotter.operators.spanning import minimum_spanning_forest
-from blotter.workspace import materialize, with_size_of
+from blotter.operators.spanning import in_minimum_forest, minimum_spanning_forest
+from blotter.workspace import materialize, materialize_measured, with_size_of
 
 
 def reachability_tree(points: DataFrame, axes: Sequence[str], min_samples: int) -> tuple[DataFrame, DataFrame]:
@@ -27,13 +33,49 @@ def reachability_tree(points: DataFrame, axes: Sequence[str], min_samples: int)
 
     Both are empty if all points together weigh less than `min_samples`.
     """
-    points = materialize(points)
-    tree = PointTree.build(points, axes)
-    cores = points.join(tree.kth_distances(min_samples), list(axes))
-    cores = materialize(cores.selectExpr("id", "weight", "k_distance AS core_distance"))
-
-    edges = materialize(tree.nearest_by_direction(max(min_samples - 2, 1)))
-    for end in ("src", "dst"):
-        own = with_size_of(cores.selectExpr(f"id AS {end}", f"core_distance AS {end}_core"), cores)
-        edges = salted_join(edges, own, [end])
-    return cores, minimum_spanning_forest(edges.withColumn("length", F.greatest("distance", "src_core", "dst_core")))
+    tree, k = PointTree.build(points, axes), max(min_samples - 2, 1)
+    cores = materialize(tree.with_kth_distance(min_samples).withColumnRenamed("k_distance", "core_distance"))
+    found, left = materialize_measured(_search_blocks(tree, cores, k), open=F.count("eighth"))
+    edges = found.where("eighth IS NULL").select("src", "dst", "length", "place")
+    if left["open"]:
+        probes = found.where("eighth IS NOT NULL").select("src", "place", "eighth", "probe.*")
+        crossing = materialize(tree.nearest_by_direction(probes, k))
+        for end in ("src", "dst"):
+            own = with_size_of(cores.selectExpr(f"id AS {end}", f"core_distance AS {end}_core"), cores)
+            crossing = salted_join(crossing, own, [end])
+        edges = edges.union(crossing.select("src", "dst", F.greatest("distance", "src_core", "dst_core"), "place"))
+    return cores.select("id", "weight", "core_distance"), minimum_spanning_forest(edges)
+
+
+def _search_blocks(tree: PointTree, cores: DataFrame, k: int) -> DataFrame:
+    """The forest of each block, and a `probe` for each point and `eighth` whose `k` nearest may be in another.
+
+    The four eighths on one side are enough, since of any two points at least one has the other in view.
+    """
+    axes = tree.axes
+
+    def forest_and_probes(block: pa.Table, search: BlockSearch) -> pa.Table:
+        pairs, parts = [], []
+
+        def starting_at(rows: np.ndarray, **columns: object) -> pa.Table:
+            return pa.table({"src": block["id"].take(rows), "place": block["slot"].take(rows), **columns})
+
+        for eighth in range(4):
+            found = search.towards(k, eighth)
+            pairs.append([values[found.is_settled[found.src]] for values in (found.src, found.dst, found.squared)])
+            rows = np.flatnonzero(~found.is_settled)
+            fields = [*(block[axis].take(rows).combine_chunks() for axis in axes), pa.array(found.bound[rows])]
+            probe = pa.StructArray.from_arrays(fields, [*axes, "bound"])
+            parts.append(starting_at(rows, eighth=np.full(len(rows), eighth, np.int32), probe=probe))
+        src, dst, squared = map(np.concatenate, zip(*pairs))
+        core, rank = block["core_distance"].to_numpy(), block["id"].to_numpy().argsort().argsort()
+        length = np.maximum(np.sqrt(squared), np.maximum(core[src], core[dst]))
+        ends = np.minimum(rank[src], rank[dst]) * len(block) + np.maximum(rank[src], rank[dst])
+        order = np.lexsort((ends, length))
+        taken = order[in_minimum_forest(len(block), np.array([src[order], dst[order]]))]
+        forest = starting_at(src[taken], dst=block["id"].take(dst[taken]), length=length[taken])
+        return pa.concat_tables([forest, *parts], promote_options="default").combine_chunks()
+
+    probe = f"struct({', '.join(axes)}, 0D AS bound) AS probe"
+    result = cores.selectExpr("id AS src", "slot AS place", "id AS dst", "0D AS length", "0 AS eighth", probe)
+    return tree.per_block(cores, forest_and_probes, result.schema)

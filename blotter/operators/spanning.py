@@ -86,12 +86,13 @@ def _own_forests(edges: DataFrame) -> DataFrame:
             order = [(name, "ascending") for name in ("length", "src", "dst", "place")]
             table = table.take(pc.sort_indices(pa.Table.from_struct_array(table["edge"]), order))
             ends = pa.chunked_array(table["src"].chunks + table["dst"].chunks).combine_chunks().dictionary_encode()
-            yield from table.filter(_spans(len(ends.dictionary), np.array(ends.indices).reshape(2, -1))).to_batches()
+            taken = in_minimum_forest(len(ends.dictionary), np.array(ends.indices).reshape(2, -1))
+            yield from table.filter(taken).to_batches()
 
     return edges.mapInArrow(forest_of_partition, edges.schema)
 
 
-def _spans(nodes: int, ends: np.ndarray) -> np.ndarray:
+def in_minimum_forest(nodes: int, ends: np.ndarray) -> np.ndarray:
     """Whether each edge is in the minimum forest, for edges in ascending order."""
     count = ends.shape[1]
     taken, open_edges = np.zeros(count, bool), np.arange(count)

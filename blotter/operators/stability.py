@@ -21,7 +21,7 @@ from blotter.operators.reachability import reachability_tree
 from blotter.operators.skew import salted_join
 from blotter.operators.space import double
 from blotter.operators.spanning import absorptions
-from blotter.workspace import broadcast_if_small, materialize, with_size_of
+from blotter.workspace import broadcast_if_small, materialize, materialize_measured, with_size_of
 
 
 def radius_ladder(points: DataFrame, axes: Sequence[str], min_samples: int) -> list[float]:
@@ -57,7 +57,7 @@ def stable_clusters(points: DataFrame, axes: Sequence[str], radii: Sequence[floa
         return F.expr(" + ".join(f"int({length} > {double(radius)})" for radius in radii))
 
     cores, tree = reachability_tree(points, axes, min_samples)
-    links = tree.withColumn("level", rung_of("length")).where(F.col("level") < len(radii))
+    links = tree.withColumn("level", rung_of("length")).where(F.col("level") < len(radii)).drop("length")
     ends = absorptions(links, len(radii)).selectExpr("node AS id", "level AS last", "root AS parent")
     # A point names a cluster from the rung `first` until it goes into that of its `parent` on the rung `last`.
     lives = materialize(cores.select("id", "weight", rung_of("core_distance").alias("first")).join(ends, "id", "left"))
@@ -95,13 +95,22 @@ def _choices(lives: DataFrame, highest: DataFrame, rungs: int) -> DataFrame:
     """`(id, choice)`: of the winners that hold a point the highest, which contains all the others.
 
     `highest` has each root's highest winner, which holds the points that had joined that root by then. Points look
-    up their chain of parents by doubling, so a chain as long as the ladder takes only its logarithm in joins.
+    up their chain of parents. The parents, which are far fewer, do that first and by doubling, so a chain as long as
+    the ladder takes only its logarithm in joins.
     """
+
+    def jumped(rows: DataFrame, parents: DataFrame) -> DataFrame:
+        onward = parents.selectExpr("id AS parent", "parent AS next_parent", "choice AS next_choice")
+        found = salted_join(rows, with_size_of(onward, parents), ["parent"], "left")
+        return found.selectExpr("id", "next_parent AS parent", "coalesce(next_choice, choice) AS choice")
+
     above = salted_join(lives.withColumnRenamed("parent", "root_id"), highest, ["root_id"], "left")
     above = materialize(above.selectExpr("id", "root_id AS parent", "if(choice.rung >= last, choice, NULL) AS choice"))
+    parents = materialize(above.join(above.selectExpr("parent AS id").distinct(), "id", "left_semi"))
     for _ in range((rungs - 1).bit_length()):
-        parents = above.selectExpr("id AS parent", "parent AS next_parent", "choice AS next_choice")
-        jumped = salted_join(above, with_size_of(parents, above), ["parent"], "left")
-        above = materialize(jumped.selectExpr("id", "next_parent AS parent", "coalesce(next_choice, choice) AS choice"))
+        parents, left = materialize_measured(jumped(parents, parents), climbing=F.count("parent"))
+        if not left["climbing"]:
+            break
+    above = jumped(above, parents)
     own = highest.selectExpr("root_id AS id", "choice AS own_choice")
     return above.join(own, "id", "left").selectExpr("id", "coalesce(choice, own_choice) AS choice").dropna()

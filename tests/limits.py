@@ -38,6 +38,7 @@ def lowered_limits(spark: SparkSession, edges_per_task: int = 150) -> Iterator[N
         patch.setattr("blotter.operators.boxes.BOX_CAPACITY", 6)
         patch.setattr("blotter.operators.cell_graph.IMMEDIATE_COMPARISONS", 0)
         patch.setattr("blotter.operators.components.EDGES_PER_TASK", edges_per_task)
+        patch.setattr("blotter.operators.nearest.BLOCK_POINTS", 32)
         patch.setattr("blotter.operators.nearest.BROADCAST_ROWS", 16)
         patch.setattr("blotter.operators.ordering.ROWS_IN_ONE_SLICE", 2)
         patch.setattr("blotter.operators.skew.HOT_KEY_ROWS", 40)
