@@ -2,46 +2,82 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.clock import period_number
+from blotter.functions.clock import EPOCH, period_number, timestamp
 from blotter.operators.sessions import event_spans, merge_spans
 from blotter.plans.incidents import CELL, completed_reports, located_only, with_cell
-from blotter.sources.tables import KeyedTable
+from blotter.sources.tables import AppendTable, KeyedTable
 from blotter.streaming.runner import start_batches
-from blotter.workspace import broadcast_if_small, materialize, materialize_measured
+from blotter.workspace import ConfigurationError, broadcast_if_small, materialize, materialize_measured
 
 CELL_WEEK = (*CELL, "week")
 
 
 class CellWindows:
-    """Counts each cell's reports in sliding windows and keeps the windows that reach `min_reports`."""
+    """Counts each cell's reports in sliding windows and keeps the windows that reach `min_reports`.
+
+    Without a watermark, a streaming aggregation would hold every window of every cell as state for ever. Here the
+    counts are stored by *pane*, the longest period that no window's edge cuts, so a report is kept once and on disk. A
+    batch adds up only those windows around its own panes that can be busy.
+    """
+
+    # The panes are rewritten as one folder, each once, after this many batches.
+    compact_every = 16
 
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours", min_reports: int = 5
     ):
         self.folder, self.length, self.slide, self.min_reports = folder, length, slide, min_reports
         self.windows = KeyedTable(spark, f"{folder}/cell_windows", ["window_start", *CELL])
+        self.panes = AppendTable(spark, f"{folder}/cell_panes")
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Counts only grow, so a window that is stored never has to be taken back."""
-        busy = (
-            _in_cells(reports)
-            .groupBy(F.window("created_at", self.length, self.slide), *CELL)
-            .agg(F.count("*").alias("report_count"), F.max("created_at").alias("last_at"))
-            .where(F.col("report_count") >= self.min_reports)
-            .select(F.col("window.start").alias("window_start"), *CELL, "report_count", "last_at")
-        )
-        return start_batches(busy, self.windows.upsert, self.folder, every, "update")
+        if self.windows.exists() and not self.panes.exists():
+            raise ConfigurationError(f"{self.folder} holds windows without their panes; use a new folder")
+        length, slide = (_microseconds(reports.sparkSession, text) for text in (self.length, self.slide))
+        width = math.gcd(length, slide)
+        moment = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{EPOCH}', last_at)"
+        pane = F.expr(f"({moment} - pmod({moment}, {width})) div {width}")
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self._store_panes(batch, batch_id, pane)
+            self.windows.upsert(self._changed_windows(batch_id, pane, length // width - 1), batch_id)
+
+        return start_batches(_in_cells(reports), apply, self.folder, every)
 
     def result(self) -> DataFrame:
         """The busy windows so far, open ones included."""
         return self.windows.read()
 
+    def _stored_panes(self, through: int) -> DataFrame:
+        return self.panes.read(since=through - through % self.compact_every, before=through + 1)
+
+    def _store_panes(self, batch: DataFrame, batch_id: int, pane: Column) -> None:
+        counts = batch.selectExpr(*CELL, "1L AS report_count", "created_at AS last_at", f"{batch_id}L AS batch")
+        if batch_id and batch_id % self.compact_every == 0:
+            counts = counts.unionByName(self._stored_panes(batch_id - 1))
+        panes = counts.groupBy(*CELL, pane.alias("pane")).agg(*_totals())
+        self.panes.append(panes.drop("pane"), batch_id)
+
+    def _changed_windows(self, batch_id: int, pane: Column, reach: int) -> DataFrame:
+        """The busy windows that hold a report of the batch. Panes up to `reach` apart can share a window."""
+        panes, is_new = self._stored_panes(batch_id).withColumn("pane", pane), F.col("batch") == batch_id
+        first, last = panes.where(is_new).agg(F.min("pane") - reach, F.max("pane") + reach).first()
+        nearby = Window.partitionBy(*CELL).orderBy("pane").rangeBetween(-reach, reach)
+        matters = (F.sum("report_count").over(nearby) >= self.min_reports) & (F.max("batch").over(nearby) == batch_id)
+        panes = panes.where(F.col("pane").between(first, last)).withColumn("matters", matters).where("matters")
+        # All the moments of a pane lie in the same windows, so its last one stands for it.
+        windows = panes.groupBy(F.window("last_at", self.length, self.slide), *CELL).agg(*_totals())
+        busy = windows.where(is_new & (F.col("report_count") >= self.min_reports))
+        return busy.select(F.col("window.start").alias("window_start"), *CELL, "report_count", "last_at")
+
 
 class CellBursts:
     """Keeps each cell's runs of reports with no pause longer than `pause`.
@@ -81,3 +117,13 @@ class CellBursts:
 def _in_cells(reports: DataFrame) -> DataFrame:
     dated = located_only(completed_reports(reports)).where("created_at IS NOT NULL")
     return with_cell(dated).select(*CELL, "created_at")
+
+
+def _totals() -> list[Column]:
+    return [F.sum("report_count").alias("report_count"), *(F.max(name).alias(name) for name in ("last_at", "batch"))]
+
+
+def _microseconds(spark: SparkSession, duration: str) -> int:
+    """The length of a window of `duration`, as Spark reads that text."""
+    window = spark.range(1).select(timestamp(EPOCH).alias("moment")).select(F.window("moment", duration))
+    return window.selectExpr("timestampdiff(MICROSECOND, window.start, window.end)").first()[0]
