@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.sieve import sparse_join
 from blotter.plans import feeds
 from blotter.reporting import Reported, reported
 from blotter.schemas import ANALYSIS_MESSAGES, REPORT_ANALYSIS
 from blotter.sources.stores import FolderStore, Store
 from blotter.sources.tables import AppendTable, RangedTable
-from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured
+from blotter.workspace import materialize, materialize_counted, materialize_measured, with_size_of
 
 log = logging.getLogger(__name__)
 
@@ -84,5 +85,5 @@ def _publish_reports(reports: DataFrame, touched: DataFrame, target: Store) -> R
             ranged.merge(touched.where("differs"), feeds.surviving(touched.where("differs")))
         else:
             ranged.replace(feeds.merge_touched(reports, touched))
-    actions = broadcast_if_small(touched).select("id", "action")
-    return reported("reports", target.read("reports").join(actions, "id", "left").fillna("kept", ["action"]), counts)
+    stored = sparse_join(target.read("reports"), with_size_of(touched.select("id", "action"), touched), ["id"], "left")
+    return reported("reports", stored.fillna("kept", ["action"]), counts)

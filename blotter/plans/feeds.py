@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from blotter.functions.clock import timestamp
 from blotter.functions.parsing import csv_fields, csv_value, json_member_type, json_object, parse_if_matches
 from blotter.operators.ordering import sort_rows
+from blotter.operators.sieve import sparse_join
 from blotter.schemas import REPORTS, require_columns
-from blotter.workspace import broadcast_if_small, materialize
+from blotter.workspace import broadcast_if_small, materialize, with_size_of
 
 REPORT_VALUES = ("latitude", "longitude", "created_at", "report_status")
 
@@ -66,9 +67,11 @@ def touched_by_export(reports: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def merge_touched(reports: DataFrame, touched: DataFrame) -> DataFrame:
-    """The whole table after a feed. If `touched` is materialized and small, no report is shuffled."""
-    untouched = reports.select(*REPORTS).join(broadcast_if_small(touched), "id", "left_anti")
-    return untouched.unionByName(surviving(touched))
+    """The whole table after a feed. Hardly any of the reports that it leaves alone is shuffled."""
+    touched = materialize(touched)
+    marks = with_size_of(touched.selectExpr("id", "true AS is_touched"), touched)
+    untouched = sparse_join(reports.select(*REPORTS), marks, ["id"], "left").where("is_touched IS NULL")
+    return untouched.drop("is_touched").unionByName(surviving(touched))
 
 
 def surviving(touched: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def _decide(reports: DataFrame, incoming: DataFrame, wins: Column, deletes: Colu
 
     require_columns(reports, "reports", *REPORTS)
     incoming = materialize(incoming)
-    stored = reports.join(broadcast_if_small(incoming), "id", "left_semi")
+    stored = sparse_join(reports, with_size_of(incoming.select("id"), incoming), ["id"])
     action = (
         F.when(deletes, F.when(F.col("stored").isNotNull(), "deleted"))
         .when(F.col("stored").isNull(), "inserted")
