@@ -85,7 +85,7 @@ def _contract(edges: DataFrame, by: Sequence[str]) -> DataFrame:
                 pa.table({**{key: table[key] for key in by}, "node": table[end], "place": table["place"]})
                 for end in ("src", "dst")
             )
-            first_rows, codes = _ordered_codes(ends, [*by, "node"])
+            first_rows, codes = ordered_codes(ends, [*by, "node"])
             nodes = ends.take(first_rows)
             roots = smallest_connected(len(nodes), *np.split(codes, 2))
             yield from nodes.append_column("root", nodes["node"].take(roots)).to_batches()
@@ -94,7 +94,7 @@ def _contract(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return edges.mapInArrow(contract_partition, schema)
 
 
-def _ordered_codes(table: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def ordered_codes(table: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys in ascending order. Returns one row index per number, and each row's number."""
     codes = np.zeros(len(table), dtype=np.int64)
     for key in keys:

@@ -5,6 +5,9 @@ itself, is therefore all core and all one cluster, and becomes a single node of
 has. Every point of another cell is *loose* and is a node of its own. Geometry bounds the number of nodes near any
 node, so the graph grows with the area that the data covers and never with the square of its density.
 
+Under one Euclidean radius and one minimum, Spark deals the rows into tiles and each task builds the graph of its own.
+The joins then serve only the tiles that are too crowded for a task.
+
 The labels do not depend on row order or partitioning. A cluster is named by its *root*, the smallest key among
 its core rows, and a border row that touches several clusters joins the one with the smallest root.
 """
@@ -12,6 +15,7 @@ its core rows, and a border row that touches several clusters joins the one with
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +25,7 @@ from blotter.operators.components import connected_components, merge_components
 from blotter.operators.ordering import sort_rows
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Space
+from blotter.operators.tiles import cluster_by_tiles
 from blotter.workspace import broadcast_if_small, materialize, materialize_measured
 
 NOISE = -1
@@ -50,6 +55,34 @@ def dbscan(
     numbers. Rows with a null group or position are noise. Given several minimums, one neighbour search serves them
     all, and each row comes back once per minimum, which is in the column `min_samples`.
     """
+    by_joins = partial(_cluster_by_joins, space=space, min_samples=min_samples, by=by, key=key, weight=weight)
+    in_doubles = all(data_type == "double" for _, data_type in rows.select(*space.names).dtypes)
+    if space.radius is None or isinstance(min_samples, Sequence) or not in_doubles:
+        return by_joins(rows, label=label)
+    labelled = cluster_by_tiles(rows, space, min_samples, by, key, weight, partial(by_joins, label=None))
+    if not label:
+        return labelled
+    roots = labelled.where(F.col(key) == F.col("root_id")).select("root_id", *by).distinct()
+    numbers = materialize(sort_rows(roots, ["root_id"], by).with_rank("_number").to_frame())
+    numbered = salted_join(labelled, numbers, ["root_id", *by], "left")
+    return numbered.selectExpr("*", f"coalesce(int(_number), {NOISE}) AS {label}").drop("_number")
+
+
+def drop_noise(labelled: DataFrame) -> DataFrame:
+    """The rows that `dbscan` put in a cluster."""
+    return labelled.where("root_id IS NOT NULL")
+
+
+def _cluster_by_joins(
+    rows: DataFrame,
+    space: Space,
+    min_samples: int | Sequence[int],
+    by: Sequence[str],
+    key: str,
+    weight: str | None,
+    label: str | None,
+) -> DataFrame:
+    """`dbscan` in any space and at any density."""
     rows, several = materialize(rows), isinstance(min_samples, Sequence)
     graph = CellGraph(rows, space, max(min_samples) if several else min_samples, by, key, weight)
     nodes = graph.nodes()
@@ -72,11 +105,6 @@ def dbscan(
     )
 
 
-def drop_noise(labelled: DataFrame) -> DataFrame:
-    """The rows that `dbscan` put in a cluster."""
-    return labelled.where("root_id IS NOT NULL")
-
-
 def _connect_cores(graph: CellGraph, nodes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The nodes that can be in a cluster, and the components of the cores among them. Both are materialized."""
     connected = nodes.where("_core OR size(near_cells) + size(near_points) > 1").drop("weight")

@@ -63,6 +63,8 @@ class Space:
 
     axes: tuple[Axis, ...]
     rule: str
+    radius: float | None = None
+    """The radius, if the rule is that of `euclidean` and the same for all groups."""
 
     @property
     def names(self) -> list[str]:
@@ -165,7 +167,7 @@ def euclidean(columns: Sequence[str], radius: float | str, *, narrow: Sequence[s
     cell_width = f"{reach} * {double((1 - GRID_MARGIN) / math.sqrt(len(columns)))}"
     axes = tuple(Axis(name, cell_width, reach, narrow=name in narrow) for name in columns)
     squares = " + ".join(f"pow({{{index}}}, 2)" for index in range(len(columns)))
-    return Space(axes, f"{squares} <= {reach} * {reach}")
+    return Space(axes, f"{squares} <= {reach} * {reach}", None if isinstance(radius, str) else float(radius))
 
 
 def _separations(a: Extent, b: Extent, name: str) -> list[str]:

@@ -37,7 +37,10 @@ def replay(rows: DataFrame, folder: str, schema: Schema, batches: int = BATCHES)
     feeds = laid_out.folders()
     files = sum(name.endswith(".parquet") for feed in feeds for name in list_folder(spark, feed))
     finished = ",".join(feed.rpartition("/")[2] for feed in feeds)
-    return read_feed(spark, f"{folder}/{{{finished}}}", schema, max(1, files // batches))
+    # Rounding down leaves the last few files a batch of their own, so it is done only where there would be too few.
+    per_batch = math.ceil(files / batches)
+    per_batch = per_batch if per_batch * (batches - 1) < files else files // batches
+    return read_feed(spark, f"{folder}/{{{finished}}}", schema, max(1, per_batch))
 
 
 def _lay_out(rows: DataFrame, folder: str, batches: int) -> None:

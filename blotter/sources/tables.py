@@ -39,6 +39,7 @@ class _NumberedWrites:
     prefix: str
     marker = "_SUCCESS"
     partition_columns: Sequence[str] = ()
+    rebalance = True
 
     def __init__(self, spark: SparkSession, path: str, **write_options: str | int):
         self.spark, self.path = spark, path.rstrip("/")
@@ -62,7 +63,7 @@ class _NumberedWrites:
             rows.write.format("noop").mode("append").save()
             return latest
         folder = f"{self.path}/{self.prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_columns:
+        if self.partition_columns and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_columns)
         if buckets:
             write_bucketed(rows, folder, buckets, **self.write_options)
@@ -135,13 +136,24 @@ class KeyedTable(_NumberedWrites):
     A batch writes only the rows that it changes. Every `rewrite_every` batches the table is written whole, as a new
     *base*. Readers find each key's latest change since then from the key columns alone. So their filters reach every
     scan of whole rows, and with a `partition_column` decide which folders are opened.
+
+    Each write shuffles the rows of a partition together. Turn `rebalance` off for rows that come straight from a
+    shuffle and span few partitions.
     """
 
     prefix = "change"
     rewrite_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_column: str | None = None,
+        rebalance: bool = True,
+    ):
         super().__init__(spark, path)
+        self.rebalance = rebalance
         self.keys, self.partition_columns = list(keys), [partition_column] if partition_column else []
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:

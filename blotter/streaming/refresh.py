@@ -44,7 +44,7 @@ class StreamingRefresh:
 
     def __init__(self, source: Store, target: Store, folder: str, clock: Clock, jobs: Sequence[Job] = JOBS):
         self.source, self.target, self.folder, self.clock, self.jobs = source, target, folder, clock, jobs
-        self.arrived = KeyedTable(source.spark, f"{folder}/arrived_reports", ["id"], partition_column="month")
+        self.arrived = KeyedTable(source.spark, f"{folder}/arrived_reports", ["id"], "month", rebalance=False)
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Of a report's versions the last to arrive counts, and within a batch the last updated."""

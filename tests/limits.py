@@ -42,5 +42,6 @@ def lowered_limits(spark: SparkSession, edges_per_task: int = 150) -> Iterator[N
         patch.setattr("blotter.operators.nearest.BROADCAST_ROWS", 16)
         patch.setattr("blotter.operators.ordering.ROWS_IN_ONE_SLICE", 2)
         patch.setattr("blotter.operators.skew.HOT_KEY_ROWS", 40)
+        patch.setattr("blotter.operators.tiles.TILE_ROWS", 10)
         patch.setattr("blotter.sources.buckets.LISTED_KEYS", 0)
         yield
