@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, duration, timestamp
@@ -12,6 +12,7 @@ from blotter.functions.rules import risk_rank
 from blotter.plans.incidents import (
     REGION,
     REGIONS_PER_DEGREE,
+    TALLY,
     WEEKLY_SLOT,
     categorized_only,
     located_only,
@@ -30,13 +31,20 @@ HISTORY: Schema = {"run_id": "bigint", **RATED_SLOT}
 def rollup(recent: DataFrame) -> DataFrame:
     """Totals over every subset of weekday, hour and category; a null marks what is not grouped by.
 
-    A report has one weekday and hour, so distinct reports add up over slots. Only the totals over categories need
-    a look at single reports, and the eight groupings are formed from the few slot rows.
+    A report has one weekday and hour, so distinct reports add up over slots, and the eight groupings are formed from
+    the few slot rows. A report is counted at the first of its rows in sorted order. So no task keeps a hash table of
+    reports, only one of slots.
     """
-    by_category = tally(with_weekly_slot(recent), "report_id", *SLOT_KEY)
-    any_category = tally(by_category, "report_id", *WEEKLY_SLOT).withColumn("category", F.lit(None).cast("string"))
-    reports = by_category.select(*any_category.columns).unionByName(any_category)
-    slots = tally(reports, *SLOT_KEY, report_count=F.count("*"))
+    in_order = Window.partitionBy("report_id").orderBy(*SLOT_KEY)
+
+    def is_first(*keys: str) -> Column:
+        return ~F.struct(*keys).eqNullSafe(F.lag(F.struct(*keys)).over(in_order))
+
+    firsts = {"in_category": is_first(*SLOT_KEY), "in_all": is_first(*WEEKLY_SLOT)}
+    marked = with_weekly_slot(recent).withColumns(firsts).drop("report_id")
+    counted = tally(marked, *SLOT_KEY, **{name: F.count_if(name) for name in firsts})
+    both = "stack(2, category, in_category, NULL, in_all) AS (category, report_count)"
+    slots = counted.selectExpr(*WEEKLY_SLOT, *TALLY, both)
     groupings = [[*times, "category"] for times in ([], ["day_of_week"], ["hour_of_day"], WEEKLY_SLOT)]
     return slots.groupingSets(groupings, *SLOT_KEY).agg(
         F.sum("incident_count").alias("incident_count"),
