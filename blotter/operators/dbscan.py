@@ -43,6 +43,7 @@ def dbscan(
     key: str = "id",
     weight: str | None = None,
     label: str | None = "cluster",
+    keep_noise: bool = True,
 ) -> DataFrame:
     """Cluster `rows`, all `by` groups in one job, and return every row with these columns added:
 
@@ -54,12 +55,16 @@ def dbscan(
     Rows of one group with the same `key` must have the same position. `weight` names a column of positive whole
     numbers. Rows with a null group or position are noise. Given several minimums, one neighbour search serves them
     all, and each row comes back once per minimum, which is in the column `min_samples`.
+
+    `rows` may lack the axes that have a formula, which are then computed where they are needed instead of being
+    shuffled and stored. Without `keep_noise`, only the rows of clusters are stored and returned.
     """
     by_joins = partial(_cluster_by_joins, space=space, min_samples=min_samples, by=by, key=key, weight=weight)
-    in_doubles = all(data_type == "double" for _, data_type in rows.select(*space.names).dtypes)
+    in_doubles = all(data_type == "double" for _, data_type in space.with_axes(rows).select(*space.names).dtypes)
     if space.radius is None or isinstance(min_samples, Sequence) or not in_doubles:
-        return by_joins(rows, label=label)
-    labelled = cluster_by_tiles(rows, space, min_samples, by, key, weight, partial(by_joins, label=None))
+        labelled = by_joins(rows, label=label)
+        return labelled if keep_noise else drop_noise(labelled)
+    labelled = cluster_by_tiles(rows, space, min_samples, by, key, weight, partial(by_joins, label=None), keep_noise)
     if not label:
         return labelled
     roots = labelled.where(F.col(key) == F.col("root_id")).select("root_id", *by).distinct()
@@ -83,7 +88,8 @@ def _cluster_by_joins(
     label: str | None,
 ) -> DataFrame:
     """`dbscan` in any space and at any density."""
-    rows, several = materialize(rows), isinstance(min_samples, Sequence)
+    computed, several = space.missing_axes(rows), isinstance(min_samples, Sequence)
+    rows = materialize(space.with_axes(rows))
     graph = CellGraph(rows, space, max(min_samples) if several else min_samples, by, key, weight)
     nodes = graph.nodes()
     if several:
@@ -97,7 +103,7 @@ def _cluster_by_joins(
     is_own_node = " AND ".join(f"if(_node.is_cell, NOT isnan({name}), _node.{name} = {name})" for name in space.names)
     labelled = salted_join(space.with_cell(rows), node_labels, [*space.cell_keys, *by], "left", condition=is_own_node)
     return labelled.selectExpr(
-        *(f"`{name}`" for name in rows.columns),
+        *(f"`{name}`" for name in rows.columns if name not in computed),
         "coalesce(_core, false) AS is_core",
         "_clusters[0].root AS root_id",
         "coalesce(_clusters.root, array()) AS near_roots",

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Cells are narrower, and tiles reach further, by this share. It dwarfs the error of dividing by a cell width.
 GRID_MARGIN = 1e-6
@@ -50,6 +51,8 @@ class Axis:
     """The axis spans so few reaches that it is not worth joining on."""
     period: int | None = None
     """The length of a whole-numbered axis that wraps. It must be narrow, with cells 1 wide."""
+    formula: str | None = None
+    """SQL that gives the coordinate from the `sources` of its space, for rows that do not hold it."""
 
     @property
     def padded_reach(self) -> str:
@@ -65,6 +68,8 @@ class Space:
     rule: str
     radius: float | None = None
     """The radius, if the rule is that of `euclidean` and the same for all groups."""
+    sources: tuple[str, ...] = ()
+    """The columns that the formulas of the axes read."""
 
     @property
     def names(self) -> list[str]:
@@ -111,6 +116,15 @@ class Space:
             overlaps += [f"{side} <= {axis.padded_reach}" for side in sides if axis.reach]
         return f"({' AND '.join([*overlaps, self.rule.format(*gaps)])})"
 
+    def missing_axes(self, rows: DataFrame) -> dict[str, str]:
+        """The formulas of the coordinates that `rows` do not hold."""
+        return {axis.name: axis.formula for axis in self.axes if axis.formula and axis.name not in rows.columns}
+
+    def with_axes(self, rows: DataFrame) -> DataFrame:
+        """Add the `missing_axes`."""
+        missing = {name: F.expr(formula) for name, formula in self.missing_axes(rows).items()}
+        return rows.withColumns(missing) if missing else rows
+
     def with_cell(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the grid cell of the point with this column prefix."""
         cells = (f"floor({prefix}{axis.name} / ({axis.cell_width})) AS _cell_{axis.name}" for axis in self.axes)

@@ -44,13 +44,14 @@ def cluster_by_tiles(
     key: str,
     weight: str | None,
     cluster_crowded: Callable[[DataFrame], DataFrame],
+    keep_noise: bool = True,
 ) -> DataFrame:
     """`rows` with the `is_core`, `root_id` and `near_roots` of `dbscan`, for a `space` of doubles with a `radius`.
 
     `cluster_crowded` adds the same columns to the rows of all crowded tiles, however many they are.
     """
     rows, count = materialize_counted(rows)
-    needed, crowded = {key, weight, *by, *space.names}, []
+    needed, crowded = {key, weight, *by, *space.names, *space.sources}, []
     if count > TILE_ROWS:
         sizes = _dealt(rows, space, by, key, needed).groupBy("_tile").count()
         crowded = [tile for tile, _ in sizes.where(F.col("count") > TILE_ROWS).collect()]
@@ -58,13 +59,14 @@ def cluster_by_tiles(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(count / MOST_TASK_ROWS), min(count // FEWEST_TASK_ROWS + 1, cores))
     roomy = (dealt.where(F.col("_tile") != _CROWDED) if crowded else dealt).repartition(tasks, "_tile")
-    local = _cluster_partitions(roomy.withColumn("_placed", _is_placed(space, by)), space, min_samples, by, key, weight)
+    local = _cluster_partitions(roomy, space, min_samples, by, key, weight, keep_noise)
     if crowded:
         packed = cluster_crowded(dealt.where(F.col("_tile") == _CROWDED))
-        local = local.unionByName(packed.drop("_tile", "root_id"))
+        is_wanted = F.col("is_core") | F.col("_own") & (F.col("root_id").isNotNull() | F.lit(keep_noise))
+        local = local.unionByName(packed.where(is_wanted).drop("_tile", "root_id"))
 
     is_seam = F.expr("_shared AND is_core")
-    local, found = materialize_measured(local.where("_own OR is_core"), seams=F.count_if(is_seam))
+    local, found = materialize_measured(local, seams=F.count_if(is_seam))
     labelled = local.where("_own").drop("_own", "_shared")
     if found["seams"]:
         labelled = _merged(labelled, local.where(is_seam), by, key)
@@ -91,22 +93,24 @@ def _dealt(
         return F.when(number.isin(crowded), _CROWDED).otherwise(number) if crowded else number
 
     tiles = F.array_distinct(F.array(*map(tile, [[0] * len(axes), *product((-1, 1), repeat=len(axes))])))
-    copies = rows.withColumn("_tiles", tiles).selectExpr("*", "posexplode(_tiles) AS (_copy, _tile)")
+    copies = space.with_axes(rows).withColumn("_tiles", tiles).selectExpr("*", "posexplode(_tiles) AS (_copy, _tile)")
     columns = (f"`{name}`" if name in needed else f"if(_copy = 0, `{name}`, NULL) AS `{name}`" for name in rows.columns)
     return copies.selectExpr(*columns, "_copy = 0 AS _own", "size(_tiles) > 1 AS _shared", "_tile")
 
 
 def _cluster_partitions(
-    dealt: DataFrame, space: Space, min_samples: int, by: Sequence[str], key: str, weight: str | None
+    dealt: DataFrame, space: Space, min_samples: int, by: Sequence[str], key: str, weight: str | None, keep_noise: bool
 ) -> DataFrame:
-    """The rows with `is_core` and `near_roots` as far as their tile can tell."""
-    names, radius = space.names, space.radius
+    """A tile's own rows and the cores among its copies, with `is_core` and `near_roots` as far as it can tell."""
+    names, radius, helpers = space.names, space.radius, ["_tile", "_placed", *space.missing_axes(dealt)]
+    dealt = space.with_axes(dealt).withColumn("_placed", _is_placed(space, by))
 
     def labelled(table: pa.Table, is_core: np.ndarray, row: np.ndarray, root: np.ndarray) -> list[pa.RecordBatch]:
         offsets = np.r_[0, np.bincount(row, minlength=len(table)).cumsum()].astype(np.int32)
         near_roots = pa.ListArray.from_arrays(offsets, table[key].take(root).combine_chunks())
-        table = table.drop_columns(["_tile", "_placed"]).append_column("is_core", pa.array(is_core))
-        return table.append_column("near_roots", near_roots).to_batches(FEWEST_TASK_ROWS)
+        is_wanted = is_core | table["_own"].to_numpy() & ((np.diff(offsets) > 0) | keep_noise)
+        table = table.drop_columns(helpers).append_column("is_core", pa.array(is_core))
+        return table.append_column("near_roots", near_roots).filter(is_wanted).to_batches(FEWEST_TASK_ROWS)
 
     def cluster_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := [batch for batch in batches if batch.num_rows]):
@@ -121,7 +125,7 @@ def _cluster_partitions(
             grid = TileGrid(ordered_codes(table, [*by, "_tile"])[1], positions, radius)
             yield from labelled(table, *grid.clusters(weights.astype(np.int64), min_samples))
 
-    result = dealt.drop("_tile", "_placed").withColumns({"is_core": F.lit(True), "near_roots": F.array(key)})
+    result = dealt.drop(*helpers).withColumns({"is_core": F.lit(True), "near_roots": F.array(key)})
     return dealt.mapInArrow(cluster_partition, result.schema.toNullable())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from blotter.functions.geo import coordinate_mean, coordinate_sum
 from blotter.functions.rules import cluster_key, confidence_score, is_likely_organized
 from blotter.operators.dbscan import dbscan, drop_noise
 from blotter.operators.ordering import sort_rows
-from blotter.operators.space import Space, euclidean
+from blotter.operators.space import Space, double, euclidean
 from blotter.plans.incidents import (
     AS_POINTS,
     PLACE,
@@ -52,7 +52,13 @@ class CorrelationSettings:
     @property
     def neighborhood(self) -> Space:
         """Distance between `spacetime_features`. Neither the week nor the day wraps."""
-        return euclidean(FEATURES, self.eps, narrow=["f_day"])
+        place = [f"{name} * {double(self.space_weight)}" for name in PLACE]
+        shares = (f"day_of_week / {DAYS_PER_WEEK}", f"hour_of_day / {HOURS_PER_DAY}")
+        # Four hours at one place are exactly the default radius, so this order of operations decides real pairs.
+        time = [f"({share}) * {double(self.time_weight)}" for share in shares]
+        space = euclidean(FEATURES, self.eps, narrow=["f_day"])
+        axes = tuple(replace(axis, formula=formula) for axis, formula in zip(space.axes, place + time))
+        return replace(space, axes=axes, sources=(*PLACE, *WEEKLY_SLOT))
 
 
 DEFAULTS = CorrelationSettings()
@@ -70,14 +76,8 @@ def correlation_sites(recent: DataFrame, *by: str) -> DataFrame:
 
 
 def spacetime_features(sites: DataFrame, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
-    """Add the four weighted coordinates.
-
-    Four hours at one place are exactly the default radius, so this order of operations decides real pairs.
-    """
-    place = [F.col(name) * settings.space_weight for name in PLACE]
-    shares = (F.col("day_of_week") / DAYS_PER_WEEK, F.col("hour_of_day") / HOURS_PER_DAY)
-    time = [share * settings.time_weight for share in shares]
-    return sites.withColumns(dict(zip(FEATURES, place + time)))
+    """Add the four weighted coordinates."""
+    return settings.neighborhood.with_axes(sites.drop(*FEATURES))
 
 
 def eligible_categories(sites: DataFrame, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
@@ -87,9 +87,11 @@ def eligible_categories(sites: DataFrame, settings: CorrelationSettings = DEFAUL
     return require_min_group(enough_in_all, settings.min_category_incidents).select("category")
 
 
-def label_clusters(sites: DataFrame, space: Space, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
+def label_clusters(
+    sites: DataFrame, space: Space, settings: CorrelationSettings = DEFAULTS, keep_noise: bool = True
+) -> DataFrame:
     """Cluster all categories side by side in one job. See `dbscan` for the columns that this adds."""
-    return dbscan(sites, space, settings.min_samples, ["category"], label=None, **AS_POINTS)
+    return dbscan(sites, space, settings.min_samples, ["category"], label=None, keep_noise=keep_noise, **AS_POINTS)
 
 
 def modal_value(name: str, values: int) -> Column:
@@ -137,9 +139,9 @@ def number_clusters(stats: DataFrame, sites: DataFrame, settings: CorrelationSet
 
 
 def correlation_table(sites: DataFrame, as_of: datetime, settings: CorrelationSettings = DEFAULTS) -> DataFrame:
-    """The rows of the published `crime_correlations` table, from sites that have their `spacetime_features`."""
+    """The rows of the published `crime_correlations` table, from sites with or without their `spacetime_features`."""
     sites = materialize(sites)
-    stats = correlation_stats(label_clusters(sites, settings.neighborhood, settings))
+    stats = correlation_stats(label_clusters(sites, settings.neighborhood, settings, keep_noise=False))
     stamped = number_clusters(stats, sites, settings).withColumns(
         {"avg_severity": published_severity(), "last_updated": timestamp(as_of)}
     )

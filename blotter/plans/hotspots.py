@@ -68,9 +68,10 @@ def label_hotspots(
     min_samples: int | Sequence[int] = MIN_SAMPLES,
     by: Sequence[str] = (),
     label: str | None = "hotspot_id",
+    keep_noise: bool = True,
 ) -> DataFrame:
     """Cluster tallies of any grain by place. See `dbscan` for the columns that this adds."""
-    return dbscan(tallies, neighborhood(eps), min_samples, by, label=label, **AS_POINTS)
+    return dbscan(tallies, neighborhood(eps), min_samples, by, label=label, keep_noise=keep_noise, **AS_POINTS)
 
 
 def hotspot_stats(labelled: DataFrame, keys: Sequence[str] = ("hotspot_id",)) -> DataFrame:
@@ -110,7 +111,8 @@ def number_hotspots(hotspots: DataFrame) -> DataFrame:
 
 def find_hotspots(sites: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """The numbered `hotspot_stats` of `hotspot_sites`. Numbering the summaries spares the members a join."""
-    return number_hotspots(hotspot_stats(label_hotspots(sites, eps, min_samples, label=None), ["root_id"]))
+    members = label_hotspots(sites, eps, min_samples, label=None, keep_noise=False)
+    return number_hotspots(hotspot_stats(members, ["root_id"]))
 
 
 def hotspot_table(sites: DataFrame, as_of: datetime, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:

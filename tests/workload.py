@@ -15,6 +15,7 @@ class Workload:
     """Totals over all stages, which are known once the block has ended."""
 
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -29,5 +30,6 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    attempts = map(store.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    attempts = list(map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)))
     work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
