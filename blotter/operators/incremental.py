@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.dbscan import dbscan
+from blotter.operators.sieve import MOST_WORDS, sparse_join
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Space
-from blotter.workspace import broadcast_if_small, known_size, materialize, with_size_of
+from blotter.workspace import known_size, materialize
 
 # Rows are found by blocks that are two radii wide, so those next to a change reach up to this many radii from it.
 STIRRED_RADII = 4
@@ -43,15 +44,16 @@ def update_clusters(
     with at least all that touch these clusters.
     """
     removed, added = (rows if known_size(rows) else materialize(rows) for rows in (removed, added))
-    keys, changes = [key, *by], removed.select(*by, *space.names).union(added.select(*by, *space.names))
-    nearby = _next_to(labelled, changes, space, by).select(*keys, F.explode_outer("near_roots").alias("root_id"))
-    nearby = materialize(nearby)
-    roots = with_size_of(nearby.select(*by, "root_id").dropna().distinct(), nearby)
-    labelled = around(roots) if around else labelled
-
-    touching = salted_join(labelled.select(*keys, F.explode("near_roots").alias("root_id")), roots, roots.columns)
-    stale = materialize(nearby.unionByName(touching).groupBy(*keys).agg(F.collect_set("root_id").alias("_stale_roots")))
-    staying = labelled.join(broadcast_if_small(stale), keys).join(broadcast_if_small(removed), keys, "left_anti")
+    gone, new = (space.with_axes(rows).select(*by, *space.names) for rows in (removed, added))
+    blocks, columns = _stirred_blocks(gone.union(new), space, by), [*added.columns, "is_core", "near_roots"]
+    nearby = _with_stirred(labelled.select(columns), blocks, space, by).where("_stirred")
+    roots = materialize(nearby.select(*by, F.explode("near_roots").alias("root_id")).distinct())
+    labelled = (around(roots) if around else labelled).select(columns)
+
+    is_stirred_noise = F.expr("_stirred AND size(near_roots) = 0")
+    staying = _with_stirred(sparse_join(labelled, removed.select(key, *by), [key, *by], "left_anti"), blocks, space, by)
+    staying = salted_join(staying, _stale_labels(labelled, roots, by), ["near_roots", *by], "left")
+    staying = staying.where(is_stirred_noise | F.col("_stale_roots").isNotNull())
     # A border row may also touch clusters outside the region, and keeps those.
     outer_roots = F.array_except("near_roots", "_stale_roots").alias("_outer_roots")
     label = F.struct("is_core", "near_roots")
@@ -66,12 +68,44 @@ def update_clusters(
     )
 
 
-def _next_to(rows: DataFrame, changes: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
-    """The rows in the blocks of `changes` and in those around them, which cover everything within two radii."""
-    blocks = {
-        f"_block_{axis.name}": F.expr(f"floor({axis.name} / (2 * {axis.padded_reach}))") for axis in space.tiled_axes
-    }
-    stirred = changes.withColumns(blocks).select(*by, *blocks)
+def _stale_labels(labelled: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each value of `near_roots` that holds some of `roots`, with these as `_stale_roots`."""
+    contested = materialize(labelled.where("size(near_roots) > 1").select("near_roots", *by).distinct())
+    touching = salted_join(contested.withColumn("root_id", F.explode("near_roots")), roots, roots.columns)
+    several = touching.groupBy("near_roots", *by).agg(F.collect_set("root_id").alias("_stale_roots"))
+    return materialize(several.union(roots.select(F.array("root_id"), *by, F.array("root_id"))))
+
+
+def _stirred_blocks(changes: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
+    """A bitmap of the blocks of `changes` and those around them, which cover everything within two radii."""
+    blocks = _blocks(space)
+    stirred = changes.withColumns(blocks)
     for block in blocks:
-        stirred = stirred.withColumn(block, F.explode(F.sequence(F.col(block) - 1, F.col(block) + 1)))
-    return salted_join(rows.withColumns(blocks), materialize(stirred.distinct()), [*by, *blocks])
+        stirred = stirred.withColumn(block, F.explode(F.array(*(F.col(block) + step for step in (-1, 0, 1)))))
+    word, bit = _bit_of([*map(F.col, blocks)], by)
+    return materialize(stirred.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+
+def _with_stirred(rows: DataFrame, bitmap: DataFrame, space: Space, by: Sequence[str]) -> DataFrame:
+    """Add `_stirred`: the row lies in one of the `_stirred_blocks`."""
+    word, bit = _bit_of([*_blocks(space).values()], by)
+    found = space.with_axes(rows).join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    return found.withColumn("_stirred", is_set).drop("_word", "_bits", *space.missing_axes(rows))
+
+
+def _blocks(space: Space) -> dict[str, Column]:
+    axes = space.tiled_axes
+    return {f"_block_{axis.name}": F.expr(f"floor({axis.name} / (2 * {axis.padded_reach}))") for axis in axes}
+
+
+def _bit_of(block: Sequence[Column], by: Sequence[str]) -> tuple[Column, Column]:
+    """A block's word and bit in a bitmap of bounded length. A word holds a square of 8 by 8 blocks.
+
+    Squares that share a word stir each other's rows, which are then clustered again to the labels that they had.
+    """
+    square = [*(F.shiftright(line, 3) for line in block[:2]), *block[2:]]
+    place = sum((line.bitwiseAND(7) * factor for line, factor in zip(block, (1, 8))), F.lit(0))
+    # Equal groups only hash alike if they have one type.
+    word = F.pmod(F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in by), *square), F.lit(MOST_WORDS))
+    return word, F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

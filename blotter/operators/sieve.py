@@ -34,10 +34,10 @@ def sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
 
 def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join that shuffles hardly any of the `rows` that have no match."""
+    """An inner, left, left semi or left anti equi-join that shuffles hardly any of the `rows` that have no match."""
     lookup = lookup if known_size(lookup) else materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     likely, unmatched = sift(rows, lookup, keys)
     joined = likely.join(lookup, list(keys), how)
-    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined

@@ -100,8 +100,8 @@ def modal_value(name: str, values: int) -> Column:
     return F.expr(f"int(array_position({counts}, array_max({counts})) - 1)")
 
 
-def correlation_stats(labelled: DataFrame) -> DataFrame:
-    """One tally per cluster with its centre, time span, commonest weekday and hour, flag and score."""
+def correlation_stats(labelled: DataFrame, **more: Column) -> DataFrame:
+    """One tally per cluster with its centre, time span, commonest weekday and hour, flag, score and `more`."""
     clusters = tally(
         drop_noise(labelled),
         *CLUSTER_KEY,
@@ -111,6 +111,7 @@ def correlation_stats(labelled: DataFrame) -> DataFrame:
         last_at=F.max("last_at"),
         most_common_day=modal_value("day_of_week", DAYS_PER_WEEK),
         most_common_hour=modal_value("hour_of_day", HOURS_PER_DAY),
+        **more,
     )
     span = time_span_days("first_at", "last_at")
     return clusters.select(
@@ -124,6 +125,7 @@ def correlation_stats(labelled: DataFrame) -> DataFrame:
         "most_common_hour",
         is_likely_organized("incident_count", span, mean_severity()).alias("is_likely_organized"),
         confidence_score("incident_count", span, mean_severity()).alias("confidence_score"),
+        *more,
     )
 
 

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.sieve import sift
 from blotter.operators.skew import shuffle_partitions
 from blotter.schemas import Schema, conform_output, ddl, local_frame
 from blotter.sources.buckets import LAYOUT_NOTE, Buckets, read_bucketed, write_bucketed
 from blotter.sources.files import list_folder, path_exists, read_note, write_note
-from blotter.workspace import broadcast_if_small, materialize_measured
+from blotter.workspace import broadcast_if_small, fits_broadcast, materialize, materialize_measured, with_size_of
 
 
 class Write(NamedTuple):
@@ -138,7 +139,8 @@ class KeyedTable(_NumberedWrites):
     scan of whole rows, and with a `partition_column` decide which folders are opened.
 
     Each write shuffles the rows of a partition together. Turn `rebalance` off for rows that come straight from a
-    shuffle and span few partitions.
+    shuffle and span few partitions. Turn `sparse_changes` on if batches change a small share of the rows: readers
+    then measure the changed keys first, and keep the rest of the base out of the shuffle.
     """
 
     prefix = "change"
@@ -151,9 +153,11 @@ class KeyedTable(_NumberedWrites):
         keys: Sequence[str],
         partition_column: str | None = None,
         rebalance: bool = True,
+        sparse_changes: bool = False,
+        **write_options: str | int,
     ):
-        super().__init__(spark, path)
-        self.rebalance = rebalance
+        super().__init__(spark, path, **write_options)
+        self.rebalance, self.sparse_changes = rebalance, sparse_changes
         self.keys, self.partition_columns = list(keys), [partition_column] if partition_column else []
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
@@ -170,7 +174,7 @@ class KeyedTable(_NumberedWrites):
             removals = step(removed.select(*self.keys), 2 * batch_id, is_removal=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if earlier and batch_id % self.rewrite_every == 0:
-            changes = self._newest(self._read(earlier).unionByName(changes))
+            changes = self._newest(self._read(earlier).select(changes.columns).unionByName(changes))
         self._write(changes, batch_id)
 
     def read(self, before: int | None = None, among: Column | str = "true") -> DataFrame:
@@ -183,11 +187,16 @@ class KeyedTable(_NumberedWrites):
         if writes[:-1]:
             changes = self._read(writes[:-1]).where(among)
             changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in (*self.keys, "_step")))
+            changed = materialize(changed) if self.sparse_changes else changed
             is_changed = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
             upserted = changes.where("NOT _removed")
             if len(writes) > 2:
-                upserted = upserted.join(changed, [*is_changed, F.col("_changed__step") > F.col("_step")], "left_anti")
-            rows = rows.join(changed, is_changed, "left_anti").unionByName(upserted)
+                is_later = F.col("_changed__step") > F.col("_step")
+                upserted = upserted.join(broadcast_if_small(changed), [*is_changed, is_later], "left_anti")
+            if self.sparse_changes and not fits_broadcast(changed):
+                rows, unchanged = sift(rows, with_size_of(changes, changed), self.keys)
+                upserted = upserted.unionByName(unchanged)
+            rows = rows.join(broadcast_if_small(changed), is_changed, "left_anti").unionByName(upserted)
         return rows.drop("_step", "_removed")
 
     def superseded(self) -> list[str]:

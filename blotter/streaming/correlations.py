@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.plans.correlations import (
@@ -14,7 +14,6 @@ from blotter.plans.correlations import (
     correlation_sites,
     correlation_stats,
     number_clusters,
-    spacetime_features,
 )
 from blotter.plans.incidents import published_severity
 from blotter.schemas import CRIME_CORRELATIONS, conform_output
@@ -41,10 +40,11 @@ class CorrelationUpkeep(ClusterUpkeep):
 
     def _tallies(self, incidents: DataFrame, run_time: datetime) -> DataFrame:
         recent = correlation_input(incidents, run_time)
-        return spacetime_features(correlation_sites(recent, "report_id", "created_at").drop("first_at", "last_at"))
+        return correlation_sites(recent, "report_id", "created_at").drop("first_at", "last_at")
 
-    def _summaries(self, members: DataFrame) -> DataFrame:
-        return correlation_stats(members.withColumns(dict.fromkeys(("first_at", "last_at"), F.col("created_at"))))
+    def _summaries(self, members: DataFrame, **more: Column) -> DataFrame:
+        times = dict.fromkeys(("first_at", "last_at"), F.col("created_at"))
+        return correlation_stats(members.withColumns(times), **more)
 
     def _numbered(self, step: Step, moves: DataFrame) -> DataFrame:
         sizes = SnapshotTable(self.spark, f"{self.folder}/category_sizes")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.boxes import BoxTree
+from blotter.operators.dbscan import drop_noise
 from blotter.operators.proximity import distinct_points
 from blotter.operators.skew import salted_join
 from blotter.plans.feeds import is_delete
@@ -82,8 +83,9 @@ class HotspotUpkeep(ClusterUpkeep):
     def _tallies(self, incidents: DataFrame, run_time: datetime) -> DataFrame:
         return hotspot_reports(hotspot_input(incidents, run_time), "category", "created_at")
 
-    def _summaries(self, members: DataFrame) -> DataFrame:
-        return hotspot_stats(members, ["root_id"])
+    def _summaries(self, members: DataFrame, **more: Column) -> DataFrame:
+        further = drop_noise(members).groupBy("root_id").agg(*(value.alias(name) for name, value in more.items()))
+        return hotspot_stats(members, ["root_id"]).join(further, "root_id")
 
     def _numbered(self, step: Step, moves: DataFrame) -> DataFrame:
         return number_hotspots(self.clusters.read())

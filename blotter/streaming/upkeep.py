@@ -14,16 +14,17 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.dbscan import dbscan, drop_noise
+from blotter.operators.dbscan import dbscan
 from blotter.operators.incremental import STIRRED_RADII, update_clusters
 from blotter.operators.skew import salted_join
 from blotter.operators.space import Space
-from blotter.plans.incidents import AREA, AREAS_PER_DEGREE, AS_POINTS, is_recent, with_cell
+from blotter.plans.incidents import AREA, AREAS_PER_DEGREE, AS_POINTS, is_recent, tally, with_cell
 from blotter.sources.buckets import KeyLookup
 from blotter.sources.files import read_note, write_note
 from blotter.sources.tables import KeyedTable, SnapshotTable
@@ -34,6 +35,8 @@ from blotter.workspace import broadcast_if_small, materialize, materialize_count
 
 # A sheet is 2 ** bits areas wide. The widest is the whole map, and places beyond that count as its edge.
 _WIDEST_SHEET_BITS = 15
+# A sheet is cut into files of this many members, so that several tasks read it.
+_MEMBERS_PER_FILE = 100_000
 
 
 class ClusterUpkeep(ABC):
@@ -62,7 +65,10 @@ class ClusterUpkeep(ABC):
     ):
         self.spark, self.folder, self.rows_per_sheet = reports.sparkSession, folder, rows_per_sheet
         self.inputs, self.journal = FollowedInputs(reports, analysis, folder), Journal(self.spark, folder, time)
-        self.members = KeyedTable(self.spark, f"{folder}/members", ["report_id", "category", "sheet"], "sheet")
+        keys = ["report_id", "category", "sheet"]
+        self.members = KeyedTable(
+            self.spark, f"{folder}/members", keys, "sheet", sparse_changes=True, maxRecordsPerFile=_MEMBERS_PER_FILE
+        )
         self.clusters = SnapshotTable(self.spark, f"{folder}/clusters")
         self.published = SnapshotTable(self.spark, f"{folder}/published")
         self._cluster_key, self._sheet_note = [*self.by, "root_id"], f"{folder}/_sheets.json"
@@ -87,11 +93,11 @@ class ClusterUpkeep(ABC):
 
     @abstractmethod
     def _tallies(self, incidents: DataFrame, run_time: datetime) -> DataFrame:
-        """One row per report and category that counts, with `created_at`, its place and its position in `space`."""
+        """One row per report and category that counts, with `created_at`, its place and all that `space` reads."""
 
     @abstractmethod
-    def _summaries(self, members: DataFrame) -> DataFrame:
-        """One row per cluster, from all its members."""
+    def _summaries(self, members: DataFrame, **more: Column) -> DataFrame:
+        """One row per cluster, from all its members, with `more` aggregates of them."""
 
     @abstractmethod
     def _numbered(self, step: Step, moves: DataFrame) -> DataFrame:
@@ -113,17 +119,18 @@ class ClusterUpkeep(ABC):
             return
         removed, added = (with_size_of(moves.where(F.col("sign") == sign).drop("sign"), moves) for sign in (-1, 1))
         clusters, disturbed = self.clusters.read(before=step.batch_id), []
-        sheets = self._sheets_near(moves.groupBy("sheet").agg(*_spans()), STIRRED_RADII)
+        sheets = self._sheets_near(tally(moves, "sheet", **_spans()), STIRRED_RADII)
+        members_on = cache(self.members_on)
 
         def members_of(roots: DataFrame, before: int | None) -> DataFrame:
             sheets.update(self._sheets_near(clusters.join(broadcast_if_small(roots), self._cluster_key, "semi"), 1))
-            return self.members_on(sheets, before)
+            return members_on(frozenset(sheets), before)
 
         def around(roots: DataFrame) -> DataFrame:
             disturbed.append(roots)
             return members_of(roots, step.batch_id)
 
-        near = self.members_on(sheets, step.batch_id)
+        near = members_on(frozenset(sheets), step.batch_id)
         changed = update_clusters(near, removed, added, self.space, self.min_samples, self.by, around, **AS_POINTS)
         changed = materialize(changed)
         self.members.upsert(changed, step.batch_id, removed)
@@ -142,11 +149,9 @@ class ClusterUpkeep(ABC):
         if step.run_time > step.previous.run_time:
             expired = self.members.read(step.batch_id).where(~is_recent(self.lookback_days, step.run_time))
             ids = expired.select("report_id").union(ids)
-        wanted = KeyLookup(ids)
-        before, after = (
-            self._placed(self.inputs.incidents_of(wanted, self.inputs.events(own.batch_id)), own)
-            for own in (step.previous, step)
-        )
+        steps = (step.previous, step)
+        incidents = self.inputs.incidents_of(KeyLookup(ids), *(self.inputs.events(own.batch_id) for own in steps))
+        before, after = map(self._placed, incidents, steps)
         key = ["report_id", *self.by]
         signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1))).repartition(*key)
         paired = signed.withColumn("_differs", F.count("*").over(Window.partitionBy(*before.columns)) == 1)
@@ -157,8 +162,7 @@ class ClusterUpkeep(ABC):
         return with_cell(self._tallies(incidents, step.run_time), AREA, AREAS_PER_DEGREE)
 
     def _described(self, members: DataFrame) -> DataFrame:
-        spans = drop_noise(members).groupBy(*self._cluster_key).agg(*_spans())
-        return self._summaries(members).join(spans, self._cluster_key)
+        return self._summaries(members, **_spans())
 
     def _sheet_bits(self, tallies: DataFrame, count: int) -> int:
         """The widest sheets of which the occupied ones hold `rows_per_sheet` or fewer on average."""
@@ -183,9 +187,9 @@ class ClusterUpkeep(ABC):
         return {sheet for (sheet,) in spans.select(_sheet_number(*map(F.col, AREA))).distinct().collect()}
 
 
-def _spans() -> list[Column]:
+def _spans() -> dict[str, Column]:
     """Aggregates: the first and the last area on both axes."""
-    return [end(axis).alias(f"{name}_{axis}") for axis in AREA for name, end in (("least", F.min), ("most", F.max))]
+    return {f"{name}_{axis}": end(axis) for axis in AREA for name, end in (("least", F.min), ("most", F.max))}
 
 
 def _sheet(bits: int) -> Column:
