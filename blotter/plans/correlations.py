@@ -25,6 +25,7 @@ from blotter.plans.incidents import (
     require_min_group,
     require_min_rows,
     tally,
+    tally_sites,
     with_weekly_slot,
     within_lookback,
 )
@@ -70,9 +71,10 @@ def correlation_input(incidents: DataFrame, as_of: datetime, days: int = LOOKBAC
 
 
 def correlation_sites(recent: DataFrame, *by: str) -> DataFrame:
-    """One tally per category, place and weekly slot, with the times of its first and last incident."""
-    times = {"first_at": F.min("created_at"), "last_at": F.max("created_at")}
-    return tally(with_weekly_slot(recent), *by, "category", *PLACE, *WEEKLY_SLOT, **times)
+    """`tally_sites` by category, place and weekly slot, with the times of the first and the last incident."""
+    times = {"first_at": F.min("first_at"), "last_at": F.max("last_at")}
+    timed = with_weekly_slot(recent).withColumns(dict.fromkeys(times, F.col("created_at")))
+    return tally_sites(timed, *by, "category", *PLACE, *WEEKLY_SLOT, **times)
 
 
 def spacetime_features(sites: DataFrame, settings: CorrelationSettings = DEFAULTS) -> DataFrame:

@@ -21,6 +21,7 @@ from blotter.plans.incidents import (
     located_only,
     published_severity,
     tally,
+    tally_sites,
     within_lookback,
 )
 from blotter.schemas import HOTSPOT_ANALYSIS, conform_output, pick
@@ -53,8 +54,8 @@ def hotspot_input(incidents: DataFrame, as_of: datetime, days: int = LOOKBACK_DA
 
 
 def hotspot_sites(recent: DataFrame, *by: str) -> DataFrame:
-    """One tally per place and category, which is all that a hotspot's summary needs."""
-    return tally(recent, *by, *PLACE, "category")
+    """`tally_sites` by place and category, which is all that a hotspot's summary needs."""
+    return tally_sites(recent, *by, *PLACE, "category")
 
 
 def hotspot_reports(recent: DataFrame, *by: str) -> DataFrame:

@@ -38,6 +38,7 @@ class Size(NamedTuple):
 
 _sizes: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
 _size_bounds: weakref.WeakKeyDictionary[DataFrame, Size] = weakref.WeakKeyDictionary()
+_rereadable: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +77,12 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Record that `rows` come cheaply from files that will not change, so `materialize` need only measure them."""
+    _rereadable.add(rows)
+    return rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint and cut their lineage. Doing it twice costs nothing."""
     return rows if rows in _sizes else materialize_measured(rows)[0]
@@ -92,9 +99,12 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     shared_folder(rows.sparkSession)
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = (F.expr("count(*) AS _rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"))
-    observation = Observation()
-    saved = rows.observe(observation, *size, *(value.alias(name) for name, value in aggregates.items())).checkpoint()
-    measured = observation.get
+    figures = [*size, *(value.alias(name) for name, value in aggregates.items())]
+    if rows in _rereadable:
+        saved, measured = rows, rows.select(figures).first().asDict()
+    else:
+        saved = rows.observe(observation := Observation(), *figures).checkpoint()
+        measured = observation.get
     _sizes[saved] = Size(measured.pop("_rows"), measured.pop("_bytes"))
     return saved, measured
 
