@@ -84,16 +84,26 @@ def _dealt(
 ) -> DataFrame:
     """Each row in its `_own` `_tile`. If it is `_shared` with the tiles nearby, they get its `needed` columns."""
     axes, width = space.tiled_axes[:2], TILE_RADII * space.radius
-
-    def tile(sides: Sequence[int]) -> Column:
-        shifted = (F.expr(f"{axis.name} + {2 * side} * {axis.padded_reach}") for axis, side in zip(axes, sides))
+    lines = {
+        f"_{side}_{axis.name}": F.floor(F.expr(f"{axis.name} + {radii} * {axis.padded_reach}") / width)
+        for axis in axes
+        for side, radii in (("low", -2), ("own", 0), ("high", 2))
+    }
+    helpers = {**lines, "_group": F.hash(F.lit(0), *by), "_placed": _is_placed(space, by)}
+    lined = space.with_axes(rows).withColumns(helpers)
+
+    def tile(sides: Sequence[str]) -> Column:
         # Tiles that hash alike just become one.
-        number = F.hash(F.lit(0), *by, *(F.floor(position / width) for position in shifted))
-        number = F.when(_is_placed(space, by), number).otherwise(F.hash(key))
+        number = F.hash("_group", *(f"_{side}_{axis.name}" for axis, side in zip(axes, sides)))
+        number = F.when(F.col("_placed"), number).otherwise(F.hash(key))
         return F.when(number.isin(crowded), _CROWDED).otherwise(number) if crowded else number
 
-    tiles = F.array_distinct(F.array(*map(tile, [[0] * len(axes), *product((-1, 1), repeat=len(axes))])))
-    copies = space.with_axes(rows).withColumn("_tiles", tiles).selectExpr("*", "posexplode(_tiles) AS (_copy, _tile)")
+    own, corners = tile(["own"] * len(axes)), map(tile, product(("low", "high"), repeat=len(axes)))
+    # Most rows are far from every edge, which spares them the set that finds the distinct tiles.
+    is_inside = F.expr(" AND ".join(f"_low_{axis.name} = _high_{axis.name}" for axis in axes))
+    tiles = F.when(is_inside, F.array(own)).otherwise(F.array_distinct(F.array(own, *corners)))
+    # No list is empty, but before a plain `posexplode` Spark would compute each twice more to make sure of that.
+    copies = lined.withColumn("_tiles", tiles).selectExpr("*", "posexplode_outer(_tiles) AS (_copy, _tile)")
     columns = (f"`{name}`" if name in needed else f"if(_copy = 0, `{name}`, NULL) AS `{name}`" for name in rows.columns)
     return copies.selectExpr(*columns, "_copy = 0 AS _own", "size(_tiles) > 1 AS _shared", "_tile")
 

@@ -37,7 +37,7 @@ def export_results(
     """
     store = DeliveryStore(spark, target_folder(spark, target).root)
     for delay in delays:
-        refresh.refresh_all(all_incidents(spark, source), store, run_time + delay)
+        refresh.refresh_all(all_incidents(spark, source), store, run_time + delay, side_by_side=True)
 
     def found_in(file_format: str) -> DataFrame:
         def read(job: refresh.Job) -> DataFrame:

@@ -79,3 +79,8 @@ def test_a_streaming_refresh_opens_only_its_months_in_every_scan_of_whole_rows(s
     wide_scans = [node for node in plan.split("\n\n") if re.search("ReadSchema: .*latitude", node)]
     assert len(wide_scans) == 3 and all(re.search(r"PartitionFilters: .*>= 202311", scan) for scan in wide_scans)
     assert "LeftAnti" in plan
+
+
+def test_the_tiles_of_a_row_are_not_computed_again_by_a_filter(all_plans_of):
+    plans = all_plans_of("hotspot_analysis")
+    assert "array_distinct" in plans and not re.search(r"Condition : .*array_distinct", plans)

@@ -7,9 +7,11 @@ from threading import Barrier
 
 import pytest
 
+from blotter.jobs import refresh
 from blotter.jobs.refresh import TEMPORAL, JobReport, RefreshError, refresh_all
+from blotter.queries.delivery import export_results
 from blotter.sources.stores import FolderStore
-from tests.made_up import NOW, analysis, incidents, report
+from tests.made_up import NOW, analysis, incidents, one_series, report, write_tables
 
 TABLES = ("first", "second", "third")
 
@@ -30,3 +32,15 @@ def test_jobs_overlap_and_none_publishes_after_a_failure(spark, tmp_path):
         refresh_all(incidents(spark, [report(1)], [analysis(1)]), store, NOW, jobs, side_by_side=True)
     assert (stopped.value.table, stopped.value.finished) == ("second", [JobReport("first", 1, 1, 1)])
     assert list(map(store.exists, TABLES)) == [True, False, False]
+
+
+def test_the_jobs_of_an_export_overlap(spark, tmp_path, monkeypatch):
+    all_running, compute = Barrier(len(refresh.JOBS), timeout=120), refresh._compute
+
+    def when_all_run(*arguments):
+        all_running.wait()
+        return compute(*arguments)
+
+    monkeypatch.setattr(refresh, "_compute", when_all_run)
+    delivered = export_results(spark, write_tables(tmp_path, **one_series()))
+    assert delivered.select("incident_count", "last_updated").collect() == [(12, NOW)] * 6
