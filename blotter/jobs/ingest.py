@@ -83,6 +83,8 @@ def _publish_reports(reports: DataFrame, touched: DataFrame, target: Store) -> R
             target.replace("reports", feeds.merge_touched(reports, touched))
         elif (ranged := RangedTable(target.spark, target.path("reports"))).exists():
             ranged.merge(touched.where("differs"), feeds.surviving(touched.where("differs")))
+        elif ranged.is_in_order(reports):
+            ranged.replace(feeds.surviving(touched), in_order=feeds.untouched(reports, touched))
         else:
             ranged.replace(feeds.merge_touched(reports, touched))
     stored = sparse_join(target.read("reports"), with_size_of(touched.select("id", "action"), touched), ["id"], "left")

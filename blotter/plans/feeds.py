@@ -69,9 +69,14 @@ def touched_by_export(reports: DataFrame, parsed: DataFrame) -> DataFrame:
 def merge_touched(reports: DataFrame, touched: DataFrame) -> DataFrame:
     """The whole table after a feed. Hardly any of the reports that it leaves alone is shuffled."""
     touched = materialize(touched)
+    return untouched(reports, touched).unionByName(surviving(touched))
+
+
+def untouched(reports: DataFrame, touched: DataFrame) -> DataFrame:
+    """The reports that a feed leaves alone, nearly all of them in the order in which they are stored."""
+    touched = materialize(touched)
     marks = with_size_of(touched.selectExpr("id", "true AS is_touched"), touched)
-    untouched = sparse_join(reports.select(*REPORTS), marks, ["id"], "left").where("is_touched IS NULL")
-    return untouched.drop("is_touched").unionByName(surviving(touched))
+    return sparse_join(reports.select(*REPORTS), marks, ["id"], "left").where("is_touched IS NULL").drop("is_touched")
 
 
 def surviving(touched: DataFrame) -> DataFrame:

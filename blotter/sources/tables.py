@@ -26,6 +26,9 @@ from blotter.sources.buckets import LAYOUT_NOTE, Buckets, read_bucketed, write_b
 from blotter.sources.files import list_folder, path_exists, read_note, write_note
 from blotter.workspace import broadcast_if_small, fits_broadcast, materialize, materialize_measured, with_size_of
 
+# The quantiles between which the bulk of some ids lies.
+_BULK = (0.05, 0.95)
+
 
 class Write(NamedTuple):
     """One finished write of a table."""
@@ -235,10 +238,10 @@ class RangedTable(_NumberedWrites):
     """
 
     prefix, marker = "ranges", "_files.json"
-    rows_per_file = 1_000_000
+    rows_per_file, runs_per_file = 1_000_000, 16
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, maxRecordsPerFile=self.rows_per_file)
+        super().__init__(spark, path, maxRecordsPerFile=self.rows_per_file, compression="zstd")
 
     def files(self) -> list[str]:
         """The table's Parquet files, relative to its folder."""
@@ -248,9 +251,22 @@ class RangedTable(_NumberedWrites):
         """The current rows. Later writes do not change the returned frame."""
         return self._read_files(self.files())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the table hold exactly `rows`."""
-        self._commit(rows, shuffle_partitions(rows), kept=[])
+    def replace(self, rows: DataFrame, in_order: DataFrame | None = None) -> None:
+        """Make the table hold exactly `rows`, and those `in_order`, which are written as they come."""
+        self._commit(rows, shuffle_partitions(rows), kept=[], in_order=in_order)
+
+    def is_in_order(self, rows: DataFrame) -> bool:
+        """Whether `rows` fill several files, and most runs of them span fewer ids than a file would after sorting.
+
+        A run's span leaves out its lowest and highest ids, since some rows always arrive late. This takes one pass
+        over the ids. The answer decides how many files a merge rewrites, and never its result.
+        """
+        run = F.floor(F.monotonically_increasing_id() / (self.rows_per_file / self.runs_per_file))
+        ids = rows.select(F.col("id").try_cast("double").alias("id")).withColumn("run", run)
+        runs = ids.groupBy("run").agg(F.expr("count(*) AS size"), F.percentile_approx("id", _BULK, 100).alias("ids"))
+        spans, starts = F.expr("percentile_approx(ids[1] - ids[0], 0.75)"), F.percentile_approx(F.get("ids", 0), _BULK)
+        count, span, extent = runs.select(F.sum("size"), spans, starts[1] - starts[0]).first()
+        return span is not None and count > self.rows_per_file and span * count <= extent * self.rows_per_file
 
     def merge(self, ids: DataFrame, rows: DataFrame) -> None:
         """Remove the rows with these `ids`, and add `rows`, whose ids must be among them."""
@@ -272,8 +288,9 @@ class RangedTable(_NumberedWrites):
     def _is_finished(self, write: Write) -> bool:
         return read_note(self.spark, f"{write.folder}/{self.marker}") is not None
 
-    def _commit(self, rows: DataFrame, ranges: int, kept: list[str]) -> None:
-        written = self._write(rows.repartitionByRange(ranges, "id").sortWithinPartitions("id"), None)
+    def _commit(self, rows: DataFrame, ranges: int, kept: list[str], in_order: DataFrame | None = None) -> None:
+        rows = rows.repartitionByRange(ranges, "id").sortWithinPartitions("id")
+        written = self._write(rows if in_order is None else in_order.unionByName(rows), None)
         write_note(self.spark, f"{written.folder}/{self.marker}", kept + self._files_of(written))
 
     def _files_of(self, write: Write) -> list[str]:
