@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.refresh import JOBS, refresh_all, run_job
 from blotter.plans.incidents import enrich_reports
+from blotter.queries.refresh import scheduled_refresh
 from blotter.sources.stores import FolderStore
 from blotter.workspace import materialize
-from tests.made_up import NOW
+from tests.limits import settings
+from tests.made_up import NOW, analysis, report, write_tables
 from tests.workload import workload
 
 REPORTS = 6_000
@@ -35,3 +39,12 @@ def test_a_clustering_job_shuffles_a_lone_place_once_and_a_busy_one_as_a_sum(spa
     assert work.shuffled_rows < 1.5 * REPORTS
     assert reports == [run_job(job, incidents, alone, NOW) for job in JOBS]
     assert all(sorted(together.read(job.table).collect()) == sorted(alone.read(job.table).collect()) for job in JOBS)
+
+
+def test_a_run_with_few_recent_reports_does_not_shuffle_the_analyses_of_the_old(spark, tmp_path):
+    reports = [report(id, created_at=NOW - timedelta(days=1 if id < 12 else 200)) for id in range(REPORTS)]
+    source = write_tables(tmp_path, reports=reports, report_analysis=list(map(analysis, range(1, REPORTS))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), workload(spark) as work:
+        tables = scheduled_refresh(spark, source, delays=[timedelta()]).collect()
+    assert [table.incident_total for table in tables] == [12, 11, 11]
+    assert work.shuffled_rows < REPORTS / 10
