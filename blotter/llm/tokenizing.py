@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from blotter.llm.batches import ship_package
+from blotter.llm.batches import release_memory, ship_package
 from blotter.workspace import ConfigurationError
 
 # Ids travel as bytes: little-endian unsigned 32-bit integers.
@@ -69,6 +69,8 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Parsing the definition takes about three times the memory that the tokenizer keeps.
+        release_memory()
         return tokenizer
 
     def encode(self, text: bytes) -> bytes:
@@ -93,6 +95,9 @@ class _WordIds(dict[bytes, bytes]):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({b"": b""})
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        # The model's own cache would hold these words again, and stays in the worker when the tokenizer is gone.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         letters = [
             letter
             for letter in map(chr, range(_END_OF_CYRILLIC))
