@@ -264,28 +264,67 @@ def _without_overlaps(runs: Column, pieces: Column) -> Column:
 
     A run does not give way to one with under half its shared bigrams, so a notice inside a licence does not hide it.
     Kept runs are filed under each block of the `pieces` that they reach, and a run meets only those of its own blocks.
+    Spark copies all of an aggregate's state at every step, so each of the `_chains` is decided by itself.
     """
     width = F.sqrt(pieces / 4).cast("int") + 1
 
     def block_of(place: Column) -> Column:
         return F.floor(place / width).cast("int")
 
-    def keep(blocks: Column, run: Column) -> Column:
-        def displaces(other: Column) -> Column:
-            overlaps = (other["first"] <= run["last"]) & (run["first"] <= other["last"])
-            return overlaps & (2 * other["n_bigrams"] >= run["n_bigrams"])
+    def rank(run: Column) -> list[Column]:
+        return [-run["dice"], -run["n_bigrams"], run["last"] - run["first"]]
 
-        first, last = block_of(run["first"]), block_of(run["last"])
-        own = stretch(blocks, first, last - first + 1)
-        filed = F.transform(own, lambda block: F.concat(block, F.array(run)))
-        with_run = F.concat(F.slice(blocks, 1, first), filed, F.slice(blocks, last + 2, F.size(blocks)))
-        return F.when(F.exists(F.flatten(own), displaces), blocks).otherwise(with_run)
+    def closest(chain: Column) -> Column:
+        def index_of(place: Column) -> Column:
+            return block_of(place) - block_of(chain["first"])
 
-    def listed_once(blocks: Column) -> Column:
-        return F.flatten(F.transform(blocks, lambda own, at: F.filter(own, lambda run: block_of(run["first"]) == at)))
+        def keep(blocks: Column, run: Column) -> Column:
+            def displaces(other: Column) -> Column:
+                overlaps = (other["first"] <= run["last"]) & (run["first"] <= other["last"])
+                return overlaps & (2 * other["n_bigrams"] >= run["n_bigrams"])
 
-    ranked = sorted_by(runs, lambda run: [-run["dice"], -run["n_bigrams"], run["last"] - run["first"]])
-    return F.aggregate(ranked, F.array_repeat(F.array().cast(_RUN_MATCHES), block_of(pieces) + 1), keep, listed_once)
+            first, last = index_of(run["first"]), index_of(run["last"])
+            own = stretch(blocks, first, last - first + 1)
+            filed = F.transform(own, lambda block: F.concat(block, F.array(run)))
+            with_run = F.concat(F.slice(blocks, 1, first), filed, F.slice(blocks, last + 2, F.size(blocks)))
+            return F.when(F.exists(F.flatten(own), displaces), blocks).otherwise(with_run)
+
+        def listed_once(blocks: Column) -> Column:
+            beginning = F.transform(blocks, lambda own, at: F.filter(own, lambda run: index_of(run["first"]) == at))
+            return F.flatten(beginning)
+
+        empty = F.array_repeat(F.array().cast(_RUN_MATCHES), index_of(chain["last"]) + 1)
+        return F.aggregate(sorted_by(chain["runs"], rank), empty, keep, listed_once)
+
+    return sorted_by(F.flatten(F.transform(_chains(runs), closest)), lambda run: [block_of(run["first"]), *rank(run)])
+
+
+def _chains(runs: Column) -> Column:
+    """The groups of `runs` that overlaps connect, each with the places of its `first` and `last` piece."""
+
+    def progress(at: Column, reach: Column, opens: Column) -> Column:
+        return F.struct(at.alias("at"), reach.alias("reach"), opens.alias("opens"))
+
+    def advance(state: Column, run: Column) -> Column:
+        return progress(state["at"] + 1, F.greatest(state["reach"], run["last"]), run["first"] > state["reach"])
+
+    def opening(state: Column) -> Column:
+        return F.filter(F.array(state["at"]), lambda _: state["opens"])
+
+    def split(ordered: Column) -> Column:
+        def cut_at(starts: Column) -> Column:
+            def members(start: Column, at: Column) -> Column:
+                return stretch(ordered, start, F.coalesce(F.get(starts, at + 1), F.size(ordered)) - start)
+
+            return F.transform(starts, members)
+
+        return let(sweep(ordered, progress(F.lit(-1), F.lit(0), F.lit(False)), advance, opening, "array<int>"), cut_at)
+
+    def with_ends(own: Column) -> Column:
+        first, last = F.array_min(own["first"]), F.array_max(own["last"])
+        return F.struct(own.alias("runs"), first.alias("first"), last.alias("last"))
+
+    return F.transform(let(sorted_by(runs, lambda run: [run["first"]]), split), with_ends)
 
 
 def _has_required(bigrams: Column, template: Column) -> Column:
