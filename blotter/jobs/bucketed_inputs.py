@@ -58,9 +58,15 @@ class BucketedInputs:
             self._opened = [table.read() for table in self.tables]
         return self._opened
 
-    def incidents(self) -> DataFrame:
-        """What `enrich_reports` gives for the inputs of the last `sync`, in a plan without an exchange."""
+    def incidents(self, more_verdicts: DataFrame | None = None) -> DataFrame:
+        """What `enrich_reports` gives for the inputs of the last `sync`, in a plan that shuffles neither.
+
+        `more_verdicts` count beside the stored ones. They are dealt into the same buckets, which a union keeps.
+        """
         reports, verdicts = self.read()
+        if more_verdicts is not None:
+            buckets = read_note(self.spark, self._note)["buckets"]
+            verdicts = verdicts.unionByName(more_verdicts.repartition(buckets, "report_id"))
         return join_verdicts(reports, verdicts.hint("merge"))
 
     def _bucket_count(self, rows: int, partitions: int, current: int | None) -> int:

@@ -71,7 +71,10 @@ def live_refresh(
     inputs, listed = read_tables(spark, source, "reports", "report_analysis"), []
     feeds = _replayed(spark, source, folder, "report_changes", "analysis_messages")
     for moment in (run_time + delay for delay in delays):
-        LiveRefresh(*inputs, tables, folder, moment).start(*feeds, every=None).awaitTermination()
+        job = LiveRefresh(*inputs, tables, folder, moment)
+        # All ticks have the same static tables, so only the first compares them with the job's copy.
+        begin = job.resume if listed else job.start
+        begin(*feeds, every=None).awaitTermination()
         rows = list_verdicts(partial(published, tables), ["last_updated"])
         listed.append(materialize(rows.select(timestamp(moment).alias("run_time"), "*")))
     return reduce(DataFrame.union, listed)

@@ -40,6 +40,10 @@ class LiveRefresh:
         Without `every`, stop after the first. Refreshes that fall in a pause are not made up.
         """
         self.inputs.prepare()
+        return self.resume(changes, messages, every)
+
+    def resume(self, changes: DataFrame, messages: DataFrame, every: str | None = "6 hours") -> StreamingQuery:
+        """`start` on the static tables as the last start found them, without reading them again to look for changes."""
         events = feed_events(changes, messages)
 
         def on_tick(_: DataFrame, __: int) -> None:

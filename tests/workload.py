@@ -1,4 +1,4 @@
-"""Counting what the Spark jobs of a test shuffle."""
+"""Counting what the Spark jobs of a test read and shuffle."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ class Workload:
 
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    read_rows: int = 0
 
 
 @contextmanager
@@ -33,3 +34,4 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
     attempts = list(map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)))
     work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
     work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
+    work.read_rows = sum(attempt.inputRecords() for attempt in attempts)
