@@ -21,6 +21,8 @@ from blotter.workspace import known_size, materialize
 # Rows are found by blocks that are two radii wide, so those next to a change reach up to this many radii from it.
 STIRRED_RADII = 4
 
+_IS_CONTESTED = "size(near_roots) > 1"
+
 
 def update_clusters(
     labelled: DataFrame,
@@ -46,13 +48,17 @@ def update_clusters(
     removed, added = (rows if known_size(rows) else materialize(rows) for rows in (removed, added))
     gone, new = (space.with_axes(rows).select(*by, *space.names) for rows in (removed, added))
     blocks, columns = _stirred_blocks(gone.union(new), space, by), [*added.columns, "is_core", "near_roots"]
-    nearby = _with_stirred(labelled.select(columns), blocks, space, by).where("_stirred")
-    roots = materialize(nearby.select(*by, F.explode("near_roots").alias("root_id")).distinct())
-    labelled = (around(roots) if around else labelled).select(columns)
+    labels = _with_stirred(labelled.select(columns), blocks, space, by).select("near_roots", *by, "_stirred")
+    labels = materialize(labels.where(f"_stirred OR {_IS_CONTESTED}").distinct())
+    roots = materialize(labels.where("_stirred").select(*by, F.explode("near_roots").alias("root_id")).distinct())
+    if around and (wider := around(roots)) is not labelled:
+        # The further rows may have contested labels of their own.
+        labelled, labels = wider, materialize(_contested(wider, by).distinct())
+    labelled = labelled.select(columns)
 
     is_stirred_noise = F.expr("_stirred AND size(near_roots) = 0")
     staying = _with_stirred(sparse_join(labelled, removed.select(key, *by), [key, *by], "left_anti"), blocks, space, by)
-    staying = salted_join(staying, _stale_labels(labelled, roots, by), ["near_roots", *by], "left")
+    staying = salted_join(staying, _stale_labels(labels, roots, by), ["near_roots", *by], "left")
     staying = staying.where(is_stirred_noise | F.col("_stale_roots").isNotNull())
     # A border row may also touch clusters outside the region, and keeps those.
     outer_roots = F.array_except("near_roots", "_stale_roots").alias("_outer_roots")
@@ -68,9 +74,13 @@ def update_clusters(
     )
 
 
-def _stale_labels(labelled: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
+def _contested(labels: DataFrame, by: Sequence[str]) -> DataFrame:
+    return labels.where(_IS_CONTESTED).select("near_roots", *by)
+
+
+def _stale_labels(labels: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each value of `near_roots` that holds some of `roots`, with these as `_stale_roots`."""
-    contested = materialize(labelled.where("size(near_roots) > 1").select("near_roots", *by).distinct())
+    contested = _contested(labels, by)
     touching = salted_join(contested.withColumn("root_id", F.explode("near_roots")), roots, roots.columns)
     several = touching.groupBy("near_roots", *by).agg(F.collect_set("root_id").alias("_stale_roots"))
     return materialize(several.union(roots.select(F.array("root_id"), *by, F.array("root_id"))))

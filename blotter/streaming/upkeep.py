@@ -79,6 +79,8 @@ class ClusterUpkeep(ABC):
 
         def apply(events: DataFrame, batch_id: int) -> None:
             step = self.journal.step(batch_id, basis)
+            # An update uses the batch again, which would fetch it from the feeds and parse it once more.
+            events = events if step.is_afresh else materialize(events)
             self.inputs.record(events, batch_id)
             if step.is_afresh:
                 self._cluster_afresh(step)
@@ -149,9 +151,8 @@ class ClusterUpkeep(ABC):
         if step.run_time > step.previous.run_time:
             expired = self.members.read(step.batch_id).where(~is_recent(self.lookback_days, step.run_time))
             ids = expired.select("report_id").union(ids)
-        steps = (step.previous, step)
-        incidents = self.inputs.incidents_of(KeyLookup(ids), *(self.inputs.events(own.batch_id) for own in steps))
-        before, after = map(self._placed, incidents, steps)
+        incidents = self.inputs.incidents_of(KeyLookup(ids), self.inputs.events(step.previous.batch_id), events)
+        before, after = map(self._placed, incidents, (step.previous, step))
         key = ["report_id", *self.by]
         signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1))).repartition(*key)
         paired = signed.withColumn("_differs", F.count("*").over(Window.partitionBy(*before.columns)) == 1)

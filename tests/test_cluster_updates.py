@@ -9,7 +9,7 @@ from blotter.operators.dbscan import dbscan
 from blotter.operators.incremental import update_clusters
 from blotter.operators.space import euclidean
 from blotter.sources.tables import KeyedTable
-from blotter.workspace import materialize
+from blotter.workspace import materialize, written
 from tests import brute_force
 from tests.limits import settings
 from tests.points import point_frame
@@ -30,6 +30,15 @@ def test_the_rows_of_a_disturbed_cluster_are_found_without_a_shuffle(spark, monk
     assert work.shuffled_rows < 1.1 * len(positions)
 
 
+def test_one_scan_finds_both_the_disturbed_clusters_and_the_contested_labels(spark, tmp_path):
+    positions = np.random.default_rng(0).uniform(-20, 20, (2_000, 2))
+    before = written(dbscan(point_frame(spark, positions), PLANE, 5, label=None), str(tmp_path))
+    added = point_frame(spark, np.zeros((1, 2)), id=np.array([2_000]))
+    with workload(spark) as work:
+        update_clusters(before, before.limit(0), added, PLANE, 5, around=lambda _: before).collect()
+    assert work.read_rows < 2.1 * len(positions)
+
+
 @pytest.mark.parametrize("words", [1, 5])
 def test_blocks_that_share_a_word_change_no_label(spark, monkeypatch, words):
     monkeypatch.setattr("blotter.operators.incremental.MOST_WORDS", words)

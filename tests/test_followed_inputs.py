@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from blotter.jobs import bucketed_inputs
 from blotter.queries.streams import live_refresh
+from blotter.sources.buckets import KeyLookup
 from blotter.streaming.inputs import FollowedInputs, feed_events
 from blotter.streaming.live import LiveRefresh
 from tests.made_up import NOW, analysis, change, frame, message, one_series, report, write_tables
@@ -61,3 +62,20 @@ def test_each_call_of_a_live_refresh_compares_the_static_tables_once(spark, tmp_
     for calls in (1, 2):
         live_refresh(spark, source, f"{tmp_path}/target")
         assert (len(compared), len(refreshed)) == (2 * calls, 3 * calls)
+
+
+def test_the_states_before_and_after_a_batch_share_one_reading_of_the_log(spark, tmp_path, at_any_size):
+    changes = [change(id, id, 7) for id in range(2, REPORTS)] + [change(0, None)]
+    reports, first = map(report, (0, 0, 1, 1, None)), message(1, FRAUD, report_id=2)
+    inputs = followed(spark, tmp_path, reports, [analysis(1), analysis(None)], changes, [first])
+    changes = [change(1, 2, 9), change(REPORTS, 1, 8), change(REPORTS, 1, 8), change(REPORTS + 1, None)]
+    messages = [first, message(2, FRAUD, report_id=0), message(3, None, report_id=1)]
+    batch = feed_events(frame(spark, "report_changes", changes), frame(spark, "analysis_messages", messages))
+    wanted = KeyLookup(batch.select("report_id"))
+    with workload(spark) as work:
+        states = inputs.incidents_of(wanted, inputs.events(), batch)
+        columns = ("report_id", "latitude", "category", "incident_count")
+        before, after = (sorted(state.select(*columns).collect()) for state in states)
+    assert before == [(0, 1, "other", 1)] * 2 + [(1, 1, "theft", 1)] * 2 + [(2, 7, "fraud", 1)]
+    assert after == [(0, 1, "fraud", 1)] * 2 + [(1, 8, "theft", 1), (2, 7, "fraud", 1)]
+    assert work.read_rows < 1.1 * REPORTS
