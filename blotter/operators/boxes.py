category_colocation: count nearby categories where they are found

Symptom: category_colocation shuffled over six times its input and ran out of its disk allowance on 0.11 GB.
Evidence: About 4 million rows of place and nearby category were shuffled four times (288 MB), and all boxes a second time (90 MB) to find 3,504 more.
Fix: Probes carry their category and weight and are grouped in their tile's task, with more tasks as they grow; only boxes with unseen points are searched again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1105 -> 936 s, shuffle 8.77 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 738 MB; at 6 GB of input CPU 4552 -> 3374 s, shuffle 47.86 -> 22.12 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1012 -> 971 s, shuffle 8.77 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 738 MB.

@@ -8,14 +8,15 @@ list can hold is *crowded*; it is cut into smaller boxes, which only the probes
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import salted_join
+from blotter.operators.skew import salted_join, shuffle_partitions
 from blotter.operators.space import Extent, Space
 from blotter.workspace import broadcast_if_small, materialize, materialize_counted, materialize_measured, with_size_of
 
@@ -25,6 +26,10 @@ BOX_CAPACITY = 256
 CUTS_PER_AXIS = 4
 # A probe is compared with the points of several boxes, so it is as much work as this many rows of a plain join.
 PROBE_COST = 50
+# The most probes for which one task gathers the labels in reach, on average.
+PROBES_PER_TASK = 20_000
+# Where points are crowded, this many per box answer nearly every search for a label.
+WITNESSES = 2
 
 PROBE, BOX = Extent.point(), Extent.box()
 
@@ -116,24 +121,36 @@ class BoxTree:
         One such pair is enough, so the search for a combination ends at the first step that finds one.
         `counts_if` is SQL over the probe and `point` that a pair must meet as well.
         """
-        answer, matching, found = [*keys, *self.labels], self.by, []
-        # Where points are crowded, two per box answer nearly everything. The box's parts answer the rest.
-        witnesses = "slice(box_points, 1, 2)"
+        answer, found = [*keys, *self.labels], []
+        witnesses, has_more = f"slice(box_points, 1, {WITNESSES})", f"size(box_points) > {WITNESSES}"
+        # Then no two different probes have an answer in common, so answers need not leave their tile to be merged.
+        is_per_probe = set(probes.columns) <= set(keys)
 
         def unanswered(rows: DataFrame) -> DataFrame:
             found[-1] = materialize(found[-1])
             return rows.join(broadcast_if_small(found[-1]), answer, "left_anti")
 
-        if len(self.levels) > 1:
-            glance = self._meet(probes, self.by).selectExpr("*", f"explode({witnesses}) AS point")
-            hit = F.expr(f"bool_or({self.space.neighbors('', 'point.')} AND ({counts_if})) AS _hit")
-            glance = materialize(glance.groupBy(*probes.columns, *self.labels).agg(hit))
-            found.append(glance.where("_hit").select(*answer))
-            probes, matching = glance.where("NOT _hit").drop("_hit"), [*self.by, *self.labels]
-        for met in self._descend(probes, matching, unsettled=unanswered):
-            neighbors = self._neighbors(met, ["*"], among=f"if(box_crowded, {witnesses}, box_points)")
-            found.append(neighbors.where(counts_if).select(*answer).distinct())
-        return _union(found).distinct()
+        def search(tree: BoxTree, asking: DataFrame, matching: Sequence[str]) -> DataFrame:
+            for met in tree._descend(asking, matching, unsettled=unanswered):
+                neighbors = self._neighbors(met, ["*"], among=f"if(box_crowded, {witnesses}, box_points)")
+                found.append(neighbors.where(counts_if).select(*answer).distinct())
+            return _union(found).distinct()
+
+        if len(self.levels) == 1 and not is_per_probe:
+            return search(self, probes, self.by)
+        met, probe = self._meet_by_probe(probes)
+        if len(self.levels) == 1:
+            return self._neighbors(met, ["*"]).where(counts_if).select(*probe, *self.labels).distinct().select(*answer)
+
+        hit = F.expr(f"bool_or({self.space.neighbors('', 'point.')} AND ({counts_if})) AS _hit")
+        glance = met.selectExpr("*", f"{has_more} AS _more").selectExpr("*", f"explode({witnesses}) AS point")
+        glance = glance.groupBy(*probe, *self.labels).agg(hit, F.bool_or("_more").alias("_more"))
+        # A box that holds nothing but its witnesses has been searched, and so has a probe that met only such boxes.
+        glance = materialize(glance.where("_hit OR _more").select(*probes.columns, *self.labels, "_hit"))
+        unsearched = replace(self, levels=[materialize(self.levels[0].where(has_more)), *self.levels[1:]])
+        further = search(unsearched, glance.where("NOT _hit").drop("_hit"), [*self.by, *self.labels])
+        answers = glance.where("_hit").select(*answer).unionByName(further)
+        return answers if is_per_probe else answers.distinct()
 
     def _neighbors(self, met: DataFrame, columns: Sequence[str], among: str = "box_points") -> DataFrame:
         return met.selectExpr(*columns, f"explode({among}) AS point").where(self.space.neighbors("", "point."))
@@ -152,14 +169,21 @@ class BoxTree:
             met = self._meet(waiting, matching, depth)
             yield met
 
-    def _meet(self, probes: DataFrame, matching: Sequence[str], depth: int = 0) -> DataFrame:
+    def _meet_by_probe(self, probes: DataFrame) -> tuple[DataFrame, list[str]]:
+        """`_meet`, and the columns that group its pairs by probe in the tasks that made them."""
+        probes, count = materialize_counted(probes)
+        met = self._meet(probes, self.by, tasks=max(shuffle_partitions(probes), math.ceil(count / PROBES_PER_TASK)))
+        return met, [name for name in met.columns if name in (*probes.columns, *self.space.tile_keys, "_salt")]
+
+    def _meet(self, probes: DataFrame, matching: Sequence[str], depth: int = 0, tasks: int | None = None) -> DataFrame:
         """The pairs of a probe and a box of one level that agree on the `matching` columns and may touch."""
         space, probes, boxes, place = self.space, materialize(probes), self.levels[depth], ["_parent"]
         if depth == 0:
             # A box and its reach span less than a tile's width, so they touch two tiles at most on each axis.
             boxes = with_size_of(space.copied_to_tiles(boxes, BOX), boxes, times=2 ** len(space.tile_keys))
             probes, place = with_size_of(space.with_tile(probes), probes), space.tile_keys
-        return salted_join(probes, boxes, [*place, *matching], condition=space.may_touch(PROBE, BOX), cost=PROBE_COST)
+        may_touch = space.may_touch(PROBE, BOX)
+        return salted_join(probes, boxes, [*place, *matching], condition=may_touch, cost=PROBE_COST, tasks=tasks)
 
 
 def _cut_crowded(

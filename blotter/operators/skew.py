@@ -58,6 +58,7 @@ def salted_join(
     *,
     condition: str = "true",
     cost: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that no hot key of `rows` can load onto one task.
 
@@ -67,9 +68,12 @@ def salted_join(
     straight from a checkpoint or a file. `cost` says how many rows' worth of work one joined row brings. Spark
     sizes tasks by bytes, so costly rows are dealt out to all tasks even where a broadcast would need no shuffle.
 
+    With `tasks`, a join that shuffles has that many, and hot keys leave a column `_salt` in its result. Grouping
+    by the keys, that salt and anything else then needs no further shuffle.
+
     `keys` must have the same types on both sides, and no other column name may be on both.
     """
-    if fits_broadcast(lookup):
+    if is_broadcast := fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
         if cost > 1 and not ((size := known_size(rows)) and size.rows * cost <= HOT_KEY_ROWS):
             rows = rows.repartition(shuffle_partitions(rows), F.hash(*rows.columns))
@@ -78,9 +82,12 @@ def salted_join(
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         keys = [*keys, "_salt"]
+    if tasks and not is_broadcast:
+        rows = rows.repartition(tasks, *keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = " AND ".join([*(f"`{key}` = `{other}`" for key, other in renamed.items()), f"({condition})"])
-    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how).drop("_salt", *renamed.values())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+    return joined if tasks else joined.drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

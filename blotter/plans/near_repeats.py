@@ -100,11 +100,15 @@ def category_colocation(recent: DataFrame, eps: float = EPS) -> DataFrame:
     # A category is near all reports of a location unless its only point in reach is one of those very reports.
     serves_all = "point.weight > 1 OR point.latitude != latitude OR point.longitude != longitude"
     tree = BoxTree.build(targets, neighborhood(eps), labels=["near_category"])
-    near_all = materialize(tree.labels_in_reach(points.select(*PLACE).distinct(), PLACE, serves_all))
-    lone = targets.join(near_all, [*PLACE, "near_category"], "left_anti")
+    # The answers are several times as many as the points. They carry all that is counted, and so need no join.
+    probes = points.select("category", *PLACE, "weight")
+    near_all = materialize(tree.labels_in_reach(probes, probes.columns, serves_all))
+    near_own = near_all.where("category = near_category AND weight = 1")
+    lone = targets.where("weight = 1").join(near_own, [*PLACE, "near_category"], "left_anti")
 
     pair = ["category", "near_category"]
-    in_reach = points.join(near_all.unionByName(lone.select(*near_all.columns)), list(PLACE)).select(*pair, "weight")
+    beside_lone = probes.join(lone.select(*PLACE, "near_category"), list(PLACE))
+    in_reach = near_all.unionByName(beside_lone).select(*pair, "weight")
     only_self = reports.join(lone.selectExpr("id AS report_id", "near_category"), "report_id")
     near = in_reach.unionByName(only_self.select(*pair, F.lit(-1).alias("weight")))
     return (
