@@ -30,7 +30,7 @@ from blotter.plans.incidents import (
     within_lookback,
 )
 from blotter.schemas import CRIME_CORRELATIONS, conform_output
-from blotter.workspace import materialize
+from blotter.workspace import broadcast_if_small, materialize
 
 LOOKBACK_DAYS = 60
 
@@ -86,7 +86,8 @@ def eligible_categories(sites: DataFrame, settings: CorrelationSettings = DEFAUL
     """The categories with enough incidents to cluster; none if there are too few incidents in all."""
     sizes = sites.groupBy("category").agg(F.sum("incident_count").alias("incident_count"))
     enough_in_all = require_min_rows(sizes, settings.min_incidents)
-    return require_min_group(enough_in_all, settings.min_category_incidents).select("category")
+    # Computed by themselves, both minimums share one count of `sites`. As part of a join, each would scan them.
+    return materialize(require_min_group(enough_in_all, settings.min_category_incidents).select("category"))
 
 
 def label_clusters(
@@ -136,7 +137,7 @@ def number_clusters(stats: DataFrame, sites: DataFrame, settings: CorrelationSet
 
     Categories never affect each other, so the small ones are left out here, where the rows are few.
     """
-    eligible = stats.join(eligible_categories(sites, settings), "category", "left_semi")
+    eligible = stats.join(broadcast_if_small(eligible_categories(sites, settings)), "category", "left_semi")
     ordered = sort_rows(eligible, ["root_id"], ["category"]).with_rank("cluster_no").with_position("id", start=1)
     large = require_min_group(ordered.to_frame(), settings.min_cluster_incidents)
     return large.withColumn("cluster_id", cluster_key("category", "cluster_no"))
